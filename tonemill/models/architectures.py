@@ -1,0 +1,127 @@
+"""The networks that can be trained, as stacks of layers that end in one logit."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from tonemill.models.layers import (
+    AttentionPool,
+    Chain,
+    Dense,
+    Dropout,
+    Embedding,
+    Layer,
+    MaxPool,
+    Neighbours,
+    Recurrent,
+    Shapes,
+    SideBySide,
+    Weights,
+    WordPresence,
+)
+
+LOGISTIC = "logistic_regression"
+DROPOUT = 0.5
+EMBEDDING_DROPOUT = 0.2
+
+
+def _bilstm(name: str, units: int, every_position: bool = False) -> Layer:
+    return SideBySide(
+        Recurrent(f"{name}/forward", "lstm", units, every_position),
+        Recurrent(f"{name}/backward", "lstm", units, every_position, reverse=True),
+    )
+
+
+def _convolution(name: str, filters: int, width: int, pool: int | None = None) -> Layer:
+    return Chain(Neighbours(width), Dense(name, filters), MaxPool(pool))
+
+
+def _stacked(kind: str, *sizes: int) -> list[Layer]:
+    layers: list[Layer] = []
+    for depth, units in enumerate(sizes[:-1], 1):
+        layers += [Recurrent(f"rnn{depth}", kind, units, every_position=True), Dropout(DROPOUT)]
+    return [*layers, Recurrent(f"rnn{len(sizes)}", kind, sizes[-1])]
+
+
+# What each deep network puts between its embedding and the common head.
+_BODIES: dict[str, list[Layer]] = {
+    "simple_rnn": [*_stacked("simple", 64), Dropout(DROPOUT)],
+    "lstm": [Dropout(DROPOUT, whole_features=True), Recurrent("rnn1", "lstm", 128, state_dropout=0.2)],
+    "bilstm": [_bilstm("rnn1", 64, every_position=True), Dropout(DROPOUT), _bilstm("rnn2", 32)],
+    "gru": _stacked("gru", 128, 64),
+    "cnn": [
+        SideBySide(*(_convolution(f"conv{width}", 128, width) for width in (3, 4, 5))),
+        Dense("merge", 128),
+        Dropout(DROPOUT),
+    ],
+    "cnn_lstm": [
+        _convolution("conv1", 64, 3, pool=2),
+        _convolution("conv2", 128, 3, pool=2),
+        *_stacked("lstm", 64),
+        Dropout(DROPOUT),
+    ],
+    "bilstm_attention": [_bilstm("rnn1", 64, every_position=True), Dropout(DROPOUT), AttentionPool()],
+    "deep_lstm": _stacked("lstm", 128, 64, 32),
+    "ensemble_network": [
+        SideBySide(_convolution("conv1", 64, 3), _bilstm("rnn1", 64)),
+        Dense("merge", 128),
+        Dropout(DROPOUT),
+    ],
+}
+_READ_ONE_WAY = ("simple_rnn", "lstm", "gru", "cnn_lstm", "deep_lstm")
+
+DEEP_NETWORKS = tuple(_BODIES)
+NETWORK_TYPES = (LOGISTIC, *DEEP_NETWORKS)
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """One of ``NETWORK_TYPES``, sized for the ids below ``n_ids``."""
+
+    name: str
+    n_ids: int
+    embedding_dim: int
+
+    def __post_init__(self) -> None:
+        if self.name not in NETWORK_TYPES:
+            raise ValueError(f"Unknown network {self.name!r}; choose from {NETWORK_TYPES}")
+
+    @property
+    def learning_rate(self) -> float:
+        return 0.02 if self.name == LOGISTIC else 0.001
+
+    def layers(self) -> Layer:
+        if self.name == LOGISTIC:
+            return WordPresence(self.n_ids)
+        return Chain(
+            Embedding(self.n_ids, self.embedding_dim, pad_front=self.name in _READ_ONE_WAY),
+            Dropout(EMBEDDING_DROPOUT, whole_features=True),
+            *_BODIES[self.name],
+            Dense("dense", 64),
+            Dropout(DROPOUT / 2),
+            Dense("output", 1, relu=False),
+        )
+
+    def shapes(self) -> Shapes:
+        shapes: Shapes = {}
+        self.layers().declare(0, shapes)
+        return shapes
+
+    def initial_weights(self, seed: int) -> Weights:
+        """Small embeddings, Glorot kernels, orthogonal recurrent matrices and open LSTM forget gates."""
+        rng, shapes = np.random.default_rng(seed), self.shapes()
+        weights = {name: np.zeros(shape, np.float32) for name, shape in shapes.items()}
+        for name, shape in shapes.items():
+            layer, _, role = name.rpartition("/")
+            if role == "embedding":
+                weights[name][:] = rng.uniform(-0.05, 0.05, shape)
+            elif role == "kernel":
+                weights[name][:] = rng.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape))
+            elif role == "recurrent":
+                units, gated_units = shape
+                weights[name][:] = np.linalg.qr(rng.standard_normal((gated_units, units))).Q.T
+                if gated_units == 4 * units:
+                    weights[f"{layer}/bias"][units : 2 * units] = 1
+        return weights

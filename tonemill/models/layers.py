@@ -1,0 +1,334 @@
+"""The arithmetic that a task applies to one mini-batch.
+
+A layer's ``forward`` returns its output and a function that takes the output's gradient, records
+the gradients of the layer's weights and returns the gradient of its input. Sequences are arrays of
+shape (position, row, feature).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+import numpy as np
+
+from tonemill.functions.sequences import PADDING_ID
+
+Weights = dict[str, np.ndarray]
+Shapes = dict[str, tuple[int, ...]]
+Output = tuple[np.ndarray, Callable]
+
+
+@dataclass
+class Pass:
+    """One run over a mini-batch. Only a training pass has a random generator."""
+
+    weights: Weights
+    rng: np.random.Generator | None = None
+    gradients: Weights = field(default_factory=dict)
+
+    def dropout_mask(self, rate: float, shape: tuple[int, ...]) -> np.ndarray | float:
+        if self.rng is None or rate == 0:
+            return 1.0
+        return (self.rng.random(shape, np.float32) >= rate) / np.float32(1 - rate)
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-x))
+
+
+def _tanh(x: np.ndarray) -> np.ndarray:
+    """In double precision, NumPy's ``tanh`` takes twice as long as its ``exp``."""
+    return np.tanh(x) if x.dtype == np.float32 else 2 * sigmoid(2 * x) - 1
+
+
+def _flat(x: np.ndarray) -> np.ndarray:
+    return x.reshape(-1, x.shape[-1])
+
+
+class Layer:
+    def declare(self, width: int, shapes: Shapes) -> int:
+        """Note the shapes of this layer's weights for inputs of ``width`` features; return its own width."""
+        return width
+
+    def forward(self, x: np.ndarray, run: Pass) -> Output:
+        raise NotImplementedError
+
+
+class Chain(Layer):
+    def __init__(self, *layers: Layer):
+        self.layers = layers
+
+    def declare(self, width, shapes):
+        for layer in self.layers:
+            width = layer.declare(width, shapes)
+        return width
+
+    def forward(self, x, run):
+        steps = []
+        for layer in self.layers:
+            x, step = layer.forward(x, run)
+            steps.append(step)
+
+        def backward(grad):
+            for step in reversed(steps):
+                grad = step(grad)
+            return grad
+
+        return x, backward
+
+
+class SideBySide(Layer):
+    """Branches that read the same input, with their outputs concatenated."""
+
+    def __init__(self, *branches: Layer):
+        self.branches = branches
+
+    def declare(self, width, shapes):
+        return sum(branch.declare(width, shapes) for branch in self.branches)
+
+    def forward(self, x, run):
+        outputs, steps = zip(*(branch.forward(x, run) for branch in self.branches))
+        ends = np.cumsum([output.shape[-1] for output in outputs])[:-1]
+
+        def backward(grad):
+            return sum(step(part) for step, part in zip(steps, np.split(grad, ends, axis=-1)))
+
+        return np.concatenate(outputs, axis=-1), backward
+
+
+@dataclass
+class Embedding(Layer):
+    """Vectors for padded ids. ``pad_front`` moves the padding first, so a one-way reader ends on a word."""
+
+    n_ids: int
+    dimensions: int
+    pad_front: bool = False
+
+    def declare(self, width, shapes):
+        shapes["embedding"] = (self.n_ids, self.dimensions)
+        return self.dimensions
+
+    def forward(self, x, run):
+        if self.pad_front:
+            x = np.take_along_axis(x, np.argsort(x != PADDING_ID, axis=1, kind="stable"), axis=1)
+        table, ids = run.weights["embedding"], x.T
+
+        def backward(grad):
+            cells = ids.reshape(-1, 1).astype(np.int64) * self.dimensions + np.arange(self.dimensions)
+            summed = np.zeros(table.size, table.dtype)
+            np.add.at(summed, cells.ravel(), grad.ravel())
+            run.gradients["embedding"] = summed.reshape(table.shape)
+
+        return table[ids], backward
+
+
+@dataclass
+class WordPresence(Layer):
+    """A bias plus one weight for each distinct id, other than padding, that occurs in a row."""
+
+    n_ids: int
+
+    def declare(self, width, shapes):
+        shapes.update({"words/scores": (self.n_ids,), "words/bias": (1,)})
+        return 1
+
+    def forward(self, x, run):
+        ids = np.sort(x, axis=1)
+        is_new = np.diff(ids, axis=1, prepend=PADDING_ID) != 0
+
+        def backward(grad):
+            run.gradients["words/scores"] = np.bincount(ids.ravel(), (grad * is_new).ravel(), self.n_ids)
+            run.gradients["words/bias"] = grad.sum(axis=0)
+
+        scores = run.weights["words/scores"][ids] * is_new
+        return scores.sum(axis=1, keepdims=True) + run.weights["words/bias"], backward
+
+
+@dataclass
+class Dense(Layer):
+    name: str
+    units: int
+    relu: bool = True
+
+    def declare(self, width, shapes):
+        shapes.update({f"{self.name}/kernel": (width, self.units), f"{self.name}/bias": (self.units,)})
+        return self.units
+
+    def forward(self, x, run):
+        kernel, inputs = run.weights[f"{self.name}/kernel"], _flat(x)
+        y = inputs @ kernel
+        y += run.weights[f"{self.name}/bias"]
+        if self.relu:
+            np.maximum(y, 0, out=y)
+
+        def backward(grad):
+            grad = _flat(grad) * (y > 0) if self.relu else _flat(grad)
+            run.gradients.update({f"{self.name}/kernel": inputs.T @ grad, f"{self.name}/bias": grad.sum(axis=0)})
+            return (grad @ kernel.T).reshape(x.shape)
+
+        return y.reshape(*x.shape[:-1], self.units), backward
+
+
+@dataclass
+class Dropout(Layer):
+    """With ``whole_features`` a dropped feature is dropped at every position of its row."""
+
+    rate: float
+    whole_features: bool = False
+
+    def forward(self, x, run):
+        mask = run.dropout_mask(self.rate, x.shape[-2:] if self.whole_features else x.shape)
+        return (x if run.rng is None else x * mask), lambda grad: grad * mask
+
+
+@dataclass
+class Neighbours(Layer):
+    """Each position with its neighbours' features; followed by ``Dense`` it is a convolution."""
+
+    size: int
+
+    def declare(self, width, shapes):
+        return width * self.size
+
+    def forward(self, x, run):
+        before, length = (self.size - 1) // 2, len(x)
+        padded = np.pad(x, ((before, self.size - 1 - before), (0, 0), (0, 0)))
+
+        def backward(grad):
+            summed = np.zeros_like(padded)
+            for shift, part in enumerate(np.split(grad, self.size, axis=-1)):
+                summed[shift : shift + length] += part
+            return summed[before : before + length]
+
+        return np.concatenate([padded[shift : shift + length] for shift in range(self.size)], axis=-1), backward
+
+
+@dataclass
+class MaxPool(Layer):
+    """The maximum over each ``size`` consecutive positions, or over all of them."""
+
+    size: int | None = None
+
+    def forward(self, x, run):
+        size = min(self.size or len(x), len(x))
+        windows = x[: len(x) // size * size].reshape(-1, size, *x.shape[1:])
+        y = windows.max(axis=1, keepdims=True)
+
+        def backward(grad):
+            is_max = (windows == y).astype(x.dtype)
+            shared = is_max * (grad.reshape(y.shape) / is_max.sum(axis=1, keepdims=True))
+            return np.pad(shared.reshape(-1, *x.shape[1:]), ((0, len(x) % size), (0, 0), (0, 0)))
+
+        return (y[:, 0] if self.size else y[0, 0]), backward
+
+
+class AttentionPool(Layer):
+    """The mean over positions of unscaled dot-product self-attention."""
+
+    def forward(self, x, run):
+        rows = np.ascontiguousarray(x.swapaxes(0, 1))
+        affinity = rows @ rows.mT.copy()
+        attention = np.exp(affinity - affinity.max(axis=-1, keepdims=True))
+        attention /= attention.sum(axis=-1, keepdims=True)
+        received = attention.mean(axis=1, keepdims=True)
+
+        def backward(grad):
+            pull = (rows @ grad[:, :, None]) / len(x)
+            d_affinity = attention * (pull.mT - attention @ pull)
+            return (received.mT * grad[:, None] + (d_affinity + d_affinity.mT) @ rows).swapaxes(0, 1)
+
+        return (received @ rows)[:, 0], backward
+
+
+# A cell maps (projected input, projected output, output, memory) to the next output and memory.
+# Its backward function returns the gradients of those four arguments.
+
+
+def _simple_cell(fed, echoed, h, c):
+    h = _tanh(fed + echoed)
+
+    def backward(dh, dc):
+        d_sum = dh * (1 - h * h)
+        return d_sum, d_sum, 0, dc
+
+    return h, c, backward
+
+
+def _lstm_cell(fed, echoed, h, c):
+    i, f, g, o = (fed + echoed).reshape(len(h), 4, -1).swapaxes(0, 1)
+    i, f, g, o = sigmoid(i), sigmoid(f), _tanh(g), sigmoid(o)
+    new_c = f * c + i * g
+    shown = _tanh(new_c)
+
+    def backward(dh, dc):
+        dc = dc + dh * o * (1 - shown * shown)
+        parts = [dc * g * i * (1 - i), dc * c * f * (1 - f), dc * i * (1 - g * g), dh * shown * o * (1 - o)]
+        d_sum = np.concatenate(parts, axis=1)
+        return d_sum, d_sum, 0, dc * f
+
+    return o * shown, new_c, backward
+
+
+def _gru_cell(fed, echoed, h, c):
+    fed, echoed = (part.reshape(len(h), 3, -1).swapaxes(0, 1) for part in (fed, echoed))
+    keep, reset = sigmoid(fed[0] + echoed[0]), sigmoid(fed[1] + echoed[1])
+    proposal = _tanh(fed[2] + reset * echoed[2])
+
+    def backward(dh, dc):
+        d_proposal = dh * (1 - keep) * (1 - proposal * proposal)
+        gates = [dh * (h - proposal) * keep * (1 - keep), d_proposal * echoed[2] * reset * (1 - reset)]
+        return np.hstack([*gates, d_proposal]), np.hstack([*gates, d_proposal * reset]), dh * keep, dc
+
+    return keep * h + (1 - keep) * proposal, c, backward
+
+
+# Each kind of cell with its number of gates.
+_CELLS = {"simple": (_simple_cell, 1), "gru": (_gru_cell, 3), "lstm": (_lstm_cell, 4)}
+
+
+@dataclass
+class Recurrent(Layer):
+    """Reads the positions in order, or in ``reverse``; returns every output or only the last one."""
+
+    name: str
+    kind: str
+    units: int
+    every_position: bool = False
+    reverse: bool = False
+    state_dropout: float = 0.0
+
+    @property
+    def _projection(self) -> Dense:
+        return Dense(self.name, _CELLS[self.kind][1] * self.units, relu=False)
+
+    def declare(self, width, shapes):
+        shapes[f"{self.name}/recurrent"] = (self.units, self._projection.declare(width, shapes))
+        return self.units
+
+    def forward(self, x, run):
+        cell, recurrent = _CELLS[self.kind][0], run.weights[f"{self.name}/recurrent"]
+        fed, project_back = self._projection.forward(x, run)
+        order = range(len(x))[:: -1 if self.reverse else 1]
+        h = c = np.zeros((x.shape[1], self.units), fed.dtype)
+        mask = run.dropout_mask(self.state_dropout, h.shape)
+        outputs, steps = np.empty((len(x), *h.shape), fed.dtype), []
+        for position in order:
+            state = h * mask
+            h, c, step = cell(fed[position], state @ recurrent, h, c)
+            outputs[position] = h
+            if run.rng is not None:
+                steps.append((position, state, step))
+
+        def backward(grad):
+            d_fed, d_recurrent = np.empty_like(fed), np.zeros_like(recurrent)
+            dh, dc = (0 if self.every_position else grad), 0
+            for position, state, step in reversed(steps):
+                d_fed[position], d_echoed, dh, dc = step(dh + grad[position] if self.every_position else dh, dc)
+                d_recurrent += state.T @ d_echoed
+                dh = dh + d_echoed @ recurrent.T * mask
+            run.gradients[f"{self.name}/recurrent"] = d_recurrent
+            return project_back(d_fed)
+
+        return (outputs if self.every_position else h), backward

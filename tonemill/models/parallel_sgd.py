@@ -1,0 +1,125 @@
+"""One epoch of data-parallel training, by local SGD with weight averaging (Stich, 2019).
+
+The train rows are hashed into blocks of bounded size. In each sync, one task per block starts from
+the shared weights and takes Adam steps over its mini-batches; a second shuffle then averages the
+results slice by slice. Only the averaged weights are collected. The layout depends on the number
+of rows alone, so a lost task, a restart or a different cluster all give the same weights.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tonemill.models.layers import Layer, Pass, Weights, sigmoid
+from tonemill.models.network import Network
+from tonemill.operators.batches import chunks, to_matrix
+from tonemill.session import new_folder
+
+MAX_BLOCKS_PER_SYNC = 4096
+# Copies of a network that train apart for too long no longer average into a good one.
+MAX_STEPS_PER_SYNC = 512
+
+_AVERAGED_BYTES_PER_TASK = 64 << 20
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Train rows with the ``sync`` and ``block`` they belong to."""
+
+    rows: DataFrame
+    n_syncs: int
+    n_blocks: int
+    batch_size: int
+
+    @classmethod
+    def deal(
+        cls, train: DataFrame, id_column: str, n_rows: int, batch_size: int, max_steps: int = MAX_STEPS_PER_SYNC
+    ) -> Blocks:
+        """As the data grows, both the number of blocks and the steps in each grow, up to their limits."""
+        n_batches = math.ceil(n_rows / batch_size)
+        n_blocks = min(1 << max(0, round(math.log2(n_batches) / 2) - 1), MAX_BLOCKS_PER_SYNC)
+        n_syncs = math.ceil(n_batches / (n_blocks * max_steps))
+        lot = F.xxhash64(F.lit("block"), id_column)
+        rows = train.select(
+            "label",
+            "sequence",
+            lot.alias("lot"),
+            F.pmod(lot, n_blocks).cast("int").alias("block"),
+            F.pmod(F.shiftright(lot, 32), n_syncs).cast("int").alias("sync"),
+        )
+        if n_syncs > 1:
+            folder = new_folder(train.sparkSession, "blocks")
+            rows.repartition("sync", "block").write.partitionBy("sync").parquet(folder)
+            rows = train.sparkSession.read.schema(rows.schema).parquet(folder)
+        return cls(rows, n_syncs, n_blocks, batch_size)
+
+
+def _adam_steps(
+    layers: Layer, start: Weights, block: pa.Table, batch_size: int, rate: float, rng: np.random.Generator
+) -> Weights:
+    ids, labels = to_matrix(block["sequence"]), block["label"].to_numpy().astype(np.float32)
+    weights = {name: tensor.copy() for name, tensor in start.items()}
+    moments = {name: np.zeros((2, *tensor.shape), tensor.dtype) for name, tensor in start.items()}
+    for step, batch in enumerate(chunks(rng.permutation(len(ids)), batch_size), 1):
+        run = Pass(weights, rng)
+        logits, backward = layers.forward(ids[batch], run)
+        backward((sigmoid(logits) - labels[batch, None]) / batch_size)
+        step_size = rate * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
+        for name, gradient in run.gradients.items():
+            mean, square = moments[name]
+            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+            weights[name] -= step_size * mean / (np.sqrt(square) + _EPSILON)
+    return weights
+
+
+def _average_slice(copies: pa.Table) -> pa.Table:
+    copies = copies.sort_by("block")
+    shares = copies["n_rows"].to_numpy() / copies["n_rows"].to_numpy().sum()
+    mean = sum(share * np.frombuffer(values.as_buffer(), np.float32) for share, values in zip(shares, copies["values"]))
+    return pa.table({"slice": copies["slice"][:1], "values": [mean.astype(np.float32).tobytes()]})
+
+
+def _train_sync(network: Network, blocks: Blocks, sync: int, rate: float, seed: list[int]) -> Network:
+    shared, layers, shapes = network.shared_weights, network.architecture.layers(), network.architecture.shapes()
+    model_bytes = sum(tensor.nbytes for tensor in network.weights.values())
+    n_slices = min(blocks.n_blocks, math.ceil(blocks.n_blocks * model_bytes / _AVERAGED_BYTES_PER_TASK))
+    batch_size = blocks.batch_size
+
+    def train_block(rows: pa.Table) -> pa.Table:
+        block = rows["block"][0].as_py()
+        rng = np.random.default_rng([*seed, sync, block])
+        trained = _adam_steps(layers, shared.value, rows.sort_by("lot"), batch_size, rate, rng)
+        slices = np.array_split(np.concatenate([trained[name].ravel() for name in shapes]), n_slices)
+        return pa.Table.from_pylist(
+            [{"slice": i, "block": block, "n_rows": len(rows), "values": part.tobytes()} for i, part in enumerate(slices)]
+        )
+
+    averaged = (
+        blocks.rows.where(F.col("sync") == sync)
+        .repartitionById(blocks.n_blocks, "block")
+        .groupBy("block")
+        .applyInArrow(train_block, "slice long, block long, n_rows long, values binary")
+        .groupBy("slice")
+        .applyInArrow(_average_slice, "slice long, values binary")
+        .toArrow()
+        .sort_by("slice")
+    )
+    network.release()
+    flat = np.frombuffer(b"".join(averaged["values"].to_pylist()), np.float32)
+    tensors = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
+    return Network(network.architecture, {name: t.reshape(shape) for (name, shape), t in zip(shapes.items(), tensors)})
+
+
+def train_epoch(network: Network, blocks: Blocks, rate: float, seed: int, epoch: int) -> Network:
+    """The network after one pass over every train row, lowering binary cross-entropy."""
+    for sync in range(blocks.n_syncs):
+        network = _train_sync(network, blocks, sync, rate, [seed, epoch])
+    return network

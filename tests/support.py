@@ -2,17 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tonemill.sources.tables import SCHEMAS
 
 
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A table from tuples; a short tuple leaves the remaining columns null."""
+    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
+
+
+def add_file(data_dir: Path, name: str, rows: Iterable[tuple] | pa.Table) -> None:
+    """Add one more Parquet file to a standard table."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    table = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[name], rows)
+    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

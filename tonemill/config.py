@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Any
 
 DEFAULT_THRESHOLD = 0.5
+DEFAULT_SEED = 42
 
 # The default stop list: English pronouns, auxiliaries, function words and their contractions.
 ENGLISH_STOP_WORDS = tuple(
@@ -51,39 +52,37 @@ class Cleaning:
         return cls(**{**saved, "stop_words": tuple(saved["stop_words"])})
 
 
+def _require_positive(settings: object, *names: str) -> None:
+    for name in names:
+        value = getattr(settings, name)
+        if value is not None and value <= 0:
+            raise ValueError(f"{name} must be positive, got {value}")
+
+
 @dataclass(frozen=True)
-class Settings:
-    """How a corpus is prepared and a model is trained on it.
+class Preparation:
+    """How a corpus becomes splits of id sequences.
 
     ``max_words`` counts the padding and unknown-word ids, so two fewer real words are kept.
-    ``test_size`` and ``val_size`` are shares of the whole corpus. ``embedding_dim``, ``batch_size``,
-    ``epochs`` and ``learning_rate`` apply to networks; without a rate each network uses its own.
+    ``test_size`` and ``val_size`` are shares of the whole corpus.
     """
 
     max_words: int = 10_000
     max_len: int = 200
-    embedding_dim: int = 128
-    batch_size: int = 64
-    epochs: int = 10
     test_size: float = 0.2
     val_size: float = 0.1
-    learning_rate: float | None = None
-    seed: int = 42
+    seed: int = DEFAULT_SEED
     cleaning: Cleaning = Cleaning()
 
     def __post_init__(self) -> None:
+        _require_positive(self, "max_len")
         if self.max_words < 2:
             raise ValueError(f"max_words must be at least 2, got {self.max_words}")
-        for name in ("max_len", "embedding_dim", "batch_size", "epochs"):
-            if getattr(self, name) < 1:
-                raise ValueError(f"{name} must be at least 1, got {getattr(self, name)}")
         if min(self.test_size, self.val_size) < 0 or self.test_size + self.val_size >= 1:
             raise ValueError("test_size and val_size must not be negative and must leave rows to train on")
-        if self.learning_rate is not None and self.learning_rate <= 0:
-            raise ValueError(f"learning_rate must be positive, got {self.learning_rate}")
 
     @classmethod
-    def from_dict(cls, saved: dict[str, Any]) -> Settings:
+    def from_dict(cls, saved: dict[str, Any]) -> Preparation:
         return cls(**{**saved, "cleaning": Cleaning.from_dict(saved["cleaning"])})
 
 
@@ -96,3 +95,27 @@ class StoppingRules:
     rate_min_gain: float = 1e-4
     rate_factor: float = 0.5
     min_rate: float = 1e-6
+
+
+@dataclass(frozen=True)
+class Training:
+    """How a model is trained. Only networks use more than ``embedding_dim`` and ``seed``.
+
+    Without a ``learning_rate`` each network uses its own. ``network_scale`` multiplies all layer
+    widths. ``freeze_embedding`` keeps the embedding as it starts out, which suits supplied vectors.
+    """
+
+    embedding_dim: int = 128
+    batch_size: int = 64
+    epochs: int = 10
+    learning_rate: float | None = None
+    dropout: float = 0.5
+    network_scale: float = 1.0
+    freeze_embedding: bool = False
+    seed: int = DEFAULT_SEED
+    rules: StoppingRules = StoppingRules()
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "embedding_dim", "batch_size", "epochs", "learning_rate", "network_scale")
+        if not 0 <= self.dropout < 1:
+            raise ValueError(f"dropout must be at least 0 and below 1, got {self.dropout}")

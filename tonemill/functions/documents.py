@@ -35,9 +35,8 @@ def nan_as_null(document: Column) -> Column:
 
 
 def json_number(value: Column) -> Column:
-    """A variant as a double if it is a finite JSON number, else null."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return finite(F.when(is_number, value.try_cast("double")))
+    """A variant as a double if it is a finite JSON number, else null. A text keeps its quotes and fails."""
+    return finite(F.to_json(value).try_cast("double"))
 
 
 def json_integer(value: Column) -> Column:

@@ -7,6 +7,7 @@ a regular-expression pass.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
@@ -26,12 +27,12 @@ LEMMA_SUFFIXES = ("ing", "ed", "ly")
 STEM_SUFFIXES = ("tion", "ness", "ing", "ed", "(?<!s)s")
 SHORTEST_STEM = 3
 
-# Unicode white space and U+001C to U+001F, other than the plain space.
-_OTHER_SPACE = r"\P{Print}(?<=[\p{IsWhite_Space}\x1C-\x1F])"
-# Group 1 consumes the text before a tag, unclosed brackets included, so none is scanned twice.
-_NEXT_TAG = r"\G((?:[^<]++|<[^>\n]*+(?!>))*+)<[^>\n]*+>"
+_WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
+_DIGITS, _PUNCTUATION = r"\p{Nd}", r"\p{Punct}"
+# Group 1 takes the text before a tag, unclosed brackets included, so none of it is scanned again.
+_UP_TO_TAG = r"\G((?:[^<]+|<(?>[^>\n]*)(?!>))*+)<[^>\n]*>"
 _URL = f"(?:{'|'.join(URL_MARKS)})[^ ]+"
-_EMAIL = r"(?<![^ ])[^ ][^ @]*+@[^ ]+"
+_EMAIL = r"(?<![^ ])[^ ](?>[^ @]*)@[^ ]+"
 _TOKEN_SEPARATOR = r"[\p{Punct}\t\n](?<!')"
 
 
@@ -50,12 +51,21 @@ def _or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def _replace_runs(text: Column, characters: str, replacement: str, usual: str) -> Column:
+    """Replace each run of ``characters``, and the end of the text.
+
+    Skipping over the ``usual`` other characters in one loop takes Java about half as long as trying
+    a match at every position.
+    """
+    return F.regexp_replace(text, f"((?:[{usual}]+|[^{characters}])*+)[{characters}]*", f"$1{replacement}")
+
+
 def _plain_spaces(text: Column) -> Column:
-    return F.regexp_replace(text, _OTHER_SPACE, " ")
+    return _replace_runs(text, _WHITE_SPACE, " ", usual=r"\p{Print}")
 
 
 def _single_spaces(text: Column) -> Column:
-    return F.trim(_replace_if_contains(text, ["  "], "  +", " "))
+    return _replace_if_contains(F.trim(text), ["  "], "  +", " ")
 
 
 def _decode_entities(text: Column) -> Column:
@@ -91,7 +101,7 @@ def preview(text: Column, length: int = 100) -> Column:
 
 def clean_html(text: Column) -> Column:
     """Replace each tag within a line by a space, then decode the common entities."""
-    untagged = _replace_if_contains(_or_empty(text), ["<"], _NEXT_TAG, "$1 ")
+    untagged = _replace_if_contains(_or_empty(text), ["<"], _UP_TO_TAG, "$1 ")
     return _if_contains(untagged, ["&"], _decode_entities)
 
 
@@ -100,7 +110,8 @@ def remove_special(text: Column, keep_punctuation: bool = False) -> Column:
     text = _plain_spaces(_or_empty(text))
     text = _replace_if_contains(text, URL_MARKS, _URL, "")
     text = _replace_if_contains(text, ["@"], _EMAIL, "")
-    return _single_spaces(F.regexp_replace(text, r"\p{Nd}" if keep_punctuation else r"[\p{Punct}\p{Nd}]", ""))
+    deleted = _DIGITS if keep_punctuation else _DIGITS + _PUNCTUATION
+    return _single_spaces(_replace_runs(text, deleted, "", usual=f"{string.ascii_letters} "))
 
 
 def is_stop_word(word: Column, stop_words: Sequence[str]) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
+from tonemill.config import Training
 from tonemill.models.layers import (
     AttentionPool,
     Chain,
@@ -23,71 +25,44 @@ from tonemill.models.layers import (
 )
 
 LOGISTIC = "logistic_regression"
-DROPOUT = 0.5
-EMBEDDING_DROPOUT = 0.2
-
-
-def _bilstm(name: str, units: int, every_position: bool = False) -> Layer:
-    return SideBySide(
-        Recurrent(f"{name}/forward", "lstm", units, every_position),
-        Recurrent(f"{name}/backward", "lstm", units, every_position, reverse=True),
-    )
-
-
-def _convolution(name: str, filters: int, width: int, pool: int | None = None) -> Layer:
-    return Chain(Neighbours(width), Dense(name, filters), MaxPool(pool))
-
-
-def _stacked(kind: str, *sizes: int) -> list[Layer]:
-    layers: list[Layer] = []
-    for depth, units in enumerate(sizes[:-1], 1):
-        layers += [Recurrent(f"rnn{depth}", kind, units, every_position=True), Dropout(DROPOUT)]
-    return [*layers, Recurrent(f"rnn{len(sizes)}", kind, sizes[-1])]
-
-
-# What each deep network puts between its embedding and the common head.
-_BODIES: dict[str, list[Layer]] = {
-    "simple_rnn": [*_stacked("simple", 64), Dropout(DROPOUT)],
-    "lstm": [Dropout(DROPOUT, whole_features=True), Recurrent("rnn1", "lstm", 128, state_dropout=0.2)],
-    "bilstm": [_bilstm("rnn1", 64, every_position=True), Dropout(DROPOUT), _bilstm("rnn2", 32)],
-    "gru": _stacked("gru", 128, 64),
-    "cnn": [
-        SideBySide(*(_convolution(f"conv{width}", 128, width) for width in (3, 4, 5))),
-        Dense("merge", 128),
-        Dropout(DROPOUT),
-    ],
-    "cnn_lstm": [
-        _convolution("conv1", 64, 3, pool=2),
-        _convolution("conv2", 128, 3, pool=2),
-        *_stacked("lstm", 64),
-        Dropout(DROPOUT),
-    ],
-    "bilstm_attention": [_bilstm("rnn1", 64, every_position=True), Dropout(DROPOUT), AttentionPool()],
-    "deep_lstm": _stacked("lstm", 128, 64, 32),
-    "ensemble_network": [
-        SideBySide(_convolution("conv1", 64, 3), _bilstm("rnn1", 64)),
-        Dense("merge", 128),
-        Dropout(DROPOUT),
-    ],
-}
-_READ_ONE_WAY = ("simple_rnn", "lstm", "gru", "cnn_lstm", "deep_lstm")
-
-DEEP_NETWORKS = tuple(_BODIES)
+DEEP_NETWORKS = (
+    "simple_rnn",
+    "lstm",
+    "bilstm",
+    "gru",
+    "cnn",
+    "cnn_lstm",
+    "bilstm_attention",
+    "deep_lstm",
+    "ensemble_network",
+)
 NETWORK_TYPES = (LOGISTIC, *DEEP_NETWORKS)
+EMBEDDING_DROPOUT = 0.2
+STATE_DROPOUT = 0.2
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """One of ``NETWORK_TYPES``, sized for the ids below ``n_ids``."""
+    """One of ``NETWORK_TYPES`` for the ids below ``n_ids``, with its layer widths multiplied by ``scale``.
+
+    With ``pad_front`` the padding is read first, so a recurrent layer ends on words and learns far sooner.
+    """
 
     name: str
     n_ids: int
     embedding_dim: int
+    scale: float = Training.network_scale
+    dropout: float = Training.dropout
+    pad_front: bool = True
 
     def __post_init__(self) -> None:
         if self.name not in NETWORK_TYPES:
             raise ValueError(f"Unknown network {self.name!r}; choose from {NETWORK_TYPES}")
 
+    @classmethod
+    def of(cls, name: str, n_ids: int, training: Training) -> Architecture:
+        return cls(name, n_ids, training.embedding_dim, training.network_scale, training.dropout)
+
     @property
     def learning_rate(self) -> float:
         return 0.02 if self.name == LOGISTIC else 0.001
@@ -96,14 +71,55 @@ class Architecture:
         if self.name == LOGISTIC:
             return WordPresence(self.n_ids)
         return Chain(
-            Embedding(self.n_ids, self.embedding_dim, pad_front=self.name in _READ_ONE_WAY),
+            Embedding(self.n_ids, self.embedding_dim, self.pad_front),
             Dropout(EMBEDDING_DROPOUT, whole_features=True),
-            *_BODIES[self.name],
-            Dense("dense", 64),
-            Dropout(DROPOUT / 2),
+            *self._bodies()[self.name],
+            Dense("dense", self._units(64)),
+            Dropout(self.dropout / 2),
             Dense("output", 1, relu=False),
         )
 
+    def _bodies(self) -> dict[str, list[Layer]]:
+        """What each deep network puts between its embedding and the common head."""
+        dropout, merge = Dropout(self.dropout), Dense("merge", self._units(128))
+        return {
+            "simple_rnn": [*self._stacked("simple", 64), dropout],
+            "lstm": [
+                Dropout(self.dropout, whole_features=True),
+                Recurrent("rnn1", "lstm", self._units(128), state_dropout=STATE_DROPOUT),
+            ],
+            "bilstm": [self._bilstm("rnn1", 64, every_position=True), dropout, self._bilstm("rnn2", 32)],
+            "gru": self._stacked("gru", 128, 64),
+            "cnn": [SideBySide(*(self._convolution(f"conv{n}", 128, width=n) for n in (3, 4, 5))), merge, dropout],
+            "cnn_lstm": [
+                self._convolution("conv1", 64, pool=2),
+                self._convolution("conv2", 128, pool=2),
+                *self._stacked("lstm", 64),
+                dropout,
+            ],
+            "bilstm_attention": [self._bilstm("rnn1", 64, every_position=True), dropout, AttentionPool()],
+            "deep_lstm": self._stacked("lstm", 128, 64, 32),
+            "ensemble_network": [SideBySide(self._convolution("conv1", 64), self._bilstm("rnn1", 64)), merge, dropout],
+        }
+
+    def _units(self, at_full_scale: int) -> int:
+        return math.ceil(at_full_scale * self.scale)
+
+    def _bilstm(self, name: str, units: int, every_position: bool = False) -> Layer:
+        return SideBySide(
+            Recurrent(f"{name}/forward", "lstm", self._units(units), every_position),
+            Recurrent(f"{name}/backward", "lstm", self._units(units), every_position, reverse=True),
+        )
+
+    def _convolution(self, name: str, filters: int, width: int = 3, pool: int | None = None) -> Layer:
+        return Chain(Neighbours(width), Dense(name, self._units(filters)), MaxPool(pool))
+
+    def _stacked(self, kind: str, *sizes: int) -> list[Layer]:
+        layers: list[Layer] = []
+        for depth, units in enumerate(sizes[:-1], 1):
+            layers += [Recurrent(f"rnn{depth}", kind, self._units(units), every_position=True), Dropout(self.dropout)]
+        return [*layers, Recurrent(f"rnn{len(sizes)}", kind, self._units(sizes[-1]))]
+
     def shapes(self) -> Shapes:
         shapes: Shapes = {}
         self.layers().declare(0, shapes)

@@ -2,118 +2,94 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tonemill.config import Settings
-from tonemill.models.features import phrase_features, pooled_stretches
+from tonemill.models.features import FeatureSpace
 from tonemill.models.records import Epoch
 from tonemill.models.word_vectors import WordVectors
 from tonemill.session import cached
 from tonemill.sources import files
 
+# The features that each model type sees, as arguments of FeatureSpace.
+FEATURE_MODELS = {
+    "bag_of_words": {"widths": (1,), "counted": True},
+    "ngram": {"widths": (1, 2, 3, 4, 5)},
+    "sequence": {"stretches": 2},
+    "ensemble": {"widths": (1, 2, 3, 4, 5), "stretches": 2},
+}
 HIDDEN_UNITS = 64
 ITERATIONS = 20
-_MAX_HASH_BITS = 20
-
+# The L2 penalty per phrase width. It applies to the summed loss, so it fades as the data grows.
+PENALTY = 25.0
 
-@dataclass(frozen=True)
-class Recipe:
-    """Which features a model sees: runs of words of some ``widths``, and vectors pooled in ``stretches``.
+_MIN_HASH_BITS, _MAX_HASH_BITS = 14, 20
+# With fewer rows than this per task, an iteration spends longer on scheduling than on arithmetic.
+_MIN_ROWS_PER_TASK = 2_500
 
-    With phrases the head is logistic regression, whose L2 ``penalty`` applies to the summed loss and
-    so fades as the data grows. On pooled vectors alone it is a perceptron with one hidden layer.
-    """
 
-    widths: tuple[int, ...] = ()
-    counted: bool = False
-    stretches: int = 0
-    penalty: float = 0.0
+def needs_vectors(model_type: str) -> bool:
+    return "stretches" in FEATURE_MODELS.get(model_type, ())
 
 
-RECIPES = {
-    "bag_of_words": Recipe(widths=(1,), counted=True, penalty=30.0),
-    "ngram": Recipe(widths=(1, 2, 3, 4, 5), penalty=100.0),
-    "sequence": Recipe(stretches=2),
-    "ensemble": Recipe(widths=(1, 2, 3, 4, 5), stretches=2, penalty=100.0),
-}
-
-
-@dataclass(frozen=True)
-class FeatureSpace:
-    """A recipe with the sizes it was fitted at."""
-
-    model_type: str
-    n_ids: int
-    hash_bits: int
-
-    def add_features(self, rows: DataFrame, vectors: WordVectors | None) -> DataFrame:
-        recipe, branches = RECIPES[self.model_type], []
-        if recipe.widths:
-            branches.append(phrase_features(F.col("sequence"), self.n_ids, recipe.widths, self.hash_bits, recipe.counted))
-        if recipe.stretches:
-            branches.append(pooled_stretches(F.col("vector_sequence"), vectors.shared_matrix, recipe.stretches))
-        extended = rows.select("*", *branches)
-        names = extended.columns[-len(branches) :]
-        if len(names) == 1:
-            return extended.withColumnRenamed(names[0], "features")
-        return VectorAssembler(inputCols=names, outputCol="features").transform(extended).drop(*names)
+def _head(space: FeatureSpace, n_rows: int, seed: int) -> Pipeline:
+    """Logistic regression if there are phrases; on pooled vectors alone, a perceptron with one hidden layer."""
+    common = {"maxIter": ITERATIONS, "probabilityCol": "class_probabilities", "predictionCol": ""}
+    if space.widths:
+        penalty = PENALTY * len(space.widths) / n_rows
+        return Pipeline(stages=[LogisticRegression(family="binomial", regParam=penalty, standardization=False, **common)])
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
+    layers = [space.size, HIDDEN_UNITS, 2]
+    return Pipeline(stages=[scaler, MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, seed=seed, **common)])
 
 
 @dataclass(frozen=True, eq=False)
 class FeatureModel:
-    """One of ``RECIPES``, fitted. Those that pool word vectors carry them along."""
+    """One of ``FEATURE_MODELS``, fitted. Those that pool word vectors carry them along."""
 
+    model_type: str
     space: FeatureSpace
     head: PipelineModel
     vectors: WordVectors | None = None
 
-    @property
-    def model_type(self) -> str:
-        return self.space.model_type
-
     @classmethod
     def fit(
-        cls, model_type: str, train: DataFrame, n_rows: int, settings: Settings, vectors: WordVectors | None = None
+        cls, model_type: str, train: DataFrame, n_rows: int, n_ids: int, seed: int, vectors: WordVectors | None = None
     ) -> tuple[FeatureModel, list[Epoch]]:
         """Lower binary cross-entropy with distributed L-BFGS; also returns the objective per iteration."""
-        recipe = RECIPES[model_type]
-        space = FeatureSpace(model_type, settings.max_words, min(max(n_rows.bit_length(), 12) + 2, _MAX_HASH_BITS))
-        common = {"maxIter": ITERATIONS, "probabilityCol": "class_probabilities", "predictionCol": ""}
-        if recipe.widths:
-            penalty = recipe.penalty / n_rows
-            stages = [LogisticRegression(family="binomial", regParam=penalty, standardization=False, **common)]
-        else:
-            layers = [recipe.stretches * vectors.matrix.shape[1], HIDDEN_UNITS, 2]
-            stages = [
-                StandardScaler(inputCol="features", outputCol="scaled", withMean=True),
-                MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, seed=settings.seed, **common),
-            ]
-        with cached(space.add_features(train, vectors).select("label", "features")) as examples:
-            head = Pipeline(stages=stages).fit(examples)
-        summary = head.stages[-1].summary if recipe.widths else head.stages[-1].summary()
+        space = FeatureSpace(
+            n_ids,
+            hash_bits=min(max(n_rows.bit_length() + 2, _MIN_HASH_BITS), _MAX_HASH_BITS),
+            dimensions=vectors.matrix.shape[1] if vectors else 0,
+            **FEATURE_MODELS[model_type],
+        )
+        train = train.coalesce(math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+        with cached(space.add_features(train, vectors and vectors.shared_matrix).select("label", "features")) as examples:
+            head = _head(space, n_rows, seed).fit(examples)
+        summary = head.stages[-1].summary if space.widths else head.stages[-1].summary()
         history = [Epoch(number, loss) for number, loss in enumerate(summary.objectiveHistory[1:], 1)]
-        return cls(space, head, vectors), history
+        return cls(model_type, space, head, vectors), history
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 to rows with a ``sequence`` and, if needed, a ``vector_sequence``."""
-        scored = self.head.transform(self.space.add_features(rows, self.vectors))
+        scored = self.head.transform(self.space.add_features(rows, self.vectors and self.vectors.shared_matrix))
         return scored.select(*rows.columns, vector_to_array("class_probabilities")[1].alias("probability"))
 
     def write(self, spark: SparkSession, folder: str) -> None:
         self.head.save(f"{folder}/head")
-        files.write_json(spark, f"{folder}/features.json", asdict(self.space))
+        files.write_json(spark, f"{folder}/features.json", {"model_type": self.model_type, "space": asdict(self.space)})
         if self.vectors:
             self.vectors.save(f"{folder}/vectors")
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> FeatureModel:
-        space = FeatureSpace(**files.read_json(spark, f"{folder}/features.json"))
-        vectors = WordVectors.load(spark, f"{folder}/vectors") if RECIPES[space.model_type].stretches else None
-        return cls(space, PipelineModel.load(f"{folder}/head"), vectors)
+        saved = files.read_json(spark, f"{folder}/features.json")
+        space = FeatureSpace(**{**saved["space"], "widths": tuple(saved["space"]["widths"])})
+        vectors = WordVectors.load(spark, f"{folder}/vectors") if space.stretches else None
+        return cls(saved["model_type"], space, PipelineModel.load(f"{folder}/head"), vectors)

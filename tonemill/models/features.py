@@ -1,92 +1,109 @@
-"""MLlib feature vectors from padded id sequences, built inside each task without a shuffle."""
+"""MLlib feature vectors from padded id sequences, built inside each task without a shuffle.
+
+Working on the ids as a matrix avoids the thousand strings per text that ``NGram`` would build, and
+the name per feature that ``VectorAssembler`` would put into the schema.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.sequences import PADDING_ID
-from tonemill.operators.batches import chunks, to_lists, to_matrix
+from tonemill.operators.batches import chunks, to_matrix
 
 _ROWS_PER_CHUNK = 512
-_NO_FEATURE = -1
+_NO_FEATURE = np.int32(-1)
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-
-def _sparse_vectors(features: np.ndarray, size: int, counted: bool) -> pa.StructArray:
-    """Sparse vectors, in MLlib's storage layout, from the feature numbers in each row."""
-    features = np.sort(features, axis=1)
-    is_new = np.diff(features, axis=1, prepend=np.int32(_NO_FEATURE)) != 0
-    offsets = np.concatenate([[0], is_new.sum(axis=1).cumsum()]).astype(np.int32)
-    values = np.ones(offsets[-1])
-    if counted:
-        values += np.log(np.bincount(is_new[features != _NO_FEATURE].cumsum())[1:])
-    fields = {
-        "type": np.zeros(len(features), np.int8),
-        "size": np.full(len(features), size, np.int32),
-        "indices": pa.ListArray.from_arrays(offsets, features[is_new]),
-        "values": pa.ListArray.from_arrays(offsets, values),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
-
-
-def _phrase_numbers(ids: np.ndarray, n_ids: int, widths: Sequence[int], hash_bits: int) -> np.ndarray:
-    """Single words keep their ids; longer runs are hashed to the numbers that follow."""
-    is_word = ids != PADDING_ID
-    numbers = [np.where(is_word, ids, _NO_FEATURE)] if 1 in widths else []
-    hashes, is_whole = ids.astype(np.uint64) * _HASH_MULTIPLIER, is_word
-    for width in range(2, max(widths) + 1):
-        hashes = (hashes[:, :-1] + ids[:, width - 1 :].astype(np.uint64)) * _HASH_MULTIPLIER
-        is_whole = is_whole[:, :-1] & is_word[:, width - 1 :]
-        if width in widths:
-            buckets = (hashes >> np.uint64(64 - hash_bits)).astype(np.int32)
-            numbers.append(np.where(is_whole, n_ids + buckets, _NO_FEATURE))
-    return np.hstack(numbers)
-
-
-def _sized(vectors: Column, name: str, size: int) -> Column:
-    """Name a vector column and declare its size, which MLlib would otherwise run a job to find."""
-    return vectors.alias(name, metadata={"ml_attr": {"num_attrs": size}})
+# Two matrices with a row per text: ascending feature numbers and their values, 0 where unused.
+_Block = tuple[np.ndarray, np.ndarray]
 
 
-def phrase_features(sequence: Column, n_ids: int, widths: Sequence[int], hash_bits: int, counted: bool) -> Column:
-    """``phrases``: which runs of neighbouring words, of the given widths, occur in a sequence.
+@dataclass(frozen=True)
+class FeatureSpace:
+    """Phrase features followed by pooled word vectors; either part may be absent.
 
-    A run that occurs is worth 1 or, if ``counted``, 1 plus the logarithm of how often it does.
-    Hashing the ids as a matrix avoids the thousand strings per text that ``NGram`` would build.
+    A phrase is a run of neighbouring words with one of the ``widths``. It is worth 1 if it occurs
+    or, when ``counted``, 1 plus the logarithm of how often. Single words keep their ids and longer
+    runs share ``2 ** hash_bits`` features. Word vectors are pooled over ``stretches`` equal,
+    consecutive parts of the text.
     """
-    size = n_ids + (1 << hash_bits if max(widths) > 1 else 0)
 
-    @F.arrow_udf(VectorUDT())
-    def phrase_vectors(sequences: pa.Array) -> pa.Array:
-        numbers = (_phrase_numbers(ids, n_ids, widths, hash_bits) for ids in chunks(to_matrix(sequences), _ROWS_PER_CHUNK))
-        return pa.concat_arrays([_sparse_vectors(part, size, counted) for part in numbers])
-
-    return _sized(phrase_vectors(sequence), "phrases", size)
-
-
-def pooled_stretches(sequence: Column, shared_matrix: Broadcast, n_stretches: int) -> Column:
-    """``pooled``: the word vectors of each of ``n_stretches`` equal, consecutive parts of a text, summed.
-
-    Each sum is divided by the root of its length, which gives short and long texts the same spread.
-    """
-    dimensions = shared_matrix.value.shape[1]
-
-    @F.arrow_udf("array<float>")
-    def stretch_sums(sequences: pa.Array) -> pa.Array:
-        matrix = shared_matrix.value
-        pooled = np.zeros((len(sequences), n_stretches, dimensions), np.float32)
-        for i, ids in enumerate(to_matrix(sequences)):
-            for j, stretch in enumerate(np.array_split(ids[ids != PADDING_ID], n_stretches)):
-                pooled[i, j] = matrix[stretch].sum(axis=0) / max(len(stretch), 1) ** 0.5
-        return to_lists(pooled.reshape(len(sequences), -1))
-
-    return _sized(array_to_vector(stretch_sums(sequence)), "pooled", n_stretches * dimensions)
+    n_ids: int
+    widths: tuple[int, ...] = ()
+    counted: bool = False
+    hash_bits: int = 18
+    stretches: int = 0
+    dimensions: int = 0
+
+    @property
+    def _n_phrases(self) -> int:
+        return self.n_ids + (1 << self.hash_bits if max(self.widths) > 1 else 0) if self.widths else 0
+
+    @property
+    def size(self) -> int:
+        return self._n_phrases + self.stretches * self.dimensions
+
+    def add_features(self, rows: DataFrame, shared_matrix: Broadcast | None) -> DataFrame:
+        """Add ``features`` to rows with a ``sequence`` and, for pooling, a ``vector_sequence``."""
+
+        @F.arrow_udf(VectorUDT())
+        def feature_vectors(*sequences: pa.Array) -> pa.Array:
+            vectors = []
+            for ids in zip(*(chunks(to_matrix(column), _ROWS_PER_CHUNK) for column in sequences)):
+                blocks = [self._phrases(ids[0])] if self.widths else []
+                if self.stretches:
+                    blocks.append(self._pooled(ids[-1], shared_matrix.value))
+                vectors.append(_sparse_vectors(blocks, self.size))
+            return pa.concat_arrays(vectors)
+
+        inputs = ["sequence"] * bool(self.widths) + ["vector_sequence"] * bool(self.stretches)
+        return rows.withColumn("features", feature_vectors(*inputs))
+
+    def _phrases(self, ids: np.ndarray) -> _Block:
+        is_word = ids != PADDING_ID
+        found = [np.where(is_word, ids, _NO_FEATURE)] if 1 in self.widths else []
+        hashes, is_whole = ids.astype(np.uint64) * _HASH_MULTIPLIER, is_word
+        for width in range(2, max(self.widths) + 1):
+            hashes = (hashes[:, :-1] + ids[:, width - 1 :].astype(np.uint64)) * _HASH_MULTIPLIER
+            is_whole = is_whole[:, :-1] & is_word[:, width - 1 :]
+            if width in self.widths:
+                buckets = (hashes >> np.uint64(64 - self.hash_bits)).astype(np.int32)
+                found.append(np.where(is_whole, self.n_ids + buckets, _NO_FEATURE))
+        numbers = np.sort(np.hstack(found), axis=1)
+        is_first = np.diff(numbers, axis=1, prepend=_NO_FEATURE) != 0
+        values = is_first.astype(np.float64)
+        if self.counted:
+            values[is_first] += np.log(np.bincount(is_first[numbers != _NO_FEATURE].cumsum())[1:])
+        return numbers, values
+
+    def _pooled(self, ids: np.ndarray, matrix: np.ndarray) -> _Block:
+        """A stretch's sum is divided by the root of its length, which gives all texts the same spread."""
+        sums = np.zeros((len(ids), self.stretches, self.dimensions))
+        for i, row in enumerate(ids):
+            for j, stretch in enumerate(np.array_split(row[row != PADDING_ID], self.stretches)):
+                sums[i, j] = matrix[stretch].sum(axis=0) / max(len(stretch), 1) ** 0.5
+        values = sums.reshape(len(ids), -1)
+        return np.broadcast_to(np.arange(self._n_phrases, self.size, dtype=np.int32), values.shape), values
+
+
+def _sparse_vectors(blocks: list[_Block], size: int) -> pa.StructArray:
+    """The blocks side by side, in the storage layout of MLlib's sparse vectors."""
+    numbers, values = (np.hstack(parts) for parts in zip(*blocks))
+    is_used = values != 0
+    offsets = np.concatenate([[0], is_used.sum(axis=1).cumsum()]).astype(np.int32)
+    fields = {
+        "type": np.zeros(len(values), np.int8),
+        "size": np.full(len(values), size, np.int32),
+        "indices": pa.ListArray.from_arrays(offsets, numbers[is_used]),
+        "values": pa.ListArray.from_arrays(offsets, values[is_used]),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

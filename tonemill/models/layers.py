@@ -100,7 +100,7 @@ class SideBySide(Layer):
 
 @dataclass
 class Embedding(Layer):
-    """Vectors for padded ids. ``pad_front`` moves the padding first, so a one-way reader ends on a word."""
+    """Vectors for padded ids. ``pad_front`` moves each row's padding before its words."""
 
     n_ids: int
     dimensions: int
@@ -242,12 +242,12 @@ class AttentionPool(Layer):
         return (received @ rows)[:, 0], backward
 
 
-# A cell maps (projected input, projected output, output, memory) to the next output and memory.
-# Its backward function returns the gradients of those four arguments.
+# A cell maps (projected input, projected output, output, memory) to the next output and memory; its
+# backward function returns the gradients of those four. Projections are (gate, unit, row) arrays.
 
 
 def _simple_cell(fed, echoed, h, c):
-    h = _tanh(fed + echoed)
+    h = _tanh(fed[0] + echoed[0])
 
     def backward(dh, dc):
         d_sum = dh * (1 - h * h)
@@ -257,31 +257,33 @@ def _simple_cell(fed, echoed, h, c):
 
 
 def _lstm_cell(fed, echoed, h, c):
-    i, f, g, o = (fed + echoed).reshape(len(h), 4, -1).swapaxes(0, 1)
-    i, f, g, o = sigmoid(i), sigmoid(f), _tanh(g), sigmoid(o)
-    new_c = f * c + i * g
-    shown = _tanh(new_c)
+    fed += echoed
+    (i, f), g, o = sigmoid(fed[:2]), _tanh(fed[2]), sigmoid(fed[3])
+    kept, added = f * c, i * g
+    shown = _tanh(c := kept + added)
+    h = o * shown
 
     def backward(dh, dc):
-        dc = dc + dh * o * (1 - shown * shown)
-        parts = [dc * g * i * (1 - i), dc * c * f * (1 - f), dc * i * (1 - g * g), dh * shown * o * (1 - o)]
-        d_sum = np.concatenate(parts, axis=1)
+        dc = dc + dh * (o - h * shown)
+        d_sum = np.concatenate([dc * added * (1 - i), dc * kept * (1 - f), dc * (i - added * g), dh * h * (1 - o)])
         return d_sum, d_sum, 0, dc * f
 
-    return o * shown, new_c, backward
+    return h, c, backward
 
 
 def _gru_cell(fed, echoed, h, c):
-    fed, echoed = (part.reshape(len(h), 3, -1).swapaxes(0, 1) for part in (fed, echoed))
-    keep, reset = sigmoid(fed[0] + echoed[0]), sigmoid(fed[1] + echoed[1])
-    proposal = _tanh(fed[2] + reset * echoed[2])
+    keep, reset = sigmoid(fed[:2] + echoed[:2])
+    recalled = reset * echoed[2]
+    proposal = _tanh(fed[2] + recalled)
+    held = keep * (h - proposal)
 
     def backward(dh, dc):
-        d_proposal = dh * (1 - keep) * (1 - proposal * proposal)
-        gates = [dh * (h - proposal) * keep * (1 - keep), d_proposal * echoed[2] * reset * (1 - reset)]
-        return np.hstack([*gates, d_proposal]), np.hstack([*gates, d_proposal * reset]), dh * keep, dc
+        d_new = dh * (1 - keep)
+        d_proposal = d_new * (1 - proposal * proposal)
+        gates = [d_new * held, d_proposal * recalled * (1 - reset)]
+        return np.concatenate([*gates, d_proposal]), np.concatenate([*gates, d_proposal * reset]), dh * keep, dc
 
-    return keep * h + (1 - keep) * proposal, c, backward
+    return proposal + held, c, backward
 
 
 # Each kind of cell with its number of gates.
@@ -300,35 +302,41 @@ class Recurrent(Layer):
     state_dropout: float = 0.0
 
     @property
-    def _projection(self) -> Dense:
-        return Dense(self.name, _CELLS[self.kind][1] * self.units, relu=False)
+    def _tensors(self) -> list[str]:
+        return [f"{self.name}/{role}" for role in ("kernel", "recurrent", "bias")]
 
     def declare(self, width, shapes):
-        shapes[f"{self.name}/recurrent"] = (self.units, self._projection.declare(width, shapes))
+        gated = _CELLS[self.kind][1] * self.units
+        shapes.update(zip(self._tensors, [(width, gated), (self.units, gated), (gated,)]))
         return self.units
 
     def forward(self, x, run):
-        cell, recurrent = _CELLS[self.kind][0], run.weights[f"{self.name}/recurrent"]
-        fed, project_back = self._projection.forward(x, run)
-        order = range(len(x))[:: -1 if self.reverse else 1]
-        h = c = np.zeros((x.shape[1], self.units), fed.dtype)
+        cell, n_gates = _CELLS[self.kind]
+        kernel, recurrent, bias = (run.weights[name] for name in self._tensors)
+        h = c = np.zeros((self.units, x.shape[1]), x.dtype)
+        by_gate, biases = (n_gates, *h.shape), np.repeat(bias[:, None], x.shape[1], axis=1)
         mask = run.dropout_mask(self.state_dropout, h.shape)
-        outputs, steps = np.empty((len(x), *h.shape), fed.dtype), []
-        for position in order:
+        outputs, steps = np.empty((*x.shape[:2], self.units), x.dtype), []
+        for position in range(len(x))[:: -1 if self.reverse else 1]:
             state = h * mask
-            h, c, step = cell(fed[position], state @ recurrent, h, c)
-            outputs[position] = h
+            fed, echoed = kernel.T @ x[position].T + biases, recurrent.T @ state
+            h, c, step = cell(fed.reshape(by_gate), echoed.reshape(by_gate), h, c)
+            if self.every_position:
+                outputs[position] = h.T
             if run.rng is not None:
                 steps.append((position, state, step))
 
         def backward(grad):
-            d_fed, d_recurrent = np.empty_like(fed), np.zeros_like(recurrent)
-            dh, dc = (0 if self.every_position else grad), 0
+            dx, d_kernel, d_recurrent, d_biases = map(np.zeros_like, (x, kernel, recurrent, biases))
+            dh, dc = (0 if self.every_position else grad.T), 0
             for position, state, step in reversed(steps):
-                d_fed[position], d_echoed, dh, dc = step(dh + grad[position] if self.every_position else dh, dc)
-                d_recurrent += state.T @ d_echoed
-                dh = dh + d_echoed @ recurrent.T * mask
-            run.gradients[f"{self.name}/recurrent"] = d_recurrent
-            return project_back(d_fed)
-
-        return (outputs if self.every_position else h), backward
+                d_fed, d_echoed, dh, dc = step(dh + grad[position].T if self.every_position else dh, dc)
+                d_kernel += x[position].T @ d_fed.T
+                d_recurrent += state @ d_echoed.T
+                d_biases += d_fed
+                dx[position] = d_fed.T @ kernel.T
+                dh = dh + recurrent @ d_echoed * mask
+            run.gradients.update(zip(self._tensors, [d_kernel, d_recurrent, d_biases.sum(axis=1)]))
+            return dx
+
+        return (outputs if self.every_position else h.T), backward

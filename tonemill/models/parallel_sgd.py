@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonemill.config import Training
 from tonemill.models.layers import Layer, Pass, Weights, sigmoid
 from tonemill.models.network import Network
 from tonemill.operators.batches import chunks, to_matrix
@@ -24,6 +25,8 @@ from tonemill.session import new_folder
 MAX_BLOCKS_PER_SYNC = 4096
 # Copies of a network that train apart for too long no longer average into a good one.
 MAX_STEPS_PER_SYNC = 512
+# A word's vector moves only in the few batches and blocks that hold the word, so it takes longer steps.
+EMBEDDING_RATE_FACTOR = 10
 
 _AVERAGED_BYTES_PER_TASK = 64 << 20
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
@@ -36,7 +39,6 @@ class Blocks:
     rows: DataFrame
     n_syncs: int
     n_blocks: int
-    batch_size: int
 
     @classmethod
     def deal(
@@ -58,12 +60,12 @@ class Blocks:
             folder = new_folder(train.sparkSession, "blocks")
             rows.repartition("sync", "block").write.partitionBy("sync").parquet(folder)
             rows = train.sparkSession.read.schema(rows.schema).parquet(folder)
-        return cls(rows, n_syncs, n_blocks, batch_size)
+        return cls(rows, n_syncs, n_blocks)
 
 
-def _adam_steps(
-    layers: Layer, start: Weights, block: pa.Table, batch_size: int, rate: float, rng: np.random.Generator
-) -> Weights:
+def _adam_steps(layers: Layer, start: Weights, block: pa.Table, training: Training, rng: np.random.Generator) -> Weights:
+    batch_size, rates = training.batch_size, dict.fromkeys(start, training.learning_rate)
+    rates["embedding"] = 0 if training.freeze_embedding else training.learning_rate * EMBEDDING_RATE_FACTOR
     ids, labels = to_matrix(block["sequence"]), block["label"].to_numpy().astype(np.float32)
     weights = {name: tensor.copy() for name, tensor in start.items()}
     moments = {name: np.zeros((2, *tensor.shape), tensor.dtype) for name, tensor in start.items()}
@@ -71,12 +73,13 @@ def _adam_steps(
         run = Pass(weights, rng)
         logits, backward = layers.forward(ids[batch], run)
         backward((sigmoid(logits) - labels[batch, None]) / batch_size)
-        step_size = rate * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
+        # The moments restart at every sync. Leaving the mean's bias uncorrected warms the steps up gently.
+        correction = math.sqrt(1 - _SQUARE_DECAY**step)
         for name, gradient in run.gradients.items():
             mean, square = moments[name]
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            weights[name] -= step_size * mean / (np.sqrt(square) + _EPSILON)
+            weights[name] -= rates[name] * correction * mean / (np.sqrt(square) + _EPSILON)
     return weights
 
 
@@ -87,16 +90,15 @@ def _average_slice(copies: pa.Table) -> pa.Table:
     return pa.table({"slice": copies["slice"][:1], "values": [mean.astype(np.float32).tobytes()]})
 
 
-def _train_sync(network: Network, blocks: Blocks, sync: int, rate: float, seed: list[int]) -> Network:
+def _train_sync(network: Network, blocks: Blocks, training: Training, epoch: int, sync: int) -> Network:
     shared, layers, shapes = network.shared_weights, network.architecture.layers(), network.architecture.shapes()
     model_bytes = sum(tensor.nbytes for tensor in network.weights.values())
     n_slices = min(blocks.n_blocks, math.ceil(blocks.n_blocks * model_bytes / _AVERAGED_BYTES_PER_TASK))
-    batch_size = blocks.batch_size
 
     def train_block(rows: pa.Table) -> pa.Table:
         block = rows["block"][0].as_py()
-        rng = np.random.default_rng([*seed, sync, block])
-        trained = _adam_steps(layers, shared.value, rows.sort_by("lot"), batch_size, rate, rng)
+        rng = np.random.default_rng([training.seed, epoch, sync, block])
+        trained = _adam_steps(layers, shared.value, rows.sort_by("lot"), training, rng)
         slices = np.array_split(np.concatenate([trained[name].ravel() for name in shapes]), n_slices)
         return pa.Table.from_pylist(
             [{"slice": i, "block": block, "n_rows": len(rows), "values": part.tobytes()} for i, part in enumerate(slices)]
@@ -118,8 +120,8 @@ def _train_sync(network: Network, blocks: Blocks, sync: int, rate: float, seed:
     return Network(network.architecture, {name: t.reshape(shape) for (name, shape), t in zip(shapes.items(), tensors)})
 
 
-def train_epoch(network: Network, blocks: Blocks, rate: float, seed: int, epoch: int) -> Network:
-    """The network after one pass over every train row, lowering binary cross-entropy."""
+def train_epoch(network: Network, blocks: Blocks, training: Training, epoch: int) -> Network:
+    """The network after one pass over every train row, lowering cross-entropy at ``training.learning_rate``."""
     for sync in range(blocks.n_syncs):
-        network = _train_sync(network, blocks, sync, rate, [seed, epoch])
+        network = _train_sync(network, blocks, training, epoch, sync)
     return network

@@ -33,7 +33,7 @@ class RunRecord:
 
     model_type: str
     dataset_id: str
-    settings: dict
+    training: dict
     train_samples: int
     val_samples: int
     start_time: str

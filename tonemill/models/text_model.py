@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.models.architectures import NETWORK_TYPES
-from tonemill.models.feature_models import RECIPES, FeatureModel
+from tonemill.models.feature_models import FEATURE_MODELS, FeatureModel
 from tonemill.models.naive_bayes import NAIVE_BAYES, NaiveBayes
 from tonemill.models.network import ForeignModel, Network
 from tonemill.models.records import Epoch, History, RunRecord
@@ -18,7 +18,7 @@ from tonemill.operators.vocabulary import Vocabulary
 from tonemill.sources import files
 from tonemill.sources.versions import Versions
 
-_CLASSES = {NAIVE_BAYES: NaiveBayes, **dict.fromkeys(RECIPES, FeatureModel), **dict.fromkeys(NETWORK_TYPES, Network)}
+_CLASSES = {NAIVE_BAYES: NaiveBayes, **dict.fromkeys(FEATURE_MODELS, FeatureModel), **dict.fromkeys(NETWORK_TYPES, Network)}
 MODEL_TYPES = tuple(_CLASSES)
 
 

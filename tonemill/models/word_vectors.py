@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.config import CorpusColumns, Settings
+from tonemill.config import CorpusColumns, Preparation, Training
 from tonemill.functions.sequences import FIRST_WORD_ID
 from tonemill.operators.cooccurrence import learn_vectors
 from tonemill.operators.embeddings import embedding_matrix, vector_table
@@ -30,20 +30,38 @@ class WordVectors:
     matrix: np.ndarray
 
     @classmethod
-    def from_tables(cls, word_index: DataFrame, token_vectors: DataFrame, settings: Settings = Settings()) -> WordVectors:
-        matrix = embedding_matrix(token_vectors, settings.max_words, settings.embedding_dim)
-        return cls(Vocabulary.of(settings).with_entries(word_index), matrix)
+    def from_tables(
+        cls,
+        word_index: DataFrame,
+        token_vectors: DataFrame,
+        preparation: Preparation = Preparation(),
+        dimensions: int = Training.embedding_dim,
+    ) -> WordVectors:
+        matrix = embedding_matrix(token_vectors, preparation.max_words, dimensions)
+        return cls(Vocabulary.of(preparation).with_entries(word_index), matrix)
 
     @classmethod
     def learn(
-        cls, corpus: DataFrame, settings: Settings = Settings(), columns: CorpusColumns = CorpusColumns()
+        cls,
+        corpus: DataFrame,
+        preparation: Preparation = Preparation(),
+        dimensions: int = Training.embedding_dim,
+        columns: CorpusColumns = CorpusColumns(),
     ) -> WordVectors:
         """Fit a vocabulary on whole texts and learn a vector for each of its words, without labels."""
-        unfitted = Vocabulary.of(settings)
+        unfitted = Vocabulary.of(preparation)
         with cached(unfitted.tokenize(spread(corpus.select(columns.id, columns.text)), columns.text)) as tokenized:
             vocabulary = unfitted.fit_counts(count_words(tokenized, columns.id))
             encoded = vocabulary.look_up(tokenized, F.col("tokens"))
-            return cls(vocabulary, learn_vectors(encoded, settings.max_words, settings.embedding_dim, seed=settings.seed))
+            return cls(vocabulary, learn_vectors(encoded, preparation.max_words, dimensions, seed=preparation.seed))
+
+    def copy_into(self, embedding: np.ndarray, vocabulary: Vocabulary) -> None:
+        """Overwrite the rows of another vocabulary's embedding for the words that both know."""
+        if embedding.shape[1] != self.matrix.shape[1]:
+            raise ValueError(f"embedding_dim is {embedding.shape[1]}, but the vectors have {self.matrix.shape[1]} values")
+        shared = vocabulary.entries.join(self.vocabulary.entries.withColumnRenamed("token_id", "own_id"), "word")
+        ids = shared.groupBy("token_id").agg(F.min("own_id").alias("own_id")).toArrow()
+        embedding[ids["token_id"].to_numpy()] = self.matrix[ids["own_id"].to_numpy()]
 
     @cached_property
     def shared_matrix(self) -> Broadcast:

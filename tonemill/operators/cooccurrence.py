@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.operators.batches import to_lists, to_matrix
@@ -31,7 +31,7 @@ def neighbour_counts(encoded: DataFrame, window: int) -> DataFrame:
     """
     ids = F.col("ids")
 
-    def pairs_at(distance: int):
+    def pairs_at(distance: int) -> Column:
         n_pairs = F.greatest(F.array_size(ids) - distance, F.lit(0))
         return F.arrays_zip(F.slice(ids, 1, n_pairs).alias("a"), F.slice(ids, 1 + distance, n_pairs).alias("b"))
 
@@ -73,7 +73,7 @@ def _association_times(rows: DataFrame, totals: np.ndarray, basis: np.ndarray) -
     return result
 
 
-def learn_vectors(encoded: DataFrame, n_ids: int, dimensions: int = 128, window: int = 2, seed: int = 42) -> np.ndarray:
+def learn_vectors(encoded: DataFrame, n_ids: int, dimensions: int, seed: int, window: int = 2) -> np.ndarray:
     """Learn an ``n_ids`` by ``dimensions`` embedding matrix from rows with uncut ``ids``.
 
     The factors come from randomized subspace iteration (Halko, Martinsson and Tropp, 2011). A word

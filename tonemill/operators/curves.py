@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tonemill.config import DEFAULT_THRESHOLD
 from tonemill.functions.numbers import exact_product, total
-from tonemill.operators.classification import CELLS
+from tonemill.operators.classification import CELLS, METRICS, with_ratios
 from tonemill.operators.ordering import range_cuts, running_totals, with_range
 
 # Added to the denominator of the F1 of a precision-recall point.
@@ -94,6 +94,12 @@ def curve_summary(points: DataFrame, by: Sequence[str], threshold: float = DEFAU
     )
 
 
+def all_metrics(points: DataFrame, by: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The confusion counts and all of ``METRICS`` per group."""
+    summary = with_ratios(curve_summary(points, by, threshold))
+    return summary.withColumn("threshold", F.lit(float(threshold))).select(*by, *CELLS, *METRICS)
+
+
 def _with_origin(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Let each group's highest threshold also emit the point at which nothing is predicted positive."""
     point = F.struct("tp", "fp", "threshold")
@@ -132,6 +138,11 @@ def pr_curve(points: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _gaining(points: DataFrame) -> DataFrame:
+    """A point that adds only negatives cannot be the best. Each group keeps its highest, to stay in the result."""
+    return points.where((F.col("pos") > 0) | _is_highest())
+
+
 def youden_point(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ROC point with the largest ``j = tpr - fpr``, compared exactly; ties go to the highest threshold.
 
@@ -140,7 +151,7 @@ def youden_point(points: DataFrame, by: Sequence[str]) -> DataFrame:
     positives, negatives = F.col("positives"), F.col("negatives")
     gain = exact_product(F.col("tp"), negatives) - exact_product(F.col("fp"), positives)
     candidate = F.when(F.col("gain") > 0, F.struct("gain", "threshold", "tp", "fp"))
-    best = points.withColumn("gain", gain).groupBy(*by, positives, negatives).agg(F.max(candidate).alias("best"))
+    best = _gaining(points).withColumn("gain", gain).groupBy(*by, positives, negatives).agg(F.max(candidate).alias("best"))
 
     def rate(count: str, denominator: Column) -> Column:
         return F.when(F.least(positives, negatives) > 0, F.coalesce(count, F.lit(0)).cast("double") / denominator)
@@ -164,5 +175,5 @@ def best_f1_point(points: DataFrame, by: Sequence[str]) -> DataFrame:
         precision.alias("precision"),
         recall.alias("recall"),
     )
-    best = points.groupBy(*by).agg(F.max(F.when(F.col("positives") > 0, candidate)).alias("best"))
+    best = _gaining(points).groupBy(*by).agg(F.max(F.when(F.col("positives") > 0, candidate)).alias("best"))
     return best.select(*by, "best.threshold", "best.precision", "best.recall", "best.f1_score")

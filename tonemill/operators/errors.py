@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.config import DEFAULT_THRESHOLD, CorpusColumns, Settings
+from tonemill.config import DEFAULT_THRESHOLD, CorpusColumns, Preparation
 from tonemill.functions import text
 from tonemill.functions.scores import CLASS_NAMES, class_name, prediction
 from tonemill.operators.classification import RATIOS, with_decisions, with_ratios
 from tonemill.operators.curves import roc_auc
 from tonemill.operators.joins import broadcast_if_small
-from tonemill.operators.ordering import range_cuts
+from tonemill.operators.ordering import number_rows, range_cuts
 from tonemill.session import checkpoint, spread
 
 PREVIEW_LENGTH = 200
@@ -63,18 +63,18 @@ def errors_by_truncation(
     by: Sequence[str],
     corpus: DataFrame,
     columns: CorpusColumns = CorpusColumns(),
-    settings: Settings = Settings(),
+    preparation: Preparation = Preparation(),
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Error rates on the texts that ``max_len`` cuts and on those it does not."""
     per_text = scores.groupBy(*by, columns.id).agg(
         F.count("*").alias("n_rows"), F.count_if(_is_wrong(threshold)).alias("n_errors")
     )
-    n_tokens = text.token_count(F.col(columns.text), settings.cleaning)
+    n_tokens = text.token_count(F.col(columns.text), preparation.cleaning)
     lengths = spread(corpus).select(columns.id, n_tokens.alias("n_tokens"))
     return (
         per_text.join(lengths, columns.id)
-        .groupBy(*by, (F.col("n_tokens") > settings.max_len).alias("is_truncated"))
+        .groupBy(*by, (F.col("n_tokens") > preparation.max_len).alias("is_truncated"))
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_errors").alias("n_errors"),
@@ -109,16 +109,13 @@ def hardest_texts(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """The ``n`` texts that the most runs got wrong; ties go to the one scored by fewer runs."""
-    order = [F.desc("wrong_runs"), "scored_runs", columns.id]
-    hardest = (
+    missed = (
         scores.groupBy(columns.id, "run_id")
         .agg(F.bool_or(_is_wrong(threshold)).alias("is_wrong"))
         .groupBy(columns.id)
         .agg(F.count_if("is_wrong").alias("wrong_runs"), F.count("*").alias("scored_runs"))
         .where(F.col("wrong_runs") > 0)
         .join(corpus.select(columns.id), columns.id)
-        .orderBy(*order)
-        .limit(n)
-        .select(columns.id, F.row_number().over(Window.orderBy(*order)).alias("place"), "wrong_runs", "scored_runs")
     )
-    return _with_texts(hardest, corpus, columns, columns.label)
+    hardest = number_rows(missed, [F.desc("wrong_runs"), "scored_runs", columns.id], "place", first=n)
+    return _with_texts(hardest.select(columns.id, "place", "wrong_runs", "scored_runs"), corpus, columns, columns.label)

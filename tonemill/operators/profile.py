@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.config import CorpusColumns
+from tonemill.config import DEFAULT_SEED, CorpusColumns
 from tonemill.functions import text
 from tonemill.functions.numbers import total
 from tonemill.operators import distributions
@@ -23,6 +23,7 @@ from tonemill.session import checkpoint, spread
 MEASURES = ("char_count", "word_count")
 WHISKER_REACH = 1.5
 
+_FEW_ROWS = 100
 _FIXED_WIDTHS = {
     "boolean": 1,
     "tinyint": 1,
@@ -63,27 +64,39 @@ def column_profile(table: DataFrame) -> DataFrame:
 def label_distribution(corpus: DataFrame, label: str = "sentiment") -> DataFrame:
     """Count, share of all rows and place of each non-null label, largest first."""
     counts = checkpoint(corpus.groupBy(label).agg(F.count("*").alias("n_reviews")))
-    (n_rows,) = counts.agg(total("n_reviews")).first()
+    n_labels, n_rows = counts.agg(F.count(label), total("n_reviews")).first()
     shares = counts.where(F.col(label).isNotNull()).withColumn("share", F.col("n_reviews") / n_rows)
-    placed = number_rows(shares, [F.desc("n_reviews"), label], "place")
+    placed = number_rows(shares, [F.desc("n_reviews"), label], "place", first=n_labels)
     return placed.withColumn("place", F.col("place").cast("int"))
 
 
+def _first_rows(corpus: DataFrame, id_column: str, order: Sequence[Column], n: int) -> DataFrame:
+    """Pick a handful of ids first, so that the scan for their texts can skip most row groups."""
+    if n > _FEW_ROWS:
+        return corpus.orderBy(*order).limit(n)
+    picked = corpus.orderBy(*order).limit(n).select(id_column).collect()
+    return corpus.where(F.col(id_column).isin([row[0] for row in picked]))
+
+
 def preview_rows(corpus: DataFrame, columns: CorpusColumns = CorpusColumns(), n: int = 3) -> DataFrame:
     """The first ``n`` rows by id, with shortened texts."""
-    first = corpus.orderBy(columns.id).limit(n)
+    first = _first_rows(corpus, columns.id, [F.col(columns.id)], n)
     return first.select(columns.id, columns.label, text.preview(F.col(columns.text)).alias("preview"))
 
 
 def sample_rows(
-    corpus: DataFrame, columns: CorpusColumns = CorpusColumns(), n: int = 5, label: str | None = None, seed: int = 42
+    corpus: DataFrame,
+    columns: CorpusColumns = CorpusColumns(),
+    n: int = 5,
+    label: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Draw exactly ``n`` rows, optionally of one label. The draw depends on the seed and ids alone."""
     if label is not None:
         corpus = corpus.where(F.col(columns.label) == label)
-    lots = corpus.withColumn("_lot", F.xxhash64(F.lit(f"sample:{seed}:{label}"), columns.id))
-    drawn = lots.orderBy("_lot", columns.id).limit(n)
-    return drawn.select(F.row_number().over(Window.orderBy("_lot", columns.id)).alias("draw"), *corpus.columns)
+    order = [F.xxhash64(F.lit(f"sample:{seed}:{label}"), columns.id), F.col(columns.id)]
+    drawn = number_rows(_first_rows(corpus, columns.id, order, n), order, "draw", first=n)
+    return drawn.select("draw", *corpus.columns)
 
 
 def with_lengths(corpus: DataFrame, text_column: str = "review") -> DataFrame:

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonemill.config import Preparation
+
 SPLITS = ("train", "val", "test")
 
 # Each pass of the search settles this many bits of a cut, which bounds the histogram it returns.
@@ -39,9 +41,7 @@ def held_out_counts(class_sizes: dict[int, int], share: Fraction) -> dict[int, i
     return {label: size - kept[label] for label, size in class_sizes.items()}
 
 
-def stratified_split(
-    rows: DataFrame, id_column: str, test_size: float = 0.2, val_size: float = 0.1, seed: int = 42
-) -> DataFrame:
+def stratified_split(rows: DataFrame, id_column: str, preparation: Preparation = Preparation()) -> DataFrame:
     """Add ``split`` to rows that have a unique id and a ``label`` of 0 or 1.
 
     Every row draws a seeded hash of its id; within a class the lowest draws are test and the next
@@ -49,9 +49,10 @@ def stratified_split(
     passes over the id and label columns. The split itself is then a comparison with constants, so
     the texts are never shuffled, and a recomputed partition lands exactly where it did before.
     """
-    draw = F.xxhash64(F.lit(seed).cast("long"), id_column)
+    draw = F.xxhash64(F.lit(preparation.seed).cast("long"), id_column)
+    cuts = _find_cuts(rows.select("label", draw.alias("draw")), preparation.test_size, preparation.val_size)
     split = F.lit("train")
-    for cut in reversed(_find_cuts(rows.select("label", draw.alias("draw")), test_size, val_size)):
+    for cut in reversed(cuts):
         split = F.when((F.col("label") == cut.label) & (draw <= cut.prefix), cut.split).otherwise(split)
     return rows.withColumn("split", split)
 

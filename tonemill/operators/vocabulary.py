@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.config import Cleaning, Settings
+from tonemill.config import Cleaning, Preparation
 from tonemill.functions.sequences import UNKNOWN_ID, pad
 from tonemill.functions.text import split_tokens, tokenize
 from tonemill.operators.joins import MAX_BROADCAST_ROWS, collect_if_small
@@ -29,15 +29,15 @@ class Vocabulary:
     It starts out unfitted; :meth:`fit`, :meth:`with_entries` and :meth:`load` return a usable one.
     """
 
-    max_words: int = Settings.max_words
-    max_len: int = Settings.max_len
+    max_words: int = Preparation.max_words
+    max_len: int = Preparation.max_len
     cleaning: Cleaning = Cleaning()
     max_broadcast_words: int = MAX_BROADCAST_ROWS
     _entries: DataFrame | None = None
 
     @classmethod
-    def of(cls, settings: Settings) -> Vocabulary:
-        return cls(settings.max_words, settings.max_len, settings.cleaning)
+    def of(cls, preparation: Preparation) -> Vocabulary:
+        return cls(preparation.max_words, preparation.max_len, preparation.cleaning)
 
     @property
     def entries(self) -> DataFrame:

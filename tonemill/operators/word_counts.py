@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.numbers import total
@@ -12,8 +12,6 @@ from tonemill.functions.sequences import FIRST_WORD_ID, UNKNOWN_ID, UNKNOWN_WORD
 from tonemill.functions.text import split_tokens
 from tonemill.operators.ordering import number_rows
 
-# Up to this many top words are picked by a heap and numbered in one task; more need a full sort.
-MAX_HEAP_WORDS = 100_000
 _POSITIONS_PER_TEXT = 1 << 31
 
 
@@ -51,11 +49,8 @@ def word_index(counts: DataFrame) -> DataFrame:
 
 def top_words(counts: DataFrame, max_words: int) -> DataFrame:
     """The rows of :func:`word_index` with an id below ``max_words``."""
-    if max_words > MAX_HEAP_WORDS:
-        index = word_index(counts).where(F.col("token_id") < max_words)
-        return index.withColumn("token_id", F.col("token_id").cast("int"))
-    top = counts.orderBy(*_rank_order()).limit(max_words - FIRST_WORD_ID)
-    return _as_index(top.withColumn("rank", F.row_number().over(Window.orderBy(*_rank_order()))))
+    top = _as_index(number_rows(counts, _rank_order(), "rank", first=max_words - FIRST_WORD_ID))
+    return top.withColumn("token_id", F.col("token_id").cast("int"))
 
 
 def vocabulary_sizes(counts: DataFrame, max_words: int) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Iterator
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import functions as F
 
-from tonemill.config import StoppingRules
+from tonemill.config import Training
 from tonemill.functions.scores import prediction
 from tonemill.models.architectures import Architecture
 from tonemill.models.network import Network
@@ -21,6 +22,8 @@ from tonemill.sources.versions import Versions
 
 CHECKPOINT = "checkpoint"
 
+_log = logging.getLogger(__name__)
+
 _PROGRESS = "progress.json"
 _SMALLEST_PROBABILITY = 1e-7
 
@@ -29,25 +32,24 @@ class EpochTrainer:
     """The training run of one network in the folder ``path``.
 
     After every epoch the weights and the history are saved under ``epochs``. All stopping decisions
-    follow from the history, so a new trainer on the same folder, dataset and rules carries on
-    exactly where the last complete save left off. The model with the best validation accuracy so
-    far is kept under ``checkpoint``.
+    follow from the history, so a new trainer on the same folder, dataset and settings carries on
+    exactly where the last complete save left off; only the epoch limit may differ. The model with
+    the best validation accuracy so far is kept under ``checkpoint``. An embedding starts from the
+    dataset's word vectors if it has any.
     """
 
-    def __init__(self, dataset: Dataset, model_type: str, path: str, rules: StoppingRules = StoppingRules()):
-        self._dataset, self._path, self._rules = dataset, path, rules
+    def __init__(self, dataset: Dataset, model_type: str, path: str, training: Training = Training()):
+        self._dataset, self._path, self._training = dataset, path, training
         self._spark = dataset.rows.sparkSession
         self._saves = Versions(self._spark, f"{path}/epochs")
-        self._run = {"dataset_id": dataset.dataset_id, "model_type": model_type, "rules": asdict(rules)}
+        self._run = {**asdict(training), "epochs": None, "dataset_id": dataset.dataset_id, "model_type": model_type}
 
         latest = self._saves.latest()
         progress = files.read_json(self._spark, f"{latest}/{_PROGRESS}") if latest else {}
-        if progress.get("run") == self._run:
+        if progress.get("run") == self._run and len(progress["history"]) <= training.epochs:
             self._network = Network.read(self._spark, latest)
         else:
-            settings = dataset.settings
-            architecture = Architecture(model_type, settings.max_words, settings.embedding_dim)
-            self._network, progress = Network.untrained(architecture, settings.seed), {}
+            self._network, progress = self._untrained(model_type), {}
         self.history = [Epoch(**epoch) for epoch in progress.get("history", [])]
         self.started_at: float = progress.get("started_at", time.time())
         self.seconds: float = progress.get("seconds", 0.0)
@@ -55,17 +57,18 @@ class EpochTrainer:
 
     def epochs(self) -> Iterator[Epoch]:
         """Run the remaining epochs, yielding each once it is saved."""
-        dataset, settings = self._dataset, self._dataset.settings
+        dataset, training = self._dataset, self._training
         attempt = self.history[-1].attempt + 1 if self.history else 1
-        initial_rate = settings.learning_rate or self._network.architecture.learning_rate
-        blocks = Blocks.deal(dataset.split("train"), dataset.id_column, dataset.sizes["train"], settings.batch_size)
-        while len(self.history) < settings.epochs and not has_stalled(self.history, self._rules):
+        initial_rate = training.learning_rate or self._network.architecture.learning_rate
+        blocks = Blocks.deal(dataset.split("train"), dataset.id_column, dataset.sizes["train"], training.batch_size)
+        while len(self.history) < training.epochs and not has_stalled(self.history, training.rules):
             began, number = time.monotonic(), len(self.history) + 1
-            rate = next_rate(self.history, initial_rate, self._rules)
-            self._network = train_epoch(self._network, blocks, rate, settings.seed, number)
+            rate = next_rate(self.history, initial_rate, training.rules)
+            self._network = train_epoch(self._network, blocks, replace(training, learning_rate=rate), number)
             self.history.append(Epoch(number, **self._measure(), lr=rate, attempt=attempt))
             self.seconds += time.monotonic() - began
             self._save()
+            _log.info("%s finished %s", self._network.model_type, self.history[-1])
             yield self.history[-1]
 
     def finish(self) -> Network:
@@ -78,6 +81,13 @@ class EpochTrainer:
         self._network.release()
         return Network.read(self._spark, f"{self._saves.path}/{self._saved_as[best.epoch - 1]}")
 
+    def _untrained(self, model_type: str) -> Network:
+        dataset, training = self._dataset, self._training
+        network = Network.untrained(Architecture.of(model_type, dataset.preparation.max_words, training), training.seed)
+        if dataset.vectors and "embedding" in network.weights:
+            dataset.vectors.copy_into(network.weights["embedding"], dataset.vocabulary)
+        return network
+
     def _measure(self) -> dict[str, float]:
         """Loss and accuracy of the current weights on the train and validation rows, in one job."""
         label, probability = F.col("label"), F.col("probability")

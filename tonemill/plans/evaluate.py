@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tonemill.config import DEFAULT_THRESHOLD
 from tonemill.operators import classification, curves, thresholds
-from tonemill.operators.classification import CELLS, METRICS
 from tonemill.operators.score_distributions import ScoreDistributions
 from tonemill.session import checkpoint, run_together
 from tonemill.sources.keyed import KeyedTables
@@ -21,12 +20,6 @@ def report_tables(spark: SparkSession, path: str) -> KeyedTables:
     return KeyedTables(spark, path, index="runs", key=("run_id",))
 
 
-def run_metrics(points: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Confusion counts and all of ``METRICS`` per run and split, from operating points."""
-    summary = classification.with_ratios(curves.curve_summary(points, RUN_AND_SPLIT, threshold))
-    return summary.withColumn("threshold", F.lit(float(threshold))).select(*RUN_AND_SPLIT, *CELLS, *METRICS)
-
-
 def evaluate_scores(scores: DataFrame, path: str, threshold: float = DEFAULT_THRESHOLD) -> KeyedTables:
     """Write every report for the runs in ``scores``, leaving those of other runs as they are."""
     require_columns(scores, [*RUN_AND_SPLIT, "label", "probability"], "score table")
@@ -34,7 +27,7 @@ def evaluate_scores(scores: DataFrame, path: str, threshold: float = DEFAULT_THR
 
     def rank_scores() -> tuple[DataFrame, DataFrame]:
         ranked = checkpoint(curves.operating_points(good, by))
-        return ranked, checkpoint(run_metrics(ranked, threshold))
+        return ranked, checkpoint(curves.all_metrics(ranked, by, threshold))
 
     def search_grid() -> DataFrame:
         best = thresholds.best_thresholds(thresholds.grid_counts(good, by), by, ["f1"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.config import DEFAULT_THRESHOLD, Settings
+from tonemill.config import DEFAULT_THRESHOLD, Preparation, Training
 from tonemill.functions.text import preview
 from tonemill.models.architectures import Architecture
 from tonemill.models.network import Network
@@ -24,13 +24,15 @@ def load_external_network(
     vectors_path: str,
     vocabulary_path: str,
     network_type: str = "bilstm",
-    settings: Settings = Settings(),
+    preparation: Preparation = Preparation(),
+    embedding_dim: int = Training.embedding_dim,
 ) -> TextModel:
-    """Load a network that was trained elsewhere and exported as three Parquet tables."""
+    """Load a network that was trained elsewhere, on sequences padded at the end, from three Parquet tables."""
     pieces = {"network weights": weights_path, "token vectors": vectors_path, "vocabulary": vocabulary_path}
-    tensors, vectors, word_index = (spark.read.parquet(files.require(spark, path, what)) for what, path in pieces.items())
-    network = Network.from_tables(Architecture(network_type, settings.max_words, settings.embedding_dim), tensors, vectors)
-    return TextModel(network.in_double_precision(), Vocabulary.of(settings).with_entries(word_index))
+    tensors, vectors, word_index = (spark.read.parquet(files.require(spark, at, what)) for what, at in pieces.items())
+    architecture = Architecture(network_type, preparation.max_words, embedding_dim, pad_front=False)
+    network = Network.from_tables(architecture, tensors, vectors)
+    return TextModel(network.in_double_precision(), Vocabulary.of(preparation).with_entries(word_index))
 
 
 def predict(
@@ -41,6 +43,8 @@ def predict(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """One ``preview, sentiment, confidence, probability`` per id, for a table or a stream."""
+    if model is None:
+        raise ValueError("No model is at hand; train one, or read a saved one with TextModel.load")
     require_columns(texts, [id_column, text_column], "table of texts")
     scored = model.score_texts(drop_redeliveries(texts.select(id_column, text_column), id_column), text_column)
     return with_decisions(scored, threshold).select(

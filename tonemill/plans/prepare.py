@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonemill.config import CorpusColumns, Settings
+from tonemill.config import CorpusColumns, Preparation, Training
 from tonemill.functions.scores import encode_label
 from tonemill.functions.sequences import PADDING_ID
 from tonemill.models.word_vectors import WordVectors
@@ -31,18 +30,18 @@ _MANIFEST = "dataset.json"
 class Dataset:
     """One saved version of a prepared corpus.
 
-    ``rows`` has the id, ``label``, ``split``, ``n_tokens`` and ``sequence``, and ``vector_sequence``
-    for the ids that index :attr:`vectors`. It is partitioned by split, so each is read alone.
+    ``rows`` has the id, ``label``, ``split``, ``n_tokens`` and ``sequence``; with ``vectors``, also
+    their ids as ``vector_sequence``. It is partitioned by split, so each is read alone.
     """
 
     folder: str
     dataset_id: str
     id_column: str
-    settings: Settings
+    preparation: Preparation
     sizes: dict[str, int]
     rows: DataFrame
     vocabulary: Vocabulary
-    supplied_vectors: WordVectors | None
+    vectors: WordVectors | None
 
     def split(self, *names: str) -> DataFrame:
         return self.rows.where(F.col("split").isin(*names))
@@ -51,16 +50,14 @@ class Dataset:
         """``split_summary`` or ``vocabulary_sizes``."""
         return self.rows.sparkSession.read.parquet(f"{self.folder}/{name}")
 
-    @cached_property
-    def vectors(self) -> WordVectors:
-        """The supplied word vectors or, without any, vectors learned from the train sequences."""
-        if self.supplied_vectors:
-            return self.supplied_vectors
+    def with_vectors(self, training: Training) -> Dataset:
+        """This dataset with word vectors: those supplied or, without any, vectors learned from the train rows."""
+        if self.vectors:
+            return self
         train = self.split("train").select(F.array_remove("sequence", PADDING_ID).alias("ids"))
-        settings = self.settings
-        return WordVectors(
-            self.vocabulary, learn_vectors(train, settings.max_words, settings.embedding_dim, seed=settings.seed)
-        )
+        matrix = learn_vectors(train, self.preparation.max_words, training.embedding_dim, seed=training.seed)
+        rows = self.rows.withColumn("vector_sequence", F.col("sequence"))
+        return replace(self, rows=rows, vectors=WordVectors(self.vocabulary, matrix))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Dataset:
@@ -73,10 +70,8 @@ class Dataset:
         saved = files.read_json(spark, f"{folder}/{_MANIFEST}")
         schema = StructType.fromJson(saved["schema"])
         rows = spark.read.schema(schema).parquet(f"{folder}/rows").select(*schema.names)
-        if vectors is None:
-            rows = rows.withColumn("vector_sequence", F.col("sequence"))
-        settings = Settings.from_dict(saved["settings"])
-        return cls(folder, saved["dataset_id"], schema.names[0], settings, saved["sizes"], rows, vocabulary, vectors)
+        preparation = Preparation.from_dict(saved["preparation"])
+        return cls(folder, saved["dataset_id"], schema.names[0], preparation, saved["sizes"], rows, vocabulary, vectors)
 
 
 def split_summary(rows: DataFrame, max_len: int) -> DataFrame:
@@ -90,19 +85,19 @@ def split_summary(rows: DataFrame, max_len: int) -> DataFrame:
 
 
 def label_and_split(
-    corpus: DataFrame, settings: Settings = Settings(), columns: CorpusColumns = CorpusColumns()
+    corpus: DataFrame, preparation: Preparation = Preparation(), columns: CorpusColumns = CorpusColumns()
 ) -> DataFrame:
     """The corpus as its id, ``label``, ``text`` and ``split``."""
     require_columns(corpus, [columns.id, columns.text, columns.label], "corpus")
     label = encode_label(F.col(columns.label), columns.positive)
     labelled = corpus.select(columns.id, label.alias("label"), F.col(columns.text).alias("text"))
-    return stratified_split(labelled, columns.id, settings.test_size, settings.val_size, settings.seed)
+    return stratified_split(labelled, columns.id, preparation)
 
 
 def prepare_dataset(
     corpus: DataFrame,
     path: str,
-    settings: Settings = Settings(),
+    preparation: Preparation = Preparation(),
     columns: CorpusColumns = CorpusColumns(),
     vectors: WordVectors | None = None,
     dataset_id: str | None = None,
@@ -111,8 +106,8 @@ def prepare_dataset(
 
     Each text is cleaned once and never shuffled; only word counts are.
     """
-    spark, unfitted = corpus.sparkSession, Vocabulary.of(settings)
-    tokenized = unfitted.tokenize(spread(label_and_split(corpus, settings, columns)), "text")
+    spark, unfitted = corpus.sparkSession, Vocabulary.of(preparation)
+    tokenized = unfitted.tokenize(spread(label_and_split(corpus, preparation, columns)), "text")
     train_counts = count_words(tokenized.where(F.col("split") == "train"), columns.id)
     with cached(tokenized), cached(train_counts), Versions(spark, path).publish() as folder:
         vocabulary = unfitted.fit_counts(train_counts)
@@ -121,13 +116,13 @@ def prepare_dataset(
 
         def write_rows() -> dict[str, int]:
             rows.write.partitionBy("split").parquet(f"{folder}/rows")
-            summary = split_summary(spark.read.schema(rows.schema).parquet(f"{folder}/rows"), settings.max_len).toArrow()
+            summary = split_summary(spark.read.schema(rows.schema).parquet(f"{folder}/rows"), preparation.max_len).toArrow()
             files.write_small_table(spark, f"{folder}/split_summary", summary)
             return dict.fromkeys(SPLITS, 0) | {row["split"]: row["n_rows"] for row in summary.to_pylist()}
 
         def write_vocabulary() -> None:
             vocabulary.save(f"{folder}/vocabulary")
-            report = vocabulary_sizes(train_counts, settings.max_words).toArrow()
+            report = vocabulary_sizes(train_counts, preparation.max_words).toArrow()
             files.write_small_table(spark, f"{folder}/vocabulary_sizes", report)
             if vectors:
                 vectors.save(f"{folder}/vectors")
@@ -135,7 +130,7 @@ def prepare_dataset(
         sizes, _ = run_together(spark, [write_rows, write_vocabulary])
         manifest = {
             "dataset_id": dataset_id or uuid.uuid4().hex,
-            "settings": asdict(settings),
+            "preparation": asdict(preparation),
             "sizes": sizes,
             "schema": rows.schema.jsonValue(),
         }
@@ -150,13 +145,13 @@ def _checksum(table: DataFrame) -> tuple:
 def prepare_or_reuse(
     corpus: DataFrame,
     path: str,
-    settings: Settings = Settings(),
+    preparation: Preparation = Preparation(),
     columns: CorpusColumns = CorpusColumns(),
     vectors: WordVectors | None = None,
 ) -> Dataset:
-    """Keep the dataset at ``path`` if it was made from the same rows and settings; otherwise prepare it anew."""
+    """Keep the dataset at ``path`` if it was made from the same rows and options; otherwise prepare it anew."""
     require_columns(corpus, [columns.id, columns.text, columns.label], "corpus")
-    inputs = [settings, columns, _checksum(corpus.select(columns.id, columns.text, columns.label))]
+    inputs = [preparation, columns, _checksum(corpus.select(columns.id, columns.text, columns.label))]
     if vectors:
         inputs += [_checksum(vectors.vocabulary.entries), hashlib.sha256(vectors.matrix.tobytes()).hexdigest()]
     dataset_id = hashlib.sha256(repr(inputs).encode()).hexdigest()
@@ -164,4 +159,4 @@ def prepare_or_reuse(
     latest = Versions(spark, path).latest()
     if latest and files.read_json(spark, f"{latest}/{_MANIFEST}")["dataset_id"] == dataset_id:
         return Dataset.load(spark, path)
-    return prepare_dataset(corpus, path, settings, columns, vectors, dataset_id)
+    return prepare_dataset(corpus, path, preparation, columns, vectors, dataset_id)

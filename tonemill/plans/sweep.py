@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.config import CorpusColumns, Settings
+from tonemill.config import CorpusColumns, Preparation
 from tonemill.functions.sequences import cap_ids
 from tonemill.operators.classification import with_ratios
 from tonemill.operators.curves import roc_auc
@@ -25,8 +25,8 @@ _LIMITS = ("candidate", "max_words", "max_len")
 
 def _held_out_scores(widest: Dataset, candidate: int, max_words: int, max_len: int) -> DataFrame:
     sequence = cap_ids(F.slice("sequence", 1, max_len), max_words)
-    settings = replace(widest.settings, max_words=max_words, max_len=max_len)
-    narrowed = replace(widest, settings=settings, rows=widest.rows.withColumn("sequence", sequence))
+    preparation = replace(widest.preparation, max_words=max_words, max_len=max_len)
+    narrowed = replace(widest, preparation=preparation, rows=widest.rows.withColumn("sequence", sequence))
     classifier, _ = fit_classifier(narrowed, "bag_of_words")
     limits = [F.lit(value).alias(name) for name, value in zip(_LIMITS, (candidate, max_words, max_len))]
     return checkpoint(classifier.score(narrowed.split("val", "test")).select(*limits, "split", "label", "probability"))
@@ -37,7 +37,7 @@ def sweep_limits(
     path: str,
     word_caps: Sequence[int],
     length_limits: Sequence[int],
-    settings: Settings = Settings(),
+    preparation: Preparation = Preparation(),
     columns: CorpusColumns = CorpusColumns(),
 ) -> DataFrame:
     """Train a bag-of-words model for each pair of limits and flag the best validation F1.
@@ -46,7 +46,7 @@ def sweep_limits(
     other dataset is that one with shorter sequences and its rarer ids made unknown.
     """
     widest = prepare_dataset(
-        corpus, path, replace(settings, max_words=max(word_caps), max_len=max(length_limits)), columns
+        corpus, path, replace(preparation, max_words=max(word_caps), max_len=max(length_limits)), columns
     )
     candidates = enumerate(product(sorted(set(word_caps)), sorted(set(length_limits))))
     jobs = [partial(_held_out_scores, widest, number, *limits) for number, limits in candidates]

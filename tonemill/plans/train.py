@@ -9,10 +9,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.config import CorpusColumns, Settings
+from tonemill.config import CorpusColumns, Preparation, Training
 from tonemill.functions.scores import encode_label
 from tonemill.models.architectures import NETWORK_TYPES
-from tonemill.models.feature_models import RECIPES, FeatureModel
+from tonemill.models.feature_models import FeatureModel, needs_vectors
 from tonemill.models.naive_bayes import NAIVE_BAYES, NaiveBayes
 from tonemill.models.records import History, RunRecord, highest_accuracy, lowest_loss
 from tonemill.models.text_model import TextModel, require_model_types
@@ -28,54 +28,59 @@ FINAL = "final"
 
 
 def fit_baseline(
-    corpus: DataFrame, settings: Settings = Settings(), columns: CorpusColumns = CorpusColumns()
+    corpus: DataFrame, preparation: Preparation = Preparation(), columns: CorpusColumns = CorpusColumns()
 ) -> TextModel:
     """Fit a vocabulary and naive Bayes on a whole corpus, holding nothing out."""
     require_columns(corpus, [columns.id, columns.text, columns.label], "corpus")
     label = encode_label(F.col(columns.label), columns.positive).alias("label")
-    unfitted = Vocabulary.of(settings)
+    unfitted = Vocabulary.of(preparation)
     with cached(unfitted.tokenize(spread(corpus.select(columns.id, label, columns.text)), columns.text)) as tokenized:
         vocabulary = unfitted.fit_counts(count_words(tokenized, columns.id))
         return TextModel(NaiveBayes.fit(vocabulary.encode_tokens(tokenized, F.col("tokens")), vocabulary), vocabulary)
 
 
-def fit_classifier(dataset: Dataset, model_type: str) -> tuple[NaiveBayes | FeatureModel, History]:
+def fit_classifier(
+    dataset: Dataset, model_type: str, training: Training = Training()
+) -> tuple[NaiveBayes | FeatureModel, History]:
     """Fit a model other than a network on the train rows, without saving anything."""
     train = dataset.split("train")
     if model_type == NAIVE_BAYES:
         return NaiveBayes.fit(train, dataset.vocabulary), ()
     _require_train_rows(dataset)
-    vectors = dataset.vectors if RECIPES[model_type].stretches else None
-    return FeatureModel.fit(model_type, train, dataset.sizes["train"], dataset.settings, vectors)
+    vectors = dataset.vectors if needs_vectors(model_type) else None
+    if needs_vectors(model_type) and vectors is None:
+        raise ValueError(f"A {model_type} model needs word vectors; supply some or call Dataset.with_vectors")
+    n_ids = dataset.preparation.max_words
+    return FeatureModel.fit(model_type, train, dataset.sizes["train"], n_ids, training.seed, vectors)
 
 
-def train_model(dataset: Dataset, model_type: str, path: str) -> TextModel:
+def train_model(dataset: Dataset, model_type: str, path: str, training: Training = Training()) -> TextModel:
     """Train a model and save it, with its run record and history, as ``final`` in the folder ``path``.
 
-    If a model of this type was already finished there on the same dataset, it is loaded instead.
+    If the same model was already finished there, on the same dataset, it is loaded instead.
     """
     require_model_types([model_type])
     _require_train_rows(dataset)
-    spark = dataset.rows.sparkSession
+    spark, run = dataset.rows.sparkSession, (model_type, dataset.dataset_id, asdict(training))
     if Versions(spark, f"{path}/{FINAL}").latest():
         saved = TextModel.load(spark, f"{path}/{FINAL}")
-        if saved.record and (saved.record.model_type, saved.record.dataset_id) == (model_type, dataset.dataset_id):
+        if saved.record and (saved.record.model_type, saved.record.dataset_id, saved.record.training) == run:
             return saved
 
     if model_type in NETWORK_TYPES:
-        trainer = EpochTrainer(dataset, model_type, path)
+        trainer = EpochTrainer(dataset, model_type, path, training)
         classifier = trainer.finish()
         history, started_at, seconds = trainer.history, trainer.started_at, trainer.seconds
     else:
         started_at = time.time()
-        classifier, history = fit_classifier(dataset, model_type)
+        classifier, history = fit_classifier(dataset, model_type, training)
         seconds = time.time() - started_at
 
     best_loss, best_accuracy = lowest_loss(history), highest_accuracy(history)
     record = RunRecord(
         model_type=model_type,
         dataset_id=dataset.dataset_id,
-        settings={name: value for name, value in asdict(dataset.settings).items() if name != "cleaning"},
+        training=asdict(training),
         train_samples=dataset.sizes["train"],
         val_samples=dataset.sizes["val"],
         start_time=datetime.fromtimestamp(started_at, timezone.utc).isoformat(),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.config import Cleaning
+from tonemill.config import ENGLISH_STOP_WORDS, Cleaning
 from tonemill.functions import text
 from tonemill.operators import cleaning
 from tonemill.queries import sql
@@ -75,6 +75,16 @@ def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_CORPUS_SQL = f"SELECT review_id, {sql.clean('review')} AS clean_text FROM reviews"
 
 
+def clean_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews without the words of the built-in English stop list."""
+    return _per_review(spark, data_dir, clean_text=text.clean(F.col("review"), Cleaning(remove_stop=True)))
+
+
+CONTENT_WORDS_SQL = f"""
+SELECT review_id, {sql.joined(sql.without_stop_words(sql.words(sql.clean("review"))))} AS clean_text
+FROM (SELECT *, string_split($${" ".join(ENGLISH_STOP_WORDS)}$$, ' ') AS stop_list FROM reviews)"""
+
+
 def clean_corpus_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews cleaned under five other settings of the flags, side by side."""
     stop_words = cleaning.read_stop_list(read_table(spark, data_dir, "stop_words"))

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.config import Settings
+from tonemill.config import Preparation, Training
 from tonemill.models.word_vectors import WordVectors, read_word_vectors
 from tonemill.operators import embeddings
 from tonemill.queries import sql
@@ -23,13 +23,13 @@ def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved_matrix(spark: SparkSession, data_dir: str) -> np.ndarray:
     vectors = read_table(spark, data_dir, "token_vectors")
-    return embeddings.embedding_matrix(vectors, Settings.max_words, Settings.embedding_dim)
+    return embeddings.embedding_matrix(vectors, Preparation.max_words, Training.embedding_dim)
 
 
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved vector of every token of the incoming texts."""
     vectors = read_table(spark, data_dir, "token_vectors")
-    return embeddings.look_up_vectors(_sequences(spark, data_dir), vectors, Settings.embedding_dim)
+    return embeddings.look_up_vectors(_sequences(spark, data_dir), vectors, Training.embedding_dim)
 
 
 EMBEDDING_LOOKUP_SQL = f"WITH {_POSITIONS} SELECT * FROM positions WHERE token_id <> 0"

@@ -1,11 +1,13 @@
 """Getting reviews in from CSV files, and out again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonemill.plans.ingest import ingest_uploads
 from tonemill.session import new_folder, spread
 from tonemill.sources.corpus_csv import MISSING_VALUES, export_csv, read_export
 from tonemill.sources.tables import read_table
+from tonemill.sources.uploads import parse_uploads, rejections
 
 
 def ingest_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +16,14 @@ def ingest_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read("corpus").drop("file_name")
 
 
+def rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why uploads are turned away: per reason, the files concerned and the single records lost."""
+    rejected = rejections(parse_uploads(spread(read_table(spark, data_dir, "review_files"))))
+    return rejected.groupBy("reason").agg(
+        F.count_distinct("file_id").alias("n_files"), F.count_if(F.col("record_no") > 0).alias("n_records")
+    )
+
+
 def export_corpus_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the corpus as headed CSV and read it back; only the markers of missing values change."""
     corpus = read_table(spark, data_dir, "reviews").select("review_id", "review", "sentiment")

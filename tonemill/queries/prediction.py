@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.scores import encode_label, prediction
 from tonemill.models.text_model import TextModel
+from tonemill.operators.curves import all_metrics, operating_points
 from tonemill.plans.predict import load_external_network, write_predictions
 from tonemill.plans.train import fit_baseline
 from tonemill.queries import sql
-from tonemill.session import new_folder, spread
+from tonemill.session import checkpoint, new_folder, spread
 from tonemill.sources.tables import read_table, table_path
 
 _NAIVE_BAYES = f"""{sql.WORD_INDEX}, review_ids AS {sql.encoded("review_words", "word_index")},
@@ -81,3 +82,11 @@ def score_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_table(spark, data_dir, "incoming_texts")
     predictions = write_predictions(saved_network(spark, data_dir), texts, new_folder(spark, "predictions"))
     return predictions.select("text_id", "probability", "sentiment")
+
+
+def evaluate_saved_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the network trained on an older corpus still does on today's labelled reviews."""
+    corpus = spread(read_table(spark, data_dir, "reviews"))
+    scored = saved_network(spark, data_dir).score_texts(corpus, "review")
+    scores = checkpoint(scored.select(encode_label(F.col("sentiment")).alias("label"), "probability"))
+    return all_metrics(operating_points(scores, by=[]), by=[])

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.config import Cleaning, CorpusColumns, Settings
+from tonemill.config import Cleaning, CorpusColumns, Preparation
 from tonemill.functions.scores import encode_label
 from tonemill.functions.sequences import SIDES, pad
 from tonemill.functions.text import token_count, tokenize
@@ -48,9 +48,15 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.label_and_split(read_table(spark, data_dir, "reviews")).drop("text")
 
 
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What preparation will yield, without writing anything: rows, positives, lengths and cuts per split."""
+    rows = spread(prepare.label_and_split(read_table(spark, data_dir, "reviews")))
+    return prepare.split_summary(rows.withColumn("n_tokens", token_count(F.col("text"))), Preparation.max_len)
+
+
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids for the most frequent words of the corpus, up to the default cap."""
-    return word_counts.top_words(_review_word_counts(spark, data_dir), Settings.max_words)
+    return word_counts.top_words(_review_word_counts(spark, data_dir), Preparation.max_words)
 
 
 VOCABULARY_SQL = f"""
@@ -67,7 +73,7 @@ WORD_INDEX_SQL = f"WITH {sql.WORD_INDEX} SELECT * FROM word_index"
 
 def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full vocabulary size, the size used, and the rows an embedding table needs."""
-    return word_counts.vocabulary_sizes(_review_word_counts(spark, data_dir), Settings.max_words)
+    return word_counts.vocabulary_sizes(_review_word_counts(spark, data_dir), Preparation.max_words)
 
 
 VOCABULARY_STATS_SQL = f"""
@@ -99,7 +105,7 @@ def pad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(
             F.lit(padding).alias("padding"),
             F.lit(truncating).alias("truncating"),
-            pad(F.col("sequence"), Settings.max_len, padding, truncating).alias("sequence"),
+            pad(F.col("sequence"), Preparation.max_len, padding, truncating).alias("sequence"),
         )
         for padding, truncating in product(SIDES, SIDES)
     ]
@@ -118,7 +124,7 @@ SELECT id AS review_id, padding, truncating, if(padding = 'post', kept || zeros,
 def sequence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the default length limit, half of it and double would cut from the corpus."""
     lengths = spread(read_table(spark, data_dir, "reviews")).select(token_count(F.col("review")).alias("n_tokens"))
-    return word_counts.truncation_stats(lengths, [Settings.max_len // 2, Settings.max_len, Settings.max_len * 2])
+    return word_counts.truncation_stats(lengths, [Preparation.max_len // 2, Preparation.max_len, Preparation.max_len * 2])
 
 
 SEQUENCE_STATS_SQL = f"WITH {sql.REVIEW_WORDS}" + " UNION ALL ".join(
@@ -187,7 +193,7 @@ def prepare_custom_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = prepare.prepare_dataset(
         corpus,
         new_folder(spark, "dataset"),
-        Settings(max_words=1_000, max_len=100),
+        Preparation(max_words=1_000, max_len=100),
         CorpusColumns(id="doc_id", text="text", label="toxic", positive=1),
     )
     return dataset.rows.select("doc_id", *_PREPARED_COLUMNS)

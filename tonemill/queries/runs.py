@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.config import Settings
 from tonemill.operators import history, runs
 from tonemill.operators.classification import METRICS, usable
-from tonemill.operators.curves import operating_points
+from tonemill.operators.curves import all_metrics, operating_points
 from tonemill.plans import results
-from tonemill.plans.evaluate import RUN_AND_SPLIT, run_metrics
+from tonemill.plans.evaluate import RUN_AND_SPLIT
 from tonemill.queries.evaluation import RUN_METRICS
 from tonemill.session import new_folder
 from tonemill.sources.tables import read_table
@@ -46,7 +45,7 @@ def _setting(name: str) -> str:
         checked = f"if({value} BETWEEN 1 AND 2147483647, {value}, NULL)::INT"
     else:
         checked = f"if({_json_number(name)} > 0 AND {_json_number(name)} < 1, {_json_number(name)}, NULL)"
-    return f"if(NOT json_exists(document, '{name}'), {getattr(Settings, name)}, {checked}) AS {name}"
+    return f"if(NOT json_exists(document, '{name}'), {runs.DEFAULT_SETTINGS[name]}, {checked}) AS {name}"
 
 
 _RECORDS = f"""records AS (
@@ -182,7 +181,7 @@ def results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "results")
     results.save_results(
         runs.typed_records(records).where("is_valid"),
-        lambda: run_metrics(operating_points(test_scores, RUN_AND_SPLIT)),
+        lambda: all_metrics(operating_points(test_scores, RUN_AND_SPLIT), RUN_AND_SPLIT),
         history.training_summary(_epochs(spark, data_dir), records),
         path,
     )

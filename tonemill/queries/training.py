@@ -5,7 +5,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.config import Settings
+from tonemill.config import Training
 from tonemill.functions.scores import prediction
 from tonemill.models.architectures import DEEP_NETWORKS, LOGISTIC
 from tonemill.models.records import highest_accuracy, history_table, lowest_loss
@@ -116,20 +116,25 @@ def train_many(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_deep_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the nine deep networks: train each, embeddings included, for a short schedule at a high rate.
+    """Screen the nine deep networks, embeddings included, on all train rows.
 
-    The best is chosen on validation data. It is the one to train in full with the ``train`` command.
+    A screening uses quarter-width layers and three epochs at a high rate. The best on validation
+    data is the one to train at full size with the ``train`` command.
     """
-    comparison = experiment.train_and_compare(
-        read_table(spark, data_dir, "reviews"),
-        new_folder(spark, "experiment"),
-        DEEP_NETWORKS,
-        Settings(epochs=3, learning_rate=0.004),
-        choose_on="val",
-    )
+    screening = Training(embedding_dim=32, network_scale=0.25, epochs=3, learning_rate=0.005, dropout=0.2)
+    corpus, path = read_table(spark, data_dir, "reviews"), new_folder(spark, "experiment")
+    comparison = experiment.train_and_compare(corpus, path, DEEP_NETWORKS, training=screening, choose_on="val")
     return _standings(comparison, "train_samples")
 
 
+def train_on_saved_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a small convolutional network on top of the saved word vectors, kept frozen; return its history."""
+    dataset = _prepared(spark, data_dir, _saved_vectors(spark, data_dir))
+    training = Training(network_scale=0.25, epochs=3, learning_rate=0.005, dropout=0.2, freeze_embedding=True)
+    model = train_model(dataset, "cnn", new_folder(spark, "model"), training)
+    return spark.createDataFrame(history_table(model.history)).drop("attempt")
+
+
 def sweep_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try three vocabulary caps with two length limits; choose on validation data and report on test data."""
     corpus = read_table(spark, data_dir, "reviews")

@@ -16,14 +16,14 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Spark cuts files into splits of at least this size, so a smaller share per core leaves cores idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Below this, an input often has fewer files or row groups than there are cores.
+_AMPLE_BYTES_PER_CORE = 8 << 20
 _CONCURRENT_JOBS = 8
 
 
 def build_session(app_name: str = "tonemill") -> SparkSession:
     """Return the active session or start one; master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,16 +64,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             rows.unpersist()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything a table is computed from, as Spark knows it without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
     Inputs that fill the cluster with file splits, and streams, are returned without a shuffle.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
+    if rows.isStreaming or input_bytes(rows) >= cores * _AMPLE_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

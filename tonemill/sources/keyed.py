@@ -44,9 +44,6 @@ class KeyedTables:
     def _versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
-    def exists(self) -> bool:
-        return self._versions.latest() is not None
-
     def upsert(self, **tables: Table) -> None:
         """Replace, in every table, the rows of the keys listed in the index table."""
         if self.index not in tables:
@@ -55,40 +52,40 @@ class KeyedTables:
 
     def compact(self) -> None:
         """Save the current rows as one version, after which readers skip all earlier ones."""
-        names = self._manifest(self._versions.require_latest("table"))["schemas"]
+        names = {name for schemas in self._live_versions().values() for name in schemas}
         self._publish({name: self.read(name) for name in names}, is_whole=True)
 
     def read(self, name: str | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows of a table, the index by default. ``only`` lists wanted values of key columns."""
-        name = name or self.index
-        schemas = self._manifest(self._versions.require_latest("table"))["schemas"]
-        if name not in schemas:
-            raise ValueError(f"No table {name!r} at {self.path}; it holds {sorted(schemas)}")
-        folders = self._live_folders()
+        live = self._live_versions()
 
         def load(table: str) -> DataFrame:
-            schema = StructType.fromJson(schemas[table]).add("version", "long").add("table", "string")
+            holders = [folder for folder, schemas in live.items() if table in schemas]
+            if not holders:
+                raise ValueError(f"There is no table {table!r} at {self.path}")
+            schema = StructType.fromJson(live[holders[0]][table]).add("version", "long")
             reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-            rows = reader.load([f"{folder}/table={table}" for folder in folders])
+            rows = reader.load([f"{folder}/table={table}" for folder in holders]).select(*schema.names)
             return rows if only is None else _matching(rows, only)
 
-        rows = load(name)
-        if len(folders) > 1:
+        rows = load(name or self.index)
+        if len(live) > 1:
             order = F.struct(self.rank_by, "version") if self.rank_by else F.col("version")
             winners = load(self.index).groupBy(*self.key).agg(F.max_by("version", order).alias("version"))
             rows = _matching(rows, winners)
-        return rows.select(*StructType.fromJson(schemas[name]).names)
-
-    def _manifest(self, folder: str) -> dict:
-        return files.read_json(self.spark, f"{folder}/{_MANIFEST}")
+        return rows.drop("version")
 
-    def _live_folders(self) -> list[str]:
-        folders = []
+    def _live_versions(self) -> dict[str, dict]:
+        """The table schemas of each version folder since the last compaction, newest first."""
+        live = {}
         for folder in self._versions.newest_first():
-            folders.append(folder)
-            if self._manifest(folder)["is_whole"]:
+            manifest = files.read_json(self.spark, f"{folder}/{_MANIFEST}")
+            live[folder] = manifest["schemas"]
+            if manifest["is_whole"]:
                 break
-        return folders
+        if not live:
+            raise FileNotFoundError(f"Nothing has been saved at {self.path} yet")
+        return live
 
     def _publish(self, tables: Mapping[str, Table], is_whole: bool) -> None:
         def write(name: str) -> dict:

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.config import CorpusColumns
+from tonemill.functions.binding import let
 from tonemill.sources import files
 from tonemill.sources.corpus_csv import missing_as_null
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 # Only a quote that starts a field protects anything, up to its partner or the end of the file.
-_FIELD = rf'(?:"{_INSIDE_QUOTES}(?:"|\z))?+[^,\n]*+'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+\n?)"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}(?:"|\z))?+(?:[^,\r\n]+|\r(?!\n))*+'
+_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _NEXT_FIELD = rf"\G,({_FIELD})"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"'
@@ -35,16 +36,14 @@ def read_upload_files(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def _raw_fields(record: Column) -> Column:
-    line_end = F.when(record.endswith("\r\n"), 2).when(record.endswith("\n"), 1).otherwise(0)
-    line = F.substring(record, F.lit(1), F.length(record) - line_end)
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD))
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD))
 
 
 def _unquote(field: Column) -> Column:
-    quoted = F.regexp_extract(field, _QUOTED_PART, 1)
-    after_quotes = F.substr(field, F.length(quoted) + 3)
-    unquoted = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), after_quotes)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    def with_rest(quoted: Column) -> Column:
+        return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), F.substr(field, F.length(quoted) + 3))
+
+    return F.when(field.startswith('"'), let(F.regexp_extract(field, _QUOTED_PART, 1), with_rest)).otherwise(field)
 
 
 def parse_uploads(uploads: DataFrame, columns: CorpusColumns = CorpusColumns()) -> DataFrame:

@@ -21,7 +21,6 @@ from tonemill.sources import files
 # A table, or a function that makes it, for when making it already runs Spark jobs.
 Table = DataFrame | Callable[[], DataFrame]
 
-_STARTED = "_STARTED"
 _COMPLETE = "_COMPLETE"
 
 
@@ -58,7 +57,6 @@ class Versions:
     def publish(self) -> Iterator[str]:
         """Yield a new folder, which becomes the latest version if the block ends without an error."""
         folder = self._folder(max(self._numbers(), default=0) + 1)
-        files.write_bytes(self.spark, f"{folder}/{_STARTED}", b"")
         yield folder
         files.write_bytes(self.spark, f"{folder}/{_COMPLETE}", b"")
 

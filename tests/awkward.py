@@ -70,8 +70,10 @@ _CONFIGS = [
 TABLES = {
     "reviews": [(i, [7, 7, None, 8][i % 4], TEXTS[i % len(TEXTS)], LABELS[i % len(LABELS)]) for i in range(40)]
     + [(-(2**63), 7, "first word", "neutral"), (2**63 - 1, 7, "final word", "positive"), (50, 9, None, "textless")],
-    "incoming_texts": 2
-    * [(i, i % 3 or None, NOON + timedelta(hours=7 * i) if i % 5 else None, NOON, text) for i, text in enumerate(TEXTS)],
+    "incoming_texts": [
+        (i, i % 3 or None, NOON + timedelta(hours=7 * i) if i % 5 else None, NOON, text)
+        for i, text in 2 * list(enumerate(TEXTS))
+    ],
     "model_scores": _scores(),
     "training_runs": [
         (run, min(run, 6) // 3, ["lstm", "cnn", "LSTM"][run % 3], config, 70, 10, "2025-03-09 02:30:00", end, seconds)
@@ -97,6 +99,6 @@ TABLES = {
         )
     ],
     "stop_words": [("the",), ("the",), ("don't",), ("Good",), ("bad ",), ("οδος",), ("waaa",)],
-    "saved_vocabulary": [("<OOV>", 1), ("good", 2), ("bad", 3), ("the", 9_999), ("film", 10_000), ("plot", 0), ("don't", 4)],
+    "saved_vocabulary": {"<OOV>": 1, "good": 2, "bad": 3, "the": 9_999, "film": 10_000, "plot": 0, "don't": 4}.items(),
     "token_vectors": [(i, [((i + 3) * (d + 1) % 17 - 8) / 8 for d in range(128)]) for i in (0, 1, 2, 9_999, 10_000)],
 }

@@ -42,7 +42,8 @@ def test_sample_uploads_match_brute_force(spark, medium_dir):
     whole = [text for text in texts.values() if brute_force.accepted_reviews(text) is not None]
     report = loading.rejected_uploads(spark, medium_dir).collect()
     assert sum(row.n_files for row in report if not row.n_records) == len(texts) - len(whole)
-    assert sum(row.n_records for row in report) == sum(len(brute_force.csv_records(t)) - 1 for t in whole) - len(accepted)
+    n_records = sum(len(brute_force.csv_records(text)) - 1 for text in whole)
+    assert sum(row.n_records for row in report) == n_records - len(accepted)
 
 
 def test_large_files_and_fields_do_not_overflow_the_stack(spark):
@@ -52,7 +53,7 @@ def test_large_files_and_fields_do_not_overflow_the_stack(spark):
 
 
 def test_ingest_quarantines_with_reasons_and_adds_nothing_twice(spark, tmp_path):
-    first = {1: "review,sentiment\nfine,positive\na,b,c\nshort", 2: "", 3: 'review,sentiment\n"cut', 4: "review,stars\n"}
+    first = {1: "review,sentiment\nfine,positive\na,b,c\nshort", 2: "", 3: 'review,sentiment\n"cut', 4: "review\n"}
     ingest_uploads(uploads(spark, first), str(tmp_path))
     tables = ingest_uploads(uploads(spark, {1: first[1], 5: "sentiment,review\nnegative,dull"}), str(tmp_path))
     assert rows_of(tables.read("corpus"), *RECORD) == [

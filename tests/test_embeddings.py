@@ -28,7 +28,8 @@ def test_attention_on_the_sample_texts(spark, small_dir):
     vectors = {row["token_id"]: row["vector"] for row in read_rows(small_dir, "token_vectors")}
     sequences = rows_of(encode_new_texts(spark, small_dir), "text_id", "sequence")
     expected = [attended_mean(np.array([vectors[i] for i in ids])) for _, ids in sequences]
-    np.testing.assert_allclose([row[1] for row in rows_of(queries.attention_pool(spark, small_dir))], expected, atol=1e-12)
+    pooled = [vector for _, vector in rows_of(queries.attention_pool(spark, small_dir))]
+    np.testing.assert_allclose(pooled, expected, atol=1e-12)
 
 
 def test_an_incomplete_window_is_left_out(spark):
@@ -39,7 +40,11 @@ def test_an_incomplete_window_is_left_out(spark):
 
 @pytest.mark.parametrize(
     ("rows", "n_ids", "message"),
-    [([(0, [1.0])], 3, "do not have 2 values"), ([(0, [1.0, 2.0])] * 2, 3, "more than one"), ([], 10**9, "over the limit")],
+    [
+        ([(0, [1.0])], 3, "do not have 2 values"),
+        ([(0, [1.0, 2.0])] * 2, 3, "more than one"),
+        ([], 10**9, "over the limit"),
+    ],
 )
 def test_bad_vector_tables_are_refused(spark, rows, n_ids, message):
     with pytest.raises(ValueError, match=message):

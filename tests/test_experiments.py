@@ -19,11 +19,12 @@ from tonemill.sources.versions import read_published
 def test_train_from_csv_then_predict_and_add_a_model(spark, small_dir, tmp_path, capsys):
     data = export_csv(read_table(spark, small_dir, "reviews").select("review", "sentiment"), str(tmp_path / "input"))
     out = str(tmp_path / "experiment")
-    options = ["--data", data, "--out", out, "--epochs", "2", "--batch-size", "16", "--max-words", "500", "--max-len", "50"]
+    options = ["--data", data, "--out", out, "--epochs=2", "--batch-size=16", "--max-words=500", "--max-len=50"]
     main(["train", *options])
 
     result = read_published(spark, f"{out}/comparison", "models").first()
-    scores = read_published(spark, f"{out}/models/logistic_regression/scores", "held_out").where("split = 'test'").toPandas()
+    held_out = read_published(spark, f"{out}/models/logistic_regression/scores", "held_out")
+    scores = held_out.where("split = 'test'").toPandas()
     assert (result.train_samples, result.val_samples, result.test_samples) == (105, 15, 30)
     assert result.test_positives == scores["label"].sum()
     assert result.roc_auc == approx(brute_force.roc_auc(scores["label"], scores["probability"]))
@@ -45,8 +46,8 @@ def test_train_from_csv_then_predict_and_add_a_model(spark, small_dir, tmp_path,
 
 def test_the_score_command_takes_the_locations_of_all_pieces(spark, small_dir, tmp_path):
     tables = {"weights": "network_weights", "vectors": "token_vectors", "vocabulary": "saved_vocabulary"}
-    options = [f"--{flag}={table_path(small_dir, name)}" for flag, name in {**tables, "texts": "incoming_texts"}.items()]
-    main(["score", "--out", str(tmp_path), *options])
+    options = [f"--{flag}={table_path(small_dir, name)}" for flag, name in tables.items()]
+    main(["score", "--out", str(tmp_path), "--texts", table_path(small_dir, "incoming_texts"), *options])
     n_texts = len({row["text_id"] for row in read_rows(small_dir, "incoming_texts")})
     assert prediction_table(spark, str(tmp_path)).read().count() == n_texts
 

@@ -16,8 +16,9 @@ from tonemill.sources.tables import read_table
 
 @pytest.fixture(scope="module")
 def dataset(spark, large_dir, tmp_path_factory):
-    reviews, words, vectors = (read_table(spark, large_dir, t) for t in ("reviews", "saved_vocabulary", "token_vectors"))
-    return prepare_dataset(reviews, str(tmp_path_factory.mktemp("large")), vectors=WordVectors.from_tables(words, vectors))
+    words, vectors = read_table(spark, large_dir, "saved_vocabulary"), read_table(spark, large_dir, "token_vectors")
+    reviews, path = read_table(spark, large_dir, "reviews"), str(tmp_path_factory.mktemp("large"))
+    return prepare_dataset(reviews, path, vectors=WordVectors.from_tables(words, vectors))
 
 
 def area_on_test_rows(classifier, dataset):

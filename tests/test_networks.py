@@ -40,10 +40,12 @@ def test_gradients_match_finite_differences(name):
 def expected_probability(small_dir):
     ids = {row["word"]: row["token_id"] for row in read_rows(small_dir, "saved_vocabulary") if row["token_id"] < 10_000}
     vectors = {row["token_id"]: row["vector"] for row in read_rows(small_dir, "token_vectors")}
-    tensors = {row["tensor"]: np.reshape(row["weights"], row["shape"]) for row in read_rows(small_dir, "network_weights")}
+    saved = read_rows(small_dir, "network_weights")
+    tensors = {row["tensor"]: np.reshape(row["weights"], row["shape"]) for row in saved}
 
     def probability(text):
-        return brute_force.bilstm_probability(np.array([vectors[i] for i in brute_force.sequence(text, ids, 200)]), tensors)
+        embedded = np.array([vectors[i] for i in brute_force.sequence(text, ids, 200)])
+        return brute_force.bilstm_probability(embedded, tensors)
 
     return probability
 
@@ -51,7 +53,8 @@ def expected_probability(small_dir):
 def test_the_saved_network_matches_a_step_by_step_computation(spark, small_dir, expected_probability):
     expected = {row["text_id"]: expected_probability(row["body"]) for row in read_rows(small_dir, "incoming_texts")}
     assert rows_of(prediction.score_external_model(spark, small_dir)) == [
-        (text_id, approx(p, abs=1e-12), "positive" if p >= 0.5 else "negative") for text_id, p in sorted(expected.items())
+        (text_id, approx(p, abs=1e-12), "positive" if p >= 0.5 else "negative")
+        for text_id, p in sorted(expected.items())
     ]
 
 

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def test_exploring_writes_every_report_under_any_column_names(spark, tmp_path):
 def test_samples_are_whole_rows_without_repeats(spark, small_dir):
     reviews = {row["review_id"]: (row["review"], row["sentiment"]) for row in read_rows(small_dir, "reviews")}
     samples = rows_of(profiling.sample_rows(spark, small_dir))
-    assert [row[:2] for row in samples] == [(scope, n) for scope in ("all", "negative", "positive") for n in range(1, 6)]
+    assert [row[:2] for row in samples] == list(product(["all", "negative", "positive"], range(1, 6)))
     assert len({(scope, review_id) for scope, _, review_id, *_ in samples}) == 15
     for scope, _, review_id, review, sentiment in samples:
         assert reviews[review_id] == (review, sentiment) and scope in ("all", sentiment)
@@ -56,5 +57,6 @@ def test_a_sample_depends_on_the_seed_alone(spark):
 
 def test_every_row_gets_drawn_over_seeds(spark):
     corpus = spark.range(4, numPartitions=1).toDF("review_id")
-    draws = Counter(row.review_id for seed in range(16) for row in profile.sample_rows(corpus, n=2, seed=seed).collect())
+    samples = [profile.sample_rows(corpus, n=2, seed=seed).collect() for seed in range(16)]
+    draws = Counter(row.review_id for sample in samples for row in sample)
     assert all(3 <= draws[review_id] <= 13 for review_id in range(4))

@@ -4,7 +4,17 @@ import pytest
 
 from tests import awkward
 from tests.support import add_file, assert_same_table, run_sql
-from tonemill.queries import cleaning, embeddings, evaluation, loading, prediction, preparation, profiling, runs, streams
+from tonemill.queries import (
+    cleaning,
+    embeddings,
+    evaluation,
+    loading,
+    prediction,
+    preparation,
+    profiling,
+    runs,
+    streams,
+)
 
 STATED = {
     loading.export_corpus_csv: loading.EXPORTED_CORPUS_SQL,

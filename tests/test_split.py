@@ -50,7 +50,11 @@ def test_membership_follows_the_seed_and_not_the_layout(spark):
 
 @pytest.mark.parametrize(
     ("labels", "expected"),
-    [([], {}), ([1], {("test", 1): 1}), ([0] * 9 + [1], {("test", 0): 2, ("val", 0): 1, ("train", 0): 6, ("train", 1): 1})],
+    [
+        ([], {}),
+        ([1], {("test", 1): 1}),
+        ([0] * 9 + [1], {("test", 0): 2, ("val", 0): 1, ("train", 0): 6, ("train", 1): 1}),
+    ],
 )
 def test_tiny_inputs(spark, labels, expected):
     assert sizes(stratified_split(frame(spark, "id long, label int", enumerate(labels)), "id")) == expected

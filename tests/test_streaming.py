@@ -24,7 +24,7 @@ def forget_last_commit(job_folder):
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def feed_in_parts(spark, make_job, source_dir, name, tmp_path):
+def feed_in_parts(running, source_dir, name, tmp_path):
     table = pq.read_table(table_path(source_dir, name))
     for number, part in enumerate(np.array_split(np.random.default_rng(0).permutation(table.num_rows), 2)):
         if number:
@@ -32,18 +32,18 @@ def feed_in_parts(spark, make_job, source_dir, name, tmp_path):
         add_file(tmp_path, name, table.take(part))
         if number and name in ("incoming_texts", "epoch_logs"):
             add_file(tmp_path, name, table.slice(0, 20))
-        result = make_job(str(tmp_path / "job")).catch_up(stream_table(spark, str(tmp_path), name))
+        result = running.catch_up(stream_table(running.spark, str(tmp_path), name))
     return result
 
 
 def test_running_metrics(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(job, "BATCHES_PER_COMPACTION", 2)
-    result = feed_in_parts(spark, lambda path: RunningMetrics(spark, path), small_dir, "model_scores", tmp_path)
+    result = feed_in_parts(RunningMetrics(spark, f"{tmp_path}/job"), small_dir, "model_scores", tmp_path)
     assert_same_table(result, run_sql(streams.RUNNING_METRICS_SQL, small_dir))
 
 
 def test_training_monitor(spark, small_dir, tmp_path):
-    result = feed_in_parts(spark, lambda path: TrainingMonitor(spark, path), small_dir, "epoch_logs", tmp_path)
+    result = feed_in_parts(TrainingMonitor(spark, f"{tmp_path}/job"), small_dir, "epoch_logs", tmp_path)
     assert_same_table(result, run_sql(streams.RUN_STATES_SQL, small_dir))
 
 
@@ -55,7 +55,8 @@ def test_a_rewritten_epoch_takes_back_the_best_while_the_job_keeps_running(spark
         query.processAllAvailable()
         assert rows_of(monitor.table(), "best_epoch", "stalled_epochs") == [(1, 1)]
         add_file(tmp_path / "staging", "epoch_logs", [(3, 7, 1, 0.5, 0.5, 0.9), (0, 7, 2, 0.5, 0.5, 1.5)])
-        (tmp_path / "epoch_logs.parquet/late.parquet").hardlink_to(tmp_path / "staging/epoch_logs.parquet/part-0.parquet")
+        staged = tmp_path / "staging/epoch_logs.parquet/part-0.parquet"
+        (tmp_path / "epoch_logs.parquet/late.parquet").hardlink_to(staged)
         query.processAllAvailable()
         query.processAllAvailable()
         assert rows_of(monitor.table(), "best_epoch", "stalled_epochs") == [(2, 0)]
@@ -65,13 +66,13 @@ def test_a_rewritten_epoch_takes_back_the_best_while_the_job_keeps_running(spark
 
 def test_predictions_are_written_once(spark, small_dir, tmp_path):
     model = fit_baseline(read_table(spark, small_dir, "reviews"))
-    result = feed_in_parts(spark, lambda path: LivePredictions(spark, path, model), small_dir, "incoming_texts", tmp_path)
+    result = feed_in_parts(LivePredictions(spark, f"{tmp_path}/job", model), small_dir, "incoming_texts", tmp_path)
     assert_same_table(result, run_sql(prediction.PREDICTIONS_SQL, small_dir))
 
 
 def test_film_totals_equal_those_of_batch_scoring(spark, small_dir, tmp_path):
     model = prediction.saved_network(spark, small_dir)
-    result = feed_in_parts(spark, lambda path: FilmSentiment(spark, path, model), small_dir, "incoming_texts", tmp_path)
+    result = feed_in_parts(FilmSentiment(spark, f"{tmp_path}/job", model), small_dir, "incoming_texts", tmp_path)
     films = read_table(spark, small_dir, "incoming_texts").select("text_id", "film_id").distinct()
     n_positive = F.count_if(F.col("sentiment") == "positive")
     totals = [F.count("*"), n_positive, n_positive / F.count("*"), F.avg("probability")]
@@ -82,7 +83,7 @@ def test_film_totals_equal_those_of_batch_scoring(spark, small_dir, tmp_path):
 def test_daily_totals_and_sequences(spark, small_dir, tmp_path):
     vocabulary = Vocabulary().with_entries(read_table(spark, small_dir, "saved_vocabulary"))
     daily = DailySequenceStats(spark, str(tmp_path / "job"), vocabulary)
-    result = feed_in_parts(spark, lambda path: daily, small_dir, "incoming_texts", tmp_path)
+    result = feed_in_parts(daily, small_dir, "incoming_texts", tmp_path)
     assert_same_table(result, run_sql(streams.DAILY_SEQUENCE_STATS_SQL, small_dir))
     assert_same_table(daily.sequences().drop("sent_day"), run_sql(preparation.ENCODE_NEW_TEXTS_SQL, small_dir))
 
@@ -96,7 +97,8 @@ def test_the_newest_accepted_upload_of_each_name_counts(spark, tmp_path):
     live = LiveCorpus(spark, str(tmp_path / "job"))
     for batch in batches:
         forget_last_commit(tmp_path / "job")
-        add_file(tmp_path, "review_files", [(i, name, awkward.NOON, "review,sentiment\n" + text) for i, name, text in batch])
+        uploads = [(i, name, awkward.NOON, "review,sentiment\n" + text) for i, name, text in batch]
+        add_file(tmp_path, "review_files", uploads)
         result = live.catch_up(stream_table(spark, str(tmp_path), "review_files"))
     assert rows_of(result) == [
         ("a", 1, 5, "new", "positive"),

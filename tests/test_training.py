@@ -9,7 +9,7 @@ from pytest import approx
 
 from tests import brute_force
 from tests.support import assert_same_table, frame, rows_of
-from tonemill.config import Preparation, StoppingRules, Training
+from tonemill.config import Preparation, Training
 from tonemill.models import parallel_sgd
 from tonemill.models.architectures import DEEP_NETWORKS, LOGISTIC, Architecture
 from tonemill.models.features import FeatureSpace
@@ -31,7 +31,8 @@ def corpus(spark):
     """Made-up reviews of filler words and one telling word, which lies in one case out of ten."""
     draw, rows = random.Random(0), [(-1, 1, None, "positive"), (-2, 1, "", None)]
     for review_id in range(1_200):
-        words, is_positive = draw.choices("the a plot cast scene was very and".split(), k=draw.randrange(9)), review_id % 2
+        is_positive = review_id % 2 == 1
+        words = draw.choices("the a plot cast scene was very and".split(), k=draw.randrange(9))
         words.insert(draw.randint(0, len(words)), "superb" if is_positive == (draw.random() < 0.9) else "dreadful")
         rows.append((review_id, 1, " ".join(words), "positive" if is_positive else "negative"))
     return frame(spark, "reviews", rows)
@@ -42,6 +43,11 @@ def dataset(corpus, tmp_path_factory):
     return prepare_dataset(corpus, str(tmp_path_factory.mktemp("dataset")), SMALL)
 
 
+def with_flipped_labels(dataset, split):
+    flipped = F.when(F.col("split") == split, 1 - F.col("label")).otherwise(F.col("label"))
+    return replace(dataset, rows=dataset.rows.withColumn("label", flipped))
+
+
 def held_out(classifier, dataset, split="test"):
     scored = classifier.score(dataset.split(split)).toPandas()
     return scored["label"].to_numpy(), scored["probability"].to_numpy()
@@ -76,38 +82,38 @@ def test_large_inputs_sync_several_times_and_average_in_slices(dataset, monkeypa
 
 
 @pytest.fixture(scope="module")
-def restless():
-    """A rate so high that the validation loss soon stops falling."""
-    return Training(learning_rate=3.0, epochs=12, rules=StoppingRules(stop_patience=3, rate_patience=2))
+def misleading(dataset):
+    """Validation labels are flipped, so the validation loss rises as the model learns."""
+    return with_flipped_labels(dataset, "val")
 
 
 @pytest.fixture(scope="module")
-def finished(dataset, restless, tmp_path_factory):
+def finished(misleading, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("run"))
-    return train_model(dataset, LOGISTIC, path, restless), path
+    return train_model(misleading, LOGISTIC, path), path
 
 
-def test_training_stops_early_halves_the_rate_and_restores_the_best_weights(spark, dataset, finished):
+def test_training_stops_early_halves_the_rate_and_restores_the_best_weights(spark, misleading, finished):
     model, path = finished
     best = lowest_loss(model.history)
-    assert len(model.history) == best.epoch + 3 < 12
-    assert model.history[-1].lr == model.history[-2].lr / 2
-    labels, scores = held_out(TextModel.load(spark, f"{path}/{FINAL}").classifier, dataset, "val")
+    assert (best.epoch, len(model.history)) == (1, 6)
+    assert [epoch.lr / best.lr for epoch in model.history] == [1, 1, 1, 1, 0.5, 0.5]
+    labels, scores = held_out(TextModel.load(spark, f"{path}/{FINAL}").classifier, misleading, "val")
     assert -np.log(np.where(labels == 1, scores, 1 - scores).clip(1e-7)).mean() == approx(best.val_loss, rel=1e-5)
 
-    labels, scores = held_out(TextModel.load(spark, f"{path}/{CHECKPOINT}").classifier, dataset, "val")
+    labels, scores = held_out(TextModel.load(spark, f"{path}/{CHECKPOINT}").classifier, misleading, "val")
     assert ((scores >= 0.5) == labels).mean() == highest_accuracy(model.history).val_accuracy
-    assert (model.record.best_epoch, model.record.val_samples) == (best.epoch, dataset.sizes["val"])
+    assert (model.record.best_epoch, model.record.val_samples) == (best.epoch, misleading.sizes["val"])
 
 
-def test_a_resumed_run_equals_an_uninterrupted_one(dataset, restless, finished, tmp_path):
-    list(islice(EpochTrainer(dataset, LOGISTIC, str(tmp_path), restless).epochs(), 2))
+def test_a_resumed_run_equals_an_uninterrupted_one(misleading, finished, tmp_path):
+    list(islice(EpochTrainer(misleading, LOGISTIC, str(tmp_path)).epochs(), 2))
     half_written = tmp_path / "epochs" / "version=3"
     half_written.mkdir()
     (half_written / "progress.json").write_text('{"run": ')
 
-    reshuffled = replace(dataset, rows=dataset.rows.repartition(3))
-    resumed, uninterrupted = train_model(reshuffled, LOGISTIC, str(tmp_path), restless).history, finished[0].history
+    reshuffled = replace(misleading, rows=misleading.rows.repartition(3))
+    resumed, uninterrupted = train_model(reshuffled, LOGISTIC, str(tmp_path)).history, finished[0].history
     assert [epoch.attempt for epoch in resumed] == [1, 1] + [2] * (len(uninterrupted) - 2)
     assert [astuple(epoch)[:-1] for epoch in resumed] == [approx(astuple(epoch)[:-1]) for epoch in uninterrupted]
 
@@ -127,7 +133,8 @@ def test_training_without_validation_keeps_the_last_epoch(corpus, tmp_path):
 
 
 def test_supplied_vectors_are_matched_by_word_and_can_be_frozen(spark, dataset, tmp_path):
-    words, vectors = frame(spark, "saved_vocabulary", [("superb", 20)]), frame(spark, "token_vectors", [(20, [1.0, 2.0])])
+    words = frame(spark, "saved_vocabulary", [("superb", 20)])
+    vectors = frame(spark, "token_vectors", [(20, [1.0, 2.0])])
     embedded = replace(dataset, vectors=WordVectors.from_tables(words, vectors, SMALL, dimensions=2))
     training = Training(embedding_dim=2, epochs=1, network_scale=0.1, freeze_embedding=True)
     model = train_model(embedded, "cnn", str(tmp_path), training)
@@ -157,8 +164,7 @@ def test_record_and_history_are_optional_and_the_default_name_has_a_timestamp(sp
 
 
 def test_test_rows_do_not_influence_a_model(dataset):
-    flipped = F.when(F.col("split") == "test", 1 - F.col("label")).otherwise(F.col("label"))
-    tampered = replace(dataset, rows=dataset.rows.withColumn("label", flipped))
+    tampered = with_flipped_labels(dataset, "test")
     scores = [fit_classifier(rows, "bag_of_words")[0].score(dataset.rows) for rows in (dataset, tampered)]
     assert_same_table(*scores, tolerance=1e-6)
 
@@ -174,11 +180,11 @@ def test_bad_requests_are_refused(dataset, tmp_path):
 
 def test_phrase_features_ignore_position_and_padding_but_not_order(spark):
     sequences = [[2, 3, 2, 3, 0], [3, 2, 3, 0, 0], [2, 2, 3, 0, 0], [0, 0, 0, 0, 0]]
-    rows = frame(spark, "id long, sequence array<int>", enumerate(sequences))
+    rows = frame(spark, "sequence array<int>, vector_sequence array<int>", zip(sequences, sequences))
 
     def features(space, matrix=None):
         shared = spark.sparkContext.broadcast(matrix)
-        return [row.features for row in space.add_features(rows.withColumn("vector_sequence", rows.sequence), shared).collect()]
+        return [row.features for row in space.add_features(rows, shared).collect()]
 
     repeated, once, reordered, empty = features(FeatureSpace(4, widths=(1, 2)))
     assert repeated == once != reordered and once.numNonzeros() == 4 and empty.numNonzeros() == 0

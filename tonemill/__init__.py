@@ -4,5 +4,48 @@ import sys
 
 from pyspark import cloudpickle
 
+from tonemill.config import Cleaning, CorpusColumns, Preparation, StoppingRules, Training
+from tonemill.models.network import ForeignModel
+from tonemill.models.text_model import MODEL_TYPES, TextModel
+from tonemill.models.word_vectors import WordVectors
+from tonemill.operators.vocabulary import Vocabulary
+from tonemill.plans.evaluate import evaluate_scores
+from tonemill.plans.experiment import train_and_compare, train_and_evaluate
+from tonemill.plans.explore import explore_corpus
+from tonemill.plans.ingest import ingest_uploads, load_corpus
+from tonemill.plans.predict import load_external_network, predict, write_predictions
+from tonemill.plans.prepare import Dataset, prepare_dataset
+from tonemill.plans.train import fit_baseline, train_model
+from tonemill.sources.keyed import KeyedTables
+from tonemill.sources.versions import read_published
+
+__all__ = [
+    "MODEL_TYPES",
+    "Cleaning",
+    "CorpusColumns",
+    "Dataset",
+    "ForeignModel",
+    "KeyedTables",
+    "Preparation",
+    "StoppingRules",
+    "TextModel",
+    "Training",
+    "Vocabulary",
+    "WordVectors",
+    "evaluate_scores",
+    "explore_corpus",
+    "fit_baseline",
+    "ingest_uploads",
+    "load_corpus",
+    "load_external_network",
+    "predict",
+    "prepare_dataset",
+    "read_published",
+    "train_and_compare",
+    "train_and_evaluate",
+    "train_model",
+    "write_predictions",
+]
+
 # Tasks carry the few functions they need, so the package does not have to be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

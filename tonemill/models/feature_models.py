@@ -43,10 +43,12 @@ def _head(space: FeatureSpace, n_rows: int, seed: int) -> Pipeline:
     common = {"maxIter": ITERATIONS, "probabilityCol": "class_probabilities", "predictionCol": ""}
     if space.widths:
         penalty = PENALTY * len(space.widths) / n_rows
-        return Pipeline(stages=[LogisticRegression(family="binomial", regParam=penalty, standardization=False, **common)])
+        regression = LogisticRegression(family="binomial", regParam=penalty, standardization=False, **common)
+        return Pipeline(stages=[regression])
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
     layers = [space.size, HIDDEN_UNITS, 2]
-    return Pipeline(stages=[scaler, MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, seed=seed, **common)])
+    perceptron = MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, seed=seed, **common)
+    return Pipeline(stages=[scaler, perceptron])
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,7 +72,8 @@ class FeatureModel:
             **FEATURE_MODELS[model_type],
         )
         train = train.coalesce(math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-        with cached(space.add_features(train, vectors and vectors.shared_matrix).select("label", "features")) as examples:
+        examples = space.add_features(train, vectors and vectors.shared_matrix).select("label", "features")
+        with cached(examples):
             head = _head(space, n_rows, seed).fit(examples)
         summary = head.stages[-1].summary if space.widths else head.stages[-1].summary()
         history = [Epoch(number, loss) for number, loss in enumerate(summary.objectiveHistory[1:], 1)]

@@ -63,7 +63,9 @@ class Blocks:
         return cls(rows, n_syncs, n_blocks)
 
 
-def _adam_steps(layers: Layer, start: Weights, block: pa.Table, training: Training, rng: np.random.Generator) -> Weights:
+def _adam_steps(
+    layers: Layer, start: Weights, block: pa.Table, training: Training, rng: np.random.Generator
+) -> Weights:
     batch_size, rates = training.batch_size, dict.fromkeys(start, training.learning_rate)
     rates["embedding"] = 0 if training.freeze_embedding else training.learning_rate * EMBEDDING_RATE_FACTOR
     ids, labels = to_matrix(block["sequence"]), block["label"].to_numpy().astype(np.float32)
@@ -100,9 +102,8 @@ def _train_sync(network: Network, blocks: Blocks, training: Training, epoch: int
         rng = np.random.default_rng([training.seed, epoch, sync, block])
         trained = _adam_steps(layers, shared.value, rows.sort_by("lot"), training, rng)
         slices = np.array_split(np.concatenate([trained[name].ravel() for name in shapes]), n_slices)
-        return pa.Table.from_pylist(
-            [{"slice": i, "block": block, "n_rows": len(rows), "values": part.tobytes()} for i, part in enumerate(slices)]
-        )
+        source = {"block": block, "n_rows": len(rows)}
+        return pa.Table.from_pylist([{"slice": i, **source, "values": part.tobytes()} for i, part in enumerate(slices)])
 
     averaged = (
         blocks.rows.where(F.col("sync") == sync)

@@ -18,7 +18,11 @@ from tonemill.operators.vocabulary import Vocabulary
 from tonemill.sources import files
 from tonemill.sources.versions import Versions
 
-_CLASSES = {NAIVE_BAYES: NaiveBayes, **dict.fromkeys(FEATURE_MODELS, FeatureModel), **dict.fromkeys(NETWORK_TYPES, Network)}
+_CLASSES = {
+    NAIVE_BAYES: NaiveBayes,
+    **dict.fromkeys(FEATURE_MODELS, FeatureModel),
+    **dict.fromkeys(NETWORK_TYPES, Network),
+}
 MODEL_TYPES = tuple(_CLASSES)
 
 

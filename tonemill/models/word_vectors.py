@@ -58,7 +58,7 @@ class WordVectors:
     def copy_into(self, embedding: np.ndarray, vocabulary: Vocabulary) -> None:
         """Overwrite the rows of another vocabulary's embedding for the words that both know."""
         if embedding.shape[1] != self.matrix.shape[1]:
-            raise ValueError(f"embedding_dim is {embedding.shape[1]}, but the vectors have {self.matrix.shape[1]} values")
+            raise ValueError(f"embedding_dim is {embedding.shape[1]}, but the vectors have {self.matrix.shape[1]}")
         shared = vocabulary.entries.join(self.vocabulary.entries.withColumnRenamed("token_id", "own_id"), "word")
         ids = shared.groupBy("token_id").agg(F.min("own_id").alias("own_id")).toArrow()
         embedding[ids["token_id"].to_numpy()] = self.matrix[ids["own_id"].to_numpy()]

@@ -1,7 +1,7 @@
 """Learning word vectors from unlabelled text.
 
-The vectors factorize the positive pointwise mutual information of neighbouring words, which is
-what skip-gram training approximates (Levy and Goldberg, 2014). The corpus is read once, by a
+The vectors factorize the square-rooted counts of neighbouring words, scaled by the words' totals as
+in canonical correlation analysis (Stratos, Collins and Hsu, 2015). The corpus is read once, by a
 counting aggregation; all later work depends on the vocabulary cap alone.
 """
 
@@ -57,12 +57,11 @@ def _association_times(rows: DataFrame, totals: np.ndarray, basis: np.ndarray) -
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_totals, thin = shared.value
-        shares = word_totals / max(word_totals.sum(), 1)
         for batch in batches:
             product = np.zeros((len(batch), thin.shape[1]), np.float32)
             for i, (contexts, counts) in enumerate(zip(batch["contexts"], batch["counts"])):
                 seen, n = contexts.values.to_numpy(), counts.values.to_numpy()
-                association = np.maximum(np.log(n / (n.sum() * shares[seen])), 0)
+                association = np.sqrt(n / np.sqrt(n.sum() * word_totals[seen]))
                 product[i] = association.astype(np.float32) @ thin[seen]
             yield pa.record_batch({"token_id": batch["token_id"], "product": to_lists(product)})
 
@@ -73,11 +72,11 @@ def _association_times(rows: DataFrame, totals: np.ndarray, basis: np.ndarray) -
     return result
 
 
-def learn_vectors(encoded: DataFrame, n_ids: int, dimensions: int, seed: int, window: int = 2) -> np.ndarray:
+def learn_vectors(encoded: DataFrame, n_ids: int, dimensions: int, seed: int, window: int = 1) -> np.ndarray:
     """Learn an ``n_ids`` by ``dimensions`` embedding matrix from rows with uncut ``ids``.
 
     The factors come from randomized subspace iteration (Halko, Martinsson and Tropp, 2011). A word
-    without informative neighbours gets a small random vector.
+    without neighbours gets a small random vector.
     """
     width = min(dimensions + _EXTRA_DIRECTIONS, n_ids)
     require_model_size(n_ids * max(width, dimensions), "embedding matrix")

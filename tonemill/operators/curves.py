@@ -151,7 +151,8 @@ def youden_point(points: DataFrame, by: Sequence[str]) -> DataFrame:
     positives, negatives = F.col("positives"), F.col("negatives")
     gain = exact_product(F.col("tp"), negatives) - exact_product(F.col("fp"), positives)
     candidate = F.when(F.col("gain") > 0, F.struct("gain", "threshold", "tp", "fp"))
-    best = _gaining(points).withColumn("gain", gain).groupBy(*by, positives, negatives).agg(F.max(candidate).alias("best"))
+    gains = _gaining(points).withColumn("gain", gain)
+    best = gains.groupBy(*by, positives, negatives).agg(F.max(candidate).alias("best"))
 
     def rate(count: str, denominator: Column) -> Column:
         return F.when(F.least(positives, negatives) > 0, F.coalesce(count, F.lit(0)).cast("double") / denominator)

@@ -103,8 +103,9 @@ def _halving_epochs(steps: Column, rules: StoppingRules) -> Column:
 
     def advance(state: Column, step: Column) -> Column:
         restarted, waited = state.withField("waited", F.lit(0)), state["waited"] + 1
+        is_gain = step["val_loss"] < state["best"] - rules.rate_min_gain
         return (
-            F.when(step["val_loss"] < state["best"] - rules.rate_min_gain, restarted.withField("best", step["val_loss"]))
+            F.when(is_gain, restarted.withField("best", step["val_loss"]))
             .when(waited >= rules.rate_patience, restarted.withField("at", F.array_append(state["at"], step["epoch"])))
             .otherwise(state.withField("waited", waited))
         )

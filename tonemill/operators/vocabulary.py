@@ -54,7 +54,8 @@ class Vocabulary:
 
     def tokenize(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Replace a raw text column by ``tokens``."""
-        return rows.withColumn("tokens", tokenize(F.col(text_column), self.cleaning)).drop(text_column)
+        tokens = tokenize(F.col(text_column), self.cleaning)
+        return rows.withColumn(text_column, tokens).withColumnRenamed(text_column, "tokens")
 
     def fit(self, corpus: DataFrame, id_column: str, text_column: str) -> Vocabulary:
         """Give ids to the most frequent words of whole raw texts."""

@@ -41,7 +41,7 @@ def load_corpus(spark: SparkSession, path: str | None, columns: CorpusColumns =
     has_ids = columns.id in corpus.columns
     if has_ids and not is_csv:
         return corpus
-    corpus = corpus.withColumn(columns.id, F.col(columns.id).cast("long") if has_ids else F.monotonically_increasing_id())
-    copy = new_folder(spark, "corpus")
+    ids = F.col(columns.id).cast("long") if has_ids else F.monotonically_increasing_id()
+    corpus, copy = corpus.withColumn(columns.id, ids), new_folder(spark, "corpus")
     corpus.write.parquet(copy)
     return spark.read.schema(corpus.schema).parquet(copy)

@@ -116,7 +116,8 @@ def prepare_dataset(
 
         def write_rows() -> dict[str, int]:
             rows.write.partitionBy("split").parquet(f"{folder}/rows")
-            summary = split_summary(spark.read.schema(rows.schema).parquet(f"{folder}/rows"), preparation.max_len).toArrow()
+            written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+            summary = split_summary(written, preparation.max_len).toArrow()
             files.write_small_table(spark, f"{folder}/split_summary", summary)
             return dict.fromkeys(SPLITS, 0) | {row["split"]: row["n_rows"] for row in summary.to_pylist()}
 

@@ -12,7 +12,8 @@ from tonemill.session import new_folder
 from tonemill.sources.tables import read_table
 
 _POSITIONS = f"""{sql.NEW_SEQUENCES}, positions AS (
-    SELECT text_id, pos::INT AS pos, token_id::INT AS token_id, coalesce(vector, list_resize([0::FLOAT], 128, 0)) AS vector
+    SELECT text_id, pos::INT AS pos, token_id::INT AS token_id,
+           coalesce(vector, list_resize([0::FLOAT], 128, 0)) AS vector
     FROM (SELECT text_id, generate_subscripts(sequence, 1) AS pos, unnest(sequence) AS token_id FROM new_sequences)
     LEFT JOIN token_vectors USING (token_id))"""
 

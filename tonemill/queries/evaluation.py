@@ -25,7 +25,8 @@ _COUNTS = f"counts AS (SELECT run_id, split, {CELLS} FROM usable GROUP BY ALL)"
 _POINTS = """points AS (
     SELECT *, sum(pos) OVER down::BIGINT AS tp, sum(neg) OVER down::BIGINT AS fp,
            sum(pos) OVER whole::BIGINT AS positives, sum(neg) OVER whole::BIGINT AS negatives
-    FROM (SELECT run_id, split, probability AS threshold, sum(label) AS pos, sum(1 - label) AS neg FROM usable GROUP BY ALL)
+    FROM (SELECT run_id, split, probability AS threshold, sum(label) AS pos, sum(1 - label) AS neg
+          FROM usable GROUP BY ALL)
     WINDOW whole AS (PARTITION BY run_id, split), down AS (PARTITION BY run_id, split ORDER BY threshold DESC))"""
 
 _GRID_SEARCH = f"""grid AS (
@@ -159,7 +160,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.select(*RUN_AND_SPLIT, "positives", "negatives", "roc_auc")
 
 
-ROC_AUC_SQL = f"WITH {USABLE} SELECT run_id, split, positives, negatives, roc_auc FROM {_areas('usable', 'run_id, split')}"
+ROC_AUC_SQL = f"""
+WITH {USABLE} SELECT run_id, split, positives, negatives, roc_auc FROM {_areas("usable", "run_id, split")}"""
 
 
 def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +199,8 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select(*RUN_AND_SPLIT, "positives", "pr_auc")
 
 
-AVERAGE_PRECISION_SQL = f"WITH {USABLE} SELECT run_id, split, positives, pr_auc FROM {_areas('usable', 'run_id, split')}"
+AVERAGE_PRECISION_SQL = f"""
+WITH {USABLE} SELECT run_id, split, positives, pr_auc FROM {_areas("usable", "run_id, split")}"""
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +274,8 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _SERIES = f"{USABLE}, scores AS (SELECT struct_pack(run_id, split, label) AS series, probability AS value FROM usable)"
 
-SCORE_HISTOGRAM_SQL = f"WITH {_SERIES} SELECT series.*, bin, bin_start, bin_end, n AS n_rows FROM {sql.histogram('scores')}"
+SCORE_HISTOGRAM_SQL = f"""
+WITH {_SERIES} SELECT series.*, bin, bin_start, bin_end, n AS n_rows FROM {sql.histogram("scores")}"""
 
 
 def score_density(spark: SparkSession, data_dir: str) -> DataFrame:

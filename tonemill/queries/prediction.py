@@ -15,7 +15,8 @@ from tonemill.sources.tables import read_table, table_path
 _NAIVE_BAYES = f"""{sql.WORD_INDEX}, review_ids AS {sql.encoded("review_words", "word_index")},
 class_counts AS (
     SELECT token_id, count(*) FILTER (sentiment = 'positive') AS positive, count(*) - positive AS negative
-    FROM (SELECT sentiment, unnest(ids[:200]) AS token_id FROM review_ids JOIN review_words USING (id)) GROUP BY token_id),
+    FROM (SELECT sentiment, unnest(ids[:200]) AS token_id FROM review_ids JOIN review_words USING (id))
+    GROUP BY token_id),
 model AS (
     SELECT *, (count_negative + 1) / sum(count_negative + 1) OVER () AS likelihood_negative,
            (count_positive + 1) / sum(count_positive + 1) OVER () AS likelihood_positive,

@@ -34,7 +34,8 @@ def _review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class 1 for ``positive`` and 0 for anything else. The class sizes are logged."""
-    labelled = read_table(spark, data_dir, "reviews").select("review_id", encode_label(F.col("sentiment")).alias("label"))
+    corpus = read_table(spark, data_dir, "reviews")
+    labelled = corpus.select("review_id", encode_label(F.col("sentiment")).alias("label"))
     sizes = labelled.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     _log.info("Encoded labels: %d negative, %d positive", *sizes)
     return labelled
@@ -124,7 +125,8 @@ SELECT id AS review_id, padding, truncating, if(padding = 'post', kept || zeros,
 def sequence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the default length limit, half of it and double would cut from the corpus."""
     lengths = spread(read_table(spark, data_dir, "reviews")).select(token_count(F.col("review")).alias("n_tokens"))
-    return word_counts.truncation_stats(lengths, [Preparation.max_len // 2, Preparation.max_len, Preparation.max_len * 2])
+    limit = Preparation.max_len
+    return word_counts.truncation_stats(lengths, [limit // 2, limit, limit * 2])
 
 
 SEQUENCE_STATS_SQL = f"WITH {sql.REVIEW_WORDS}" + " UNION ALL ".join(

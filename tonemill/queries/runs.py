@@ -64,7 +64,8 @@ _CURRENT_METRICS = f"""current_metrics AS (
 
 _COMPARED = f"""{_CURRENT_METRICS}, compared AS (
     SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY f1_score DESC, run_id) = 1 AS is_best
-    FROM (SELECT run_id, experiment_id, model_type, {", ".join(f"coalesce({m}, 0) AS {m}" for m in runs.COMPARED_METRICS)}
+    FROM (SELECT run_id, experiment_id, model_type,
+                 {", ".join(f"coalesce({m}, 0) AS {m}" for m in runs.COMPARED_METRICS)}
           FROM training_runs JOIN current_metrics USING (run_id)))"""
 
 
@@ -136,7 +137,8 @@ WITH RECURSIVE {EPOCHS}, steps AS (
            count(*) OVER (PARTITION BY run_id) AS n_steps
     FROM epochs JOIN best USING (run_id) WHERE best_epoch IS NOT NULL),
 walk AS (
-    SELECT DISTINCT run_id, 0::BIGINT AS step, 'inf'::DOUBLE AS lowest, 0 AS stalled, 'inf'::DOUBLE AS rate_best, 0 AS waited
+    SELECT DISTINCT run_id, 0::BIGINT AS step, 'inf'::DOUBLE AS lowest, 0 AS stalled,
+           'inf'::DOUBLE AS rate_best, 0 AS waited
     FROM steps
     UNION ALL
     SELECT steps.run_id, steps.step, least(lowest, val_loss), if(val_loss < lowest, 0, stalled + 1),

@@ -111,7 +111,8 @@ def density(values: str, points: int, overhang: int) -> str:
             SELECT *, list_avg(list_transform(members, lambda v: exp(-pow((x - v) / bandwidth, 2) / 2)))
                       / (bandwidth * sqrt(2 * pi())) AS height
             FROM grid)
-        SELECT series, point::INT AS point, x, if(height < 1e-12, 0, height) AS density, bandwidth, members FROM curves)"""
+        SELECT series, point::INT AS point, x, if(height < 1e-12, 0, height) AS density, bandwidth, members
+        FROM curves)"""
 
 
 WITH_STOP_LIST = "(SELECT *, (SELECT coalesce(list(word), []) FROM stop_words) AS stop_list FROM reviews)"

@@ -60,7 +60,8 @@ def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 RUNNING_METRICS_SQL = f"""
 WITH {USABLE}
 SELECT * EXCLUDE (last_scored_at), {RATIOS}, last_scored_at
-FROM (SELECT run_id, split, {CELLS}, make_timestamp(epoch_us(max(scored_at))) AS last_scored_at FROM usable GROUP BY ALL)"""
+FROM (SELECT run_id, split, {CELLS}, make_timestamp(epoch_us(max(scored_at))) AS last_scored_at
+      FROM usable GROUP BY ALL)"""
 
 
 def stream_training_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def _prepared(spark: SparkSession, data_dir: str, vectors: WordVectors | None =
 
 
 def _score_table(scored: DataFrame) -> DataFrame:
-    return scored.select("review_id", "label", "split", "probability", prediction(F.col("probability")).alias("prediction"))
+    predicted = prediction(F.col("probability")).alias("prediction")
+    return scored.select("review_id", "label", "split", "probability", predicted)
 
 
 def _fit_and_score(dataset: Dataset, model_type: str) -> DataFrame:
@@ -64,12 +65,13 @@ def ensemble_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's probability from a model as trained and from its saved copy."""
+    """Every review's probability from a model as trained, and from its saved copy given the raw text."""
     dataset, path = _prepared(spark, data_dir), new_folder(spark, "model")
     trained = train_model(dataset, "bag_of_words", path)
     loaded = TextModel.load(spark, f"{path}/{FINAL}")
     before = trained.classifier.score(dataset.rows).withColumnRenamed("probability", "probability_before")
-    return loaded.classifier.score(before).select(
+    after = loaded.score_texts(spread(read_table(spark, data_dir, "reviews")), "review")
+    return before.join(after, "review_id").select(
         "review_id",
         "label",
         "split",
@@ -137,5 +139,5 @@ def train_on_saved_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try three vocabulary caps with two length limits; choose on validation data and report on test data."""
-    corpus = read_table(spark, data_dir, "reviews")
-    return sweep_limits(corpus, new_folder(spark, "dataset"), word_caps=(1_000, 5_000, 10_000), length_limits=(100, 200))
+    corpus, path = read_table(spark, data_dir, "reviews"), new_folder(spark, "dataset")
+    return sweep_limits(corpus, path, word_caps=(1_000, 5_000, 10_000), length_limits=(100, 200))

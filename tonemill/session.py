@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Below this, an input often has fewer files or row groups than there are cores.
@@ -44,7 +47,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path under the shared folder."""
-    return f"{shared_folder(spark)}/tonemill/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/tonemill/{purpose}-{uuid.uuid4().hex}"
+    _log.info("Writing to %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

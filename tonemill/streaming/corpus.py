@@ -32,7 +32,8 @@ class LiveCorpus(StreamJob):
         return KeyedTables(self.spark, f"{self.path}/quarantine", index="rejections", key=("file_id", "record_no"))
 
     def table(self) -> DataFrame:
-        return self.corpus.read("records").select("file_name", "record_no", "file_id", self.columns.text, self.columns.label)
+        records = self.corpus.read("records")
+        return records.select("file_name", "record_no", "file_id", self.columns.text, self.columns.label)
 
     def _stages(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
         yield stream.writeStream.foreachBatch(lambda uploads, _: self._merge(uploads))
@@ -41,7 +42,8 @@ class LiveCorpus(StreamJob):
         with cached(parse_uploads(spread(uploads), self.columns)) as parsed:
             accepted = file_verdicts(parsed).where(F.col("reason").isNull())
             newest = accepted.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
-            records = accepted_records(parsed).join(broadcast_if_small(newest.select("file_id")), "file_id", "left_semi")
+            newest_ids = broadcast_if_small(newest.select("file_id"))
+            records = accepted_records(parsed).join(newest_ids, "file_id", "left_semi")
             writes = [
                 lambda: self.corpus.upsert(files=newest, records=records),
                 lambda: self.quarantine.upsert(rejections=rejections(parsed)),

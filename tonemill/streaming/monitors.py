@@ -49,7 +49,8 @@ class TrainingMonitor(StreamJob):
 
     @property
     def _epochs(self) -> KeyedTables:
-        return KeyedTables(self.spark, f"{self.path}/epochs", index="epochs", key=("run_id", "epoch"), rank_by="entry_id")
+        key = ("run_id", "epoch")
+        return KeyedTables(self.spark, f"{self.path}/epochs", index="epochs", key=key, rank_by="entry_id")
 
     @property
     def _states(self) -> KeyedTables:

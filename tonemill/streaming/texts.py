@@ -53,7 +53,8 @@ class FilmSentiment(StreamJob):
         return self._totals.read()
 
     def _stages(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        scored = self.model.score_texts(drop_redeliveries(stream.select("text_id", "film_id", "body"), "text_id"), "body")
+        texts = drop_redeliveries(stream.select("text_id", "film_id", "body"), "text_id")
+        scored = self.model.score_texts(texts, "body")
         predicted = prediction(F.col("probability"))
         totals = scored.groupBy("film_id").agg(
             F.count("*").alias("n_texts"),
@@ -81,16 +82,18 @@ class DailySequenceStats(StreamJob):
         return self.spark.read.parquet(f"{self.path}/sequences")
 
     def _stages(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        texts = drop_redeliveries(stream.select("text_id", _utc_date(F.col("sent_at")).alias("sent_day"), "body"), "text_id")
+        sent_day = _utc_date(F.col("sent_at")).alias("sent_day")
+        texts = drop_redeliveries(stream.select("text_id", sent_day, "body"), "text_id")
         encoded = self.vocabulary.encode(texts, "body").drop("body")
         yield encoded.writeStream.format("parquet").option("path", f"{self.path}/sequences")
 
         n_tokens, max_len = F.col("n_tokens"), self.vocabulary.max_len
+        n_unknown, n_kept = count_unknown(F.col("sequence")), F.least(n_tokens, F.lit(max_len))
         written = self.spark.readStream.schema(encoded.schema).parquet(f"{self.path}/sequences")
         totals = written.groupBy("sent_day").agg(
             F.count("*").alias("n_texts"),
             F.avg(n_tokens).alias("avg_sequence_length"),
             F.count_if(n_tokens > max_len).alias("truncated_sequences"),
-            F.try_divide(F.sum(count_unknown(F.col("sequence"))), F.sum(F.least(n_tokens, F.lit(max_len)))).alias("oov_share"),
+            F.try_divide(F.sum(n_unknown), F.sum(n_kept)).alias("oov_share"),
         )
         yield upserting(totals, self._totals)

@@ -40,7 +40,8 @@ def test_running_totals_equal_a_plain_window_for_any_cuts(spark, cuts):
 def test_exact_median(spark):
     groups = {1: [5.0], 2: [1.0, 4.0], 3: [2.0, 2.0, 2.0, 9.0], 4: [0.1, 0.1, 0.7, 0.7], 5: [3.0, 0.5, -1.0]}
     rows = frame(spark, "g int, v double", [(g, v) for g, values in groups.items() for v in [*values, None]])
-    assert dict(rows_of(exact_median(rows, ["g"], "v", "median"))) == {g: statistics.median(v) for g, v in groups.items()}
+    expected = [(g, statistics.median(values)) for g, values in groups.items()]
+    assert rows_of(exact_median(rows, ["g"], "v", "median")) == expected
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [1_000, 5])

@@ -93,7 +93,12 @@ def test_short_and_long_stop_tables_remove_the_same_words(spark, max_inline):
 
 @pytest.mark.parametrize(
     ("max_len", "side", "expected"),
-    [(3, "post", [3, 1, 1]), (3, "pre", [1, 4, 2]), (7, "post", [3, 1, 1, 4, 2, 0, 0]), (7, "pre", [0, 0, 3, 1, 1, 4, 2])],
+    [
+        (3, "post", [3, 1, 1]),
+        (3, "pre", [1, 4, 2]),
+        (7, "post", [3, 1, 1, 4, 2, 0, 0]),
+        (7, "pre", [0, 0, 3, 1, 1, 4, 2]),
+    ],
 )
 def test_padding_and_truncating(spark, max_len, side, expected):
     assert spark.range(1).select(pad(F.lit([3, 1, 1, 4, 2]), max_len, side, side)).first()[0] == expected

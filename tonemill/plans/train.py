@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import datetime, timezone
 
@@ -20,23 +22,40 @@ from tonemill.operators.vocabulary import Vocabulary
 from tonemill.operators.word_counts import count_words
 from tonemill.plans.epochs import EpochTrainer
 from tonemill.plans.prepare import Dataset
-from tonemill.session import cached, spread
+from tonemill.session import cached, checkpoint, spread
 from tonemill.sources.tables import require_columns
 from tonemill.sources.versions import Versions
 
 FINAL = "final"
 
 
-def fit_baseline(
-    corpus: DataFrame, preparation: Preparation = Preparation(), columns: CorpusColumns = CorpusColumns()
-) -> TextModel:
-    """Fit a vocabulary and naive Bayes on a whole corpus, holding nothing out."""
+@contextmanager
+def _baseline_with_rows(
+    corpus: DataFrame, preparation: Preparation, columns: CorpusColumns
+) -> Iterator[tuple[TextModel, DataFrame]]:
     require_columns(corpus, [columns.id, columns.text, columns.label], "corpus")
     label = encode_label(F.col(columns.label), columns.positive).alias("label")
     unfitted = Vocabulary.of(preparation)
     with cached(unfitted.tokenize(spread(corpus.select(columns.id, label, columns.text)), columns.text)) as tokenized:
         vocabulary = unfitted.fit_counts(count_words(tokenized, columns.id))
-        return TextModel(NaiveBayes.fit(vocabulary.encode_tokens(tokenized, F.col("tokens")), vocabulary), vocabulary)
+        rows = vocabulary.encode_tokens(tokenized, F.col("tokens"))
+        yield TextModel(NaiveBayes.fit(rows, vocabulary), vocabulary), rows
+
+
+def fit_baseline(
+    corpus: DataFrame, preparation: Preparation = Preparation(), columns: CorpusColumns = CorpusColumns()
+) -> TextModel:
+    """Fit a vocabulary and naive Bayes on a whole corpus, holding nothing out."""
+    with _baseline_with_rows(corpus, preparation, columns) as (model, _):
+        return model
+
+
+def baseline_scores(
+    corpus: DataFrame, preparation: Preparation = Preparation(), columns: CorpusColumns = CorpusColumns()
+) -> DataFrame:
+    """Each row's id, ``label`` and ``probability`` under the corpus's own baseline, cleaning the texts once."""
+    with _baseline_with_rows(corpus, preparation, columns) as (model, rows):
+        return checkpoint(model.classifier.score(rows).select(columns.id, "label", "probability"))
 
 
 def fit_classifier(

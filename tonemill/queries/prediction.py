@@ -7,7 +7,7 @@ from tonemill.functions.scores import encode_label, prediction
 from tonemill.models.text_model import TextModel
 from tonemill.operators.curves import all_metrics, operating_points
 from tonemill.plans.predict import load_external_network, write_predictions
-from tonemill.plans.train import fit_baseline
+from tonemill.plans.train import baseline_scores, fit_baseline
 from tonemill.queries import sql
 from tonemill.session import checkpoint, new_folder, spread
 from tonemill.sources.tables import read_table, table_path
@@ -53,10 +53,8 @@ NAIVE_BAYES_SQL = f"WITH {_NAIVE_BAYES} SELECT * FROM model"
 
 def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's label with the baseline's probability and class, ready for evaluation."""
-    corpus = read_table(spark, data_dir, "reviews")
-    scored = fit_baseline(corpus).score_texts(spread(corpus), "review")
-    label, predicted = encode_label(F.col("sentiment")), prediction(F.col("probability"))
-    return scored.select("review_id", label.alias("label"), "probability", predicted.alias("prediction"))
+    scores = baseline_scores(read_table(spark, data_dir, "reviews"))
+    return scores.withColumn("prediction", prediction(F.col("probability")))
 
 
 SCORE_TABLE_SQL = f"""

@@ -9,7 +9,7 @@ from tonemill.operators.curves import all_metrics, operating_points
 from tonemill.plans import results
 from tonemill.plans.evaluate import RUN_AND_SPLIT
 from tonemill.queries.evaluation import RUN_METRICS
-from tonemill.session import new_folder
+from tonemill.session import checkpoint, new_folder
 from tonemill.sources.tables import read_table
 
 EPOCHS = """epochs AS (
@@ -182,7 +182,7 @@ def results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     test_scores = usable(read_table(spark, data_dir, "model_scores")).where(F.col("split") == "test")
     path = new_folder(spark, "results")
     results.save_results(
-        runs.typed_records(records).where("is_valid"),
+        checkpoint(runs.typed_records(records)).where("is_valid"),
         lambda: all_metrics(operating_points(test_scores, RUN_AND_SPLIT), RUN_AND_SPLIT),
         history.training_summary(_epochs(spark, data_dir), records),
         path,

@@ -60,7 +60,7 @@ def test_every_deep_network_learns_the_telling_word(spark, dataset):
     def area_after_training(name):
         network = Network.untrained(Architecture.of(name, SMALL.max_words, training), training.seed)
         for epoch in range(3):
-            network = train_epoch(network, blocks, training, epoch)
+            network, _ = train_epoch(network, blocks, training, epoch)
         return brute_force.roc_auc(*held_out(network, dataset))
 
     areas = run_together(spark, [lambda name=name: area_after_training(name) for name in DEEP_NETWORKS])
@@ -73,7 +73,7 @@ def test_large_inputs_sync_several_times_and_average_in_slices(dataset, monkeypa
     assert (blocks.n_syncs, blocks.n_blocks, blocks.rows.count()) == (3, 4, dataset.sizes["train"])
 
     def trained():
-        return train_epoch(Network.untrained(Architecture(LOGISTIC, 30, 1), 0), blocks, training, 1)
+        return train_epoch(Network.untrained(Architecture(LOGISTIC, 30, 1), 0), blocks, training, 1)[0]
 
     whole = trained()
     assert brute_force.roc_auc(*held_out(whole, dataset)) > 0.8

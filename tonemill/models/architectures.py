@@ -11,12 +11,12 @@ from tonemill.config import Training
 from tonemill.models.layers import (
     AttentionPool,
     Chain,
+    Convolution,
     Dense,
     Dropout,
     Embedding,
     Layer,
     MaxPool,
-    Neighbours,
     Recurrent,
     Shapes,
     SideBySide,
@@ -112,7 +112,7 @@ class Architecture:
         )
 
     def _convolution(self, name: str, filters: int, width: int = 3, pool: int | None = None) -> Layer:
-        return Chain(Neighbours(width), Dense(name, self._units(filters)), MaxPool(pool))
+        return Chain(Convolution(name, self._units(filters), width), MaxPool(pool))
 
     def _stacked(self, kind: str, *sizes: int) -> list[Layer]:
         layers: list[Layer] = []
@@ -134,7 +134,7 @@ class Architecture:
             if role == "embedding":
                 weights[name][:] = rng.uniform(-0.05, 0.05, shape)
             elif role == "kernel":
-                weights[name][:] = rng.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape))
+                weights[name][:] = rng.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape[-2:]) / math.prod(shape[:-2]))
             elif role == "recurrent":
                 units, gated_units = shape
                 weights[name][:] = np.linalg.qr(rng.standard_normal((gated_units, units))).Q.T

@@ -25,6 +25,7 @@ class Pass:
 
     weights: Weights
     rng: np.random.Generator | None = None
+    freeze_embedding: bool = False
     gradients: Weights = field(default_factory=dict)
 
     def dropout_mask(self, rate: float, shape: tuple[int, ...]) -> np.ndarray | float:
@@ -121,7 +122,7 @@ class Embedding(Layer):
             np.add.at(summed, cells.ravel(), grad.ravel())
             run.gradients["embedding"] = summed.reshape(table.shape)
 
-        return table[ids], backward
+        return table[ids], (lambda grad: None) if run.freeze_embedding else backward
 
 
 @dataclass
@@ -184,25 +185,35 @@ class Dropout(Layer):
 
 
 @dataclass
-class Neighbours(Layer):
-    """Each position with its neighbours' features; followed by ``Dense`` it is a convolution."""
+class Convolution(Layer):
+    """Rectified filters over ``size`` neighbouring positions; the sequence keeps its length."""
 
+    name: str
+    filters: int
     size: int
 
     def declare(self, width, shapes):
-        return width * self.size
+        shapes.update({f"{self.name}/kernel": (self.size, width, self.filters), f"{self.name}/bias": (self.filters,)})
+        return self.filters
 
     def forward(self, x, run):
-        before, length = (self.size - 1) // 2, len(x)
+        kernel, before = run.weights[f"{self.name}/kernel"], (self.size - 1) // 2
         padded = np.pad(x, ((before, self.size - 1 - before), (0, 0), (0, 0)))
+        shifts = [slice(shift, shift + len(x)) for shift in range(self.size)]
+        y = np.tile(run.weights[f"{self.name}/bias"], (len(_flat(x)), 1))
+        for shift, tap in zip(shifts, kernel):
+            y += _flat(padded[shift]) @ tap
+        np.maximum(y, 0, out=y)
 
         def backward(grad):
-            summed = np.zeros_like(padded)
-            for shift, part in enumerate(np.split(grad, self.size, axis=-1)):
-                summed[shift : shift + length] += part
-            return summed[before : before + length]
+            grad, d_padded = _flat(grad) * (y > 0), np.zeros_like(padded)
+            run.gradients[f"{self.name}/kernel"] = np.stack([_flat(padded[shift]).T @ grad for shift in shifts])
+            run.gradients[f"{self.name}/bias"] = grad.sum(axis=0)
+            for shift, tap in zip(shifts, kernel):
+                d_padded[shift] += (grad @ tap.T).reshape(x.shape)
+            return d_padded[shifts[before]]
 
-        return np.concatenate([padded[shift : shift + length] for shift in range(self.size)], axis=-1), backward
+        return y.reshape(*x.shape[:2], self.filters), backward
 
 
 @dataclass
@@ -217,8 +228,8 @@ class MaxPool(Layer):
         y = windows.max(axis=1, keepdims=True)
 
         def backward(grad):
-            is_max = (windows == y).astype(x.dtype)
-            shared = is_max * (grad.reshape(y.shape) / is_max.sum(axis=1, keepdims=True))
+            shared = (windows == y).astype(x.dtype)
+            shared *= grad.reshape(y.shape) / shared.sum(axis=1, keepdims=True)
             return np.pad(shared.reshape(-1, *x.shape[1:]), ((0, len(x) % size), (0, 0), (0, 0)))
 
         return (y[:, 0] if self.size else y[0, 0]), backward

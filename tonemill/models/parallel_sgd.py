@@ -9,6 +9,7 @@ of rows alone, so a lost task, a restart or a different cluster all give the sam
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tonemill.config import Training
 from tonemill.models.layers import Layer, Pass, Weights, sigmoid
 from tonemill.models.network import Network
+from tonemill.models.records import Epoch
 from tonemill.operators.batches import chunks, to_matrix
 from tonemill.session import new_folder
 
@@ -28,6 +30,8 @@ MAX_STEPS_PER_SYNC = 512
 # A word's vector moves only in the few batches and blocks that hold the word, so it takes longer steps.
 EMBEDDING_RATE_FACTOR = 10
 
+_TALLIES = ("n_rows", "n_right", "loss")
+_SLICE_SCHEMA = "slice long, values binary, n_rows long, n_right long, loss double"
 _AVERAGED_BYTES_PER_TASK = 64 << 20
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
@@ -65,34 +69,37 @@ class Blocks:
 
 def _adam_steps(
     layers: Layer, start: Weights, block: pa.Table, training: Training, rng: np.random.Generator
-) -> Weights:
-    batch_size, rates = training.batch_size, dict.fromkeys(start, training.learning_rate)
-    rates["embedding"] = 0 if training.freeze_embedding else training.learning_rate * EMBEDDING_RATE_FACTOR
-    ids, labels = to_matrix(block["sequence"]), block["label"].to_numpy().astype(np.float32)
+) -> tuple[Weights, dict[str, float]]:
+    """The weights after one pass over a block, and the ``_TALLIES`` of its rows as they were met."""
+    ids, labels = to_matrix(block["sequence"]), block["label"].to_numpy().astype(np.float32)[:, None]
     weights = {name: tensor.copy() for name, tensor in start.items()}
     moments = {name: np.zeros((2, *tensor.shape), tensor.dtype) for name, tensor in start.items()}
-    for step, batch in enumerate(chunks(rng.permutation(len(ids)), batch_size), 1):
-        run = Pass(weights, rng)
-        logits, backward = layers.forward(ids[batch], run)
-        backward((sigmoid(logits) - labels[batch, None]) / batch_size)
+    logits = np.empty_like(labels)
+    for step, batch in enumerate(chunks(rng.permutation(len(ids)), training.batch_size), 1):
+        run = Pass(weights, rng, training.freeze_embedding)
+        logits[batch], backward = layers.forward(ids[batch], run)
+        backward((sigmoid(logits[batch]) - labels[batch]) / training.batch_size)
         # The moments restart at every sync. Leaving the mean's bias uncorrected warms the steps up gently.
-        correction = math.sqrt(1 - _SQUARE_DECAY**step)
+        rate = training.learning_rate * math.sqrt(1 - _SQUARE_DECAY**step)
         for name, gradient in run.gradients.items():
             mean, square = moments[name]
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            weights[name] -= rates[name] * correction * mean / (np.sqrt(square) + _EPSILON)
-    return weights
+            factor = EMBEDDING_RATE_FACTOR if name == "embedding" else 1
+            weights[name] -= factor * rate * mean / (np.sqrt(square) + _EPSILON)
+    loss = np.logaddexp(0, logits * (1 - 2 * labels)).sum(dtype=np.float64)
+    return weights, {"n_rows": len(ids), "n_right": int(((logits >= 0) == labels).sum()), "loss": float(loss)}
 
 
 def _average_slice(copies: pa.Table) -> pa.Table:
     copies = copies.sort_by("block")
-    shares = copies["n_rows"].to_numpy() / copies["n_rows"].to_numpy().sum()
+    tallies = {name: sum(copies[name].to_pylist()) for name in _TALLIES}
+    shares = copies["n_rows"].to_numpy() / tallies["n_rows"]
     mean = sum(share * np.frombuffer(values.as_buffer(), np.float32) for share, values in zip(shares, copies["values"]))
-    return pa.table({"slice": copies["slice"][:1], "values": [mean.astype(np.float32).tobytes()]})
+    return pa.Table.from_pylist([{"slice": copies["slice"][0], "values": mean.astype(np.float32).tobytes(), **tallies}])
 
 
-def _train_sync(network: Network, blocks: Blocks, training: Training, epoch: int, sync: int) -> Network:
+def _train_sync(network: Network, blocks: Blocks, training: Training, epoch: int, sync: int) -> tuple[Network, dict]:
     shared, layers, shapes = network.shared_weights, network.architecture.layers(), network.architecture.shapes()
     model_bytes = sum(tensor.nbytes for tensor in network.weights.values())
     n_slices = min(blocks.n_blocks, math.ceil(blocks.n_blocks * model_bytes / _AVERAGED_BYTES_PER_TASK))
@@ -100,29 +107,37 @@ def _train_sync(network: Network, blocks: Blocks, training: Training, epoch: int
     def train_block(rows: pa.Table) -> pa.Table:
         block = rows["block"][0].as_py()
         rng = np.random.default_rng([training.seed, epoch, sync, block])
-        trained = _adam_steps(layers, shared.value, rows.sort_by("lot"), training, rng)
+        trained, tallies = _adam_steps(layers, shared.value, rows.sort_by("lot"), training, rng)
         slices = np.array_split(np.concatenate([trained[name].ravel() for name in shapes]), n_slices)
-        source = {"block": block, "n_rows": len(rows)}
-        return pa.Table.from_pylist([{"slice": i, **source, "values": part.tobytes()} for i, part in enumerate(slices)])
+        return pa.Table.from_pylist(
+            [{"slice": i, "values": part.tobytes(), **tallies, "block": block} for i, part in enumerate(slices)]
+        )
 
     averaged = (
         blocks.rows.where(F.col("sync") == sync)
         .repartitionById(blocks.n_blocks, "block")
         .groupBy("block")
-        .applyInArrow(train_block, "slice long, block long, n_rows long, values binary")
+        .applyInArrow(train_block, f"{_SLICE_SCHEMA}, block long")
         .groupBy("slice")
-        .applyInArrow(_average_slice, "slice long, values binary")
+        .applyInArrow(_average_slice, _SLICE_SCHEMA)
         .toArrow()
         .sort_by("slice")
     )
     network.release()
     flat = np.frombuffer(b"".join(averaged["values"].to_pylist()), np.float32)
     tensors = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
-    return Network(network.architecture, {name: t.reshape(shape) for (name, shape), t in zip(shapes.items(), tensors)})
+    weights = {name: tensor.reshape(shape) for (name, shape), tensor in zip(shapes.items(), tensors)}
+    return Network(network.architecture, weights), {name: averaged[name][0].as_py() for name in _TALLIES}
+
 
+def train_epoch(network: Network, blocks: Blocks, training: Training, number: int) -> tuple[Network, Epoch]:
+    """Pass once over every train row, lowering cross-entropy at ``training.learning_rate``.
 
-def train_epoch(network: Network, blocks: Blocks, training: Training, epoch: int) -> Network:
-    """The network after one pass over every train row, lowering cross-entropy at ``training.learning_rate``."""
+    The epoch's loss and accuracy are those of each row when it was trained on, which saves a second pass.
+    """
+    totals: Counter[str] = Counter()
     for sync in range(blocks.n_syncs):
-        network = _train_sync(network, blocks, training, epoch, sync)
-    return network
+        network, tallies = _train_sync(network, blocks, training, number, sync)
+        totals.update(tallies)
+    n_rows = totals["n_rows"]
+    return network, Epoch(number, totals["loss"] / n_rows, totals["n_right"] / n_rows, lr=training.learning_rate)

@@ -64,8 +64,8 @@ class EpochTrainer:
         while len(self.history) < training.epochs and not has_stalled(self.history, training.rules):
             began, number = time.monotonic(), len(self.history) + 1
             rate = next_rate(self.history, initial_rate, training.rules)
-            self._network = train_epoch(self._network, blocks, replace(training, learning_rate=rate), number)
-            self.history.append(Epoch(number, **self._measure(), lr=rate, attempt=attempt))
+            self._network, epoch = train_epoch(self._network, blocks, replace(training, learning_rate=rate), number)
+            self.history.append(replace(epoch, **self._validate(), attempt=attempt))
             self.seconds += time.monotonic() - began
             self._save()
             _log.info("%s finished %s", self._network.model_type, self.history[-1])
@@ -88,16 +88,14 @@ class EpochTrainer:
             dataset.vectors.copy_into(network.weights["embedding"], dataset.vocabulary)
         return network
 
-    def _measure(self) -> dict[str, float]:
-        """Loss and accuracy of the current weights on the train and validation rows, in one job."""
+    def _validate(self) -> dict[str, float | None]:
         label, probability = F.col("label"), F.col("probability")
         likelihood = F.when(label == 1, probability).otherwise(1 - probability)
-        per_split = self._network.score(self._dataset.split("train", "val")).groupBy("split").agg(
-            F.avg(-F.log(F.greatest(likelihood, F.lit(_SMALLEST_PROBABILITY)))).alias("loss"),
-            F.avg(prediction(probability).eqNullSafe(label).cast("int")).alias("accuracy"),
+        figures = self._network.score(self._dataset.split("val")).agg(
+            F.avg(-F.log(F.greatest(likelihood, F.lit(_SMALLEST_PROBABILITY)))).alias("val_loss"),
+            F.avg(prediction(probability).eqNullSafe(label).cast("int")).alias("val_accuracy"),
         )
-        prefixes = {"train": "", "val": "val_"}
-        return {prefixes[row.split] + name: row[name] for row in per_split.collect() for name in ("loss", "accuracy")}
+        return figures.first().asDict()
 
     def _save(self) -> None:
         if highest_accuracy(self.history) is self.history[-1]:

@@ -20,9 +20,15 @@ _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enab
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap, so use RocksDB unless the session chose otherwise."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a starting query, wherever the session has not chosen its own.
+
+    State that never expires outgrows the heap, so it goes to RocksDB. One machine gains nothing
+    from Spark's 200 state partitions, so it gets one per core.
+    """
     defaults = {_STATE_STORE: _ROCKSDB, _CHANGELOG: "true"}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
@@ -64,7 +70,7 @@ class StreamJob(ABC):
 
     def _start_stages(self, stream: DataFrame, **trigger: object) -> Iterator[StreamingQuery]:
         for number, writer in enumerate(self._stages(stream), 1):
-            with _state_on_disk(stream.sparkSession):
+            with _state_defaults(stream.sparkSession):
                 query = writer.trigger(**trigger).option("checkpointLocation", f"{self.path}/progress/{number}").start()
             yield query
 

@@ -6,14 +6,18 @@ from pytest import approx
 from tests import brute_force
 from tests.support import frame, read_rows, rows_of
 from tonemill.cli import main
+from tonemill.config import Cleaning
 from tonemill.models.text_model import TextModel
 from tonemill.plans.experiment import DEFAULT_COMPARISON, train_and_compare
+from tonemill.plans.ingest import load_corpus
 from tonemill.plans.predict import prediction_table
+from tonemill.plans.prepare import Dataset
 from tonemill.plans.results import read_result_fields
 from tonemill.queries import training
 from tonemill.sources.corpus_csv import export_csv
 from tonemill.sources.tables import read_table, table_path
 from tonemill.sources.versions import read_published
+from tonemill.streaming.monitors import RunningMetrics
 
 
 def test_train_from_csv_then_predict_and_add_a_model(spark, small_dir, tmp_path, capsys):
@@ -52,6 +56,26 @@ def test_the_score_command_takes_the_locations_of_all_pieces(spark, small_dir, t
     assert prediction_table(spark, str(tmp_path)).read().count() == n_texts
 
 
+def test_ingested_files_can_be_prepared_and_exported(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("review,sentiment\n" + "fine,positive\ndull,negative\n" * 5)
+    (tmp_path / "in/b.csv").write_text("no header here")
+    main(["ingest", "--data", f"{tmp_path}/in", "--out", f"{tmp_path}/corpus"])
+    main(["prepare", "--data", f"{tmp_path}/corpus", "--out", f"{tmp_path}/dataset", "--stem", "--no-remove-html"])
+    dataset = Dataset.load(spark, f"{tmp_path}/dataset")
+    assert dataset.sizes == {"train": 7, "val": 1, "test": 2}
+    assert dataset.vocabulary.cleaning == Cleaning(remove_html=False, stem=True)
+    main(["export", "--data", f"{tmp_path}/corpus", "--out", f"{tmp_path}/export"])
+    assert load_corpus(spark, f"{tmp_path}/export/version=1/csv").count() == 10
+
+
+def test_queries_and_streams_run_from_the_command_line(spark, small_dir, tmp_path):
+    main(["query", "binary_metrics", "--data-dir", small_dir, "--out", f"{tmp_path}/batch"])
+    main(["follow", "metrics", "--data-dir", small_dir, "--out", f"{tmp_path}/live"])
+    batch = read_published(spark, f"{tmp_path}/batch", "binary_metrics").drop("n_rows")
+    assert rows_of(RunningMetrics(spark, f"{tmp_path}/live").table(), *batch.columns) == rows_of(batch)
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

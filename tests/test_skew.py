@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, frame, rows_of
-from tonemill.operators.joins import GroupSummary, broadcast_if_small, collect_if_small
+from tonemill.operators.joins import GroupSummary, broadcast_if_small, collect_if_small, heavy_keys, salted_join
 from tonemill.operators.ordering import exact_median, number_rows, range_cuts, running_totals, with_range
 
 
@@ -51,6 +51,15 @@ def test_group_figures_reach_every_row_with_or_without_a_full_broadcast(spark, m
     assert_same_table(summary.attach(rows), rows.withColumn("n", F.count("*").over(Window.partitionBy("g"))))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_a_heavy_key_changes_no_row(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 2_000)
+    rows = spark.range(600_000).withColumn("key", key)
+    lookup = spark.range(1_000).selectExpr("id AS key", "id + 1 AS v")
+    assert set(heavy_keys(rows, "key")) == {7, None}
+    assert_same_table(salted_join(rows, lookup, "key", how), rows.join(lookup, "key", how))
+
+
 def test_size_checks(spark):
     rows = spark.range(10)
     assert collect_if_small(rows, 10).num_rows == 10

@@ -21,9 +21,27 @@ from tonemill.plans.ingest import ingest_uploads, load_corpus
 from tonemill.plans.predict import load_external_network, write_predictions
 from tonemill.plans.prepare import prepare_dataset
 from tonemill.plans.sweep import sweep_limits
+from tonemill.queries.catalog import find_queries
+from tonemill.queries.prediction import saved_network
 from tonemill.session import build_session
 from tonemill.sources import files
+from tonemill.sources.corpus_csv import export_csv
+from tonemill.sources.tables import stream_table
 from tonemill.sources.uploads import read_upload_files
+from tonemill.sources.versions import publish_tables, read_published
+from tonemill.streaming.corpus import LiveCorpus
+from tonemill.streaming.monitors import RunningMetrics, TrainingMonitor
+from tonemill.streaming.texts import DailySequenceStats, FilmSentiment, LivePredictions
+
+# Each streaming job with the standard table that it follows.
+STREAM_JOBS = {
+    "corpus": (LiveCorpus, "review_files"),
+    "predictions": (LivePredictions, "incoming_texts"),
+    "film-sentiment": (FilmSentiment, "incoming_texts"),
+    "sequence-stats": (DailySequenceStats, "incoming_texts"),
+    "metrics": (RunningMetrics, "model_scores"),
+    "training": (TrainingMonitor, "epoch_logs"),
+}
 
 Settings = TypeVar("Settings", Cleaning, Preparation, Training)
 
@@ -112,6 +130,36 @@ def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     return evaluate_scores(_table(spark, args.scores, "scores"), args.out, args.threshold).read("metrics")
 
 
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a corpus as headed CSV files."""
+    return spark.createDataFrame([(export_csv(_corpus(spark, args), args.out),)], ["folder"])
+
+
+def follow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a streaming job over a standard table, resuming where it last stopped."""
+    job_type, table = STREAM_JOBS[args.job]
+    needs = []
+    if table == "incoming_texts":
+        model = TextModel.load(spark, args.model) if args.model else saved_network(spark, args.data_dir)
+        needs.append(model.vocabulary if job_type is DailySequenceStats else model)
+    job, stream = job_type(spark, args.out, *needs), stream_table(spark, args.data_dir, table)
+    if args.every is None:
+        return job.catch_up(stream)
+    job.start(stream, args.every)
+    spark.streams.awaitAnyTermination()
+    return job.table()
+
+
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query over a folder of the standard tables and save its result."""
+    publish_tables(spark, args.out, {args.name: find_queries()[args.name](spark, args.data_dir)})
+    return read_published(spark, args.out, args.name)
+
+
+def _add_data_dir(parser: ArgumentParser) -> None:
+    parser.add_argument("--data-dir", required=True, help="folder of the standard tables")
+
+
 def _add_corpus(parser: ArgumentParser) -> None:
     parser.add_argument("--data", "-d", required=True, help="headed CSV files or a Parquet table")
     parser.add_argument("--id-column", default=CorpusColumns.id, help="unique integer key; made up if absent")
@@ -176,6 +224,7 @@ def build_parser() -> ArgumentParser:
 
     preparing = (_add_corpus, _add_encoding, _add_split)
     command(ingest, _add_corpus)
+    command(export, _add_corpus)
     command(explore, _add_corpus)
     command(prepare, *preparing)
 
@@ -199,6 +248,13 @@ def build_parser() -> ArgumentParser:
 
     sub = command(evaluate, _add_threshold)
     sub.add_argument("--scores", required=True, help="Parquet table of scores")
+
+    sub = command(follow, _add_data_dir)
+    sub.add_argument("job", choices=STREAM_JOBS)
+    sub.add_argument("--model", help="a saved model for the jobs over texts, if not the data folder's network")
+    sub.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up once")
+
+    command(query, _add_data_dir).add_argument("name", choices=find_queries(), metavar="name", help="%(choices)s")
     return parser
 
 

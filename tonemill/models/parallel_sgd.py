@@ -22,7 +22,7 @@ from tonemill.models.layers import Layer, Pass, Weights, sigmoid
 from tonemill.models.network import Network
 from tonemill.models.records import Epoch
 from tonemill.operators.batches import chunks, to_matrix
-from tonemill.session import new_folder
+from tonemill.session import materialize
 
 MAX_BLOCKS_PER_SYNC = 4096
 # Copies of a network that train apart for too long no longer average into a good one.
@@ -61,9 +61,7 @@ class Blocks:
             F.pmod(F.shiftright(lot, 32), n_syncs).cast("int").alias("sync"),
         )
         if n_syncs > 1:
-            folder = new_folder(train.sparkSession, "blocks")
-            rows.repartition("sync", "block").write.partitionBy("sync").parquet(folder)
-            rows = train.sparkSession.read.schema(rows.schema).parquet(folder)
+            rows = materialize(rows.repartition("sync", "block"), partition_by=["sync"])
         return cls(rows, n_syncs, n_blocks)
 
 

@@ -66,8 +66,8 @@ class TextModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextModel:
         folder = Versions(spark, path).require_latest("model")
-        names = files.list_names(spark, folder)
-        saved = {name: files.read_json(spark, f"{folder}/{name}") for name in names if name.endswith(".json")}
+        names = files.list_names(spark, folder, "*.json")
+        saved = {name: files.read_json(spark, f"{folder}/{name}") for name in names}
         return cls(
             _CLASSES[saved["model.json"]["model_type"]].read(spark, f"{folder}/classifier"),
             Vocabulary.load(spark, f"{folder}/vocabulary"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tonemill.config import Cleaning
 from tonemill.functions import text
 from tonemill.functions.numbers import total
-from tonemill.operators.joins import collect_if_small
+from tonemill.operators.joins import collect_if_small, salted_join
 from tonemill.session import spread
 
 MAX_STOP_WORDS = 50_000
@@ -53,11 +53,12 @@ def drop_listed_words(
         kept = text.without_stop_words(F.col("words"), listed["word"].drop_null().to_pylist())
         filtered = split.select(id_column, F.array_size("words").alias("n_words"), kept.alias("kept"))
     else:
-        entries = stop_words.select(F.col("word").alias("entry")).distinct()
-        survivors = F.collect_list(F.when(F.col("entry").isNull() & F.col("col").isNotNull(), F.struct("pos", "col")))
+        entries = stop_words.select("word", F.lit(True).alias("is_listed")).distinct()
+        each_word = split.select(id_column, F.posexplode_outer("words")).withColumn("word", F.lower("col"))
+        survives = F.col("is_listed").isNull() & F.col("col").isNotNull()
+        survivors = F.collect_list(F.when(survives, F.struct("pos", "col")))
         filtered = (
-            split.select(id_column, F.posexplode_outer("words"))
-            .join(entries, F.lower("col") == F.col("entry"), "left")
+            salted_join(each_word, entries, "word", "left")
             .groupBy(id_column)
             .agg(F.count("col").cast("int").alias("n_words"), F.sort_array(survivors)["col"].alias("kept"))
         )

@@ -1,7 +1,7 @@
 """Where models go wrong: usable scores seen together with the texts they were given.
 
-Scores are reduced before they meet the corpus wherever the question allows it, and only ids and
-small attributes of the corpus are shuffled. Texts are fetched last, for the few rows that show them.
+Scores are reduced or salted before they meet the corpus, of which only ids and small attributes
+are shuffled. Texts are fetched last, for the few rows that show them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tonemill.functions import text
 from tonemill.functions.scores import CLASS_NAMES, class_name, prediction
 from tonemill.operators.classification import RATIOS, with_decisions, with_ratios
 from tonemill.operators.curves import roc_auc
-from tonemill.operators.joins import broadcast_if_small
+from tonemill.operators.joins import broadcast_if_small, salted_join
 from tonemill.operators.ordering import number_rows, range_cuts
 from tonemill.session import checkpoint, spread
 
@@ -67,19 +67,17 @@ def errors_by_truncation(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Error rates on the texts that ``max_len`` cuts and on those it does not."""
-    per_text = scores.groupBy(*by, columns.id).agg(
-        F.count("*").alias("n_rows"), F.count_if(_is_wrong(threshold)).alias("n_errors")
-    )
     n_tokens = text.token_count(F.col(columns.text), preparation.cleaning)
     lengths = spread(corpus).select(columns.id, n_tokens.alias("n_tokens"))
+    n_rows, n_errors = F.count("*"), F.count_if(_is_wrong(threshold))
     return (
-        per_text.join(lengths, columns.id)
+        salted_join(scores, lengths, columns.id)
         .groupBy(*by, (F.col("n_tokens") > preparation.max_len).alias("is_truncated"))
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_errors").alias("n_errors"),
-            (F.sum("n_errors") / F.sum("n_rows")).alias("error_rate"),
-            (F.sum(F.col("n_tokens") * F.col("n_rows")) / F.sum("n_rows")).alias("mean_words"),
+            n_rows.alias("n_rows"),
+            n_errors.alias("n_errors"),
+            (n_errors / n_rows).alias("error_rate"),
+            F.avg("n_tokens").alias("mean_words"),
         )
     )
 
@@ -92,11 +90,8 @@ def metrics_by_attribute(
     columns: CorpusColumns = CorpusColumns(),
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Metrics of each group per value of a corpus column; scores without a text fall under null.
-
-    Adaptive execution splits the join partition of a text that was scored very often.
-    """
-    described = scores.join(corpus.select(columns.id, attribute), columns.id, "left")
+    """Metrics of each group per value of a corpus column; scores without a text fall under null."""
+    described = salted_join(scores, corpus.select(columns.id, attribute), columns.id, "left")
     areas = roc_auc(described, [*by, attribute], threshold, range_cuts(scores, "probability"))
     return with_ratios(areas).select(*by, attribute, "n_rows", *RATIOS, "roc_auc")
 

@@ -1,4 +1,4 @@
-"""Joins and lookups that broadcast only after checking a size."""
+"""Joins that broadcast only after checking a size, and that spread their heavy keys."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.session import checkpoint
+from tonemill.session import checkpoint, layout_sample, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+_SAMPLES_PER_PARTITION = 128
+
 
 def collect_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
     """The whole table in memory, or ``None`` if it has more than ``max_rows`` rows."""
@@ -24,6 +26,29 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def heavy_keys(rows: DataFrame, key: str) -> list:
+    """The keys that would each fill half a shuffle partition, so at most about two per partition."""
+    sample = layout_sample(rows.select(key), shuffle_partitions(rows) * _SAMPLES_PER_PARTITION)
+    if sample is None:
+        return []
+    frequent = sample.groupBy(key).count().where(F.col("count") > _SAMPLES_PER_PARTITION / 2)
+    return [row[key] for row in frequent.collect()]
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left join to a table with one row per key.
+
+    The rows of a heavy key are dealt over all partitions, each of which gets a copy of its lookup row.
+    """
+    heavy = heavy_keys(rows, key)
+    if not heavy:
+        return rows.join(lookup, key, how)
+    n_salts = F.when(F.col(key).isin(heavy) | F.col(key).isNull(), shuffle_partitions(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 class GroupSummary:
     """One row of figures per group, ready to be attached to the rows of those groups.
 

@@ -9,13 +9,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.session import checkpoint, input_bytes
+from tonemill.session import layout_sample, materialize, shuffle_partitions
 
 MAX_HEAP_ROWS = 100_000
 
 _RANGES_PER_PARTITION = 4
 _SAMPLES_PER_RANGE = 32
-_WORTH_SAMPLING_BYTES = 8 << 20
 # monotonically_increasing_id() keeps the row number in this many low bits, the partition above them.
 _ROW_NUMBER_BITS = 33
 
@@ -30,7 +29,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
         return rows.orderBy(*order).limit(first).withColumn(name, F.row_number().over(Window.orderBy(*order)))
     if first is not None:
         return number_rows(rows, order, name).where(F.col(name) <= first)
-    local = checkpoint(rows.orderBy(*order).withColumn("_local", F.monotonically_increasing_id()))
+    local = materialize(rows.orderBy(*order).withColumn("_local", F.monotonically_increasing_id()))
     local = local.withColumn("_part", F.shiftright("_local", _ROW_NUMBER_BITS))
     sizes = local.groupBy("_part").agg(F.count("*").alias("size"), F.min("_local").alias("first"))
     before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
@@ -44,16 +43,14 @@ def range_cuts(rows: DataFrame, value: str) -> list[float]:
     """Cut a numeric column into a few equally filled ranges per shuffle partition.
 
     The cuts follow the data, so values that crowd together are still spread out. They only decide
-    where work happens: any cuts give the same results. A small table is not worth the two extra
-    passes, and gets even cuts between 0 and 1.
+    where work happens: any cuts give the same results. A small table gets even cuts between 0 and 1.
     """
-    n_ranges = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows)
     shares = [i / n_ranges for i in range(1, n_ranges)]
-    if input_bytes(rows) < _WORTH_SAMPLING_BYTES:
+    sample = layout_sample(rows.select(value), n_ranges * _SAMPLES_PER_RANGE)
+    if sample is None:
         return shares
-    values = rows.select(value)
-    fraction = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(values.count(), 1))
-    return sorted(set(values.sample(fraction, seed=0).approxQuantile(value, shares, 0.25 / n_ranges))) or [0.0]
+    return sorted(set(sample.approxQuantile(value, shares, 0.25 / n_ranges))) or shares
 
 
 def with_range(rows: DataFrame, value: str, cuts: Sequence[float], name: str) -> DataFrame:

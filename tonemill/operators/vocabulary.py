@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tonemill.config import Cleaning, Preparation
 from tonemill.functions.sequences import UNKNOWN_ID, pad
 from tonemill.functions.text import split_tokens, tokenize
-from tonemill.operators.joins import MAX_BROADCAST_ROWS, collect_if_small
+from tonemill.operators.joins import MAX_BROADCAST_ROWS, collect_if_small, salted_join
 from tonemill.operators.word_counts import count_words, top_words
-from tonemill.session import checkpoint, spread
+from tonemill.session import checkpoint, materialize, spread
 from tonemill.sources import files
 from tonemill.sources.tables import require_columns
 from tonemill.sources.versions import Versions
@@ -125,15 +125,13 @@ class Vocabulary:
         return self.entries.sparkSession.sparkContext.broadcast(columns)
 
     def _look_up_by_join(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        """Frequent words skew this join; adaptive execution splits their partitions."""
-        keyed = checkpoint(rows.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens}))
-        in_order = F.sort_array(F.collect_list(F.struct("pos", "token_id")))["token_id"]
+        keyed = materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens}))
+        words = keyed.select("_row", F.posexplode(split_tokens(F.col("_tokens"))).alias("pos", "word"))
         ids = (
-            keyed.select("_row", F.posexplode(split_tokens(F.col("_tokens"))).alias("pos", "word"))
-            .join(self.entries, "word", "left")
+            salted_join(words, self.entries, "word", "left")
             .fillna({"token_id": UNKNOWN_ID})
             .groupBy("_row")
-            .agg(in_order.alias("ids"))
+            .agg(F.sort_array(F.collect_list(F.struct("pos", "token_id")))["token_id"].alias("ids"))
         )
         no_ids = F.array().cast("array<int>")
         return keyed.join(ids, "_row", "left").select(*rows.columns, F.coalesce("ids", no_ids).alias("ids"))

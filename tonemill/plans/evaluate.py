@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonemill.config import DEFAULT_THRESHOLD
 from tonemill.operators import classification, curves, thresholds
 from tonemill.operators.score_distributions import ScoreDistributions
-from tonemill.session import checkpoint, run_together
+from tonemill.session import checkpoint, materialize, run_together
 from tonemill.sources.keyed import KeyedTables
 from tonemill.sources.tables import require_columns
 
@@ -21,12 +21,15 @@ def report_tables(spark: SparkSession, path: str) -> KeyedTables:
 
 
 def evaluate_scores(scores: DataFrame, path: str, threshold: float = DEFAULT_THRESHOLD) -> KeyedTables:
-    """Write every report for the runs in ``scores``, leaving those of other runs as they are."""
+    """Write every report for the runs in ``scores``, leaving those of other runs as they are.
+
+    The scores are read several times, so store them first if they are costly to compute.
+    """
     require_columns(scores, [*RUN_AND_SPLIT, "label", "probability"], "score table")
     spark, by, good = scores.sparkSession, RUN_AND_SPLIT, classification.usable(scores)
 
     def rank_scores() -> tuple[DataFrame, DataFrame]:
-        ranked = checkpoint(curves.operating_points(good, by))
+        ranked = materialize(curves.operating_points(good, by))
         return ranked, checkpoint(curves.all_metrics(ranked, by, threshold))
 
     def search_grid() -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.config import CorpusColumns
-from tonemill.session import cached, new_folder, spread
+from tonemill.operators.ordering import number_rows
+from tonemill.session import cached, materialize, spread
 from tonemill.sources import files
 from tonemill.sources.corpus_csv import read_csv
 from tonemill.sources.keyed import KeyedTables
 from tonemill.sources.tables import require_columns
 from tonemill.sources.uploads import accepted_records, file_verdicts, parse_uploads, rejections
+from tonemill.sources.versions import Versions
 
 
 def upload_tables(spark: SparkSession, path: str) -> KeyedTables:
@@ -29,19 +31,18 @@ def ingest_uploads(uploads: DataFrame, path: str, columns: CorpusColumns = Corpu
 
 
 def load_corpus(spark: SparkSession, path: str | None, columns: CorpusColumns = CorpusColumns()) -> DataFrame:
-    """Read a corpus from headed CSV, if the path ends in ``csv`` or ``csv.gz``, or else from Parquet.
+    """Read a corpus from ingested uploads, from headed CSV (a path ending in ``csv`` or ``csv.gz``) or from Parquet.
 
     A CSV file cannot be read in parallel, and row numbers are only stable once written down. So a
     CSV corpus, or one without an id column, is first copied to Parquet, numbered in reading order.
     """
     path = files.require(spark, path, "corpus")
     is_csv = path.rstrip("/").lower().endswith(("csv", "csv.gz"))
-    corpus = read_csv(spark, path) if is_csv else spark.read.parquet(path)
+    if not is_csv and Versions(spark, path).latest():
+        corpus = number_rows(upload_tables(spark, path).read("corpus"), ["file_id", "record_no"], columns.id)
+    else:
+        corpus = read_csv(spark, path) if is_csv else spark.read.parquet(path)
     require_columns(corpus, [columns.text, columns.label], f"corpus at {path}")
-    has_ids = columns.id in corpus.columns
-    if has_ids and not is_csv:
-        return corpus
-    ids = F.col(columns.id).cast("long") if has_ids else F.monotonically_increasing_id()
-    corpus, copy = corpus.withColumn(columns.id, ids), new_folder(spark, "corpus")
-    corpus.write.parquet(copy)
-    return spark.read.schema(corpus.schema).parquet(copy)
+    if columns.id not in corpus.columns:
+        return materialize(corpus.withColumn(columns.id, F.monotonically_increasing_id()))
+    return materialize(corpus.withColumn(columns.id, F.col(columns.id).cast("long"))) if is_csv else corpus

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -21,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Below this, an input often has fewer files or row groups than there are cores.
 _AMPLE_BYTES_PER_CORE = 8 << 20
+_WORTH_SAMPLING_BYTES = 4 << 20
 _CONCURRENT_JOBS = 8
 
 
@@ -58,6 +59,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: slower to start, and much faster for large or wide tables."""
+    folder = new_folder(rows.sparkSession, "intermediate")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lost partitions are recomputed."""
@@ -69,12 +77,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             rows.unpersist()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything a table is computed from, as Spark knows it without running a job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def layout_sample(rows: DataFrame, size: int) -> DataFrame | None:
+    """About ``size`` random rows from which to plan how work is divided, which never changes a result.
+
+    A small input is not worth the two extra passes, and gives ``None``.
+    """
+    if input_bytes(rows) < _WORTH_SAMPLING_BYTES:
+        return None
+    return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 

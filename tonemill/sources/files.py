@@ -30,12 +30,10 @@ def require(spark: SparkSession, path: str | None, what: str) -> str:
     return path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly inside a folder that match a pattern; none if the folder does not exist."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

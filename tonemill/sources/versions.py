@@ -7,7 +7,6 @@ stops halfway changes nothing. No file is ever deleted or rewritten.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,8 +31,8 @@ class Versions:
     path: str
 
     def _numbers(self) -> list[int]:
-        matches = (re.fullmatch(r"version=(\d+)", name) for name in files.list_names(self.spark, self.path))
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
+        suffixes = (name.removeprefix("version=") for name in files.list_names(self.spark, self.path, "version=*"))
+        return sorted((int(suffix) for suffix in suffixes if suffix.isdecimal()), reverse=True)
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/version={number}"

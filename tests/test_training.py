@@ -1,5 +1,6 @@
 import random
 from dataclasses import astuple, replace
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -63,7 +64,7 @@ def test_every_deep_network_learns_the_telling_word(spark, dataset):
             network, _ = train_epoch(network, blocks, training, epoch)
         return brute_force.roc_auc(*held_out(network, dataset))
 
-    areas = run_together(spark, [lambda name=name: area_after_training(name) for name in DEEP_NETWORKS])
+    areas = run_together(spark, [partial(area_after_training, name) for name in DEEP_NETWORKS])
     assert min(areas) > 0.8, dict(zip(DEEP_NETWORKS, areas))
 
 
@@ -191,3 +192,25 @@ def test_phrase_features_ignore_position_and_padding_but_not_order(spark):
     assert list(features(FeatureSpace(4, widths=(1,), counted=True))[2]) == approx([0, 0, 1 + np.log(2), 1])
     pooled = features(FeatureSpace(4, stretches=2, dimensions=1), np.array([[9.0], [9.0], [1.0], [5.0]]))
     assert [list(vector) for vector in pooled[2:]] == [approx([2**0.5, 5]), [0, 0]]
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [(i, 1, None, "positive" if i % 2 else None) for i in range(12)],
+        [(i, 1, "one class", "neutral") for i in range(3)],
+    ],
+    ids=["wordless", "one class"],
+)
+def test_degenerate_corpora_still_give_probabilities(spark, rows, tmp_path):
+    training = Training(embedding_dim=4, epochs=1, network_scale=0.1)
+    prepared = prepare_dataset(frame(spark, "reviews", rows), f"{tmp_path}/dataset", replace(SMALL, max_len=2))
+    embedded = prepared.with_vectors(training)
+
+    def probabilities(name):
+        model = train_model(embedded, name, f"{tmp_path}/{name}", training)
+        return [row.probability for row in model.classifier.score(embedded.rows).collect()]
+
+    names = ["naive_bayes", "bag_of_words", "sequence", "ensemble", LOGISTIC, "cnn_lstm"]
+    for scores in run_together(spark, [partial(probabilities, name) for name in names]):
+        assert len(scores) == len(rows) and all(0 <= score <= 1 for score in scores)

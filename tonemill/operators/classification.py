@@ -68,14 +68,15 @@ def confusion_counts(scores: DataFrame, by: Sequence[str], threshold: float = DE
 
 def ratios(positive_class: int = 1) -> dict[str, Column]:
     """``RATIOS`` over the columns ``tp, fp, fn, tn``. A zero denominator gives 0."""
-    tp, fp, fn, tn = map(F.col, CELLS if positive_class == 1 else reversed(CELLS))
-    return {
-        "accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn),
-        "precision": ratio_or_zero(tp, tp + fp),
-        "recall": ratio_or_zero(tp, tp + fn),
-        "f1_score": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-        "specificity": ratio_or_zero(tn, tn + fp),
+    tp, fp, fn, tn = CELLS if positive_class == 1 else reversed(CELLS)
+    fractions = {
+        "accuracy": (f"{tp} + {tn}", f"{tp} + {fp} + {fn} + {tn}"),
+        "precision": (tp, f"{tp} + {fp}"),
+        "recall": (tp, f"{tp} + {fn}"),
+        "f1_score": (f"2 * {tp}", f"2 * {tp} + {fp} + {fn}"),
+        "specificity": (tn, f"{tn} + {fp}"),
     }
+    return {name: F.expr(f"coalesce(try_divide({top}, {bottom}), 0D)") for name, (top, bottom) in fractions.items()}
 
 
 def class_sizes() -> tuple[Column, Column]:

@@ -9,7 +9,7 @@ from tonemill.queries import cleaning, embeddings, evaluation, preparation, prof
 @pytest.fixture
 def plan_of(spark, small_dir, monkeypatch, capsys):
     """Plans as they are for inputs that fill the cluster by themselves."""
-    monkeypatch.setattr(session, "_AMPLE_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(session, "_LARGEST_SPLIT_BYTES", 0)
 
     def explain(query):
         query(spark, small_dir).explain("formatted")

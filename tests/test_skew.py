@@ -2,11 +2,14 @@
 
 import statistics
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, frame, rows_of
+from tonemill import session
 from tonemill.operators.joins import GroupSummary, broadcast_if_small, collect_if_small, heavy_keys, salted_join
 from tonemill.operators.ordering import exact_median, number_rows, range_cuts, running_totals, with_range
 
@@ -60,6 +63,16 @@ def test_salting_a_heavy_key_changes_no_row(spark, how):
     assert_same_table(salted_join(rows, lookup, "key", how), rows.join(lookup, "key", how))
 
 
+def test_only_inputs_with_too_few_row_groups_are_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_SMALLEST_SPLIT_BYTES", 0)
+    cores = spark.sparkContext.defaultParallelism
+    for n_groups in (1, cores):
+        path = tmp_path / f"{n_groups} groups.parquet"
+        pq.write_table(pa.table({"id": range(n_groups)}), path, row_group_size=1)
+        rows = spark.read.parquet(str(path))
+        assert (session.spread(rows) is rows) == (n_groups == cores)
+
+
 def test_size_checks(spark):
     rows = spark.range(10)
     assert collect_if_small(rows, 10).num_rows == 10

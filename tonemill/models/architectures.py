@@ -65,7 +65,8 @@ class Architecture:
 
     @property
     def learning_rate(self) -> float:
-        return 0.02 if self.name == LOGISTIC else 0.001
+        """Higher than is usual for Adam: parallel tasks take fewer steps each, and averaging damps their noise."""
+        return 0.02 if self.name == LOGISTIC else 0.003
 
     def layers(self) -> Layer:
         if self.name == LOGISTIC:

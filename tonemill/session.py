@@ -13,14 +13,16 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tonemill.sources import files
+
 T = TypeVar("T")
 
 _log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Below this, an input often has fewer files or row groups than there are cores.
-_AMPLE_BYTES_PER_CORE = 8 << 20
+# By default Spark cuts files into splits between these sizes, and only at Parquet row groups.
+_SMALLEST_SPLIT_BYTES, _LARGEST_SPLIT_BYTES = 4 << 20, 128 << 20
 _WORTH_SAMPLING_BYTES = 4 << 20
 _CONCURRENT_JOBS = 8
 
@@ -97,15 +99,22 @@ def layout_sample(rows: DataFrame, size: int) -> DataFrame | None:
     return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
 
 
+def _has_a_split_per_core(rows: DataFrame, cores: int) -> bool:
+    bytes_per_core = input_bytes(rows) / cores
+    if bytes_per_core >= _LARGEST_SPLIT_BYTES:
+        return True
+    if bytes_per_core < _SMALLEST_SPLIT_BYTES:
+        return False
+    return sum(files.count_row_groups(rows.sparkSession, path) for path in rows.inputFiles()[:cores]) >= cores
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+    """Deal a small or unsplittable input out to all cores ahead of costly per-row work.
 
     Inputs that fill the cluster with file splits, and streams, are returned without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_bytes(rows) >= cores * _AMPLE_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores)
+    return rows if rows.isStreaming or _has_a_split_per_core(rows, cores) else rows.repartition(cores)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -36,14 +38,21 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """How many tasks can share a Parquet file, from its footer. Any other file counts as one."""
+    if not uri.endswith(".parquet"):
+        return 1
+    parquet, location = spark._jvm.org.apache.parquet.hadoop, _locate(spark, unquote(uri))[1]
+    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return len(reader.getRowGroups())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. It is an error if the file exists."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
@@ -52,11 +61,8 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def write_small_table(spark: SparkSession, folder: str, table: pa.Table) -> None:

@@ -1,5 +1,7 @@
 """Each query that SQL can state, on the sample tables, on tables of edge cases and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import awkward
@@ -98,6 +100,16 @@ def data_dir(request, spark, small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Starts the selected queries ahead of their tests: on tables this small, one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.parent is request.node]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir), run_sql(STATED[query], data_dir))
+def test_query_matches_its_sql(results, data_dir, query):
+    assert_same_table(results[query].result(), run_sql(STATED[query], data_dir))

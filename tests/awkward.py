@@ -15,7 +15,7 @@ TEXTS = [
     "a<b\nc>d and a<b\rc>d <unclosed",
     "Awwww see HTTP://films.example/x or www now http",
     "mail someone@mail.example, @you me@ a@httpx",
-    "İyi ΟΔΟΣ Σ “ÉTÉ” a\xa0b\x1cc　d ٣ x² 😀😀ing 😀😀😀ing",
+    "İyi ΟΔΟΣ Σ “ÉTÉ” a\xa0b\x1cc\u3000d ٣ x² 😀😀ing 😀😀😀ing",
     "The the, THE don't well-made kindness attention actions class really used",
     'quotes " and "" and \\ , commas\r\nand lines\r',
     "x" * 5_000 + "@" + " " + "<" * 2_000,

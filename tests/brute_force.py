@@ -50,7 +50,7 @@ def sequence(text, ids, max_len):
 
 def csv_records(text):
     """The records of a file, character by character; None if it ends inside quotes."""
-    text, records, at = text.removeprefix("﻿"), [], 0
+    text, records, at = text.removeprefix("\ufeff"), [], 0
 
     def line_end():
         return next((len(end) for end in ("\r\n", "\n") if text.startswith(end, at)), 0)

@@ -24,8 +24,8 @@ def expected_records(texts):
 
 
 def test_parsing_matches_brute_force_on_random_files(spark):
-    headers = ["review,sentiment\n", '﻿\r\n"sentiment",x,review,review\r\n', "review\n", "review,sentiment", ""]
-    fragments = [*'"",,\n\r a\\😀﻿', '""', "\r\n", "NA", '"x"', "null"]
+    headers = ["review,sentiment\n", '\ufeff\r\n"sentiment",x,review,review\r\n', "review\n", "review,sentiment", ""]
+    fragments = [*'"",,\n\r a\\😀\ufeff', '""', "\r\n", "NA", '"x"', "null"]
     draw = random.Random(1)
     texts = {i: draw.choice(headers) + "".join(draw.choices(fragments, k=draw.randrange(16))) for i in range(6_000)}
     parsed = parse_uploads(uploads(spark, texts))
@@ -70,7 +70,7 @@ def test_ingest_quarantines_with_reasons_and_adds_nothing_twice(spark, tmp_path)
 
 
 def test_raw_files_are_read_as_uploads(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('﻿review,sentiment\r\n"é\r\nb",positive\r\n'.encode())
+    (tmp_path / "a.csv").write_bytes('\ufeffreview,sentiment\r\n"é\r\nb",positive\r\n'.encode())
     records = accepted_records(parse_uploads(read_upload_files(spark, str(tmp_path))))
     assert rows_of(records, "file_name", "review") == [("a.csv", "é\r\nb")]
 
@@ -84,7 +84,7 @@ def test_readers_fail_clearly_without_an_input(spark, tmp_path, reader):
 
 
 def test_export_round_trip_leaves_awkward_texts_unchanged(spark, tmp_path):
-    fragments = [*'"",\n\r \t\\#a😀\x00﻿\x85', "\r\n", '""', "NA", "None"]
+    fragments = [*'"",\n\r \t\\#a😀\x00\ufeff\x85', "\r\n", '""', "NA", "None"]
     draw = random.Random(2)
 
     def value():

@@ -31,7 +31,7 @@ def test_default_cleaning(spark):
         "mail a@b.example, @you me@": "mail you me",
         "well-made, don't": "wellmade dont",
         "a\xa0b\x1cc ٣ 𝟗 x²": "a b c x²",
-        "It’s “ÉTÉ” İ ΟΔΟΣ": "it’s “été” i̇ οδος",
+        "It’s “ÉTÉ” İ ΟΔΟΣ": "it’s “été” i\u0307 οδος",
         "$1 \\1 123 !!!": "",
         None: "",
     }
@@ -39,7 +39,7 @@ def test_default_cleaning(spark):
 
 
 def test_cleaning_matches_brute_force_on_random_fragments(spark):
-    fragments = [*"<<>>\n\r  @@&;'.-$\\aBw1٣Σİ😀\xa0\x1f ​\x00", "http", "www", "WWW", "&amp;", "lt;", "&nbsp;"]
+    fragments = [*"<<>>\n\r  @@&;'.-$\\aBw1٣Σİ😀\xa0\x1f \u200b\x00", "http", "www", "WWW", "&amp;", "lt;", "&nbsp;"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(fragments, k=draw.randrange(25))) for _ in range(5_000)]
     assert apply(spark, text.clean_html, texts) == [brute_force.without_html(t) for t in texts]

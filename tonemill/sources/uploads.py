@@ -54,7 +54,7 @@ def parse_uploads(uploads: DataFrame, columns: CorpusColumns = CorpusColumns())
     on the whole file; a rejected file has no other rows.
     """
     body = F.col("csv_text")
-    body = F.when(body.startswith("﻿"), F.substr(body, F.lit(2))).otherwise(body)
+    body = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
     records = F.col("records")
     header = F.transform(_raw_fields(F.get(records, 0)), _unquote)
     judged = (

@@ -37,7 +37,7 @@ def embedding_matrix(token_vectors: DataFrame, n_ids: int, dimensions: int) -> n
     require_model_size(n_ids * dimensions, "embedding matrix")
     checked = F.when(F.array_size("vector") == dimensions, F.col("vector")).alias("vector")
     wanted = token_vectors.where(F.col("token_id").between(0, n_ids - 1))
-    table = collect_if_small(wanted.select("token_id", checked), n_ids)
+    table = collect_if_small(wanted.select("token_id", checked), n_ids, 16 * MAX_MODEL_VALUES)
     if table is None or len(table["token_id"].unique()) < table.num_rows:
         raise ValueError("A token id has more than one vector")
     if table["vector"].null_count:

@@ -7,23 +7,45 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tonemill.session import checkpoint, layout_sample, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 _SAMPLES_PER_PARTITION = 128
+_SLOT_BYTES = 8
 
 
-def collect_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
-    """The whole table in memory, or ``None`` if it has more than ``max_rows`` rows."""
-    head = table.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows else None
+def _size(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in a row."""
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _size(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum((_size(value[field.name], field.dataType) for field in kind), content)
+    return F.coalesce(content, F.lit(0)).cast("long") + _SLOT_BYTES
+
+
+def is_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a stored table is within both limits, so that every machine can hold a copy."""
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(_size(F.struct("*"), table.schema))).first()
+    return n_rows <= max_rows and (n_bytes or 0) <= max_bytes
+
+
+def collect_if_small(
+    table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> pa.Table | None:
+    """A stored table in memory, or ``None`` if it has too many rows or bytes."""
+    return table.toArrow() if is_small(table, max_rows, max_bytes) else None
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it is small; otherwise leave it to a shuffle join."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+    """Mark a stored table for broadcast if it is small; otherwise leave it to a shuffle join."""
+    return F.broadcast(table) if is_small(table, max_rows) else table
 
 
 def heavy_keys(rows: DataFrame, key: str) -> list:
@@ -35,18 +57,21 @@ def heavy_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in frequent.collect()]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join to a table with one row per key.
 
     The rows of a heavy key are dealt over all partitions, each of which gets a copy of its lookup row.
     """
-    heavy = heavy_keys(rows, key)
+    keys = [on] if isinstance(on, str) else list(on)
+    heavy = heavy_keys(rows.select(F.xxhash64(*keys).alias("key")), "key")
     if not heavy:
-        return rows.join(lookup, key, how)
-    n_salts = F.when(F.col(key).isin(heavy) | F.col(key).isNull(), shuffle_partitions(rows)).otherwise(1)
+        return rows.join(lookup, keys, how)
+    n_salts = F.when(F.xxhash64(*keys).isin(heavy), shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    # Equal numbers of different widths hash differently, so the lookup's keys take the types of the rows'.
+    alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 class GroupSummary:

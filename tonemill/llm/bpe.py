@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -17,15 +18,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tonemill.llm.merges import MergeTransducer, TextAssembler
-from tonemill.llm.words import even_cuts, text_slices
+from tonemill.llm.words import WHITESPACE, even_cuts, joined_bytes, text_slices
 from tonemill.operators.batches import chunks
 
-# A run of white space and the word after it. Python also takes U+001C to U+001F for white space; tokenizers do not.
-_SEGMENT = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s++")
-_SEGMENT_END = re.compile(r"[\S\x1c-\x1f](?=[^\S\x1c-\x1f])")
-_PROBE = "It's 12 o'clock.\n\n  Caf\u00e9!\r\n\tx ,\n"
-_STRETCH_CHARS = 1 << 16
+_PROBE = "It's 12 o'clock.\n\n  Caf\u00e9 au lait!\r\n\tx, y,z ,\n"
+# In UTF-8, all white space outside ASCII has one of these as its last byte but one.
+_WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
 _REMEMBERED = 1 << 18
+_LONGEST_REMEMBERED = 64
 _DECODE_STEP = 1 << 12
 
 
@@ -35,17 +35,37 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
 
 
+def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut where no word can reach across, and the number of segments before each text and after the last.
+
+    That is before a run of white space, and between an ASCII letter and the punctuation that ends a clause.
+    """
+    raw, offsets = joined_bytes(texts)
+
+    def among(wanted: bytes) -> np.ndarray:
+        return np.frombuffer(raw.translate(bytes(byte in wanted for byte in range(256))), bool)
+
+    is_space, is_cut = among(WHITESPACE.encode()), np.zeros(len(raw) + 1, bool)
+    is_cut[2:-1] = is_space[2:] & ~is_space[1:-1] & ~among(_WIDE_SPACE_BYTES)[:-2]
+    is_cut[1:-1] |= among(b".,;:!?")[1:] & among(string.ascii_letters.encode())[:-1]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
+    return segments, np.searchsorted(cuts, offsets)
+
+
 class _Memo(dict):
-    """Remembers a function's results, and forgets them all whenever it is full."""
+    """Remembers a function's results. One that goes unused while the memo fills twice is forgotten."""
 
     def __init__(self, function: Callable[[str], bytes]):
-        self._function = function
+        self._function, self._earlier = function, {}
 
     def __missing__(self, key: str) -> bytes:
+        value = self._earlier.get(key) or self._function(key)
         if len(self) >= _REMEMBERED:
+            self._earlier = self.copy()
             self.clear()
-        value = self._function(key)
-        if len(key) <= 64:
+        if len(key) <= _LONGEST_REMEMBERED:
             self[key] = value
         return value
 
@@ -75,6 +95,11 @@ def load_tables(path: str) -> dict:
     specials = {token["content"]: token["id"] for token in saved["added_tokens"]}
     verbatim = {number: token.encode() for token, number in (ids | specials).items()}
     readable = verbatim | {number: plain(token) for token, number in ids.items() if token not in specials}
+
+    def spelled(tokens: dict[int, bytes], separator: bytes) -> tuple[pa.Array, bytes]:
+        listed = [separator + tokens[number] if number in tokens else b"" for number in range(max(tokens) + 1)]
+        return pa.array(listed, pa.large_binary()), separator
+
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
     tables = {
         "transducer": vars(MergeTransducer.compile([(ids[a], ids[b], ids[a + b]) for a, b in pairs])),
@@ -83,18 +108,19 @@ def load_tables(path: str) -> dict:
         "specials": specials,
         "normalizer": front.normalizer,
         "pre_tokenizer": front.pre_tokenizer,
-        "readable": (readable, b""),
+        "readable": spelled(readable, b""),
         # A file without a decoder asks for the tokens' own spellings with spaces between them.
-        "declared": (readable, b"") if saved["decoder"] else (verbatim, b" "),
+        "declared": spelled(readable, b"") if saved["decoder"] else spelled(verbatim, b" "),
     }
-    encoder = Encoder(tables)
-    if encoder.words(_PROBE) != [word for segment in _SEGMENT.findall(_PROBE) for word in encoder.words(segment)]:
-        raise ValueError(f"{path} cannot be streamed: its words depend on what lies across white space")
+    words, probed = Encoder(tables).words, _segments(pa.array([_PROBE]))[0].to_pylist()
+    cuts_specials = len(_segments(pa.array(list(specials), pa.string()))[0]) > len(specials)
+    if cuts_specials or words(_PROBE) != [word for segment in probed for word in words(segment)]:
+        raise ValueError(f"{path} cannot be streamed: its words reach across white space or punctuation")
     return tables
 
 
 class Encoder:
-    """Encodes a text stretch by stretch. Words seen lately are remembered, in memos of bounded size."""
+    """Sends each word through the transducer. Segments and words seen lately are remembered, in bounded memos."""
 
     def __init__(self, tables: dict):
         self._transduce = MergeTransducer(**tables["transducer"]).transduce
@@ -102,38 +128,25 @@ class Encoder:
         self._normalize = tables["normalizer"].normalize_str if tables["normalizer"] is not None else str
         self._pre_tokenize = tables["pre_tokenizer"].pre_tokenize_str
         longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._segment_ids, self._word_ids = _Memo(self._encode_segment), _Memo(self._encode_word)
 
     def words(self, text: str) -> list[str]:
         return [word for word, _ in self._pre_tokenize(self._normalize(text))]
 
-    def stream(self, text: str) -> Iterator[bytes]:
-        """The text's token ids as 32-bit integers, a stretch at a time."""
-        start = 0
-        for special in self._special.finditer(text):
-            yield from self._stream_ordinary(text, start, special.start())
-            yield array("i", [self._specials[special[0]]]).tobytes()
-            start = special.end()
-        yield from self._stream_ordinary(text, start, len(text))
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [b"".join(self.stream(text)) for text in texts.to_pylist()]
-        bounds = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))
-
-    def forget(self) -> None:
-        self._segment_ids.clear()
-        self._word_ids.clear()
-
-    def _stream_ordinary(self, text: str, start: int, end: int) -> Iterator[bytes]:
-        while start < end:
-            edge = _SEGMENT_END.search(text, start + _STRETCH_CHARS, end)
-            stop = edge.end() if edge else end
-            yield b"".join(map(self._segment_ids.__getitem__, _SEGMENT.findall(text, start, stop)))
-            start = stop
+        segments, bounds = _segments(texts)
+        seen = segments.dictionary_encode()
+        encoded = map(self._segment_ids.__getitem__, seen.dictionary.to_numpy(zero_copy_only=False))
+        ids, ends = joined_bytes(pa.array(list(encoded), pa.large_binary()).take(seen.indices))
+        return pa.ListArray.from_arrays((ends[bounds] // 4).astype(np.int32), np.frombuffer(ids, np.int32))
 
     def _encode_segment(self, segment: str) -> bytes:
+        """Token ids as 32-bit integers."""
+        if segment in self._specials:
+            return array("i", [self._specials[segment]]).tobytes()
+        if self._special.search(segment):
+            return b"".join(map(self._encode_segment, self._special.split(segment)))
         return b"".join(map(self._word_ids.__getitem__, self.words(segment)))
 
     def _encode_word(self, word: str) -> bytes:
@@ -144,7 +157,7 @@ class Encoder:
 def decode_lists(assembler: TextAssembler, lists: pa.ListArray) -> Iterator[str]:
     for row in lists:
         ids = row.values.drop_null().to_numpy() if row.is_valid else ()
-        yield "".join(assembler.feed(some.tolist()) for some in chunks(ids, _DECODE_STEP)) + assembler.finish()
+        yield "".join(map(assembler.feed, chunks(ids, _DECODE_STEP))) + assembler.finish()
 
 
 class BpeCodec:
@@ -162,9 +175,9 @@ class BpeCodec:
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(self._tables.value)
-            yield from map(encoder.encode, text_slices(batches))
-            encoder.forget()
+            # Kept beside the broadcast tables, the encoder's memos serve all tasks of a worker.
+            tables = self._tables.value
+            return map(tables.setdefault("encoder", Encoder(tables)).encode, text_slices(batches))
 
         return token_ids(text)
 

@@ -8,6 +8,11 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice, repeat
 
+import numpy as np
+import pyarrow as pa
+
+from tonemill.llm.words import joined_bytes
+
 _NEVER = sys.maxsize
 
 
@@ -79,18 +84,21 @@ class TextAssembler:
 
     A token may end inside a character. The state is that character's bytes so far, at most three, and
     whether a token has been seen. Bytes that can never form a character become U+FFFD.
+
+    ``spellings`` has the bytes of each id, led by the ``separator``, which the first token then loses.
     """
 
-    def __init__(self, spellings: Mapping[int, bytes], separator: bytes = b""):
+    def __init__(self, spellings: pa.Array, separator: bytes = b""):
         self._spellings, self._separator = spellings, separator
         self._unfinished, self._started = b"", False
 
-    def feed(self, tokens: Iterable[int]) -> str:
+    def feed(self, tokens: Sequence[int] | np.ndarray) -> str:
         """The characters that these tokens complete. Unknown ids are skipped."""
-        pieces = list(filter(None, map(self._spellings.get, tokens)))
-        if not pieces:
+        ids = np.asarray(tokens, np.int64)
+        spelled, _ = joined_bytes(self._spellings.take(ids[(ids >= 0) & (ids < len(self._spellings))]))
+        if not spelled:
             return ""
-        data = self._unfinished + self._separator * self._started + self._separator.join(pieces)
+        data = self._unfinished + spelled if self._started else spelled.removeprefix(self._separator)
         text, used = codecs.utf_8_decode(data, "replace", False)
         self._unfinished, self._started = data[used:], True
         return text

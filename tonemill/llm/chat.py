@@ -114,7 +114,7 @@ def format_conversations(
     A conversation is one row unless it is huge. Then it goes on, between two turns, in further rows
     ordered by ``section`` and ``part``, which together have the same tokens as the whole would.
 
-    Turns are ordered by ``turn``, null last, and then by role and text; repeated rows all stay. A null
+    Turns are ordered by ``turn``, null first, and then by role and text; repeated rows all stay. A null
     role or text is empty, rows without a ``conv_id`` form one conversation, other columns are ignored.
     """
     require_columns(turns, ["conv_id", "turn", "role", "text"], "table of conversations")
@@ -129,12 +129,12 @@ def format_conversations(
             for number, part in enumerate(_parts(members, max_part_chars)):
                 yield {"conv_id": conv_id, "section": section, "part": number, **_render(part, tokenizer, learn_end)}
 
-    section = F.floor(F.col("turn") / turns_per_section).alias("section")
+    section = F.floor(F.greatest("turn", F.lit(0)) / turns_per_section).alias("section")
     ordered = (
         turns.select("conv_id", section, "turn", "role", "text")
         .fillna("", ["role", "text"])
         .repartition(shuffle_partitions(turns), "conv_id", "section")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", "turn", "role", "text")
     )
     escaped = ordered.select(
         "conv_id",
@@ -202,7 +202,7 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
     )
     return (
         read_back.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+        .sortWithinPartitions("conv_id", "section", "part")
         .withColumn("loss_chars", F.length("learned"))
         .mapInArrow(lambda batches: _batches(digests(batches), arrow_schema), schema)
     )

@@ -36,7 +36,7 @@ _N_KINDS = len(_CHARACTER_KINDS) + 1
 _N_SIGNALS = _N_KINDS + 5
 
 _KNOT_SHARES = (0.0, 0.02, 0.1, 0.5, 0.9, 0.98, 1.0)
-_STEPS, _RATE, _PENALTY = 400, 0.5, 0.01
+_STEPS, _RATE, _PENALTY = 400, 0.2, 0.01
 _PRIOR_CONFIDENCE = 0.1
 
 
@@ -103,19 +103,18 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def risk_gradient(weights: np.ndarray, trusted: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The direction to descend for the non-negative risk under the logistic loss.
+    """The direction to descend for the non-negative risk under the sigmoid loss.
 
     The risk on bad documents is estimated as that on all unlabelled ones less the good ones' part.
     A true risk cannot be negative; once the estimate is, the model has begun to memorise the trusted
     rows, and the step undoes that instead of going further.
     """
-    on_trusted, on_unlabelled = trusted @ weights, unlabelled @ weights
-    bad_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_trusted).mean()
-    accepted = sigmoid(on_trusted)
-    bad_slope = sigmoid(on_unlabelled) @ unlabelled / len(unlabelled) - prior * accepted @ trusted / len(trusted)
-    if bad_risk < 0:
+    on_trusted, on_unlabelled = sigmoid(trusted @ weights), sigmoid(unlabelled @ weights)
+    trusted_slope = prior * (on_trusted * (1 - on_trusted)) @ trusted / len(trusted)
+    bad_slope = (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled) - trusted_slope
+    if on_unlabelled.mean() < prior * on_trusted.mean():
         return -bad_slope
-    return bad_slope - prior * (1 - accepted) @ trusted / len(trusted)
+    return bad_slope - trusted_slope
 
 
 @dataclass(frozen=True, eq=False)
@@ -155,14 +154,12 @@ class QualityModel:
         knots = np.quantile(unlabelled, _KNOT_SHARES, axis=0)
         good, mixed = _design(trusted, knots), _design(unlabelled, knots)
         prior = prior or estimate_prior(good, mixed)
-        start = np.zeros(good.shape[1])
-        start[0] = np.log(prior / (1 - prior))
         shrinkage = _PENALTY / np.sqrt(len(good))
 
         def gradient(weights: np.ndarray, _: int) -> np.ndarray:
-            return risk_gradient(weights, good, mixed, prior) + shrinkage * (weights - start)
+            return risk_gradient(weights, good, mixed, prior) + shrinkage * weights
 
-        return cls(prior, knots, descend(gradient, start, _STEPS, _RATE))
+        return cls(prior, knots, descend(gradient, np.zeros(good.shape[1]), _STEPS, _RATE))
 
     def score_signals(self, signals: np.ndarray) -> np.ndarray:
         return sigmoid((_design(signals, self.knots) * self.weights).sum(axis=1))

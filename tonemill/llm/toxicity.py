@@ -27,9 +27,9 @@ _MIN_EVIDENCE = 0.05
 
 
 def _word_features(distinct: pa.Array) -> pa.Array:
-    """Each word, closed by a space, and then each kind of prefix of all those words."""
+    """Each kind of prefix of all the words, shortest first, and then the whole words. A space marks a word's end."""
     closed = pc.binary_join_element_wise(distinct.cast(pa.string()), "", " ")
-    return pa.concat_arrays([closed, *(pc.utf8_slice_codeunits(closed, 0, length) for length in _PREFIX_LENGTHS)])
+    return pa.concat_arrays([*(pc.utf8_slice_codeunits(closed, 0, length) for length in _PREFIX_LENGTHS), closed])
 
 
 def _by_kind(values: pa.Array) -> np.ndarray:
@@ -123,11 +123,15 @@ class ToxicityTagger:
 
     @classmethod
     def fit_words(cls, words: Words, labels: np.ndarray, is_toxic: np.ndarray) -> ToxicityTagger:
-        """Maximise the conditional likelihood of the word ``labels``, then calibrate on the texts' labels."""
+        """Maximise the conditional likelihood of the word ``labels``, then calibrate on the texts' labels.
+
+        Now and then a word's longer features are hidden, so that its stem alone will do for an unseen form.
+        """
         features = pc.unique(_word_features(words.distinct.take(sorted_distinct(words.codes[labels]))))
         slots = _by_kind(pc.index_in(_word_features(words.distinct), features).fill_null(len(features)))
         is_first, bounds = positions_within(words.counts) == 0, np.append(0, np.cumsum(words.counts))
-        shuffled = np.random.default_rng(0).permutation(len(words.counts))
+        random = np.random.default_rng(0)
+        shuffled = random.permutation(len(words.counts))
         batches = [shuffled[rows] for rows in even_cuts(words.counts[shuffled], _BATCH_WORDS)]
 
         def unpack(values: np.ndarray) -> ToxicityTagger:
@@ -137,6 +141,7 @@ class ToxicityTagger:
             texts, model = batches[step % len(batches)], unpack(values)
             chosen = np.repeat(bounds[texts], words.counts[texts]) + positions_within(words.counts[texts])
             own, tags, first = slots[:, words.codes[chosen]], labels[chosen], is_first[chosen]
+            own[np.arange(len(own))[:, None] > random.integers(3 * len(own), size=len(chosen))] = len(features)
             posterior = Posterior.infer(model._emissions(own), model.transitions, first)
             excess = posterior.marginals() - tags
             observed = np.bincount((2 * tags[:-1] + tags[1:])[~first[1:]], minlength=4)

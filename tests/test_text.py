@@ -111,3 +111,8 @@ def test_padding_rejects_an_unknown_side(spark):
 
 def test_a_lower_cap_makes_high_ids_unknown(spark):
     assert spark.range(1).select(cap_ids(F.lit([5, 4, 1, 0]), 5)).first()[0] == [1, 4, 1, 0]
+
+
+def test_the_digits_of_every_script_are_deleted(spark):
+    digits = "".join(filter(str.isdecimal, map(chr, range(0x20000))))
+    assert spark.range(1).select(text.remove_special(F.lit(f"a{digits}b"))).first()[0] == "ab"

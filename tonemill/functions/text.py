@@ -28,7 +28,9 @@ STEM_SUFFIXES = ("tion", "ness", "ing", "ed", "(?<!s)s")
 SHORTEST_STEM = 3
 
 _WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
-_DIGITS, _PUNCTUATION = r"\p{Nd}", r"\p{Punct}"
+# Decimal digits, with those of the Kawi, Tangsa and Nag Mundari scripts, which are newer than Java 17.
+_DIGITS = r"\p{Nd}\x{11F50}-\x{11F59}\x{16AC0}-\x{16AC9}\x{1E4F0}-\x{1E4F9}"
+_PUNCTUATION = r"\p{Punct}"
 # Group 1 takes the text before a tag, unclosed brackets included, so none of it is scanned again.
 _UP_TO_TAG = r"\G((?:[^<]+|<(?>[^>\n]*)(?!>))*+)<[^>\n]*>"
 _URL = f"(?:{'|'.join(URL_MARKS)})[^ ]+"

@@ -1,5 +1,6 @@
 """Versioned outputs, upserts and the shared folder."""
 
+import re
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 
 from tests.support import frame, rows_of
 from tonemill.session import shared_folder
+from tonemill.sources import keyed
 from tonemill.sources.keyed import KeyedTables
 from tonemill.sources.versions import Versions, publish_tables, read_published
 
@@ -60,6 +62,20 @@ def test_ranked_upserts_do_not_depend_on_order_or_repeats(spark, tmp_path):
         replace(tables, path=str(tmp_path / "absent")).read()
 
 
+def test_many_upserts_leave_few_versions_and_a_read_of_some_keys_is_pushed_down(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(keyed, "VERSIONS_PER_MERGE", 3)
+    tables, n_live = KeyedTables(spark, str(tmp_path), index="rows", key=("k",), rank_by="rank"), []
+    for number in range(11):
+        tables.upsert(rows=frame(spark, "k int, rank int", [(number % 4, number * 7 % 11)]))
+        n_live.append(len({re.search(r"version=\d+", name)[0] for name in tables.read().inputFiles()}))
+    assert n_live == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert rows_of(tables.read()) == [(0, 6), (1, 8), (2, 9), (3, 10)]
+
+    some = tables.read(only=frame(spark, "k int", [(1,), (3,)]))
+    some.explain("formatted")
+    assert rows_of(some) == [(1, 8), (3, 10)] and capsys.readouterr().out.count("PushedFilters: [In(k, [1,3])]") == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

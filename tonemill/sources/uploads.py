@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tonemill.config import CorpusColumns
 from tonemill.functions.binding import let
+from tonemill.operators.joins import broadcast_if_small
 from tonemill.sources import files
 from tonemill.sources.corpus_csv import missing_as_null
 
@@ -109,6 +110,18 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.where((F.col("record_no") > 0) & F.col("reason").isNull()).drop("reason", "raw_record")
 
 
+def newest_uploads(parsed: DataFrame) -> DataFrame:
+    """Per ``file_name``, the highest ``file_id`` that was accepted."""
+    accepted = file_verdicts(parsed).where(F.col("reason").isNull())
+    return accepted.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
+
+
+def current_records(parsed: DataFrame) -> DataFrame:
+    """The accepted records of the :func:`newest_uploads`."""
+    newest = broadcast_if_small(newest_uploads(parsed).select("file_id"))
+    return accepted_records(parsed).join(newest, "file_id", "left_semi")
+
+
 def rejections(parsed: DataFrame) -> DataFrame:
     """Rejected files (record 0) and rejected records, with their reasons."""
     rejected = parsed.where(F.col("reason").isNotNull())

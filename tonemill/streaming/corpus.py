@@ -6,14 +6,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tonemill.config import CorpusColumns
-from tonemill.operators.joins import broadcast_if_small
 from tonemill.session import cached, run_together, spread
 from tonemill.sources.keyed import KeyedTables
-from tonemill.sources.uploads import accepted_records, file_verdicts, parse_uploads, rejections
+from tonemill.sources.uploads import current_records, newest_uploads, parse_uploads, rejections
 from tonemill.streaming.job import StreamJob
 
 
@@ -40,12 +38,8 @@ class LiveCorpus(StreamJob):
 
     def _merge(self, uploads: DataFrame) -> None:
         with cached(parse_uploads(spread(uploads), self.columns)) as parsed:
-            accepted = file_verdicts(parsed).where(F.col("reason").isNull())
-            newest = accepted.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
-            newest_ids = broadcast_if_small(newest.select("file_id"))
-            records = accepted_records(parsed).join(newest_ids, "file_id", "left_semi")
             writes = [
-                lambda: self.corpus.upsert(files=newest, records=records),
+                lambda: self.corpus.upsert(files=newest_uploads(parsed), records=current_records(parsed)),
                 lambda: self.quarantine.upsert(rejections=rejections(parsed)),
             ]
             run_together(self.spark, writes)

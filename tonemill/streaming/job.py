@@ -12,8 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonemill.sources.keyed import KeyedTables
 
-BATCHES_PER_COMPACTION = 64
-
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -39,18 +37,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def upsert_batch(table: KeyedTables, changed: DataFrame, batch_id: int) -> None:
-    """Upsert into a table of totals or states, which is small enough to compact now and then."""
-    table.upsert(**{table.index: changed})
-    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-        table.compact()
-
-
 def upserting(totals: DataFrame, table: KeyedTables) -> DataStreamWriter:
     """Write the changed rows of a streaming aggregation. A replayed batch writes the same totals again."""
-    return totals.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: upsert_batch(table, changed, batch_id)
-    )
+    return totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(**{table.index: rows}))
 
 
 @dataclass(frozen=True)

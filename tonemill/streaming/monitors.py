@@ -14,7 +14,7 @@ from tonemill.operators.classification import cell_counts, ratios, usable
 from tonemill.operators.history import current_epochs, run_states
 from tonemill.session import cached
 from tonemill.sources.keyed import KeyedTables
-from tonemill.streaming.job import StreamJob, upsert_batch, upserting
+from tonemill.streaming.job import StreamJob, upserting
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class TrainingMonitor(StreamJob):
     """Keeps each run's best epoch and whether it has stalled.
 
     A rewritten epoch can take back an earlier best, so running minima will not do. The current entry
-    of every epoch is stored, and the runs that a batch touches are judged again from those.
+    of every epoch is stored, and only the runs that a batch touches are read back and judged again.
     """
 
     rules: StoppingRules = StoppingRules()
@@ -60,10 +60,10 @@ class TrainingMonitor(StreamJob):
         return self._states.read()
 
     def _stages(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        yield stream.writeStream.foreachBatch(self._merge)
+        yield stream.writeStream.foreachBatch(lambda logs, _: self._merge(logs))
 
-    def _merge(self, logs: DataFrame, batch_id: int) -> None:
+    def _merge(self, logs: DataFrame) -> None:
         with cached(current_epochs(logs)) as arrived:
-            upsert_batch(self._epochs, arrived, batch_id)
+            self._epochs.upsert(epochs=arrived)
             touched = self._epochs.read(only=arrived.select("run_id").distinct())
-            upsert_batch(self._states, run_states(touched, self.rules), batch_id)
+            self._states.upsert(runs=run_states(touched, self.rules))

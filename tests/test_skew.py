@@ -77,5 +77,7 @@ def test_size_checks(spark):
     rows = spark.range(10)
     assert collect_if_small(rows, 10).num_rows == 10
     assert collect_if_small(rows, 9) is None
+    wide = rows.selectExpr("repeat('x', 1000) AS word", "array(repeat('y', 1000)) AS words")
+    assert collect_if_small(wide, max_bytes=20_000) is None and collect_if_small(wide, max_bytes=21_000)
     assert broadcast_if_small(rows, 9) is rows
     assert broadcast_if_small(rows, 10) is not rows

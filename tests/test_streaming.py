@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
@@ -9,8 +10,8 @@ from tests.support import add_file, assert_same_table, read_rows, rows_of, run_s
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.plans.train import fit_baseline
 from tonemill.queries import prediction, preparation, streams
+from tonemill.sources import keyed
 from tonemill.sources.tables import read_table, stream_table, table_path
-from tonemill.streaming import job
 from tonemill.streaming.corpus import LiveCorpus
 from tonemill.streaming.monitors import RunningMetrics, TrainingMonitor
 from tonemill.streaming.texts import DailySequenceStats, FilmSentiment, LivePredictions
@@ -37,7 +38,7 @@ def feed_in_parts(running, source_dir, name, tmp_path):
 
 
 def test_running_metrics(spark, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(job, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(keyed, "VERSIONS_PER_MERGE", 2)
     result = feed_in_parts(RunningMetrics(spark, f"{tmp_path}/job"), small_dir, "model_scores", tmp_path)
     assert_same_table(result, run_sql(streams.RUNNING_METRICS_SQL, small_dir))
 
@@ -78,17 +79,20 @@ def test_film_totals_equal_those_of_batch_scoring(spark, small_dir, tmp_path):
     totals = [F.count("*"), n_positive, n_positive / F.count("*"), F.avg("probability")]
     expected = prediction.score_external_model(spark, small_dir).join(films, "text_id").groupBy("film_id").agg(*totals)
     assert_same_table(result, expected.toDF(*result.columns))
+    assert_same_table(streams.stream_film_sentiment(spark, small_dir), result)
 
 
-def test_daily_totals_and_sequences(spark, small_dir, tmp_path):
-    vocabulary = Vocabulary().with_entries(read_table(spark, small_dir, "saved_vocabulary"))
+@pytest.mark.parametrize("limit", [100_000, 1], ids=["broadcast", "join"])
+def test_daily_totals_and_sequences(spark, small_dir, tmp_path, limit):
+    vocabulary = Vocabulary(max_broadcast_words=limit).with_entries(read_table(spark, small_dir, "saved_vocabulary"))
     daily = DailySequenceStats(spark, str(tmp_path / "job"), vocabulary)
     result = feed_in_parts(daily, small_dir, "incoming_texts", tmp_path)
     assert_same_table(result, run_sql(streams.DAILY_SEQUENCE_STATS_SQL, small_dir))
     assert_same_table(daily.sequences().drop("sent_day"), run_sql(preparation.ENCODE_NEW_TEXTS_SQL, small_dir))
 
 
-def test_the_newest_accepted_upload_of_each_name_counts(spark, tmp_path):
+def test_the_newest_accepted_upload_of_each_name_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "VERSIONS_PER_MERGE", 2)
     # Made-up uploads: one arrives after a newer one, one is cut off, and one has only a header.
     batches = [
         [(5, "a", "new,positive\n"), (2, "b", "kept,positive\nkept,positive\n"), (3, "c", "gone,negative\n")],

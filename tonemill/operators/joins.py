@@ -57,13 +57,17 @@ def heavy_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in frequent.collect()]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", known: DataFrame | None = None
+) -> DataFrame:
     """Inner or left join to a table with one row per key.
 
     The rows of a heavy key are dealt over all partitions, each of which gets a copy of its lookup row.
+    Heavy keys are found by sampling the rows, unless a short table of them is ``known``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    heavy = heavy_keys(rows.select(F.xxhash64(*keys).alias("key")), "key")
+    digest = F.xxhash64(*keys).alias("key")
+    heavy = heavy_keys(rows.select(digest), "key") if known is None else [r.key for r in known.select(digest).collect()]
     if not heavy:
         return rows.join(lookup, keys, how)
     n_salts = F.when(F.xxhash64(*keys).isin(heavy), shuffle_partitions(rows)).otherwise(1)

@@ -10,13 +10,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tonemill.config import Cleaning, Preparation
 from tonemill.functions.sequences import UNKNOWN_ID, pad
 from tonemill.functions.text import split_tokens, tokenize
 from tonemill.operators.joins import MAX_BROADCAST_ROWS, collect_if_small, salted_join
 from tonemill.operators.word_counts import count_words, top_words
-from tonemill.session import checkpoint, materialize, spread
+from tonemill.session import checkpoint, materialize, shuffle_partitions, spread
 from tonemill.sources import files
 from tonemill.sources.tables import require_columns
 from tonemill.sources.versions import Versions
@@ -68,11 +69,11 @@ class Vocabulary:
     def look_up(self, rows: DataFrame, tokens: Column) -> DataFrame:
         """Add ``ids``: one id per token, in order, neither cut nor padded.
 
-        A vocabulary within the broadcast limit is searched inside each task, without a shuffle and
-        therefore on streams too. A larger one is joined to the tokens.
+        A vocabulary within the broadcast limit is searched inside each task, without a shuffle.
+        A larger one is joined to the tokens. Both ways serve tables and streams.
         """
         if self._in_memory is None:
-            return self._look_up_by_join(rows, tokens)
+            return self._join_to_stream(rows, tokens) if rows.isStreaming else self._look_up_by_join(rows, tokens)
         shared = self._broadcast
 
         # Spark searches a map literal entry by entry; Arrow looks tokens up in a hash table.
@@ -135,3 +136,23 @@ class Vocabulary:
         )
         no_ids = F.array().cast("array<int>")
         return keyed.join(ids, "_row", "left").select(*rows.columns, F.coalesce("ids", no_ids).alias("ids"))
+
+    def _join_to_stream(self, rows: DataFrame, tokens: Column) -> DataFrame:
+        """An aggregation would keep state for ever; a grouped function puts texts together within each batch.
+
+        A row travels with its first word. A stream cannot be sampled, so the words with the lowest ids,
+        which are the most frequent, are taken as the heavy ones.
+        """
+
+        def gather(words: pa.Table) -> pa.Table:
+            words = words.sort_by("pos")
+            ids = words["token_id"].filter(words["word"].is_valid()).fill_null(UNKNOWN_ID).combine_chunks()
+            return pa.table({"row": words["row"][:1], "ids": pa.ListArray.from_arrays([0, len(ids)], ids)})
+
+        keyed = rows.select(F.uuid().alias("key"), F.struct("*").alias("row"), tokens.alias("tokens"))
+        words = keyed.select("key", "row", F.posexplode_outer(split_tokens(F.col("tokens"))).alias("pos", "word"))
+        words = words.withColumn("row", F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("row")))
+        frequent = self.entries.orderBy("token_id").limit(shuffle_partitions(rows))
+        schema = StructType([words.schema["row"]]).add("ids", ArrayType(IntegerType()))
+        texts = salted_join(words, self.entries, "word", "left", known=frequent).groupBy("key")
+        return texts.applyInArrow(gather, schema).select("row.*", "ids")

@@ -1,5 +1,6 @@
 """Uploads and exports. The files here are made up for the tests, many of them deliberately broken."""
 
+import os
 import random
 
 import pytest
@@ -75,6 +76,15 @@ def test_raw_files_are_read_as_uploads(spark, tmp_path):
     assert rows_of(records, "file_name", "review") == [("a.csv", "é\r\nb")]
 
 
+def test_a_later_file_leaves_the_ids_of_earlier_reviews_alone(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for arrival, name in enumerate("fbdaec"):
+        (tmp_path / f"in/{name}.csv").write_text(f"review,sentiment\n{name},positive")
+        os.utime(tmp_path / f"in/{name}.csv", (1e9 + arrival, 1e9 + arrival))
+    ingest_uploads(read_upload_files(spark, f"{tmp_path}/in"), f"{tmp_path}/corpus")
+    assert rows_of(load_corpus(spark, f"{tmp_path}/corpus"), "review_id", "review") == list(enumerate("fbdaec", 1))
+
+
 @pytest.mark.parametrize("reader", [read_csv, read_upload_files, load_corpus])
 def test_readers_fail_clearly_without_an_input(spark, tmp_path, reader):
     with pytest.raises(ValueError, match="No path was given"):

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.config import CorpusColumns
+from tonemill.operators.joins import broadcast_if_small
 from tonemill.operators.ordering import number_rows
-from tonemill.session import cached, materialize, spread
+from tonemill.session import materialize, spread
 from tonemill.sources import files
-from tonemill.sources.corpus_csv import read_csv
+from tonemill.sources.corpus_csv import read_csv, read_export
 from tonemill.sources.keyed import KeyedTables
 from tonemill.sources.tables import require_columns
 from tonemill.sources.uploads import accepted_records, file_verdicts, parse_uploads, rejections
@@ -23,23 +24,31 @@ def upload_tables(spark: SparkSession, path: str) -> KeyedTables:
 
 def ingest_uploads(uploads: DataFrame, path: str, columns: CorpusColumns = CorpusColumns()) -> KeyedTables:
     """Add uploads' accepted records to the corpus and quarantine the rest. An upload counts only once."""
-    require_columns(uploads, ["file_id", "file_name", "csv_text"], "table of uploads")
+    require_columns(uploads, ["file_id", "file_name", "arrived_at", "csv_text"], "table of uploads")
     tables = upload_tables(uploads.sparkSession, path)
-    with cached(parse_uploads(spread(uploads), columns)) as parsed:
-        tables.upsert(files=file_verdicts(parsed), corpus=accepted_records(parsed), quarantine=rejections(parsed))
+    parsed = materialize(parse_uploads(spread(uploads), columns))
+    verdicts = file_verdicts(parsed).join(uploads.select("file_id", "arrived_at"), "file_id")
+    tables.upsert(files=verdicts, corpus=accepted_records(parsed), quarantine=rejections(parsed))
     return tables
 
 
+def _ingested_corpus(tables: KeyedTables, id_column: str) -> DataFrame:
+    """Records are numbered in order of arrival, so that a new file leaves the ids of earlier ones as they were."""
+    records = tables.read("corpus").join(broadcast_if_small(tables.read().select("file_id", "arrived_at")), "file_id")
+    return number_rows(records, ["arrived_at", "file_name", "file_id", "record_no"], id_column).drop("arrived_at")
+
+
 def load_corpus(spark: SparkSession, path: str | None, columns: CorpusColumns = CorpusColumns()) -> DataFrame:
-    """Read a corpus from ingested uploads, from headed CSV (a path ending in ``csv`` or ``csv.gz``) or from Parquet.
+    """Read a corpus from ingested uploads, an export, headed CSV (a path ending in ``csv`` or ``csv.gz``) or Parquet.
 
     A CSV file cannot be read in parallel, and row numbers are only stable once written down. So a
     CSV corpus, or one without an id column, is first copied to Parquet, numbered in reading order.
     """
     path = files.require(spark, path, "corpus")
-    is_csv = path.rstrip("/").lower().endswith(("csv", "csv.gz"))
-    if not is_csv and Versions(spark, path).latest():
-        corpus = number_rows(upload_tables(spark, path).read("corpus"), ["file_id", "record_no"], columns.id)
+    latest = Versions(spark, path).latest()
+    is_csv = files.exists(spark, f"{latest}/csv") if latest else path.rstrip("/").lower().endswith(("csv", "csv.gz"))
+    if latest:
+        corpus = read_export(spark, path) if is_csv else _ingested_corpus(upload_tables(spark, path), columns.id)
     else:
         corpus = read_csv(spark, path) if is_csv else spark.read.parquet(path)
     require_columns(corpus, [columns.text, columns.label], f"corpus at {path}")

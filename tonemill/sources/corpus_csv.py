@@ -49,6 +49,6 @@ def export_csv(corpus: DataFrame, path: str) -> str:
     return f"{folder}/csv"
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read the latest export at ``path``."""
     return read_csv(spark, f"{Versions(spark, path).require_latest('CSV export')}/csv", schema, line_end="\n")

@@ -43,6 +43,7 @@ def neighbour_counts(encoded: DataFrame, window: int) -> DataFrame:
     context = (F.col("low") + F.col("high") - F.col("token_id")).alias("context")
     return (
         pairs.withColumn("token_id", F.explode(F.array("low", "high")))
+        .repartition("token_id")
         .groupBy("token_id", context)
         .agg(F.sum("n").alias("n"))
         .groupBy("token_id")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tonemill.functions.sequences import PADDING_ID
 from tonemill.operators.batches import chunks, to_lists, to_matrix
-from tonemill.operators.joins import broadcast_if_small, collect_if_small
+from tonemill.operators.joins import collect_if_small, is_small, salted_join
 from tonemill.sources.tables import require_columns
 
 # The most numbers that a set of weights may hold, as each Python worker keeps a copy.
@@ -55,14 +55,14 @@ def vector_table(matrix: np.ndarray) -> pa.Table:
 def look_up_vectors(sequences: DataFrame, token_vectors: DataFrame, dimensions: int) -> DataFrame:
     """One row per token other than padding: ``pos`` from 1, ``token_id`` and ``vector``, zeros if it has none."""
     keys = [name for name in sequences.columns if name != "sequence"]
-    vectors = broadcast_if_small(token_vectors.select("token_id", "vector"), MAX_MODEL_VALUES // 4 // dimensions)
+    tokens = sequences.select(*keys, F.posexplode("sequence").alias("pos", "token_id"))
+    tokens, vectors = tokens.where(F.col("token_id") != PADDING_ID), token_vectors.select("token_id", "vector")
+    if is_small(vectors):
+        found = tokens.join(F.broadcast(vectors), "token_id", "left")
+    else:
+        found = salted_join(tokens, vectors, "token_id", "left")
     zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
-    return (
-        sequences.select(*keys, F.posexplode("sequence").alias("pos", "token_id"))
-        .where(F.col("token_id") != PADDING_ID)
-        .join(vectors, "token_id", "left")
-        .select(*keys, (F.col("pos") + 1).alias("pos"), "token_id", F.coalesce("vector", zeros).alias("vector"))
-    )
+    return found.select(*keys, (F.col("pos") + 1).alias("pos"), "token_id", F.coalesce("vector", zeros).alias("vector"))
 
 
 def _pool_each(sequences: DataFrame, matrix: np.ndarray, pooling: _Pooling, added_columns: str) -> DataFrame:
@@ -87,14 +87,21 @@ def global_pool(sequences: DataFrame, matrix: np.ndarray, with_padding: tuple[bo
     """Mean and maximum vector per text, once for each way of treating padding; null without positions."""
 
     def pooling(ids: np.ndarray, vectors: np.ndarray) -> list[pa.Array]:
-        counted = [row if padded else row[row != PADDING_ID] for row in ids for padded in with_padding]
-        means, maxima = np.zeros((2, len(counted), vectors.shape[1]))
-        for i, row in enumerate(counted):
-            if len(row):
-                gathered = vectors[row]
-                means[i], maxima[i] = gathered.sum(axis=0, dtype=np.float64) / len(row), gathered.max(axis=0)
-        n_positions = np.array([len(row) for row in counted], np.int32)
-        pooled = [to_lists(values, is_null=n_positions == 0) for values in (means, maxima)]
+        is_word = ids != PADDING_ID
+        n_words, n_padding = is_word.sum(axis=1), (~is_word).sum(axis=1, keepdims=True)
+        # One of the text's own words stands in for its padding: that keeps the maximum, and is easy to subtract.
+        stand_in = ids.max(axis=1)
+        gathered = vectors[np.where(is_word.T, ids.T, stand_in)]
+        sums, maxima = gathered.sum(axis=0, dtype=np.float64) - n_padding * vectors[stand_in], gathered.max(axis=0)
+        padding = vectors[PADDING_ID]
+        padded_maxima = np.maximum(maxima, np.where(n_padding, padding, -np.inf))
+        ways = {
+            False: (n_words, sums, maxima),
+            True: (n_words + n_padding[:, 0], sums + n_padding * padding, padded_maxima),
+        }
+        counts, sums, maxima = (np.stack(part, axis=1) for part in zip(*(ways[padded] for padded in with_padding)))
+        means, n_positions = sums / np.maximum(counts, 1)[:, :, None], counts.ravel().astype(np.int32)
+        pooled = [to_lists(x.reshape(len(n_positions), -1).astype(float), n_positions == 0) for x in (means, maxima)]
         return [pa.array(with_padding * len(ids)), pa.array(n_positions), *pooled]
 
     columns = "with_padding boolean, n_positions int, mean_vector array<double>, max_vector array<double>"

@@ -3,9 +3,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import frame, rows_of
-from tonemill.operators import classification, curves, errors, thresholds
-from tonemill.plans.evaluate import evaluate_scores
+from tests import awkward
+from tests.support import assert_same_table, frame, rows_of
+from tonemill.operators import classification, curves, errors, reliability, thresholds
+from tonemill.operators.score_distributions import ScoreDistributions
+from tonemill.plans.evaluate import RUN_AND_SPLIT, evaluate_scores
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,19 @@ def test_areas_agree_with_mllib_on_a_large_crowded_group(spark):
     assert curves.curve_summary(curves.operating_points(large, []), []).first().roc_auc == approx(expected, rel=1e-10)
 
 
+def test_a_clear_lead_on_shared_reviews_names_the_better_run(spark):
+    rows = [(i, run, i % 6, "test", 1, p) for i, (run, p) in enumerate([(1, 0.9)] * 6 + [(1, 0.1)] * 5 + [(2, 0.9)] * 6)]
+    scores, runs = frame(spark, "model_scores", rows), frame(spark, "training_runs", [(1, 8), (2, 8)])
+    assert rows_of(reliability.paired_comparison(scores, runs)) == [(1, 2, "test", 8, 6, 1, 0, 5, 0, -5 / 6, 5.0, 2)]
+
+
+def test_distributions_from_the_tally_equal_those_from_the_scores(spark, tmp_path):
+    scores = frame(spark, "model_scores", awkward.TABLES["model_scores"])
+    reports, direct = evaluate_scores(scores, str(tmp_path)), ScoreDistributions(classification.usable(scores), RUN_AND_SPLIT)
+    assert_same_table(reports.read("score_histogram"), direct.histogram())
+    assert_same_table(reports.read("score_density"), direct.density())
+
+
 def test_a_rerun_replaces_only_the_reports_of_its_runs(spark, tmp_path):
     schema = "run_id long, split string, label int, probability double"
     first = [(1, "test", 1, 0.9), (1, "test", None, 0.9), (1, "val", 1, 0.9), (2, "test", 0, 0.1), (2, "test", 0, 7.0)]

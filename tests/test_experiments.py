@@ -8,7 +8,7 @@ from tests.support import frame, read_rows, rows_of
 from tonemill.cli import main
 from tonemill.config import Cleaning
 from tonemill.models.text_model import TextModel
-from tonemill.plans.experiment import DEFAULT_COMPARISON, train_and_compare
+from tonemill.plans.experiment import DEFAULT_COMPARISON, ITERATIVE_COMPARISON, train_and_compare
 from tonemill.plans.ingest import load_corpus
 from tonemill.plans.predict import prediction_table
 from tonemill.plans.prepare import Dataset
@@ -66,7 +66,7 @@ def test_ingested_files_can_be_prepared_and_exported(spark, tmp_path):
     assert dataset.sizes == {"train": 7, "val": 1, "test": 2}
     assert dataset.vocabulary.cleaning == Cleaning(remove_html=False, stem=True)
     main(["export", "--data", f"{tmp_path}/corpus", "--out", f"{tmp_path}/export"])
-    assert load_corpus(spark, f"{tmp_path}/export/version=1/csv").count() == 10
+    assert load_corpus(spark, f"{tmp_path}/export").count() == 10
 
 
 def test_queries_and_streams_run_from_the_command_line(spark, small_dir, tmp_path):
@@ -97,6 +97,39 @@ def test_bad_model_lists_are_refused_before_any_work(spark, tmp_path, model_type
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("query", [training.ngram_classifier, training.sequence_classifier, training.ensemble_classifier])
+def test_classifiers_score_every_review_and_equal_texts_alike(spark, small_dir, query):
+    texts = {row["review_id"]: tuple(brute_force.clean_words(row["review"])) for row in read_rows(small_dir, "reviews")}
+    rows = query(spark, small_dir).collect()
+    assert sorted(row.review_id for row in rows) == sorted(texts)
+    assert all(0 <= row.probability <= 1 and row.prediction == (row.probability >= 0.5) for row in rows)
+    assert len({(texts[row.review_id], row.probability) for row in rows}) == len(set(texts.values()))
+
+
+def test_the_main_job_returns_one_consistent_row(spark, small_dir):
+    (row,) = training.train_and_evaluate(spark, small_dir).collect()
+    assert row.tp + row.fp + row.fn + row.tn == row.test_samples == 30 and row.tp + row.fn == row.test_positives
+    assert (row.model_type, row.accuracy) == ("logistic_regression", (row.tp + row.tn) / 30)
+
+
+def test_each_iterative_model_has_a_validated_history_that_ends_by_the_rule(spark, small_dir):
+    rows = sorted(training.compare_training_histories(spark, small_dir).collect())
+    for name in ITERATIVE_COMPARISON:
+        own = [row for row in rows if row.model_type == name]
+        best = min(own, key=lambda row: row.val_loss)
+        assert [row.epoch for row in own] == list(range(1, min(best.epoch + 5, 10) + 1))
+        assert [row for row in own if row.is_best_epoch] == [best] and None not in best
+        assert (best.train_samples, best.val_samples, best.loss_gap) == (105, 15, best.val_loss - best.loss)
+
+
+def test_a_supplied_model_trains_until_its_second_stall(spark, small_dir):
+    rows = sorted(training.train_supplied_model(spark, small_dir).collect())
+    stalls = [any(before.val_accuracy >= row.val_accuracy for before in rows[: row.epoch - 1]) for row in rows]
+    assert [row.stop_requested for row in rows] == [a and b for a, b in zip([False, *stalls], stalls)]
+    assert rows[-1].stop_requested or len(rows) == 20
+    assert [row.saved_val_loss for row in rows] == [approx(rows[-1].val_loss)] * len(rows)
+
+
 def test_five_models_are_compared_on_the_same_test_rows(spark, small_dir):
     rows = sorted(training.train_many(spark, small_dir).collect(), key=lambda row: row.ordinal)
     assert [(row.model_type, row.test_samples) for row in rows] == [(name, 30) for name in DEFAULT_COMPARISON]

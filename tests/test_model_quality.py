@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tonemill.config import Training
-from tonemill.models.architectures import LOGISTIC
+from tonemill.models.feature_models import LOGISTIC
 from tonemill.models.word_vectors import WordVectors
+from tonemill.plans.experiment import ITERATIVE_COMPARISON
 from tonemill.plans.prepare import prepare_dataset
 from tonemill.plans.train import fit_classifier, train_model
 from tonemill.sources.tables import read_table
@@ -36,7 +37,8 @@ def test_epoch_training_separates_the_sentiments(dataset, tmp_path):
     assert model.record.best_val_accuracy > 0.78 and area_on_test_rows(model.classifier, dataset) > 0.85
 
 
-def test_random_labels_leave_nothing_to_learn(dataset):
+@pytest.mark.parametrize("model_type", ITERATIVE_COMPARISON)
+def test_random_labels_leave_nothing_to_learn(dataset, model_type):
     coin = (F.xxhash64(F.lit("coin"), "review_id") > 0).cast("int")
     shuffled = replace(dataset, rows=dataset.rows.withColumn("label", coin))
-    assert area_on_test_rows(fit_classifier(shuffled, "ensemble")[0], shuffled) == pytest.approx(0.5, abs=0.05)
+    assert area_on_test_rows(fit_classifier(shuffled, model_type)[0], shuffled) == pytest.approx(0.5, abs=0.05)

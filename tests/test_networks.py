@@ -5,9 +5,7 @@ from pytest import approx
 
 from tests import brute_force
 from tests.support import frame, read_rows, rows_of
-from tonemill.models.architectures import NETWORK_TYPES, Architecture
-from tonemill.models.layers import Pass
-from tonemill.models.network import ForeignModel, Network
+from tonemill.models.network import BiLstm, ForeignModel
 from tonemill.models.text_model import TextModel
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.plans.predict import load_external_network, predict, write_predictions
@@ -15,27 +13,6 @@ from tonemill.queries import prediction
 from tonemill.sources.tables import read_table, table_path
 
 
-@pytest.mark.parametrize("name", NETWORK_TYPES)
-def test_gradients_match_finite_differences(name):
-    rng = np.random.default_rng(0)
-    architecture = Architecture(name, n_ids=12, embedding_dim=5, scale=0.1, dropout=0.2)
-    weights = {tensor: rng.normal(scale=0.4, size=shape) for tensor, shape in architecture.shapes().items()}
-    ids = rng.integers(1, 12, (4, 9)) * (np.arange(9) < [[9], [5], [1], [0]])
-    pull = rng.normal(size=(4, 1))
-
-    def run_with(changed):
-        run = Pass(weights | changed, np.random.default_rng(1))
-        logits, backward = architecture.layers().forward(ids, run)
-        backward(pull)
-        return (logits * pull).sum(), run.gradients
-
-    gradients = run_with({})[1]
-    for tensor, values in weights.items():
-        nudge = rng.normal(size=values.shape) * 1e-6
-        change = (run_with({tensor: values + nudge})[0] - run_with({tensor: values - nudge})[0]) / 2
-        assert change != 0 and (gradients[tensor] * nudge).sum() == approx(change, rel=1e-4, abs=1e-14), tensor
-
-
 @pytest.fixture(scope="module")
 def expected_probability(small_dir):
     ids = {row["word"]: row["token_id"] for row in read_rows(small_dir, "saved_vocabulary") if row["token_id"] < 10_000}
@@ -68,7 +45,8 @@ def test_the_saved_network_is_evaluated_on_the_labelled_reviews(spark, small_dir
 
 
 def test_scoring_again_adds_no_row_twice(spark, small_dir, tmp_path, expected_probability):
-    model, schema = prediction.saved_network(spark, small_dir), "text_id long, body string"
+    saved, schema = prediction.saved_network(spark, small_dir).save(f"{tmp_path}/models"), "text_id long, body string"
+    model = TextModel.load(spark, saved)
     write_predictions(model, frame(spark, schema, [(1, None), (1, None), (2, "good")]), str(tmp_path))
     stored = write_predictions(model, frame(spark, schema, [(2, "good"), (3, "bad " * 300)]), str(tmp_path))
     expected = [(i, approx(expected_probability(text))) for i, text in [(1, None), (2, "good"), (3, "bad " * 300)]]
@@ -78,9 +56,9 @@ def test_scoring_again_adds_no_row_twice(spark, small_dir, tmp_path, expected_pr
 def test_missing_or_misshapen_pieces_fail_clearly(spark, small_dir, tmp_path):
     tensors, vectors = read_table(spark, small_dir, "network_weights"), read_table(spark, small_dir, "token_vectors")
     with pytest.raises(ValueError, match="lacks the tensor dense/bias"):
-        Network.from_tables(Architecture("bilstm", 100, 128), tensors.where(F.col("tensor") != "dense/bias"), vectors)
+        BiLstm.from_tables(tensors.where(F.col("tensor") != "dense/bias"), vectors, 100, 128)
     with pytest.raises(ValueError, match="rnn1/forward/kernel has shape"):
-        Network.from_tables(Architecture("bilstm", 100, 128, scale=2), tensors, vectors)
+        BiLstm.from_tables(tensors, vectors, 100, 64)
     with pytest.raises(FileNotFoundError, match="token vectors"):
         load_external_network(spark, table_path(small_dir, "network_weights"), str(tmp_path / "absent"), "")
     with pytest.raises(FileNotFoundError, match="No complete model"):

@@ -67,6 +67,8 @@ STATED = {
     evaluation.best_f1_threshold: evaluation.BEST_F1_THRESHOLD_SQL,
     evaluation.threshold_search: evaluation.THRESHOLD_SEARCH_SQL,
     evaluation.tuned_threshold_metrics: evaluation.TUNED_THRESHOLD_METRICS_SQL,
+    evaluation.score_calibration: evaluation.SCORE_CALIBRATION_SQL,
+    evaluation.paired_run_comparison: evaluation.PAIRED_RUN_COMPARISON_SQL,
     evaluation.misclassified_rows: evaluation.MISCLASSIFIED_ROWS_SQL,
     evaluation.error_summary: evaluation.ERROR_SUMMARY_SQL,
     evaluation.score_histogram: evaluation.SCORE_HISTOGRAM_SQL,

@@ -5,20 +5,19 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import brute_force
-from tests.support import assert_same_table, frame, rows_of
+from tests.support import assert_same_table, frame
 from tonemill.config import Preparation, Training
-from tonemill.models import parallel_sgd
-from tonemill.models.architectures import DEEP_NETWORKS, LOGISTIC, Architecture
+from tonemill.models import descent
+from tonemill.models.feature_models import LOGISTIC, FeatureModel
 from tonemill.models.features import FeatureSpace
-from tonemill.models.network import Network
-from tonemill.models.parallel_sgd import Blocks, train_epoch
 from tonemill.models.records import highest_accuracy, lowest_loss
+from tonemill.models.supplied import SuppliedModel
 from tonemill.models.text_model import TextModel
-from tonemill.models.word_vectors import WordVectors
 from tonemill.plans.epochs import CHECKPOINT, EpochTrainer
 from tonemill.plans.prepare import prepare_dataset
 from tonemill.plans.train import FINAL, fit_classifier, train_model
@@ -54,32 +53,63 @@ def held_out(classifier, dataset, split="test"):
     return scored["label"].to_numpy(), scored["probability"].to_numpy()
 
 
-def test_every_deep_network_learns_the_telling_word(spark, dataset):
-    training = Training(embedding_dim=8, batch_size=8, learning_rate=0.01, network_scale=0.25, dropout=0.1)
-    blocks = Blocks.deal(dataset.split("train"), "review_id", dataset.sizes["train"], training.batch_size)
+def figures_of(classifier, dataset, split):
+    labels, scores = held_out(classifier, dataset, split)
+    return -np.log(np.where(labels == 1, scores, 1 - scores)).mean(), ((scores >= 0.5) == labels).mean()
 
-    def area_after_training(name):
-        network = Network.untrained(Architecture.of(name, SMALL.max_words, training), training.seed)
-        for epoch in range(3):
-            network, _ = train_epoch(network, blocks, training, epoch)
-        return brute_force.roc_auc(*held_out(network, dataset))
 
-    areas = run_together(spark, [partial(area_after_training, name) for name in DEEP_NETWORKS])
-    assert min(areas) > 0.8, dict(zip(DEEP_NETWORKS, areas))
+@pytest.fixture(scope="module")
+def embedded(dataset):
+    return dataset.with_vectors(Training(embedding_dim=8))
+
+
+def test_the_history_is_the_same_however_the_rows_are_divided(embedded, monkeypatch):
+    def history(rows, batch_size):
+        training = Training(epochs=2, hash_bits=8, batch_size=batch_size)
+        return [astuple(epoch) for epoch in fit_classifier(replace(embedded, rows=rows), "ensemble", training)[1]]
+
+    whole = history(embedded.rows.coalesce(1), 1_000)
+    monkeypatch.setattr(descent, "_SUMMED_AT_ONCE", 2)
+    assert history(embedded.rows.repartition(32), 7) == [approx(epoch) for epoch in whole]
+
+
+def test_training_does_not_shuffle(spark, dataset):
+    spark.sparkContext.setJobGroup("descent", "one epoch")
+    fit_classifier(dataset, LOGISTIC, Training(epochs=1))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("descent")}
+    assert stages == {1} or spark.sparkContext.defaultParallelism > descent._SUMMED_AT_ONCE
+
+
+@pytest.mark.parametrize("model_type", ["sequence", "ensemble"])
+def test_gradients_match_finite_differences(embedded, model_type):
+    training, rows, random = Training(hash_bits=8), embedded.split("train", "val"), np.random.default_rng(0)
+    model = FeatureModel.untrained(model_type, SMALL.max_words, training, embedded.vectors)
+    weights, nudge = random.normal(0, [[0.1], [1e-6]], (2, len(model.weights)))
+    above, below = (model._sums(rows, weights + sign * nudge, training)[0][1] for sign in (1, -1))
+    assert model._sums(rows, weights, training)[2] @ nudge == approx((above - below) / 2, rel=1e-5)
+
 
+def test_the_record_says_whether_the_fit_converged(dataset, tmp_path):
+    rough = train_model(dataset, LOGISTIC, str(tmp_path), Training(epochs=1))
+    settled = train_model(dataset, LOGISTIC, str(tmp_path), Training(epochs=1, steps_per_epoch=50, tolerance=1e-4))
+    assert (rough.record.converged, settled.record.converged) == (False, True)
+    assert settled.record.training["steps_per_epoch"] == 50
 
-def test_large_inputs_sync_several_times_and_average_in_slices(dataset, monkeypatch):
-    training, train = Training(batch_size=8, learning_rate=0.05), dataset.split("train")
-    blocks = Blocks.deal(train, "review_id", dataset.sizes["train"], training.batch_size, max_steps=10)
-    assert (blocks.n_syncs, blocks.n_blocks, blocks.rows.count()) == (3, 4, dataset.sizes["train"])
 
-    def trained():
-        return train_epoch(Network.untrained(Architecture(LOGISTIC, 30, 1), 0), blocks, training, 1)[0]
+def test_a_supplied_classifier_is_stopped_by_a_callback_and_stays_stopped(spark, dataset, tmp_path):
+    def deeper(before):
+        return DecisionTreeClassifier(maxDepth=before.getMaxDepth() + 1 if before else 1)
 
-    whole = trained()
-    assert brute_force.roc_auc(*held_out(whole, dataset)) > 0.8
-    monkeypatch.setattr(parallel_sgd, "_AVERAGED_BYTES_PER_TASK", 1)
-    np.testing.assert_array_equal(trained().weights["words/scores"], whole.weights["words/scores"])
+    tree, seen = SuppliedModel("tree", FeatureSpace(SMALL.max_words, widths=(1,)), deeper), []
+    options = (dataset, tree, str(tmp_path), Training(rules=None), [lambda epoch: epoch.epoch == 2, seen.append])
+    list(EpochTrainer(*options).epochs())
+    model = train_model(*options)
+    assert [(epoch.epoch, epoch.stop_requested) for epoch in model.history] == [(1, False), (2, True)]
+    assert [epoch.epoch for epoch in seen] == [1, 2] and seen[0].val_accuracy > 0.8
+    saved = TextModel.load(spark, f"{tmp_path}/{FINAL}").classifier
+    assert figures_of(saved, dataset, "train") == approx((seen[-1].loss, seen[-1].accuracy))
 
 
 @pytest.fixture(scope="module")
@@ -99,8 +129,9 @@ def test_training_stops_early_halves_the_rate_and_restores_the_best_weights(spar
     best = lowest_loss(model.history)
     assert (best.epoch, len(model.history)) == (1, 6)
     assert [epoch.lr / best.lr for epoch in model.history] == [1, 1, 1, 1, 0.5, 0.5]
-    labels, scores = held_out(TextModel.load(spark, f"{path}/{FINAL}").classifier, misleading, "val")
-    assert -np.log(np.where(labels == 1, scores, 1 - scores).clip(1e-7)).mean() == approx(best.val_loss, rel=1e-5)
+    saved = TextModel.load(spark, f"{path}/{FINAL}").classifier
+    assert figures_of(saved, misleading, "train") == approx((best.loss, best.accuracy))
+    assert figures_of(saved, misleading, "val") == approx((best.val_loss, best.val_accuracy))
 
     labels, scores = held_out(TextModel.load(spark, f"{path}/{CHECKPOINT}").classifier, misleading, "val")
     assert ((scores >= 0.5) == labels).mean() == highest_accuracy(model.history).val_accuracy
@@ -133,27 +164,21 @@ def test_training_without_validation_keeps_the_last_epoch(corpus, tmp_path):
     assert [epoch.val_loss for epoch in model.history] == [None, None] and model.record.best_epoch is None
 
 
-def test_supplied_vectors_are_matched_by_word_and_can_be_frozen(spark, dataset, tmp_path):
-    words = frame(spark, "saved_vocabulary", [("superb", 20)])
-    vectors = frame(spark, "token_vectors", [(20, [1.0, 2.0])])
-    embedded = replace(dataset, vectors=WordVectors.from_tables(words, vectors, SMALL, dimensions=2))
-    training = Training(embedding_dim=2, epochs=1, network_scale=0.1, freeze_embedding=True)
-    model = train_model(embedded, "cnn", str(tmp_path), training)
-    token_id = dict(rows_of(dataset.vocabulary.entries))["superb"]
-    assert model.classifier.weights["embedding"][token_id] == approx([1.0, 2.0])
+def test_vectors_are_learned_from_whole_texts(corpus, dataset, embedded, tmp_path):
+    cut_short = prepare_dataset(corpus, str(tmp_path), replace(SMALL, max_len=1))
+    np.testing.assert_allclose(cut_short.with_vectors(Training(embedding_dim=8)).vectors.matrix, embedded.vectors.matrix)
 
 
-@pytest.mark.parametrize("model_type", ["naive_bayes", "ngram", "sequence", "gru"])
-def test_a_saved_model_scores_raw_texts_as_it_scored_the_dataset(spark, corpus, dataset, model_type, tmp_path):
-    training = Training(embedding_dim=8, epochs=1, network_scale=0.1)
-    dataset = dataset.with_vectors(training) if model_type == "sequence" else dataset
+@pytest.mark.parametrize("model_type", ["naive_bayes", "ngram", "sequence"])
+def test_a_saved_model_scores_raw_texts_as_it_scored_the_dataset(spark, corpus, embedded, model_type, tmp_path):
+    dataset, training = embedded, Training(epochs=1)
     model = train_model(dataset, model_type, str(tmp_path), training)
     loaded = TextModel.load(spark, f"{tmp_path}/{FINAL}")
     assert (loaded.record, loaded.history) == (model.record, model.history)
     assert_same_table(
         loaded.score_texts(corpus, "review").select("review_id", "probability"),
         model.classifier.score(dataset.rows).select("review_id", "probability"),
-        tolerance=1e-5 if model_type == "gru" else 1e-12,
+        tolerance=1e-12,
     )
 
 
@@ -173,6 +198,8 @@ def test_test_rows_do_not_influence_a_model(dataset):
 def test_bad_requests_are_refused(dataset, tmp_path):
     with pytest.raises(ValueError, match="Unknown model types"):
         train_model(dataset, "transformer", str(tmp_path))
+    with pytest.raises(ValueError, match="No classifier was given"):
+        train_model(dataset, None, str(tmp_path))
     with pytest.raises(ValueError, match="needs word vectors"):
         fit_classifier(dataset, "sequence")
     with pytest.raises(ValueError, match="no train rows"):
@@ -203,7 +230,7 @@ def test_phrase_features_ignore_position_and_padding_but_not_order(spark):
     ids=["wordless", "one class"],
 )
 def test_degenerate_corpora_still_give_probabilities(spark, rows, tmp_path):
-    training = Training(embedding_dim=4, epochs=1, network_scale=0.1)
+    training = Training(embedding_dim=4, epochs=1)
     prepared = prepare_dataset(frame(spark, "reviews", rows), f"{tmp_path}/dataset", replace(SMALL, max_len=2))
     embedded = prepared.with_vectors(training)
 
@@ -211,6 +238,6 @@ def test_degenerate_corpora_still_give_probabilities(spark, rows, tmp_path):
         model = train_model(embedded, name, f"{tmp_path}/{name}", training)
         return [row.probability for row in model.classifier.score(embedded.rows).collect()]
 
-    names = ["naive_bayes", "bag_of_words", "sequence", "ensemble", LOGISTIC, "cnn_lstm"]
+    names = ["naive_bayes", "bag_of_words", "sequence", "ensemble", LOGISTIC]
     for scores in run_together(spark, [partial(probabilities, name) for name in names]):
         assert len(scores) == len(rows) and all(0 <= score <= 1 for score in scores)

@@ -9,7 +9,7 @@ from tonemill.config import Cleaning, Preparation
 from tonemill.operators import ordering
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.operators.word_counts import count_words, top_words, vocabulary_sizes, word_index
-from tonemill.plans.prepare import Dataset, prepare_dataset, prepare_or_reuse
+from tonemill.plans.prepare import Dataset, prepare_dataset, prepare_or_reuse, report_class_sizes
 from tonemill.queries import preparation
 
 
@@ -108,3 +108,8 @@ def test_a_dataset_is_reused_only_for_the_same_rows_and_options(spark, tmp_path)
 def test_impossible_options_are_refused(options):
     with pytest.raises(ValueError):
         Preparation(**options)
+
+
+def test_class_sizes_are_saved_for_both_classes(spark, tmp_path):
+    reviews = frame(spark, "reviews", [(1, 1, "a", "negative"), (2, 1, "b", "Positive"), (3, 1, None, None)])
+    assert rows_of(report_class_sizes(reviews, str(tmp_path))) == [(0, 3, "negative"), (1, 0, "positive")]

@@ -5,16 +5,20 @@ import sys
 from pyspark import cloudpickle
 
 from tonemill.config import Cleaning, CorpusColumns, Preparation, StoppingRules, Training
+from tonemill.models.features import FeatureSpace
 from tonemill.models.network import ForeignModel
+from tonemill.models.supplied import SuppliedModel
 from tonemill.models.text_model import MODEL_TYPES, TextModel
 from tonemill.models.word_vectors import WordVectors
 from tonemill.operators.vocabulary import Vocabulary
+from tonemill.plans.classify import classify_corpus
 from tonemill.plans.evaluate import evaluate_scores
-from tonemill.plans.experiment import train_and_compare, train_and_evaluate
+from tonemill.plans.experiment import train_and_compare, train_and_evaluate, train_models
 from tonemill.plans.explore import explore_corpus
 from tonemill.plans.ingest import ingest_uploads, load_corpus
 from tonemill.plans.predict import load_external_network, predict, write_predictions
 from tonemill.plans.prepare import Dataset, prepare_dataset
+from tonemill.plans.promotion import load_current, promote_best
 from tonemill.plans.train import fit_baseline, train_model
 from tonemill.sources.keyed import KeyedTables
 from tonemill.sources.versions import read_published
@@ -24,26 +28,32 @@ __all__ = [
     "Cleaning",
     "CorpusColumns",
     "Dataset",
+    "FeatureSpace",
     "ForeignModel",
     "KeyedTables",
     "Preparation",
     "StoppingRules",
+    "SuppliedModel",
     "TextModel",
     "Training",
     "Vocabulary",
     "WordVectors",
+    "classify_corpus",
     "evaluate_scores",
     "explore_corpus",
     "fit_baseline",
     "ingest_uploads",
     "load_corpus",
+    "load_current",
     "load_external_network",
     "predict",
     "prepare_dataset",
+    "promote_best",
     "read_published",
     "train_and_compare",
     "train_and_evaluate",
     "train_model",
+    "train_models",
     "write_predictions",
 ]
 

@@ -11,15 +11,17 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.config import DEFAULT_SEED, DEFAULT_THRESHOLD, Cleaning, CorpusColumns, Preparation, Training
-from tonemill.models.architectures import DEEP_NETWORKS, LOGISTIC
+from tonemill.models.feature_models import LOGISTIC
 from tonemill.models.text_model import MODEL_TYPES, TextModel
 from tonemill.models.word_vectors import WordVectors
+from tonemill.plans.classify import classify_corpus
 from tonemill.plans.evaluate import evaluate_scores
 from tonemill.plans.experiment import DEFAULT_COMPARISON, train_and_compare, train_and_evaluate
 from tonemill.plans.explore import explore_corpus
 from tonemill.plans.ingest import ingest_uploads, load_corpus
 from tonemill.plans.predict import load_external_network, write_predictions
 from tonemill.plans.prepare import prepare_dataset
+from tonemill.plans.promotion import load_current, promote_best
 from tonemill.plans.sweep import sweep_limits
 from tonemill.queries.catalog import find_queries
 from tonemill.queries.prediction import saved_network
@@ -55,7 +57,8 @@ def _preparation(args: Namespace) -> Preparation:
 
 
 def _columns(args: Namespace) -> CorpusColumns:
-    return CorpusColumns(args.id_column, args.text_column, args.label_column, args.positive_label)
+    names = tuple(args.class_names)
+    return CorpusColumns(args.id_column, args.text_column, args.label_column, args.positive_label, names)
 
 
 def _table(spark: SparkSession, path: str | None, what: str) -> DataFrame:
@@ -68,6 +71,7 @@ def _corpus(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _experiment_options(spark: SparkSession, args: Namespace) -> dict:
     options = {"preparation": _preparation(args), "training": _settings(Training, args), "columns": _columns(args)}
+    options["sources"] = {"data_path": args.data, "vocabulary_path": args.vocabulary, "vectors_path": args.vectors}
     if args.vectors or args.vocabulary:
         word_index, vectors = _table(spark, args.vocabulary, "vocabulary"), _table(spark, args.vectors, "token vectors")
         options["vectors"] = WordVectors.from_tables(word_index, vectors, options["preparation"], args.embedding_dim)
@@ -113,15 +117,28 @@ def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
     return sweep_limits(_corpus(spark, args), args.out, args.word_caps, args.length_limits, columns=_columns(args))
 
 
+def classify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train on the labelled part of a table of texts and give a class to all of it."""
+    settings = (_columns(args), args.model, _preparation(args), _settings(Training, args))
+    return classify_corpus(spark, args.data, args.labels, args.out, *settings)
+
+
+def promote(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Test saved models on fresh labelled texts and make the best one current."""
+    models = {name: TextModel.load(spark, path) for name, path in args.candidate}
+    return promote_best(models, _corpus(spark, args), args.out, _columns(args))
+
+
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score raw texts with a model saved by train or compare."""
-    return _write_predictions(spark, TextModel.load(spark, args.model), args)
+    """Score raw texts with a model saved by train or compare, or chosen by promote."""
+    model = load_current(spark, args.current) if args.current else TextModel.load(spark, args.model)
+    return _write_predictions(spark, model, args)
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score raw texts with a network trained elsewhere."""
+    """Score raw texts with a bidirectional LSTM trained elsewhere."""
     paths = (args.weights, args.vectors, args.vocabulary)
-    model = load_external_network(spark, *paths, args.network, _preparation(args), args.embedding_dim)
+    model = load_external_network(spark, *paths, _preparation(args), args.embedding_dim)
     return _write_predictions(spark, model, args)
 
 
@@ -166,6 +183,7 @@ def _add_corpus(parser: ArgumentParser) -> None:
     parser.add_argument("--text-column", default=CorpusColumns.text, help="raw text")
     parser.add_argument("--label-column", default=CorpusColumns.label, help="label")
     parser.add_argument("--positive-label", default=CorpusColumns.positive, help="the label that is class 1")
+    parser.add_argument("--class-names", nargs=2, default=CorpusColumns.class_names, help="names of class 0 and 1")
 
 
 def _add_encoding(parser: ArgumentParser) -> None:
@@ -190,12 +208,13 @@ def _add_vectors(parser: ArgumentParser) -> None:
 
 
 def _add_training(parser: ArgumentParser) -> None:
-    parser.add_argument("--epochs", "-e", type=int, default=Training.epochs, help="most epochs of a network")
-    parser.add_argument("--batch-size", "-b", type=int, default=Training.batch_size, help="rows per step of a task")
-    parser.add_argument("--learning-rate", type=float, help="first learning rate, if not the network's own")
-    parser.add_argument("--dropout", type=float, default=Training.dropout, help="dropout rate")
-    parser.add_argument("--network-scale", type=float, default=Training.network_scale, help="factor on layer widths")
-    parser.add_argument("--freeze-embedding", action="store_true", help="do not train the embedding")
+    parser.add_argument("--epochs", "-e", type=int, default=Training.epochs, help="most epochs")
+    parser.add_argument("--steps-per-epoch", type=int, default=Training.steps_per_epoch, help="most passes per epoch")
+    parser.add_argument("--tolerance", type=float, default=Training.tolerance, help="gain that counts as converged")
+    parser.add_argument("--batch-size", "-b", type=int, default=Training.batch_size, help="rows a task takes at once")
+    parser.add_argument("--learning-rate", type=float, default=Training.learning_rate, help="first factor on each step")
+    parser.add_argument("--penalty", type=float, default=Training.penalty, help="L2 penalty on the summed loss")
+    parser.add_argument("--hash-bits", type=int, default=Training.hash_bits, help="log2 of the phrase features")
 
 
 def _add_texts(parser: ArgumentParser) -> None:
@@ -239,12 +258,20 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--word-caps", nargs="+", type=int, required=True, help="values of max_words to try")
     sub.add_argument("--length-limits", nargs="+", type=int, required=True, help="values of max_len to try")
 
-    sub = command(predict, _add_texts, _add_threshold)
-    sub.add_argument("--model", required=True, help="a saved model, such as OUT/models/TYPE/final")
+    sub = command(classify, *preparing, _add_training)
+    sub.add_argument("--labels", required=True, help="Parquet table of the id and label columns, for part of --data")
+    sub.add_argument("--model", "-m", choices=MODEL_TYPES, default=LOGISTIC, help="model type")
+
+    sub = command(promote, _add_corpus)
+    candidates = {"nargs": 2, "action": "append", "metavar": ("NAME", "MODEL"), "required": True}
+    sub.add_argument("--candidate", **candidates, help="a saved model; the first wins a tie")
+
+    source = command(predict, _add_texts, _add_threshold).add_mutually_exclusive_group(required=True)
+    source.add_argument("--model", help="a saved model, such as OUT/models/TYPE/final")
+    source.add_argument("--current", help="the output folder of promote")
 
     sub = command(score, _add_texts, _add_threshold, _add_vectors, _add_encoding)
     sub.add_argument("--weights", required=True, help="Parquet table of tensor, shape and weights")
-    sub.add_argument("--network", choices=DEEP_NETWORKS, default="bilstm", help="architecture of the weights")
 
     sub = command(evaluate, _add_threshold)
     sub.add_argument("--scores", required=True, help="Parquet table of scores")

@@ -7,6 +7,8 @@ from typing import Any
 
 DEFAULT_THRESHOLD = 0.5
 DEFAULT_SEED = 42
+# The names of class 0 and class 1, unless a corpus brings its own.
+SENTIMENTS = ("negative", "positive")
 
 # The default stop list: English pronouns, auxiliaries, function words and their contractions.
 ENGLISH_STOP_WORDS = tuple(
@@ -27,12 +29,13 @@ ENGLISH_STOP_WORDS = tuple(
 
 @dataclass(frozen=True)
 class CorpusColumns:
-    """Where a labelled corpus keeps its unique key, text and label, and which label is class 1."""
+    """Where a labelled corpus keeps its unique key, text and label, which label is class 1, and the class names."""
 
     id: str = "review_id"
     text: str = "review"
     label: str = "sentiment"
     positive: str | int | bool = "positive"
+    class_names: tuple[str, str] = SENTIMENTS
 
 
 @dataclass(frozen=True)
@@ -99,23 +102,28 @@ class StoppingRules:
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is trained. Only networks use more than ``embedding_dim`` and ``seed``.
+    """How an iterative model is trained. No setting depends on the number of rows.
 
-    Without a ``learning_rate`` each network uses its own. ``network_scale`` multiplies all layer
-    widths. ``freeze_embedding`` keeps the embedding as it starts out, which suits supplied vectors.
+    An epoch is up to ``steps_per_epoch`` steps, each a pass over all train rows. It ends sooner once a
+    step lowers the objective by less than the share ``tolerance``. ``learning_rate`` scales the steps.
+    ``batch_size`` is how many rows a task works on at once, and does not change the result.
+
+    The L2 ``penalty`` applies per phrase width to the summed loss, so it fades as the data grows. Phrases
+    of several words share ``2 ** hash_bits`` features. Without ``rules`` nothing stops the training early,
+    lowers the rate or restores an earlier epoch.
     """
 
     embedding_dim: int = 128
     batch_size: int = 64
     epochs: int = 10
-    learning_rate: float | None = None
-    dropout: float = 0.5
-    network_scale: float = 1.0
-    freeze_embedding: bool = False
+    steps_per_epoch: int = 2
+    tolerance: float = 1e-6
+    learning_rate: float = 1.0
+    penalty: float = 25.0
+    hash_bits: int = 18
     seed: int = DEFAULT_SEED
-    rules: StoppingRules = StoppingRules()
+    rules: StoppingRules | None = StoppingRules()
 
     def __post_init__(self) -> None:
-        _require_positive(self, "embedding_dim", "batch_size", "epochs", "learning_rate", "network_scale")
-        if not 0 <= self.dropout < 1:
-            raise ValueError(f"dropout must be at least 0 and below 1, got {self.dropout}")
+        _require_positive(self, "embedding_dim", "batch_size", "epochs", "steps_per_epoch", "hash_bits")
+        _require_positive(self, "tolerance", "learning_rate", "penalty")

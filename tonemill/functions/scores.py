@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonemill.config import DEFAULT_THRESHOLD
+from tonemill.config import DEFAULT_THRESHOLD, SENTIMENTS
 
-# Names of class 0 and class 1: as data values, and as shown in reports.
-SENTIMENTS = ("negative", "positive")
+# The sentiments as shown in reports.
 CLASS_NAMES = ("Negative", "Positive")
 
+_SMALLEST_PROBABILITY = 1e-7
+
 
 def encode_label(label: Column, positive: str | int | bool = "positive") -> Column:
     """1 for exactly the positive value; 0 for anything else, null included."""
@@ -32,6 +33,12 @@ def confidence(probability: Column, predicted: Column) -> Column:
     return F.when(predicted == 1, probability).when(predicted == 0, 1 - probability)
 
 
+def cross_entropy(label: Column, probability: Column) -> Column:
+    """A row's loss in nats, with the probability kept just short of 0 and 1 so that it is finite."""
+    limited = F.least(F.greatest(probability, F.lit(_SMALLEST_PROBABILITY)), F.lit(1 - _SMALLEST_PROBABILITY))
+    return -F.log(F.when(label == 1, limited).otherwise(1 - limited))
+
+
 def class_name(label: Column, names: tuple[str, str] = SENTIMENTS) -> Column:
     """The name of class 0 or 1; null for anything else."""
     return F.when(label == 0, names[0]).when(label == 1, names[1])

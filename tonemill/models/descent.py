@@ -1,0 +1,94 @@
+"""Full-batch descent: every step uses the gradient summed over all rows, however they are partitioned."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Takes weights; returns the objective and its gradient.
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
+_SUMMED_AT_ONCE = 16
+_REMEMBERED_STEPS = 6
+_RETREATS = 6
+
+
+def sum_over_partitions(rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Add up one vector per core, each computed from its share of the rows, which are never shuffled.
+
+    On a large cluster the vectors are added in a tree, so that no machine receives more than a few.
+    """
+
+    def as_row(vector: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"vector": [vector.tobytes()]})
+
+    def total(vectors: pa.Table) -> np.ndarray:
+        return sum(np.frombuffer(vector.as_buffer()) for vector in vectors["vector"])
+
+    def subtotal(vectors: pa.Table) -> pa.Table:
+        return pa.table(as_row(total(vectors))).append_column("branch", vectors["branch"][:1])
+
+    n_vectors = rows.sparkSession.sparkContext.defaultParallelism
+    sums = rows.coalesce(n_vectors).mapInArrow(lambda batches: [as_row(partial(batches))], "vector binary")
+    sums = sums.withColumn("branch", F.spark_partition_id())
+    while n_vectors > _SUMMED_AT_ONCE:
+        n_vectors = math.ceil(n_vectors / _SUMMED_AT_ONCE)
+        branches = sums.withColumn("branch", F.col("branch") % n_vectors).groupBy("branch")
+        sums = branches.applyInArrow(subtotal, "vector binary, branch int")
+    return total(sums.toArrow())
+
+
+@dataclass(frozen=True, eq=False)
+class Descent:
+    """Where an L-BFGS run stands. Unlike MLlib's, it can be saved after any step and continued exactly.
+
+    ``moves`` and ``turns`` hold the latest changes of the weights and of the gradient, oldest first.
+    ``gain`` is the share by which the last step lowered the objective.
+    """
+
+    weights: np.ndarray
+    value: float
+    gradient: np.ndarray
+    moves: np.ndarray
+    turns: np.ndarray
+    gain: float = math.inf
+
+    @classmethod
+    def start(cls, objective: Objective, weights: np.ndarray) -> Descent:
+        nothing = np.zeros((0, len(weights)), np.float32)
+        return cls(weights, *objective(weights), nothing, nothing)
+
+    def step(self, objective: Objective, rate: float) -> Descent:
+        """Go ``rate`` times the quasi-Newton step, or less if that does not lower the objective."""
+        move = rate * self._direction()
+        for _ in range(_RETREATS):
+            value, gradient = objective(self.weights + move)
+            if value <= self.value + 1e-12:
+                turn, moves, turns = gradient - self.gradient, self.moves, self.turns
+                if move @ turn > 1e-20:
+                    moves = np.vstack([moves[1 - _REMEMBERED_STEPS :], move], dtype=np.float32)
+                    turns = np.vstack([turns[1 - _REMEMBERED_STEPS :], turn], dtype=np.float32)
+                gain = (self.value - value) / max(self.value, 1e-12)
+                return Descent(self.weights + move, value, gradient, moves, turns, gain)
+            move = move / 4
+        return replace(self, moves=self.moves[:0], turns=self.turns[:0], gain=0.0)
+
+    def _direction(self) -> np.ndarray:
+        if not len(self.moves):
+            return -self.gradient / max(np.linalg.norm(self.gradient), 1e-2)
+        pairs = list(zip(self.moves.astype(float), self.turns.astype(float)))
+        direction, shares = -self.gradient, []
+        for move, turn in reversed(pairs):
+            shares.append(move @ direction / (move @ turn))
+            direction -= shares[-1] * turn
+        move, turn = pairs[-1]
+        direction *= move @ turn / (turn @ turn)
+        for move, turn in pairs:
+            direction += (shares.pop() - turn @ direction / (move @ turn)) * move
+        return direction

@@ -1,91 +1,190 @@
-"""MLlib classifiers over phrase features, pooled word vectors, or both."""
+"""The iterative classifiers: over phrase features, pooled word vectors, or both."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tonemill.models.features import FeatureSpace
+from tonemill.config import DEFAULT_THRESHOLD, Training
+from tonemill.models.descent import Descent, sum_over_partitions
+from tonemill.models.features import Features, FeatureSpace
 from tonemill.models.records import Epoch
 from tonemill.models.word_vectors import WordVectors
-from tonemill.session import cached
+from tonemill.operators.batches import chunks, sigmoid
+from tonemill.operators.embeddings import require_model_size
 from tonemill.sources import files
 
+LOGISTIC = "logistic_regression"
 # The features that each model type sees, as arguments of FeatureSpace.
 FEATURE_MODELS = {
+    LOGISTIC: {"widths": (1,)},
     "bag_of_words": {"widths": (1,), "counted": True},
     "ngram": {"widths": (1, 2, 3, 4, 5)},
     "sequence": {"stretches": 2},
     "ensemble": {"widths": (1, 2, 3, 4, 5), "stretches": 2},
 }
 HIDDEN_UNITS = 64
-ITERATIONS = 20
-# The L2 penalty per phrase width. It applies to the summed loss, so it fades as the data grows.
-PENALTY = 25.0
 
-_MIN_HASH_BITS, _MAX_HASH_BITS = 14, 20
-# With fewer rows than this per task, an iteration spends longer on scheduling than on arithmetic.
-_MIN_ROWS_PER_TASK = 2_500
+_ROWS_PER_CHUNK = 128
 
 
-def needs_vectors(model_type: str) -> bool:
+def needs_vectors(model_type: object) -> bool:
     return "stretches" in FEATURE_MODELS.get(model_type, ())
 
 
-def _head(space: FeatureSpace, n_rows: int, seed: int) -> Pipeline:
-    """Logistic regression if there are phrases; on pooled vectors alone, a perceptron with one hidden layer."""
-    common = {"maxIter": ITERATIONS, "probabilityCol": "class_probabilities", "predictionCol": ""}
-    if space.widths:
-        penalty = PENALTY * len(space.widths) / n_rows
-        regression = LogisticRegression(family="binomial", regParam=penalty, standardization=False, **common)
-        return Pipeline(stages=[regression])
-    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
-    layers = [space.size, HIDDEN_UNITS, 2]
-    perceptron = MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, seed=seed, **common)
-    return Pipeline(stages=[scaler, perceptron])
+@dataclass(frozen=True)
+class _Linear:
+    """Logistic regression. As in every head, the last weight is the intercept."""
+
+    n_features: int
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        return np.zeros(self.n_features + 1)
+
+    def logits(self, weights: np.ndarray, features: Features) -> np.ndarray:
+        return (weights[features.numbers] * features.values).sum(axis=1) + weights[-1]
+
+    def add_gradient(self, total: np.ndarray, weights: np.ndarray, features: Features, errors: np.ndarray) -> None:
+        np.add.at(total, features.numbers.ravel(), (features.values * errors[:, None]).ravel())
+        total[-1] += errors.sum()
+
+
+@dataclass(frozen=True)
+class _Perceptron:
+    """One hidden layer of tanh units over dense features, which it divides by their typical ``spread``."""
+
+    n_features: int
+    spread: float
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        weights = np.zeros((self.n_features + 2) * HIDDEN_UNITS + 1)
+        inward, _, outward = self._layers(weights)
+        random = np.random.default_rng(seed)
+        inward[:] = random.normal(scale=0.1 / self.n_features**0.5, size=inward.shape)
+        outward[:] = random.normal(scale=1 / HIDDEN_UNITS**0.5, size=HIDDEN_UNITS)
+        return weights
+
+    def logits(self, weights: np.ndarray, features: Features) -> np.ndarray:
+        return (self._hidden(weights, features) * self._layers(weights)[2]).sum(axis=1) + weights[-1]
+
+    def add_gradient(self, total: np.ndarray, weights: np.ndarray, features: Features, errors: np.ndarray) -> None:
+        hidden = self._hidden(weights, features)
+        pull = errors[:, None] * self._layers(weights)[2] * (1 - hidden**2)
+        inward, biases, outward = self._layers(total)
+        inward += features.values.T @ pull / self.spread
+        biases += pull.sum(axis=0)
+        outward += errors @ hidden
+        total[-1] += errors.sum()
+
+    def _layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        by_unit = weights[:-1].reshape(-1, HIDDEN_UNITS)
+        return by_unit[:-2], by_unit[-2], by_unit[-1]
+
+    def _hidden(self, weights: np.ndarray, features: Features) -> np.ndarray:
+        """A product per text, so that its score does not depend, even in the last digit, on the texts beside it."""
+        inward, biases, _ = self._layers(weights)
+        return np.tanh((features.values[:, None, :] @ inward)[:, 0] / self.spread + biases)
 
 
 @dataclass(frozen=True, eq=False)
 class FeatureModel:
-    """One of ``FEATURE_MODELS``, fitted. Those that pool word vectors carry them along."""
+    """One of ``FEATURE_MODELS``. Those that pool word vectors carry them along."""
 
     model_type: str
     space: FeatureSpace
-    head: PipelineModel
+    weights: np.ndarray | None = None
     vectors: WordVectors | None = None
+    descent: Descent | None = None
 
     @classmethod
-    def fit(
-        cls, model_type: str, train: DataFrame, n_rows: int, n_ids: int, seed: int, vectors: WordVectors | None = None
-    ) -> tuple[FeatureModel, list[Epoch]]:
-        """Lower binary cross-entropy with distributed L-BFGS; also returns the objective per iteration."""
-        space = FeatureSpace(
-            n_ids,
-            hash_bits=min(max(n_rows.bit_length() + 2, _MIN_HASH_BITS), _MAX_HASH_BITS),
-            dimensions=vectors.matrix.shape[1] if vectors else 0,
-            **FEATURE_MODELS[model_type],
-        )
-        train = train.coalesce(math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-        examples = space.add_features(train, vectors and vectors.shared_matrix).select("label", "features")
-        with cached(examples):
-            head = _head(space, n_rows, seed).fit(examples)
-        summary = head.stages[-1].summary if space.widths else head.stages[-1].summary()
-        history = [Epoch(number, loss) for number, loss in enumerate(summary.objectiveHistory[1:], 1)]
-        return cls(model_type, space, head, vectors), history
+    def untrained(cls, model_type: str, n_ids: int, training: Training, vectors: WordVectors | None) -> FeatureModel:
+        if not needs_vectors(model_type):
+            vectors = None
+        elif vectors is None:
+            raise ValueError(f"A {model_type} model needs word vectors; supply some or call Dataset.with_vectors")
+        dimensions = vectors.matrix.shape[1] if vectors else 0
+        space = FeatureSpace(n_ids, hash_bits=training.hash_bits, dimensions=dimensions, **FEATURE_MODELS[model_type])
+        require_model_size(space.size, f"{model_type} model")
+        model = cls(model_type, space, vectors=vectors)
+        return replace(model, weights=model._head.initial_weights(training.seed))
+
+    @property
+    def _head(self) -> _Linear | _Perceptron:
+        """Logistic regression if there are phrases; on pooled vectors alone, a perceptron."""
+        return _Linear(self.space.size) if self.space.widths else _Perceptron(self.space.size, self.vectors.spread)
+
+    def run_epoch(self, rows: DataFrame, training: Training, number: int) -> tuple[FeatureModel, Epoch]:
+        """Take an epoch's steps on the ``train`` rows, and measure the result on those and on the ``val`` rows.
+
+        A step is one pass, which yields the gradient and the figures of both splits for the same weights.
+        """
+        penalty, figures = training.penalty * max(len(self.space.widths), 1), {}
+
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            (n_train, loss, right), (n_val, val_loss, val_right), gradient = self._sums(rows, weights, training)
+            figures.update(loss=loss / n_train, accuracy=right / n_train)
+            if n_val:
+                figures.update(val_loss=val_loss / n_val, val_accuracy=val_right / n_val)
+            penalised = np.append(weights[:-1], 0.0)
+            return (loss + penalty / 2 * penalised @ penalised) / n_train, (gradient + penalty * penalised) / n_train
+
+        descent = self.descent or Descent.start(objective, self.weights)
+        for _ in range(training.steps_per_epoch):
+            before, descent = descent, descent.step(objective, training.learning_rate)
+            if descent.weights is before.weights:
+                objective(descent.weights)
+            if converged := bool(descent.gain < training.tolerance):
+                break
+        epoch = Epoch(number, **figures, lr=training.learning_rate, converged=converged)
+        return replace(self, weights=descent.weights, descent=descent), epoch
+
+    def _sums(self, rows: DataFrame, weights: np.ndarray, training: Training) -> tuple[list, list, np.ndarray]:
+        """Rows, cross-entropy and right answers of train and of val, and the gradient of the train cross-entropy."""
+        space, head, shared = self.space, self._head, self.vectors and self.vectors.shared_matrix
+        batch_size = training.batch_size
+
+        def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            tallies, gradient = np.zeros((2, 3)), np.zeros(len(weights))
+            for batch in batches:
+                marks = np.column_stack([batch["label"].to_numpy(), batch["is_train"].to_numpy()])
+                for features, some in zip(space.features(batch.columns[2:], shared, batch_size), chunks(marks, batch_size)):
+                    (labels, is_train), logits = some.T, head.logits(weights, features)
+                    predicted, losses = sigmoid(logits), np.logaddexp(0, logits * (1 - 2 * labels))
+                    per_row = np.column_stack([np.ones(len(labels)), losses, (predicted >= DEFAULT_THRESHOLD) == labels])
+                    tallies += np.stack([is_train, 1 - is_train]) @ per_row
+                    head.add_gradient(gradient, weights, features, (predicted - labels) * is_train)
+            return np.append(tallies, gradient)
+
+        is_train = (F.col("split") == "train").cast("int").alias("is_train")
+        sums = sum_over_partitions(rows.select("label", is_train, *space.inputs), partial)
+        return sums[:3].tolist(), sums[3:6].tolist(), sums[6:]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 to rows with a ``sequence`` and, if needed, a ``vector_sequence``."""
-        scored = self.head.transform(self.space.add_features(rows, self.vectors and self.vectors.shared_matrix))
-        return scored.select(*rows.columns, vector_to_array("class_probabilities")[1].alias("probability"))
+        space, head, weights, shared = self.space, self._head, self.weights, self.vectors and self.vectors.shared_matrix
+
+        @F.arrow_udf("double")
+        def probability(*sequences: pa.Array) -> pa.Array:
+            logits = [head.logits(weights, features) for features in space.features(sequences, shared, _ROWS_PER_CHUNK)]
+            return pa.array(sigmoid(np.concatenate(logits)))
+
+        return rows.withColumn("probability", probability(*space.inputs))
+
+    def write_progress(self, spark: SparkSession, folder: str) -> None:
+        files.write_arrays(spark, f"{folder}/descent.npz", vars(self.descent))
+
+    def with_progress(self, spark: SparkSession, folder: str) -> FeatureModel:
+        """This model as it was when :meth:`write_progress` wrote to ``folder``."""
+        descent = Descent(**files.read_arrays(spark, f"{folder}/descent.npz"))
+        return replace(self, weights=descent.weights, descent=descent)
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        self.head.save(f"{folder}/head")
+        files.write_arrays(spark, f"{folder}/weights.npz", {"weights": self.weights})
         files.write_json(spark, f"{folder}/features.json", {"model_type": self.model_type, "space": asdict(self.space)})
         if self.vectors:
             self.vectors.save(f"{folder}/vectors")
@@ -93,6 +192,6 @@ class FeatureModel:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> FeatureModel:
         saved = files.read_json(spark, f"{folder}/features.json")
-        space = FeatureSpace(**{**saved["space"], "widths": tuple(saved["space"]["widths"])})
+        space = FeatureSpace.from_dict(saved["space"])
         vectors = WordVectors.load(spark, f"{folder}/vectors") if space.stretches else None
-        return cls(saved["model_type"], space, PipelineModel.load(f"{folder}/head"), vectors)
+        return cls(saved["model_type"], space, files.read_arrays(spark, f"{folder}/weights.npz")["weights"], vectors)

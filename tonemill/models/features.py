@@ -1,4 +1,4 @@
-"""MLlib feature vectors from padded id sequences, built inside each task without a shuffle.
+"""Feature vectors from padded id sequences, built inside each task without a shuffle.
 
 Working on the ids as a matrix avoids the thousand strings per text that ``NGram`` would build, and
 the name per feature that ``VectorAssembler`` would put into the schema.
@@ -6,7 +6,9 @@ the name per feature that ``VectorAssembler`` would put into the schema.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.sequences import PADDING_ID
+from tonemill.functions.sequences import PADDING_ID, UNKNOWN_ID
 from tonemill.operators.batches import chunks, to_matrix
 
 _ROWS_PER_CHUNK = 512
@@ -23,8 +25,12 @@ _NO_FEATURE = np.int32(-1)
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Two matrices with a row per text: ascending feature numbers and their values, 0 where unused.
-_Block = tuple[np.ndarray, np.ndarray]
+
+class Features(NamedTuple):
+    """Two matrices with a row per text: ascending feature numbers and their values, 0 where unused."""
+
+    numbers: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -32,9 +38,9 @@ class FeatureSpace:
     """Phrase features followed by pooled word vectors; either part may be absent.
 
     A phrase is a run of neighbouring words with one of the ``widths``. It is worth 1 if it occurs
-    or, when ``counted``, 1 plus the logarithm of how often. Single words keep their ids and longer
-    runs share ``2 ** hash_bits`` features. Word vectors are pooled over ``stretches`` equal,
-    consecutive parts of the text.
+    or, when ``counted``, 1 plus the logarithm of how often. Single words keep their ids, of which those
+    from ``n_ids`` on count as unknown, and longer runs share ``2 ** hash_bits`` features. Word vectors are
+    pooled over ``stretches`` equal, consecutive parts of the text.
     """
 
     n_ids: int
@@ -44,6 +50,15 @@ class FeatureSpace:
     stretches: int = 0
     dimensions: int = 0
 
+    @classmethod
+    def from_dict(cls, saved: dict[str, Any]) -> FeatureSpace:
+        return cls(**{**saved, "widths": tuple(saved["widths"])})
+
+    @property
+    def inputs(self) -> list[str]:
+        """The columns of ids that the features are made from."""
+        return ["sequence"] * bool(self.widths) + ["vector_sequence"] * bool(self.stretches)
+
     @property
     def _n_phrases(self) -> int:
         return self.n_ids + (1 << self.hash_bits if max(self.widths) > 1 else 0) if self.widths else 0
@@ -52,24 +67,26 @@ class FeatureSpace:
     def size(self) -> int:
         return self._n_phrases + self.stretches * self.dimensions
 
-    def add_features(self, rows: DataFrame, shared_matrix: Broadcast | None) -> DataFrame:
-        """Add ``features`` to rows with a ``sequence`` and, for pooling, a ``vector_sequence``."""
+    def features(self, inputs: Sequence[pa.Array], shared_matrix: Broadcast | None, n_rows: int) -> Iterator[Features]:
+        """The features of a batch's :attr:`inputs`, for ``n_rows`` texts at a time."""
+        for ids in zip(*(chunks(to_matrix(column), n_rows) for column in inputs)):
+            blocks = [self._phrases(ids[0])] if self.widths else []
+            if self.stretches:
+                blocks.append(self._pooled(ids[-1], shared_matrix.value))
+            yield Features(*(np.hstack(parts) for parts in zip(*blocks)))
+
+    def add_features(self, rows: DataFrame, shared_matrix: Broadcast | None = None) -> DataFrame:
+        """Add MLlib vectors as ``features`` to rows that have the :attr:`inputs`."""
 
         @F.arrow_udf(VectorUDT())
         def feature_vectors(*sequences: pa.Array) -> pa.Array:
-            vectors = []
-            for ids in zip(*(chunks(to_matrix(column), _ROWS_PER_CHUNK) for column in sequences)):
-                blocks = [self._phrases(ids[0])] if self.widths else []
-                if self.stretches:
-                    blocks.append(self._pooled(ids[-1], shared_matrix.value))
-                vectors.append(_sparse_vectors(blocks, self.size))
-            return pa.concat_arrays(vectors)
-
-        inputs = ["sequence"] * bool(self.widths) + ["vector_sequence"] * bool(self.stretches)
-        return rows.withColumn("features", feature_vectors(*inputs))
-
-    def _phrases(self, ids: np.ndarray) -> _Block:
-        is_word = ids != PADDING_ID
+            chunked = self.features(sequences, shared_matrix, _ROWS_PER_CHUNK)
+            return pa.concat_arrays([_sparse_vectors(*features, self.size) for features in chunked])
+
+        return rows.withColumn("features", feature_vectors(*self.inputs))
+
+    def _phrases(self, ids: np.ndarray) -> Features:
+        ids, is_word = np.where(ids < self.n_ids, ids, UNKNOWN_ID), ids != PADDING_ID
         found = [np.where(is_word, ids, _NO_FEATURE)] if 1 in self.widths else []
         hashes, is_whole = ids.astype(np.uint64) * _HASH_MULTIPLIER, is_word
         for width in range(2, max(self.widths) + 1):
@@ -83,21 +100,21 @@ class FeatureSpace:
         values = is_first.astype(np.float64)
         if self.counted:
             values[is_first] += np.log(np.bincount(is_first[numbers != _NO_FEATURE].cumsum())[1:])
-        return numbers, values
+        return Features(numbers, values)
 
-    def _pooled(self, ids: np.ndarray, matrix: np.ndarray) -> _Block:
+    def _pooled(self, ids: np.ndarray, matrix: np.ndarray) -> Features:
         """A stretch's sum is divided by the root of its length, which gives all texts the same spread."""
-        sums = np.zeros((len(ids), self.stretches, self.dimensions))
-        for i, row in enumerate(ids):
-            for j, stretch in enumerate(np.array_split(row[row != PADDING_ID], self.stretches)):
-                sums[i, j] = matrix[stretch].sum(axis=0) / max(len(stretch), 1) ** 0.5
-        values = sums.reshape(len(ids), -1)
-        return np.broadcast_to(np.arange(self._n_phrases, self.size, dtype=np.int32), values.shape), values
+        is_word = ids != PADDING_ID
+        n_words = np.maximum(is_word.sum(axis=1, keepdims=True), 1)
+        stretch = np.where(is_word, (is_word.cumsum(axis=1) - 1) * self.stretches // n_words, -1)
+        members = stretch[:, None, :] == np.arange(self.stretches)[:, None]
+        sums = members.astype(matrix.dtype) @ matrix[ids]
+        values = (sums / np.sqrt(np.maximum(members.sum(axis=2, keepdims=True), 1))).reshape(len(ids), -1)
+        return Features(np.broadcast_to(np.arange(self._n_phrases, self.size, dtype=np.int32), values.shape), values)
 
 
-def _sparse_vectors(blocks: list[_Block], size: int) -> pa.StructArray:
-    """The blocks side by side, in the storage layout of MLlib's sparse vectors."""
-    numbers, values = (np.hstack(parts) for parts in zip(*blocks))
+def _sparse_vectors(numbers: np.ndarray, values: np.ndarray, size: int) -> pa.StructArray:
+    """Features in the storage layout of MLlib's sparse vectors."""
     is_used = values != 0
     offsets = np.concatenate([[0], is_used.sum(axis=1).cumsum()]).astype(np.int32)
     fields = {

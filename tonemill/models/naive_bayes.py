@@ -11,11 +11,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.config import SENTIMENTS
 from tonemill.functions.numbers import total
-from tonemill.functions.scores import SENTIMENTS
 from tonemill.functions.sequences import PADDING_ID
-from tonemill.models.layers import sigmoid
-from tonemill.operators.batches import to_matrix
+from tonemill.operators.batches import sigmoid, to_matrix
 from tonemill.operators.embeddings import require_model_size
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.session import checkpoint

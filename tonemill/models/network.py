@@ -1,10 +1,10 @@
-"""A network with its weights, scored on Spark and stored as tables."""
+"""Networks that were trained elsewhere, scored on Spark."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tonemill.models.architectures import Architecture
-from tonemill.models.layers import Pass, Weights, sigmoid
-from tonemill.operators.batches import chunks, to_lists, to_matrix
-from tonemill.operators.embeddings import embedding_matrix, require_model_size, vector_table
+from tonemill.operators.batches import chunks, sigmoid, to_lists, to_matrix
+from tonemill.operators.embeddings import embedding_matrix, vector_table
 from tonemill.operators.joins import collect_if_small
 from tonemill.sources import files
 from tonemill.sources.tables import read_table, require_columns, table_path
@@ -26,37 +24,57 @@ from tonemill.sources.tables import read_table, require_columns, table_path
 _TOKENS_PER_CHUNK = 25_600
 
 
-def require_fits_in_memory(architecture: Architecture) -> None:
-    require_model_size(sum(map(math.prod, architecture.shapes().values())), f"{architecture.name} network")
+def _tensor_shapes(embedding_dim: int) -> dict[str, tuple[int, ...]]:
+    shapes = {"dense/kernel": (64, 64), "dense/bias": (64,), "output/kernel": (64, 1), "output/bias": (1,)}
+    for layer, inputs, units in (("rnn1", embedding_dim, 64), ("rnn2", 128, 32)):
+        roles = {"kernel": (inputs, 4 * units), "recurrent": (units, 4 * units), "bias": (4 * units,)}
+        shapes |= {f"{layer}/{way}/{role}": shape for way in ("forward", "backward") for role, shape in roles.items()}
+    return shapes
 
 
-@dataclass(frozen=True, eq=False)
-class Network:
-    """Computes in the precision of its weights, whose size is checked before they are made or loaded."""
+def _tanh(x: np.ndarray) -> np.ndarray:
+    """In double precision, NumPy's ``tanh`` takes twice as long as its ``exp``."""
+    return 2 * sigmoid(2 * x) - 1
 
-    architecture: Architecture
-    weights: Weights
 
-    @property
-    def model_type(self) -> str:
-        return self.architecture.name
+def _lstm(inputs: np.ndarray, tensors: Mapping[str, np.ndarray], name: str) -> np.ndarray:
+    """The output at every position; both arrays are indexed by position, text and feature."""
+    kernel, recurrent, bias = (tensors[f"{name}/{role}"] for role in ("kernel", "recurrent", "bias"))
+    h = c = np.zeros((len(recurrent), inputs.shape[1]))
+    outputs = np.empty((*inputs.shape[:2], len(recurrent)))
+    for position, x in enumerate(inputs):
+        i, f, g, o = (kernel.T @ x.T + recurrent.T @ h + bias[:, None]).reshape(4, *h.shape)
+        c = sigmoid(f) * c + sigmoid(i) * _tanh(g)
+        h = sigmoid(o) * _tanh(c)
+        outputs[position] = h.T
+    return outputs
 
-    @classmethod
-    def untrained(cls, architecture: Architecture, seed: int) -> Network:
-        require_fits_in_memory(architecture)
-        return cls(architecture, architecture.initial_weights(seed))
+
+def _probabilities(ids: np.ndarray, embedding: np.ndarray, tensors: Mapping[str, np.ndarray]) -> np.ndarray:
+    vectors = embedding[ids.T].astype(np.float64)
+    both_ways = [_lstm(vectors, tensors, "rnn1/forward"), _lstm(vectors[::-1], tensors, "rnn1/backward")[::-1]]
+    states = np.concatenate(both_ways, axis=2)
+    summary = np.hstack([_lstm(states, tensors, "rnn2/forward")[-1], _lstm(states[::-1], tensors, "rnn2/backward")[-1]])
+    hidden = np.maximum(summary @ tensors["dense/kernel"] + tensors["dense/bias"], 0)
+    return sigmoid(hidden @ tensors["output/kernel"] + tensors["output/bias"])[:, 0]
+
+
+@dataclass(frozen=True, eq=False)
+class BiLstm:
+    """Two bidirectional LSTM layers of 64 and 32 units over an embedding, then 64 ReLU units and one output."""
+
+    embedding: np.ndarray
+    tensors: Mapping[str, np.ndarray]
+    model_type = "bilstm"
 
     @classmethod
-    def from_tables(cls, architecture: Architecture, tensors: DataFrame, token_vectors: DataFrame | None) -> Network:
-        """Load ``tensor, shape, weights`` rows and the embedding, checking them against the architecture."""
-        require_fits_in_memory(architecture)
+    def from_tables(cls, tensors: DataFrame, token_vectors: DataFrame, n_ids: int, embedding_dim: int) -> BiLstm:
+        """Load ``tensor, shape, weights`` rows and the embedding, checking every shape."""
         require_columns(tensors, ["tensor", "shape", "weights"], "table of network weights")
-        shapes, weights = architecture.shapes(), {}
-        if "embedding" in shapes:
-            weights["embedding"] = embedding_matrix(token_vectors, *shapes.pop("embedding"))
+        shapes, loaded = _tensor_shapes(embedding_dim), {}
         table = collect_if_small(tensors.where(F.col("tensor").isin(*shapes)), len(shapes))
         if table is None:
-            raise ValueError("The saved network holds a tensor more than once")
+            raise ValueError("The saved network holds a tensor more than once, or a far too large one")
         saved = dict(zip(table["tensor"].to_pylist(), zip(table["shape"].to_pylist(), table["weights"])))
         for name, shape in shapes.items():
             if name not in saved:
@@ -64,55 +82,41 @@ class Network:
             saved_shape, values = saved[name]
             if tuple(saved_shape) != shape or len(values) != math.prod(shape):
                 raise ValueError(f"Tensor {name} has shape {saved_shape} and {len(values)} values, not {list(shape)}")
-            weights[name] = values.values.to_numpy().reshape(shape)
-        return cls(architecture, weights)
-
-    def in_double_precision(self) -> Network:
-        """Twice as slow, but a score no longer shifts in its seventh digit with the rows batched beside it."""
-        return Network(self.architecture, {name: tensor.astype(np.float64) for name, tensor in self.weights.items()})
+            loaded[name] = values.values.to_numpy().reshape(shape).astype(np.float64)
+        return cls(embedding_matrix(token_vectors, n_ids, embedding_dim), loaded)
 
     @cached_property
-    def shared_weights(self) -> Broadcast:
-        return SparkContext.getOrCreate().broadcast(self.weights)
-
-    def release(self) -> None:
-        """Free the executors' copies of the weights. Tables scored so far must not be computed again."""
-        if "shared_weights" in vars(self):
-            vars(self).pop("shared_weights").destroy()
+    def _shared(self) -> Broadcast:
+        return SparkContext.getOrCreate().broadcast((self.embedding, self.tensors))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 to rows with a ``sequence``."""
-        shared, layers = self.shared_weights, self.architecture.layers()
+        shared = self._shared
 
         @F.arrow_udf("double")
         def probability(sequences: pa.Array) -> pa.Array:
             ids = to_matrix(sequences)
             parts = chunks(ids, max(1, _TOKENS_PER_CHUNK // ids.shape[1]))
-            logits = np.concatenate([layers.forward(part, Pass(shared.value))[0][:, 0] for part in parts])
-            return pa.array(sigmoid(logits.astype(np.float64)))
+            return pa.array(np.concatenate([_probabilities(part, *shared.value) for part in parts]))
 
         return rows.withColumn("probability", probability("sequence"))
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        """Write the same two tables that a network trained elsewhere is read from."""
-        tensors = dict(self.weights)
-        if "embedding" in tensors:
-            files.write_small_table(spark, table_path(folder, "token_vectors"), vector_table(tensors.pop("embedding")))
-        table = pa.table(
-            {
-                "tensor": list(tensors),
-                "shape": pa.array([tensor.shape for tensor in tensors.values()], pa.list_(pa.int32())),
-                "weights": pa.concat_arrays([to_lists(t.reshape(1, -1).astype(np.float32)) for t in tensors.values()]),
-            }
-        )
-        files.write_small_table(spark, table_path(folder, "network_weights"), table)
-        files.write_json(spark, f"{folder}/architecture.json", asdict(self.architecture))
+        """Write the same two tables that the network was read from."""
+        arrays = self.tensors.values()
+        columns = {
+            "tensor": list(self.tensors),
+            "shape": pa.array([tensor.shape for tensor in arrays], pa.list_(pa.int32())),
+            "weights": pa.concat_arrays([to_lists(tensor.reshape(1, -1).astype(np.float32)) for tensor in arrays]),
+        }
+        files.write_small_table(spark, table_path(folder, "network_weights"), pa.table(columns))
+        files.write_small_table(spark, table_path(folder, "token_vectors"), vector_table(self.embedding))
+        files.write_json(spark, f"{folder}/shape.json", self.embedding.shape)
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Network:
-        architecture = Architecture(**files.read_json(spark, f"{folder}/architecture.json"))
-        vectors = read_table(spark, folder, "token_vectors") if "embedding" in architecture.shapes() else None
-        return cls.from_tables(architecture, read_table(spark, folder, "network_weights"), vectors)
+    def read(cls, spark: SparkSession, folder: str) -> BiLstm:
+        tables = (read_table(spark, folder, name) for name in ("network_weights", "token_vectors"))
+        return cls.from_tables(*tables, *files.read_json(spark, f"{folder}/shape.json"))
 
 
 @dataclass(frozen=True)

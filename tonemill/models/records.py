@@ -13,7 +13,11 @@ from tonemill.config import StoppingRules
 
 @dataclass(frozen=True)
 class Epoch:
-    """One row of a history. ``attempt`` counts the starts of the run, so it rises after a restart."""
+    """One row of a history. All four figures describe the model as it stands when the epoch ends.
+
+    Losses are mean cross-entropies without any penalty. ``attempt`` counts the starts of the run, so it
+    rises after a restart. ``converged`` says that the fit is within its tolerance, if the method knows one.
+    """
 
     epoch: int
     loss: float
@@ -21,6 +25,8 @@ class Epoch:
     val_loss: float | None = None
     val_accuracy: float | None = None
     lr: float | None = None
+    converged: bool | None = None
+    stop_requested: bool = False
     attempt: int = 1
 
 
@@ -41,6 +47,7 @@ class RunRecord:
     training_time_seconds: float
     best_epoch: int | None
     best_val_accuracy: float | None
+    converged: bool | None = None
 
 
 def history_table(history: History) -> pa.Table:

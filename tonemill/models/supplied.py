@@ -1,0 +1,66 @@
+"""A caller's own MLlib classifier in the place of a built-in one."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tonemill.config import Training
+from tonemill.functions.scores import cross_entropy, prediction
+from tonemill.models.features import FeatureSpace
+from tonemill.models.records import Epoch
+from tonemill.sources import files
+
+
+@dataclass(frozen=True, eq=False)
+class SuppliedModel:
+    """Any estimator or pipeline that reads ``features`` and ``label`` and gives a ``probability`` vector.
+
+    ``next_estimator`` gets the model of the epoch before, at first ``None``, and returns what to fit
+    on the train rows in the next epoch; typically the same estimator, started from that model's
+    weights. ``space`` says which phrases make up the features. ``model_type`` is the caller's name for it.
+    """
+
+    model_type: str
+    space: FeatureSpace
+    next_estimator: Callable[[Model | None], Estimator] | None
+    fitted: Model | None = None
+
+    def __post_init__(self) -> None:
+        if self.space.stretches or not self.space.widths:
+            raise ValueError("A supplied classifier takes phrase features, and no pooled word vectors")
+
+    def run_epoch(self, rows: DataFrame, training: Training, number: int) -> tuple[SuppliedModel, Epoch]:
+        """Fit the next estimator on the ``train`` rows, and measure it on those and the ``val`` rows in one pass."""
+        examples = self.space.add_features(rows.where(F.col("split") == "train")).select("label", "features")
+        model = replace(self, fitted=self.next_estimator(self.fitted).fit(examples))
+        label, probability = F.col("label"), F.col("probability")
+        means = F.avg(cross_entropy(label, probability)), F.avg((prediction(probability) == label).cast("int"))
+        figures = {split: values for split, *values in model.score(rows).groupBy("split").agg(*means).collect()}
+        return model, Epoch(number, *figures["train"], *figures.get("val", ()))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of class 1 to rows with a ``sequence``."""
+        scored = self.fitted.transform(self.space.add_features(rows))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        PipelineModel([self.fitted]).save(f"{folder}/fitted")
+        files.write_json(spark, f"{folder}/features.json", {"model_type": self.model_type, "space": asdict(self.space)})
+
+    write_progress = write
+
+    def with_progress(self, spark: SparkSession, folder: str) -> SuppliedModel:
+        return replace(self, fitted=self.read(spark, folder).fitted)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> SuppliedModel:
+        """The saved model, which can score but not be trained further."""
+        saved = files.read_json(spark, f"{folder}/features.json")
+        (fitted,) = PipelineModel.load(f"{folder}/fitted").stages
+        return cls(saved["model_type"], FeatureSpace.from_dict(saved["space"]), None, fitted)

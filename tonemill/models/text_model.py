@@ -9,52 +9,63 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.models.architectures import NETWORK_TYPES
+from tonemill.config import SENTIMENTS
 from tonemill.models.feature_models import FEATURE_MODELS, FeatureModel
 from tonemill.models.naive_bayes import NAIVE_BAYES, NaiveBayes
-from tonemill.models.network import ForeignModel, Network
+from tonemill.models.network import BiLstm, ForeignModel
 from tonemill.models.records import Epoch, History, RunRecord
+from tonemill.models.supplied import SuppliedModel
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.sources import files
 from tonemill.sources.versions import Versions
 
-_CLASSES = {
-    NAIVE_BAYES: NaiveBayes,
-    **dict.fromkeys(FEATURE_MODELS, FeatureModel),
-    **dict.fromkeys(NETWORK_TYPES, Network),
-}
-MODEL_TYPES = tuple(_CLASSES)
+MODEL_TYPES = (NAIVE_BAYES, *FEATURE_MODELS)
 
+_SAVED_KINDS = {kind.__name__: kind for kind in (NaiveBayes, FeatureModel, SuppliedModel, BiLstm)}
 
-def require_model_types(model_types: Iterable[str]) -> None:
-    unknown = [name for name in model_types if name not in MODEL_TYPES]
-    if unknown:
-        raise ValueError(f"Unknown model types {unknown}; choose from {MODEL_TYPES}")
+
+def model_names(models: Iterable[str | SuppliedModel]) -> list[str]:
+    """The names of classifiers to be trained, each a built-in model type or supplied by the caller."""
+    names = []
+    for model in models:
+        if model is None:
+            raise ValueError("No classifier was given; name a model type or pass a SuppliedModel")
+        if not isinstance(model, SuppliedModel) and model not in MODEL_TYPES:
+            raise ValueError(f"Unknown model types {[model]}; choose from {MODEL_TYPES}")
+        names.append(model if isinstance(model, str) else model.model_type)
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"Name each model type once, and at least one; got {names}")
+    return names
 
 
 @dataclass(frozen=True, eq=False)
 class TextModel:
-    """A classifier and the vocabulary it was trained with. The run record and history are optional."""
+    """A classifier with the vocabulary and the class names it was trained with. The run record and history are optional."""
 
-    classifier: NaiveBayes | FeatureModel | Network | ForeignModel
+    classifier: NaiveBayes | FeatureModel | SuppliedModel | BiLstm | ForeignModel
     vocabulary: Vocabulary
     record: RunRecord | None = None
     history: History = ()
+    class_names: tuple[str, str] = SENTIMENTS
 
-    def score_texts(self, rows: DataFrame, text_column: str) -> DataFrame:
-        """Add ``probability`` to a table or stream of raw texts, cleaned and encoded as in training."""
+    def encode_texts(self, rows: DataFrame, text_column: str) -> DataFrame:
+        """Add the ids that the classifier reads, cleaning and encoding raw texts as in training."""
         tokenized = self.vocabulary.tokenize(rows.withColumn("_text", F.col(text_column)), "_text")
         if isinstance(self.classifier, FeatureModel) and self.classifier.vectors:
             tokenized = self.classifier.vectors.encode(tokenized)
-        encoded = self.vocabulary.encode_tokens(tokenized, F.col("tokens"))
-        return self.classifier.score(encoded).select(*rows.columns, "probability")
+        return self.vocabulary.encode_tokens(tokenized, F.col("tokens"))
+
+    def score_texts(self, rows: DataFrame, text_column: str) -> DataFrame:
+        """Add ``probability`` to a table or stream of raw texts."""
+        return self.classifier.score(self.encode_texts(rows, text_column)).select(*rows.columns, "probability")
 
     def save(self, models_path: str, name: str | None = None) -> str:
         """Save all parts under one name, by default the model type and the time, and return its path."""
         spark, model_type = self.vocabulary.entries.sparkSession, self.classifier.model_type
         name = name or f"{model_type}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S}"
         with Versions(spark, f"{models_path}/{name}").publish() as folder:
-            files.write_json(spark, f"{folder}/model.json", {"model_type": model_type})
+            about = {"model_type": model_type, "kind": type(self.classifier).__name__, "class_names": self.class_names}
+            files.write_json(spark, f"{folder}/model.json", about)
             self.classifier.write(spark, f"{folder}/classifier")
             self.vocabulary.save(f"{folder}/vocabulary")
             if self.record:
@@ -69,8 +80,9 @@ class TextModel:
         names = files.list_names(spark, folder, "*.json")
         saved = {name: files.read_json(spark, f"{folder}/{name}") for name in names}
         return cls(
-            _CLASSES[saved["model.json"]["model_type"]].read(spark, f"{folder}/classifier"),
+            _SAVED_KINDS[saved["model.json"]["kind"]].read(spark, f"{folder}/classifier"),
             Vocabulary.load(spark, f"{folder}/vocabulary"),
             RunRecord(**saved["record.json"]) if "record.json" in saved else None,
             tuple(Epoch(**epoch) for epoch in saved.get("history.json", ())),
+            tuple(saved["model.json"]["class_names"]),
         )

@@ -16,7 +16,7 @@ from tonemill.operators.cooccurrence import learn_vectors
 from tonemill.operators.embeddings import embedding_matrix, vector_table
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.operators.word_counts import count_words
-from tonemill.session import cached, spread
+from tonemill.session import materialize, spread
 from tonemill.sources import files
 from tonemill.sources.tables import read_table, table_path
 from tonemill.sources.versions import Versions
@@ -50,18 +50,20 @@ class WordVectors:
     ) -> WordVectors:
         """Fit a vocabulary on whole texts and learn a vector for each of its words, without labels."""
         unfitted = Vocabulary.of(preparation)
-        with cached(unfitted.tokenize(spread(corpus.select(columns.id, columns.text)), columns.text)) as tokenized:
-            vocabulary = unfitted.fit_counts(count_words(tokenized, columns.id))
-            encoded = vocabulary.look_up(tokenized, F.col("tokens"))
-            return cls(vocabulary, learn_vectors(encoded, preparation.max_words, dimensions, seed=preparation.seed))
-
-    def copy_into(self, embedding: np.ndarray, vocabulary: Vocabulary) -> None:
-        """Overwrite the rows of another vocabulary's embedding for the words that both know."""
-        if embedding.shape[1] != self.matrix.shape[1]:
-            raise ValueError(f"embedding_dim is {embedding.shape[1]}, but the vectors have {self.matrix.shape[1]}")
-        shared = vocabulary.entries.join(self.vocabulary.entries.withColumnRenamed("token_id", "own_id"), "word")
-        ids = shared.groupBy("token_id").agg(F.min("own_id").alias("own_id")).toArrow()
-        embedding[ids["token_id"].to_numpy()] = self.matrix[ids["own_id"].to_numpy()]
+        tokenized = materialize(unfitted.tokenize(spread(corpus.select(columns.id, columns.text)), columns.text))
+        vocabulary = unfitted.fit_counts(count_words(tokenized, columns.id))
+        return cls.from_tokens(tokenized, vocabulary, dimensions, preparation.seed)
+
+    @classmethod
+    def from_tokens(cls, tokenized: DataFrame, vocabulary: Vocabulary, dimensions: int, seed: int) -> WordVectors:
+        """Learn a vector for each word of a vocabulary from the whole ``tokens`` of each row."""
+        encoded = vocabulary.look_up(tokenized, F.col("tokens"))
+        return cls(vocabulary, learn_vectors(encoded, vocabulary.max_words, dimensions, seed))
+
+    @cached_property
+    def spread(self) -> float:
+        """The typical size of one value."""
+        return float(self.matrix.std()) or 1.0
 
     @cached_property
     def shared_matrix(self) -> Broadcast:

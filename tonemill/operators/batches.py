@@ -1,4 +1,4 @@
-"""Conversions between Arrow batches and NumPy inside tasks."""
+"""Small helpers for working on Arrow batches with NumPy inside tasks."""
 
 from __future__ import annotations
 
@@ -18,6 +18,11 @@ def chunks(rows: Rows, size: int) -> Iterator[Rows]:
         yield rows[start : start + size]
 
 
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-x))
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of one length, such as padded sequences, as the rows of a matrix."""
     lengths = pc.unique(pc.list_value_length(lists)).to_pylist()

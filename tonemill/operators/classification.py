@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.config import DEFAULT_THRESHOLD
+from tonemill.config import DEFAULT_THRESHOLD, SENTIMENTS
 from tonemill.functions.numbers import ratio_or_zero
 from tonemill.functions.scores import CLASS_NAMES, class_name, confidence, is_probability, prediction
 
@@ -44,12 +44,15 @@ def unusable(scores: DataFrame) -> DataFrame:
     return scores.where(~_is_usable().eqNullSafe(True)).withColumn("reason", reason)
 
 
-def with_decisions(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Add ``prediction``, ``sentiment`` and ``confidence`` to any rows; null where the probability is unusable."""
+def with_decisions(
+    scores: DataFrame, threshold: float = DEFAULT_THRESHOLD, names: tuple[str, str] = SENTIMENTS
+) -> DataFrame:
+    """Add ``prediction``, its name as ``sentiment``, and ``confidence``; null where the probability is unusable."""
     probability = F.col("probability")
     predicted = prediction(probability, threshold)
+    sentiment = class_name(predicted, names)
     return scores.withColumns(
-        {"prediction": predicted, "sentiment": class_name(predicted), "confidence": confidence(probability, predicted)}
+        {"prediction": predicted, "sentiment": sentiment, "confidence": confidence(probability, predicted)}
     )
 
 

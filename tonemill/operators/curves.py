@@ -38,6 +38,12 @@ def operating_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.withColumnsRenamed(names)
 
 
+def weighted_scores(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The scores behind operating points: each ``probability`` and ``label`` once, with how often as ``weight``."""
+    counts = F.posexplode(F.array("neg", "pos")).alias("label", "weight")
+    return points.select(*by, F.col("threshold").alias("probability"), counts).where(F.col("weight") > 0)
+
+
 def _cells_at(threshold: float) -> list[Column]:
     predicted = (F.col("threshold") >= threshold).cast("int")
     return [

@@ -42,6 +42,7 @@ def first_errors(
     columns: CorpusColumns = CorpusColumns(),
     n: int = 10,
     threshold: float = DEFAULT_THRESHOLD,
+    names: tuple[str, str] = CLASS_NAMES,
 ) -> DataFrame:
     """The first ``n`` errors of each group, with a ``preview`` if the corpus is given.
 
@@ -51,8 +52,8 @@ def first_errors(
     first = scores.where(_is_wrong(threshold)).withColumn("_place", place).where(F.col("_place") <= n)
     errors = with_decisions(first, threshold).select(
         *dict.fromkeys([order_column, *by, columns.id]),
-        class_name(F.col("label"), CLASS_NAMES).alias("true_label"),
-        class_name(F.col("prediction"), CLASS_NAMES).alias("predicted_label"),
+        class_name(F.col("label"), names).alias("true_label"),
+        class_name(F.col("prediction"), names).alias("predicted_label"),
         "confidence",
     )
     return errors if corpus is None else _with_texts(errors, corpus, columns)

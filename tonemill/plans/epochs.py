@@ -1,20 +1,16 @@
-"""Training a network epoch by epoch, with validation, early stopping and restarts."""
+"""Training a classifier epoch by epoch, with validation, early stopping, callbacks and restarts."""
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, replace
 
-from pyspark.sql import functions as F
-
 from tonemill.config import Training
-from tonemill.functions.scores import prediction
-from tonemill.models.architectures import Architecture
-from tonemill.models.network import Network
-from tonemill.models.parallel_sgd import Blocks, train_epoch
+from tonemill.models.feature_models import FeatureModel
 from tonemill.models.records import Epoch, has_stalled, highest_accuracy, lowest_loss, next_rate
+from tonemill.models.supplied import SuppliedModel
 from tonemill.models.text_model import TextModel
 from tonemill.plans.prepare import Dataset
 from tonemill.sources import files
@@ -22,34 +18,44 @@ from tonemill.sources.versions import Versions
 
 CHECKPOINT = "checkpoint"
 
+# Called once after each epoch with its figures. Returning true ends the training.
+Callback = Callable[[Epoch], bool | None]
+
 _log = logging.getLogger(__name__)
 
 _PROGRESS = "progress.json"
-_SMALLEST_PROBABILITY = 1e-7
 
 
 class EpochTrainer:
-    """The training run of one network in the folder ``path``.
+    """The training run of one classifier, named or supplied, in the folder ``path``.
 
-    After every epoch the weights and the history are saved under ``epochs``. All stopping decisions
-    follow from the history, so a new trainer on the same folder, dataset and settings carries on
-    exactly where the last complete save left off; only the epoch limit may differ. The model with
-    the best validation accuracy so far is kept under ``checkpoint``. An embedding starts from the
-    dataset's word vectors if it has any.
+    After every epoch the state of the fit and the history are saved under ``epochs``. All built-in
+    decisions follow from the history, so a new trainer on the same folder, dataset and settings carries
+    on exactly where the last complete save left off; only the epoch limit may differ. The model with
+    the best validation accuracy so far is kept under ``checkpoint``. Without a ``path`` nothing is saved.
     """
 
-    def __init__(self, dataset: Dataset, model_type: str, path: str, training: Training = Training()):
-        self._dataset, self._path, self._training = dataset, path, training
-        self._spark = dataset.rows.sparkSession
-        self._saves = Versions(self._spark, f"{path}/epochs")
-        self._run = {**asdict(training), "epochs": None, "dataset_id": dataset.dataset_id, "model_type": model_type}
-
-        latest = self._saves.latest()
+    def __init__(
+        self,
+        dataset: Dataset,
+        model: str | SuppliedModel,
+        path: str | None,
+        training: Training = Training(),
+        callbacks: Sequence[Callback] = (),
+    ):
+        if isinstance(model, str):
+            model = FeatureModel.untrained(model, dataset.preparation.max_words, training, dataset.vectors)
+        self._dataset, self._path, self._training, self._callbacks = dataset, path, training, callbacks
+        self._spark, self._model, self._best = dataset.rows.sparkSession, model, None
+        self._saves = Versions(self._spark, f"{path}/epochs") if path else None
+        self._run = asdict(training) | {"epochs": None, "dataset_id": dataset.dataset_id, "model": model.model_type}
+
+        latest = self._saves and self._saves.latest()
         progress = files.read_json(self._spark, f"{latest}/{_PROGRESS}") if latest else {}
         if progress.get("run") == self._run and len(progress["history"]) <= training.epochs:
-            self._network = Network.read(self._spark, latest)
+            self._model = model.with_progress(self._spark, latest)
         else:
-            self._network, progress = self._untrained(model_type), {}
+            progress = {}
         self.history = [Epoch(**epoch) for epoch in progress.get("history", [])]
         self.started_at: float = progress.get("started_at", time.time())
         self.seconds: float = progress.get("seconds", 0.0)
@@ -57,52 +63,46 @@ class EpochTrainer:
 
     def epochs(self) -> Iterator[Epoch]:
         """Run the remaining epochs, yielding each once it is saved."""
-        dataset, training = self._dataset, self._training
+        rows, training = self._dataset.split("train", "val"), self._training
         attempt = self.history[-1].attempt + 1 if self.history else 1
-        initial_rate = training.learning_rate or self._network.architecture.learning_rate
-        blocks = Blocks.deal(dataset.split("train"), dataset.id_column, dataset.sizes["train"], training.batch_size)
-        while len(self.history) < training.epochs and not has_stalled(self.history, training.rules):
-            began, number = time.monotonic(), len(self.history) + 1
-            rate = next_rate(self.history, initial_rate, training.rules)
-            self._network, epoch = train_epoch(self._network, blocks, replace(training, learning_rate=rate), number)
-            self.history.append(replace(epoch, **self._validate(), attempt=attempt))
+        while not self._is_over():
+            began, rate = time.monotonic(), training.learning_rate
+            if training.rules:
+                rate = next_rate(self.history, rate, training.rules)
+            self._model, epoch = self._model.run_epoch(rows, replace(training, learning_rate=rate), len(self.history) + 1)
+            epoch = replace(epoch, attempt=attempt)
+            wishes = [callback(epoch) for callback in self._callbacks]
+            self.history.append(replace(epoch, stop_requested=any(wishes)))
             self.seconds += time.monotonic() - began
-            self._save()
-            _log.info("%s finished %s", self._network.model_type, self.history[-1])
+            if lowest_loss(self.history) is self.history[-1]:
+                self._best = self._model
+            if self._saves:
+                self._save()
+            _log.info("%s finished %s", self._model.model_type, self.history[-1])
             yield self.history[-1]
 
-    def finish(self) -> Network:
-        """Train to the end and return the weights of the lowest validation loss, or the last without validation."""
+    def finish(self) -> FeatureModel | SuppliedModel:
+        """Train to the end. Returns the model of the lowest validation loss; the last one without rules or validation."""
         for _ in self.epochs():
             pass
-        best = lowest_loss(self.history) or self.history[-1]
-        if best is self.history[-1]:
-            return self._network
-        self._network.release()
-        return Network.read(self._spark, f"{self._saves.path}/{self._saved_as[best.epoch - 1]}")
-
-    def _untrained(self, model_type: str) -> Network:
-        dataset, training = self._dataset, self._training
-        network = Network.untrained(Architecture.of(model_type, dataset.preparation.max_words, training), training.seed)
-        if dataset.vectors and "embedding" in network.weights:
-            dataset.vectors.copy_into(network.weights["embedding"], dataset.vocabulary)
-        return network
-
-    def _validate(self) -> dict[str, float | None]:
-        label, probability = F.col("label"), F.col("probability")
-        likelihood = F.when(label == 1, probability).otherwise(1 - probability)
-        figures = self._network.score(self._dataset.split("val")).agg(
-            F.avg(-F.log(F.greatest(likelihood, F.lit(_SMALLEST_PROBABILITY)))).alias("val_loss"),
-            F.avg(prediction(probability).eqNullSafe(label).cast("int")).alias("val_accuracy"),
-        )
-        return figures.first().asDict()
+        best = self._training.rules and lowest_loss(self.history)
+        if not best:
+            return self._model
+        return self._best or self._model.with_progress(self._spark, f"{self._saves.path}/{self._saved_as[best.epoch - 1]}")
+
+    def _is_over(self) -> bool:
+        history, rules = self.history, self._training.rules
+        was_stopped = bool(history) and history[-1].stop_requested
+        return len(history) >= self._training.epochs or was_stopped or bool(rules and has_stalled(history, rules))
 
     def _save(self) -> None:
+        dataset = self._dataset
         if highest_accuracy(self.history) is self.history[-1]:
-            TextModel(self._network, self._dataset.vocabulary, history=self.history).save(self._path, CHECKPOINT)
+            best = TextModel(self._model, dataset.vocabulary, history=self.history, class_names=dataset.class_names)
+            best.save(self._path, CHECKPOINT)
         with self._saves.publish() as folder:
             self._saved_as.append(folder.rpartition("/")[2])
-            self._network.write(self._spark, folder)
+            self._model.write_progress(self._spark, folder)
             progress = {
                 "run": self._run,
                 "history": [asdict(epoch) for epoch in self.history],

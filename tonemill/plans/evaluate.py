@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.config import DEFAULT_THRESHOLD
+from tonemill.functions.scores import CLASS_NAMES, class_name
 from tonemill.operators import classification, curves, thresholds
 from tonemill.operators.score_distributions import ScoreDistributions
 from tonemill.session import checkpoint, materialize, run_together
@@ -20,25 +21,29 @@ def report_tables(spark: SparkSession, path: str) -> KeyedTables:
     return KeyedTables(spark, path, index="runs", key=("run_id",))
 
 
-def evaluate_scores(scores: DataFrame, path: str, threshold: float = DEFAULT_THRESHOLD) -> KeyedTables:
-    """Write every report for the runs in ``scores``, leaving those of other runs as they are.
+def evaluate_scores(
+    scores: DataFrame, path: str, threshold: float = DEFAULT_THRESHOLD, names: tuple[str, str] = CLASS_NAMES
+) -> KeyedTables:
+    """Write every report for the runs in ``scores``, under the class ``names``, leaving other runs as they are.
 
-    The scores are read several times, so store them first if they are costly to compute.
+    The usable scores are tallied once per distinct probability, and all figures come from that tally.
     """
     require_columns(scores, [*RUN_AND_SPLIT, "label", "probability"], "score table")
-    spark, by, good = scores.sparkSession, RUN_AND_SPLIT, classification.usable(scores)
-
-    def rank_scores() -> tuple[DataFrame, DataFrame]:
-        ranked = materialize(curves.operating_points(good, by))
-        return ranked, checkpoint(curves.all_metrics(ranked, by, threshold))
+    spark, by = scores.sparkSession, RUN_AND_SPLIT
+    points = materialize(curves.operating_points(classification.usable(scores), by))
+    tally, weight = curves.weighted_scores(points, by), F.col("weight")
 
     def search_grid() -> DataFrame:
-        best = thresholds.best_thresholds(thresholds.grid_counts(good, by), by, ["f1"])
+        best = thresholds.best_thresholds(thresholds.grid_counts(tally, by, weight=weight), by, ["f1"])
         return checkpoint(best.select(*by, F.col("threshold").alias("best_threshold"), F.col("score").alias("best_f1")))
 
-    (points, metrics), best_f1, spread_of_scores = run_together(
-        spark, [rank_scores, search_grid, lambda: ScoreDistributions(good, by)]
-    )
+    summaries = [
+        lambda: checkpoint(curves.all_metrics(points, by, threshold)),
+        search_grid,
+        lambda: ScoreDistributions(tally, by, weight),
+    ]
+    metrics, best_f1, spread_of_scores = run_together(spark, summaries)
+    named = {"true_class": class_name(F.col("label"), names), "predicted_class": class_name(F.col("prediction"), names)}
     tables = report_tables(spark, path)
     tables.upsert(
         score_density=spread_of_scores.density,
@@ -47,8 +52,8 @@ def evaluate_scores(scores: DataFrame, path: str, threshold: float = DEFAULT_THR
         pr_curve=lambda: curves.pr_curve(points, by),
         youden_point=lambda: curves.youden_point(points, by),
         best_f1_point=lambda: curves.best_f1_point(points, by),
-        classification_report=lambda: classification.classification_report(metrics, by),
-        confusion_matrix=lambda: classification.confusion_matrix(metrics, by),
+        classification_report=lambda: classification.classification_report(metrics, by, names),
+        confusion_matrix=lambda: classification.confusion_matrix(metrics, by).withColumns(named),
         metrics=metrics.join(best_f1, list(by)),
         unusable_scores=classification.unusable(scores),
         runs=scores.groupBy("run_id").agg(F.count("*").alias("n_scores")),

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tonemill.config import DEFAULT_THRESHOLD, Preparation, Training
 from tonemill.functions.text import preview
-from tonemill.models.architectures import Architecture
-from tonemill.models.network import Network
+from tonemill.models.network import BiLstm
 from tonemill.models.text_model import TextModel
 from tonemill.operators.classification import with_decisions
 from tonemill.operators.deliveries import drop_redeliveries
@@ -23,16 +22,14 @@ def load_external_network(
     weights_path: str,
     vectors_path: str,
     vocabulary_path: str,
-    network_type: str = "bilstm",
     preparation: Preparation = Preparation(),
     embedding_dim: int = Training.embedding_dim,
 ) -> TextModel:
-    """Load a network that was trained elsewhere, on sequences padded at the end, from three Parquet tables."""
+    """Load a bidirectional LSTM that was trained elsewhere, on sequences padded at the end, from three Parquet tables."""
     pieces = {"network weights": weights_path, "token vectors": vectors_path, "vocabulary": vocabulary_path}
     tensors, vectors, word_index = (spark.read.parquet(files.require(spark, at, what)) for what, at in pieces.items())
-    architecture = Architecture(network_type, preparation.max_words, embedding_dim, pad_front=False)
-    network = Network.from_tables(architecture, tensors, vectors)
-    return TextModel(network.in_double_precision(), Vocabulary.of(preparation).with_entries(word_index))
+    network = BiLstm.from_tables(tensors, vectors, preparation.max_words, embedding_dim)
+    return TextModel(network, Vocabulary.of(preparation).with_entries(word_index))
 
 
 def predict(
@@ -42,12 +39,12 @@ def predict(
     text_column: str = "body",
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """One ``preview, sentiment, confidence, probability`` per id, for a table or a stream."""
+    """One ``preview, sentiment, confidence, probability`` per id, for a table or a stream, in the model's class names."""
     if model is None:
         raise ValueError("No model is at hand; train one, or read a saved one with TextModel.load")
     require_columns(texts, [id_column, text_column], "table of texts")
     scored = model.score_texts(drop_redeliveries(texts.select(id_column, text_column), id_column), text_column)
-    return with_decisions(scored, threshold).select(
+    return with_decisions(scored, threshold, model.class_names).select(
         id_column, preview(F.col(text_column)).alias("preview"), "sentiment", "confidence", "probability"
     )
 

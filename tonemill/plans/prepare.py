@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonemill.config import CorpusColumns, Preparation, Training
-from tonemill.functions.scores import encode_label
-from tonemill.functions.sequences import PADDING_ID
+from tonemill.functions.scores import class_name, encode_label
 from tonemill.models.word_vectors import WordVectors
-from tonemill.operators.cooccurrence import learn_vectors
 from tonemill.operators.split import SPLITS, stratified_split
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.operators.word_counts import count_words, vocabulary_sizes
 from tonemill.session import cached, run_together, spread
 from tonemill.sources import files
 from tonemill.sources.tables import require_columns
-from tonemill.sources.versions import Versions
+from tonemill.sources.versions import Versions, publish_tables, read_published
 
 _MANIFEST = "dataset.json"
 
@@ -31,7 +28,8 @@ class Dataset:
     """One saved version of a prepared corpus.
 
     ``rows`` has the id, ``label``, ``split``, ``n_tokens`` and ``sequence``; with ``vectors``, also
-    their ids as ``vector_sequence``. It is partitioned by split, so each is read alone.
+    their ids as ``vector_sequence``. It is partitioned by split, so each is read alone. ``dataset_id``
+    is a digest of the rows and options that it was made from.
     """
 
     folder: str
@@ -42,6 +40,7 @@ class Dataset:
     rows: DataFrame
     vocabulary: Vocabulary
     vectors: WordVectors | None
+    class_names: tuple[str, str]
 
     def split(self, *names: str) -> DataFrame:
         return self.rows.where(F.col("split").isin(*names))
@@ -51,13 +50,13 @@ class Dataset:
         return self.rows.sparkSession.read.parquet(f"{self.folder}/{name}")
 
     def with_vectors(self, training: Training) -> Dataset:
-        """This dataset with word vectors: those supplied or, without any, vectors learned from the train rows."""
+        """This dataset with word vectors: those supplied or, without any, vectors learned from whole train texts."""
         if self.vectors:
             return self
-        train = self.split("train").select(F.array_remove("sequence", PADDING_ID).alias("ids"))
-        matrix = learn_vectors(train, self.preparation.max_words, training.embedding_dim, seed=training.seed)
-        rows = self.rows.withColumn("vector_sequence", F.col("sequence"))
-        return replace(self, rows=rows, vectors=WordVectors(self.vocabulary, matrix))
+        texts = self.rows.sparkSession.read.schema("tokens string, split string").parquet(f"{self.folder}/tokens")
+        train = texts.where(F.col("split") == "train")
+        vectors = WordVectors.from_tokens(train, self.vocabulary, training.embedding_dim, training.seed)
+        return replace(self, rows=self.rows.withColumn("vector_sequence", F.col("sequence")), vectors=vectors)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Dataset:
@@ -71,7 +70,8 @@ class Dataset:
         schema = StructType.fromJson(saved["schema"])
         rows = spark.read.schema(schema).parquet(f"{folder}/rows").select(*schema.names)
         preparation = Preparation.from_dict(saved["preparation"])
-        return cls(folder, saved["dataset_id"], schema.names[0], preparation, saved["sizes"], rows, vocabulary, vectors)
+        about = (folder, saved["dataset_id"], schema.names[0], preparation, saved["sizes"])
+        return cls(*about, rows, vocabulary, vectors, tuple(saved["class_names"]))
 
 
 def split_summary(rows: DataFrame, max_len: int) -> DataFrame:
@@ -84,14 +84,26 @@ def split_summary(rows: DataFrame, max_len: int) -> DataFrame:
     )
 
 
+def _labelled(corpus: DataFrame, columns: CorpusColumns) -> DataFrame:
+    require_columns(corpus, [columns.id, columns.text, columns.label], "corpus")
+    label = encode_label(F.col(columns.label), columns.positive)
+    return corpus.select(columns.id, label.alias("label"), F.col(columns.text).alias("text"))
+
+
+def report_class_sizes(corpus: DataFrame, path: str, columns: CorpusColumns = CorpusColumns()) -> DataFrame:
+    """Replace the table ``class_sizes`` at ``path``, with ``label, n_rows, name`` for both classes, and return it."""
+    counts = _labelled(corpus, columns).agg(F.array(*(F.count_if(F.col("label") == c) for c in (0, 1))).alias("counts"))
+    sizes = counts.select(F.posexplode("counts").alias("label", "n_rows"))
+    named = sizes.withColumn("name", class_name(F.col("label"), columns.class_names))
+    publish_tables(corpus.sparkSession, path, {"class_sizes": named})
+    return read_published(corpus.sparkSession, path, "class_sizes")
+
+
 def label_and_split(
     corpus: DataFrame, preparation: Preparation = Preparation(), columns: CorpusColumns = CorpusColumns()
 ) -> DataFrame:
     """The corpus as its id, ``label``, ``text`` and ``split``."""
-    require_columns(corpus, [columns.id, columns.text, columns.label], "corpus")
-    label = encode_label(F.col(columns.label), columns.positive)
-    labelled = corpus.select(columns.id, label.alias("label"), F.col(columns.text).alias("text"))
-    return stratified_split(labelled, columns.id, preparation)
+    return stratified_split(_labelled(corpus, columns), columns.id, preparation)
 
 
 def prepare_dataset(
@@ -100,38 +112,42 @@ def prepare_dataset(
     preparation: Preparation = Preparation(),
     columns: CorpusColumns = CorpusColumns(),
     vectors: WordVectors | None = None,
-    dataset_id: str | None = None,
 ) -> Dataset:
     """Clean, split and encode a corpus with a vocabulary fitted on train only, replacing the dataset at ``path``.
 
-    Each text is cleaned once and never shuffled; only word counts are.
+    Each text is cleaned once, into the dataset's table ``tokens``, and never shuffled; only word counts are.
     """
     spark, unfitted = corpus.sparkSession, Vocabulary.of(preparation)
-    tokenized = unfitted.tokenize(spread(label_and_split(corpus, preparation, columns)), "text")
-    train_counts = count_words(tokenized.where(F.col("split") == "train"), columns.id)
-    with cached(tokenized), cached(train_counts), Versions(spark, path).publish() as folder:
-        vocabulary = unfitted.fit_counts(train_counts)
-        rows = vocabulary.encode_tokens(vectors.encode(tokenized) if vectors else tokenized, F.col("tokens"))
-        rows = rows.drop("tokens")
-
-        def write_rows() -> dict[str, int]:
-            rows.write.partitionBy("split").parquet(f"{folder}/rows")
-            written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-            summary = split_summary(written, preparation.max_len).toArrow()
-            files.write_small_table(spark, f"{folder}/split_summary", summary)
-            return dict.fromkeys(SPLITS, 0) | {row["split"]: row["n_rows"] for row in summary.to_pylist()}
-
-        def write_vocabulary() -> None:
-            vocabulary.save(f"{folder}/vocabulary")
-            report = vocabulary_sizes(train_counts, preparation.max_words).toArrow()
-            files.write_small_table(spark, f"{folder}/vocabulary_sizes", report)
-            if vectors:
-                vectors.save(f"{folder}/vectors")
-
-        sizes, _ = run_together(spark, [write_rows, write_vocabulary])
+    texts = spread(label_and_split(corpus, preparation, columns)).withColumn("source", _row_hash(columns))
+    cleaned = unfitted.tokenize(texts, "text")
+    with Versions(spark, path).publish() as folder:
+        cleaned.write.partitionBy("split").parquet(f"{folder}/tokens")
+        tokenized = spark.read.schema(cleaned.schema).parquet(f"{folder}/tokens").select(*cleaned.columns)
+        with cached(count_words(tokenized.where(F.col("split") == "train"), columns.id)) as train_counts:
+            vocabulary = unfitted.fit_counts(train_counts)
+            rows = vocabulary.encode_tokens(vectors.encode(tokenized) if vectors else tokenized, F.col("tokens"))
+            rows = rows.drop("tokens", "source")
+
+            def write_rows() -> dict[str, int]:
+                rows.write.partitionBy("split").parquet(f"{folder}/rows")
+                written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+                summary = split_summary(written, preparation.max_len).toArrow()
+                files.write_small_table(spark, f"{folder}/split_summary", summary)
+                return dict.fromkeys(SPLITS, 0) | {row["split"]: row["n_rows"] for row in summary.to_pylist()}
+
+            def write_the_rest() -> str:
+                vocabulary.save(f"{folder}/vocabulary")
+                report = vocabulary_sizes(train_counts, preparation.max_words).toArrow()
+                files.write_small_table(spark, f"{folder}/vocabulary_sizes", report)
+                if vectors:
+                    vectors.save(f"{folder}/vectors")
+                return _dataset_id(_checksum(tokenized, F.col("source")), preparation, columns, vectors)
+
+            sizes, dataset_id = run_together(spark, [write_rows, write_the_rest])
         manifest = {
-            "dataset_id": dataset_id or uuid.uuid4().hex,
+            "dataset_id": dataset_id,
             "preparation": asdict(preparation),
+            "class_names": columns.class_names,
             "sizes": sizes,
             "schema": rows.schema.jsonValue(),
         }
@@ -139,8 +155,20 @@ def prepare_dataset(
     return Dataset._open(spark, folder, vocabulary, vectors)
 
 
-def _checksum(table: DataFrame) -> tuple:
-    return tuple(table.agg(F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).first())
+def _row_hash(columns: CorpusColumns) -> Column:
+    return F.xxhash64(columns.id, "label", "text")
+
+
+def _checksum(table: DataFrame, row_hash: Column) -> tuple:
+    return tuple(table.agg(F.count("*"), F.bit_xor(row_hash)).first())
+
+
+def _dataset_id(checksum: tuple, preparation: Preparation, columns: CorpusColumns, vectors: WordVectors | None) -> str:
+    inputs = [checksum, preparation, columns]
+    if vectors:
+        inputs.append(_checksum(vectors.vocabulary.entries, F.xxhash64("word", "token_id")))
+        inputs.append(hashlib.sha256(vectors.matrix.tobytes()).hexdigest())
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()
 
 
 def prepare_or_reuse(
@@ -151,13 +179,9 @@ def prepare_or_reuse(
     vectors: WordVectors | None = None,
 ) -> Dataset:
     """Keep the dataset at ``path`` if it was made from the same rows and options; otherwise prepare it anew."""
-    require_columns(corpus, [columns.id, columns.text, columns.label], "corpus")
-    inputs = [preparation, columns, _checksum(corpus.select(columns.id, columns.text, columns.label))]
-    if vectors:
-        inputs += [_checksum(vectors.vocabulary.entries), hashlib.sha256(vectors.matrix.tobytes()).hexdigest()]
-    dataset_id = hashlib.sha256(repr(inputs).encode()).hexdigest()
     spark = corpus.sparkSession
-    latest = Versions(spark, path).latest()
-    if latest and files.read_json(spark, f"{latest}/{_MANIFEST}")["dataset_id"] == dataset_id:
-        return Dataset.load(spark, path)
-    return prepare_dataset(corpus, path, preparation, columns, vectors, dataset_id)
+    if latest := Versions(spark, path).latest():
+        wanted = _dataset_id(_checksum(_labelled(corpus, columns), _row_hash(columns)), preparation, columns, vectors)
+        if files.read_json(spark, f"{latest}/{_MANIFEST}")["dataset_id"] == wanted:
+            return Dataset.load(spark, path)
+    return prepare_dataset(corpus, path, preparation, columns, vectors)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
 
@@ -13,72 +12,72 @@ from pyspark.sql import functions as F
 
 from tonemill.config import CorpusColumns, Preparation, Training
 from tonemill.functions.scores import encode_label
-from tonemill.models.architectures import NETWORK_TYPES
-from tonemill.models.feature_models import FeatureModel, needs_vectors
+from tonemill.models.feature_models import FeatureModel
 from tonemill.models.naive_bayes import NAIVE_BAYES, NaiveBayes
 from tonemill.models.records import History, RunRecord, highest_accuracy, lowest_loss
-from tonemill.models.text_model import TextModel, require_model_types
+from tonemill.models.supplied import SuppliedModel
+from tonemill.models.text_model import TextModel, model_names
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.operators.word_counts import count_words
-from tonemill.plans.epochs import EpochTrainer
+from tonemill.plans.epochs import Callback, EpochTrainer
 from tonemill.plans.prepare import Dataset
-from tonemill.session import cached, checkpoint, spread
+from tonemill.session import materialize, spread
 from tonemill.sources.tables import require_columns
 from tonemill.sources.versions import Versions
 
 FINAL = "final"
 
 
-@contextmanager
 def _baseline_with_rows(
     corpus: DataFrame, preparation: Preparation, columns: CorpusColumns
-) -> Iterator[tuple[TextModel, DataFrame]]:
+) -> tuple[TextModel, DataFrame]:
     require_columns(corpus, [columns.id, columns.text, columns.label], "corpus")
     label = encode_label(F.col(columns.label), columns.positive).alias("label")
     unfitted = Vocabulary.of(preparation)
-    with cached(unfitted.tokenize(spread(corpus.select(columns.id, label, columns.text)), columns.text)) as tokenized:
-        vocabulary = unfitted.fit_counts(count_words(tokenized, columns.id))
-        rows = vocabulary.encode_tokens(tokenized, F.col("tokens"))
-        yield TextModel(NaiveBayes.fit(rows, vocabulary), vocabulary), rows
+    tokenized = materialize(unfitted.tokenize(spread(corpus.select(columns.id, label, columns.text)), columns.text))
+    vocabulary = unfitted.fit_counts(count_words(tokenized, columns.id))
+    rows = vocabulary.encode_tokens(tokenized, F.col("tokens"))
+    return TextModel(NaiveBayes.fit(rows, vocabulary), vocabulary, class_names=columns.class_names), rows
 
 
 def fit_baseline(
     corpus: DataFrame, preparation: Preparation = Preparation(), columns: CorpusColumns = CorpusColumns()
 ) -> TextModel:
     """Fit a vocabulary and naive Bayes on a whole corpus, holding nothing out."""
-    with _baseline_with_rows(corpus, preparation, columns) as (model, _):
-        return model
+    return _baseline_with_rows(corpus, preparation, columns)[0]
 
 
 def baseline_scores(
     corpus: DataFrame, preparation: Preparation = Preparation(), columns: CorpusColumns = CorpusColumns()
 ) -> DataFrame:
     """Each row's id, ``label`` and ``probability`` under the corpus's own baseline, cleaning the texts once."""
-    with _baseline_with_rows(corpus, preparation, columns) as (model, rows):
-        return checkpoint(model.classifier.score(rows).select(columns.id, "label", "probability"))
+    model, rows = _baseline_with_rows(corpus, preparation, columns)
+    return model.classifier.score(rows).select(columns.id, "label", "probability")
 
 
 def fit_classifier(
     dataset: Dataset, model_type: str, training: Training = Training()
 ) -> tuple[NaiveBayes | FeatureModel, History]:
-    """Fit a model other than a network on the train rows, without saving anything."""
-    train = dataset.split("train")
+    """Fit a model on the train rows as :func:`train_model` does, without saving anything."""
     if model_type == NAIVE_BAYES:
-        return NaiveBayes.fit(train, dataset.vocabulary), ()
+        return NaiveBayes.fit(dataset.split("train"), dataset.vocabulary), ()
     _require_train_rows(dataset)
-    vectors = dataset.vectors if needs_vectors(model_type) else None
-    if needs_vectors(model_type) and vectors is None:
-        raise ValueError(f"A {model_type} model needs word vectors; supply some or call Dataset.with_vectors")
-    n_ids = dataset.preparation.max_words
-    return FeatureModel.fit(model_type, train, dataset.sizes["train"], n_ids, training.seed, vectors)
+    trainer = EpochTrainer(dataset, model_type, None, training)
+    return trainer.finish(), trainer.history
 
 
-def train_model(dataset: Dataset, model_type: str, path: str, training: Training = Training()) -> TextModel:
-    """Train a model and save it, with its run record and history, as ``final`` in the folder ``path``.
+def train_model(
+    dataset: Dataset,
+    model: str | SuppliedModel,
+    path: str,
+    training: Training = Training(),
+    callbacks: Sequence[Callback] = (),
+) -> TextModel:
+    """Train a built-in or supplied model and save it, with run record and history, as ``final`` in the folder ``path``.
 
-    If the same model was already finished there, on the same dataset, it is loaded instead.
+    If a model of that name was already finished there, with the same dataset and settings, it is loaded instead.
     """
-    require_model_types([model_type])
+    (model_type,) = model_names([model])
     _require_train_rows(dataset)
     spark, run = dataset.rows.sparkSession, (model_type, dataset.dataset_id, asdict(training))
     if Versions(spark, f"{path}/{FINAL}").latest():
@@ -86,14 +85,14 @@ def train_model(dataset: Dataset, model_type: str, path: str, training: Training
         if saved.record and (saved.record.model_type, saved.record.dataset_id, saved.record.training) == run:
             return saved
 
-    if model_type in NETWORK_TYPES:
-        trainer = EpochTrainer(dataset, model_type, path, training)
-        classifier = trainer.finish()
-        history, started_at, seconds = trainer.history, trainer.started_at, trainer.seconds
-    else:
+    if model == NAIVE_BAYES:
         started_at = time.time()
-        classifier, history = fit_classifier(dataset, model_type, training)
+        classifier, history = fit_classifier(dataset, NAIVE_BAYES)
         seconds = time.time() - started_at
+    else:
+        trainer = EpochTrainer(dataset, model, path, training, callbacks)
+        classifier = trainer.finish()
+        history, started_at, seconds = trainer.history, trainer.started_at, trainer.seconds
 
     best_loss, best_accuracy = lowest_loss(history), highest_accuracy(history)
     record = RunRecord(
@@ -107,10 +106,11 @@ def train_model(dataset: Dataset, model_type: str, path: str, training: Training
         training_time_seconds=seconds,
         best_epoch=best_loss and best_loss.epoch,
         best_val_accuracy=best_accuracy and best_accuracy.val_accuracy,
+        converged=history[-1].converged if history else None,
     )
-    model = TextModel(classifier, dataset.vocabulary, record, tuple(history))
-    model.save(path, FINAL)
-    return model
+    trained = TextModel(classifier, dataset.vocabulary, record, tuple(history), dataset.class_names)
+    trained.save(path, FINAL)
+    return trained
 
 
 def _require_train_rows(dataset: Dataset) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.operators import classification, curves, errors, thresholds
+from tonemill.operators import classification, curves, errors, reliability, thresholds
 from tonemill.operators.score_distributions import ScoreDistributions
 from tonemill.plans.evaluate import RUN_AND_SPLIT, evaluate_scores
 from tonemill.queries import sql
@@ -231,14 +231,54 @@ def tuned_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TUNED_THRESHOLD_METRICS_SQL = f"""
-WITH {USABLE}, {_COUNTS}, {_GRID_SEARCH}
-SELECT run_id, threshold, score AS val_f1, accuracy, precision, recall, f1_score, specificity, default_f1
-FROM (FROM searched WHERE split = 'val' AND metric = 'f1')
-JOIN (FROM grid WHERE split = 'test') USING (run_id, threshold)
+WITH {USABLE}, {_COUNTS}, {_GRID_SEARCH}, tuned AS (
+    SELECT run_id, threshold, score AS val_f1, {CELLS} FROM (
+        SELECT run_id, threshold, score, label, (probability >= threshold)::INT AS prediction
+        FROM (FROM usable WHERE split = 'test') JOIN (FROM searched WHERE split = 'val' AND metric = 'f1') USING (run_id))
+    GROUP BY ALL)
+SELECT run_id, threshold, val_f1, {RATIOS}, default_f1 FROM tuned
 JOIN (SELECT run_id, {sql.ratio("2 * tp", "2 * tp + fp + fn")} AS default_f1 FROM counts WHERE split = 'test')
 USING (run_id)"""
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether probabilities can be trusted as confidences: ten bins of them against the share of positives."""
+    return reliability.calibration(_usable_scores(spark, data_dir), RUN_AND_SPLIT)
+
+
+SCORE_CALIBRATION_SQL = f"""
+WITH {USABLE}, bins AS (
+    SELECT run_id, split, least(floor(probability * 10), 9)::INT AS bin, count(*) AS n_rows,
+           avg(probability) AS mean_probability, avg(label) AS positive_share
+    FROM usable GROUP BY ALL),
+losses AS (
+    SELECT run_id, split, avg(-label * ln(p) - (1 - label) * ln(1 - p)) AS loss
+    FROM (SELECT *, least(greatest(probability, 1e-7), 0.9999999e0) AS p FROM usable) GROUP BY ALL)
+SELECT bins.*,
+       weighted_avg(abs(mean_probability - positive_share), n_rows) OVER (PARTITION BY run_id, split)
+           AS calibration_error, loss
+FROM bins JOIN losses USING (run_id, split)"""
+
+
+def paired_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of each experiment compared review by review, to tell a real lead from chance."""
+    return reliability.paired_comparison(_usable_scores(spark, data_dir), read_table(spark, data_dir, "training_runs"))
+
+
+PAIRED_RUN_COMPARISON_SQL = f"""
+WITH {USABLE}, latest AS (
+    SELECT experiment_id, run_id, split, review_id, label = prediction AS ok FROM usable JOIN training_runs USING (run_id)
+    QUALIFY score_id = max(score_id) OVER (PARTITION BY run_id, split, review_id))
+SELECT a.run_id AS run_a, b.run_id AS run_b, split, experiment_id, count(*) AS n_shared,
+       count(*) FILTER (a.ok AND b.ok) AS both_right, count(*) FILTER (a.ok AND NOT b.ok) AS only_a_right,
+       count(*) FILTER (b.ok AND NOT a.ok) AS only_b_right, count(*) FILTER (NOT a.ok AND NOT b.ok) AS both_wrong,
+       (only_a_right - only_b_right) / n_shared AS accuracy_gap,
+       {sql.ratio("pow(only_a_right - only_b_right, 2)", "only_a_right + only_b_right")} AS chi_square,
+       CASE WHEN chi_square > 3.841e0 THEN if(only_a_right > only_b_right, run_a, run_b) END AS better_run
+FROM latest a JOIN latest b USING (experiment_id, split, review_id) WHERE a.run_id < b.run_id
+GROUP BY a.run_id, b.run_id, split, experiment_id"""
+
+
 def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten errors, with class names, confidence and the start of the review."""
     corpus = read_table(spark, data_dir, "reviews")

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.config import CorpusColumns, Preparation
 from tonemill.functions.scores import encode_label, prediction
 from tonemill.models.text_model import TextModel
 from tonemill.operators.curves import all_metrics, operating_points
+from tonemill.plans.classify import classify_corpus
 from tonemill.plans.predict import load_external_network, write_predictions
+from tonemill.plans.promotion import promote_best
 from tonemill.plans.train import baseline_scores, fit_baseline
 from tonemill.queries import sql
-from tonemill.session import checkpoint, new_folder, spread
+from tonemill.session import checkpoint, materialize, new_folder, spread
 from tonemill.sources.tables import read_table, table_path
+from tonemill.sources.uploads import current_records, parse_uploads
 
 _NAIVE_BAYES = f"""{sql.WORD_INDEX}, review_ids AS {sql.encoded("review_words", "word_index")},
 class_counts AS (
@@ -89,3 +93,22 @@ def evaluate_saved_network(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = saved_network(spark, data_dir).score_texts(corpus, "review")
     scores = checkpoint(scored.select(encode_label(F.col("sentiment")).alias("label"), "probability"))
     return all_metrics(operating_points(scores, by=[]), by=[])
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set a baseline of today's reviews against the saved network on the uploaded reviews, and keep the better."""
+    uploaded = current_records(materialize(parse_uploads(spread(read_table(spark, data_dir, "review_files")))))
+    models = {"saved": saved_network(spark, data_dir), "retrained": fit_baseline(read_table(spark, data_dir, "reviews"))}
+    return promote_best(models, uploaded, new_folder(spark, "current-model"))
+
+
+def classify_custom_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labelled part of ``documents``, and call every one of them harmless or toxic."""
+    return classify_corpus(
+        spark,
+        table_path(data_dir, "documents"),
+        table_path(data_dir, "labels"),
+        new_folder(spark, "experiment"),
+        CorpusColumns("doc_id", "text", "toxic", positive=1, class_names=("harmless", "toxic")),
+        preparation=Preparation(max_words=1_000, max_len=100),
+    )

@@ -1,6 +1,5 @@
 """Labels, splits, vocabularies and padded sequences."""
 
-import logging
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,6 @@ from tonemill.queries import sql
 from tonemill.session import new_folder, spread
 from tonemill.sources.tables import read_table
 
-_log = logging.getLogger(__name__)
-
 _PREPARED_COLUMNS = ("label", "split", "n_tokens", "sequence")
 
 
@@ -33,12 +30,10 @@ def _review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class 1 for ``positive`` and 0 for anything else. The class sizes are logged."""
+    """Class 1 for ``positive`` and 0 for anything else. The class sizes are saved as a small table."""
     corpus = read_table(spark, data_dir, "reviews")
-    labelled = corpus.select("review_id", encode_label(F.col("sentiment")).alias("label"))
-    sizes = labelled.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    _log.info("Encoded labels: %d negative, %d positive", *sizes)
-    return labelled
+    prepare.report_class_sizes(corpus, new_folder(spark, "classes"))
+    return corpus.select("review_id", encode_label(F.col("sentiment")).alias("label"))
 
 
 ENCODE_LABELS_SQL = "SELECT review_id, if(sentiment = 'positive', 1, 0) AS label FROM reviews"

@@ -2,13 +2,16 @@
 
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.config import Training
-from tonemill.functions.scores import prediction
-from tonemill.models.architectures import DEEP_NETWORKS, LOGISTIC
-from tonemill.models.records import highest_accuracy, history_table, lowest_loss
+from tonemill.config import DEFAULT_SEED, Training
+from tonemill.functions.scores import cross_entropy, prediction
+from tonemill.models.feature_models import LOGISTIC
+from tonemill.models.features import FeatureSpace
+from tonemill.models.records import Epoch, highest_accuracy, history_table, lowest_loss
+from tonemill.models.supplied import SuppliedModel
 from tonemill.models.text_model import TextModel
 from tonemill.models.word_vectors import WordVectors
 from tonemill.operators.classification import CELLS, RATIOS
@@ -20,7 +23,8 @@ from tonemill.plans.prepare import Dataset, prepare_dataset
 from tonemill.plans.sweep import sweep_limits
 from tonemill.plans.train import FINAL, fit_classifier, train_model
 from tonemill.session import new_folder, spread
-from tonemill.sources.tables import read_table
+from tonemill.sources.tables import read_table, table_path
+from tonemill.sources.versions import read_published
 
 
 def _saved_vectors(spark: SparkSession, data_dir: str) -> WordVectors:
@@ -28,6 +32,10 @@ def _saved_vectors(spark: SparkSession, data_dir: str) -> WordVectors:
     return WordVectors.from_tables(word_index, vectors)
 
 
+def _sources(data_dir: str) -> dict[str, str]:
+    return {"data_path": table_path(data_dir, "reviews")}
+
+
 def _prepared(spark: SparkSession, data_dir: str, vectors: WordVectors | None = None) -> Dataset:
     return prepare_dataset(read_table(spark, data_dir, "reviews"), new_folder(spark, "dataset"), vectors=vectors)
 
@@ -77,8 +85,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "split",
         "probability_before",
         F.col("probability").alias("probability_after"),
-        F.lit(loaded.record.train_samples).cast("long").alias("train_samples"),
-        F.lit(loaded.record.val_samples).cast("long").alias("val_samples"),
+        *_sample_counts(loaded),
     )
 
 
@@ -101,40 +108,72 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: explore, prepare, train, evaluate and save; return the model's test metrics."""
-    result = experiment.train_and_evaluate(read_table(spark, data_dir, "reviews"), new_folder(spark, "experiment"))
+    corpus, path = read_table(spark, data_dir, "reviews"), new_folder(spark, "experiment")
+    result = experiment.train_and_evaluate(corpus, path, sources=_sources(data_dir))
     sizes = ("train_samples", "val_samples", "test_samples", "test_positives")
     return result.select("model_type", *sizes, "threshold", *CELLS, *RATIOS, "roc_auc", "pr_auc")
 
 
-def _standings(comparison: DataFrame, *more: str) -> DataFrame:
-    columns = ("model_type", "ordinal", "test_samples", *COMPARED_METRICS, "val_f1", *more, "is_best")
-    return comparison.fillna(0.0, list(COMPARED_METRICS)).select(*columns)
-
-
 def train_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train five kinds of classifier on one prepared dataset and name the one with the best test F1."""
-    corpus, vectors = read_table(spark, data_dir, "reviews"), _saved_vectors(spark, data_dir)
-    return _standings(experiment.train_and_compare(corpus, new_folder(spark, "experiment"), vectors=vectors))
+    corpus, path = read_table(spark, data_dir, "reviews"), new_folder(spark, "experiment")
+    models = experiment.train_and_compare(corpus, path, vectors=_saved_vectors(spark, data_dir), sources=_sources(data_dir))
+    columns = ("model_type", "ordinal", "test_samples", *COMPARED_METRICS, "val_f1", "is_best")
+    return models.fillna(0.0, list(COMPARED_METRICS)).select(*columns)
 
 
-def train_deep_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the nine deep networks, embeddings included, on all train rows.
+def _sample_counts(model: TextModel) -> list[Column]:
+    return [F.lit(getattr(model.record, name)).cast("long").alias(name) for name in ("train_samples", "val_samples")]
 
-    A screening uses quarter-width layers and three epochs at a high rate. The best on validation
-    data is the one to train at full size with the ``train`` command.
-    """
-    screening = Training(embedding_dim=32, network_scale=0.25, epochs=3, learning_rate=0.005, dropout=0.2)
+
+def compare_training_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the four iterative classifiers, to see how fast each learns and where it starts to overfit."""
     corpus, path = read_table(spark, data_dir, "reviews"), new_folder(spark, "experiment")
-    comparison = experiment.train_and_compare(corpus, path, DEEP_NETWORKS, training=screening, choose_on="val")
-    return _standings(comparison, "train_samples")
+    options = {"vectors": _saved_vectors(spark, data_dir), "sources": _sources(data_dir)}
+    models = experiment.train_models(corpus, path, experiment.ITERATIVE_COMPARISON, **options)
+    gap = (F.col("val_loss") - F.col("loss")).alias("loss_gap")
+    return read_published(spark, f"{path}/training", "learning_curves").select(
+        F.col("run_id").alias("model_type"), "epoch", *_sample_counts(models[0]), *CURVES, gap, "is_best_epoch"
+    )
+
 
+def train_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a classifier of the caller's, under callbacks of the caller's, and return what one of them recorded.
 
-def train_on_saved_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a small convolutional network on top of the saved word vectors, kept frozen; return its history."""
-    dataset = _prepared(spark, data_dir, _saved_vectors(spark, data_dir))
-    training = Training(network_scale=0.25, epochs=3, learning_rate=0.005, dropout=0.2, freeze_embedding=True)
-    model = train_model(dataset, "cnn", new_folder(spark, "model"), training)
-    return spark.createDataFrame(history_table(model.history)).drop("attempt")
+    The classifier is MLlib's perceptron on which of the thousand most frequent words occur. The other
+    callback stops once validation accuracy has failed to rise twice in a row.
+    """
+    space, recorded = FeatureSpace(n_ids=1_000, widths=(1,)), []
+
+    def warm_started(before: MultilayerPerceptronClassificationModel | None) -> MultilayerPerceptronClassifier:
+        perceptron = MultilayerPerceptronClassifier(layers=[space.size, 8, 2], maxIter=10, seed=DEFAULT_SEED)
+        return perceptron if before is None else perceptron.setInitialWeights(before.weights)
+
+    def has_stalled_twice(epoch: Epoch) -> bool:
+        best = highest_accuracy(recorded)
+        return best is not None and epoch.epoch - best.epoch >= 2
+
+    path = new_folder(spark, "experiment")
+    (model,) = experiment.train_models(
+        read_table(spark, data_dir, "reviews"),
+        path,
+        [SuppliedModel("word_perceptron", space, warm_started)],
+        training=Training(epochs=20, rules=None),
+        sources=_sources(data_dir),
+        callbacks=[recorded.append, has_stalled_twice],
+    )
+    name, last = model.record.model_type, model.history[-1]
+    saved = TextModel.load(spark, f"{path}/models/{name}/{FINAL}").classifier
+    rescored = saved.score(Dataset.load(spark, f"{path}/dataset").split("val"))
+    saved_loss = rescored.agg(F.avg(cross_entropy(F.col("label"), F.col("probability")))).first()[0]
+    return spark.createDataFrame(history_table(recorded)).select(
+        "epoch",
+        F.lit(name).alias("model_name"),
+        *_sample_counts(model),
+        *CURVES,
+        ((F.col("epoch") == last.epoch) & F.lit(last.stop_requested)).alias("stop_requested"),
+        F.lit(saved_loss).cast("double").alias("saved_val_loss"),
+    )
 
 
 def sweep_settings(spark: SparkSession, data_dir: str) -> DataFrame:

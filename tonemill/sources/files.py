@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import json
+from collections.abc import Mapping
 from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
@@ -55,14 +58,28 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+    return json.loads(read_bytes(spark, path))
+
+
+def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, np.ndarray]) -> None:
+    buffer = io.BytesIO()
+    np.savez(buffer, **arrays)
+    write_bytes(spark, path, buffer.getvalue())
+
+
+def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    return dict(np.load(io.BytesIO(read_bytes(spark, path))))
 
 
 def write_small_table(spark: SparkSession, folder: str, table: pa.Table) -> None:

@@ -152,10 +152,12 @@ class FeatureModel:
             tallies, gradient = np.zeros((2, 3)), np.zeros(len(weights))
             for batch in batches:
                 marks = np.column_stack([batch["label"].to_numpy(), batch["is_train"].to_numpy()])
-                for features, some in zip(space.features(batch.columns[2:], shared, batch_size), chunks(marks, batch_size)):
+                parts = space.features(batch.columns[2:], shared, batch_size)
+                for features, some in zip(parts, chunks(marks, batch_size)):
                     (labels, is_train), logits = some.T, head.logits(weights, features)
                     predicted, losses = sigmoid(logits), np.logaddexp(0, logits * (1 - 2 * labels))
-                    per_row = np.column_stack([np.ones(len(labels)), losses, (predicted >= DEFAULT_THRESHOLD) == labels])
+                    is_right = (predicted >= DEFAULT_THRESHOLD) == labels
+                    per_row = np.column_stack([np.ones(len(labels)), losses, is_right])
                     tallies += np.stack([is_train, 1 - is_train]) @ per_row
                     head.add_gradient(gradient, weights, features, (predicted - labels) * is_train)
             return np.append(tallies, gradient)

@@ -40,7 +40,7 @@ def model_names(models: Iterable[str | SuppliedModel]) -> list[str]:
 
 @dataclass(frozen=True, eq=False)
 class TextModel:
-    """A classifier with the vocabulary and the class names it was trained with. The run record and history are optional."""
+    """A classifier with the vocabulary and class names it was trained with. Record and history are optional."""
 
     classifier: NaiveBayes | FeatureModel | SuppliedModel | BiLstm | ForeignModel
     vocabulary: Vocabulary

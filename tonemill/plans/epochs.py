@@ -66,10 +66,10 @@ class EpochTrainer:
         rows, training = self._dataset.split("train", "val"), self._training
         attempt = self.history[-1].attempt + 1 if self.history else 1
         while not self._is_over():
-            began, rate = time.monotonic(), training.learning_rate
+            began, number, rate = time.monotonic(), len(self.history) + 1, training.learning_rate
             if training.rules:
                 rate = next_rate(self.history, rate, training.rules)
-            self._model, epoch = self._model.run_epoch(rows, replace(training, learning_rate=rate), len(self.history) + 1)
+            self._model, epoch = self._model.run_epoch(rows, replace(training, learning_rate=rate), number)
             epoch = replace(epoch, attempt=attempt)
             wishes = [callback(epoch) for callback in self._callbacks]
             self.history.append(replace(epoch, stop_requested=any(wishes)))
@@ -82,13 +82,15 @@ class EpochTrainer:
             yield self.history[-1]
 
     def finish(self) -> FeatureModel | SuppliedModel:
-        """Train to the end. Returns the model of the lowest validation loss; the last one without rules or validation."""
+        """Train to the end. Returns the model of the lowest validation loss; without rules or validation, the last."""
         for _ in self.epochs():
             pass
         best = self._training.rules and lowest_loss(self.history)
         if not best:
             return self._model
-        return self._best or self._model.with_progress(self._spark, f"{self._saves.path}/{self._saved_as[best.epoch - 1]}")
+        if self._best:
+            return self._best
+        return self._model.with_progress(self._spark, f"{self._saves.path}/{self._saved_as[best.epoch - 1]}")
 
     def _is_over(self) -> bool:
         history, rules = self.history, self._training.rules

@@ -25,7 +25,7 @@ def load_external_network(
     preparation: Preparation = Preparation(),
     embedding_dim: int = Training.embedding_dim,
 ) -> TextModel:
-    """Load a bidirectional LSTM that was trained elsewhere, on sequences padded at the end, from three Parquet tables."""
+    """Load a bidirectional LSTM trained elsewhere, on sequences padded at the end, from three Parquet tables."""
     pieces = {"network weights": weights_path, "token vectors": vectors_path, "vocabulary": vocabulary_path}
     tensors, vectors, word_index = (spark.read.parquet(files.require(spark, at, what)) for what, at in pieces.items())
     network = BiLstm.from_tables(tensors, vectors, preparation.max_words, embedding_dim)
@@ -39,7 +39,7 @@ def predict(
     text_column: str = "body",
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """One ``preview, sentiment, confidence, probability`` per id, for a table or a stream, in the model's class names."""
+    """One ``preview, sentiment, confidence, probability`` per id of a table or stream, in the model's class names."""
     if model is None:
         raise ValueError("No model is at hand; train one, or read a saved one with TextModel.load")
     require_columns(texts, [id_column, text_column], "table of texts")

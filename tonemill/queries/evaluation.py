@@ -234,7 +234,8 @@ TUNED_THRESHOLD_METRICS_SQL = f"""
 WITH {USABLE}, {_COUNTS}, {_GRID_SEARCH}, tuned AS (
     SELECT run_id, threshold, score AS val_f1, {CELLS} FROM (
         SELECT run_id, threshold, score, label, (probability >= threshold)::INT AS prediction
-        FROM (FROM usable WHERE split = 'test') JOIN (FROM searched WHERE split = 'val' AND metric = 'f1') USING (run_id))
+        FROM (FROM usable WHERE split = 'test')
+        JOIN (FROM searched WHERE split = 'val' AND metric = 'f1') USING (run_id))
     GROUP BY ALL)
 SELECT run_id, threshold, val_f1, {RATIOS}, default_f1 FROM tuned
 JOIN (SELECT run_id, {sql.ratio("2 * tp", "2 * tp + fp + fn")} AS default_f1 FROM counts WHERE split = 'test')
@@ -267,7 +268,8 @@ def paired_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAIRED_RUN_COMPARISON_SQL = f"""
 WITH {USABLE}, latest AS (
-    SELECT experiment_id, run_id, split, review_id, label = prediction AS ok FROM usable JOIN training_runs USING (run_id)
+    SELECT experiment_id, run_id, split, review_id, label = prediction AS ok
+    FROM usable JOIN training_runs USING (run_id)
     QUALIFY score_id = max(score_id) OVER (PARTITION BY run_id, split, review_id))
 SELECT a.run_id AS run_a, b.run_id AS run_b, split, experiment_id, count(*) AS n_shared,
        count(*) FILTER (a.ok AND b.ok) AS both_right, count(*) FILTER (a.ok AND NOT b.ok) AS only_a_right,

@@ -98,7 +98,8 @@ def evaluate_saved_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set a baseline of today's reviews against the saved network on the uploaded reviews, and keep the better."""
     uploaded = current_records(materialize(parse_uploads(spread(read_table(spark, data_dir, "review_files")))))
-    models = {"saved": saved_network(spark, data_dir), "retrained": fit_baseline(read_table(spark, data_dir, "reviews"))}
+    retrained = fit_baseline(read_table(spark, data_dir, "reviews"))
+    models = {"saved": saved_network(spark, data_dir), "retrained": retrained}
     return promote_best(models, uploaded, new_folder(spark, "current-model"))
 
 

@@ -117,7 +117,8 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train five kinds of classifier on one prepared dataset and name the one with the best test F1."""
     corpus, path = read_table(spark, data_dir, "reviews"), new_folder(spark, "experiment")
-    models = experiment.train_and_compare(corpus, path, vectors=_saved_vectors(spark, data_dir), sources=_sources(data_dir))
+    options = {"vectors": _saved_vectors(spark, data_dir), "sources": _sources(data_dir)}
+    models = experiment.train_and_compare(corpus, path, **options)
     columns = ("model_type", "ordinal", "test_samples", *COMPARED_METRICS, "val_f1", "is_best")
     return models.fillna(0.0, list(COMPARED_METRICS)).select(*columns)
 

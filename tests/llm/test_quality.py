@@ -61,6 +61,11 @@ def test_the_prior_is_recovered(prior):
     assert estimate_prior(*features) == approx(prior, abs=0.04)
 
 
+def test_a_crowd_of_equal_bad_rows_does_not_pass_for_good():
+    good = np.column_stack([np.ones(400), np.random.default_rng(0).normal(size=400), np.zeros(400)])
+    assert estimate_prior(good, np.vstack([good, [[1.0, 0.0, 3.0]] * 200])) == approx(2 / 3)
+
+
 @pytest.mark.parametrize("shift", [0.0, 4.0], ids=["non-negative", "negative"])
 def test_the_gradient_matches_finite_differences_of_the_risk(shift):
     random = np.random.default_rng(1)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.learning import collect_sample, descend, fit_logistic, sigmoid
-from tonemill.llm.words import Words, sorted_distinct, text_slices
+from tonemill.llm.words import Words, positions_within, sorted_distinct, text_slices
 from tonemill.operators.batches import to_lists
 
 SAMPLE_ROWS = 20_000
@@ -36,7 +36,7 @@ _N_KINDS = len(_CHARACTER_KINDS) + 1
 _N_SIGNALS = _N_KINDS + 5
 
 _KNOT_SHARES = (0.0, 0.02, 0.1, 0.5, 0.9, 0.98, 1.0)
-_STEPS, _RATE, _PENALTY = 400, 0.2, 0.01
+_STEPS, _RATE, _PENALTY = 400, 0.4, 0.01
 _PRIOR_CONFIDENCE = 0.1
 
 
@@ -89,8 +89,11 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     with the lowest upper confidence bound is taken, on scores of rows the classifier has not seen.
     """
     rows, is_trusted = np.vstack([trusted, unlabelled]), np.repeat([True, False], [len(trusted), len(unlabelled)])
-    # Equal rows share a half, so no row is scored by a classifier that saw its copy.
-    half = np.unique(rows.sum(axis=1), return_inverse=True)[1] % 2 == 0
+    # A trusted row shares a half with its unlabelled twin, but a crowd of equal rows is seen by both halves.
+    kinds = np.unique(rows.sum(axis=1), return_inverse=True)[1]
+    crowds, copy = 2 * kinds + is_trusted, np.empty(len(rows), np.int64)
+    copy[np.argsort(crowds, kind="stable")] = positions_within(np.bincount(crowds))
+    half = (kinds + copy) % 2 == 0
     scores = np.empty(len(rows))
     for seen in (half, ~half):
         scores[~seen] = rows[~seen] @ fit_logistic(rows[seen], is_trusted[seen])

@@ -7,8 +7,8 @@ straddles the edge of a text and the mask covers it exactly.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -28,6 +28,7 @@ TURNS_PER_SECTION = 1024
 MAX_PART_CHARS = 1 << 19
 
 _ROWS_PER_BATCH = 128
+_ROW_CHARS = 256
 _FORMATTED = (
     "section long, part int, text string, input_ids array<int>, token_starts array<int>, token_ends array<int>, "
     "loss_mask array<boolean>"
@@ -71,19 +72,25 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, _ROWS_PER_BATCH))
+    for some in _runs(rows, lambda row: len(row.get("text", "")) + _ROW_CHARS, MAX_PART_CHARS):
+        yield pa.RecordBatch.from_pylist(some, schema)
 
 
-def _parts(turns: Iterable[dict], max_chars: int) -> Iterator[list[dict]]:
-    part, size = [], 0
-    for turn in turns:
-        length = len(turn["header"]) + len(turn["text"]) + len(END)
-        if part and size + length > max_chars:
-            yield part
-            part, size = [], 0
-        part.append(turn)
-        size += length
-    yield part
+def _runs(rows: Iterable[dict], size_of: Callable[[dict], int], limit: int) -> Iterator[list[dict]]:
+    """Consecutive rows that stay within ``limit`` together, or one that exceeds it alone."""
+    run, filled = [], 0
+    for row in rows:
+        if run and filled + size_of(row) > limit:
+            yield run
+            run, filled = [], 0
+        run.append(row)
+        filled += size_of(row)
+    if run:
+        yield run
+
+
+def _rendered_length(turn: dict) -> int:
+    return len(turn["header"]) + len(turn["text"]) + len(END)
 
 
 def _render(turns: Sequence[dict], tokenizer: Tokenizer, learn_end: bool) -> dict:
@@ -126,7 +133,7 @@ def format_conversations(
         tokenizer = None
         for (conv_id, section), members in groupby(_rows(batches), itemgetter("conv_id", "section")):
             tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-            for number, part in enumerate(_parts(members, max_part_chars)):
+            for number, part in enumerate(_runs(members, _rendered_length, max_part_chars)):
                 yield {"conv_id": conv_id, "section": section, "part": number, **_render(part, tokenizer, learn_end)}
 
     section = F.floor(F.greatest("turn", F.lit(0)) / turns_per_section).alias("section")

@@ -12,9 +12,9 @@ from tonemill.operators.joins import salted_join
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``a, b``, give each ``node`` that is not the smallest of its ``component`` that smallest node.
 
-    In each round every node hooks onto its smallest neighbour. Hooks then skip one step, and all other
+    In each pass every node hooks onto its smallest neighbour. Hooks then skip one step, and all other
     links move to the hooks of their ends, until only stars are left. The number of links never grows,
-    a chain halves with each round, and no node's neighbours are gathered in one place.
+    a chain halves with each pass, and no node's neighbours are gathered in one place.
     """
     while True:
         ordered = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b"))

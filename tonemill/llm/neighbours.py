@@ -143,7 +143,8 @@ def _search_in_blocks(
                 found.append((np.full(len(ids), query_id), ids, distances))
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
-    (shards, n_shards), (blocks, n_blocks) = dealt(vectors, "shard", shard_values), dealt(queries, "block", block_values)
+    shards, n_shards = dealt(vectors, "shard", shard_values)
+    blocks, n_blocks = dealt(queries, "block", block_values)
     task = ["dimensions", "shard", "block"]
     shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).groupBy(*task)
     blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))).groupBy(*task)

@@ -256,9 +256,8 @@ losses AS (
     SELECT run_id, split, avg(-label * ln(p) - (1 - label) * ln(1 - p)) AS loss
     FROM (SELECT *, least(greatest(probability, 1e-7), 0.9999999e0) AS p FROM usable) GROUP BY ALL)
 SELECT bins.*,
-       weighted_avg(abs(mean_probability - positive_share), n_rows) OVER (PARTITION BY run_id, split)
-           AS calibration_error, loss
-FROM bins JOIN losses USING (run_id, split)"""
+       sum(abs(mean_probability - positive_share) * n_rows) OVER run / sum(n_rows) OVER run AS calibration_error, loss
+FROM bins JOIN losses USING (run_id, split) WINDOW run AS (PARTITION BY run_id, split)"""
 
 
 def paired_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def test_tokens_come_out_while_an_endless_word_is_still_being_read():
 
 
 def test_columns_of_odd_rows(spark):
-    codec, library = BpeCodec(spark, tokenizer_path(WORD_TOKENIZER)), Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+    path = tokenizer_path(WORD_TOKENIZER)
+    codec, library = BpeCodec(spark, path), Tokenizer.from_file(path)
     rows = [(None, "Héllo,  WORLD"), (1, None), (2, ""), (3, "same"), (3, "same"), (4, "long text " * 30_000)]
     ids = codec.encode(F.col("text"))
     columns = ["doc_id", ids, codec.decode(ids), codec.decode(ids, readable=True)]

@@ -32,7 +32,8 @@ def conversations():
 
 
 def in_order(conv_id):
-    own = [(turn is not None, turn, role or "", text or "") for conv, turn, role, text in conversations() if conv == conv_id]
+    rows = [row[1:] for row in conversations() if row[0] == conv_id]
+    own = [(turn is not None, turn, role or "", text or "") for turn, role, text in rows]
     return [row[2:] for row in sorted(own)]
 
 
@@ -75,4 +76,5 @@ def test_tokens_that_overlap_a_span_are_masked():
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert rows_of(audit_formatting(format_conversations(frame(spark, SCHEMA, []), tokenizer_path(CHAT_TOKENIZER)))) == []
+    formatted = format_conversations(frame(spark, SCHEMA, []), tokenizer_path(CHAT_TOKENIZER))
+    assert rows_of(audit_formatting(formatted)) == []

@@ -62,7 +62,8 @@ def index(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("max_broadcast_rows", [1_000_000, 0], ids=["broadcast", "join"])
 def test_contamination_matches_brute_force(spark, index, max_broadcast_rows):
-    report = measure_contamination(replace(index, max_broadcast_rows=max_broadcast_rows), frame(spark, ITEMS, BENCHMARK))
+    limited = replace(index, max_broadcast_rows=max_broadcast_rows)
+    report = measure_contamination(limited, frame(spark, ITEMS, BENCHMARK))
     rows = rows_of(report.drop("row_key"))
     assert sorted(rows, key=repr) == sorted((brute_force(*row) for row in DOCUMENTS), key=repr)
     assert [row[-1] for row in rows if row[0] in (2, 3, 4)] == [False, True, False]

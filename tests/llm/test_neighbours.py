@@ -34,7 +34,8 @@ def test_only_a_small_share_of_clustered_vectors_is_verified():
 
 
 def test_odd_rows_and_ties(spark):
-    rows = [(0, [1, 0]), (5, [1, 0]), (3, [1, 0]), (3, [1, 0]), (3, [9, 9]), (4, [4, 4]), (None, [1, 0]), (6, [1, 0, 0])]
+    rows = [(0, [1, 0]), (5, [1, 0]), (3, [1, 0]), (3, [1, 0]), (3, [9, 9]), (4, [4, 4])]
+    rows += [(None, [1, 0]), (6, [1, 0, 0])]
     rows += [(100, None), (200, [0, 0]), (300, [nan, 1]), (400, [inf, 1]), (500, [None, 1]), (600, []), (700, [7])]
     vectors = with_clashing_columns(frame(spark, VECTORS, rows))
     found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))

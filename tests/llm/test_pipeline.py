@@ -14,8 +14,7 @@ BANNER = " ".join(made_up_words(6, -1))
 
 
 def write_tables(folder, texts, trusted):
-    rows = [(doc_id, text, text and len(text)) for doc_id, text in texts]
-    table = arrow_table("doc_id long, text string, n_chars long", [(i, text, n or 0) for i, text, n in rows])
+    table = arrow_table("doc_id long, text string, n_chars long", [(i, text, len(text or "")) for i, text in texts])
     for name in ("row", "row_key", "n_dropped", "kept"):
         table = table.append_column(name, pa.repeat("mine", len(texts)))
     add_file(folder, "documents", table)

@@ -40,7 +40,8 @@ def test_classifiers_are_accurate_on_held_out_labels(spark, large_dir, query, la
     rows, labels = query(spark, large_dir).collect(), {r["doc_id"]: r[label] for r in read_rows(large_dir, "labels")}
     assert len(rows) == len(read_rows(large_dir, "documents"))
     assert all((row.held_out, row.predicted) == (fold(row.doc_id, n_folds) == held, row.score >= 0.3) for row in rows)
-    truth, scores = np.array([(labels[row.doc_id], row.score) for row in rows if row.held_out and row.doc_id in labels]).T
+    judged = [(labels[row.doc_id], row.score) for row in rows if row.held_out and row.doc_id in labels]
+    truth, scores = np.array(judged).T
     assert brute_force.roc_auc(truth, scores) > 0.97
     assert (scores[truth == 1] >= 0.3).mean() > 0.93 and (scores[truth == 0] < 0.3).mean() > 0.97
 
@@ -66,9 +67,11 @@ def test_token_digests_match_the_tokenizers_library(spark, small_dir):
         contents = np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False).encode()
         return row["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
-    assert rows_of(queries.token_round_trip(spark, small_dir)) == sorted(map(expected, read_rows(small_dir, "documents")))
+    found = rows_of(queries.token_round_trip(spark, small_dir))
+    assert found == sorted(map(expected, read_rows(small_dir, "documents")))
 
 
 def test_the_search_finds_nine_in_ten_true_neighbours(spark, large_dir):
     vectors = queries.read(spark, large_dir, "embeddings")
-    assert measure_recall(queries.similar_embeddings(spark, large_dir), vectors, vectors.where("vec_id % 100 = 0")) >= 0.9
+    found = queries.similar_embeddings(spark, large_dir)
+    assert measure_recall(found, vectors, vectors.where("vec_id % 100 = 0")) >= 0.9

@@ -15,7 +15,8 @@ def corpus():
     draw = random.Random(0)
 
     def line():
-        return draw.choice(["", " \t", "\xa0"]) + draw.choice([str, str.upper])(draw.choice(LINES)) + draw.choice("\r\v ")
+        indent = draw.choice(["", " \t", "\xa0"])
+        return indent + draw.choice([str, str.upper])(draw.choice(LINES)) + draw.choice("\r\v ")
 
     rows = [(i, "\n".join(line() for _ in range(draw.randrange(1, 8)))) for i in range(70)]
     long = "\n".join([LINES[0]] * 20_000)

@@ -23,7 +23,7 @@ def text(seed, n_insults):
 
 def judged(spark, tagger, texts):
     verdicts = dict(rows_of(documents(spark, enumerate(texts)).select("doc_id", tagger.judge(F.col("text")))))
-    return [(verdicts[i].score, [said[span.start : span.end] for span in verdicts[i].spans]) for i, said in enumerate(texts)]
+    return [(score, [texts[i][start:end] for start, end, _ in spans]) for i, (score, spans) in verdicts.items()]
 
 
 def test_forward_backward_matches_the_sum_over_all_paths():

@@ -191,11 +191,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(judged.select("doc_id", "held_out", "verdict.score", n_spans))
 
 
-def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of BPE tokens, with digests of their ids and of the text they decode to."""
-    codec = BpeCodec(spark, tokenizer_path(WORD_TOKENIZER))
+def encode_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_tokens``, digests of the token ids and of the text they decode to, and the ``input_ids``."""
+    codec = BpeCodec(docs.sparkSession, tokenizer_path(WORD_TOKENIZER))
 
-    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string, input_ids: array<int>>")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             columns = {
@@ -204,11 +204,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                 "decoded_sha256": [
                     hashlib.sha256(text.encode()).hexdigest() for text in decode_lists(codec.assembler(), lists)
                 ],
+                "input_ids": lists,
             }
             yield pa.record_batch(columns).to_struct_array()
 
-    docs = texts_of(read(spark, data_dir, "documents"))
-    return docs.select("doc_id", digests(codec.encode(F.col("text"))).alias("tokens")).select("doc_id", "tokens.*")
+    tokens = digests(codec.encode(F.col("text"))).alias("tokens")
+    return texts_of(docs).select("doc_id", tokens).select("doc_id", "tokens.*")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of their ids and of the text they decode to."""
+    return encode_documents(read(spark, data_dir, "documents")).drop("input_ids")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

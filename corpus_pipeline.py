@@ -10,16 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.llm import BpeCodec, drop_contaminated, drop_near_duplicates
-from tonemill.llm.queries import (
-    SCORE_THRESHOLD,
-    WORD_TOKENIZER,
-    drop_shared_lines,
-    learn_quality,
-    read,
-    tokenizer_path,
-)
-from tonemill.llm.tables import store, texts_of
+from tonemill.llm import drop_contaminated, drop_near_duplicates
+from tonemill.llm.queries import SCORE_THRESHOLD, drop_shared_lines, encode_documents, learn_quality, read
+from tonemill.llm.tables import store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +42,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, input_ids, n_tokens`` for each whole text."""
-    ids = BpeCodec(spark, tokenizer_path(WORD_TOKENIZER)).encode(F.col("text"))
-    encoded = texts_of(docs).select("doc_id", ids.alias("input_ids"))
-    return encoded.withColumn("n_tokens", F.array_size("input_ids").cast("long"))
+    """The ``input_ids`` of each whole text, with digests of them and of the text that they decode to."""
+    return encode_documents(docs)
 
 
 STAGES = [

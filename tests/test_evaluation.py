@@ -66,14 +66,16 @@ def test_areas_agree_with_mllib_on_a_large_crowded_group(spark):
 
 
 def test_a_clear_lead_on_shared_reviews_names_the_better_run(spark):
-    rows = [(i, run, i % 6, "test", 1, p) for i, (run, p) in enumerate([(1, 0.9)] * 6 + [(1, 0.1)] * 5 + [(2, 0.9)] * 6)]
+    logged = [(1, 0.9)] * 6 + [(1, 0.1)] * 5 + [(2, 0.9)] * 6
+    rows = [(i, run, i % 6, "test", 1, p) for i, (run, p) in enumerate(logged)]
     scores, runs = frame(spark, "model_scores", rows), frame(spark, "training_runs", [(1, 8), (2, 8)])
     assert rows_of(reliability.paired_comparison(scores, runs)) == [(1, 2, "test", 8, 6, 1, 0, 5, 0, -5 / 6, 5.0, 2)]
 
 
 def test_distributions_from_the_tally_equal_those_from_the_scores(spark, tmp_path):
     scores = frame(spark, "model_scores", awkward.TABLES["model_scores"])
-    reports, direct = evaluate_scores(scores, str(tmp_path)), ScoreDistributions(classification.usable(scores), RUN_AND_SPLIT)
+    reports = evaluate_scores(scores, str(tmp_path))
+    direct = ScoreDistributions(classification.usable(scores), RUN_AND_SPLIT)
     assert_same_table(reports.read("score_histogram"), direct.histogram())
     assert_same_table(reports.read("score_density"), direct.density())
 

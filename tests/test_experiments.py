@@ -97,7 +97,9 @@ def test_bad_model_lists_are_refused_before_any_work(spark, tmp_path, model_type
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("query", [training.ngram_classifier, training.sequence_classifier, training.ensemble_classifier])
+@pytest.mark.parametrize(
+    "query", [training.ngram_classifier, training.sequence_classifier, training.ensemble_classifier]
+)
 def test_classifiers_score_every_review_and_equal_texts_alike(spark, small_dir, query):
     texts = {row["review_id"]: tuple(brute_force.clean_words(row["review"])) for row in read_rows(small_dir, "reviews")}
     rows = query(spark, small_dir).collect()

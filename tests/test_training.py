@@ -9,7 +9,6 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests import brute_force
 from tests.support import assert_same_table, frame
 from tonemill.config import Preparation, Training
 from tonemill.models import descent
@@ -166,7 +165,8 @@ def test_training_without_validation_keeps_the_last_epoch(corpus, tmp_path):
 
 def test_vectors_are_learned_from_whole_texts(corpus, dataset, embedded, tmp_path):
     cut_short = prepare_dataset(corpus, str(tmp_path), replace(SMALL, max_len=1))
-    np.testing.assert_allclose(cut_short.with_vectors(Training(embedding_dim=8)).vectors.matrix, embedded.vectors.matrix)
+    learned = cut_short.with_vectors(Training(embedding_dim=8)).vectors
+    np.testing.assert_allclose(learned.matrix, embedded.vectors.matrix)
 
 
 @pytest.mark.parametrize("model_type", ["naive_bayes", "ngram", "sequence"])

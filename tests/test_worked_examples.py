@@ -50,11 +50,17 @@ TABLES = {
         (3, 1, 1, 0.6, 0.7, 0.5, 0.75),
         (4, 9, 1, 0.3, 0.9),
     ],
-    "metric_files": [(1, 1, NOON, '{"f1_score": 0.9}'), (2, 1, NOON, '{"f1_score": 0.4}'), (3, 1, NOON, "{"), (4, 2, NOON, "{}")],
+    "metric_files": [
+        (1, 1, NOON, '{"f1_score": 0.9}'),
+        (2, 1, NOON, '{"f1_score": 0.4}'),
+        (3, 1, NOON, "{"),
+        (4, 2, NOON, "{}"),
+    ],
 }
 
 TEST_1, VAL_1, TEST_2 = (1, "test"), (1, "val"), (2, "test")
-RANKED = [(1, "<OOV>", None), (2, "good", 2), *((i, w, 1) for i, w in enumerate("acting the plots bored kids bad".split(), 3))]
+SEEN_ONCE = "acting the plots bored kids bad".split()
+RANKED = [(1, "<OOV>", None), (2, "good", 2), *((i, w, 1) for i, w in enumerate(SEEN_ONCE, 3))]
 # With add-one smoothing over eight entries, the positive reviews have 3 + 8 tokens and the negative ones 5 + 8.
 RATIO, PRIOR_ODDS = 13 / 11, 3 / 4
 
@@ -80,8 +86,8 @@ def curve(series, values, points, overhang):
     width = stdev(values) * len(values) ** -0.2
     low, high = min(values) - overhang * width, max(values) + overhang * width
     grid = (low + point * (high - low) / (points - 1) for point in range(points))
-    heights = (sum(exp(-(((x - v) / width) ** 2) / 2) for v in values) / len(values) / width / sqrt(2 * pi) for x in grid)
-    return [(*series, point, height) for point, height in enumerate(heights)]
+    heights = (sum(exp(-(((x - v) / width) ** 2) / 2) for v in values) / len(values) for x in grid)
+    return [(*series, point, height / width / sqrt(2 * pi)) for point, height in enumerate(heights)]
 
 
 SEQUENCES = {1: [2, 1, 2, 1, 1], 2: [1] * 5, 3: [3], 4: [], 5: []}
@@ -107,7 +113,10 @@ WORKED = {
         [("film_id", 1, 32), ("review", 1, 49), ("review_id", 0, 40), ("sentiment", 1, 32)],
     ),
     "label_distribution": ("sentiment share place", [("negative", 0.4, 1), ("positive", 0.4, 2)]),
-    "text_lengths": ("review_id char_count word_count", [(1, 24, 3), (2, 22, 5), (3, 3, 1), (4, None, None), (5, 0, 0)]),
+    "text_lengths": (
+        "review_id char_count word_count",
+        [(1, 24, 3), (2, 22, 5), (3, 3, 1), (4, None, None), (5, 0, 0)],
+    ),
     "length_stats": (
         "measure n_texts mean_length std_length median_length",
         [("char_count", 4, 12.25, 12.5, 12.5), ("word_count", 4, 2.25, sqrt(59 / 12), 2)],
@@ -149,7 +158,10 @@ WORKED = {
             for cut in ("post", "pre")
         ],
     ),
-    "sequence_stats": ("max_len n_sequences avg_sequence_length lost_tokens", [(n, 5, 1.6, 0) for n in (100, 200, 400)]),
+    "sequence_stats": (
+        "max_len n_sequences avg_sequence_length lost_tokens",
+        [(n, 5, 1.6, 0) for n in (100, 200, 400)],
+    ),
     "encode_new_texts": ("text_id n_tokens sequence", [(1, 2, padded(2, 1)), (2, 0, padded())]),
     "vocab_roundtrip": ("text_id sequence vocabulary_rows", [(1, padded(2, 1), 8), (2, padded(), 8)]),
     "vocabulary_coverage": (
@@ -220,7 +232,10 @@ WORKED = {
         + [(*VAL_1, None, 1), (*VAL_1, 0.3, 0), (*TEST_2, None, 1), (*TEST_2, 0.1, 0.5), (*TEST_2, 0.7, 0)],
     ),
     "average_precision": ("run_id split pr_auc", [(*TEST_1, 5 / 6), (*VAL_1, None), (*TEST_2, 0.5)]),
-    "best_f1_threshold": ("run_id split threshold f1_score", [(*TEST_1, 0.4, 0.8), (*VAL_1, None, None), (*TEST_2, 0.1, 2 / 3)]),
+    "best_f1_threshold": (
+        "run_id split threshold f1_score",
+        [(*TEST_1, 0.4, 0.8), (*VAL_1, None, None), (*TEST_2, 0.1, 2 / 3)],
+    ),
     "threshold_search": (
         "run_id split metric threshold score",
         [(*TEST_1, "accuracy", 0.21, 0.75), (*TEST_1, "f1", 0.21, 0.8), (*TEST_1, "youden", 0.21, 0.5)]
@@ -239,7 +254,8 @@ WORKED = {
     ),
     "misclassified_rows": (
         "score_id true_label confidence preview",
-        [(2, "Negative", 0.6, BORED), (4, "Positive", 0.6, None), (7, "Negative", 0.7, BORED), (8, "Positive", 0.9, GOOD)],
+        [(2, "Negative", 0.6, BORED), (4, "Positive", 0.6, None)]
+        + [(7, "Negative", 0.7, BORED), (8, "Positive", 0.9, GOOD)],
     ),
     "error_summary": ("run_id split n_unusable error_rate", [(*TEST_1, 1, 0.5), (*VAL_1, 0, 0), (*TEST_2, 0, 1)]),
     "score_histogram": (
@@ -257,7 +273,8 @@ WORKED = {
     ),
     "metrics_by_film": (
         "run_id split film_id accuracy roc_auc",
-        [(*TEST_1, None, 0, None), (*TEST_1, 7, 0.5, 1), (*TEST_1, 8, 1, None), (*VAL_1, 8, 1, None), (*TEST_2, 7, 0, 0)],
+        [(*TEST_1, None, 0, None), (*TEST_1, 7, 0.5, 1), (*TEST_1, 8, 1, None)]
+        + [(*VAL_1, 8, 1, None), (*TEST_2, 7, 0, 0)],
     ),
     "hardest_reviews": ("place review_id wrong_runs scored_runs", [(1, 2, 2, 2), (2, 4, 1, 1), (3, 1, 1, 2)]),
     "load_run_records": ("run_id epochs max_len is_valid", [(1, 3, 200, True), (2, 10, None, False)]),
@@ -287,7 +304,10 @@ WORKED = {
     "stream_predict_texts": PREDICTIONS,
     "stream_daily_sequence_stats": ("sent_day n_texts oov_share", [(None, 1, None), (date(2025, 3, 1), 1, 0.5)]),
     "stream_running_metrics": CELL_COUNTS,
-    "stream_training_monitor": ("run_id best_epoch stalled_epochs should_stop", [(1, 1, 1, False), (9, None, None, False)]),
+    "stream_training_monitor": (
+        "run_id best_epoch stalled_epochs should_stop",
+        [(1, 1, 1, False), (9, None, None, False)],
+    ),
 }
 
 

@@ -3,16 +3,21 @@
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and finds its
 side tables in the folder ``sf_dir``. All but the last return the columns they were given. Null and
 empty texts, repeated rows and empty tables pass through as the operator of each stage describes.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.llm import drop_contaminated, drop_near_duplicates
 from tonemill.llm.queries import SCORE_THRESHOLD, drop_shared_lines, encode_documents, learn_quality, read
 from tonemill.llm.tables import store
+from tonemill.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and tokenize a corpus.")
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.out)

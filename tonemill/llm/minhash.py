@@ -13,7 +13,7 @@ from tonemill.llm.binomial import collision_threshold
 from tonemill.llm.words import Words, positions_within, scramble, sorted_distinct, text_slices
 from tonemill.operators.batches import chunks
 
-_SHINGLES_AT_ONCE = 512
+_SHINGLES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class MinHashing:
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
-        return (scramble(np.arange(self.coordinates)) | np.uint64(1))[:, None]
+        return (scramble(np.arange(self.coordinates)).astype(np.uint32) | np.uint32(1))[:, None]
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. A text of fewer words, but not none, has one."""
@@ -51,10 +51,13 @@ class MinHashing:
                 yield sorted_distinct(runs[start : start + length])
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        """The least value under each permutation, each packed with its coordinate into one number."""
-        least = [(self._multipliers * some).min(axis=1) for some in chunks(shingles, _SHINGLES_AT_ONCE)]
-        tagged = np.minimum.reduce(least) * np.uint64(self.coordinates) + np.arange(self.coordinates, dtype=np.uint64)
-        return tagged.view(np.int64)
+        """The first shingle under each permutation, each packed with its coordinate into one number."""
+        firsts = shingles[:0]
+        for some in chunks(shingles, _SHINGLES_AT_ONCE):
+            # Permuting half of each hash is enough to pick one, and several times faster.
+            rivals = np.append(firsts, some)
+            firsts = rivals[(self._multipliers * rivals.astype(np.uint32)).argmin(axis=1)]
+        return (firsts * np.uint64(self.coordinates) + np.arange(self.coordinates, dtype=np.uint64)).view(np.int64)
 
     def are_near(self, left: np.ndarray, right: np.ndarray) -> bool:
         """The exact test, on two full sets."""

@@ -45,10 +45,10 @@ def find_near_duplicates(
     """
     signed = _sign(docs, hashing)
     first = [F.min("row").alias("node"), F.min("row_key.doc_id").alias("first_id")]
-    sets = store(signed.where(F.col("n_shingles") > 0).groupBy("digest").agg(*first))
-    nodes = signed.withColumnRenamed("row", "node").join(sets, "node", "left_semi")
+    example = [F.min_by(name, "row").alias(name) for name in ("row_key", "weight", "signature")]
+    nodes = store(signed.where(F.col("n_shingles") > 0).groupBy("digest").agg(*first, *example))
 
-    members = _pack(_prefixes(nodes, hashing), signed, docs, pack_bytes)
+    members = _pack(_prefixes(nodes, hashing), nodes, docs, pack_bytes)
     hub_visits = members.select(F.col("hub").alias("node"), "pack", F.lit(0).alias("shift")).distinct()
     links = at_home = store(_meet(members, hub_visits, hashing, among_residents=True))
     visits = _open_visits(members.drop("text").join(at_home.where("resident"), "node"), pack_bytes)
@@ -56,7 +56,8 @@ def find_near_duplicates(
         links = at_home.union(_meet(members, visits, hashing, among_residents=False))
 
     components = connected_components(links.select(F.col("node").alias("a"), F.col("smallest").alias("b")))
-    grouped = store(sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    grouped = nodes.join(components, "node", "left")
+    grouped = store(grouped.select("digest", "first_id", F.coalesce("component", "node").alias("component")))
     smallest = store(grouped.groupBy("component").agg(F.min("first_id").alias("smallest")))
     labels = salted_join(grouped, smallest, "component").select("digest", "smallest")
 
@@ -124,13 +125,12 @@ def _most_central(*fields: str) -> Column:
     return F.max(F.struct("centrality", "node", *fields))
 
 
-def _pack(prefixes: DataFrame, signed: DataFrame, docs: DataFrame, pack_bytes: int) -> DataFrame:
+def _pack(prefixes: DataFrame, nodes: DataFrame, docs: DataFrame, pack_bytes: int) -> DataFrame:
     """Add to each node's prefix its ``hub, pack, weight`` and ``text``."""
     entries = prefixes.select("node", "centrality", F.explode("prefix").alias("pair"))
     hubs = store(entries.groupBy("pair").agg(_most_central().alias("hub")))
     chosen = salted_join(entries, hubs, "pair").groupBy("node").agg(F.max("hub")["node"].alias("hub"))
-    rows = signed.select(F.col("row").alias("node"), "row_key", "weight")
-    nodes = store(prefixes.join(chosen, "node").join(rows, "node"))
+    nodes = store(prefixes.join(chosen, "node").join(nodes.select("node", "row_key", "weight"), "node"))
     packed = _share_out(nodes, "hub", "lot", pack_bytes).withColumn("pack", F.xxhash64("hub", "lot")).drop("lot")
     texts = only_rows(docs.select("doc_id", "text"), nodes).select(row_key().alias("row_key"), "text")
     return store(packed.join(texts.dropDuplicates(["row_key"]), "row_key").drop("row_key"))
@@ -167,7 +167,7 @@ def _open_visits(placed: DataFrame, pack_bytes: int) -> DataFrame | None:
 def _meet(members: DataFrame, visits: DataFrame, hashing: MinHashing, among_residents: bool) -> DataFrame:
     """Join each pack with its visitors.
 
-    Returns ``node, resident`` and, of the nodes it got connected to, the most central as ``group`` and the ``smallest``.
+    Returns ``node, resident`` and, of the nodes connected to it, the ``smallest`` and as ``group`` the most central.
     """
 
     def link(task: pa.Table) -> pa.Table:
@@ -187,7 +187,10 @@ def _meet(members: DataFrame, visits: DataFrame, hashing: MinHashing, among_resi
         return pa.table({"node": nodes, "resident": resident, "group": nodes[groups], "smallest": smallest[groups]})
 
     columns = ["pack", "shift", "node", "centrality", "text"]
-    hosts = members.join(store(visits.select("pack", "shift").distinct()), "pack")
-    guests = visits.join(members.drop("pack"), "node")
+    if among_residents:
+        hosts = members.withColumn("shift", F.lit(0))
+    else:
+        hosts = members.join(visits.select("pack", "shift").distinct(), "pack")
+    guests = visits.join(members.withColumnRenamed("pack", "home"), "node").where(F.col("home") != F.col("pack"))
     tasks = hosts.select(*columns, F.lit(True).alias("resident")).union(guests.select(*columns, F.lit(False)))
     return tasks.groupBy("pack", "shift").applyInArrow(link, "node long, resident boolean, group long, smallest long")

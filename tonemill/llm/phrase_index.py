@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonemill.llm.tables import row_key, store, texts_of
+from tonemill.llm.tables import row_key, setting, store, texts_of
 from tonemill.llm.words import NON_WORD
 from tonemill.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, is_small
 from tonemill.session import new_folder
 
-# No word is empty, so the empty term can mark where a document ends.
-_END = ""
+_TERM_BUCKETS = 16
+# No word is empty, so the empty term can mark where a document ends. It has a bucket of its own.
+_END, _END_BUCKET = "", _TERM_BUCKETS
 
 
 def index_words(text: Column) -> Column:
@@ -25,13 +26,17 @@ def index_words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def _bucket() -> Column:
+    return F.when(F.col("term") == _END, _END_BUCKET).otherwise(F.pmod(F.hash("term"), F.lit(_TERM_BUCKETS)))
+
+
 @dataclass(frozen=True, eq=False)
 class PhraseIndex:
     """Postings ``term, doc, pos`` for every word of a corpus, where ``doc`` numbers its rows.
 
-    The index is divided by document: each task writes the posting lists of its own documents as one
-    segment. Building it takes no shuffle, and the list of a very frequent word is spread over all
-    segments. A last posting per document gives its length and its ``row_key``.
+    The index is partitioned by a hash of the term, so a search reads only the buckets of its words.
+    Each task adds one segment to every bucket: building takes no shuffle, and the list of a very
+    frequent word is spread over all segments. A last posting per document gives its length and ``row_key``.
     """
 
     postings: DataFrame
@@ -43,11 +48,13 @@ class PhraseIndex:
         path = path or new_folder(docs.sparkSession, "phrase-index")
         numbered = texts_of(docs).select(F.monotonically_increasing_id().alias("doc"), row_key().alias("key"), "text")
         terms = F.array_append(index_words(F.col("text")), _END)
+        key_at_end = F.when(F.col("term") == _END, F.col("key"))
         postings = numbered.select("doc", "key", F.posexplode(terms).alias("pos", "term")).select(
-            "term", "doc", "pos", F.when(F.col("term") == _END, F.col("key")).alias("row_key")
+            "term", "doc", "pos", key_at_end.alias("row_key"), _bucket().alias("bucket")
         )
-        # Ordering by a hash brings each list together with a radix sort instead of string comparisons.
-        postings.sortWithinPartitions(F.hash("term")).write.parquet(path, compression="zstd")
+        # With a file open per bucket, a task does not have to sort its postings before writing them.
+        with setting(docs.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 2 * _TERM_BUCKETS):
+            postings.write.parquet(path, partitionBy="bucket", compression="zstd")
         return cls(docs.sparkSession.read.schema(postings.schema).parquet(path))
 
     @classmethod
@@ -56,7 +63,7 @@ class PhraseIndex:
 
     def documents(self) -> DataFrame:
         """``doc, doc_id, row_key, n_words`` for every indexed row."""
-        ends = self.postings.where(F.col("term") == _END)
+        ends = self.postings.where(F.col("bucket") == _END_BUCKET)
         return ends.select("doc", "row_key.doc_id", "row_key", F.col("pos").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -72,7 +79,13 @@ class PhraseIndex:
         """
         if slop < 0:
             raise ValueError(f"slop must not be negative, got {slop}")
-        terms = self._rank_terms(phrases)
+        length = F.array_size("words").alias("length")
+        terms = store(phrases.select("phrase", length, F.posexplode("words").alias("offset", "term")))
+        buckets = set(terms.agg(F.collect_set(_bucket())).first()[0]) - {_END_BUCKET}
+        return replace(self, postings=self.postings.where(F.col("bucket").isin(buckets)))._match(terms, slop)
+
+    def _match(self, terms: DataFrame, slop: int) -> DataFrame:
+        terms = self._rank_terms(terms)
         terms = F.broadcast(terms) if is_small(terms, self.max_broadcast_rows) else terms
         occurrence = ["phrase", "doc", "start"]
 
@@ -94,11 +107,8 @@ class PhraseIndex:
         complete = matches.where(F.col("n_found") == F.col("length"))
         return complete.select("phrase", "doc", "first_word", "last_word", "exact")
 
-    def _rank_terms(self, phrases: DataFrame) -> DataFrame:
-        """``phrase, length, offset, term, rarity``, where rarity 1 is the word with the shortest list."""
-        terms = store(
-            phrases.select("phrase", F.array_size("words").alias("length"), F.posexplode("words").alias("offset", "term"))
-        )
+    def _rank_terms(self, terms: DataFrame) -> DataFrame:
+        """Add each term's ``rarity`` within its phrase, where 1 is the word with the shortest list."""
         wanted = broadcast_if_small(terms.select("term"), self.max_broadcast_rows)
         frequencies = self.postings.join(wanted, "term", "left_semi").groupBy("term").count()
         rarity = F.row_number().over(Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tonemill.functions.binding import let
 from tonemill.llm.tables import row_key, store, texts_of, with_findings
 from tonemill.llm.words import WHITESPACE, even_cuts, hash_strings
-from tonemill.operators.joins import MAX_BROADCAST_BYTES, salted_join
+from tonemill.operators.joins import MAX_BROADCAST_BYTES, is_small, salted_join
 
 _BITS_PER_LINE = 16
 _BITS_PER_HASH = 5
@@ -152,7 +152,8 @@ def drop_repeated_lines(
     shared = holders.groupBy("key").agg(F.count("*").alias("n_documents"), keeper.alias("keeper"))
     shared = store(shared.where(F.col("n_documents") >= min_documents))
 
-    lost = salted_join(suspects, shared, "key").where(~F.col("row_key.doc_id").eqNullSafe(F.col("keeper")))
+    confirmed = suspects.join(F.broadcast(shared), "key") if is_small(shared) else salted_join(suspects, shared, "key")
+    lost = confirmed.where(~F.col("row_key.doc_id").eqNullSafe(F.col("keeper")))
     losses = store(lost.groupBy("row_key").agg(F.collect_set("line").alias("lines")))
     return with_findings(docs, losses, lambda loss: _without_lines(loss["lines"]))
 

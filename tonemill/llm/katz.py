@@ -91,7 +91,7 @@ def count_ngrams(corpus: DataFrame, order: int, n_shards: int) -> DataFrame:
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in range(len(batch)):
-                ngrams, which = distinct_rows(Block.read(batch, number).ngrams(order))
+                ngrams, which = Block.read(batch, number).ngrams(order)
                 yield deal(_shards(ngrams, n_shards), {**dict(zip(names, ngrams)), "count": np.bincount(which)})
 
     def totals(packets: pa.Table) -> pa.Table:
@@ -236,7 +236,7 @@ class _Scorer:
         """A block's distinct n-grams of all lengths, and per length which of them ends at each position."""
         parts, places, n_rows = [], [], 0
         for length in range(1, self._order + 1):
-            ngrams, which = distinct_rows(block.ngrams(length))
+            ngrams, which = block.ngrams(length)
             parts.append([np.full_like(ngrams[0], NO_WORD)] * (self._order - length) + ngrams)
             places.append(which + n_rows)
             n_rows += len(ngrams[0])
@@ -275,13 +275,14 @@ class _Scorer:
         as_asked[shard_order(_shards(wanted, self._n_shards))] = np.arange(len(as_asked))
         answers = answers.sort_by("shard")
         found, weights = (unpack(answers[name])[0][as_asked] for name in ("count", "log_backoff"))
-        counts = [self._unigrams.words.of(block.ids), *(found[place] for place in places[1:])]
+        word_counts = self._unigrams.words.of(block.words)
+        counts = [word_counts[block.ranks], *(found[place] for place in places[1:])]
 
         def log_probability(length: int, at: np.ndarray) -> np.ndarray:
             """Of the tokens at these positions, each after the ``length - 1`` before it."""
-            count = counts[length - 1][at]
             if length == 1:
-                return np.log10(self._unigrams.probability(count))
+                return np.log10(self._unigrams.probability(word_counts))[block.ranks[at]]
+            count = counts[length - 1][at]
             seen, result = count > 0, np.empty(len(at))
             kept = _discounted(count[seen], self._discounts[length])
             result[seen] = np.log10(kept / counts[length - 2][at[seen] - 1])
@@ -289,12 +290,12 @@ class _Scorer:
             result[~seen] = backoff + log_probability(length - 1, at[~seen])
             return result
 
-        tokens, starts = np.flatnonzero(block.ids != START), block.starts
+        tokens, starts = np.flatnonzero(~block.is_start), np.flatnonzero(block.is_start)
         per_token = {
             "n_tokens": np.ones(len(tokens), bool),
             "n_known": counts[0][tokens] > 0,
             "n_backed_off": counts[-1][tokens] == 0,
-            "base_score": np.log10(self._unigrams.add_one_probability(counts[0][tokens])),
+            "base_score": np.log10(self._unigrams.add_one_probability(word_counts))[block.ranks[tokens]],
             "score": log_probability(self._order, tokens),
         }
         firsts = starts - np.arange(len(starts))

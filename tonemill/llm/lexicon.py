@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tonemill.llm.packets import pack, unpack
+from tonemill.llm.packets import distinct_rows, pack, ranked, unpack
 from tonemill.llm.tables import freeing_shuffles, store, texts_of
-from tonemill.llm.words import Words, positions_within, text_slices
+from tonemill.llm.words import Words, text_slices
 from tonemill.operators.ordering import number_rows
 from tonemill.sources.tables import require_columns
 
@@ -51,23 +51,27 @@ class WordCounts:
 
 @dataclass(frozen=True)
 class Block:
-    """Some documents as one run of ids, each between a ``START`` and an ``END``."""
+    """Some documents as one run of the ids ``words[ranks]``, each between a ``START`` and an ``END``."""
 
     doc_ids: pa.Array
-    ids: np.ndarray
+    words: np.ndarray
+    ranks: np.ndarray
+    is_start: np.ndarray
 
     @classmethod
     def read(cls, rows: pa.RecordBatch | pa.Table, number: int) -> Block:
-        return cls(rows["doc_ids"][number].values, unpack(rows["ids"][number : number + 1])[0])
-
-    @property
-    def starts(self) -> np.ndarray:
-        return np.flatnonzero(self.ids == START)
-
-    def ngrams(self, order: int) -> list[np.ndarray]:
-        """The ``order`` ids that end at each position, oldest first, with ``START`` before a text begins."""
-        depth = positions_within(np.diff(self.starts, append=len(self.ids)))
-        return [np.where(depth >= back, np.roll(self.ids, back), START) for back in reversed(range(order))]
+        ids, _ = unpack(rows["ids"][number : number + 1])
+        return cls(rows["doc_ids"][number].values, *ranked(ids), ids == START)
+
+    def ngrams(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The distinct runs of ``order`` ids, and which ends at each position. Before a text all is ``START``."""
+        if order == 1:
+            return [self.words], self.ranks
+        columns = [self.ranks]
+        while len(columns) < order:
+            columns.insert(0, np.where(self.is_start, self.ranks, np.roll(columns[0], 1)))
+        distinct, which = distinct_rows(columns)
+        return [self.words[column] for column in distinct], which
 
 
 @dataclass(frozen=True, eq=False)

@@ -55,20 +55,33 @@ def deal(shards: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.RecordBatc
     return pa.record_batch({"shard": shards[order[firsts]], **packed})
 
 
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative values in ascending order, and for each given value which of them it is."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)) >> (63 - bits):
+        return np.unique(values, return_inverse=True)
+    # With its position in the low bits of each value, a plain sort does the work of a much slower argsort.
+    tagged = np.sort((values << bits) | np.arange(len(values)))
+    ordered, which = tagged >> bits, np.empty(len(values), np.int64)
+    is_new = np.diff(ordered, prepend=-1) > 0
+    which[tagged & ((1 << bits) - 1)] = np.cumsum(is_new) - 1
+    return ordered[is_new], which
+
+
 def row_codes(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One integer per row of non-negative columns, equal and ordered exactly as the rows are."""
     codes = columns[0]
     for column in columns[1:]:
         width = int(column.max(initial=0)) + 1
         if (int(codes.max(initial=0)) + 1) * width >= 1 << 63:
-            codes = np.unique(codes, return_inverse=True)[1]
+            codes = ranked(codes)[1]
         codes = codes * width + column
     return codes
 
 
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows in ascending order, and for each given row which of them it is."""
-    codes, which = np.unique(row_codes(columns), return_inverse=True)
+    codes, which = ranked(row_codes(columns))
     example = np.empty(len(codes), np.int64)
     example[which] = np.arange(len(which))
     return [column[example] for column in columns], which

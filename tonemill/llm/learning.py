@@ -9,10 +9,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonemill.llm.tables import store
+
 # No single text may take more than this share of a sample's bytes, lest it crowd out all others.
 _LARGEST_SHARE = 1 / 16
 
 
+def draw_listed(docs: DataFrame, listed: DataFrame, max_rows: int) -> DataFrame:
+    """What :func:`collect_sample` would draw from the documents whose ``doc_id`` is listed. No text is shuffled."""
+    present = docs.select("doc_id").join(listed.select("doc_id"), "doc_id", "left_semi")
+    drawn = store(present.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    return docs.join(F.broadcast(drawn), "doc_id", "left_semi")
+
+
 def collect_sample(docs: DataFrame, value: Column, max_rows: int, max_bytes: int | None = None) -> pa.Array:
     """``value`` for a random sample of at most ``max_rows`` documents, with at most ``max_bytes`` of text.
 

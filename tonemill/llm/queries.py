@@ -15,17 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.llm import quality, toxicity
 from tonemill.llm.bpe import BpeCodec, decode_lists
 from tonemill.llm.decontamination import measure_contamination
 from tonemill.llm.katz import KatzModel
+from tonemill.llm.learning import draw_listed
 from tonemill.llm.lexicon import Lexicon
 from tonemill.llm.near_duplicates import find_near_duplicates
 from tonemill.llm.neighbours import nearest_neighbours
 from tonemill.llm.phrase_index import PhraseIndex
-from tonemill.llm.quality import QualityModel
 from tonemill.llm.repeated_lines import drop_repeated_lines
 from tonemill.llm.tables import texts_of
-from tonemill.llm.toxicity import ToxicityTagger
 from tonemill.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from tonemill.sources.tables import table_path
 
@@ -100,10 +100,10 @@ FROM docs LEFT JOIN hits USING (doc_id)
 """
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+def learn_quality(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Trust the documents labelled good, except a held-out fifth, and take all documents as unlabelled."""
-    trusted = labels.where((F.col("quality") == 1) & ~_in_fold(0, 5)).select("doc_id")
-    return QualityModel.fit(docs.join(trusted, "doc_id", "left_semi"), docs)
+    trusted = labels.where((F.col("quality") == 1) & ~_in_fold(0, 5))
+    return quality.QualityModel.fit(draw_listed(docs, trusted, quality.SAMPLE_ROWS), docs)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +184,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic and its number of offending spans, with a quarter held out."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(2, 4)
     labels = read(spark, data_dir, "labels").where(~held_out)
-    toxic, clean = (docs.join(labels.where(F.col("toxic") == label), "doc_id", "left_semi") for label in (1, 0))
-    verdict = ToxicityTagger.fit_documents(toxic, clean).judge(F.col("text"))
+    toxic, clean = (draw_listed(docs, labels.where(F.col("toxic") == label), toxicity.SAMPLE_ROWS) for label in (1, 0))
+    verdict = toxicity.ToxicityTagger.fit_documents(toxic, clean).judge(F.col("text"))
     judged = texts_of(docs).select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
     n_spans = F.array_size("verdict.spans").alias("n_spans")
     return _with_prediction(judged.select("doc_id", "held_out", "verdict.score", n_spans))

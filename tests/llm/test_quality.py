@@ -9,8 +9,9 @@ from pytest import approx
 from tests.llm.corpus import documents, made_up_words
 from tests.support import rows_of
 from tonemill.llm import QualityModel
-from tonemill.llm.learning import collect_sample, sigmoid
+from tonemill.llm.learning import collect_sample, draw_listed
 from tonemill.llm.quality import estimate_prior, risk_gradient, text_signals
+from tonemill.operators.batches import sigmoid
 
 
 def prose(seed):
@@ -85,3 +86,5 @@ def test_samples_are_bounded_and_independent_of_partitioning(spark):
     sample = collect_sample(docs, F.col("doc_id"), max_rows=100, max_bytes=255)
     assert len(sample) == 25 and sample == collect_sample(docs.repartition(5), F.col("doc_id"), 100, 255)
     assert len(collect_sample(docs, F.col("doc_id"), max_rows=7)) == 7
+    listed = collect_sample(docs.where("doc_id >= 100"), F.col("doc_id"), max_rows=7)
+    assert collect_sample(draw_listed(docs, spark.range(100, 2_000).toDF("doc_id"), 7), F.col("doc_id"), 7) == listed

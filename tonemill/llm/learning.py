@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.tables import store
+from tonemill.operators.batches import sigmoid
 
 # No single text may take more than this share of a sample's bytes, lest it crowd out all others.
 _LARGEST_SHARE = 1 / 16
@@ -43,10 +44,6 @@ def collect_sample(docs: DataFrame, value: Column, max_rows: int, max_bytes: int
     return sample.toArrow()["value"].combine_chunks()
 
 
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * logits)
-
-
 def descend(
     gradient: Callable[[np.ndarray, int], np.ndarray], start: np.ndarray, steps: int, rate: float
 ) -> np.ndarray:

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.learning import collect_sample, descend, fit_logistic, sigmoid
+from tonemill.llm.learning import collect_sample, descend, fit_logistic
 from tonemill.llm.words import Words, positions_within, sorted_distinct, text_slices
-from tonemill.operators.batches import to_lists
+from tonemill.operators.batches import sigmoid, to_lists
 
 SAMPLE_ROWS = 20_000
 

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.crf import Posterior
-from tonemill.llm.learning import collect_sample, descend, fit_logistic, sigmoid
+from tonemill.llm.learning import collect_sample, descend, fit_logistic
 from tonemill.llm.words import NON_WORD, Words, even_cuts, positions_within, sorted_distinct, text_slices
+from tonemill.operators.batches import sigmoid
 
 SAMPLE_ROWS = 5_000
 SAMPLE_BYTES = 4 << 20

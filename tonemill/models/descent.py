@@ -19,6 +19,11 @@ _REMEMBERED_STEPS = 6
 _RETREATS = 6
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """An inner product on one thread. BLAS would wake a thread per core, and round differently with their number."""
+    return np.einsum("i,i", left, right)
+
+
 def sum_over_partitions(rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
     """Add up one vector per core, each computed from its share of the rows, which are never shuffled.
 
@@ -71,7 +76,7 @@ class Descent:
             value, gradient = objective(self.weights + move)
             if value <= self.value + 1e-12:
                 turn, moves, turns = gradient - self.gradient, self.moves, self.turns
-                if move @ turn > 1e-20:
+                if dot(move, turn) > 1e-20:
                     moves = np.vstack([moves[1 - _REMEMBERED_STEPS :], move], dtype=np.float32)
                     turns = np.vstack([turns[1 - _REMEMBERED_STEPS :], turn], dtype=np.float32)
                 gain = (self.value - value) / max(self.value, 1e-12)
@@ -81,14 +86,14 @@ class Descent:
 
     def _direction(self) -> np.ndarray:
         if not len(self.moves):
-            return -self.gradient / max(np.linalg.norm(self.gradient), 1e-2)
+            return -self.gradient / max(math.sqrt(dot(self.gradient, self.gradient)), 1e-2)
         pairs = list(zip(self.moves.astype(float), self.turns.astype(float)))
         direction, shares = -self.gradient, []
         for move, turn in reversed(pairs):
-            shares.append(move @ direction / (move @ turn))
+            shares.append(dot(move, direction) / dot(move, turn))
             direction -= shares[-1] * turn
         move, turn = pairs[-1]
-        direction *= move @ turn / (turn @ turn)
+        direction *= dot(move, turn) / dot(turn, turn)
         for move, turn in pairs:
-            direction += (shares.pop() - turn @ direction / (move @ turn)) * move
+            direction += (shares.pop() - dot(turn, direction) / dot(move, turn)) * move
         return direction

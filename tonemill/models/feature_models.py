@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.config import DEFAULT_THRESHOLD, Training
-from tonemill.models.descent import Descent, sum_over_partitions
+from tonemill.models.descent import Descent, dot, sum_over_partitions
 from tonemill.models.features import Features, FeatureSpace
 from tonemill.models.records import Epoch
 from tonemill.models.word_vectors import WordVectors
@@ -131,7 +131,8 @@ class FeatureModel:
             if n_val:
                 figures.update(val_loss=val_loss / n_val, val_accuracy=val_right / n_val)
             penalised = np.append(weights[:-1], 0.0)
-            return (loss + penalty / 2 * penalised @ penalised) / n_train, (gradient + penalty * penalised) / n_train
+            value = loss + penalty / 2 * dot(penalised, penalised)
+            return value / n_train, (gradient + penalty * penalised) / n_train
 
         descent = self.descent or Descent.start(objective, self.weights)
         for _ in range(training.steps_per_epoch):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tonemill.models.network import BiLstm, ForeignModel
 from tonemill.models.records import Epoch, History, RunRecord
 from tonemill.models.supplied import SuppliedModel
 from tonemill.operators.vocabulary import Vocabulary
+from tonemill.session import run_together
 from tonemill.sources import files
 from tonemill.sources.versions import Versions
 
@@ -63,15 +65,19 @@ class TextModel:
         """Save all parts under one name, by default the model type and the time, and return its path."""
         spark, model_type = self.vocabulary.entries.sparkSession, self.classifier.model_type
         name = name or f"{model_type}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S}"
+        about = {"model_type": model_type, "kind": type(self.classifier).__name__, "class_names": self.class_names}
+        documents = {"model.json": about}
+        if self.record:
+            documents["record.json"] = asdict(self.record)
+        if self.history:
+            documents["history.json"] = [asdict(epoch) for epoch in self.history]
         with Versions(spark, f"{models_path}/{name}").publish() as folder:
-            about = {"model_type": model_type, "kind": type(self.classifier).__name__, "class_names": self.class_names}
-            files.write_json(spark, f"{folder}/model.json", about)
-            self.classifier.write(spark, f"{folder}/classifier")
-            self.vocabulary.save(f"{folder}/vocabulary")
-            if self.record:
-                files.write_json(spark, f"{folder}/record.json", asdict(self.record))
-            if self.history:
-                files.write_json(spark, f"{folder}/history.json", [asdict(epoch) for epoch in self.history])
+            writes = [
+                partial(self.vocabulary.save, f"{folder}/vocabulary"),
+                partial(self.classifier.write, spark, f"{folder}/classifier"),
+                *(partial(files.write_json, spark, f"{folder}/{file}", value) for file, value in documents.items()),
+            ]
+            run_together(spark, writes)
         return f"{models_path}/{name}"
 
     @classmethod

@@ -36,6 +36,23 @@ def test_exploring_writes_every_report_under_any_column_names(spark, tmp_path):
         explore_corpus(corpus, str(tmp_path))
 
 
+def test_exploring_profiles_columns_and_labels_from_its_one_scan(spark, tmp_path):
+    rows = [(1, "é b", "positive", 1.0), (2, "é b", "positive", None), (3, None, "negative", None), (4, "", None, None)]
+    corpus = frame(spark, "review_id long, review string, sentiment string, word_count double", rows)
+    explore_corpus(corpus, str(tmp_path))
+    assert rows_of(read_published(spark, str(tmp_path), "column_profile")) == [
+        ("review", "string", 4, 1, 0.25, 8),
+        ("review_id", "bigint", 4, 0, 0.0, 32),
+        ("sentiment", "string", 4, 1, 0.25, 24),
+        ("word_count", "double", 4, 3, 0.75, 8),
+    ]
+    labels = read_published(spark, str(tmp_path), "label_distribution")
+    assert rows_of(labels, "place", "sentiment", "n_reviews", "share") == [
+        (1, "positive", 2, 0.5),
+        (2, "negative", 1, 0.25),
+    ]
+
+
 def test_samples_are_whole_rows_without_repeats(spark, small_dir):
     reviews = {row["review_id"]: (row["review"], row["sentiment"]) for row in read_rows(small_dir, "reviews")}
     samples = rows_of(profiling.sample_rows(spark, small_dir))

@@ -7,7 +7,7 @@ and exact quantiles over it are cheap.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,33 +37,50 @@ _FIXED_WIDTHS = {
 }
 
 
-def column_profile(table: DataFrame) -> DataFrame:
-    """Type, null count and payload size of every column, from one scan."""
-    n_rows = F.count("*")
+def _value_sizes(table: DataFrame) -> dict[str, Column]:
+    """For each column, named by its position, the bytes of a row's value, which are null where the value is."""
 
-    def describe(name: str, data_type: str) -> Column:
-        column = F.col(f"`{name}`")
+    def size(value: Column, data_type: str) -> Column:
         if data_type in _FIXED_WIDTHS:
-            payload = F.count(column) * _FIXED_WIDTHS[data_type]
-        else:
-            payload = total(F.octet_length(column.cast("string")))
-        nulls = n_rows - F.count(column)
+            return F.when(value.isNotNull(), _FIXED_WIDTHS[data_type])
+        return F.octet_length(value.cast("string"))
+
+    return {f"_column{i}": size(F.col(f"`{name}`"), data_type) for i, (name, data_type) in enumerate(table.dtypes)}
+
+
+def _tallies(sizes: Iterable[str]) -> list[Column]:
+    """Aggregates: the number of rows as ``weight``, and for each column of sizes its ``values`` and ``bytes``."""
+    columns = (F.struct(F.count(name).alias("values"), total(name).alias("bytes")).alias(name) for name in sizes)
+    return [F.count("*").alias("weight"), *columns]
+
+
+def column_profile(table: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """Type, null count and payload size of every column, from one scan.
+
+    Given ``tallies``, one measure of the table's :func:`length_frequencies` with sizes, the table is not read.
+    """
+    sizes, n_rows = _value_sizes(table), total("weight")
+    if tallies is None:
+        tallies = table.withColumns(sizes).agg(*_tallies(sizes))
+
+    def describe(tally: Column, name: str, data_type: str) -> Column:
+        nulls = n_rows - total(tally["values"])
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(data_type).alias("data_type"),
             n_rows.alias("row_count"),
             nulls.alias("null_count"),
             F.try_divide(nulls, n_rows).alias("null_share"),
-            payload.alias("payload_bytes"),
+            total(tally["bytes"]).alias("payload_bytes"),
         )
 
-    profiles = F.array(*(describe(name, data_type) for name, data_type in table.dtypes))
-    return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    profiles = F.array(*(describe(F.col(tally), *column) for tally, column in zip(sizes, table.dtypes)))
+    return tallies.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
-def label_distribution(corpus: DataFrame, label: str = "sentiment") -> DataFrame:
-    """Count, share of all rows and place of each non-null label, largest first."""
-    counts = checkpoint(corpus.groupBy(label).agg(F.count("*").alias("n_reviews")))
+def label_distribution(corpus: DataFrame, label: str = "sentiment", weight: str | None = None) -> DataFrame:
+    """Count, share of all rows and place of each non-null label, largest first. A row counts ``weight`` times."""
+    counts = checkpoint(corpus.groupBy(label).agg((total(weight) if weight else F.count("*")).alias("n_reviews")))
     n_labels, n_rows = counts.agg(F.count(label), total("n_reviews")).first()
     shares = counts.where(F.col(label).isNotNull()).withColumn("share", F.col("n_reviews") / n_rows)
     placed = number_rows(shares, [F.desc("n_reviews"), label], "place", first=n_labels)
@@ -106,11 +123,16 @@ def with_lengths(corpus: DataFrame, text_column: str = "review") -> DataFrame:
 
 
 def length_frequencies(
-    corpus: DataFrame, text_column: str, by: Sequence[str], measures: Sequence[str] = MEASURES
+    corpus: DataFrame, text_column: str, by: Sequence[str], measures: Sequence[str] = MEASURES, with_sizes: bool = False
 ) -> DataFrame:
-    """How many texts (``weight``) of each group have each length (``value``) by each ``measure``."""
-    lengths = with_lengths(corpus, text_column).unpivot(list(by), list(measures), "measure", "value")
-    return lengths.groupBy(*by, "measure", "value").agg(F.count("*").alias("weight"))
+    """How many texts (``weight``) of each group have each length (``value``) by each ``measure``.
+
+    ``with_sizes`` adds the tallies of those rows that :func:`column_profile` needs.
+    """
+    sizes = _value_sizes(corpus) if with_sizes else {}
+    measured = with_lengths(corpus.withColumns(sizes), text_column)
+    lengths = measured.unpivot([*by, *sizes], list(measures), "measure", "value")
+    return lengths.groupBy(*by, "measure", "value").agg(*_tallies(sizes))
 
 
 def with_scopes(frequencies: DataFrame, label: str) -> DataFrame:

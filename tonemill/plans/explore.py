@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonemill.config import CorpusColumns
 from tonemill.operators import profile
@@ -14,19 +15,21 @@ from tonemill.sources.versions import publish_tables, read_published
 def explore_corpus(corpus: DataFrame, path: str, columns: CorpusColumns = CorpusColumns()) -> DataFrame:
     """Replace the corpus reports at ``path`` and return the ``overview``.
 
-    The texts are measured once; all five length reports come from the resulting frequency table.
+    The texts are read once; every report but the preview comes from the resulting frequency table.
     """
     require_columns(corpus, [columns.id, columns.text, columns.label], "corpus")
     label = columns.label
-    lengths = checkpoint(profile.length_frequencies(corpus, columns.text, [label]))
+    tallies = checkpoint(profile.length_frequencies(corpus, columns.text, [label], with_sizes=True))
+    lengths = tallies.select(label, "measure", "value", "weight")
+    each_row_once = tallies.where(F.col("measure") == "word_count")
     reports = {
         "length_density": lambda: profile.length_density(lengths, label),
         "length_histogram": lambda: profile.length_histogram(lengths, label),
-        "label_distribution": lambda: profile.label_distribution(corpus, label),
+        "label_distribution": lambda: profile.label_distribution(each_row_once, label, "weight"),
         "overview": lambda: profile.corpus_overview(lengths, label),
         "length_stats": lambda: profile.length_stats(lengths),
         "length_box_stats": lambda: profile.length_box_stats(lengths, label),
-        "column_profile": lambda: profile.column_profile(corpus),
+        "column_profile": lambda: profile.column_profile(corpus, each_row_once),
         "preview": lambda: profile.preview_rows(corpus, columns),
     }
     publish_tables(corpus.sparkSession, path, reports)

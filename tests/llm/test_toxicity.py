@@ -9,7 +9,7 @@ from pytest import approx
 
 from tests.llm.corpus import documents, made_up_words
 from tests.support import frame, rows_of
-from tonemill.llm import ToxicityTagger
+from tonemill.llm import ToxicityTagger, queries, toxicity
 from tonemill.llm.crf import Posterior
 
 PLAIN, INSULTS = made_up_words(400, 0), ["zorkface", "zorkhead", "zorkbrain", "quux"]
@@ -58,6 +58,30 @@ def test_spans_are_learned_from_document_labels(spark):
     assert min(scores[:3]) > 0.7 and max(scores[3:]) < 0.1
 
 
+def ambiguous_corpus():
+    """A tenth of the texts are toxic. Of those with a single insult, a sixth are."""
+    toxic = [(i, text(i, 1 if i % 10 == 0 else 4)) for i in range(300)]
+    return toxic, [(i, text(i, int(i % 18 == 0))) for i in range(300, 3_000)]
+
+
+def test_scores_follow_the_class_mix_of_the_tables_and_not_of_the_samples(spark):
+    toxic, clean = ambiguous_corpus()
+    tagger = ToxicityTagger.fit_documents(documents(spark, toxic), documents(spark, clean), sample_rows=200)
+    stray, *scores = (score for score, _ in judged(spark, tagger, [text(0, 1), *dict(toxic + clean).values()]))
+    assert stray < 0.3 and np.mean(scores) == approx(0.1, abs=0.01)
+
+
+def test_the_query_calibrates_to_all_labelled_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 200)
+    toxic, clean = ambiguous_corpus()
+    without_document = [(i, 1) for i in range(10_000, 15_000)]
+    labels = [(i, 1) for i, _ in toxic] * 9 + [(i, 0) for i, _ in clean] + without_document
+    frame(spark, "doc_id long, text string", toxic + clean).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, "doc_id long, toxic int", labels).write.parquet(str(tmp_path / "labels.parquet"))
+    flagged = [row.doc_id for row in queries.toxicity_scores(spark, str(tmp_path)).collect() if row.predicted]
+    assert len(flagged) >= 270 and max(flagged) < 300
+
+
 def test_spans_are_learned_from_annotated_words(spark):
     rows = [(i, f"é {PLAIN[i]} quux {PLAIN[-i]}", [{"start": 10, "end": 14}]) for i in range(40)]
     rows += [(i, text(i, 0), [] if i % 2 else None) for i in range(40, 80)]

@@ -16,10 +16,14 @@ from tonemill.operators.batches import sigmoid
 _LARGEST_SHARE = 1 / 16
 
 
+def listed_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each document that is listed, however often."""
+    return docs.select("doc_id").join(listed.select("doc_id"), "doc_id", "left_semi")
+
+
 def draw_listed(docs: DataFrame, listed: DataFrame, max_rows: int) -> DataFrame:
     """What :func:`collect_sample` would draw from the documents whose ``doc_id`` is listed. No text is shuffled."""
-    present = docs.select("doc_id").join(listed.select("doc_id"), "doc_id", "left_semi")
-    drawn = store(present.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    drawn = store(listed_ids(docs, listed).orderBy(F.xxhash64("doc_id")).limit(max_rows))
     return docs.join(F.broadcast(drawn), "doc_id", "left_semi")
 
 
@@ -56,13 +60,15 @@ def descend(
     return weights
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
-    """Ridge logistic regression by Newton's method; ``penalty`` weighs against the summed loss."""
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 25, counts: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """Ridge logistic regression by Newton's method; ``penalty`` weighs against the loss, summed with ``counts``."""
     weights, ridge = np.zeros(features.shape[1]), penalty * np.eye(features.shape[1])
     for _ in range(steps):
         predicted = sigmoid(features @ weights)
-        curvature = (features.T * (predicted * (1 - predicted))) @ features + ridge
-        change = np.linalg.solve(curvature, features.T @ (predicted - labels) + penalty * weights)
+        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + ridge
+        change = np.linalg.solve(curvature, features.T @ (counts * (predicted - labels)) + penalty * weights)
         weights -= change
         if np.abs(change).max() < 1e-6:
             break

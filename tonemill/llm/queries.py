@@ -19,7 +19,7 @@ from tonemill.llm import quality, toxicity
 from tonemill.llm.bpe import BpeCodec, decode_lists
 from tonemill.llm.decontamination import measure_contamination
 from tonemill.llm.katz import KatzModel
-from tonemill.llm.learning import draw_listed
+from tonemill.llm.learning import draw_listed, listed_ids
 from tonemill.llm.lexicon import Lexicon
 from tonemill.llm.near_duplicates import find_near_duplicates
 from tonemill.llm.neighbours import nearest_neighbours
@@ -184,8 +184,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic and its number of offending spans, with a quarter held out."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(2, 4)
     labels = read(spark, data_dir, "labels").where(~held_out)
-    toxic, clean = (draw_listed(docs, labels.where(F.col("toxic") == label), toxicity.SAMPLE_ROWS) for label in (1, 0))
-    verdict = toxicity.ToxicityTagger.fit_documents(toxic, clean).judge(F.col("text"))
+    classes = [labels.where(F.col("toxic") == label) for label in (1, 0)]
+    toxic, clean = (draw_listed(docs, listed, toxicity.SAMPLE_ROWS) for listed in classes)
+    counts = [listed_ids(docs, listed).count() for listed in classes]
+    verdict = toxicity.ToxicityTagger.fit_documents(toxic, clean, class_counts=counts).judge(F.col("text"))
     judged = texts_of(docs).select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
     n_spans = F.array_size("verdict.spans").alias("n_spans")
     return _with_prediction(judged.select("doc_id", "held_out", "verdict.score", n_spans))

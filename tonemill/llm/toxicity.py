@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -93,18 +93,30 @@ class ToxicityTagger:
 
     @classmethod
     def fit_documents(
-        cls, toxic: DataFrame, clean: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES
+        cls,
+        toxic: DataFrame,
+        clean: DataFrame,
+        sample_rows: int = SAMPLE_ROWS,
+        sample_bytes: int = SAMPLE_BYTES,
+        class_counts: Sequence[int] | None = None,
     ) -> ToxicityTagger:
         """Learn from documents labelled as a whole, with word labels from :func:`infer_word_labels`.
 
         From each table of ``doc_id`` and ``text``, at most ``sample_rows`` whole texts of together
         ``sample_bytes`` are drawn, none above a sixteenth of that. If either table is empty no word
         is tagged, and all texts get one score: 0.5 if both are.
+
+        Scores are calibrated to the mix of the whole tables, not of the samples. If the tables are
+        themselves drawn from larger ones, ``class_counts`` gives the toxic and the clean rows of those.
         """
         samples = [collect_sample(docs, F.col("text"), sample_rows, sample_bytes) for docs in (toxic, clean)]
         words = Words.split(pa.concat_arrays(samples), NON_WORD)
-        is_toxic = np.repeat([True, False], [len(sample) for sample in samples])
-        return cls.fit_words(words, infer_word_labels(words, is_toxic), is_toxic)
+        n_drawn = [len(sample) for sample in samples]
+        if class_counts is None:
+            class_counts = toxic.count(), clean.count()
+        is_toxic = np.repeat([True, False], n_drawn)
+        stands_for = np.repeat(np.divide(class_counts, np.maximum(n_drawn, 1)), n_drawn)
+        return cls.fit_words(words, infer_word_labels(words, is_toxic), is_toxic, stands_for)
 
     @classmethod
     def fit_spans(
@@ -123,10 +135,13 @@ class ToxicityTagger:
         return cls.fit_words(words, labels, np.bincount(owners, labels, len(sample)) > 0)
 
     @classmethod
-    def fit_words(cls, words: Words, labels: np.ndarray, is_toxic: np.ndarray) -> ToxicityTagger:
+    def fit_words(
+        cls, words: Words, labels: np.ndarray, is_toxic: np.ndarray, stands_for: np.ndarray | float = 1.0
+    ) -> ToxicityTagger:
         """Maximise the conditional likelihood of the word ``labels``, then calibrate on the texts' labels.
 
         Now and then a word's longer features are hidden, so that its stem alone will do for an unseen form.
+        In the calibration, each text counts as the number of documents that it ``stands_for``.
         """
         features = pc.unique(_word_features(words.distinct.take(sorted_distinct(words.codes[labels]))))
         slots = _by_kind(pc.index_in(_word_features(words.distinct), features).fill_null(len(features)))
@@ -152,7 +167,8 @@ class ToxicityTagger:
         start = np.zeros(5 + len(features))
         start[4] = np.log((labels.sum() + 1) / (len(labels) + 1_000))
         model = unpack(descend(gradient, start, _STEPS if labels.any() else 0, _RATE))
-        return replace(model, calibration=fit_logistic(_summary(words, model.marginals(words)), is_toxic, 0.1))
+        evidence = _summary(words, model.marginals(words))
+        return replace(model, calibration=fit_logistic(evidence, is_toxic, 0.1, counts=stands_for))
 
     def _emissions(self, slots: np.ndarray) -> np.ndarray:
         return self.bias + np.append(self.weights, 0.0)[slots].sum(axis=0)

@@ -8,7 +8,7 @@ from pytest import approx
 
 from tests.llm.corpus import documents, made_up_words
 from tests.support import rows_of
-from tonemill.llm import QualityModel
+from tonemill.llm import QualityModel, counted_rows, quality
 from tonemill.llm.learning import collect_sample, draw_listed
 from tonemill.llm.quality import estimate_prior, risk_gradient, text_signals
 from tonemill.operators.batches import sigmoid
@@ -35,6 +35,36 @@ def test_junk_is_rejected_although_none_was_labelled(spark):
     assert scores[1] == scores[2] and scores[4] < 0.3 and all(0 <= score <= 1 for score in scores.values())
 
 
+def test_junk_too_rare_to_be_drawn_still_shapes_the_model(spark):
+    trusted, ids = [(i, prose(i)) for i in range(300)], range(1_000, 4_000)
+    drawn = collect_sample(documents(spark, [(i, "") for i in ids]), F.col("doc_id"), 300).to_pylist()
+    rare = sorted(set(ids) - set(drawn))[:60]
+    texts = {i: junk(i % 30) if i % 3 == 0 else prose(i) for i in ids}
+    # Deliberately corrupted text, made up for the test.
+    texts |= {i: prose(i).translate(str.maketrans("aeiou", "43107")) for i in rare}
+    model = QualityModel.fit(documents(spark, trusted), documents(spark, texts.items()), sample_rows=300)
+
+    good, everything = (text_signals(pa.array(list(rows.values()))) for rows in (dict(trusted), texts))
+    in_memory = QualityModel.fit_signals(good, everything)
+    assert model.knots == approx(np.quantile(everything, [0, 0.02, 0.1, 0.5, 0.9, 0.98, 1], axis=0))
+    assert model.prior == approx(in_memory.prior)
+    scores = model.score_signals(everything)
+    assert scores[np.isin(ids, rare)].max() < 0.3
+    assert np.array_equal(scores >= 0.3, in_memory.score_signals(everything) >= 0.3)
+
+
+def test_sums_by_spark_give_the_same_model_as_sums_in_memory(spark, monkeypatch):
+    # Every step is the same aggregation, so a few of them show a difference.
+    monkeypatch.setattr(quality, "_STEPS", 3)
+    trusted = documents(spark, [(i, prose(i)) for i in range(100)])
+    mixed = documents(spark, [(i, prose(i) if i % 3 else junk(i % 30)) for i in range(300)] + [(None, None)])
+    in_memory = QualityModel.fit(trusted, mixed)
+    monkeypatch.setattr(counted_rows, "MAX_LOCAL_ROWS", 0)
+    by_spark = QualityModel.fit(trusted, mixed)
+    assert by_spark.prior == approx(in_memory.prior) and np.array_equal(by_spark.knots, in_memory.knots)
+    assert by_spark.weights == approx(in_memory.weights, abs=1e-6)
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     some, none = documents(spark, [(1, "word"), (2, None)]), documents(spark, [])
     model = QualityModel.fit(none, some)

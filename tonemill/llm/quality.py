@@ -9,14 +9,17 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.learning import collect_sample, descend, fit_logistic
-from tonemill.llm.words import Words, positions_within, sorted_distinct, text_slices
+from tonemill.llm.counted_rows import CountedRows
+from tonemill.llm.learning import collect_sample, descend
+from tonemill.llm.tables import texts_of
+from tonemill.llm.words import Words, scramble, sorted_distinct, text_slices
 from tonemill.operators.batches import sigmoid, to_lists
 
 SAMPLE_ROWS = 20_000
@@ -37,6 +40,7 @@ _N_SIGNALS = _N_KINDS + 5
 
 _KNOT_SHARES = (0.0, 0.02, 0.1, 0.5, 0.9, 0.98, 1.0)
 _STEPS, _RATE, _PENALTY = 400, 0.4, 0.01
+_NEWTON_STEPS = 25
 _PRIOR_CONFIDENCE = 0.1
 
 
@@ -81,43 +85,79 @@ def _design(signals: np.ndarray, knots: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(signals)), 4 * (pieces / spans).reshape(len(signals), knots[1:].size)])
 
 
-def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+def _halves(rows: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A trusted row shares a half with its unlabelled twin, but a crowd of equal rows is seen by both halves."""
+    first = scramble(rows.view(np.uint64).sum(axis=1)) % 2
+    shares = ((counts + (first == half)) // 2 for half in (0, 1))
+    return [(rows[share > 0], share[share > 0]) for share in shares]
+
+
+def _fit_halves(trusted: CountedRows, unlabelled: CountedRows, width: int) -> np.ndarray:
+    """For each half, the ridge logistic regression that tells its trusted rows from its unlabelled ones."""
+    weights = np.zeros((2, width))
+
+    def derivatives(rows: np.ndarray, counts: np.ndarray, label: int) -> np.ndarray:
+        sums = []
+        for (own, share), at in zip(_halves(rows, counts), weights):
+            predicted = sigmoid(own @ at)
+            curvature = (own.T * (share * predicted * (1 - predicted))) @ own
+            sums.append(np.vstack([(share * (predicted - label)) @ own, curvature]))
+        return np.stack(sums)
+
+    for _ in range(_NEWTON_STEPS):
+        sums = trusted.total(partial(derivatives, label=1)) + unlabelled.total(partial(derivatives, label=0))
+        change = np.linalg.solve(sums[:, 1:] + np.eye(width), (sums[:, 0] + weights)[..., None])[..., 0]
+        weights -= change
+        if np.abs(change).max() < 1e-6:
+            break
+    return weights
+
+
+def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray | CountedRows) -> float:
     """The share of the unlabelled rows that are like the trusted ones, from both sets of features.
 
     A classifier tells the two sets apart. Above any of its scores, the unlabelled share divided by
     the trusted share is at least the prior, and close to it where only good rows remain. The cut
     with the lowest upper confidence bound is taken, on scores of rows the classifier has not seen.
     """
-    rows, is_trusted = np.vstack([trusted, unlabelled]), np.repeat([True, False], [len(trusted), len(unlabelled)])
-    # A trusted row shares a half with its unlabelled twin, but a crowd of equal rows is seen by both halves.
-    kinds = np.unique(rows.sum(axis=1), return_inverse=True)[1]
-    crowds, copy = 2 * kinds + is_trusted, np.empty(len(rows), np.int64)
-    copy[np.argsort(crowds, kind="stable")] = positions_within(np.bincount(crowds))
-    half = (kinds + copy) % 2 == 0
-    scores = np.empty(len(rows))
-    for seen in (half, ~half):
-        scores[~seen] = rows[~seen] @ fit_logistic(rows[seen], is_trusted[seen])
-    cuts = np.sort(scores[is_trusted])
+    unlabelled = CountedRows.of(unlabelled)
+    of_other_half = _fit_halves(CountedRows.of(trusted), unlabelled, trusted.shape[1])[::-1]
+
+    def scored(rows: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [((own * at).sum(axis=1), share) for (own, share), at in zip(_halves(rows, counts), of_other_half)]
+
+    def between_cuts(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        scores, shares = map(np.concatenate, zip(*scored(rows, counts)))
+        return np.bincount(np.searchsorted(cuts, scores, "right"), shares, len(cuts) + 1)
+
+    halves = scored(*np.unique(trusted, axis=0, return_counts=True))
+    cuts = np.sort(np.concatenate([np.repeat(scores, share) for scores, share in halves]))
     trusted_above = 1 - np.searchsorted(cuts, cuts) / len(trusted)
-    unlabelled_above = 1 - np.searchsorted(np.sort(scores[~is_trusted]), cuts) / len(unlabelled)
-    slack = np.sqrt(np.log(4 / _PRIOR_CONFIDENCE) / 2) * (len(trusted) ** -0.5 + len(unlabelled) ** -0.5)
+    unlabelled_above = 1 - np.cumsum(unlabelled.total(between_cuts))[:-1] / unlabelled.n_rows
+    slack = np.sqrt(np.log(4 / _PRIOR_CONFIDENCE) / 2) * (len(trusted) ** -0.5 + unlabelled.n_rows**-0.5)
     best = np.argmin((unlabelled_above + slack) / trusted_above)
     return float(np.clip(unlabelled_above[best] / trusted_above[best], 0.01, 0.99))
 
 
-def risk_gradient(weights: np.ndarray, trusted: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def _loss_sums(weights: np.ndarray, rows: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+    """The summed sigmoid loss of taking the rows for bad, followed by its gradient."""
+    predicted = sigmoid(rows @ weights)
+    return np.append((counts * predicted).sum(), (counts * predicted * (1 - predicted)) @ rows)
+
+
+def risk_gradient(
+    weights: np.ndarray, trusted: np.ndarray, unlabelled: np.ndarray | CountedRows, prior: float
+) -> np.ndarray:
     """The direction to descend for the non-negative risk under the sigmoid loss.
 
     The risk on bad documents is estimated as that on all unlabelled ones less the good ones' part.
     A true risk cannot be negative; once the estimate is, the model has begun to memorise the trusted
     rows, and the step undoes that instead of going further.
     """
-    on_trusted, on_unlabelled = sigmoid(trusted @ weights), sigmoid(unlabelled @ weights)
-    trusted_slope = prior * (on_trusted * (1 - on_trusted)) @ trusted / len(trusted)
-    bad_slope = (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled) - trusted_slope
-    if on_unlabelled.mean() < prior * on_trusted.mean():
-        return -bad_slope
-    return bad_slope - trusted_slope
+    unlabelled = CountedRows.of(unlabelled)
+    good = prior * _loss_sums(weights, trusted) / len(trusted)
+    bad = unlabelled.total(partial(_loss_sums, weights)) / unlabelled.n_rows - good
+    return -bad[1:] if bad[0] < 0 else bad[1:] - good[1:]
 
 
 @dataclass(frozen=True, eq=False)
@@ -132,8 +172,9 @@ class QualityModel:
     def fit(
         cls, trusted: DataFrame, unlabelled: DataFrame, prior: float | None = None, sample_rows: int = SAMPLE_ROWS
     ) -> QualityModel:
-        """Learn from at most ``sample_rows`` documents of each table; ``prior`` is estimated unless given.
+        """Learn from every ``unlabelled`` document and at most ``sample_rows`` of the ``trusted`` ones.
 
+        The knots, the ``prior`` unless given, and the unlabelled risk are aggregated over the whole table.
         Both tables need ``doc_id``, which only draws the sample, and ``text``. Repeated rows count
         as often as they occur. If either table is empty there is nothing to learn, and every text
         scores the given prior, or 0.5.
@@ -145,17 +186,20 @@ class QualityModel:
         def signals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return (to_lists(text_signals(texts)) for texts in text_slices(batches))
 
-        samples = [collect_sample(docs, signals("text"), sample_rows) for docs in (trusted, unlabelled)]
-        return cls.fit_signals(*(sample.flatten().to_numpy().reshape(-1, _N_SIGNALS) for sample in samples), prior)
+        good = collect_sample(trusted, signals("text"), sample_rows).flatten().to_numpy().reshape(-1, _N_SIGNALS)
+        return cls.fit_signals(good, CountedRows.of_column(texts_of(unlabelled), signals("text"), _N_SIGNALS), prior)
 
     @classmethod
-    def fit_signals(cls, trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
-        """Learn from the :func:`text_signals` of the two samples."""
-        if not len(trusted) or not len(unlabelled):
+    def fit_signals(
+        cls, trusted: np.ndarray, unlabelled: np.ndarray | CountedRows, prior: float | None = None
+    ) -> QualityModel:
+        """Learn from the :func:`text_signals` of both sides; every step sums over all their rows."""
+        unlabelled = CountedRows.of(unlabelled)
+        if not len(trusted) or not unlabelled.n_rows:
             prior = prior or 0.5
             return cls(prior, np.zeros((1, _N_SIGNALS)), np.array([np.log(prior / (1 - prior))]))
-        knots = np.quantile(unlabelled, _KNOT_SHARES, axis=0)
-        good, mixed = _design(trusted, knots), _design(unlabelled, knots)
+        knots = unlabelled.quantiles(_KNOT_SHARES, _N_SIGNALS)
+        good, mixed = _design(trusted, knots), unlabelled.map(partial(_design, knots=knots))
         prior = prior or estimate_prior(good, mixed)
         shrinkage = _PENALTY / np.sqrt(len(good))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -60,9 +60,9 @@ def heavy_keys(rows: DataFrame, key: str) -> list:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", known: DataFrame | None = None
 ) -> DataFrame:
-    """Inner or left join to a table with one row per key.
+    """Inner or left join to a lookup table, usually of one row per key.
 
-    The rows of a heavy key are dealt over all partitions, each of which gets a copy of its lookup row.
+    The rows of a heavy key are dealt over all partitions, each of which gets a copy of its lookup rows.
     Heavy keys are found by sampling the rows, unless a short table of them is ``known``.
     """
     keys = [on] if isinstance(on, str) else list(on)

@@ -20,6 +20,7 @@ STATED = {
     queries.repeated_line_removal: queries.REPEATED_LINES_SQL,
     queries.near_duplicate_groups: queries.NEAR_DUPLICATES_SQL,
     queries.url_verdicts: queries.URL_VERDICTS_SQL,
+    queries.phrase_collocations: queries.COLLOCATIONS_SQL,
 }
 
 

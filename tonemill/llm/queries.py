@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tonemill.llm import quality, toxicity
 from tonemill.llm.bpe import BpeCodec, decode_lists
+from tonemill.llm.collocations import mine_collocations, top_collocations
 from tonemill.llm.decontamination import measure_contamination
 from tonemill.llm.katz import KatzModel
 from tonemill.llm.learning import draw_listed, listed_ids
@@ -25,6 +26,7 @@ from tonemill.llm.near_duplicates import find_near_duplicates
 from tonemill.llm.neighbours import nearest_neighbours
 from tonemill.llm.phrase_index import PhraseIndex
 from tonemill.llm.repeated_lines import drop_repeated_lines
+from tonemill.llm.simhash import find_simhash_groups
 from tonemill.llm.tables import texts_of
 from tonemill.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from tonemill.sources.tables import table_path
@@ -245,3 +247,49 @@ SELECT page_id, host, path, arg_max(site || prefix, length(site || prefix)) AS r
 FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
 GROUP BY page_id, host, path
 """
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to five words, among those seen 100 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` the language's words.
+    """
+    best = top_collocations(mine_collocations(read(spark, data_dir, "documents")), 2_000)
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "n_tokens": "n"}
+    rank = F.col("rank").cast("long")
+    return best.withColumnsRenamed(counts).select("lang", rank, "phrase", *counts.values(), "score")
+
+
+COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+frequent AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([array_to_string(words[i : i + more], ' ') FOR i IN range(1, len(words) - more + 1)])
+              AS phrase
+          FROM pieces, range(5) AS t(more))
+    GROUP BY lang, phrase HAVING f >= 100),
+cuts AS (
+    SELECT whole.lang, whole.phrase, whole.f AS a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM frequent) AS whole
+    JOIN frequent AS head ON head.lang = whole.lang AND head.words = whole.words[: k]
+    JOIN frequent AS tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1 :]
+    JOIN totals ON totals.lang = whole.lang
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM cuts
+WHERE NOT EXISTS (
+    FROM frequent AS longer WHERE longer.lang = cuts.lang AND longer.f >= a AND longer.phrase <> cuts.phrase
+        AND contains(' ' || longer.phrase || ' ', ' ' || cuts.phrase || ' '))
+QUALIFY rank <= 2000
+"""
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of its three-word shingles, and its group of fingerprints linked within two bits."""
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return find_simhash_groups(read(spark, data_dir, "documents")).select("doc_id", digits, "component_id")

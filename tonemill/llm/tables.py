@@ -13,6 +13,9 @@ from tonemill.operators.joins import broadcast_if_small
 from tonemill.session import new_folder, spread
 from tonemill.sources.tables import require_columns
 
+# Where the number of tasks follows the data it stops here, and each task takes more pieces in turn.
+MAX_TASKS = 200_000
+
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:

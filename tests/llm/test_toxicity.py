@@ -58,6 +58,24 @@ def test_spans_are_learned_from_document_labels(spark):
     assert min(scores[:3]) > 0.7 and max(scores[3:]) < 0.1
 
 
+def test_very_long_labelled_texts_are_learned_from(spark):
+    def long(first, n_insults):
+        return " ".join(text(seed, n_insults) for seed in range(first, first + 850))
+
+    toxic, clean = ([(i, long(1_000 * i, n_insults)) for i in range(3)] for n_insults in (2, 0))
+    assert len(toxic[0][1]) > toxicity.SAMPLE_BYTES / 16
+    tagger = ToxicityTagger.fit_documents(documents(spark, toxic), documents(spark, clean))
+    (high, spans), (low, none) = judged(spark, tagger, [long(9_000, 2), long(9_000, 0)])
+    assert high > 0.7 and low < 0.3 and spans and not none
+
+
+def test_with_one_class_only_every_text_is_taken_for_that_class(spark):
+    some, none = documents(spark, [(i, text(i, 1)) for i in range(20)]), documents(spark, [])
+    for toxic, clean in ((some, none), (none, some)):
+        first, second = judged(spark, ToxicityTagger.fit_documents(toxic, clean), ["quux", None])
+        assert first == second and (first[0] > 0.9 if toxic is some else first[0] < 0.1)
+
+
 def ambiguous_corpus():
     """A tenth of the texts are toxic. Of those with a single insult, a sixth are."""
     toxic = [(i, text(i, 1 if i % 10 == 0 else 4)) for i in range(300)]

@@ -6,15 +6,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.tables import store
 from tonemill.operators.batches import sigmoid
 
-# No single text may take more than this share of a sample's bytes, lest it crowd out all others.
-_LARGEST_SHARE = 1 / 16
-
 
 def listed_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The ``doc_id`` of each document that is listed, however often."""
@@ -31,21 +29,27 @@ def collect_sample(docs: DataFrame, value: Column, max_rows: int, max_bytes: int
     """``value`` for a random sample of at most ``max_rows`` documents, with at most ``max_bytes`` of text.
 
     The draw is a hash of ``doc_id``, so neither the sample nor its order depends on how the rows
-    are partitioned, and ``value`` is computed for the drawn documents only.
+    are partitioned, and ``value`` is computed for the drawn documents only. A text that no longer fits
+    in the bytes is passed over, but if none fits, the first is taken all the same.
     """
     draw = F.xxhash64("doc_id")
     last = docs.select(draw.alias("draw")).orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
     drawn = docs.where(draw <= F.lit(last))
     order = [draw.alias("draw"), F.xxhash64("text").alias("content")]
-    if max_bytes is not None:
-        size = F.coalesce(F.octet_length("text"), F.lit(0))
-        drawn = drawn.where(size <= max_bytes * _LARGEST_SHARE)
-        sizes = drawn.select(*order, size.alias("size")).orderBy("draw", "content").limit(max_rows).toArrow()
-        max_rows = int(np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_bytes, "right"))
-        if max_rows:
-            drawn = drawn.where(draw <= sizes["draw"][max_rows - 1].as_py())
-    sample = drawn.select(*order, value.alias("value")).orderBy("draw", "content").limit(max_rows)
-    return sample.toArrow()["value"].combine_chunks()
+    if max_bytes is None:
+        sample = drawn.select(*order, value.alias("value")).orderBy("draw", "content").limit(max_rows)
+        return sample.toArrow()["value"].combine_chunks()
+
+    key, size = F.xxhash64("doc_id", "text").alias("key"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
+    candidates, chosen = drawn.select(*order, key, size).orderBy("draw", "content").take(max_rows), []
+    for candidate in candidates:
+        if candidate.size <= max_bytes:
+            chosen.append(candidate.key)
+            max_bytes -= candidate.size
+    wanted = pa.table({"key": pa.array(chosen or [first.key for first in candidates[:1]], pa.int64())})
+    listed = F.broadcast(docs.sparkSession.createDataFrame(wanted))
+    once = drawn.select(key, value.alias("value")).join(listed, "key", "left_semi").dropDuplicates(["key"]).toArrow()
+    return once["value"].take(pc.index_in(wanted["key"], once["key"].combine_chunks())).combine_chunks()
 
 
 def descend(

@@ -103,8 +103,9 @@ class ToxicityTagger:
         """Learn from documents labelled as a whole, with word labels from :func:`infer_word_labels`.
 
         From each table of ``doc_id`` and ``text``, at most ``sample_rows`` whole texts of together
-        ``sample_bytes`` are drawn, none above a sixteenth of that. If either table is empty no word
-        is tagged, and all texts get one score: 0.5 if both are.
+        ``sample_bytes`` are drawn, and always at least one. Repeated rows count as often as they occur,
+        and other columns are ignored. If either table is empty no word is tagged, and all texts get
+        one score: that of the other class, or 0.5 if both are empty.
 
         Scores are calibrated to the mix of the whole tables, not of the samples. If the tables are
         themselves drawn from larger ones, ``class_counts`` gives the toxic and the clean rows of those.

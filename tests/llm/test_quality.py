@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,10 @@ from pytest import approx
 
 from tests.llm.corpus import documents, made_up_words
 from tests.support import rows_of
-from tonemill.llm import QualityModel, counted_rows, quality
+from tonemill.llm import QualityModel
+from tonemill.llm.counted_rows import CountedRows
 from tonemill.llm.learning import collect_sample, draw_listed
-from tonemill.llm.quality import estimate_prior, risk_gradient, text_signals
+from tonemill.llm.quality import Risk, estimate_prior, minimise_risk, text_signals
 from tonemill.operators.batches import sigmoid
 
 
@@ -53,14 +55,20 @@ def test_junk_too_rare_to_be_drawn_still_shapes_the_model(spark):
     assert np.array_equal(scores >= 0.3, in_memory.score_signals(everything) >= 0.3)
 
 
-def test_sums_by_spark_give_the_same_model_as_sums_in_memory(spark, monkeypatch):
-    # Every step is the same aggregation, so a few of them show a difference.
-    monkeypatch.setattr(quality, "_STEPS", 3)
-    trusted = documents(spark, [(i, prose(i)) for i in range(100)])
-    mixed = documents(spark, [(i, prose(i) if i % 3 else junk(i % 30)) for i in range(300)] + [(None, None)])
-    in_memory = QualityModel.fit(trusted, mixed)
-    monkeypatch.setattr(counted_rows, "MAX_LOCAL_ROWS", 0)
-    by_spark = QualityModel.fit(trusted, mixed)
+def test_gibberish_is_rejected_and_sums_by_spark_equal_sums_in_memory(spark):
+    def worded(seed):
+        draw = random.Random(seed)
+        return " ".join(draw.choice([word, draw.choice(["the", "of", "and", "is"])]) for word in prose(seed).split())
+
+    # Deliberately corrupted text, made up for the test: only its words tell it from the rest.
+    scramble = str.maketrans(string.ascii_lowercase, string.ascii_lowercase[::-1])
+    trusted = [worded(i) for i in range(300)]
+    mixed = [worded(i).translate(scramble) if i < 1_060 else worded(i) for i in range(1_000, 1_600)] + [None]
+    by_spark = QualityModel.fit(documents(spark, enumerate(trusted)), documents(spark, enumerate(mixed)))
+    good, everything = (text_signals(pa.array(texts), by_spark.common) for texts in (trusted, mixed))
+    assert list(by_spark.score_signals(everything)[:-1] >= 0.3) == [False] * 60 + [True] * 540
+
+    in_memory = QualityModel.fit_signals(good, everything)
     assert by_spark.prior == approx(in_memory.prior) and np.array_equal(by_spark.knots, in_memory.knots)
     assert by_spark.weights == approx(in_memory.weights, abs=1e-6)
 
@@ -78,8 +86,8 @@ def test_one_example_on_each_side_is_enough_to_score():
 
 
 def test_signals_cover_the_whole_text():
-    signals = text_signals(pa.array(["Ab ab ab 1!", ""]))
-    assert signals[0] == approx([*np.array([5, 1, 1, 3, 0, 0, 1, 0, 0]) / 11, np.log(5), np.log(3), 0.5, 0.5, 0])
+    signals, shares = text_signals(pa.array(["Ab ab ab 1!", ""]), ["ab"]), np.array([5, 1, 1, 3, 0, 0, 1, 0, 0]) / 11
+    assert signals[0] == approx([*shares, np.log(5), np.log(3), 0.5, 0.5, 0, np.log(2)])
     assert not signals[1].any()
 
 
@@ -105,10 +113,26 @@ def test_the_gradient_matches_finite_differences_of_the_risk(shift):
     def risk(at):
         bad = sigmoid(unlabelled @ at).mean() - 0.6 * sigmoid(trusted @ at).mean()
         assert (bad < 0) == bool(shift)
-        return -bad if bad < 0 else bad + 0.6 * sigmoid(-trusted @ at).mean()
+        return max(bad, 0) + 0.6 * sigmoid(-trusted @ at).mean() + 0.01 / np.sqrt(30) * at @ at / 2
 
+    (found,) = Risk.at(weights[None], trusted, CountedRows.of(unlabelled), 0.6)
     slopes = [(risk(weights + nudge) - risk(weights - nudge)) / 2e-6 for nudge in np.eye(3) * 1e-6]
-    assert risk_gradient(weights, trusted, unlabelled, 0.6) == approx(slopes, rel=1e-5)
+    assert found.value == approx(risk(weights))
+    assert found.on_good[1:] + found.on_bad[1:] * (not shift) == approx(slopes, rel=1e-5)
+
+
+@pytest.mark.parametrize("prior", [0.6, 0.8], ids=["true prior", "so high that the bound binds"])
+def test_the_fit_reaches_the_lowest_risk_of_a_grid_search(prior):
+    random = np.random.default_rng(2)
+    sides = random.normal(2, 1, 200), random.normal(np.repeat([2, -2], [180, 120]))
+    trusted, unlabelled = (np.column_stack([np.ones(len(values)), values]) for values in sides)
+
+    def risks(at):
+        good, mixed = (sigmoid(rows @ at.T).mean(axis=0) for rows in (trusted, unlabelled))
+        return prior * (1 - good) + np.maximum(mixed - prior * good, 0) + 0.01 / np.sqrt(200) * (at**2).sum(axis=1) / 2
+
+    grid = np.stack(np.meshgrid(np.linspace(-8, 8, 81), np.linspace(0, 8, 81)), axis=2).reshape(-1, 2)
+    assert risks(minimise_risk(trusted, CountedRows.of(unlabelled), prior)[None]) < risks(grid).min() + 1e-3
 
 
 def test_samples_are_bounded_and_independent_of_partitioning(spark):
@@ -118,3 +142,4 @@ def test_samples_are_bounded_and_independent_of_partitioning(spark):
     assert len(collect_sample(docs, F.col("doc_id"), max_rows=7)) == 7
     listed = collect_sample(docs.where("doc_id >= 100"), F.col("doc_id"), max_rows=7)
     assert collect_sample(draw_listed(docs, spark.range(100, 2_000).toDF("doc_id"), 7), F.col("doc_id"), 7) == listed
+    assert collect_sample(docs.where("doc_id = 999"), F.col("doc_id"), 100, 255).to_pylist() == [999]

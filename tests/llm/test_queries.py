@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests import brute_force
 from tests.llm.corpus import spaced_words
-from tests.support import assert_same_table, read_rows, rows_of, run_sql
+from tests.support import add_file, assert_same_table, read_rows, rows_of, run_sql
 from tonemill.llm import measure_recall, queries
 
 STATED = {
@@ -47,6 +47,19 @@ def test_classifiers_are_accurate_on_held_out_labels(spark, large_dir, query, la
     assert (scores[truth == 1] >= 0.3).mean() > 0.93 and (scores[truth == 0] < 0.3).mean() > 0.97
 
 
+@pytest.mark.parametrize(
+    ("query", "n_folds", "held"), [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 4, 2)]
+)
+def test_held_out_labels_move_no_score(spark, medium_dir, tmp_path, query, n_folds, held):
+    def flipped(row):
+        flip = int(fold(row["doc_id"], n_folds) == held)
+        return row["doc_id"], row["quality"] ^ flip, row["toxic"] ^ flip
+
+    add_file(tmp_path, "documents", [tuple(row.values()) for row in read_rows(medium_dir, "documents")])
+    add_file(tmp_path, "labels", map(flipped, read_rows(medium_dir, "labels")))
+    assert_same_table(query(spark, str(tmp_path)), query(spark, medium_dir))
+
+
 def test_the_language_model_beats_add_one_unigrams_on_held_out_texts(spark, medium_dir):
     tokens = {row["doc_id"]: [*spaced_words(row["text"]), ""] for row in read_rows(medium_dir, "documents")}
     counts = Counter(token for doc_id, own in tokens.items() if fold(doc_id, 7) != 2 for token in own)

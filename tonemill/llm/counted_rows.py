@@ -11,60 +11,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.tables import store
-from tonemill.models.descent import sum_over_partitions
 from tonemill.operators.batches import chunks, to_matrix
 
 # Takes distinct rows and how often each occurs; returns figures that add up over any division of the rows.
 Tally = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# Up to this many distinct rows are summed in memory, where a pass takes less than starting a Spark job does.
-MAX_LOCAL_ROWS = 400_000
-
 _ROWS_PER_CHUNK = 1_024
 _DIGIT_BITS = 7
 
 
 @dataclass(frozen=True, eq=False)
 class CountedRows:
-    """``total`` adds up a tally over all ``n_rows`` rows. ``parts`` has the rows and counts if they are in memory."""
+    """``total`` adds up a tally over all ``n_rows`` rows."""
 
     n_rows: int
     total: Callable[[Tally], np.ndarray]
-    parts: Sequence[tuple[np.ndarray, np.ndarray]] = ()
 
     @classmethod
     def of(cls, rows: np.ndarray | CountedRows) -> CountedRows:
-        return rows if isinstance(rows, cls) else cls._of_parts([np.unique(rows, axis=0, return_counts=True)])
-
-    @classmethod
-    def _of_parts(cls, parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> CountedRows:
-        n_rows = sum(int(counts.sum()) for _, counts in parts)
-        return cls(n_rows, lambda tally: sum(tally(*part) for part in parts), parts)
+        """Rows that are already in memory, such as a bounded sample."""
+        if isinstance(rows, cls):
+            return rows
+        distinct, counts = np.unique(rows, axis=0, return_counts=True)
+        return cls(len(rows), lambda tally: tally(distinct, counts))
 
     @classmethod
     def of_column(cls, table: DataFrame, row: Column, width: int) -> CountedRows:
-        """Compute and store the array ``row`` once. Unless the rows are few, each total is a Spark aggregation."""
+        """Compute and store the array ``row`` once. Each total is a Spark aggregation, however few the rows are."""
         counted = store(table.select(row.alias("row")).groupBy("row").count())
-        n_distinct, n_rows = counted.agg(F.count("*"), F.sum("count")).first()
-        if n_distinct <= MAX_LOCAL_ROWS:
-            local = counted.toArrow()
-            rows, counts = to_matrix(local["row"]).reshape(-1, width), local["count"].to_numpy()
-            return cls._of_parts([(rows[some], counts[some]) for some in chunks(np.lexsort(rows.T), _ROWS_PER_CHUNK)])
 
         def total(tally: Tally) -> np.ndarray:
-            shape = tally(np.zeros((0, width)), np.zeros(0, np.int64)).shape
+            nothing = tally(np.zeros((0, width)), np.zeros(0, np.int64)).astype(float)
 
-            def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts = (part for batch in batches for part in chunks(batch, _ROWS_PER_CHUNK))
-                return sum((tally(to_matrix(part["row"]), part["count"].to_numpy()) for part in parts), np.zeros(shape))
+                sums = sum((tally(to_matrix(part["row"]), part["count"].to_numpy()) for part in parts), nothing)
+                yield pa.record_batch({"cell": np.flatnonzero(sums), "part": sums[sums != 0]})
 
-            return sum_over_partitions(counted, partial).reshape(shape)
+            cells = counted.mapInArrow(partial, "cell long, part double").groupBy("cell").sum("part").toArrow()
+            return np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), nothing.size).reshape(nothing.shape)
 
-        return cls(n_rows, total)
+        return cls(counted.agg(F.sum("count")).first()[0] or 0, total)
 
     def map(self, change: Callable[[np.ndarray], np.ndarray]) -> CountedRows:
-        if self.parts:
-            return self._of_parts([(change(rows), counts) for rows, counts in self.parts])
         return CountedRows(self.n_rows, lambda tally: self.total(lambda rows, counts: tally(change(rows), counts)))
 
     def quantiles(self, shares: Sequence[float], width: int) -> np.ndarray:

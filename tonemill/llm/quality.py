@@ -7,19 +7,21 @@ unlabelled ones, which that risk needs, comes from the best-bin estimator of Gar
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.counted_rows import CountedRows
-from tonemill.llm.learning import collect_sample, descend
+from tonemill.llm.learning import collect_sample
 from tonemill.llm.tables import texts_of
-from tonemill.llm.words import Words, scramble, sorted_distinct, text_slices
+from tonemill.llm.words import WHITESPACE, Words, ascii_lower, scramble, sorted_distinct, text_slices
 from tonemill.operators.batches import sigmoid, to_lists
 
 SAMPLE_ROWS = 20_000
@@ -36,10 +38,14 @@ _CHARACTER_KINDS = (
     "\"'()-",
 )
 _N_KINDS = len(_CHARACTER_KINDS) + 1
-_N_SIGNALS = _N_KINDS + 5
+_N_SIGNALS = _N_KINDS + 6
+# The common words are those that the most trusted documents hold, and at least a few of them.
+_COMMON_WORDS, _FEWEST_HOLDERS = 2_000, 5
 
 _KNOT_SHARES = (0.0, 0.02, 0.1, 0.5, 0.9, 0.98, 1.0)
-_STEPS, _RATE, _PENALTY = 400, 0.4, 0.01
+_PENALTY = 0.01
+# Each pass tries these multiples of its step at once, and the fit ends when none gains this much.
+_STEP_LENGTHS, _LEAST_GAIN, _MOST_PASSES = (0.25, 1, 3), 2e-5, 20
 _NEWTON_STEPS = 25
 _PRIOR_CONFIDENCE = 0.1
 
@@ -51,8 +57,19 @@ def _kind_table() -> np.ndarray:
     return kinds
 
 
-def text_signals(texts: pa.Array) -> np.ndarray:
-    """A row per whole text: the share of each kind of character, its length, and how much it repeats itself."""
+def common_words(trusted: DataFrame) -> tuple[str, ...]:
+    """The words that good texts can hardly do without, in whatever languages they are written."""
+    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(f"[^{WHITESPACE}]+"), 0)
+    holders = texts_of(trusted).select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
+    common = holders.where(F.col("count") >= _FEWEST_HOLDERS).orderBy(F.desc("count"), "word")
+    return tuple(row.word for row in common.take(_COMMON_WORDS))
+
+
+def text_signals(texts: pa.Array, common: Sequence[str] = ()) -> np.ndarray:
+    """A row per whole text: the share of each kind of character, its length, and how much it repeats itself.
+
+    The last signal is the mean gap between its ``common`` words, which in gibberish is its whole length.
+    """
     words, n_texts = Words.split(texts), len(texts)
     n_bytes, owners = np.diff(words.offsets), words.owners()
     cells = np.repeat(np.arange(n_texts) * _N_KINDS, n_bytes) + _kind_table()[words.data]
@@ -66,6 +83,7 @@ def text_signals(texts: pa.Array) -> np.ndarray:
         return (words.counts - np.bincount(distinct >> 40, minlength=n_texts)) / np.maximum(words.counts, 1)
 
     echoes = (words.codes[1:] == words.codes[:-1]) & (owners[1:] == owners[:-1])
+    is_common = pc.is_in(words.distinct, pa.array(common, words.distinct.type)).to_numpy(zero_copy_only=False)
     return np.column_stack(
         [
             kinds / np.maximum(n_bytes, 1)[:, None],
@@ -74,6 +92,7 @@ def text_signals(texts: pa.Array) -> np.ndarray:
             per_word(echoes, owners[1:]),
             repeated_share(words.codes),
             repeated_share(words.run_hashes(3)),
+            np.log1p(words.counts / (1 + np.bincount(owners, is_common[words.codes], n_texts))),
         ]
     )
 
@@ -108,7 +127,7 @@ def _fit_halves(trusted: CountedRows, unlabelled: CountedRows, width: int) -> np
         sums = trusted.total(partial(derivatives, label=1)) + unlabelled.total(partial(derivatives, label=0))
         change = np.linalg.solve(sums[:, 1:] + np.eye(width), (sums[:, 0] + weights)[..., None])[..., 0]
         weights -= change
-        if np.abs(change).max() < 1e-6:
+        if np.abs(change).max() < 1e-2:
             break
     return weights
 
@@ -139,25 +158,59 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray | CountedRows) ->
     return float(np.clip(unlabelled_above[best] / trusted_above[best], 0.01, 0.99))
 
 
-def _loss_sums(weights: np.ndarray, rows: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
-    """The summed sigmoid loss of taking the rows for bad, followed by its gradient."""
-    predicted = sigmoid(rows @ weights)
-    return np.append((counts * predicted).sum(), (counts * predicted * (1 - predicted)) @ rows)
+def _loss_sums(trials: np.ndarray, rows: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+    """Per row of weights: the summed sigmoid loss of taking the rows for bad, its gradient, and a curvature bound."""
+    sums = []
+    for predicted in sigmoid(trials @ rows.T):
+        slopes = counts * predicted * (1 - predicted)
+        sums.append(np.concatenate([[(counts * predicted).sum()], slopes @ rows, ((rows.T * slopes) @ rows).ravel()]))
+    return np.stack(sums)
 
 
-def risk_gradient(
-    weights: np.ndarray, trusted: np.ndarray, unlabelled: np.ndarray | CountedRows, prior: float
-) -> np.ndarray:
-    """The direction to descend for the non-negative risk under the sigmoid loss.
+class Risk(NamedTuple):
+    """The non-negative risk around some ``weights``, in two parts that each hold a value and then its gradient.
 
-    The risk on bad documents is estimated as that on all unlabelled ones less the good ones' part.
-    A true risk cannot be negative; once the estimate is, the model has begun to memorise the trusted
-    rows, and the step undoes that instead of going further.
+    ``on_good`` includes the penalty. ``on_bad`` is estimated as the risk on all unlabelled documents
+    less the good ones' part. A true risk cannot be negative; where the estimate is, the model has
+    begun to memorise the trusted rows, and gains nothing by it.
     """
-    unlabelled = CountedRows.of(unlabelled)
-    good = prior * _loss_sums(weights, trusted) / len(trusted)
-    bad = unlabelled.total(partial(_loss_sums, weights)) / unlabelled.n_rows - good
-    return -bad[1:] if bad[0] < 0 else bad[1:] - good[1:]
+
+    weights: np.ndarray
+    on_good: np.ndarray
+    on_bad: np.ndarray
+    curvature: np.ndarray
+
+    @classmethod
+    def at(cls, trials: np.ndarray, trusted: np.ndarray, unlabelled: CountedRows, prior: float) -> Iterator[Risk]:
+        """The risk at each row of weights, from one pass over the unlabelled rows."""
+        width, shrinkage = trusted.shape[1], _PENALTY / np.sqrt(len(trusted))
+        of_good = prior * _loss_sums(trials, trusted) / len(trusted)
+        of_all = unlabelled.total(partial(_loss_sums, trials)) / unlabelled.n_rows
+        for weights, good, mixed in zip(trials, of_good, of_all):
+            on_good = np.append(prior + shrinkage * (weights @ weights) / 2, shrinkage * weights) - good[: width + 1]
+            curvature = (good + mixed)[width + 1 :].reshape(width, width) + shrinkage * np.eye(width)
+            yield cls(weights, on_good, (mixed - good)[: width + 1], curvature)
+
+    @property
+    def value(self) -> float:
+        return self.on_good[0] + max(self.on_bad[0], 0)
+
+    def step(self) -> np.ndarray:
+        """To the minimum of the local model, which follows the bad part's gradient only until that part is 0."""
+        for_good, for_bad = (-np.linalg.solve(self.curvature, part[1:]) for part in (self.on_good, self.on_bad))
+        left, removable = self.on_bad[0] + self.on_bad[1:] @ for_good, -self.on_bad[1:] @ for_bad
+        return for_good + for_bad * (min(left / removable, 1) if left > 0 < removable else 0)
+
+
+def minimise_risk(trusted: np.ndarray, unlabelled: CountedRows, prior: float) -> np.ndarray:
+    """Newton steps under a bound on the curvature, each of which takes one pass."""
+    (risk,) = Risk.at(np.zeros((1, trusted.shape[1])), trusted, unlabelled, prior)
+    for _ in range(_MOST_PASSES):
+        trials = Risk.at(risk.weights + np.outer(_STEP_LENGTHS, risk.step()), trusted, unlabelled, prior)
+        before, risk = risk, min(risk, *trials, key=lambda trial: trial.value)
+        if before.value - risk.value < _LEAST_GAIN:
+            break
+    return risk.weights
 
 
 @dataclass(frozen=True, eq=False)
@@ -167,6 +220,7 @@ class QualityModel:
     prior: float
     knots: np.ndarray
     weights: np.ndarray
+    common: tuple[str, ...] = ()
 
     @classmethod
     def fit(
@@ -174,20 +228,22 @@ class QualityModel:
     ) -> QualityModel:
         """Learn from every ``unlabelled`` document and at most ``sample_rows`` of the ``trusted`` ones.
 
-        The knots, the ``prior`` unless given, and the unlabelled risk are aggregated over the whole table.
-        Both tables need ``doc_id``, which only draws the sample, and ``text``. Repeated rows count
-        as often as they occur. If either table is empty there is nothing to learn, and every text
-        scores the given prior, or 0.5.
+        The knots, the ``prior`` unless given, and the unlabelled risk are aggregated over the whole table,
+        in a few dozen passes over its stored signals. Both tables need ``doc_id``, which only draws the
+        sample, and ``text``; other columns are ignored. Repeated rows count as often as they occur. If
+        either table is empty there is nothing to learn, and every text scores the given prior, or 0.5.
         """
         if prior is not None and not 0 < prior < 1:
             raise ValueError(f"prior must lie between 0 and 1, got {prior}")
+        common = common_words(trusted)
 
         @F.arrow_udf("array<double>")
         def signals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (to_lists(text_signals(texts)) for texts in text_slices(batches))
+            return (to_lists(text_signals(texts, common)) for texts in text_slices(batches))
 
         good = collect_sample(trusted, signals("text"), sample_rows).flatten().to_numpy().reshape(-1, _N_SIGNALS)
-        return cls.fit_signals(good, CountedRows.of_column(texts_of(unlabelled), signals("text"), _N_SIGNALS), prior)
+        mixed = CountedRows.of_column(texts_of(unlabelled), signals("text"), _N_SIGNALS)
+        return replace(cls.fit_signals(good, mixed, prior), common=common)
 
     @classmethod
     def fit_signals(
@@ -201,12 +257,7 @@ class QualityModel:
         knots = unlabelled.quantiles(_KNOT_SHARES, _N_SIGNALS)
         good, mixed = _design(trusted, knots), unlabelled.map(partial(_design, knots=knots))
         prior = prior or estimate_prior(good, mixed)
-        shrinkage = _PENALTY / np.sqrt(len(good))
-
-        def gradient(weights: np.ndarray, _: int) -> np.ndarray:
-            return risk_gradient(weights, good, mixed, prior) + shrinkage * weights
-
-        return cls(prior, knots, descend(gradient, np.zeros(good.shape[1]), _STEPS, _RATE))
+        return cls(prior, knots, minimise_risk(good, mixed, prior))
 
     def score_signals(self, signals: np.ndarray) -> np.ndarray:
         return sigmoid((_design(signals, self.knots) * self.weights).sum(axis=1))
@@ -216,6 +267,6 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (pa.array(self.score_signals(text_signals(texts))) for texts in text_slices(batches))
+            return (pa.array(self.score_signals(text_signals(texts, self.common))) for texts in text_slices(batches))
 
         return quality(text)

@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WHITESPACE = " \t\n\v\f\r"
 # Every ASCII character that is neither a letter nor a digit.
@@ -19,6 +21,10 @@ NON_WORD = "".join(chr(code) for code in range(128) if chr(code) not in string.a
 _SLICE_SIZE = 1 << 20
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def even_cuts(sizes: np.ndarray, limit: int = _SLICE_SIZE) -> Iterator[slice]:
     """Consecutive runs of rows of about ``limit`` in total size. A row is never divided."""
     filled = np.cumsum(sizes + 1, dtype=np.int64) // limit

@@ -5,8 +5,8 @@ import pytest
 
 from tests.llm.corpus import ascii_lower, documents, made_up_words
 from tests.support import frame, rows_of
-from tonemill.llm import drop_repeated_lines
-from tonemill.llm.repeated_lines import RepeatFilter
+from tonemill.llm import drop_repeated_lines, tables
+from tonemill.llm.repeated_lines import RepeatFilter, hash_lines, suspected_lines
 
 LINES = [" ".join(made_up_words(6, seed)) for seed in range(40)] + ["é" * 39, "é" * 40, "É" * 40, "short", ""]
 
@@ -38,9 +38,10 @@ def brute_force(rows, pick):
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept), "mine"
 
 
-@pytest.mark.parametrize(("keep", "pick", "limit"), [("last", max, 1 << 20), ("first", min, 0)])
-def test_dropped_lines_match_brute_force(spark, keep, pick, limit):
-    cleaned = drop_repeated_lines(documents(spark, corpus()), keep=keep, max_broadcast_bytes=limit)
+@pytest.mark.parametrize(("keep", "pick", "join"), [("last", max, "broadcast"), ("first", min, "merge")])
+def test_dropped_lines_match_brute_force(spark, keep, pick, join, monkeypatch):
+    monkeypatch.setattr(tables, "broadcast_if_small", lambda findings: findings.hint(join))
+    cleaned = drop_repeated_lines(documents(spark, corpus()), keep=keep)
     expected = sorted(brute_force(corpus(), pick), key=repr)
     assert sorted(rows_of(cleaned, "doc_id", "text", "n_lines", "n_dropped", "key"), key=repr) == expected
     assert 20 < sum(row[3] > 0 for row in expected) < 70
@@ -50,10 +51,17 @@ def test_the_filter_finds_every_repeat_and_little_else(spark):
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 40_000).tolist()
     repeated = hashes[:500]
     rows = frame(spark, "hash long", zip(hashes + repeated + repeated[:1] * 9_000)).repartition(7)
-    suspects = {value for (value,) in RepeatFilter.build(rows).suspects(rows, in_place=True).distinct().collect()}
+    suspects = {value for (value,) in RepeatFilter.build(rows).suspects(rows).distinct().collect()}
     assert suspects >= set(repeated) and len(suspects) < 500 + 400
 
 
+def test_a_very_common_line_stays_away_from_the_filter_and_single_lines_are_not_cut_out(spark):
+    docs = documents(spark, [(i, f"{LINES[0]}\n{LINES[1]} {i}") for i in range(2_000)])
+    assert hash_lines(docs, 40).where("NOT is_repeat").groupBy("line").count().collect() == [(1, 2_000)]
+    suspects = dict(suspected_lines(docs, 40).groupBy("line").count().collect())
+    assert suspects[0] == 2_000 and suspects.get(1, 0) < 20
+
+
 def test_an_empty_table_stays_empty_and_bad_options_are_refused(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="keep must be"):

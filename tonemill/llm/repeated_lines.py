@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from tonemill.functions.binding import let
 from tonemill.llm.tables import row_key, store, texts_of, with_findings
-from tonemill.llm.words import WHITESPACE, even_cuts, hash_strings
-from tonemill.operators.joins import MAX_BROADCAST_BYTES, is_small, salted_join
+from tonemill.llm.words import WHITESPACE, ascii_lower, even_cuts, hash_strings
+from tonemill.operators.joins import salted_join
 
 _BITS_PER_LINE = 16
 _BITS_PER_HASH = 5
@@ -29,7 +29,7 @@ class RepeatFilter:
 
     It never misses a repeat, and lets about one in 200 single hashes through. All bits of a hash lie
     in one 64-bit word. The words are stored as a table of ``slice, twice``, which grows with the
-    number of hashes and is never assembled on one machine unless it is small.
+    number of hashes and is never assembled on one machine.
     """
 
     slices: DataFrame
@@ -59,15 +59,10 @@ class RepeatFilter:
         parts = bits.mapInArrow(partial_filters, "slice long, word array<long>, once array<long>, twice array<long>")
         return cls(store(parts.groupBy("slice").applyInArrow(merged_slice, "slice long, twice array<long>")), n_slices)
 
-    @property
-    def n_bytes(self) -> int:
-        return self.n_slices * _SLICE_WORDS * 8
-
-    def suspects(self, rows: DataFrame, in_place: bool) -> DataFrame:
-        """The rows whose ``hash`` may be a repeat. The filter goes to the rows if ``in_place``, else they go to it."""
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``hash`` may be a repeat. Each visits its slice, so they should be narrow and unrepeated."""
         word = _word_of(self.n_slices)
-        slices = F.broadcast(self.slices) if in_place else self.slices
-        probed = rows.join(slices, F.floor(word / _SLICE_WORDS) == F.col("slice"))
+        probed = rows.join(self.slices.hint("merge"), F.floor(word / _SLICE_WORDS) == F.col("slice"))
         bits = F.get("twice", (word % _SLICE_WORDS).cast("int"))
         return probed.where(bits.bitwiseAND(_mask()) == _mask()).select(*rows.columns)
 
@@ -94,36 +89,55 @@ def _merge_words(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple
     return word[is_first], once[is_first], twice[is_first]
 
 
-def _long_lines(docs: DataFrame, min_length: int, *columns: str) -> DataFrame:
-    """The wanted ones of ``row_key, line, key, hash`` for every line whose key has ``min_length`` code points."""
+def hash_lines(docs: DataFrame, min_length: int) -> DataFrame:
+    """``row_key, line, hash`` for every line whose key has ``min_length`` code points.
+
+    ``is_repeat`` marks the hashes that occur twice within one batch of rows, for which no filter is needed.
+    """
     keyed = texts_of(docs).select(row_key().alias("row_key"), "text")
-    fields = StructType.fromDDL("line int, key string, hash long").add(keyed.schema["row_key"])
+
+    def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        split = pc.split_pattern(pc.ascii_lower(batch["text"].fill_null("")), "\n")
+        keys = pc.ascii_trim(split.flatten(), WHITESPACE)
+        long = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_length)
+        owners = pc.list_parent_indices(split).to_numpy()[long]
+        line, hashes = (long - split.offsets.to_numpy()[owners]).astype(np.int32), hash_strings(keys.take(long))
+        return pa.record_batch({"row_key": batch["row_key"].take(owners), "line": line, "hash": hashes.view(np.int64)})
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].fill_null("")
-            for rows in even_cuts(pc.binary_length(texts).to_numpy()):
-                split = pc.split_pattern(pc.ascii_lower(texts[rows]), "\n")
-                keys = pc.ascii_trim(split.flatten(), WHITESPACE)
-                long = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_length)
-                owners, keys = pc.list_parent_indices(split).to_numpy()[long], keys.take(long)
-                found = {
-                    "row_key": batch["row_key"][rows].take(owners),
-                    "line": (long - split.offsets.to_numpy()[owners]).astype(np.int32),
-                    "key": keys,
-                    "hash": hash_strings(keys).view(np.int64),
-                }
-                yield pa.record_batch(found).select(columns)
-
-    return keyed.mapInArrow(lines, StructType([fields[name] for name in columns]))
+            cuts = even_cuts(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+            found = pa.Table.from_batches([hashed(batch[rows]) for rows in cuts])
+            _, which, counts = np.unique(found["hash"].to_numpy(), return_inverse=True, return_counts=True)
+            yield from found.append_column("is_repeat", pa.array(counts[which] > 1)).combine_chunks().to_batches()
+
+    added = StructType.fromDDL("line int, hash long, is_repeat boolean")
+    return keyed.mapInArrow(lines, StructType([keyed.schema["row_key"], *added]))
+
+
+def suspected_lines(docs: DataFrame, min_length: int) -> DataFrame:
+    """``row_key, line, key`` of all repeated lines and a few others.
+
+    A batch of rows sends a hash to the filter at most once, so a very common line burdens no slice.
+    Keys are then cut out of the texts for the suspects alone.
+    """
+    lines = store(hash_lines(docs, min_length))
+    suspected = lines.where("is_repeat").union(RepeatFilter.build(lines).suspects(lines.where("NOT is_repeat")))
+    places = store(suspected.groupBy("row_key").agg(F.collect_set("line").alias("lines")))
+
+    def cut_out(found: Column) -> dict[str, Column]:
+        def numbered(parts: Column) -> Column:
+            return F.transform(found["lines"], lambda line: F.struct(line.alias("line"), parts[line].alias("raw")))
+
+        return {"row_key": found["row_key"], "lines": let(F.split("text", "\n"), numbered)}
+
+    holders = with_findings(texts_of(docs), places, cut_out).where(F.col("row_key").isNotNull())
+    key = ascii_lower(F.btrim("raw", F.lit(WHITESPACE))).alias("key")
+    return holders.select("row_key", F.inline("lines")).select("row_key", "line", key)
 
 
 def drop_repeated_lines(
-    docs: DataFrame,
-    min_length: int = 40,
-    min_documents: int = 5,
-    keep: str = "first",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    docs: DataFrame, min_length: int = 40, min_documents: int = 5, keep: str = "first"
 ) -> DataFrame:
     """Remove from ``text`` each line that at least ``min_documents`` documents share, except in one of them.
 
@@ -131,8 +145,7 @@ def drop_repeated_lines(
     A-Z in lower case. Keys under ``min_length`` code points always stay. The document with the smallest
     ``doc_id`` keeps its lines, or with ``keep="last"`` the one with the largest.
 
-    Only lines that a :class:`RepeatFilter` suspects are shuffled, to be confirmed by their keys. Once
-    that filter outgrows ``max_broadcast_bytes``, lines visit it instead, as SHA-256 digests.
+    Only lines that a :class:`RepeatFilter` suspects are shuffled, to be confirmed by their keys.
 
     All columns stay, and ``n_lines`` and ``n_dropped`` are added or replaced. A null or empty text is
     one empty line and stays as it is; a text that loses all lines becomes empty. Rows that share an id
@@ -140,20 +153,13 @@ def drop_repeated_lines(
     """
     if keep not in ("first", "last") or min_documents < 2:
         raise ValueError("keep must be 'first' or 'last', and min_documents at least 2")
-    repeats = RepeatFilter.build(store(_long_lines(docs, min_length, "hash")))
-    in_place = repeats.n_bytes <= max_broadcast_bytes
-    lines = _long_lines(docs, min_length, "row_key", "line", "key", "hash")
-    if not in_place:
-        lines = lines.withColumn("key", F.unhex(F.sha2("key", 256)))
-    suspects = store(repeats.suspects(lines, in_place).drop("hash"))
-
+    suspects = store(suspected_lines(docs, min_length))
     holders = suspects.select("key", "row_key.doc_id").distinct()
     keeper = F.min("doc_id") if keep == "first" else F.max("doc_id")
     shared = holders.groupBy("key").agg(F.count("*").alias("n_documents"), keeper.alias("keeper"))
     shared = store(shared.where(F.col("n_documents") >= min_documents))
 
-    confirmed = suspects.join(F.broadcast(shared), "key") if is_small(shared) else salted_join(suspects, shared, "key")
-    lost = confirmed.where(~F.col("row_key.doc_id").eqNullSafe(F.col("keeper")))
+    lost = salted_join(suspects, shared, "key").where(~F.col("row_key.doc_id").eqNullSafe(F.col("keeper")))
     losses = store(lost.groupBy("row_key").agg(F.collect_set("line").alias("lines")))
     return with_findings(docs, losses, lambda loss: _without_lines(loss["lines"]))
 

@@ -43,10 +43,10 @@ def digest(text):
 
 @pytest.fixture(scope="module")
 def turns(spark):
-    return with_clashing_columns(frame(spark, SCHEMA, conversations())).withColumn("section", F.lit("mine"))
+    return with_clashing_columns(frame(spark, SCHEMA, conversations())).withColumn("part", F.lit("mine"))
 
 
-@pytest.mark.parametrize("limits", [{}, {"turns_per_section": 3, "max_part_chars": 90}], ids=["whole", "in parts"])
+@pytest.mark.parametrize("limits", [{}, {"max_part_chars": 90}], ids=["whole", "in parts"])
 def test_conversations_and_masks_read_back_exactly(turns, limits):
     audit = audit_formatting(format_conversations(turns, tokenizer_path(CHAT_TOKENIZER), **limits)).collect()
     assert sorted((row.conv_id for row in audit), key=repr) == sorted({row[0] for row in conversations()}, key=repr)
@@ -70,6 +70,15 @@ def test_texts_cannot_forge_markers_and_the_end_marker_can_be_learned(turns):
         assert learned_ends == [role == "assistant" for role, _ in own]
 
 
+def test_a_conversation_is_one_row_however_its_turns_are_numbered_and_however_long_it_is(spark):
+    numbers = {1: (1_023, 1_024), 2: (-5, 1_700_000_000_000), 3: (0, 1)}
+    rows = [(conv, first, "user", "2+2? " * (110_000 if conv == 3 else 1)) for conv, (first, _) in numbers.items()]
+    rows += [(conv, second, "assistant", "4") for conv, (_, second) in numbers.items()]
+    formatted = format_conversations(frame(spark, SCHEMA, rows), tokenizer_path(CHAT_TOKENIZER))
+    read_back = formatted.select("conv_id", "part", F.col("text").contains("2+2?"), chat.masked_texts())
+    assert rows_of(read_back) == [(conv, 0, True, ["4"]) for conv in numbers]
+
+
 def test_tokens_that_overlap_a_span_are_masked():
     starts, ends = np.array([0, 2, 5, 5, 6, 9]), np.array([2, 5, 6, 6, 9, 12])
     assert chat.mask_tokens(starts, ends, np.array([[1, 1], [4, 6], [9, 10]])).tolist() == [0, 1, 1, 1, 0, 1]

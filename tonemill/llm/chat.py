@@ -7,6 +7,7 @@ straddles the edge of a text and the mask covers it exactly.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -24,13 +25,10 @@ from tonemill.sources.tables import require_columns
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
-TURNS_PER_SECTION = 1024
-MAX_PART_CHARS = 1 << 19
-
 _ROWS_PER_BATCH = 128
-_ROW_CHARS = 256
+_ROW_CHARS, _BATCH_CHARS = 256, 1 << 19
 _FORMATTED = (
-    "section long, part int, text string, input_ids array<int>, token_starts array<int>, token_ends array<int>, "
+    "part int, text string, input_ids array<int>, token_starts array<int>, token_ends array<int>, "
     "loss_mask array<boolean>"
 )
 _AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long"
@@ -72,11 +70,11 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for some in _runs(rows, lambda row: len(row.get("text", "")) + _ROW_CHARS, MAX_PART_CHARS):
+    for some in _runs(rows, lambda row: len(row.get("text", "")) + _ROW_CHARS, _BATCH_CHARS):
         yield pa.RecordBatch.from_pylist(some, schema)
 
 
-def _runs(rows: Iterable[dict], size_of: Callable[[dict], int], limit: int) -> Iterator[list[dict]]:
+def _runs(rows: Iterable[dict], size_of: Callable[[dict], int], limit: float) -> Iterator[list[dict]]:
     """Consecutive rows that stay within ``limit`` together, or one that exceeds it alone."""
     run, filled = [], 0
     for row in rows:
@@ -109,17 +107,16 @@ def format_conversations(
     tokenizer_path: str,
     learned_roles: Sequence[str] = ("assistant",),
     learn_end: bool = False,
-    turns_per_section: int = TURNS_PER_SECTION,
-    max_part_chars: int = MAX_PART_CHARS,
+    max_part_chars: int | None = None,
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` as whole conversations and encode each once.
 
-    Returns ``conv_id, section, part, text, input_ids``, each token's span in code points as
+    Returns ``conv_id, part, text, input_ids``, each token's span in code points as
     ``token_starts`` and ``token_ends``, and a ``loss_mask`` over the texts of ``learned_roles``, with
     their end markers if ``learn_end``. Control strings inside roles and texts are escaped.
 
-    A conversation is one row unless it is huge. Then it goes on, between two turns, in further rows
-    ordered by ``section`` and ``part``, which together have the same tokens as the whole would.
+    A conversation is one row, with ``part`` 0. Set ``max_part_chars`` where one may outgrow a task's memory:
+    a longer one then goes on, between two turns, in further parts with the same tokens as the whole would have.
 
     Turns are ordered by ``turn``, null first, and then by role and text; repeated rows all stay. A null
     role or text is empty, rows without a ``conv_id`` form one conversation, other columns are ignored.
@@ -131,21 +128,19 @@ def format_conversations(
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tokenizer = None
-        for (conv_id, section), members in groupby(_rows(batches), itemgetter("conv_id", "section")):
+        for conv_id, members in groupby(_rows(batches), itemgetter("conv_id")):
             tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-            for number, part in enumerate(_runs(members, _rendered_length, max_part_chars)):
-                yield {"conv_id": conv_id, "section": section, "part": number, **_render(part, tokenizer, learn_end)}
+            for number, part in enumerate(_runs(members, _rendered_length, max_part_chars or math.inf)):
+                yield {"conv_id": conv_id, "part": number, **_render(part, tokenizer, learn_end)}
 
-    section = F.floor(F.greatest("turn", F.lit(0)) / turns_per_section).alias("section")
     ordered = (
-        turns.select("conv_id", section, "turn", "role", "text")
+        turns.select("conv_id", "turn", "role", "text")
         .fillna("", ["role", "text"])
-        .repartition(shuffle_partitions(turns), "conv_id", "section")
+        .repartition(shuffle_partitions(turns), "conv_id")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
     )
     escaped = ordered.select(
         "conv_id",
-        "section",
         F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR)).alias("header"),
         escape(F.col("text")).alias("text"),
         F.col("role").isin(*learned_roles).alias("learned"),
@@ -199,7 +194,6 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = formatted.withColumn("turns", parse_turns(F.col("text"))).select(
         "conv_id",
-        "section",
         "part",
         F.array_size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("transcript"),
@@ -209,7 +203,7 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
     )
     return (
         read_back.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "section", "part")
+        .sortWithinPartitions("conv_id", "part")
         .withColumn("loss_chars", F.length("learned"))
         .mapInArrow(lambda batches: _batches(digests(batches), arrow_schema), schema)
     )

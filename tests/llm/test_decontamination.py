@@ -78,6 +78,15 @@ def test_proximity_search_allows_a_word_in_between(spark, index):
     ]
 
 
+def test_a_repeated_word_needs_as_many_occurrences_in_proximity_search(spark):
+    texts = ["only one bye here", "well bye bye", "bye for bye", "bye not so near bye"]
+    index = PhraseIndex.build(documents(spark, enumerate(texts)))
+    phrases = frame(spark, "phrase long, words array<string>", [(2, ["bye"] * 2), (3, ["bye"] * 3)])
+    found = index.search(phrases, slop=1).join(index.documents(), "doc")
+    expected = [(2, 1, 1, 2, True), (2, 2, 0, 2, False)]
+    assert rows_of(found, "phrase", "doc_id", "first_word", "last_word", "exact") == expected
+
+
 def test_empty_tables(spark, index, capsys):
     untouched = measure_contamination(index, frame(spark, ITEMS, []))
     assert rows_of(untouched, "n_hit", "contaminated") == [(0, False)] * len(DOCUMENTS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tonemill.llm.tables import row_key, setting, store, texts_of
 from tonemill.llm.words import NON_WORD
-from tonemill.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, is_small
+from tonemill.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, is_small, salted_join
 from tonemill.session import new_folder
 
 _TERM_BUCKETS = 16
@@ -74,8 +74,8 @@ class PhraseIndex:
         are then read for the surviving documents only.
 
         With ``slop``, a word may stand that many positions from where the phrase, aligned at its
-        rarest word, expects it. Returns ``phrase, doc, first_word, last_word, exact``, with positions
-        counted from 0. A phrase without words matches nothing.
+        rarest word, expects it, and no position serves two of its words. Returns ``phrase, doc, first_word,
+        last_word, exact``, with positions counted from 0. A phrase without words matches nothing.
         """
         if slop < 0:
             raise ValueError(f"slop must not be negative, got {slop}")
@@ -85,42 +85,72 @@ class PhraseIndex:
         return replace(self, postings=self.postings.where(F.col("bucket").isin(buckets)))._match(terms, slop)
 
     def _match(self, terms: DataFrame, slop: int) -> DataFrame:
-        terms = self._rank_terms(terms)
-        terms = F.broadcast(terms) if is_small(terms, self.max_broadcast_rows) else terms
-        occurrence = ["phrase", "doc", "start"]
-
-        anchors = self.postings.join(terms.where(F.col("rarity") == 1), "term")
+        terms, occurrence = self._rank_terms(terms), ["phrase", "doc", "start"]
+        anchors = self._join(self.postings, terms.where(F.col("rarity") == 1), "term")
         proposed = store(anchors.select("phrase", "doc", (F.col("pos") - F.col("offset")).alias("start")))
         second = terms.where(F.col("rarity") == F.least("length", F.lit(2)))
         plausible = store(self._intersect(proposed, second, slop).select(*occurrence).distinct())
 
         found = self._intersect(plausible, terms, slop)
-        if slop:
-            nearest = F.min(F.struct(F.abs("shift"), "shift", "pos")).alias("nearest")
-            found = found.groupBy(*occurrence, "length", "offset").agg(nearest).select("*", "nearest.*")
-        matches = found.groupBy(*occurrence, "length").agg(
-            F.count("*").alias("n_found"),
+        matches = (_one_position_each(found) if slop else found).groupBy(*occurrence, "length")
+        matches = matches.agg(
+            F.count("pos").alias("n_found"),
             F.min("pos").alias("first_word"),
             F.max("pos").alias("last_word"),
-            F.bool_and(F.col("shift") == 0).alias("exact"),
+            F.bool_and(F.col("pos") == F.col("start") + F.col("offset")).alias("exact"),
         )
         complete = matches.where(F.col("n_found") == F.col("length"))
+        if slop:
+            return complete.groupBy("phrase", "doc", "first_word", "last_word").agg(F.max("exact").alias("exact"))
         return complete.select("phrase", "doc", "first_word", "last_word", "exact")
 
+    def _join(self, rows: DataFrame, terms: DataFrame, key: str) -> DataFrame:
+        """Terms too many to broadcast are joined with the rows of a common word or phrase dealt over all tasks."""
+        if is_small(terms, self.max_broadcast_rows):
+            return rows.join(F.broadcast(terms), key)
+        return salted_join(rows, terms, key)
+
+    def _lists(self, terms: DataFrame) -> DataFrame:
+        """Postings that include those of the ``terms``. Others are dropped only if that takes no shuffle."""
+        wanted = store(terms.select("term").distinct())
+        if is_small(wanted, self.max_broadcast_rows):
+            return self.postings.join(F.broadcast(wanted), "term", "left_semi")
+        return self.postings
+
     def _rank_terms(self, terms: DataFrame) -> DataFrame:
         """Add each term's ``rarity`` within its phrase, where 1 is the word with the shortest list."""
-        wanted = broadcast_if_small(terms.select("term"), self.max_broadcast_rows)
-        frequencies = self.postings.join(wanted, "term", "left_semi").groupBy("term").count()
+        frequencies = store(self._lists(terms).groupBy("term").count())
         rarity = F.row_number().over(Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset"))
-        return store(terms.join(store(frequencies), "term", "left").withColumn("rarity", rarity).drop("count"))
+        return store(salted_join(terms, frequencies, "term", "left").withColumn("rarity", rarity).drop("count"))
 
     def _intersect(self, starts: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
         """The postings of ``terms`` that lie at, or within ``slop`` of, their offset from one of the ``starts``."""
         docs = broadcast_if_small(store(starts.select("doc").distinct()), self.max_broadcast_rows)
-        lists = self.postings.join(docs, "doc", "left_semi").join(terms.select("term"), "term", "left_semi")
+        lists = replace(self, postings=self.postings.join(docs, "doc", "left_semi"))._lists(terms)
         expected = (
-            starts.join(terms, "phrase")
+            self._join(starts, terms, "phrase")
             .withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))) if slop else F.lit(0))
             .withColumn("pos", F.col("start") + F.col("offset") + F.col("shift"))
         )
         return expected.join(lists.select("term", "doc", "pos"), ["doc", "pos", "term"])
+
+
+def _one_position_each(found: DataFrame) -> DataFrame:
+    """Choose one ``pos`` per word of a proposed match, or null where none is left for it.
+
+    Each word takes its nearest position, unless two then share one. In that case each in turn takes
+    the first that is still free, which succeeds whenever any choice does, as all windows are equally wide.
+    """
+    occurrence = ["phrase", "doc", "start", "length"]
+    nearest = F.min(F.struct(F.abs("shift"), "pos"))["pos"].alias("nearest")
+    words = found.groupBy(*occurrence, "offset").agg(nearest, F.collect_list("pos").alias("options"))
+    listed = F.sort_array(F.collect_list(F.struct("offset", "nearest", "options"))).alias("words")
+
+    def first_free(taken: Column, options: Column) -> Column:
+        return F.array_append(taken, F.array_min(F.array_except(options, taken)))
+
+    in_turn = F.aggregate("words.options", F.array().cast("array<int>"), first_free)
+    preferred = F.col("words.nearest")
+    chosen = F.when(F.array_distinct(preferred) == preferred, preferred).otherwise(in_turn)
+    placed = F.arrays_zip(F.col("words.offset").alias("offset"), chosen.alias("pos"))
+    return words.groupBy(*occurrence).agg(listed).select(*occurrence, F.inline(placed))

@@ -52,3 +52,11 @@ def test_globs_defaults_and_empty_inputs(spark):
     assert rows_of(judge_urls(frame(spark, PAGES, []), rules)) == []
     with pytest.raises(ValueError, match="verdict"):
         UrlRule.site("maybe", "example.org")
+
+
+def test_other_spellings_of_a_blocked_url_are_blocked_too(spark):
+    disguised = ["a.net:80/es/x", "a.net./es/x", "a.net/%65s/x", "me@net/es/", "a.net//x/../es/."]
+    disguised.append("a.net/../es/" + "x" * 10**6)
+    urls = [f"http://{address}" for address in [*disguised, "a.net/es", "a.net:80/es/..", "a.net"]]
+    judged = judge_urls(frame(spark, "id long, url string", enumerate(urls)), [UrlRule.site("block", "net", "/es/")])
+    assert rows_of(judged, "id", "rule", "verdict") == [(i, None, "block" if i < 6 else "allow") for i in range(9)]

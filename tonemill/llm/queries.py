@@ -196,7 +196,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens``, digests of the token ids and of the text they decode to, and the ``input_ids``."""
+    """``doc_id, n_tokens``, digests of the token ids and of the text they decode to, and the ``input_ids``.
+
+    Each row, repeated or not, is encoded whole and by itself. Null is the empty text, an empty table
+    gives no rows, and other columns are ignored.
+    """
     codec = BpeCodec(docs.sparkSession, tokenizer_path(WORD_TOKENIZER))
 
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string, input_ids: array<int>>")
@@ -243,7 +247,12 @@ rules(verdict, site, prefix) AS (VALUES
     ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
     ('block', 'net', '/es/'), ('block', 'net', '/fr/'))
 SELECT page_id, host, path, arg_max(site || prefix, length(site || prefix)) AS rule,
-    coalesce(arg_max(rules.verdict, length(site || prefix)), 'allow') AS verdict
+    coalesce(
+        arg_max(rules.verdict, length(site || prefix)),
+        (SELECT arg_max(plain.verdict, length(plain.site || plain.prefix)) FROM rules AS plain
+         WHERE ends_with('.' || regexp_replace(host, '^.*@|[.]*(:[0-9]*)?$', '', 'g'), '.' || plain.site)
+             AND starts_with(coalesce(try(url_decode(path)), path), plain.prefix)),
+        'allow') AS verdict
 FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
 GROUP BY page_id, host, path
 """

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _GLOB_ELEMENT = re.compile(r"\\.|\*+|.", re.DOTALL)
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _STATE_WORDS = 1 << 20
+_STEPS_BETWEEN_CHECKS = 64
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ class GlobAutomaton:
     Each glob has a start bit and one bit per character that it must consume; a star is a loop on the
     bit before it. A character shifts all live bits one place, keeps those that it is allowed to
     advance, and adds those that it lets loop. No character advances into a start bit, so neighbouring
-    globs do not leak into each other.
+    globs do not leak into each other. Reading stops once only bits are live that no character can change.
     """
 
     def __init__(self, globs: Sequence[str]):
@@ -72,7 +75,7 @@ class GlobAutomaton:
         if 2 * 8 * shape[0] * shape[1] > MAX_BROADCAST_BYTES:
             raise ValueError(f"The masks of these {len(globs)} globs would exceed {MAX_BROADCAST_BYTES} bytes")
         self._advance, self._loop = np.zeros(shape, np.uint64), np.zeros(shape, np.uint64)
-        self._start = np.zeros(shape[1], np.uint64)
+        self._start, self._final = np.zeros(shape[1], np.uint64), np.zeros(shape[1], np.uint64)
 
         row_of = {chr(code): row for row, code in enumerate(self._alphabet)}
         not_slash = np.arange(shape[0]) != row_of["/"]
@@ -88,6 +91,8 @@ class GlobAutomaton:
                     rows = not_slash if element == "?" else row_of[element[-1]]
                     self._advance[rows, bit // 64] |= np.uint64(1 << bit % 64)
             accepting.append(bit)
+            if glob and glob[-1].startswith("**"):
+                self._final[bit // 64] |= np.uint64(1 << bit % 64)
         self._accepting = np.array(accepting, np.uint64)
 
     def first_match(self, texts: Sequence[str]) -> np.ndarray:
@@ -105,6 +110,8 @@ class GlobAutomaton:
         states = np.tile(self._start, (len(texts), 1))
         for position, n_running in enumerate(np.searchsorted(-lengths[order], -np.arange(lengths.max()))):
             live, read = states[:n_running], symbols[starts[:n_running] + position]
+            if position % _STEPS_BETWEEN_CHECKS == 0 and not (live & ~self._final).any():
+                break
             shifted = live << np.uint64(1)
             shifted[:, 1:] |= live[:, :-1] >> np.uint64(63)
             live[:] = (shifted & self._advance[read]) | (live & self._loop[read])
@@ -118,22 +125,35 @@ def host_and_path(url: Column) -> dict[str, Column]:
     return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
 
 
+def canonical(address: str) -> str:
+    """Host and path without user, port, closing dots, percent escapes, dot segments or doubled slashes."""
+    authority, _, path = address.partition("/")
+    host, path = re.sub(r":[0-9]*\Z", "", authority.rpartition("@")[2]).rstrip("."), f"/{unquote(path)}"
+    resolved = posixpath.normpath(f"/.{path}").rstrip("/")
+    return host + resolved + "/" * path.endswith(("/", "/.", "/.."))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, url: str = "url") -> DataFrame:
     """Add or replace ``host``, ``path``, the name of the deciding ``rule``, and the ``verdict`` on each row.
 
     Of the rules that fit, the one with the longest name decides, and of equally long ones the first.
-    If none fits, ``rule`` is null and the verdict is ``default``. A null URL, or one without ``://``, has
-    an empty host and path. Rows are judged one by one, at any length, without a shuffle.
+    If none fits the URL as it is written, ``rule`` is null, and the verdict is that of the rules on its
+    :func:`canonical` form, or else ``default``. A null URL, or one without ``://``, has an empty host and
+    path. Rows are judged one by one, at any length, without a shuffle; an empty table stays empty.
     """
     require_columns(pages, [url], "table of pages")
     ranked = sorted(rules, key=lambda rule: -len(rule.name))
     automaton = GlobAutomaton([glob for rule in ranked for glob in rule.globs])
     outcomes = [(rule.name, rule.verdict) for rule in ranked for _ in rule.globs] + [(None, default)]
-    outcomes = pa.array(outcomes, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
+    names, verdicts = (pa.array(column, pa.string()) for column in zip(*outcomes))
 
     @F.arrow_udf("struct<rule: string, verdict: string>")
     def decide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (outcomes.take(automaton.first_match(urls.to_pylist())) for urls in text_slices(batches))
+        for addresses in text_slices(batches):
+            as_written = automaton.first_match(addresses.to_pylist())
+            unmatched, deciding = np.flatnonzero(as_written == len(names) - 1), as_written.copy()
+            deciding[unmatched] = automaton.first_match([*map(canonical, addresses.take(unmatched).to_pylist())])
+            yield pa.StructArray.from_arrays([names.take(as_written), verdicts.take(deciding)], ["rule", "verdict"])
 
     outcome = decide(F.concat("host", "path"))
     located = pages.withColumns(host_and_path(F.col(url)))

@@ -1,8 +1,8 @@
 """From raw documents to tokenized training text.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and finds its
-side tables in the folder ``sf_dir``. All but the last return the columns they were given. Null and
-empty texts, repeated rows and empty tables pass through as the operator of each stage describes.
+side tables in the folder ``sf_dir``. All but the last return the columns they were given, whatever
+their names; the last ignores them. Texts are taken whole at any length, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUT
 """
@@ -21,13 +21,19 @@ from tonemill.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learned from the trusted documents of ``labels`` rejects; without any, drop nothing."""
+    """Drop what a classifier learned from the trusted documents of ``labels`` rejects; without any, drop nothing.
+
+    A null text is judged as the empty one, and repeated rows stay or go together.
+    """
     model = learn_quality(docs, read(spark, sf_dir, "labels"))
     return docs.where(model.score(F.col("text")) >= SCORE_THRESHOLD)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut shared lines out of the texts, and bring ``n_chars`` up to date where any were cut."""
+    """Cut shared lines out of the texts, and bring ``n_chars`` up to date where any were cut.
+
+    Null and empty texts stay as they are. Repeated rows all stay, and count as one document.
+    """
     cleaned = drop_shared_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -37,12 +43,18 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id, once even if its row is repeated.
+
+    Null and wordless texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth of the words repeat passages of ``benchmark``."""
+    """Drop the documents in which a twentieth of the words repeat passages of ``benchmark``.
+
+    Null and wordless texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 

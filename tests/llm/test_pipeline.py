@@ -27,6 +27,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     texts = {i: prose(i) for i in range(200)} | {i: junk(i) for i in range(300, 360)}
     texts |= {i: f"{BANNER}\n{prose(i)}" for i in range(10, 15)} | {200: prose(1) + " Again."}
     texts |= {i: None if i % 2 else "" for i in range(210, 230)}
+    texts[3] = " ".join(made_up_words(100_000, 3)).capitalize() + "."
     data_dir = write_tables(tmp_path, [*texts.items(), (2, texts[2]), (None, prose(999))], range(230))
 
     docs, columns, kept = read(spark, data_dir, "documents"), read(spark, data_dir, "documents").dtypes, []

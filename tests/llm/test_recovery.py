@@ -1,53 +1,80 @@
 """The longest jobs give the same rows when all shuffle output is lost, again and again, while they run."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 from threading import Event
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from tests.support import assert_same_table
 from tonemill.llm.queries import language_model_scores
+from tonemill.llm.tables import setting
 
-SECONDS_BETWEEN_LOSSES = 0.7
+TABLES_BETWEEN_LOSSES = 3
 
 
 @contextmanager
-def losing_shuffles(spark):
-    """Have Spark forget the executor's shuffle output, as it does when one dies. Yields the jobs that were hit.
+def losing_shuffles(spark, gates, monkeypatch):
+    """Have Spark forget the executor's shuffle output, as it does when one dies, while some tables are written.
 
-    No job is hit twice, so that no stage runs out of attempts.
+    The writing tasks wait at a gate until the loss has happened. There are more of them than cores,
+    so whatever the timing, some ask for their input only after it is gone.
     """
-    status, outputs = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    hit, is_over = set(), Event()
+    context, numbers, write, is_over = spark.sparkContext, count(), DataFrame.write.fget, Event()
+    outputs = context._jsc.sc().env().mapOutputTracker()
+
+    def gated_write(rows):
+        number = next(numbers)
+        is_hit = number % TABLES_BETWEEN_LOSSES == 0
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", not is_hit)
+
+        def wait(batches):
+            (gates / f"{number}.reached").touch()
+            while not (gates / f"{number}.open").exists():
+                time.sleep(0.01)
+            yield from batches
+
+        return write(rows.mapInArrow(wait, rows.schema) if is_hit else rows)
 
     def strike():
-        while not is_over.wait(0.005):
-            if (running := status.getActiveJobsIds()) and hit.isdisjoint(running):
-                outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-                hit.update(running)
-                is_over.wait(SECONDS_BETWEEN_LOSSES)
+        while not is_over.wait(0.01):
+            for gate in (reached.with_suffix(".open") for reached in gates.glob("*.reached")):
+                if not gate.exists():
+                    outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+                    gate.touch()
 
-    with ThreadPoolExecutor(1) as pool:
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", True),
+        setting(spark, "spark.sql.shuffle.partitions", context.defaultParallelism + 1),
+        monkeypatch.context() as patch,
+        ThreadPoolExecutor(1) as pool,
+    ):
+        patch.setattr(DataFrame, "write", property(gated_write))
         striking = pool.submit(strike)
+        context.setLocalProperty("spark.jobGroup.id", str(gates))
         try:
-            yield hit
+            yield
         finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
             is_over.set()
         striking.result()
 
 
-def n_repeated_stages(spark, jobs):
+def n_repeated_stages(spark, job_group):
     status = spark.sparkContext.statusTracker()
-    stages = (status.getStageInfo(stage) for job in jobs for stage in status.getJobInfo(job).stageIds)
+    jobs = filter(None, map(status.getJobInfo, status.getJobIdsForGroup(job_group)))
+    stages = (status.getStageInfo(stage) for job in jobs for stage in job.stageIds)
     return sum(stage.currentAttemptId > 0 for stage in stages if stage)
 
 
 @pytest.mark.parametrize("job", [language_model_scores, corpus_pipeline.run], ids=["language model", "pipeline"])
-def test_lost_shuffle_output_changes_no_row(spark, small_dir, job):
+def test_lost_shuffle_output_changes_no_row(spark, small_dir, job, tmp_path, monkeypatch):
     undisturbed = job(spark, small_dir).toArrow()
-    with losing_shuffles(spark) as hit:
+    with losing_shuffles(spark, tmp_path, monkeypatch):
         disturbed = job(spark, small_dir).toArrow()
-    assert n_repeated_stages(spark, hit) > 0
+    assert n_repeated_stages(spark, str(tmp_path)) > 0
     assert_same_table(disturbed, undisturbed)

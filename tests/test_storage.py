@@ -8,7 +8,6 @@ import pytest
 
 from tests.support import frame, rows_of
 from tonemill.session import shared_folder
-from tonemill.sources import keyed
 from tonemill.sources.keyed import KeyedTables
 from tonemill.sources.versions import Versions, publish_tables, read_published
 
@@ -62,13 +61,14 @@ def test_ranked_upserts_do_not_depend_on_order_or_repeats(spark, tmp_path):
         replace(tables, path=str(tmp_path / "absent")).read()
 
 
-def test_many_upserts_leave_few_versions_and_a_read_of_some_keys_is_pushed_down(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(keyed, "VERSIONS_PER_MERGE", 3)
+def test_readers_start_at_the_last_compaction_and_a_read_of_some_keys_is_pushed_down(spark, tmp_path, capsys):
     tables, n_live = KeyedTables(spark, str(tmp_path), index="rows", key=("k",), rank_by="rank"), []
     for number in range(11):
         tables.upsert(rows=frame(spark, "k int, rank int", [(number % 4, number * 7 % 11)]))
+        if number % 4 == 3:
+            tables.compact()
         n_live.append(len({re.search(r"version=\d+", name)[0] for name in tables.read().inputFiles()}))
-    assert n_live == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert n_live == [1, 2, 3, 1, 2, 3, 4, 1, 2, 3, 4]
     assert rows_of(tables.read()) == [(0, 6), (1, 8), (2, 9), (3, 10)]
 
     some = tables.read(only=frame(spark, "k int", [(1,), (3,)]))

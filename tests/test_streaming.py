@@ -10,7 +10,6 @@ from tests.support import add_file, assert_same_table, read_rows, rows_of, run_s
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.plans.train import fit_baseline
 from tonemill.queries import prediction, preparation, streams
-from tonemill.sources import keyed
 from tonemill.sources.tables import read_table, stream_table, table_path
 from tonemill.streaming.corpus import LiveCorpus
 from tonemill.streaming.monitors import RunningMetrics, TrainingMonitor
@@ -37,14 +36,15 @@ def feed_in_parts(running, source_dir, name, tmp_path):
     return result
 
 
-def test_running_metrics(spark, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "VERSIONS_PER_MERGE", 2)
-    result = feed_in_parts(RunningMetrics(spark, f"{tmp_path}/job"), small_dir, "model_scores", tmp_path)
+def test_running_metrics(spark, small_dir, tmp_path):
+    job = RunningMetrics(spark, f"{tmp_path}/job", compact_every=2)
+    result = feed_in_parts(job, small_dir, "model_scores", tmp_path)
     assert_same_table(result, run_sql(streams.RUNNING_METRICS_SQL, small_dir))
 
 
 def test_training_monitor(spark, small_dir, tmp_path):
-    result = feed_in_parts(TrainingMonitor(spark, f"{tmp_path}/job"), small_dir, "epoch_logs", tmp_path)
+    job = TrainingMonitor(spark, f"{tmp_path}/job", compact_every=1)
+    result = feed_in_parts(job, small_dir, "epoch_logs", tmp_path)
     assert_same_table(result, run_sql(streams.RUN_STATES_SQL, small_dir))
 
 
@@ -91,14 +91,13 @@ def test_daily_totals_and_sequences(spark, small_dir, tmp_path, limit):
     assert_same_table(daily.sequences().drop("sent_day"), run_sql(preparation.ENCODE_NEW_TEXTS_SQL, small_dir))
 
 
-def test_the_newest_accepted_upload_of_each_name_counts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "VERSIONS_PER_MERGE", 2)
+def test_the_newest_accepted_upload_of_each_name_counts(spark, tmp_path):
     # Made-up uploads: one arrives after a newer one, one is cut off, and one has only a header.
     batches = [
         [(5, "a", "new,positive\n"), (2, "b", "kept,positive\nkept,positive\n"), (3, "c", "gone,negative\n")],
         [(1, "a", "old,negative\nold,negative\n"), (6, "b", '"cut'), (7, "c", ""), (8, "d", "x,y,z\nlast,")],
     ]
-    live = LiveCorpus(spark, str(tmp_path / "job"))
+    live = LiveCorpus(spark, str(tmp_path / "job"), compact_every=2)
     for batch in batches:
         forget_last_commit(tmp_path / "job")
         uploads = [(i, name, awkward.NOON, "review,sentiment\n" + text) for i, name, text in batch]

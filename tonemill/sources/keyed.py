@@ -1,17 +1,14 @@
-"""Upserts into plain Parquet or JSON tables.
+"""Upserts as plain appends to Parquet or JSON tables.
 
-Each upsert is saved as one version that holds only the changed keys, so its cost follows the batch
-and not the table. Reading keeps, per key, the rows of the version that wins. Saving a batch twice
-therefore changes nothing, which makes reruns and replayed stream batches safe.
-
-Whenever several versions of one generation have piled up, they are merged into one of the next. So
-a row is rewritten, and the live versions grow, only with the logarithm of the number of upserts.
-The newest version's manifest lists them all.
+An upsert appends one version that holds only the changed keys, so its cost follows the batch and not
+the table. Reading keeps, per key, the rows of the version that ``max_by`` picks. Saving a batch twice
+therefore changes nothing, which makes reruns and replayed stream batches safe. One compaction job
+writes the current rows out again, so that readers can skip all earlier versions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
@@ -25,9 +22,7 @@ from tonemill.session import run_together
 from tonemill.sources import files
 from tonemill.sources.versions import Table, Versions, build
 
-VERSIONS_PER_MERGE = 8
-
-_MANIFEST = "_tables.json"
+_SCHEMAS, _COMPACTED = "_schemas.json", "_COMPACTED"
 _MAX_PUSHED_KEYS = 10_000
 
 
@@ -57,68 +52,57 @@ class KeyedTables:
         """Replace, in every table, the rows of the keys listed in the index table."""
         if self.index not in tables:
             raise ValueError(f"An upsert must include the index table {self.index!r}")
-        live = self._publish(tables, 0, self._live_versions())
-        while sum(version["generation"] == live[0]["generation"] for version in live) >= VERSIONS_PER_MERGE:
-            live = self._merge(live[:VERSIONS_PER_MERGE], live[VERSIONS_PER_MERGE:])
+        with self._versions.publish() as folder:
+            self._write(tables, folder)
 
     def compact(self) -> None:
-        """Save the current rows as one version, after which readers skip all earlier ones."""
-        self._merge(self._required_versions(), [])
+        """Save the current rows as one version, sorted by key so that a scan for a few keys skips most of it."""
+        current = {name: self.read(name) for name in set().union(*self._live_versions().values())}
+        # The hash lets the range sort divide a key that has very many rows.
+        tables = {name: rows.orderBy(*self.key, F.xxhash64(*rows.columns)) for name, rows in current.items()}
+        with self._versions.publish() as folder:
+            self._write(tables, folder)
+            files.write_bytes(self.spark, f"{folder}/{_COMPACTED}", b"")
 
     def read(self, name: str | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table, the index by default. ``only`` lists wanted values of key columns.
-
-        Merged versions are sorted by key, so a scan for a few keys skips most of their row groups.
-        """
-        return self._read(self._required_versions(), name or self.index, only)
-
-    def _live_versions(self) -> list[dict]:
-        """The ``folder`` name, ``generation`` and table ``schemas`` of the versions that count, newest first."""
-        latest = self._versions.latest()
-        return files.read_json(self.spark, f"{latest}/{_MANIFEST}") if latest else []
-
-    def _required_versions(self) -> list[dict]:
-        if not (live := self._live_versions()):
-            raise FileNotFoundError(f"Nothing has been saved at {self.path} yet")
-        return live
-
-    def _read(self, versions: Sequence[dict], name: str, only: DataFrame | None = None) -> DataFrame:
-        may_be_wanted = F.lit(True) if only is None else _scan_filter(only)
+        """The current rows of a table, the index by default. ``only`` lists wanted values of key columns."""
+        versions, may_be_wanted = self._live_versions(), F.lit(True) if only is None else _scan_filter(only)
 
         def load(table: str) -> DataFrame:
-            holders = [version for version in versions if table in version["schemas"]]
-            if not holders:
+            folders = [folder for folder, schemas in versions.items() if table in schemas]
+            if not folders:
                 raise ValueError(f"There is no table {table!r} at {self.path}")
-            schema = StructType.fromJson(holders[0]["schemas"][table]).add("version", "long")
+            schema = StructType.fromJson(versions[folders[0]][table]).add("version", "long")
             reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-            rows = reader.load([f"{self.path}/{v['folder']}/table={table}" for v in holders]).select(*schema.names)
+            rows = reader.load([f"{folder}/table={table}" for folder in folders]).select(*schema.names)
             return rows if only is None else _matching(rows.where(may_be_wanted), only)
 
-        rows = load(name)
+        rows = load(name or self.index)
         if len(versions) > 1:
             order = F.struct(self.rank_by, "version") if self.rank_by else F.col("version")
             winners = load(self.index).groupBy(*self.key).agg(F.max_by("version", order).alias("version"))
             rows = _matching(rows, winners)
         return rows.drop("version")
 
-    def _merge(self, newest: Sequence[dict], older: list[dict]) -> list[dict]:
-        names = {name for version in newest for name in version["schemas"]}
-        merged = {name: self._read(newest, name) for name in names}
-        # The hash lets the range sort divide a key that has very many rows.
-        tables = {name: rows.orderBy(*self.key, F.xxhash64(*rows.columns)) for name, rows in merged.items()}
-        return self._publish(tables, newest[-1]["generation"] + 1, older)
+    def _live_versions(self) -> dict[str, dict]:
+        """The folders from the newest back to the last compaction, each with the schemas of its tables."""
+        live = {}
+        for folder in self._versions.newest_first():
+            live[folder] = files.read_json(self.spark, f"{folder}/{_SCHEMAS}")
+            if files.exists(self.spark, f"{folder}/{_COMPACTED}"):
+                break
+        if not live:
+            raise FileNotFoundError(f"Nothing has been saved at {self.path} yet")
+        return live
 
-    def _publish(self, tables: Mapping[str, Table], generation: int, older: list[dict]) -> list[dict]:
+    def _write(self, tables: Mapping[str, Table], folder: str) -> None:
         def write(name: str) -> dict:
             table = build(tables[name])
             table.write.format(self.file_format).partitionBy(*self.partition_by).save(f"{folder}/table={name}")
             return table.schema.jsonValue()
 
-        with self._versions.publish() as folder:
-            schemas = dict(zip(tables, run_together(self.spark, [partial(write, name) for name in tables])))
-            live = [{"folder": folder.rpartition("/")[2], "generation": generation, "schemas": schemas}, *older]
-            files.write_json(self.spark, f"{folder}/{_MANIFEST}", live)
-        return live
+        schemas = run_together(self.spark, [partial(write, name) for name in tables])
+        files.write_json(self.spark, f"{folder}/{_SCHEMAS}", dict(zip(tables, schemas)))
 
 
 def _scan_filter(wanted: DataFrame) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tonemill.config import CorpusColumns
-from tonemill.session import cached, run_together, spread
+from tonemill.session import cached, run_together
 from tonemill.sources.keyed import KeyedTables
 from tonemill.sources.uploads import current_records, newest_uploads, parse_uploads, rejections
 from tonemill.streaming.job import StreamJob
@@ -34,10 +34,10 @@ class LiveCorpus(StreamJob):
         return records.select("file_name", "record_no", "file_id", self.columns.text, self.columns.label)
 
     def _stages(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        yield stream.writeStream.foreachBatch(lambda uploads, _: self._merge(uploads))
+        yield self._appending(stream, self._merge, self.corpus, self.quarantine)
 
     def _merge(self, uploads: DataFrame) -> None:
-        with cached(parse_uploads(spread(uploads), self.columns)) as parsed:
+        with cached(parse_uploads(uploads, self.columns)) as parsed:
             writes = [
                 lambda: self.corpus.upsert(files=newest_uploads(parsed), records=current_records(parsed)),
                 lambda: self.quarantine.upsert(rejections=rejections(parsed)),

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -37,17 +37,16 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def upserting(totals: DataFrame, table: KeyedTables) -> DataStreamWriter:
-    """Write the changed rows of a streaming aggregation. A replayed batch writes the same totals again."""
-    return totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(**{table.index: rows}))
-
-
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A job whose tables and progress live under ``path``. Started again there, it resumes."""
+    """A job whose tables and progress live under ``path``. Started again there, it resumes.
+
+    Batches are appended to its tables, which it compacts after every ``compact_every`` of them.
+    """
 
     spark: SparkSession
     path: str
+    compact_every: int = field(default=100, kw_only=True)
 
     @abstractmethod
     def _stages(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
@@ -57,6 +56,22 @@ class StreamJob(ABC):
     def table(self) -> DataFrame:
         """The result so far."""
 
+    def _appending(
+        self, stream: DataFrame, append: Callable[[DataFrame], None], *tables: KeyedTables
+    ) -> DataStreamWriter:
+        """Hand each batch, or the rows of an aggregation that it changed, to ``append``. A replay does no harm."""
+
+        def write(batch: DataFrame, number: int) -> None:
+            append(batch)
+            if (number + 1) % self.compact_every == 0:
+                for table in tables:
+                    table.compact()
+
+        return stream.writeStream.outputMode("update").foreachBatch(write)
+
+    def _upserting(self, totals: DataFrame, table: KeyedTables) -> DataStreamWriter:
+        return self._appending(totals, lambda changed: table.upsert(**{table.index: changed}), table)
+
     def _start_stages(self, stream: DataFrame, **trigger: object) -> Iterator[StreamingQuery]:
         for number, writer in enumerate(self._stages(stream), 1):
             with _state_defaults(stream.sparkSession):

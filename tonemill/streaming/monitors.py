@@ -14,7 +14,7 @@ from tonemill.operators.classification import cell_counts, ratios, usable
 from tonemill.operators.history import current_epochs, run_states
 from tonemill.session import cached
 from tonemill.sources.keyed import KeyedTables
-from tonemill.streaming.job import StreamJob, upserting
+from tonemill.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class RunningMetrics(StreamJob):
         latest = F.max("scored_at").alias("last_scored_at")
         counts = usable(stream).groupBy("run_id", "split").agg(*cell_counts(self.threshold), latest)
         metrics = [value.alias(name) for name, value in ratios().items()]
-        yield upserting(counts.select(*counts.columns[:-1], *metrics, "last_scored_at"), self._totals)
+        yield self._upserting(counts.select(*counts.columns[:-1], *metrics, "last_scored_at"), self._totals)
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class TrainingMonitor(StreamJob):
         return self._states.read()
 
     def _stages(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        yield stream.writeStream.foreachBatch(lambda logs, _: self._merge(logs))
+        yield self._appending(stream, self._merge, self._epochs, self._states)
 
     def _merge(self, logs: DataFrame) -> None:
         with cached(current_epochs(logs)) as arrived:

@@ -16,7 +16,7 @@ from tonemill.operators.deliveries import drop_redeliveries
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.plans.predict import predict
 from tonemill.sources.keyed import KeyedTables
-from tonemill.streaming.job import StreamJob, upserting
+from tonemill.streaming.job import StreamJob
 
 _SECONDS_PER_DAY = 86_400
 
@@ -62,7 +62,7 @@ class FilmSentiment(StreamJob):
             F.avg(predicted).alias("positive_share"),
             F.avg("probability").alias("mean_probability"),
         )
-        yield upserting(totals, self._totals)
+        yield self._upserting(totals, self._totals)
 
 
 @dataclass(frozen=True)
@@ -96,4 +96,4 @@ class DailySequenceStats(StreamJob):
             F.count_if(n_tokens > max_len).alias("truncated_sequences"),
             F.try_divide(F.sum(n_unknown), F.sum(n_kept)).alias("oov_share"),
         )
-        yield upserting(totals, self._totals)
+        yield self._upserting(totals, self._totals)

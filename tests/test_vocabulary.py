@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
-from tests.support import assert_same_table, frame, read_rows, rows_of
+from tests.support import arrow_table, assert_same_table, frame, read_rows, rows_of
 from tonemill.config import Cleaning, Preparation
 from tonemill.operators import ordering
-from tonemill.operators.vocabulary import Vocabulary
+from tonemill.operators.vocabulary import Vocabulary, regroup_words
 from tonemill.operators.word_counts import count_words, top_words, vocabulary_sizes, word_index
 from tonemill.plans.prepare import Dataset, prepare_dataset, prepare_or_reuse, report_class_sizes
 from tonemill.queries import preparation
@@ -41,6 +41,14 @@ def test_encoding(spark, corpus, max_broadcast_words):
     ]
 
 
+def test_the_words_of_many_texts_are_put_together_in_one_call():
+    twins = [(7, 1, None, None), (7, 0, 3, "a"), (7, 0, 3, "b"), (7, 1, None, None)]
+    others = [(-2, 2, 9, None), (5, None, None, "wordless"), (-2, 0, 9, "c"), (-2, 1, 4, None), (9, None, None, "null")]
+    texts = regroup_words(arrow_table("key long, pos int, token_id int, row string", twins + others))
+    ids = dict(zip(*texts.to_pydict().values()))
+    assert ids == {"a": [3, 1], "b": [3, 1], "c": [9, 4, 9], "wordless": [], "null": []}
+
+
 def test_an_unfitted_vocabulary_refuses_to_work(spark, corpus, tmp_path):
     with pytest.raises(ValueError, match="not been fitted"):
         Vocabulary().save(str(tmp_path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -22,6 +23,9 @@ from tonemill.sources import files
 from tonemill.sources.tables import require_columns
 from tonemill.sources.versions import Versions
 
+# A partition of a stream's batch is put together in this many parts, so that it need not fit in memory at once.
+_PARTS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
@@ -47,6 +51,12 @@ class Vocabulary:
             raise ValueError("The vocabulary has not been fitted or loaded yet")
         return self._entries
 
+    @cached_property
+    def checksum(self) -> str:
+        """A digest of the entries, whatever their order."""
+        n_entries, bits = self.entries.agg(F.count("*"), F.bit_xor(F.xxhash64("word", "token_id"))).first()
+        return f"{n_entries}:{bits}"
+
     def with_entries(self, word_index: DataFrame) -> Vocabulary:
         """Use an existing word-to-id table. Words whose ids are out of range become unknown."""
         require_columns(word_index, ["word", "token_id"], "vocabulary")
@@ -140,19 +150,30 @@ class Vocabulary:
     def _join_to_stream(self, rows: DataFrame, tokens: Column) -> DataFrame:
         """An aggregation would keep state for ever; a grouped function puts texts together within each batch.
 
-        A row travels with its first word. A stream cannot be sampled, so the words with the lowest ids,
-        which are the most frequent, are taken as the heavy ones.
+        A row travels with its first word, and is named by its content, so a repeated task sends it the
+        same way. A stream cannot be sampled, so the words with the lowest ids, which are the most
+        frequent, are taken as the heavy ones.
         """
-
-        def gather(words: pa.Table) -> pa.Table:
-            words = words.sort_by("pos")
-            ids = words["token_id"].filter(words["word"].is_valid()).fill_null(UNKNOWN_ID).combine_chunks()
-            return pa.table({"row": words["row"][:1], "ids": pa.ListArray.from_arrays([0, len(ids)], ids)})
-
-        keyed = rows.select(F.uuid().alias("key"), F.struct("*").alias("row"), tokens.alias("tokens"))
-        words = keyed.select("key", "row", F.posexplode_outer(split_tokens(F.col("tokens"))).alias("pos", "word"))
+        part = F.pmod(F.hash("row"), F.lit(_PARTS_PER_PARTITION * shuffle_partitions(rows))).alias("part")
+        keyed = rows.select(F.struct("*").alias("row"), tokens.alias("tokens"))
+        keyed = keyed.select("*", part, F.xxhash64("tokens").alias("key"))
+        words = keyed.select("*", F.posexplode_outer(split_tokens(F.col("tokens"))).alias("pos", "word")).drop("tokens")
         words = words.withColumn("row", F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("row")))
         frequent = self.entries.orderBy("token_id").limit(shuffle_partitions(rows))
         schema = StructType([words.schema["row"]]).add("ids", ArrayType(IntegerType()))
-        texts = salted_join(words, self.entries, "word", "left", known=frequent).groupBy("key")
-        return texts.applyInArrow(gather, schema).select("row.*", "ids")
+        found = salted_join(words, self.entries, "word", "left", known=frequent).drop("word")
+        return found.groupBy("part").applyInArrow(regroup_words, schema).select("row.*", "ids")
+
+
+def regroup_words(words: pa.Table) -> pa.Table:
+    """Each ``row`` with its ``ids``, from the ``key, pos, token_id`` of many texts' words in any order.
+
+    Equal texts share a key, and so one list of ids. A wordless text has a single row without a ``pos``.
+    """
+    heads, placed = words.filter(words["row"].is_valid()), words.drop_columns("row").filter(words["pos"].is_valid())
+    once = placed.group_by(["key", "pos", "token_id"], use_threads=False).aggregate([])
+    once = once.sort_by([("key", "ascending"), ("pos", "ascending")])
+    keys, of_head = np.unique(heads["key"].to_numpy(), return_inverse=True)
+    offsets = np.append(np.searchsorted(once["key"].to_numpy(), keys), once.num_rows).astype(np.int32)
+    ids = pa.ListArray.from_arrays(offsets, once["token_id"].fill_null(UNKNOWN_ID).combine_chunks())
+    return pa.table({"row": heads["row"], "ids": ids.take(of_head)})

@@ -88,8 +88,9 @@ class GroupSummary:
     def __init__(self, table: DataFrame, by: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS):
         self.table = checkpoint(table.where(F.col("n") > 0))
         self.by = list(by)
-        self._max_broadcast_rows = max_broadcast_rows
-        self._n_groups, self._n_rows = self.table.agg(F.count("*"), F.sum("n")).first()
+        widest = F.max(_size(F.struct("*"), self.table.schema))
+        self._n_groups, self._n_rows, row_bytes = self.table.agg(F.count("*"), F.sum("n"), widest).first()
+        self._max_broadcast_rows = max(1, min(max_broadcast_rows, MAX_BROADCAST_BYTES // (row_bytes or 1)))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the figures to each row without ever sending a large group to one task.

@@ -1,17 +1,20 @@
 """Uploads and exports. The files here are made up for the tests, many of them deliberately broken."""
 
+import gzip
 import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import frame, read_rows, rows_of
 from tonemill.config import CorpusColumns
-from tonemill.plans.ingest import ingest_uploads, load_corpus
+from tonemill.plans.ingest import ingest_files, ingest_uploads, load_corpus
 from tonemill.queries import loading
 from tonemill.sources.corpus_csv import export_csv, read_csv, read_export
-from tonemill.sources.uploads import accepted_records, file_verdicts, parse_uploads, read_upload_files
+from tonemill.sources.csv_records import CsvRecords, file_ranges
+from tonemill.sources.uploads import accepted_records, file_verdicts, list_uploads, parse_uploads
 
 RECORD = ("file_id", "record_no", "review", "sentiment")
 
@@ -24,12 +27,28 @@ def expected_records(texts):
     return [(i, *record) for i in sorted(texts) for record in brute_force.accepted_reviews(texts[i]) or []]
 
 
-def test_parsing_matches_brute_force_on_random_files(spark):
+@pytest.fixture
+def small_splits(spark):
+    """Have Spark divide even a small file among several tasks."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def tangled_file(seed):
+    """Quoted fields full of line breaks and of lines that look like records, among stray quotes."""
+    fragments = ['"a\nb,positive\n"', '"\n\n""\n"', '5" tall', '"', ",", ",", "\n", "\n", "\r\n", "é😀", "NA", "x"]
+    text = "\ufeff\nreview,sentiment\r\n" + "".join(random.Random(seed).choices(fragments, k=3_000))
+    return text + ("end" if brute_force.csv_records(text) else '"')
+
+
+@pytest.mark.parametrize("range_bytes", [1_000, 1], ids=["in place", "line by line"])
+def test_parsing_matches_brute_force_on_random_files(spark, range_bytes):
     headers = ["review,sentiment\n", '\ufeff\r\n"sentiment",x,review,review\r\n', "review\n", "review,sentiment", ""]
     fragments = [*'"",,\n\r a\\😀\ufeff', '""', "\r\n", "NA", '"x"', "null"]
     draw = random.Random(1)
     texts = {i: draw.choice(headers) + "".join(draw.choices(fragments, k=draw.randrange(16))) for i in range(6_000)}
-    parsed = parse_uploads(uploads(spark, texts))
+    parsed = parse_uploads(uploads(spark, texts), range_bytes=range_bytes)
     assert rows_of(accepted_records(parsed), *RECORD) == expected_records(texts)
     verdicts = {i: reason is None for i, reason in rows_of(file_verdicts(parsed), "file_id", "reason")}
     assert verdicts == {i: brute_force.accepted_reviews(text) is not None for i, text in texts.items()}
@@ -70,10 +89,37 @@ def test_ingest_quarantines_with_reasons_and_adds_nothing_twice(spark, tmp_path)
     ]
 
 
-def test_raw_files_are_read_as_uploads(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('\ufeffreview,sentiment\r\n"é\r\nb",positive\r\n'.encode())
-    records = accepted_records(parse_uploads(read_upload_files(spark, str(tmp_path))))
-    assert rows_of(records, "file_name", "review") == [("a.csv", "é\r\nb")]
+def test_raw_files_are_split_among_tasks_and_keep_their_record_numbers(spark, tmp_path, small_splits):
+    texts = {"a.csv": tangled_file(1), "b.csv": tangled_file(2), "cut.csv": tangled_file(3) + ',"', "none.csv": "\n"}
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    tasks = file_ranges(spark, f"{tmp_path}/in/a.csv").select(F.spark_partition_id()).distinct()
+    assert tasks.count() >= 5
+
+    tables = ingest_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", range_bytes=50)
+    assert rows_of(tables.read("corpus"), "file_name", *RECORD[1:]) == expected_records(texts)
+    reasons = [None, None, "file ends inside quotes", "file is empty"]
+    assert rows_of(tables.read(), "file_name", "reason") == list(zip(texts, reasons))
+
+
+def test_a_quote_that_never_closes_does_not_gather_the_file_in_one_task(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('review,sentiment\n"open\n' + "fine,positive\n" * 5_000)
+    found = CsvRecords.of(file_ranges(spark, str(tmp_path), range_bytes=100))
+    assert found.files.first().is_cut_off and len(found.records.first().record) < 100
+
+
+def test_files_are_numbered_in_order_and_must_agree(spark, tmp_path, small_splits):
+    (tmp_path / "a.csv").write_text(",review\n" + "".join(f'{i},"line {i}\nand one more"\n' for i in range(1, 301)))
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b',"review"\r\n301\r\n302,last,surplus'))
+    table = read_csv(spark, str(tmp_path), number_as="number")
+    assert table.columns == ["_c0", "review", "number"]
+    lines = [f"line {i}\nand one more" for i in range(1, 301)] + [None, "last"]
+    assert rows_of(table, "number", "_c0", "review") == [(i, str(i), line) for i, line in enumerate(lines, 1)]
+    for content, message in [("other\n", "c.csv has the header"), (',review\n1,"cut', "c.csv ends inside quotes")]:
+        (tmp_path / "c.csv").write_text(content)
+        with pytest.raises(ValueError, match=message):
+            read_csv(spark, str(tmp_path))
 
 
 def test_a_later_file_leaves_the_ids_of_earlier_reviews_alone(spark, tmp_path):
@@ -81,11 +127,11 @@ def test_a_later_file_leaves_the_ids_of_earlier_reviews_alone(spark, tmp_path):
     for arrival, name in enumerate("fbdaec"):
         (tmp_path / f"in/{name}.csv").write_text(f"review,sentiment\n{name},positive")
         os.utime(tmp_path / f"in/{name}.csv", (1e9 + arrival, 1e9 + arrival))
-    ingest_uploads(read_upload_files(spark, f"{tmp_path}/in"), f"{tmp_path}/corpus")
+    ingest_files(spark, f"{tmp_path}/in", f"{tmp_path}/corpus")
     assert rows_of(load_corpus(spark, f"{tmp_path}/corpus"), "review_id", "review") == list(enumerate("fbdaec", 1))
 
 
-@pytest.mark.parametrize("reader", [read_csv, read_upload_files, load_corpus])
+@pytest.mark.parametrize("reader", [read_csv, list_uploads, load_corpus])
 def test_readers_fail_clearly_without_an_input(spark, tmp_path, reader):
     with pytest.raises(ValueError, match="No path was given"):
         reader(spark, None)

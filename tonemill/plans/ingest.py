@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from tonemill.config import CorpusColumns
 from tonemill.operators.joins import broadcast_if_small
 from tonemill.operators.ordering import number_rows
-from tonemill.session import materialize, spread
+from tonemill.session import checkpoint, materialize
 from tonemill.sources import files
 from tonemill.sources.corpus_csv import read_csv, read_export
+from tonemill.sources.csv_records import RANGE_BYTES, file_ranges
 from tonemill.sources.keyed import KeyedTables
 from tonemill.sources.tables import require_columns
-from tonemill.sources.uploads import accepted_records, file_verdicts, parse_uploads, rejections
+from tonemill.sources.uploads import (
+    accepted_records,
+    file_verdicts,
+    list_uploads,
+    parse_ranges,
+    parse_uploads,
+    rejections,
+)
 from tonemill.sources.versions import Versions
 
 
@@ -25,8 +33,23 @@ def upload_tables(spark: SparkSession, path: str) -> KeyedTables:
 def ingest_uploads(uploads: DataFrame, path: str, columns: CorpusColumns = CorpusColumns()) -> KeyedTables:
     """Add uploads' accepted records to the corpus and quarantine the rest. An upload counts only once."""
     require_columns(uploads, ["file_id", "file_name", "arrived_at", "csv_text"], "table of uploads")
-    tables = upload_tables(uploads.sparkSession, path)
-    parsed = materialize(parse_uploads(spread(uploads), columns))
+    return _save(uploads, parse_uploads(uploads, columns), path)
+
+
+def ingest_files(
+    spark: SparkSession,
+    source: str | None,
+    path: str,
+    columns: CorpusColumns = CorpusColumns(),
+    range_bytes: int = RANGE_BYTES,
+) -> KeyedTables:
+    """Ingest the raw CSV files at ``source`` as uploads. A file may have any size, as many tasks share it."""
+    uploads = checkpoint(list_uploads(spark, source))
+    return _save(uploads, parse_ranges(uploads, file_ranges(spark, source, range_bytes), columns), path)
+
+
+def _save(uploads: DataFrame, parsed: DataFrame, path: str) -> KeyedTables:
+    tables, parsed = upload_tables(uploads.sparkSession, path), materialize(parsed)
     verdicts = file_verdicts(parsed).join(uploads.select("file_id", "arrived_at"), "file_id")
     tables.upsert(files=verdicts, corpus=accepted_records(parsed), quarantine=rejections(parsed))
     return tables
@@ -41,16 +64,16 @@ def _ingested_corpus(tables: KeyedTables, id_column: str) -> DataFrame:
 def load_corpus(spark: SparkSession, path: str | None, columns: CorpusColumns = CorpusColumns()) -> DataFrame:
     """Read a corpus from ingested uploads, an export, headed CSV (a path ending in ``csv`` or ``csv.gz``) or Parquet.
 
-    A CSV file cannot be read in parallel, and row numbers are only stable once written down. So a
-    CSV corpus, or one without an id column, is first copied to Parquet, numbered in reading order.
+    A corpus without an id column is numbered in reading order. It is copied to Parquet, so that the
+    numbers stay as they are; so is a CSV corpus, so that it is parsed only once.
     """
     path = files.require(spark, path, "corpus")
     latest = Versions(spark, path).latest()
     is_csv = files.exists(spark, f"{latest}/csv") if latest else path.rstrip("/").lower().endswith(("csv", "csv.gz"))
-    if latest:
-        corpus = read_export(spark, path) if is_csv else _ingested_corpus(upload_tables(spark, path), columns.id)
+    if is_csv:
+        corpus = (read_export if latest else read_csv)(spark, path, number_as=columns.id)
     else:
-        corpus = read_csv(spark, path) if is_csv else spark.read.parquet(path)
+        corpus = _ingested_corpus(upload_tables(spark, path), columns.id) if latest else spark.read.parquet(path)
     require_columns(corpus, [columns.text, columns.label], f"corpus at {path}")
     if columns.id not in corpus.columns:
         return materialize(corpus.withColumn(columns.id, F.monotonically_increasing_id()))

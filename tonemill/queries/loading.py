@@ -18,7 +18,7 @@ def ingest_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why uploads are turned away: per reason, the files concerned and the single records lost."""
-    rejected = rejections(parse_uploads(spread(read_table(spark, data_dir, "review_files"))))
+    rejected = rejections(parse_uploads(read_table(spark, data_dir, "review_files")))
     return rejected.groupBy("reason").agg(
         F.count_distinct("file_id").alias("n_files"), F.count_if(F.col("record_no") > 0).alias("n_records")
     )

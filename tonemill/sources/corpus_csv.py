@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tonemill.session import checkpoint
 from tonemill.sources import files
+from tonemill.sources.csv_records import RANGE_BYTES, CsvRecords, file_ranges, list_files, raw_fields, unquote
 from tonemill.sources.versions import Versions
 
 # The values that mean "missing" in a CSV file.
@@ -28,18 +30,45 @@ def missing_as_null(value: Column) -> Column:
 
 
 def read_csv(
-    spark: SparkSession, path: str | None, schema: StructType | str | None = None, line_end: str | None = None
+    spark: SparkSession,
+    path: str | None,
+    schema: StructType | str | None = None,
+    number_as: str | None = None,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """Read headed CSV files whose quoted fields may span lines.
+    """Read headed CSV files whose quoted fields may span lines. Unlike Spark's reader, this splits a large file.
 
-    Without a schema every column is a string; with one, the header must match it. Without
-    ``line_end`` it is detected per file. Such files cannot be split, so each is read by one task.
+    All files need the same header, and none may end inside quotes. Without a schema every column is a
+    string; with one, the header must match it. Missing fields are null and surplus ones are ignored.
+    If there is no column ``number_as``, it is added and numbers the records from 1, in the order of
+    the files' paths and then of their lines.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    table = reader.csv(files.require(spark, path, "CSV input"), schema=schema, lineSep=line_end)
-    return table.withColumns(
-        {name: missing_as_null(F.col(f"`{name}`")) for name, kind in table.dtypes if kind == "string"}
+    parsed = CsvRecords.of(file_ranges(spark, files.require(spark, path, "CSV input"), range_bytes))
+    listed = checkpoint(list_files(spark, path).join(parsed.files, "file_id"))
+    schema = _agreed_schema(listed, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    in_earlier_files = F.sum("n_records").over(Window.orderBy("path")) - F.col("n_records")
+    records = parsed.records_with(listed.select("file_id", "n_records", in_earlier_files.alias("offset")))
+    values = F.transform(F.transform(raw_fields(F.col("record")), unquote), missing_as_null)
+    columns = [F.get("values", at).try_cast(field.dataType).alias(field.name) for at, field in enumerate(schema)]
+    if number_as and number_as not in schema.names:
+        columns.append((F.col("offset") + F.col("record_no")).alias(number_as))
+    return records.withColumn("values", values).select(*columns)
+
+
+def _agreed_schema(listed: DataFrame, declared: StructType | None) -> StructType:
+    kinds = listed.where(F.col("header").isNotNull()).groupBy(
+        F.when(~F.col("is_cut_off"), F.transform(raw_fields(F.col("header")), unquote)).alias("names")
     )
+    examples = kinds.agg(F.min("path").alias("path")).orderBy("names").take(2)
+    if examples and examples[0].names is None:
+        raise ValueError(f"The CSV file {examples[0].path} ends inside quotes")
+    expected = declared.names if declared else examples[0].names if examples else []
+    for names, path in examples:
+        if names != expected:
+            raise ValueError(f"The CSV file {path} has the header {names}, not {expected}")
+    unique = (name if name and expected.index(name) == at else f"_c{at}" for at, name in enumerate(expected))
+    return declared or StructType([StructField(name, StringType()) for name in unique])
 
 
 def export_csv(corpus: DataFrame, path: str) -> str:
@@ -49,6 +78,8 @@ def export_csv(corpus: DataFrame, path: str) -> str:
     return f"{folder}/csv"
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, number_as: str | None = None
+) -> DataFrame:
     """Read the latest export at ``path``."""
-    return read_csv(spark, f"{Versions(spark, path).require_latest('CSV export')}/csv", schema, line_end="\n")
+    return read_csv(spark, f"{Versions(spark, path).require_latest('CSV export')}/csv", schema, number_as)

@@ -1,92 +1,88 @@
-"""Validation of uploaded CSV files, held one file per row.
+"""Validation of uploaded CSV files.
 
 Spark's CSV reader cannot number a file's records, match columns file by file or tell that a file
-was cut off. Here a file is cut into records and fields by linear-time patterns instead, without a
-shuffle, so the same plan serves tables and streams.
+was cut off. Here a file is cut into records and fields by linear-time patterns instead: in place if
+it is short and held in a row, and otherwise range by range, on many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.config import CorpusColumns
-from tonemill.functions.binding import let
 from tonemill.operators.joins import broadcast_if_small
-from tonemill.sources import files
+from tonemill.session import checkpoint, spread
+from tonemill.sources import csv_records, files
 from tonemill.sources.corpus_csv import missing_as_null
-
-_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
-# Only a quote that starts a field protects anything, up to its partner or the end of the file.
-_FIELD = rf'(?:"{_INSIDE_QUOTES}(?:"|\z))?+(?:[^,\r\n]+|\r(?!\n))*+'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_NEXT_FIELD = rf"\G,({_FIELD})"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
-_QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"'
-
-
-def read_upload_files(spark: SparkSession, path: str | None) -> DataFrame:
-    """Read raw CSV files as uploads. A file's id is derived from its path and modification time."""
-    raw = spark.read.format("binaryFile").load(files.require(spark, path, "uploaded CSV files"))
-    return raw.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
-
-
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD))
+from tonemill.sources.csv_records import RANGE_BYTES, CsvRecords, raw_fields, unquote
 
 
-def _unquote(field: Column) -> Column:
-    def with_rest(quoted: Column) -> Column:
-        return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), F.substr(field, F.length(quoted) + 3))
+def list_uploads(spark: SparkSession, path: str | None) -> DataFrame:
+    """``file_id, file_name, arrived_at`` of raw CSV files. The id is derived from the path and modification time."""
+    listed = csv_records.list_files(spark, files.require(spark, path, "uploaded CSV files"))
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return listed.select("file_id", name, F.col("modified_at").alias("arrived_at"))
 
-    return F.when(field.startswith('"'), let(F.regexp_extract(field, _QUOTED_PART, 1), with_rest)).otherwise(field)
 
-
-def parse_uploads(uploads: DataFrame, columns: CorpusColumns = CorpusColumns()) -> DataFrame:
-    """Cut uploads into numbered records and judge each file and record.
+def parse_uploads(
+    uploads: DataFrame, columns: CorpusColumns = CorpusColumns(), range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Cut a table of uploads, each in ``csv_text``, into numbered records and judge each file and record.
 
     Returns ``file_id, file_name, record_no``, the text and label columns, ``reason`` (null when
     accepted) and, for rejected rows, ``raw_record``. Record 0 is the header and carries the verdict
     on the whole file; a rejected file has no other rows.
     """
-    body = F.col("csv_text")
-    body = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
-    records = F.col("records")
-    header = F.transform(_raw_fields(F.get(records, 0)), _unquote)
-    judged = (
-        uploads.select("file_id", "file_name", F.regexp_extract_all(body, F.lit(_RECORD)).alias("records"))
-        .withColumn("header", header)
-        .withColumns(
-            {
-                "n_columns": F.array_size("header"),
-                "text_at": F.array_position("header", columns.text).cast("int"),
-                "label_at": F.array_position("header", columns.label).cast("int"),
-            }
-        )
-        .withColumn(
-            "file_reason",
-            F.when(F.col("header").isNull(), "file is empty")
-            .when(F.try_element_at(records, F.lit(-1)).rlike(_ENDS_INSIDE_QUOTES), "file ends inside quotes")
-            .when(F.col("text_at") == 0, f"header has no column {columns.text}")
-            .when(F.col("label_at") == 0, f"header has no column {columns.label}"),
-        )
-    )
-    kept = F.when(F.col("file_reason").isNull(), records).otherwise(F.array(F.get(records, 0)))
-    numbered = (
-        judged.select("*", F.posexplode(kept).alias("record_no", "record"))
-        .drop("records", "header")
-        .withColumn("fields", _raw_fields(F.col("record")))
+    is_long = F.octet_length("csv_text") > range_bytes
+    parsed, long = _parse_in_place(spread(uploads.where(~is_long.eqNullSafe(True))), columns), uploads.where(is_long)
+    if long.isEmpty():
+        return parsed
+    return parsed.union(parse_ranges(long, csv_records.text_ranges(long, F.col("csv_text"), range_bytes), columns))
+
+
+def _parse_in_place(uploads: DataFrame, columns: CorpusColumns) -> DataFrame:
+    records, text = F.col("records"), csv_records.without_byte_order_mark(F.col("csv_text"))
+    cut = uploads.select("file_id", "file_name", csv_records.raw_records(text).alias("records"))
+    ends = cut.withColumns({"header": F.get(records, 0), "is_cut_off": csv_records.end_inside_quotes(records)})
+    kept = F.when(F.col("file_reason").isNull(), records).otherwise(F.array("header"))
+    numbered = _judge_files(ends, columns).select("*", F.posexplode(kept).alias("record_no", "record"))
+    return _judge_records(numbered.drop("records"), columns)
+
+
+def parse_ranges(uploads: DataFrame, ranges: DataFrame, columns: CorpusColumns = CorpusColumns()) -> DataFrame:
+    """What :func:`parse_uploads` gives, for uploads of ``file_id, file_name`` whose texts come as ``ranges``."""
+    found = CsvRecords.of(ranges)
+    named = uploads.select("file_id", "file_name").join(found.files, "file_id", "left")
+    judged = checkpoint(_judge_files(named, columns))
+    headers = judged.withColumns({"record_no": F.lit(0), "record": F.col("header")})
+    records = found.records_with(judged.where(F.col("file_reason").isNull()).drop("header"))
+    return _judge_records(records.union(headers.select(*records.columns)), columns)
+
+
+def _judge_files(uploads: DataFrame, columns: CorpusColumns) -> DataFrame:
+    """From a raw ``header`` and ``is_cut_off``: where the two columns are, and the ``file_reason`` for a rejection."""
+    layout = {
+        "n_columns": F.array_size("names"),
+        "text_at": F.array_position("names", columns.text).cast("int"),
+        "label_at": F.array_position("names", columns.label).cast("int"),
+    }
+    reason = (
+        F.when(F.col("header").isNull(), "file is empty")
+        .when(F.col("is_cut_off"), "file ends inside quotes")
+        .when(F.col("text_at") == 0, f"header has no column {columns.text}")
+        .when(F.col("label_at") == 0, f"header has no column {columns.label}")
     )
+    named = uploads.withColumn("names", F.transform(raw_fields(F.col("header")), unquote))
+    return named.withColumns(layout).withColumn("file_reason", reason).drop("names")
+
+
+def _judge_records(numbered: DataFrame, columns: CorpusColumns) -> DataFrame:
     too_long = F.when(F.array_size("fields") > F.col("n_columns"), "record has more fields than the header")
-    values = numbered.withColumns(
+    values = numbered.withColumn("fields", raw_fields(F.col("record"))).withColumns(
         {
-            "text_value": _unquote(F.get("fields", F.col("text_at") - 1)),
-            "label_value": _unquote(F.get("fields", F.col("label_at") - 1)),
+            "text_value": unquote(F.get("fields", F.col("text_at") - 1)),
+            "label_value": unquote(F.get("fields", F.col("label_at") - 1)),
             "reason": F.coalesce("file_reason", too_long),
         }
     )

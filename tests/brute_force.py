@@ -100,22 +100,48 @@ def roc_auc(labels, scores):
     return (1 + np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean()) / 2
 
 
-def bilstm_probability(vectors, tensors):
-    """The two-layer bidirectional LSTM on one text's vectors."""
+def logistic(x):
+    return 1 / (1 + math.e**-x)
+
+
+def lstm_outputs(inputs, tensors, name):
+    h = c = np.zeros(len(tensors[f"{name}/recurrent"]))
+    outputs = []
+    for x in inputs:
+        total = x @ tensors[f"{name}/kernel"] + h @ tensors[f"{name}/recurrent"] + tensors[f"{name}/bias"]
+        i, f, g, o = np.split(total, 4)
+        c = logistic(f) * c + logistic(i) * np.tanh(g)
+        h = logistic(o) * np.tanh(c)
+        outputs.append(h)
+    return np.array(outputs)
+
+
+def both_ways(inputs, tensors, layer):
+    """Per position, the outputs of a layer's forward LSTM and those of its backward one."""
+    backward = lstm_outputs(inputs[::-1], tensors, f"{layer}/backward")[::-1]
+    return lstm_outputs(inputs, tensors, f"{layer}/forward"), backward
+
+
+def attended_mean(vectors):
+    affinity = vectors @ vectors.T
+    weights = np.exp(affinity - affinity.max(axis=1, keepdims=True))
+    return (weights / weights.sum(axis=1, keepdims=True) @ vectors).mean(axis=0)
 
-    def logistic(x):
-        return 1 / (1 + math.e**-x)
-
-    def read(name, inputs):
-        h = c = np.zeros(len(tensors[f"{name}/recurrent"]))
-        for x in inputs:
-            total = x @ tensors[f"{name}/kernel"] + h @ tensors[f"{name}/recurrent"] + tensors[f"{name}/bias"]
-            i, f, g, o = np.split(total, 4)
-            c = logistic(f) * c + logistic(i) * np.tanh(g)
-            h = logistic(o) * np.tanh(c)
-            yield h
-
-    first = np.hstack([list(read("rnn1/forward", vectors)), list(read("rnn1/backward", vectors[::-1]))[::-1]])
-    second = np.concatenate([list(read("rnn2/forward", first))[-1], list(read("rnn2/backward", first[::-1]))[-1]])
-    hidden = np.maximum(second @ tensors["dense/kernel"] + tensors["dense/bias"], 0)
+
+def convolved_maximum(vectors, kernel, bias):
+    def response(position):
+        places = enumerate(kernel, position - (len(kernel) - 1) // 2)
+        return sum(vectors[at] @ matrix for at, matrix in places if 0 <= at < len(vectors)) + bias
+
+    return np.maximum([response(position) for position in range(len(vectors))], 0).max(axis=0)
+
+
+def dense_probability(summary, tensors):
+    hidden = np.maximum(summary @ tensors["dense/kernel"][: len(summary)] + tensors["dense/bias"], 0)
     return logistic(hidden @ tensors["output/kernel"] + tensors["output/bias"]).item()
+
+
+def bilstm_probability(vectors, tensors):
+    """The two-layer bidirectional LSTM on one text's vectors."""
+    forward, backward = both_ways(np.hstack(both_ways(vectors, tensors, "rnn1")), tensors, "rnn2")
+    return dense_probability(np.concatenate([forward[-1], backward[0]]), tensors)

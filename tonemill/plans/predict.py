@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.config import DEFAULT_THRESHOLD, Preparation, Training
 from tonemill.functions.text import preview
 from tonemill.models.network import BiLstm
+from tonemill.models.network_file import NetworkFile
 from tonemill.models.text_model import TextModel
 from tonemill.operators.classification import with_decisions
 from tonemill.operators.deliveries import drop_redeliveries
 from tonemill.operators.vocabulary import Vocabulary
+from tonemill.session import run_together
 from tonemill.sources import files
 from tonemill.sources.keyed import KeyedTables
 from tonemill.sources.tables import require_columns
@@ -32,6 +37,18 @@ def load_external_network(
     return TextModel(network, Vocabulary.of(preparation).with_entries(word_index))
 
 
+def load_network(
+    spark: SparkSession, network_path: str, vocabulary_path: str, preparation: Preparation = Preparation()
+) -> TextModel:
+    """Load a network of any kind from its ONNX file, with the Parquet table of its vocabulary.
+
+    ``preparation`` gives the cleaning, and the two limits where the file does not state them.
+    """
+    network = NetworkFile.load(spark, network_path, preparation.max_len)
+    word_index = spark.read.parquet(files.require(spark, vocabulary_path, "vocabulary"))
+    return TextModel(network, network.vocabulary_from(word_index, preparation))
+
+
 def predict(
     model: TextModel,
     texts: DataFrame,
@@ -65,3 +82,40 @@ def write_predictions(
     table = prediction_table(texts.sparkSession, path, id_column)
     table.upsert(predictions=predict(model, texts, id_column, text_column, threshold))
     return table.read()
+
+
+def network_scores(spark: SparkSession, path: str, id_column: str = "text_id") -> KeyedTables:
+    """The table that :func:`score_with_networks` keeps at ``path``, in a folder per model."""
+    return KeyedTables(spark, path, index="scores", key=("model", id_column), partition_by=("model",))
+
+
+def score_with_networks(
+    spark: SparkSession,
+    network_paths: Sequence[str],
+    vocabulary_path: str,
+    texts: DataFrame | str,
+    path: str,
+    preparation: Preparation = Preparation(),
+    id_column: str = "text_id",
+    text_column: str = "body",
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Score raw texts, given as a table or its location, with each of some saved networks.
+
+    Every file is checked before any text is scored. The predictions are upserted by ``model``, which is
+    the file's name without its ending, and id into the table at ``path``, and that table is returned.
+    """
+    loads = [partial(load_network, spark, at, vocabulary_path, preparation) for at in network_paths]
+    models = run_together(spark, loads)
+    names = [model.classifier.model_type for model in models]
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"Give at least one model file, and each a name of its own; got {names}")
+    if not isinstance(texts, DataFrame):
+        texts = spark.read.parquet(files.require(spark, texts, "texts"))
+    scores = (
+        predict(model, texts, id_column, text_column, threshold).select(F.lit(name).alias("model"), "*")
+        for name, model in zip(names, models)
+    )
+    table = network_scores(spark, path, id_column)
+    table.upsert(scores=reduce(DataFrame.union, scores))
+    return table.read()

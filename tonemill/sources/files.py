@@ -35,6 +35,11 @@ def require(spark: SparkSession, path: str | None, what: str) -> str:
     return path
 
 
+def size(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names directly inside a folder that match a pattern; none if the folder does not exist."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tonemill.operators.token_vectors import TokenVectors, vector_table
 from tonemill.sources.tables import SCHEMAS
 
 
@@ -27,6 +28,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
 
 
+def vectors_of(spark: SparkSession, matrix: np.ndarray | list) -> TokenVectors:
+    matrix = np.asarray(matrix)
+    return TokenVectors(spark.createDataFrame(vector_table(matrix)), *matrix.shape)
+
+
 def add_file(data_dir: Path, name: str, rows: Iterable[tuple] | pa.Table) -> None:
     """Add one more Parquet file to a standard table."""
     folder = data_dir / f"{name}.parquet"

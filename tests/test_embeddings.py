@@ -1,26 +1,25 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import frame, read_rows, rows_of
+from tests.brute_force import attended_mean
+from tests.support import frame, read_rows, rows_of, vectors_of
 from tonemill.config import Preparation
 from tonemill.models.word_vectors import WordVectors
-from tonemill.operators import embeddings
-from tonemill.operators.cooccurrence import neighbour_counts
+from tonemill.operators import embeddings, token_vectors
+from tonemill.operators.cooccurrence import learn_vectors, neighbour_counts, with_class_leaning
+from tonemill.operators.token_vectors import TokenVectors
 from tonemill.queries import embeddings as queries
 from tonemill.queries.preparation import encode_new_texts
 
 
-def attended_mean(vectors):
-    affinity = vectors @ vectors.T
-    weights = np.exp(affinity - affinity.max(axis=1, keepdims=True))
-    return (weights / weights.sum(axis=1, keepdims=True) @ vectors).mean(axis=0)
-
-
 def test_attention_matches_the_definition_even_for_huge_vectors(spark):
-    matrix = np.random.default_rng(0).normal(size=(4, 3)).astype(np.float32) * [[1], [1], [100], [0]]
+    matrix = (np.random.default_rng(0).normal(size=(4, 3)) * [[1], [1], [100], [0]]).astype(np.float32).astype(float)
     sequences = [[0, 0, 0, 0], [1, 2, 1, 0], [0, 1, 1, 2], [3, 3, 1, 0]]
-    pooled = embeddings.attention_pool(frame(spark, "id long, sequence array<int>", enumerate(sequences)), matrix)
+    texts = frame(spark, "id long, sequence array<int>", enumerate(sequences))
+    pooled = embeddings.attention_pool(texts, vectors_of(spark, matrix))
     np.testing.assert_allclose([row[1] for row in rows_of(pooled)], [attended_mean(matrix[ids]) for ids in sequences])
 
 
@@ -34,7 +33,7 @@ def test_attention_on_the_sample_texts(spark, small_dir):
 
 def test_an_incomplete_window_is_left_out(spark):
     sequences = frame(spark, "id long, sequence array<int>", [(1, [0, 2, 1, 1, 0, 0, 2])])
-    pooled = embeddings.window_pool(sequences, np.array([[0, 5], [1, 4], [2, 3]], np.float32), width=3)
+    pooled = embeddings.window_pool(sequences, vectors_of(spark, [[0, 5], [1, 4], [2, 3]]), width=3)
     assert rows_of(pooled) == [(1, 1, [2, 5]), (1, 2, [1, 5])]
 
 
@@ -48,17 +47,59 @@ def test_an_incomplete_window_is_left_out(spark):
 )
 def test_bad_vector_tables_are_refused(spark, rows, n_ids, message):
     with pytest.raises(ValueError, match=message):
-        embeddings.embedding_matrix(frame(spark, "token_vectors", rows), n_ids, 2)
+        TokenVectors.of(frame(spark, "token_vectors", rows), n_ids, 2).matrix
+
+
+@pytest.mark.parametrize(
+    "pool",
+    [partial(embeddings.global_pool, with_padding=(True, False)), embeddings.window_pool, embeddings.attention_pool],
+    ids=["global", "window", "attention"],
+)
+def test_a_table_too_large_for_a_worker_gives_the_same_rows(spark, monkeypatch, pool):
+    draw = np.random.default_rng(0)
+    table = frame(spark, "token_vectors", [(i, draw.normal(size=3).tolist()) for i in range(40) if i % 7 != 3])
+    sequences = [*draw.integers(0, 45, (60, 6)).tolist(), *[[0] * 6] * 30, [3] * 6]
+    texts = frame(spark, "id long, sequence array<int>", [*enumerate(sequences), (None, [1] * 6), (0, sequences[0])])
+    broadcast = rows_of(pool(texts, TokenVectors.of(table, 45, 3)))
+    monkeypatch.setattr(token_vectors, "MAX_MODEL_VALUES", 100)
+    monkeypatch.setattr(token_vectors, "PARCEL_VALUES", 80)
+    assert rows_of(pool(texts, TokenVectors.of(table, 45, 3))) == broadcast
+
+
+def test_a_billion_ids_are_pooled_without_a_matrix(spark):
+    tokens = TokenVectors.of(frame(spark, "token_vectors", [(999_999_999, [4.0, -2.0])]), 10**9, 2)
+    texts = frame(spark, "id long, sequence array<int>", [(1, [999_999_999, 5, 0]), (2, [0, 0, 0])])
+    assert rows_of(embeddings.global_pool(texts, tokens), "id", "mean_vector") == [(1, [2, -1]), (2, None)]
+    assert embeddings.global_pool(texts.limit(0), tokens).collect() == []
 
 
 def test_neighbours_are_counted_on_both_sides(spark):
     counts = neighbour_counts(frame(spark, "ids array<int>", zip([[2, 3, 2, 4], [], [5]])), window=2)
-    assert rows_of(counts) == [(2, [2, 3, 4], [2, 2, 1], 5), (3, [2, 4], [2, 1], 3), (4, [2, 3], [1, 1], 2)]
+    assert rows_of(counts) == [(2, 2, 2), (2, 3, 2), (2, 4, 1), (3, 2, 2), (3, 4, 1), (4, 2, 1), (4, 3, 1)]
+
+
+@pytest.mark.parametrize("block_ids", [100, 4])
+def test_the_blockwise_factors_are_those_of_a_dense_decomposition(spark, block_ids):
+    texts, counts = np.random.default_rng(0).integers(1, 19, (40, 12)), np.zeros((19, 19))
+    np.add.at(counts, (texts[:, :-1], texts[:, 1:]), 1)
+    counts += counts.T
+    totals = np.maximum(counts.sum(axis=1), 1)
+    directions, strengths, _ = np.linalg.svd(np.sqrt(counts / np.sqrt(np.outer(totals, totals))))
+    expected = (directions * np.sqrt(strengths))[1:, :5]
+    learned = learn_vectors(frame(spark, "ids array<int>", zip(texts.tolist())), 19, 5, 0, block_ids=block_ids)
+    np.testing.assert_allclose(learned.matrix[1:] @ learned.matrix[1:].T, expected @ expected.T, atol=1e-5)
+
+
+def test_labels_give_each_word_a_leaning_that_grows_with_the_evidence(spark):
+    rows = [(1, [1, 2, 2])] * 40 + [(0, [1, 3])] * 40 + [(1, [4]), (0, [])]
+    vectors = with_class_leaning(vectors_of(spark, np.ones((6, 2))), frame(spark, "label int, ids array<int>", rows))
+    leanings = np.log([1, 1, 65 / 25, 25 / 65, 26 / 25, 1])
+    np.testing.assert_allclose(vectors.matrix, np.column_stack([np.ones(6), leanings]), atol=1e-6)
 
 
 def test_words_without_neighbours_still_get_vectors(spark):
     corpus = frame(spark, "reviews", [(1, 1, "alone"), (2, 1, None)])
-    matrix = WordVectors.learn(corpus, Preparation(max_words=4), dimensions=8).matrix
+    matrix = WordVectors.learn(corpus, Preparation(max_words=4), dimensions=8).tokens.matrix
     assert matrix.shape == (4, 8) and np.isfinite(matrix).all() and matrix[2].any()
 
 

@@ -1,10 +1,11 @@
 """The training queries and the command line, end to end on the smallest sample."""
 
+import pyarrow as pa
 import pytest
 from pytest import approx
 
 from tests import brute_force
-from tests.support import frame, read_rows, rows_of
+from tests.support import add_file, frame, read_rows, rows_of
 from tonemill.cli import main
 from tonemill.config import Cleaning
 from tonemill.models.text_model import TextModel
@@ -42,10 +43,12 @@ def test_train_from_csv_then_predict_and_add_a_model(spark, small_dir, tmp_path,
     assert "A lovely film" in capsys.readouterr().out
 
     before = TextModel.load(spark, model).record
-    main(["compare", *options, "--models", "logistic_regression", "sequence", "--choose-on", "val"])
+    main(["compare", *options, "--models", "logistic_regression", "sequence", "--hidden-units=5", "--stretches=3"])
     assert TextModel.load(spark, model).record == before
     rows = read_published(spark, f"{out}/comparison", "models").collect()
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: (row.val_f1, -row.ordinal))]
+    shapes = {row.model_type: (row.phrase_widths, row.hidden_units, row.stretches) for row in rows}
+    assert shapes == {"logistic_regression": ([1], None, None), "sequence": (None, 5, 3)}
 
 
 def test_the_score_command_takes_the_locations_of_all_pieces(spark, small_dir, tmp_path):
@@ -82,6 +85,7 @@ def test_queries_and_streams_run_from_the_command_line(spark, small_dir, tmp_pat
         (["train", "--data", "reviews.csv", "--model", "transformer"], "invalid choice"),
         (["explore", "--data", "/absent/reviews.csv"], "Cannot find the corpus"),
         (["ingest"], "--data"),
+        (["train", "--data", "reviews.csv", "--model", "ngram", "--hidden-units", "8"], "has hidden_units"),
     ],
 )
 def test_the_command_line_fails_clearly(spark, tmp_path, capsys, arguments, message):
@@ -161,3 +165,28 @@ def test_the_sweep_chooses_on_validation_and_matches_direct_training(spark, smal
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.val_f1)]
     direct = training.train_classifier(spark, small_dir).where("split = 'test'").toPandas()
     assert rows[-1].test_roc_auc == approx(brute_force.roc_auc(direct["label"], direct["probability"]))
+
+
+def test_models_of_chosen_shapes_score_every_review_from_their_saved_copies(spark, small_dir):
+    scores = training.train_model_shapes(spark, small_dir).toArrow().to_pylist()
+    shapes = {row["model"]: (row["phrase_widths"], row["hidden_units"], row["stretches"]) for row in scores}
+    assert shapes == {
+        "phrases_3": ([3], None, None),
+        "phrases_345": ([3, 4, 5], None, None),
+        "hidden_32": (None, 32, 2),
+        "hidden_128": (None, 128, 4),
+    }
+    assert len(scores) == 4 * len({(row["review_id"], row["label"], row["split"]) for row in scores}) == 600
+    assert len({row["probability"] for row in scores if row["review_id"] == scores[0]["review_id"]}) == 4
+
+
+def test_a_test_text_influences_no_other_row_of_a_model_with_its_own_vectors(spark, small_dir, tmp_path):
+    before = training.train_with_own_embeddings(spark, small_dir).toPandas().sort_values("review_id")
+    assert len(before) == 150 and set(before["embedding_dim"]) == {32}
+    held_out = set(before["review_id"][before["split"] == "test"])
+    reviews = read_rows(small_dir, "reviews")
+    changed = [row | {"review": "something else"} if row["review_id"] in held_out else row for row in reviews]
+    add_file(tmp_path, "reviews", pa.Table.from_pylist(changed))
+    after = training.train_with_own_embeddings(spark, str(tmp_path)).toPandas().sort_values("review_id")
+    others = [list(scores["probability"][scores["split"] != "test"]) for scores in (before, after)]
+    assert others[1] == approx(others[0], abs=1e-9)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tonemill.config import Training
-from tonemill.models.feature_models import LOGISTIC
+from tonemill.config import CorpusColumns, Preparation, Training
+from tonemill.models.shapes import LOGISTIC, ModelShape
 from tonemill.models.word_vectors import WordVectors
 from tonemill.plans.experiment import ITERATIVE_COMPARISON
 from tonemill.plans.prepare import prepare_dataset
@@ -37,8 +37,27 @@ def test_epoch_training_separates_the_sentiments(dataset, tmp_path):
     assert model.record.best_val_accuracy > 0.78 and area_on_test_rows(model.classifier, dataset) > 0.85
 
 
+def with_random_labels(rows):
+    return rows.withColumn("label", (F.xxhash64(F.lit("coin"), "review_id") > 0).cast("int"))
+
+
 @pytest.mark.parametrize("model_type", ITERATIVE_COMPARISON)
 def test_random_labels_leave_nothing_to_learn(dataset, model_type):
-    coin = (F.xxhash64(F.lit("coin"), "review_id") > 0).cast("int")
-    shuffled = replace(dataset, rows=dataset.rows.withColumn("label", coin))
+    shuffled = replace(dataset, rows=with_random_labels(dataset.rows))
     assert area_on_test_rows(fit_classifier(shuffled, model_type)[0], shuffled) == pytest.approx(0.5, abs=0.05)
+
+
+def test_long_phrases_alone_separate_the_sentiments(dataset):
+    shape = ModelShape.of("ngram", phrase_widths=[3, 4, 5])
+    assert area_on_test_rows(fit_classifier(dataset, shape)[0], dataset) > 0.75
+
+
+@pytest.mark.parametrize(
+    ("columns", "lowest", "highest"),
+    [(CorpusColumns(), 0.8, 1), (CorpusColumns(label="label", positive=1), 0.45, 0.55)],
+    ids=["true labels", "random labels"],
+)
+def test_a_perceptron_on_vectors_learned_from_the_train_rows(spark, large_dir, tmp_path, columns, lowest, highest):
+    reviews = with_random_labels(read_table(spark, large_dir, "reviews"))
+    own = prepare_dataset(reviews, str(tmp_path), Preparation(1_000, 100), columns).with_vectors(Training(32))
+    assert lowest < area_on_test_rows(fit_classifier(own, ModelShape.of("sequence", hidden_units=32))[0], own) < highest

@@ -9,14 +9,14 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import assert_same_table, frame
+from tests.support import assert_same_table, frame, vectors_of
 from tonemill.config import Preparation, Training
-from tonemill.models import descent
-from tonemill.models.feature_models import LOGISTIC, FeatureModel
+from tonemill.models.feature_models import FeatureModel, SuppliedModel
 from tonemill.models.features import FeatureSpace
 from tonemill.models.records import highest_accuracy, lowest_loss
-from tonemill.models.supplied import SuppliedModel
+from tonemill.models.shapes import LOGISTIC, ModelShape
 from tonemill.models.text_model import TextModel
+from tonemill.operators import token_vectors
 from tonemill.plans.epochs import CHECKPOINT, EpochTrainer
 from tonemill.plans.prepare import prepare_dataset
 from tonemill.plans.train import FINAL, fit_classifier, train_model
@@ -62,36 +62,74 @@ def embedded(dataset):
     return dataset.with_vectors(Training(embedding_dim=8))
 
 
-def test_the_history_is_the_same_however_the_rows_are_divided(embedded, monkeypatch):
-    def history(rows, batch_size):
-        training = Training(epochs=2, hash_bits=8, batch_size=batch_size)
-        return [astuple(epoch) for epoch in fit_classifier(replace(embedded, rows=rows), "ensemble", training)[1]]
+@pytest.mark.parametrize("model_type", ["sequence", "ensemble"])
+def test_the_history_is_the_same_however_rows_and_vectors_are_divided(embedded, model_type, monkeypatch):
+    def history(rows):
+        training = Training(epochs=2, hash_bits=8)
+        return [astuple(epoch) for epoch in fit_classifier(replace(embedded, rows=rows), model_type, training)[1]]
 
-    whole = history(embedded.rows.coalesce(1), 1_000)
-    monkeypatch.setattr(descent, "_SUMMED_AT_ONCE", 2)
-    assert history(embedded.rows.repartition(32), 7) == [approx(epoch) for epoch in whole]
+    whole = history(embedded.rows.coalesce(1))
+    monkeypatch.setattr(token_vectors.TokenVectors, "fits_a_worker", False)
+    assert history(embedded.rows.repartition(5)) == [approx(epoch) for epoch in whole]
 
 
-def test_training_does_not_shuffle(spark, dataset):
-    spark.sparkContext.setJobGroup("descent", "one epoch")
-    fit_classifier(dataset, LOGISTIC, Training(epochs=1))
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    tracker = spark.sparkContext.statusTracker()
-    stages = {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("descent")}
-    assert stages == {1} or spark.sparkContext.defaultParallelism > descent._SUMMED_AT_ONCE
+def test_features_are_computed_once_for_all_epochs(dataset, monkeypatch):
+    calls, add_features = [], FeatureModel.add_features
+    monkeypatch.setattr(FeatureModel, "add_features", lambda *given: calls.append(1) or add_features(*given))
+    assert len(fit_classifier(dataset, LOGISTIC, Training(epochs=3))[1]) == 3 and len(calls) == 1
 
 
-@pytest.mark.parametrize("model_type", ["sequence", "ensemble"])
-def test_gradients_match_finite_differences(embedded, model_type):
-    training, rows, random = Training(hash_bits=8), embedded.split("train", "val"), np.random.default_rng(0)
-    model = FeatureModel.untrained(model_type, SMALL.max_words, training, embedded.vectors)
-    weights, nudge = random.normal(0, [[0.1], [1e-6]], (2, len(model.weights)))
-    above, below = (model._sums(rows, weights + sign * nudge, training)[0][1] for sign in (1, -1))
-    assert model._sums(rows, weights, training)[2] @ nudge == approx((above - below) / 2, rel=1e-5)
+def test_short_epochs_build_on_each_other_and_reach_the_penalised_optimum(dataset):
+    training = Training(epochs=5, steps_per_epoch=3, tolerance=1e-12, rules=None)
+    model, history = fit_classifier(dataset, LOGISTIC, training)
+    rows = dataset.split("train").collect()
+    design = np.array([[*(0 < word in row.sequence for word in range(SMALL.max_words)), 1] for row in rows], float)
+    errors = 1 / (1 + np.exp(-design @ model.weights)) - [row.label for row in rows]
+    slope = (errors @ design + training.penalty * np.append(model.weights[:-1], 0)) / len(rows)
+    assert np.abs(slope).max() < 1e-6 and history[0].loss != approx(history[-1].loss)
+
+
+def test_the_learning_rate_is_the_share_of_the_move_that_is_taken(dataset):
+    full, half = (fit_classifier(dataset, LOGISTIC, Training(epochs=1, learning_rate=rate))[0] for rate in (1, 0.5))
+    assert half.weights == approx(full.weights / 2) and np.abs(full.weights).max() > 1
+
+
+def test_a_model_is_saved_with_its_shape_and_another_shape_starts_over(spark, embedded, tmp_path):
+    shapes = [ModelShape.of("sequence", "mine", hidden_units=3, stretches=4), ModelShape.of("ngram", "mine", [4, 3])]
+    sizes = [(4 * 8 + 1) * 3 + (3 + 1) * 2, SMALL.max_words + 2**8 + 1]
+    for shape, n_weights in zip(shapes, sizes):
+        train_model(embedded, shape, str(tmp_path), Training(epochs=1, hash_bits=8))
+        loaded = TextModel.load(spark, f"{tmp_path}/{FINAL}")
+        assert (loaded.classifier.shape, len(loaded.classifier.weights)) == (shape, n_weights)
+    texts = frame(spark, "text string", zip([None, "superb", "very superb", "was very superb"]))
+    empty, one, two, three = (row.probability for row in loaded.score_texts(texts, "text").collect())
+    assert empty == one == two != three
+
+
+@pytest.mark.parametrize(
+    ("model_type", "changes"),
+    [
+        ("ngram", {"hidden_units": 8}),
+        ("sequence", {"phrase_widths": [2]}),
+        ("ngram", {"phrase_widths": []}),
+        ("ensemble", {"stretches": 0}),
+        ("naive_bayes", {}),
+    ],
+)
+def test_impossible_shapes_are_refused(model_type, changes):
+    with pytest.raises(ValueError):
+        ModelShape.of(model_type, **changes)
+
+
+def test_a_supplied_classifier_can_use_pooled_word_vectors(spark, corpus, embedded, tmp_path):
+    tree = SuppliedModel("tree", FeatureSpace(SMALL.max_words, stretches=1), lambda _: DecisionTreeClassifier())
+    assert train_model(embedded, tree, str(tmp_path), Training(epochs=1)).history[0].val_accuracy > 0.8
+    scored = TextModel.load(spark, f"{tmp_path}/{FINAL}").score_texts(corpus.where("review = 'superb'"), "review")
+    assert scored.first().probability > 0.5
 
 
 def test_the_record_says_whether_the_fit_converged(dataset, tmp_path):
-    rough = train_model(dataset, LOGISTIC, str(tmp_path), Training(epochs=1))
+    rough = train_model(dataset, LOGISTIC, str(tmp_path), Training(epochs=1, steps_per_epoch=2))
     settled = train_model(dataset, LOGISTIC, str(tmp_path), Training(epochs=1, steps_per_epoch=50, tolerance=1e-4))
     assert (rough.record.converged, settled.record.converged) == (False, True)
     assert settled.record.training["steps_per_epoch"] == 50
@@ -149,6 +187,15 @@ def test_a_resumed_run_equals_an_uninterrupted_one(misleading, finished, tmp_pat
     assert [astuple(epoch)[:-1] for epoch in resumed] == [approx(astuple(epoch)[:-1]) for epoch in uninterrupted]
 
 
+def test_a_perceptron_resumes_from_its_weights_alone(embedded, tmp_path):
+    training = Training(epochs=2, steps_per_epoch=3)
+    next(EpochTrainer(embedded, "sequence", str(tmp_path), training).epochs())
+    (saved,) = (tmp_path / "epochs").rglob("*.npz")
+    assert list(np.load(saved)) == ["weights"]
+    (resumed,) = EpochTrainer(embedded, "sequence", str(tmp_path), training).epochs()
+    assert astuple(resumed)[:-1] == approx(astuple(fit_classifier(embedded, "sequence", training)[1][1])[:-1])
+
+
 def test_a_finished_model_is_kept_and_other_settings_start_over(dataset, tmp_path):
     first = train_model(dataset, LOGISTIC, str(tmp_path), Training(epochs=1))
     assert train_model(dataset, LOGISTIC, str(tmp_path), Training(epochs=1)).record == first.record
@@ -166,7 +213,7 @@ def test_training_without_validation_keeps_the_last_epoch(corpus, tmp_path):
 def test_vectors_are_learned_from_whole_texts(corpus, dataset, embedded, tmp_path):
     cut_short = prepare_dataset(corpus, str(tmp_path), replace(SMALL, max_len=1))
     learned = cut_short.with_vectors(Training(embedding_dim=8)).vectors
-    np.testing.assert_allclose(learned.matrix, embedded.vectors.matrix)
+    np.testing.assert_allclose(learned.tokens.matrix, embedded.vectors.tokens.matrix)
 
 
 @pytest.mark.parametrize("model_type", ["naive_bayes", "ngram", "sequence"])
@@ -210,14 +257,13 @@ def test_phrase_features_ignore_position_and_padding_but_not_order(spark):
     sequences = [[2, 3, 2, 3, 0], [3, 2, 3, 0, 0], [2, 2, 3, 0, 0], [0, 0, 0, 0, 0]]
     rows = frame(spark, "sequence array<int>, vector_sequence array<int>", zip(sequences, sequences))
 
-    def features(space, matrix=None):
-        shared = spark.sparkContext.broadcast(matrix)
-        return [row.features for row in space.add_features(rows, shared).collect()]
+    def features(space, tokens=None):
+        return [row.features for row in space.add_features(rows, tokens).collect()]
 
     repeated, once, reordered, empty = features(FeatureSpace(4, widths=(1, 2)))
     assert repeated == once != reordered and once.numNonzeros() == 4 and empty.numNonzeros() == 0
     assert list(features(FeatureSpace(4, widths=(1,), counted=True))[2]) == approx([0, 0, 1 + np.log(2), 1])
-    pooled = features(FeatureSpace(4, stretches=2, dimensions=1), np.array([[9.0], [9.0], [1.0], [5.0]]))
+    pooled = features(FeatureSpace(4, stretches=2, dimensions=1), vectors_of(spark, [[9.0], [9.0], [1.0], [5.0]]))
     assert [list(vector) for vector in pooled[2:]] == [approx([2**0.5, 5]), [0, 0]]
 
 

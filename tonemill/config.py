@@ -104,20 +104,20 @@ class StoppingRules:
 class Training:
     """How an iterative model is trained. No setting depends on the number of rows.
 
-    An epoch is up to ``steps_per_epoch`` steps, each a pass over all train rows. It ends sooner once a
-    step lowers the objective by less than the share ``tolerance``. ``learning_rate`` scales the steps.
-    ``batch_size`` is how many rows a task works on at once, and does not change the result.
+    An epoch is up to ``steps_per_epoch`` steps of MLlib's L-BFGS, each a pass over all train rows. The fit
+    has converged once an epoch lowers the objective by less than the share ``tolerance``. ``learning_rate``
+    is the share of an epoch's move that is taken. A perceptron stacks ``batch_size`` rows into one matrix.
 
-    The L2 ``penalty`` applies per phrase width to the summed loss, so it fades as the data grows. Phrases
-    of several words share ``2 ** hash_bits`` features. Without ``rules`` nothing stops the training early,
-    lowers the rate or restores an earlier epoch.
+    A regression's L2 ``penalty`` applies per phrase width to the summed loss, so it fades as the data grows.
+    Phrases of several words share ``2 ** hash_bits`` features. Without ``rules`` nothing stops the training
+    early, lowers the rate or restores an earlier epoch.
     """
 
     embedding_dim: int = 128
     batch_size: int = 64
     epochs: int = 10
-    steps_per_epoch: int = 2
-    tolerance: float = 1e-6
+    steps_per_epoch: int = 8
+    tolerance: float = 1e-3
     learning_rate: float = 1.0
     penalty: float = 25.0
     hash_bits: int = 18

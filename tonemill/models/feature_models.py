@@ -1,200 +1,180 @@
-"""The iterative classifiers: over phrase features, pooled word vectors, or both."""
+"""The iterative classifiers: MLlib models over phrase features, pooled word vectors, or both."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
+from typing import Self
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.config import DEFAULT_THRESHOLD, Training
-from tonemill.models.descent import Descent, dot, sum_over_partitions
-from tonemill.models.features import Features, FeatureSpace
-from tonemill.models.records import Epoch
+from tonemill.config import Training
+from tonemill.functions.scores import cross_entropy, prediction
+from tonemill.models.features import FeatureSpace
+from tonemill.models.shapes import ModelShape
+from tonemill.models.solvers import Logistic, Perceptron
 from tonemill.models.word_vectors import WordVectors
-from tonemill.operators.batches import chunks, sigmoid
-from tonemill.operators.embeddings import require_model_size
+from tonemill.operators.token_vectors import require_model_size
 from tonemill.sources import files
 
-LOGISTIC = "logistic_regression"
-# The features that each model type sees, as arguments of FeatureSpace.
-FEATURE_MODELS = {
-    LOGISTIC: {"widths": (1,)},
-    "bag_of_words": {"widths": (1,), "counted": True},
-    "ngram": {"widths": (1, 2, 3, 4, 5)},
-    "sequence": {"stretches": 2},
-    "ensemble": {"widths": (1, 2, 3, 4, 5), "stretches": 2},
-}
-HIDDEN_UNITS = 64
 
-_ROWS_PER_CHUNK = 128
-
-
-def needs_vectors(model_type: object) -> bool:
-    return "stretches" in FEATURE_MODELS.get(model_type, ())
+class _OverFeatures:
+    """What built-in and supplied classifiers share. Those that pool word vectors carry them along."""
 
+    model_type: str
+    space: FeatureSpace
+    fitted: Model
+    vectors: WordVectors | None
 
-@dataclass(frozen=True)
-class _Linear:
-    """Logistic regression. As in every head, the last weight is the intercept."""
+    def add_features(self, rows: DataFrame) -> DataFrame:
+        return self.space.add_features(rows, self.vectors and self.vectors.tokens)
 
-    n_features: int
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of class 1 to rows with a ``sequence`` and, if needed, a ``vector_sequence``."""
+        packed = rows.select(F.struct("*").alias("row"), *self.space.inputs)
+        return self._with_probability(self.add_features(packed)).select("row.*", "probability")
+
+    def measure(self, examples: DataFrame) -> dict[str, float | None]:
+        """Loss and accuracy on the ``train`` and ``val`` rows of stored features, in one pass."""
+        label, probability = F.col("label"), F.col("probability")
+        is_right = (prediction(probability) == label).cast("int")
+        per_row = {"loss": cross_entropy(label, probability), "accuracy": is_right}
+        means = [
+            F.avg(F.when(F.col("split") == split, F.col(name))).alias(prefix + name)
+            for split, prefix in (("train", ""), ("val", "val_"))
+            for name in per_row
+        ]
+        return self._with_probability(examples).withColumns(per_row).agg(*means).first().asDict()
 
-    def initial_weights(self, seed: int) -> np.ndarray:
-        return np.zeros(self.n_features + 1)
+    def write(self, spark: SparkSession, folder: str) -> None:
+        self.write_progress(spark, folder)
+        if self.vectors:
+            self.vectors.save(f"{folder}/vectors")
 
-    def logits(self, weights: np.ndarray, features: Features) -> np.ndarray:
-        return (weights[features.numbers] * features.values).sum(axis=1) + weights[-1]
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        model = cls._read_progress(spark, folder)
+        return replace(model, vectors=WordVectors.load(spark, f"{folder}/vectors")) if model.space.stretches else model
 
-    def add_gradient(self, total: np.ndarray, weights: np.ndarray, features: Features, errors: np.ndarray) -> None:
-        np.add.at(total, features.numbers.ravel(), (features.values * errors[:, None]).ravel())
-        total[-1] += errors.sum()
+    def _with_probability(self, examples: DataFrame) -> DataFrame:
+        return self.fitted.transform(examples).withColumn("probability", vector_to_array("probability")[1])
 
 
-@dataclass(frozen=True)
-class _Perceptron:
-    """One hidden layer of tanh units over dense features, which it divides by their typical ``spread``."""
+@dataclass(frozen=True, eq=False)
+class FeatureModel(_OverFeatures):
+    """A classifier of some :class:`ModelShape`. Its ``weights`` are all there is to the state of its training."""
 
-    n_features: int
-    spread: float
+    model_type: str
+    space: FeatureSpace
+    hidden_units: int | None = None
+    weights: np.ndarray | None = None
+    vectors: WordVectors | None = None
 
-    def initial_weights(self, seed: int) -> np.ndarray:
-        weights = np.zeros((self.n_features + 2) * HIDDEN_UNITS + 1)
-        inward, _, outward = self._layers(weights)
-        random = np.random.default_rng(seed)
-        inward[:] = random.normal(scale=0.1 / self.n_features**0.5, size=inward.shape)
-        outward[:] = random.normal(scale=1 / HIDDEN_UNITS**0.5, size=HIDDEN_UNITS)
-        return weights
+    @classmethod
+    def untrained(cls, shape: ModelShape, n_ids: int, training: Training, vectors: WordVectors | None) -> FeatureModel:
+        vectors = _vectors_for(shape.model_type, shape.stretches, vectors)
+        pooled = {"stretches": shape.stretches, "dimensions": vectors.tokens.dimensions} if vectors else {}
+        space = FeatureSpace(n_ids, shape.phrase_widths or (), shape.counted, training.hash_bits, **pooled)
+        require_model_size(space.size * (shape.hidden_units or 1), f"{shape.model_type} model")
+        model = cls(shape.model_type, space, shape.hidden_units, vectors=vectors)
+        return replace(model, weights=model._solver.initial_weights(training.seed))
 
-    def logits(self, weights: np.ndarray, features: Features) -> np.ndarray:
-        return (self._hidden(weights, features) * self._layers(weights)[2]).sum(axis=1) + weights[-1]
+    @property
+    def shape(self) -> ModelShape:
+        widths, stretches = self.space.widths or None, self.space.stretches or None
+        return ModelShape(self.model_type, widths, self.hidden_units, stretches, self.space.counted)
 
-    def add_gradient(self, total: np.ndarray, weights: np.ndarray, features: Features, errors: np.ndarray) -> None:
-        hidden = self._hidden(weights, features)
-        pull = errors[:, None] * self._layers(weights)[2] * (1 - hidden**2)
-        inward, biases, outward = self._layers(total)
-        inward += features.values.T @ pull / self.spread
-        biases += pull.sum(axis=0)
-        outward += errors @ hidden
-        total[-1] += errors.sum()
+    @cached_property
+    def fitted(self) -> Model:
+        return self._solver.model(self.weights)
 
-    def _layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        by_unit = weights[:-1].reshape(-1, HIDDEN_UNITS)
-        return by_unit[:-2], by_unit[-2], by_unit[-1]
+    def adapted_to(self, train: DataFrame) -> FeatureModel:
+        """Sigmoid units need inputs of about unit size; MLlib's logistic regression scales its own."""
+        return replace(self, space=self.space.standardized(train, self.vectors.tokens)) if self.hidden_units else self
 
-    def _hidden(self, weights: np.ndarray, features: Features) -> np.ndarray:
-        """A product per text, so that its score does not depend, even in the last digit, on the texts beside it."""
-        inward, biases, _ = self._layers(weights)
-        return np.tanh((features.values[:, None, :] @ inward)[:, 0] / self.spread + biases)
+    def fit_epoch(self, train: DataFrame, n_rows: int, training: Training) -> tuple[FeatureModel, dict]:
+        """Let MLlib go on from the weights, and move the share ``learning_rate`` of the way that it went.
 
+        A gain below the tolerance leaves the model as it is, so that rounding never decides which epoch is best.
+        """
+        proposed = self._solver.estimator(self.fitted, training, n_rows).fit(train)
+        objectives = (proposed.summary() if self.hidden_units else proposed.summary).objectiveHistory
+        is_settled = objectives[0] - objectives[-1] < training.tolerance * objectives[0]
+        notes = {"lr": training.learning_rate, "converged": is_settled or len(objectives) <= training.steps_per_epoch}
+        if is_settled:
+            return self, notes
+        step = training.learning_rate * (self._solver.weights_of(proposed) - self.weights)
+        return replace(self, weights=self.weights + step), notes
 
-@dataclass(frozen=True, eq=False)
-class FeatureModel:
-    """One of ``FEATURE_MODELS``. Those that pool word vectors carry them along."""
+    def write_progress(self, spark: SparkSession, folder: str) -> None:
+        about = {"model_type": self.model_type, "space": asdict(self.space), "hidden_units": self.hidden_units}
+        files.write_json(spark, f"{folder}/features.json", about)
+        files.write_arrays(spark, f"{folder}/weights.npz", {"weights": self.weights})
 
-    model_type: str
-    space: FeatureSpace
-    weights: np.ndarray | None = None
-    vectors: WordVectors | None = None
-    descent: Descent | None = None
+    def with_progress(self, spark: SparkSession, folder: str) -> FeatureModel:
+        """This model as it was when :meth:`write_progress` wrote to ``folder``."""
+        return replace(self._read_progress(spark, folder), vectors=self.vectors)
 
     @classmethod
-    def untrained(cls, model_type: str, n_ids: int, training: Training, vectors: WordVectors | None) -> FeatureModel:
-        if not needs_vectors(model_type):
-            vectors = None
-        elif vectors is None:
-            raise ValueError(f"A {model_type} model needs word vectors; supply some or call Dataset.with_vectors")
-        dimensions = vectors.matrix.shape[1] if vectors else 0
-        space = FeatureSpace(n_ids, hash_bits=training.hash_bits, dimensions=dimensions, **FEATURE_MODELS[model_type])
-        require_model_size(space.size, f"{model_type} model")
-        model = cls(model_type, space, vectors=vectors)
-        return replace(model, weights=model._head.initial_weights(training.seed))
+    def _read_progress(cls, spark: SparkSession, folder: str) -> FeatureModel:
+        saved = files.read_json(spark, f"{folder}/features.json") | files.read_arrays(spark, f"{folder}/weights.npz")
+        return cls(**saved | {"space": FeatureSpace.from_dict(saved["space"])})
 
     @property
-    def _head(self) -> _Linear | _Perceptron:
-        """Logistic regression if there are phrases; on pooled vectors alone, a perceptron."""
-        return _Linear(self.space.size) if self.space.widths else _Perceptron(self.space.size, self.vectors.spread)
+    def _solver(self) -> Logistic | Perceptron:
+        if self.hidden_units:
+            return Perceptron(self.space.size, self.hidden_units)
+        return Logistic(self.space.size, penalty_factor=max(len(self.space.widths), 1))
 
-    def run_epoch(self, rows: DataFrame, training: Training, number: int) -> tuple[FeatureModel, Epoch]:
-        """Take an epoch's steps on the ``train`` rows, and measure the result on those and on the ``val`` rows.
 
-        A step is one pass, which yields the gradient and the figures of both splits for the same weights.
-        """
-        penalty, figures = training.penalty * max(len(self.space.widths), 1), {}
-
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            (n_train, loss, right), (n_val, val_loss, val_right), gradient = self._sums(rows, weights, training)
-            figures.update(loss=loss / n_train, accuracy=right / n_train)
-            if n_val:
-                figures.update(val_loss=val_loss / n_val, val_accuracy=val_right / n_val)
-            penalised = np.append(weights[:-1], 0.0)
-            value = loss + penalty / 2 * dot(penalised, penalised)
-            return value / n_train, (gradient + penalty * penalised) / n_train
-
-        descent = self.descent or Descent.start(objective, self.weights)
-        for _ in range(training.steps_per_epoch):
-            before, descent = descent, descent.step(objective, training.learning_rate)
-            if descent.weights is before.weights:
-                objective(descent.weights)
-            if converged := bool(descent.gain < training.tolerance):
-                break
-        epoch = Epoch(number, **figures, lr=training.learning_rate, converged=converged)
-        return replace(self, weights=descent.weights, descent=descent), epoch
-
-    def _sums(self, rows: DataFrame, weights: np.ndarray, training: Training) -> tuple[list, list, np.ndarray]:
-        """Rows, cross-entropy and right answers of train and of val, and the gradient of the train cross-entropy."""
-        space, head, shared = self.space, self._head, self.vectors and self.vectors.shared_matrix
-        batch_size = training.batch_size
-
-        def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            tallies, gradient = np.zeros((2, 3)), np.zeros(len(weights))
-            for batch in batches:
-                marks = np.column_stack([batch["label"].to_numpy(), batch["is_train"].to_numpy()])
-                parts = space.features(batch.columns[2:], shared, batch_size)
-                for features, some in zip(parts, chunks(marks, batch_size)):
-                    (labels, is_train), logits = some.T, head.logits(weights, features)
-                    predicted, losses = sigmoid(logits), np.logaddexp(0, logits * (1 - 2 * labels))
-                    is_right = (predicted >= DEFAULT_THRESHOLD) == labels
-                    per_row = np.column_stack([np.ones(len(labels)), losses, is_right])
-                    tallies += np.stack([is_train, 1 - is_train]) @ per_row
-                    head.add_gradient(gradient, weights, features, (predicted - labels) * is_train)
-            return np.append(tallies, gradient)
-
-        is_train = (F.col("split") == "train").cast("int").alias("is_train")
-        sums = sum_over_partitions(rows.select("label", is_train, *space.inputs), partial)
-        return sums[:3].tolist(), sums[3:6].tolist(), sums[6:]
+@dataclass(frozen=True, eq=False)
+class SuppliedModel(_OverFeatures):
+    """A caller's estimator or pipeline that reads ``features`` and ``label`` and gives a ``probability`` vector.
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of class 1 to rows with a ``sequence`` and, if needed, a ``vector_sequence``."""
-        space, head, weights, shared = self.space, self._head, self.weights, self.vectors and self.vectors.shared_matrix
+    ``next_estimator`` gets the model of the epoch before, at first ``None``, and returns what to fit
+    on the train rows in the next epoch; typically the same estimator, started from that model's
+    weights. ``space`` says which phrases and pooled word vectors make up the features. ``model_type``
+    is the caller's name for it. A saved copy can score, but not be trained further.
+    """
 
-        @F.arrow_udf("double")
-        def probability(*sequences: pa.Array) -> pa.Array:
-            logits = [head.logits(weights, features) for features in space.features(sequences, shared, _ROWS_PER_CHUNK)]
-            return pa.array(sigmoid(np.concatenate(logits)))
+    model_type: str
+    space: FeatureSpace
+    next_estimator: Callable[[Model | None], Estimator] | None
+    fitted: Model | None = None
+    vectors: WordVectors | None = None
 
-        return rows.withColumn("probability", probability(*space.inputs))
+    def with_vectors(self, vectors: WordVectors | None) -> SuppliedModel:
+        vectors = _vectors_for(self.model_type, self.space.stretches, vectors)
+        space = replace(self.space, dimensions=vectors.tokens.dimensions) if vectors else self.space
+        return replace(self, space=space, vectors=vectors)
 
-    def write_progress(self, spark: SparkSession, folder: str) -> None:
-        files.write_arrays(spark, f"{folder}/descent.npz", vars(self.descent))
+    def adapted_to(self, train: DataFrame) -> SuppliedModel:
+        """The features are left as they are; a pipeline can scale them as it likes."""
+        return self
 
-    def with_progress(self, spark: SparkSession, folder: str) -> FeatureModel:
-        """This model as it was when :meth:`write_progress` wrote to ``folder``."""
-        descent = Descent(**files.read_arrays(spark, f"{folder}/descent.npz"))
-        return replace(self, weights=descent.weights, descent=descent)
+    def fit_epoch(self, train: DataFrame, n_rows: int, training: Training) -> tuple[SuppliedModel, dict]:
+        return replace(self, fitted=self.next_estimator(self.fitted).fit(train)), {}
 
-    def write(self, spark: SparkSession, folder: str) -> None:
-        files.write_arrays(spark, f"{folder}/weights.npz", {"weights": self.weights})
+    def write_progress(self, spark: SparkSession, folder: str) -> None:
         files.write_json(spark, f"{folder}/features.json", {"model_type": self.model_type, "space": asdict(self.space)})
-        if self.vectors:
-            self.vectors.save(f"{folder}/vectors")
+        PipelineModel([self.fitted]).save(f"{folder}/fitted")
+
+    def with_progress(self, spark: SparkSession, folder: str) -> SuppliedModel:
+        return replace(self, fitted=self._read_progress(spark, folder).fitted)
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> FeatureModel:
+    def _read_progress(cls, spark: SparkSession, folder: str) -> SuppliedModel:
         saved = files.read_json(spark, f"{folder}/features.json")
-        space = FeatureSpace.from_dict(saved["space"])
-        vectors = WordVectors.load(spark, f"{folder}/vectors") if space.stretches else None
-        return cls(saved["model_type"], space, files.read_arrays(spark, f"{folder}/weights.npz")["weights"], vectors)
+        (fitted,) = PipelineModel.load(f"{folder}/fitted").stages
+        return cls(saved["model_type"], FeatureSpace.from_dict(saved["space"]), None, fitted)
+
+
+def _vectors_for(model_type: str, stretches: int | None, vectors: WordVectors | None) -> WordVectors | None:
+    if stretches and vectors is None:
+        raise ValueError(f"A {model_type} model needs word vectors; supply some or call Dataset.with_vectors")
+    return vectors if stretches else None

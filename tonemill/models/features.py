@@ -6,21 +6,26 @@ the name per feature that ``VectorAssembler`` would put into the schema.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tonemill.functions.sequences import PADDING_ID, UNKNOWN_ID
-from tonemill.operators.batches import chunks, to_matrix
+from tonemill.operators.batches import chunks, to_lists, to_matrix
+from tonemill.operators.token_vectors import TokenVectors
 
 _ROWS_PER_CHUNK = 512
+_SPARSE, _DENSE = 0, 1
+# A feature that varies by less than this is constant but for rounding, and is not scaled up.
+_LEAST_SPREAD = 1e-6
 _NO_FEATURE = np.int32(-1)
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -40,7 +45,7 @@ class FeatureSpace:
     A phrase is a run of neighbouring words with one of the ``widths``. It is worth 1 if it occurs
     or, when ``counted``, 1 plus the logarithm of how often. Single words keep their ids, of which those
     from ``n_ids`` on count as unknown, and longer runs share ``2 ** hash_bits`` features. Word vectors are
-    pooled over ``stretches`` equal, consecutive parts of the text.
+    pooled over ``stretches`` equal, consecutive parts of the text, less their ``centre`` and over their ``spread``.
     """
 
     n_ids: int
@@ -49,10 +54,12 @@ class FeatureSpace:
     hash_bits: int = 18
     stretches: int = 0
     dimensions: int = 0
+    centre: tuple[float, ...] = (0.0,)
+    spread: tuple[float, ...] = (1.0,)
 
     @classmethod
     def from_dict(cls, saved: dict[str, Any]) -> FeatureSpace:
-        return cls(**{**saved, "widths": tuple(saved["widths"])})
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in saved.items()})
 
     @property
     def inputs(self) -> list[str]:
@@ -67,23 +74,38 @@ class FeatureSpace:
     def size(self) -> int:
         return self._n_phrases + self.stretches * self.dimensions
 
-    def features(self, inputs: Sequence[pa.Array], shared_matrix: Broadcast | None, n_rows: int) -> Iterator[Features]:
-        """The features of a batch's :attr:`inputs`, for ``n_rows`` texts at a time."""
-        for ids in zip(*(chunks(to_matrix(column), n_rows) for column in inputs)):
-            blocks = [self._phrases(ids[0])] if self.widths else []
-            if self.stretches:
-                blocks.append(self._pooled(ids[-1], shared_matrix.value))
-            yield Features(*(np.hstack(parts) for parts in zip(*blocks)))
-
-    def add_features(self, rows: DataFrame, shared_matrix: Broadcast | None = None) -> DataFrame:
-        """Add MLlib vectors as ``features`` to rows that have the :attr:`inputs`."""
+    def add_features(self, rows: DataFrame, tokens: TokenVectors | None = None) -> DataFrame:
+        """Replace the :attr:`inputs` of rows by MLlib vectors named ``features``: sparse if there are phrases."""
 
         @F.arrow_udf(VectorUDT())
-        def feature_vectors(*sequences: pa.Array) -> pa.Array:
-            chunked = self.features(sequences, shared_matrix, _ROWS_PER_CHUNK)
-            return pa.concat_arrays([_sparse_vectors(*features, self.size) for features in chunked])
-
-        return rows.withColumn("features", feature_vectors(*self.inputs))
+        def of_phrases(sequences: pa.Array) -> pa.Array:
+            parts = map(self._phrases, chunks(to_matrix(sequences), _ROWS_PER_CHUNK))
+            return pa.concat_arrays([_sparse_vectors(*features, self.size) for features in parts])
+
+        def with_pooled(texts: pa.RecordBatch, ids: np.ndarray, matrix: np.ndarray) -> list[pa.Array]:
+            pooled = self._pooled(ids, matrix)
+            if not self.widths:
+                return [_dense_vectors(pooled.values)]
+            phrases = self._phrases(to_matrix(texts["sequence"]))
+            return [_sparse_vectors(*map(np.hstack, zip(phrases, pooled)), self.size)]
+
+        if self.stretches:
+            rows = tokens.gather(rows, "vector_sequence", with_pooled, StructType().add("features", VectorUDT()))
+        else:
+            rows = rows.withColumn("features", of_phrases("sequence"))
+        return rows.drop(*self.inputs)
+
+    def standardized(self, rows: DataFrame, tokens: TokenVectors) -> FeatureSpace:
+        """This space with pooled features that have mean 0 and deviation 1 over ``rows``.
+
+        Single precision drops the last digits, which depend on the order in which Spark adds.
+        """
+        raw = FeatureSpace(self.n_ids, stretches=self.stretches, dimensions=self.dimensions)
+        summary = Summarizer.metrics("mean", "std").summary(F.col("features"))
+        moments = raw.add_features(rows.select(*raw.inputs), tokens).agg(summary).first()[0]
+        centre, spread = (vector.toArray().astype(np.float32) for vector in moments)
+        spread[spread < _LEAST_SPREAD] = 1
+        return replace(self, centre=tuple(centre.tolist()), spread=tuple(spread.tolist()))
 
     def _phrases(self, ids: np.ndarray) -> Features:
         ids, is_word = np.where(ids < self.n_ids, ids, UNKNOWN_ID), ids != PADDING_ID
@@ -110,17 +132,25 @@ class FeatureSpace:
         members = stretch[:, None, :] == np.arange(self.stretches)[:, None]
         sums = members.astype(matrix.dtype) @ matrix[ids]
         values = (sums / np.sqrt(np.maximum(members.sum(axis=2, keepdims=True), 1))).reshape(len(ids), -1)
-        return Features(np.broadcast_to(np.arange(self._n_phrases, self.size, dtype=np.int32), values.shape), values)
+        numbers = np.broadcast_to(np.arange(self._n_phrases, self.size, dtype=np.int32), values.shape)
+        return Features(numbers, (values - self.centre) / self.spread)
+
+
+def _vectors(kind: int, sizes: pa.Array, indices: pa.Array, values: pa.Array) -> pa.StructArray:
+    """Features in the storage layout of MLlib's vectors."""
+    kinds = pa.array(np.full(len(values), kind, np.int8))
+    return pa.StructArray.from_arrays([kinds, sizes, indices, values], VectorUDT.sqlType().names).cast(
+        to_arrow_type(VectorUDT())
+    )
 
 
 def _sparse_vectors(numbers: np.ndarray, values: np.ndarray, size: int) -> pa.StructArray:
-    """Features in the storage layout of MLlib's sparse vectors."""
     is_used = values != 0
     offsets = np.concatenate([[0], is_used.sum(axis=1).cumsum()]).astype(np.int32)
-    fields = {
-        "type": np.zeros(len(values), np.int8),
-        "size": np.full(len(values), size, np.int32),
-        "indices": pa.ListArray.from_arrays(offsets, numbers[is_used]),
-        "values": pa.ListArray.from_arrays(offsets, values[is_used]),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+    lists = (pa.ListArray.from_arrays(offsets, part[is_used]) for part in (numbers, values))
+    return _vectors(_SPARSE, pa.array(np.full(len(values), size, np.int32)), *lists)
+
+
+def _dense_vectors(values: np.ndarray) -> pa.StructArray:
+    absent = (pa.nulls(len(values), kind) for kind in (pa.int32(), pa.list_(pa.int32())))
+    return _vectors(_DENSE, *absent, to_lists(values))

@@ -15,12 +15,13 @@ from tonemill.config import SENTIMENTS
 from tonemill.functions.numbers import total
 from tonemill.functions.sequences import PADDING_ID
 from tonemill.operators.batches import sigmoid, to_matrix
-from tonemill.operators.embeddings import require_model_size
+from tonemill.operators.token_vectors import require_model_size
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.session import checkpoint
 from tonemill.sources import files
 
 NAIVE_BAYES = "naive_bayes"
+CLASS_COUNTS = tuple(f"count_{name}" for name in SENTIMENTS)
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,21 +38,24 @@ class NaiveBayes:
 
         Each text is given exactly one padding id, so the same aggregation also counts the texts.
         """
-        require_model_size(vocabulary.max_words, "naive Bayes model")
         tokens = F.explode(F.array_append(F.array_remove("sequence", PADDING_ID), PADDING_ID)).alias("token_id")
-        columns = [f"count_{name}" for name in SENTIMENTS]
-        per_class = [F.count_if(F.col("label") == label).alias(column) for label, column in enumerate(columns)]
-        counts = train.select("label", tokens).groupBy("token_id").agg(*per_class)
-        counts = checkpoint(vocabulary.entries.join(counts, "token_id", "full").fillna(0, columns))
+        per_class = [F.count_if(F.col("label") == label).alias(column) for label, column in enumerate(CLASS_COUNTS)]
+        return cls.from_counts(train.select("label", tokens).groupBy("token_id").agg(*per_class), vocabulary)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, vocabulary: Vocabulary) -> NaiveBayes:
+        """From the ``CLASS_COUNTS`` of each ``token_id``, where those of the padding id count the texts."""
+        require_model_size(vocabulary.max_words, "naive Bayes model")
+        counts = checkpoint(vocabulary.entries.join(counts, "token_id", "full").fillna(0, CLASS_COUNTS))
 
         is_word = F.col("token_id") != PADDING_ID
         negatives, positives, *smoothed_totals = counts.agg(
-            *(total(F.when(~is_word, F.col(column))) for column in columns),
-            *(total(F.when(is_word, F.col(column) + 1)) for column in columns),
+            *(total(F.when(~is_word, F.col(column))) for column in CLASS_COUNTS),
+            *(total(F.when(is_word, F.col(column) + 1)) for column in CLASS_COUNTS),
         ).first()
         likelihoods = {
             f"likelihood_{name}": (F.col(column) + 1) / smoothed
-            for name, column, smoothed in zip(SENTIMENTS, columns, smoothed_totals)
+            for name, column, smoothed in zip(SENTIMENTS, CLASS_COUNTS, smoothed_totals)
         }
         prior = F.lit((positives + 1) / (negatives + positives + 2))
         return cls(counts.where(is_word).withColumns({**likelihoods, "prior_positive": prior}), vocabulary.max_words)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tonemill.operators.batches import chunks, sigmoid, to_lists, to_matrix
-from tonemill.operators.embeddings import embedding_matrix, vector_table
 from tonemill.operators.joins import collect_if_small
+from tonemill.operators.token_vectors import TokenVectors, vector_table
 from tonemill.sources import files
 from tonemill.sources.tables import read_table, require_columns, table_path
 
@@ -83,7 +83,7 @@ class BiLstm:
             if tuple(saved_shape) != shape or len(values) != math.prod(shape):
                 raise ValueError(f"Tensor {name} has shape {saved_shape} and {len(values)} values, not {list(shape)}")
             loaded[name] = values.values.to_numpy().reshape(shape).astype(np.float64)
-        return cls(embedding_matrix(token_vectors, n_ids, embedding_dim), loaded)
+        return cls(TokenVectors.of(token_vectors, n_ids, embedding_dim).matrix, loaded)
 
     @cached_property
     def _shared(self) -> Broadcast:

@@ -35,7 +35,7 @@ History = Sequence[Epoch]
 
 @dataclass(frozen=True)
 class RunRecord:
-    """One finished training run. Times are UTC, in ISO 8601."""
+    """One finished training run. Times are UTC, in ISO 8601. ``design`` is the shape or features it was asked for."""
 
     model_type: str
     dataset_id: str
@@ -48,6 +48,7 @@ class RunRecord:
     best_epoch: int | None
     best_val_accuracy: float | None
     converged: bool | None = None
+    design: dict | None = None
 
 
 def history_table(history: History) -> pa.Table:

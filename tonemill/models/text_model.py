@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
@@ -11,28 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.config import SENTIMENTS
-from tonemill.models.feature_models import FEATURE_MODELS, FeatureModel
+from tonemill.models.feature_models import FeatureModel, SuppliedModel
 from tonemill.models.naive_bayes import NAIVE_BAYES, NaiveBayes
 from tonemill.models.network import BiLstm, ForeignModel
+from tonemill.models.network_file import NetworkFile
 from tonemill.models.records import Epoch, History, RunRecord
-from tonemill.models.supplied import SuppliedModel
+from tonemill.models.shapes import BUILT_IN_SHAPES, ModelShape
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.session import run_together
 from tonemill.sources import files
 from tonemill.sources.versions import Versions
 
-MODEL_TYPES = (NAIVE_BAYES, *FEATURE_MODELS)
+MODEL_TYPES = (NAIVE_BAYES, *BUILT_IN_SHAPES)
 
-_SAVED_KINDS = {kind.__name__: kind for kind in (NaiveBayes, FeatureModel, SuppliedModel, BiLstm)}
+# A classifier to be trained: a model type, one with a shape of the caller's choice, or the caller's own.
+ModelChoice = str | ModelShape | SuppliedModel
 
+_SAVED_KINDS = {kind.__name__: kind for kind in (NaiveBayes, FeatureModel, SuppliedModel, BiLstm, NetworkFile)}
 
-def model_names(models: Iterable[str | SuppliedModel]) -> list[str]:
-    """The names of classifiers to be trained, each a built-in model type or supplied by the caller."""
+
+def design_of(model: ModelChoice) -> dict:
+    """The shape of a built-in classifier or the features of a supplied one, as they read in a saved document."""
+    design = model.space if isinstance(model, SuppliedModel) else BUILT_IN_SHAPES.get(model, model)
+    return {} if model == NAIVE_BAYES else json.loads(json.dumps(asdict(design)))
+
+
+def model_names(models: Iterable[ModelChoice]) -> list[str]:
+    """The names of classifiers to be trained, which must be known and distinct."""
     names = []
     for model in models:
         if model is None:
             raise ValueError("No classifier was given; name a model type or pass a SuppliedModel")
-        if not isinstance(model, SuppliedModel) and model not in MODEL_TYPES:
+        if not isinstance(model, ModelShape | SuppliedModel) and model not in MODEL_TYPES:
             raise ValueError(f"Unknown model types {[model]}; choose from {MODEL_TYPES}")
         names.append(model if isinstance(model, str) else model.model_type)
     if not names or len(set(names)) < len(names):
@@ -44,7 +55,7 @@ def model_names(models: Iterable[str | SuppliedModel]) -> list[str]:
 class TextModel:
     """A classifier with the vocabulary and class names it was trained with. Record and history are optional."""
 
-    classifier: NaiveBayes | FeatureModel | SuppliedModel | BiLstm | ForeignModel
+    classifier: NaiveBayes | FeatureModel | SuppliedModel | BiLstm | NetworkFile | ForeignModel
     vocabulary: Vocabulary
     record: RunRecord | None = None
     history: History = ()
@@ -52,8 +63,11 @@ class TextModel:
 
     def encode_texts(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Add the ids that the classifier reads, cleaning and encoding raw texts as in training."""
-        tokenized = self.vocabulary.tokenize(rows.withColumn("_text", F.col(text_column)), "_text")
-        if isinstance(self.classifier, FeatureModel) and self.classifier.vectors:
+        return self.encode_tokens(self.vocabulary.tokenize(rows.withColumn("_text", F.col(text_column)), "_text"))
+
+    def encode_tokens(self, tokenized: DataFrame) -> DataFrame:
+        """The same for rows whose texts are already cleaned into ``tokens``."""
+        if isinstance(self.classifier, FeatureModel | SuppliedModel) and self.classifier.vectors:
             tokenized = self.classifier.vectors.encode(tokenized)
         return self.vocabulary.encode_tokens(tokenized, F.col("tokens"))
 

@@ -3,31 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
-import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.config import CorpusColumns, Preparation, Training
 from tonemill.functions.sequences import FIRST_WORD_ID
-from tonemill.operators.cooccurrence import learn_vectors
-from tonemill.operators.embeddings import embedding_matrix, vector_table
+from tonemill.operators.cooccurrence import learn_vectors, with_class_leaning
+from tonemill.operators.token_vectors import TokenVectors
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.operators.word_counts import count_words
 from tonemill.session import materialize, spread
-from tonemill.sources import files
-from tonemill.sources.tables import read_table, table_path
 from tonemill.sources.versions import Versions
 
 
 @dataclass(frozen=True, eq=False)
 class WordVectors:
-    """``matrix`` has one row per id below the vocabulary's ``max_words``."""
+    """``tokens`` covers the ids below the vocabulary's ``max_words``. Both are tables, of any size."""
 
     vocabulary: Vocabulary
-    matrix: np.ndarray
+    tokens: TokenVectors
 
     @classmethod
     def from_tables(
@@ -37,8 +32,8 @@ class WordVectors:
         preparation: Preparation = Preparation(),
         dimensions: int = Training.embedding_dim,
     ) -> WordVectors:
-        matrix = embedding_matrix(token_vectors, preparation.max_words, dimensions)
-        return cls(Vocabulary.of(preparation).with_entries(word_index), matrix)
+        tokens = TokenVectors.of(token_vectors, preparation.max_words, dimensions)
+        return cls(Vocabulary.of(preparation).with_entries(word_index), tokens)
 
     @classmethod
     def learn(
@@ -56,18 +51,10 @@ class WordVectors:
 
     @classmethod
     def from_tokens(cls, tokenized: DataFrame, vocabulary: Vocabulary, dimensions: int, seed: int) -> WordVectors:
-        """Learn a vector for each word of a vocabulary from the whole ``tokens`` of each row."""
+        """Learn a vector for each word of a vocabulary from whole ``tokens``, and the ``label`` if there is one."""
         encoded = vocabulary.look_up(tokenized, F.col("tokens"))
-        return cls(vocabulary, learn_vectors(encoded, vocabulary.max_words, dimensions, seed))
-
-    @cached_property
-    def spread(self) -> float:
-        """The typical size of one value."""
-        return float(self.matrix.std()) or 1.0
-
-    @cached_property
-    def shared_matrix(self) -> Broadcast:
-        return self.vocabulary.entries.sparkSession.sparkContext.broadcast(self.matrix)
+        tokens = learn_vectors(encoded, vocabulary.max_words, dimensions, seed)
+        return cls(vocabulary, with_class_leaning(tokens, encoded) if "label" in encoded.columns else tokens)
 
     def encode(self, tokenized: DataFrame) -> DataFrame:
         """Add ``vector_sequence``: the ``tokens`` as ids of these vectors."""
@@ -75,22 +62,18 @@ class WordVectors:
         return encoded.withColumnRenamed("sequence", "vector_sequence").drop("n_tokens")
 
     def save(self, path: str) -> None:
-        spark = self.vocabulary.entries.sparkSession
-        with Versions(spark, path).publish() as folder:
+        with Versions(self.tokens.table.sparkSession, path).publish() as folder:
             self.vocabulary.save(f"{folder}/vocabulary")
-            files.write_small_table(spark, table_path(folder, "token_vectors"), vector_table(self.matrix))
-            files.write_json(spark, f"{folder}/shape.json", self.matrix.shape)
+            self.tokens.write(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordVectors:
         folder = Versions(spark, path).require_latest("set of word vectors")
-        shape = files.read_json(spark, f"{folder}/shape.json")
-        matrix = embedding_matrix(read_table(spark, folder, "token_vectors"), *shape)
-        return cls(Vocabulary.load(spark, f"{folder}/vocabulary"), matrix)
+        return cls(Vocabulary.load(spark, f"{folder}/vocabulary"), TokenVectors.read(spark, folder))
 
 
 def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
     """Saved vectors as a table of ``word, token_id, vector``, for real words only."""
-    folder = Versions(spark, path).require_latest("set of word vectors")
-    words = Vocabulary.load(spark, f"{folder}/vocabulary").entries.where(F.col("token_id") >= FIRST_WORD_ID)
-    return words.join(read_table(spark, folder, "token_vectors"), "token_id").select("word", "token_id", "vector")
+    saved = WordVectors.load(spark, path)
+    words = saved.vocabulary.entries.where(F.col("token_id") >= FIRST_WORD_ID)
+    return words.join(saved.tokens.table, "token_id").select("word", "token_id", "vector")

@@ -2,97 +2,174 @@
 
 The vectors factorize the square-rooted counts of neighbouring words, scaled by the words' totals as
 in canonical correlation analysis (Stratos, Collins and Hsu, 2015). The corpus is read once, by a
-counting aggregation; all later work depends on the vocabulary cap alone.
+counting aggregation. The counts then stay on the cluster as tiles and the factor as blocks of rows;
+the driver sees only a square matrix whose side is about the number of dimensions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.operators.batches import to_lists, to_matrix
-from tonemill.operators.embeddings import require_model_size
-from tonemill.session import checkpoint
+from tonemill.operators.batches import to_lists
+from tonemill.operators.token_vectors import TokenVectors
+from tonemill.session import materialize
+
+BLOCK_IDS = 2_048
 
 _EXTRA_DIRECTIONS = 16
 _REFINEMENTS = 2
 _WEAKEST_VECTOR = 1e-4
+# A direction below this share of the strongest is only the rounding noise of single precision.
+_WEAKEST_DIRECTION = 1e-4
+# A word starts out as if this many ordinary texts held it, so that a rare one cannot lean far.
+_NEUTRAL_TEXTS = 50
 
 
 def neighbour_counts(encoded: DataFrame, window: int) -> DataFrame:
-    """Per id: the ``contexts`` within ``window`` positions on either side, their ``counts`` and the ``total``.
-
-    Pairs are summed before they are grouped by word, so a row has at most one entry per id however
-    common its word is.
-    """
+    """``token_id, context, n``: how often an id has another within ``window`` positions, on either side."""
     ids = F.col("ids")
 
     def pairs_at(distance: int) -> Column:
         n_pairs = F.greatest(F.array_size(ids) - distance, F.lit(0))
         return F.arrays_zip(F.slice(ids, 1, n_pairs).alias("a"), F.slice(ids, 1 + distance, n_pairs).alias("b"))
 
-    pairs = (
+    low, high = F.col("low"), F.col("high")
+    return (
         encoded.select(F.inline(F.concat(*(pairs_at(distance) for distance in range(1, window + 1)))))
         .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-        .agg(F.count("*").alias("n"))
-    )
-    context = (F.col("low") + F.col("high") - F.col("token_id")).alias("context")
-    return (
-        pairs.withColumn("token_id", F.explode(F.array("low", "high")))
-        .repartition("token_id")
-        .groupBy("token_id", context)
-        .agg(F.sum("n").alias("n"))
-        .groupBy("token_id")
-        .agg(F.sort_array(F.collect_list(F.struct("context", "n"))).alias("row"), F.sum("n").alias("total"))
-        .select("token_id", F.col("row.context").alias("contexts"), F.col("row.n").alias("counts"), "total")
+        .count()
+        .withColumn("n", F.col("count") * F.when(low == high, 2).otherwise(1))
+        .withColumn("token_id", F.explode(F.when(low == high, F.array(low)).otherwise(F.array(low, high))))
+        .select("token_id", (low + high - F.col("token_id")).alias("context"), "n")
     )
 
 
-def _association_times(rows: DataFrame, totals: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Multiply the distributed association matrix by a thin one."""
-    shared = rows.sparkSession.sparkContext.broadcast((totals, basis))
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_totals, thin = shared.value
-        for batch in batches:
-            product = np.zeros((len(batch), thin.shape[1]), np.float32)
-            for i, (contexts, counts) in enumerate(zip(batch["contexts"], batch["counts"])):
-                seen, n = contexts.values.to_numpy(), counts.values.to_numpy()
-                association = np.sqrt(n / np.sqrt(n.sum() * word_totals[seen]))
-                product[i] = association.astype(np.float32) @ thin[seen]
-            yield pa.record_batch({"token_id": batch["token_id"], "product": to_lists(product)})
+def learn_vectors(
+    encoded: DataFrame, n_ids: int, dimensions: int, seed: int, window: int = 1, block_ids: int = BLOCK_IDS
+) -> TokenVectors:
+    """Learn a vector for each id below ``n_ids`` from rows with uncut ``ids``.
 
-    table = rows.mapInArrow(multiply, "token_id int, product array<float>").toArrow()
-    shared.destroy()
-    result = np.zeros_like(basis)
-    result[table["token_id"].to_numpy()] = to_matrix(table["product"]).reshape(-1, basis.shape[1])
-    return result
+    The factors come from randomized subspace iteration (Halko, Martinsson and Tropp, 2011), in which a
+    task holds ``block_ids`` of their rows at a time. A word without neighbours gets a small random vector.
+    """
+    layout = _Layout(n_ids, math.ceil(n_ids / block_ids), min(dimensions + _EXTRA_DIRECTIONS, n_ids), seed)
+    tiles = materialize(layout.tiles(neighbour_counts(encoded, window)))
+    image = materialize(layout.multiply(tiles, np.eye(layout.width)))
+    for _ in range(_REFINEMENTS):
+        factors = image.select(F.col("block").alias("context_block"), "values", "damping")
+        image = materialize(layout.multiply(tiles.join(factors, "context_block"), layout.rescaling(image, power=0)))
+    vectors = layout.vectors(image, layout.rescaling(image, power=0.5)[:, :dimensions], dimensions)
+    return TokenVectors(materialize(vectors), n_ids, dimensions)
 
 
-def learn_vectors(encoded: DataFrame, n_ids: int, dimensions: int, seed: int, window: int = 1) -> np.ndarray:
-    """Learn an ``n_ids`` by ``dimensions`` embedding matrix from rows with uncut ``ids``.
+def with_class_leaning(vectors: TokenVectors, encoded: DataFrame) -> TokenVectors:
+    """Replace each vector's last, weakest value by the log-odds that its word adds to the ``label`` of a text.
 
-    The factors come from randomized subspace iteration (Halko, Martinsson and Tropp, 2011). A word
-    without neighbours gets a small random vector.
+    Neighbours alone cannot tell praise from blame, since words of both kinds stand in the same places.
     """
-    width = min(dimensions + _EXTRA_DIRECTIONS, n_ids)
-    require_model_size(n_ids * max(width, dimensions), "embedding matrix")
-    rows = checkpoint(neighbour_counts(encoded, window))
-    observed = rows.select("token_id", "total").toArrow()
-    totals = np.bincount(observed["token_id"].to_numpy(), observed["total"].to_numpy(), minlength=n_ids)
-
-    rng = np.random.default_rng(seed)
-    image = _association_times(rows, totals, rng.standard_normal((n_ids, width), np.float32))
-    for _ in range(_REFINEMENTS):
-        image = _association_times(rows, totals, np.linalg.qr(image).Q)
-    directions, strengths, _ = np.linalg.svd(image, full_matrices=False)
-
-    vectors = np.zeros((n_ids, dimensions), np.float32)
-    vectors[:, :width] = (directions * np.sqrt(strengths))[:, :dimensions]
-    weak = np.linalg.norm(vectors, axis=1) < _WEAKEST_VECTOR
-    vectors[weak] = rng.normal(scale=_WEAKEST_VECTOR, size=(weak.sum(), dimensions))
-    return vectors
+    n_texts, n_positive = encoded.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    prior = (n_positive + 1) / (n_texts + 2)
+    share = (F.sum("label") + _NEUTRAL_TEXTS * prior) / (F.count("*") + _NEUTRAL_TEXTS)
+    leaning = (F.log(share / (1 - share)) - math.log(prior / (1 - prior))).cast("float").alias("leaning")
+    words = encoded.select("label", F.explode(F.array_distinct("ids")).alias("token_id"))
+    vector = F.array_append(F.slice("vector", 1, vectors.dimensions - 1), F.col("leaning")).alias("vector")
+    joined = vectors.table.join(words.groupBy("token_id").agg(leaning), "token_id", "left").fillna(0, "leaning")
+    return replace(vectors, table=materialize(joined.select("token_id", vector)))
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Ids are dealt to ``n_blocks`` blocks in turn, so that each gets its share of the frequent words."""
+
+    n_ids: int
+    n_blocks: int
+    width: int
+    seed: int
+
+    @property
+    def side(self) -> int:
+        return math.ceil(self.n_ids / self.n_blocks)
+
+    def tiles(self, counts: DataFrame) -> DataFrame:
+        """One row per ``block`` and ``context_block``, with its occupied ``cells`` and their ``counts``."""
+
+        def pack(tile: pa.Table) -> pa.Table:
+            row, column = (tile[name].to_numpy() // self.n_blocks for name in ("token_id", "context"))
+            packed = {"cells": (row * self.side + column).astype(np.int32), "counts": tile["n"].to_numpy()}
+            keys = {name: tile[name][:1] for name in ("block", "context_block")}
+            return pa.table(keys | {name: [values.tobytes()] for name, values in packed.items()})
+
+        blocks = {"block": F.col("token_id") % self.n_blocks, "context_block": F.col("context") % self.n_blocks}
+        schema = "block int, context_block int, cells binary, counts binary"
+        return counts.withColumns(blocks).groupBy(*blocks).applyInArrow(pack, schema)
+
+    def multiply(self, tiles: DataFrame, mixing: np.ndarray) -> DataFrame:
+        """The association matrix times a thin one times ``mixing``, as one row per ``block``.
+
+        The thin matrix is the one whose blocks are joined to the tiles, or else a random one. A block
+        holds its ``values``, the ``damping`` of its words by their totals, and its part of the ``gram`` matrix.
+        """
+
+        def stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            product, totals = np.zeros((self.side, self.width)), np.zeros(self.side)
+            for tile in (batch[i : i + 1].to_pylist()[0] for batch in batches for i in range(len(batch))):
+                cells, counts = np.frombuffer(tile["cells"], np.int32), np.frombuffer(tile["counts"], np.int64)
+                roots = np.zeros((self.side, self.side), np.float32)
+                roots.ravel()[cells] = np.sqrt(counts)
+                product += roots @ self._thin_block(tile)
+                totals += np.bincount(cells // self.side, counts, self.side)
+            damping = (np.maximum(totals, 1)[:, None] ** -0.25).astype(np.float32)
+            values = (damping * product @ mixing).astype(np.float32)
+            gram = values.T.astype(np.float64) @ values
+            stored = {"values": [values.tobytes()], "damping": [damping.tobytes()], "gram": [gram.ravel()]}
+            yield pa.record_batch({"block": pa.array([tile["block"]], pa.int32()), **stored})
+
+        stripes = tiles.repartitionById(self.n_blocks, "block").groupBy("block")
+        return stripes.applyInArrow(stripe, "block int, values binary, damping binary, gram array<double>")
+
+    def rescaling(self, image: DataFrame, power: float) -> np.ndarray:
+        """What turns a thin matrix into its singular vectors, strongest first, times a ``power`` of their strengths.
+
+        Decimals add up alike in any order, so a rerun gives the same vectors to the last bit.
+        """
+        cells = image.select(F.posexplode("gram").alias("cell", "part")).groupBy("cell")
+        sums = cells.agg(F.sum(F.col("part").cast("decimal(38,20)")).cast("double").alias("sum")).toArrow()
+        gram = np.bincount(sums["cell"].to_numpy(), sums["sum"].to_numpy(), self.width**2)
+        squares, axes = (part[..., ::-1] for part in np.linalg.eigh(gram.reshape(self.width, self.width)))
+        is_real = squares > squares[0] * _WEAKEST_DIRECTION**2
+        return axes * is_real * np.where(is_real, squares, 1) ** ((power - 1) / 2)
+
+    def vectors(self, image: DataFrame, mixing: np.ndarray, dimensions: int) -> DataFrame:
+        """``token_id, vector`` for every id, also of the blocks in which no word has a neighbour."""
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (row for batch in batches for row in batch.to_pylist()):
+                ids = np.arange(block["block"], self.n_ids, self.n_blocks)
+                vectors = np.zeros((len(ids), dimensions), np.float32)
+                if block["values"] is not None:
+                    vectors[:, : mixing.shape[1]] = self._matrix(block["values"])[: len(ids)] @ mixing
+                is_weak = np.linalg.norm(vectors, axis=1) < _WEAKEST_VECTOR
+                vectors[is_weak] = _WEAKEST_VECTOR * self._random(block["block"], dimensions)[: is_weak.sum()]
+                yield pa.record_batch({"token_id": ids, "vector": to_lists(vectors)})
+
+        numbers = image.sparkSession.range(self.n_blocks).toDF("block")
+        blocks = numbers.join(image.select("block", "values"), "block", "left")
+        return blocks.mapInArrow(unpack, "token_id long, vector array<float>")
+
+    def _thin_block(self, tile: dict) -> np.ndarray:
+        if "values" not in tile:
+            return self._random(tile["context_block"], self.width)
+        return self._matrix(tile["damping"]) * self._matrix(tile["values"])
+
+    def _matrix(self, packed: bytes) -> np.ndarray:
+        return np.frombuffer(packed, np.float32).reshape(self.side, -1)
+
+    def _random(self, block: int, n_columns: int) -> np.ndarray:
+        return np.random.default_rng([self.seed, block]).standard_normal((self.side, n_columns), np.float32)

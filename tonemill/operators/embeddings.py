@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,45 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonemill.functions.sequences import PADDING_ID
-from tonemill.operators.batches import chunks, to_lists, to_matrix
-from tonemill.operators.joins import collect_if_small, is_small, salted_join
-from tonemill.sources.tables import require_columns
-
-# The most numbers that a set of weights may hold, as each Python worker keeps a copy.
-MAX_MODEL_VALUES = 1 << 27
-_TOKENS_PER_CHUNK = 12_800
-
-# Takes padded ids and the embedding matrix; returns output columns with equally many rows per text.
-_Pooling = Callable[[np.ndarray, np.ndarray], list[pa.Array]]
-
-
-def require_model_size(n_values: int, what: str) -> None:
-    if n_values > MAX_MODEL_VALUES:
-        raise ValueError(
-            f"The {what} would hold {n_values:,} values, over the limit of {MAX_MODEL_VALUES:,}; "
-            "lower max_words or embedding_dim"
-        )
-
-
-def embedding_matrix(token_vectors: DataFrame, n_ids: int, dimensions: int) -> np.ndarray:
-    """Load ``token_id, vector`` rows for the ids below ``n_ids``; an id without a vector gets zeros."""
-    require_columns(token_vectors, ["token_id", "vector"], "table of token vectors")
-    require_model_size(n_ids * dimensions, "embedding matrix")
-    checked = F.when(F.array_size("vector") == dimensions, F.col("vector")).alias("vector")
-    wanted = token_vectors.where(F.col("token_id").between(0, n_ids - 1))
-    table = collect_if_small(wanted.select("token_id", checked), n_ids, 16 * MAX_MODEL_VALUES)
-    if table is None or len(table["token_id"].unique()) < table.num_rows:
-        raise ValueError("A token id has more than one vector")
-    if table["vector"].null_count:
-        raise ValueError(f"{table['vector'].null_count} token vectors do not have {dimensions} values")
-    matrix = np.zeros((n_ids, dimensions), np.float32)
-    matrix[table["token_id"].to_numpy()] = to_matrix(table["vector"]).reshape(-1, dimensions)
-    return matrix
-
-
-def vector_table(matrix: np.ndarray) -> pa.Table:
-    """The inverse of :func:`embedding_matrix`."""
-    return pa.table({"token_id": np.arange(len(matrix)), "vector": to_lists(matrix.astype(np.float32))})
+from tonemill.operators.batches import to_lists
+from tonemill.operators.joins import is_small, salted_join
+from tonemill.operators.token_vectors import TokenVectors
 
 
 def look_up_vectors(sequences: DataFrame, token_vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -65,28 +27,10 @@ def look_up_vectors(sequences: DataFrame, token_vectors: DataFrame, dimensions:
     return found.select(*keys, (F.col("pos") + 1).alias("pos"), "token_id", F.coalesce("vector", zeros).alias("vector"))
 
 
-def _pool_each(sequences: DataFrame, matrix: np.ndarray, pooling: _Pooling, added_columns: str) -> DataFrame:
-    """Replace ``sequence`` by pooled columns. Vectors are gathered inside the task and never shuffled."""
-    shared = sequences.sparkSession.sparkContext.broadcast(matrix)
-    schema = StructType([*sequences.drop("sequence").schema, *StructType.fromDDL(added_columns)])
-    names = schema.names
-
-    def pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = to_matrix(batch["sequence"])
-            size = max(1, _TOKENS_PER_CHUNK // max(1, ids.shape[1]))
-            for keys, some_ids in zip(chunks(batch.drop_columns("sequence"), size), chunks(ids, size)):
-                added = pooling(some_ids, shared.value)
-                source_rows = np.arange(len(some_ids)).repeat(len(added[0]) // len(some_ids))
-                yield pa.record_batch([*keys.take(source_rows).columns, *added], names=names)
-
-    return sequences.mapInArrow(pool_batches, schema)
-
-
-def global_pool(sequences: DataFrame, matrix: np.ndarray, with_padding: tuple[bool, ...] = (False,)) -> DataFrame:
+def global_pool(sequences: DataFrame, tokens: TokenVectors, with_padding: tuple[bool, ...] = (False,)) -> DataFrame:
     """Mean and maximum vector per text, once for each way of treating padding; null without positions."""
 
-    def pooling(ids: np.ndarray, vectors: np.ndarray) -> list[pa.Array]:
+    def pooling(_: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray) -> list[pa.Array]:
         is_word = ids != PADDING_ID
         n_words, n_padding = is_word.sum(axis=1), (~is_word).sum(axis=1, keepdims=True)
         # One of the text's own words stands in for its padding: that keeps the maximum, and is easy to subtract.
@@ -105,22 +49,22 @@ def global_pool(sequences: DataFrame, matrix: np.ndarray, with_padding: tuple[bo
         return [pa.array(with_padding * len(ids)), pa.array(n_positions), *pooled]
 
     columns = "with_padding boolean, n_positions int, mean_vector array<double>, max_vector array<double>"
-    return _pool_each(sequences, matrix, pooling, columns)
+    return tokens.gather(sequences, "sequence", pooling, StructType.fromDDL(columns))
 
 
-def window_pool(sequences: DataFrame, matrix: np.ndarray, width: int = 2) -> DataFrame:
+def window_pool(sequences: DataFrame, tokens: TokenVectors, width: int = 2) -> DataFrame:
     """The maximum vector of each complete, non-overlapping window of positions, padding included."""
 
-    def pooling(ids: np.ndarray, vectors: np.ndarray) -> list[pa.Array]:
+    def pooling(_: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray) -> list[pa.Array]:
         n_windows = ids.shape[1] // width
         windows = ids[:, : n_windows * width].reshape(-1, width)
         numbers = np.tile(np.arange(1, n_windows + 1, dtype=np.int32), len(ids))
         return [pa.array(numbers), to_lists(vectors[windows.T].max(axis=0))]
 
-    return _pool_each(sequences, matrix, pooling, "window_no int, max_vector array<float>")
+    return tokens.gather(sequences, "sequence", pooling, StructType.fromDDL("window_no int, max_vector array<float>"))
 
 
-def attention_pool(sequences: DataFrame, matrix: np.ndarray) -> DataFrame:
+def attention_pool(sequences: DataFrame, tokens: TokenVectors) -> DataFrame:
     """One ``vector`` per text: the mean over positions of unscaled self-attention, padding included.
 
     Positions that hold the same id attend alike, so the work is done once per distinct id.
@@ -134,7 +78,7 @@ def attention_pool(sequences: DataFrame, matrix: np.ndarray) -> DataFrame:
         received = (counts / (weights @ counts)) @ weights * counts
         return received @ present / len(row)
 
-    def pooling(ids: np.ndarray, vectors: np.ndarray) -> list[pa.Array]:
+    def pooling(_: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray) -> list[pa.Array]:
         return [to_lists(np.stack([attend(row, vectors) for row in ids]))]
 
-    return _pool_each(sequences, matrix, pooling, "vector array<double>")
+    return tokens.gather(sequences, "sequence", pooling, StructType.fromDDL("vector array<double>"))

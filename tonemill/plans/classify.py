@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonemill.config import CorpusColumns, Preparation, Training
 from tonemill.functions.scores import class_name
 from tonemill.models.naive_bayes import NAIVE_BAYES
-from tonemill.models.text_model import TextModel
+from tonemill.models.text_model import ModelChoice, TextModel, model_names
 from tonemill.operators.errors import first_errors
 from tonemill.plans.experiment import train_and_compare
 from tonemill.plans.predict import write_predictions
@@ -25,7 +25,7 @@ def classify_corpus(
     labels_path: str,
     path: str,
     columns: CorpusColumns,
-    model_type: str = NAIVE_BAYES,
+    model: ModelChoice = NAIVE_BAYES,
     preparation: Preparation = Preparation(),
     training: Training = Training(),
 ) -> DataFrame:
@@ -35,24 +35,25 @@ def classify_corpus(
     class names of ``columns``. Returns the id, ``split`` and ``true_class`` (both null without a label),
     ``probability``, ``predicted_class`` and ``confidence``.
     """
+    (model_type,) = model_names([model])
     texts = spark.read.parquet(files.require(spark, texts_path, "texts"))
     labels = spark.read.parquet(files.require(spark, labels_path, "labels"))
     require_columns(texts, [columns.id, columns.text], "table of texts")
     require_columns(labels, [columns.id, columns.label], "table of labels")
     corpus = texts.select(columns.id, columns.text).join(labels.select(columns.id, columns.label), columns.id)
     sources = {"data_path": texts_path, "labels_path": labels_path}
-    train_and_compare(corpus, path, [model_type], preparation, training, columns, sources=sources)
+    train_and_compare(corpus, path, [model], preparation, training, columns, sources=sources)
 
     scores = read_published(spark, f"{path}/models/{model_type}/scores", "held_out")
     errors = first_errors(scores, ["split"], columns.id, texts, columns, names=columns.class_names)
     publish_tables(spark, f"{path}/errors", {"first_errors": errors})
 
-    model = TextModel.load(spark, f"{path}/models/{model_type}/{FINAL}")
-    predictions = write_predictions(model, texts, f"{path}/predictions", columns.id, columns.text)
+    saved = TextModel.load(spark, f"{path}/models/{model_type}/{FINAL}")
+    predictions = write_predictions(saved, texts, f"{path}/predictions", columns.id, columns.text)
     return predictions.join(Dataset.load(spark, f"{path}/dataset").rows, columns.id, "left").select(
         columns.id,
         "split",
-        class_name(F.col("label"), model.class_names).alias("true_class"),
+        class_name(F.col("label"), saved.class_names).alias("true_class"),
         "probability",
         F.col("sentiment").alias("predicted_class"),
         "confidence",

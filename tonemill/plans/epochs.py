@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, replace
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonemill.config import Training
-from tonemill.models.feature_models import FeatureModel
+from tonemill.models.feature_models import FeatureModel, SuppliedModel
 from tonemill.models.records import Epoch, has_stalled, highest_accuracy, lowest_loss, next_rate
-from tonemill.models.supplied import SuppliedModel
-from tonemill.models.text_model import TextModel
+from tonemill.models.shapes import BUILT_IN_SHAPES
+from tonemill.models.text_model import ModelChoice, TextModel, design_of
+from tonemill.operators.history import CURVES
 from tonemill.plans.prepare import Dataset
+from tonemill.session import input_bytes, materialize
 from tonemill.sources import files
 from tonemill.sources.versions import Versions
 
@@ -24,12 +31,18 @@ Callback = Callable[[Epoch], bool | None]
 _log = logging.getLogger(__name__)
 
 _PROGRESS = "progress.json"
+_ROWS_PER_FILE, _FEWEST_FILES = 50_000, 8
+# A task with fewer features than this spends most of each step on being scheduled and on sending its gradient.
+_FEWEST_TASK_BYTES = 4 << 20
+# Tells MLlib that there are two classes, even if the train rows hold only one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class EpochTrainer:
     """The training run of one classifier, named or supplied, in the folder ``path``.
 
-    After every epoch the state of the fit and the history are saved under ``epochs``. All built-in
+    Features are computed once and stored; an epoch is an MLlib fit on them that starts from the last
+    weights. After every epoch the weights and the history are saved under ``epochs``. All built-in
     decisions follow from the history, so a new trainer on the same folder, dataset and settings carries
     on exactly where the last complete save left off; only the epoch limit may differ. The model with
     the best validation accuracy so far is kept under ``checkpoint``. Without a ``path`` nothing is saved.
@@ -38,24 +51,23 @@ class EpochTrainer:
     def __init__(
         self,
         dataset: Dataset,
-        model: str | SuppliedModel,
+        model: ModelChoice,
         path: str | None,
         training: Training = Training(),
         callbacks: Sequence[Callback] = (),
     ):
-        if isinstance(model, str):
-            model = FeatureModel.untrained(model, dataset.preparation.max_words, training, dataset.vectors)
         self._dataset, self._path, self._training, self._callbacks = dataset, path, training, callbacks
-        self._spark, self._model, self._best = dataset.rows.sparkSession, model, None
+        self._spark, self._model, self._best = dataset.rows.sparkSession, self._untrained(model), None
         self._saves = Versions(self._spark, f"{path}/epochs") if path else None
-        self._run = asdict(training) | {"epochs": None, "dataset_id": dataset.dataset_id, "model": model.model_type}
+        asked_for = {"dataset_id": dataset.dataset_id, "model": self._model.model_type, "design": design_of(model)}
+        self._run = asdict(training) | {"epochs": None} | asked_for
 
         latest = self._saves and self._saves.latest()
         progress = files.read_json(self._spark, f"{latest}/{_PROGRESS}") if latest else {}
         if progress.get("run") == self._run and len(progress["history"]) <= training.epochs:
-            self._model = model.with_progress(self._spark, latest)
+            self._model = self._model.with_progress(self._spark, latest)
         else:
-            progress = {}
+            self._model, progress = self._model.adapted_to(dataset.split("train")), {}
         self.history = [Epoch(**epoch) for epoch in progress.get("history", [])]
         self.started_at: float = progress.get("started_at", time.time())
         self.seconds: float = progress.get("seconds", 0.0)
@@ -63,14 +75,10 @@ class EpochTrainer:
 
     def epochs(self) -> Iterator[Epoch]:
         """Run the remaining epochs, yielding each once it is saved."""
-        rows, training = self._dataset.split("train", "val"), self._training
         attempt = self.history[-1].attempt + 1 if self.history else 1
         while not self._is_over():
-            began, number, rate = time.monotonic(), len(self.history) + 1, training.learning_rate
-            if training.rules:
-                rate = next_rate(self.history, rate, training.rules)
-            self._model, epoch = self._model.run_epoch(rows, replace(training, learning_rate=rate), number)
-            epoch = replace(epoch, attempt=attempt)
+            began = time.monotonic()
+            epoch = Epoch(len(self.history) + 1, **self._run_epoch(), attempt=attempt)
             wishes = [callback(epoch) for callback in self._callbacks]
             self.history.append(replace(epoch, stop_requested=any(wishes)))
             self.seconds += time.monotonic() - began
@@ -92,6 +100,40 @@ class EpochTrainer:
             return self._best
         return self._model.with_progress(self._spark, f"{self._saves.path}/{self._saved_as[best.epoch - 1]}")
 
+    def _untrained(self, model: ModelChoice) -> FeatureModel | SuppliedModel:
+        n_ids, vectors = self._dataset.preparation.max_words, self._dataset.vectors
+        if isinstance(model, SuppliedModel):
+            return model.with_vectors(vectors)
+        return FeatureModel.untrained(BUILT_IN_SHAPES.get(model, model), n_ids, self._training, vectors)
+
+    @cached_property
+    def _examples(self) -> DataFrame:
+        """``split, label, features`` of the train and val rows, stored where a lost executor cannot take them along.
+
+        A regression takes them where they lie. But MLlib's perceptron averages over stacks of neighbouring
+        rows, and a supplied model may sample them. For those the rows are laid out by id, so that the fit
+        does not depend on how they came to be stored.
+        """
+        dataset, model, by_id = self._dataset, self._model, self._dataset.id_column
+        rows = dataset.split("train", "val").select(by_id, "split", "label", *model.space.inputs)
+        examples = model.add_features(rows)
+        if isinstance(model, SuppliedModel) or model.hidden_units:
+            n_files = max(_FEWEST_FILES, dataset.sizes["train"] // _ROWS_PER_FILE)
+            examples = examples.repartition(n_files, by_id).sortWithinPartitions("split", by_id)
+        return materialize(examples.drop(by_id), partition_by=["split"])
+
+    def _run_epoch(self) -> dict:
+        """Fit once more, and return the figures. A model that has not moved keeps those it had, to the last digit."""
+        training, before, examples = self._training, self._model, self._examples
+        if training.rules:
+            training = replace(training, learning_rate=next_rate(self.history, training.learning_rate, training.rules))
+        train = examples.where(F.col("split") == "train").drop("split").withMetadata("label", _TWO_CLASSES)
+        train = train.coalesce(math.ceil(input_bytes(examples) / _FEWEST_TASK_BYTES))
+        self._model, notes = before.fit_epoch(train, self._dataset.sizes["train"], training)
+        if self._model is before and self.history:
+            return notes | {name: getattr(self.history[-1], name) for name in CURVES}
+        return notes | self._model.measure(examples)
+
     def _is_over(self) -> bool:
         history, rules = self.history, self._training.rules
         was_stopped = bool(history) and history[-1].stop_requested

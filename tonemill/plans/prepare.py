@@ -49,12 +49,16 @@ class Dataset:
         """``split_summary`` or ``vocabulary_sizes``."""
         return self.rows.sparkSession.read.parquet(f"{self.folder}/{name}")
 
+    def tokenized(self) -> DataFrame:
+        """The id, ``label`` and ``split`` of every row, with its whole cleaned text as ``tokens``."""
+        schema = StructType([self.rows.schema[name] for name in (self.id_column, "label", "split")])
+        return self.rows.sparkSession.read.schema(schema.add("tokens", "string")).parquet(f"{self.folder}/tokens")
+
     def with_vectors(self, training: Training) -> Dataset:
-        """This dataset with word vectors: those supplied or, without any, vectors learned from whole train texts."""
+        """This dataset with word vectors: those supplied or, without any, vectors learned from the train rows."""
         if self.vectors:
             return self
-        texts = self.rows.sparkSession.read.schema("tokens string, split string").parquet(f"{self.folder}/tokens")
-        train = texts.where(F.col("split") == "train")
+        train = self.tokenized().where(F.col("split") == "train")
         vectors = WordVectors.from_tokens(train, self.vocabulary, training.embedding_dim, training.seed)
         return replace(self, rows=self.rows.withColumn("vector_sequence", F.col("sequence")), vectors=vectors)
 
@@ -84,7 +88,8 @@ def split_summary(rows: DataFrame, max_len: int) -> DataFrame:
     )
 
 
-def _labelled(corpus: DataFrame, columns: CorpusColumns) -> DataFrame:
+def labelled(corpus: DataFrame, columns: CorpusColumns) -> DataFrame:
+    """The corpus as its id, a ``label`` of 0 or 1, and ``text``."""
     require_columns(corpus, [columns.id, columns.text, columns.label], "corpus")
     label = encode_label(F.col(columns.label), columns.positive)
     return corpus.select(columns.id, label.alias("label"), F.col(columns.text).alias("text"))
@@ -92,7 +97,7 @@ def _labelled(corpus: DataFrame, columns: CorpusColumns) -> DataFrame:
 
 def report_class_sizes(corpus: DataFrame, path: str, columns: CorpusColumns = CorpusColumns()) -> DataFrame:
     """Replace the table ``class_sizes`` at ``path``, with ``label, n_rows, name`` for both classes, and return it."""
-    counts = _labelled(corpus, columns).agg(F.array(*(F.count_if(F.col("label") == c) for c in (0, 1))).alias("counts"))
+    counts = labelled(corpus, columns).agg(F.array(*(F.count_if(F.col("label") == c) for c in (0, 1))).alias("counts"))
     sizes = counts.select(F.posexplode("counts").alias("label", "n_rows"))
     named = sizes.withColumn("name", class_name(F.col("label"), columns.class_names))
     publish_tables(corpus.sparkSession, path, {"class_sizes": named})
@@ -103,7 +108,7 @@ def label_and_split(
     corpus: DataFrame, preparation: Preparation = Preparation(), columns: CorpusColumns = CorpusColumns()
 ) -> DataFrame:
     """The corpus as its id, ``label``, ``text`` and ``split``."""
-    return stratified_split(_labelled(corpus, columns), columns.id, preparation)
+    return stratified_split(labelled(corpus, columns), columns.id, preparation)
 
 
 def prepare_dataset(
@@ -166,8 +171,8 @@ def _checksum(table: DataFrame, row_hash: Column) -> tuple:
 def _dataset_id(checksum: tuple, preparation: Preparation, columns: CorpusColumns, vectors: WordVectors | None) -> str:
     inputs = [checksum, preparation, columns]
     if vectors:
-        inputs.append(_checksum(vectors.vocabulary.entries, F.xxhash64("word", "token_id")))
-        inputs.append(hashlib.sha256(vectors.matrix.tobytes()).hexdigest())
+        inputs.append(vectors.vocabulary.checksum)
+        inputs.append(_checksum(vectors.tokens.table, F.xxhash64("token_id", "vector")))
     return hashlib.sha256(repr(inputs).encode()).hexdigest()
 
 
@@ -181,7 +186,7 @@ def prepare_or_reuse(
     """Keep the dataset at ``path`` if it was made from the same rows and options; otherwise prepare it anew."""
     spark = corpus.sparkSession
     if latest := Versions(spark, path).latest():
-        wanted = _dataset_id(_checksum(_labelled(corpus, columns), _row_hash(columns)), preparation, columns, vectors)
+        wanted = _dataset_id(_checksum(labelled(corpus, columns), _row_hash(columns)), preparation, columns, vectors)
         if files.read_json(spark, f"{latest}/{_MANIFEST}")["dataset_id"] == wanted:
             return Dataset.load(spark, path)
     return prepare_dataset(corpus, path, preparation, columns, vectors)

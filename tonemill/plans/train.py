@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tonemill.config import CorpusColumns, Preparation, Training
 from tonemill.functions.scores import encode_label
-from tonemill.models.feature_models import FeatureModel
+from tonemill.models.feature_models import FeatureModel, SuppliedModel
 from tonemill.models.naive_bayes import NAIVE_BAYES, NaiveBayes
 from tonemill.models.records import History, RunRecord, highest_accuracy, lowest_loss
-from tonemill.models.supplied import SuppliedModel
-from tonemill.models.text_model import TextModel, model_names
+from tonemill.models.text_model import ModelChoice, TextModel, design_of, model_names
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.operators.word_counts import count_words
 from tonemill.plans.epochs import Callback, EpochTrainer
@@ -56,33 +55,34 @@ def baseline_scores(
 
 
 def fit_classifier(
-    dataset: Dataset, model_type: str, training: Training = Training()
-) -> tuple[NaiveBayes | FeatureModel, History]:
+    dataset: Dataset, model: ModelChoice, training: Training = Training()
+) -> tuple[NaiveBayes | FeatureModel | SuppliedModel, History]:
     """Fit a model on the train rows as :func:`train_model` does, without saving anything."""
-    if model_type == NAIVE_BAYES:
+    if model == NAIVE_BAYES:
         return NaiveBayes.fit(dataset.split("train"), dataset.vocabulary), ()
     _require_train_rows(dataset)
-    trainer = EpochTrainer(dataset, model_type, None, training)
+    trainer = EpochTrainer(dataset, model, None, training)
     return trainer.finish(), trainer.history
 
 
 def train_model(
     dataset: Dataset,
-    model: str | SuppliedModel,
+    model: ModelChoice,
     path: str,
     training: Training = Training(),
     callbacks: Sequence[Callback] = (),
 ) -> TextModel:
     """Train a built-in or supplied model and save it, with run record and history, as ``final`` in the folder ``path``.
 
-    If a model of that name was already finished there, with the same dataset and settings, it is loaded instead.
+    If a model of that name was already finished there, with the same dataset, shape and settings, it is loaded.
     """
     (model_type,) = model_names([model])
     _require_train_rows(dataset)
-    spark, run = dataset.rows.sparkSession, (model_type, dataset.dataset_id, asdict(training))
+    spark, run = dataset.rows.sparkSession, {"model_type": model_type, "dataset_id": dataset.dataset_id}
+    run |= {"training": asdict(training), "design": design_of(model)}
     if Versions(spark, f"{path}/{FINAL}").latest():
         saved = TextModel.load(spark, f"{path}/{FINAL}")
-        if saved.record and (saved.record.model_type, saved.record.dataset_id, saved.record.training) == run:
+        if saved.record and all(getattr(saved.record, name) == value for name, value in run.items()):
             return saved
 
     if model == NAIVE_BAYES:
@@ -96,9 +96,7 @@ def train_model(
 
     best_loss, best_accuracy = lowest_loss(history), highest_accuracy(history)
     record = RunRecord(
-        model_type=model_type,
-        dataset_id=dataset.dataset_id,
-        training=asdict(training),
+        **run,
         train_samples=dataset.sizes["train"],
         val_samples=dataset.sizes["val"],
         start_time=datetime.fromtimestamp(started_at, timezone.utc).isoformat(),

@@ -1,11 +1,11 @@
 """Incoming texts as token vectors and pooled vectors, and learning such vectors from the corpus."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.config import Preparation, Training
 from tonemill.models.word_vectors import WordVectors, read_word_vectors
 from tonemill.operators import embeddings
+from tonemill.operators.token_vectors import TokenVectors
 from tonemill.queries import sql
 from tonemill.queries.preparation import encode_new_texts
 from tonemill.session import new_folder
@@ -22,9 +22,8 @@ def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_new_texts(spark, data_dir).select("text_id", "sequence")
 
 
-def _saved_matrix(spark: SparkSession, data_dir: str) -> np.ndarray:
-    vectors = read_table(spark, data_dir, "token_vectors")
-    return embeddings.embedding_matrix(vectors, Preparation.max_words, Training.embedding_dim)
+def _saved_vectors(spark: SparkSession, data_dir: str) -> TokenVectors:
+    return TokenVectors.of(read_table(spark, data_dir, "token_vectors"), Preparation.max_words, Training.embedding_dim)
 
 
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ EMBEDDING_LOOKUP_SQL = f"WITH {_POSITIONS} SELECT * FROM positions WHERE token_i
 
 def pool_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's mean and maximum vector, with and without its padding."""
-    return embeddings.global_pool(_sequences(spark, data_dir), _saved_matrix(spark, data_dir), (True, False))
+    return embeddings.global_pool(_sequences(spark, data_dir), _saved_vectors(spark, data_dir), (True, False))
 
 
 POOL_EMBEDDINGS_SQL = f"""
@@ -55,7 +54,7 @@ FROM pooled GROUP BY ALL"""
 
 def window_pool_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's vectors halved in number, by the maximum over pairs of neighbouring positions."""
-    return embeddings.window_pool(_sequences(spark, data_dir), _saved_matrix(spark, data_dir))
+    return embeddings.window_pool(_sequences(spark, data_dir), _saved_vectors(spark, data_dir))
 
 
 WINDOW_POOL_EMBEDDINGS_SQL = f"""
@@ -68,7 +67,7 @@ WHERE even.pos & 1 = 0"""
 
 def attention_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per text, by self-attention over its token vectors."""
-    return embeddings.attention_pool(_sequences(spark, data_dir), _saved_matrix(spark, data_dir))
+    return embeddings.attention_pool(_sequences(spark, data_dir), _saved_vectors(spark, data_dir))
 
 
 def learn_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

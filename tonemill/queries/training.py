@@ -1,17 +1,18 @@
 """Training classifiers on the reviews: single models, whole experiments and comparisons."""
 
+from functools import reduce
 from itertools import islice
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.config import DEFAULT_SEED, Training
+from tonemill.config import DEFAULT_SEED, Preparation, Training
 from tonemill.functions.scores import cross_entropy, prediction
-from tonemill.models.feature_models import LOGISTIC
+from tonemill.models.feature_models import SuppliedModel
 from tonemill.models.features import FeatureSpace
 from tonemill.models.records import Epoch, highest_accuracy, history_table, lowest_loss
-from tonemill.models.supplied import SuppliedModel
+from tonemill.models.shapes import LOGISTIC, ModelShape
 from tonemill.models.text_model import TextModel
 from tonemill.models.word_vectors import WordVectors
 from tonemill.operators.classification import CELLS, RATIOS
@@ -181,3 +182,43 @@ def sweep_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try three vocabulary caps with two length limits; choose on validation data and report on test data."""
     corpus, path = read_table(spark, data_dir, "reviews"), new_folder(spark, "dataset")
     return sweep_limits(corpus, path, word_caps=(1_000, 5_000, 10_000), length_limits=(100, 200))
+
+
+def train_model_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train two phrase models and two perceptrons of chosen shapes, and score every review from their saved copies."""
+    corpus, path = read_table(spark, data_dir, "reviews"), new_folder(spark, "experiment")
+    shapes = [
+        ModelShape.of("ngram", "phrases_3", phrase_widths=[3]),
+        ModelShape.of("ngram", "phrases_345", phrase_widths=[3, 4, 5]),
+        ModelShape.of("sequence", "hidden_32", hidden_units=32, stretches=2),
+        ModelShape.of("sequence", "hidden_128", hidden_units=128, stretches=4),
+    ]
+    options = {"vectors": _saved_vectors(spark, data_dir), "sources": _sources(data_dir)}
+    experiment.train_and_compare(corpus, path, shapes, choose_on="val", **options)
+
+    def scores_of(name: str) -> DataFrame:
+        model, scored = experiment.score_from_saved(spark, path, name)
+        shape = model.classifier.shape
+        return scored.select(
+            F.lit(name).alias("model"),
+            "review_id",
+            "label",
+            "split",
+            F.lit(shape.phrase_widths and list(shape.phrase_widths)).cast("array<int>").alias("phrase_widths"),
+            F.lit(shape.hidden_units).cast("int").alias("hidden_units"),
+            F.lit(shape.stretches).cast("int").alias("stretches"),
+            "probability",
+        )
+
+    return reduce(DataFrame.union, (scores_of(shape.model_type) for shape in shapes))
+
+
+def train_with_own_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn small word vectors from the train texts, fit a perceptron on them, and score from the saved copy."""
+    corpus, path = read_table(spark, data_dir, "reviews"), new_folder(spark, "experiment")
+    shape = ModelShape.of("sequence", hidden_units=32)
+    settings = Preparation(max_words=1_000, max_len=100), Training(embedding_dim=32)
+    experiment.train_and_compare(corpus, path, [shape], *settings, sources=_sources(data_dir))
+    model, scored = experiment.score_from_saved(spark, path, shape.model_type)
+    dimensions = F.lit(model.classifier.vectors.tokens.dimensions).alias("embedding_dim")
+    return _score_table(scored).select("review_id", "label", "split", dimensions, "probability", "prediction")

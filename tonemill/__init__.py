@@ -5,18 +5,22 @@ import sys
 from pyspark import cloudpickle
 
 from tonemill.config import Cleaning, CorpusColumns, Preparation, StoppingRules, Training
+from tonemill.models.feature_models import SuppliedModel
 from tonemill.models.features import FeatureSpace
 from tonemill.models.network import ForeignModel
-from tonemill.models.supplied import SuppliedModel
+from tonemill.models.network_export import NetworkExport
+from tonemill.models.shapes import ModelShape
 from tonemill.models.text_model import MODEL_TYPES, TextModel
 from tonemill.models.word_vectors import WordVectors
+from tonemill.operators.token_vectors import TokenVectors
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.plans.classify import classify_corpus
+from tonemill.plans.cross_validation import cross_validate
 from tonemill.plans.evaluate import evaluate_scores
 from tonemill.plans.experiment import train_and_compare, train_and_evaluate, train_models
 from tonemill.plans.explore import explore_corpus
-from tonemill.plans.ingest import ingest_uploads, load_corpus
-from tonemill.plans.predict import load_external_network, predict, write_predictions
+from tonemill.plans.ingest import ingest_files, ingest_uploads, load_corpus
+from tonemill.plans.predict import load_external_network, load_network, predict, score_with_networks, write_predictions
 from tonemill.plans.prepare import Dataset, prepare_dataset
 from tonemill.plans.promotion import load_current, promote_best
 from tonemill.plans.train import fit_baseline, train_model
@@ -31,25 +35,32 @@ __all__ = [
     "FeatureSpace",
     "ForeignModel",
     "KeyedTables",
+    "ModelShape",
+    "NetworkExport",
     "Preparation",
     "StoppingRules",
     "SuppliedModel",
     "TextModel",
+    "TokenVectors",
     "Training",
     "Vocabulary",
     "WordVectors",
     "classify_corpus",
+    "cross_validate",
     "evaluate_scores",
     "explore_corpus",
     "fit_baseline",
+    "ingest_files",
     "ingest_uploads",
     "load_corpus",
     "load_current",
     "load_external_network",
+    "load_network",
     "predict",
     "prepare_dataset",
     "promote_best",
     "read_published",
+    "score_with_networks",
     "train_and_compare",
     "train_and_evaluate",
     "train_model",

@@ -11,15 +11,16 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.config import DEFAULT_SEED, DEFAULT_THRESHOLD, Cleaning, CorpusColumns, Preparation, Training
-from tonemill.models.feature_models import LOGISTIC
-from tonemill.models.text_model import MODEL_TYPES, TextModel
+from tonemill.models.shapes import BUILT_IN_SHAPES, LOGISTIC, SHAPE_OPTIONS, ModelShape
+from tonemill.models.text_model import MODEL_TYPES, ModelChoice, TextModel
 from tonemill.models.word_vectors import WordVectors
 from tonemill.plans.classify import classify_corpus
+from tonemill.plans.cross_validation import N_FOLDS, cross_validate
 from tonemill.plans.evaluate import evaluate_scores
 from tonemill.plans.experiment import DEFAULT_COMPARISON, train_and_compare, train_and_evaluate
 from tonemill.plans.explore import explore_corpus
-from tonemill.plans.ingest import ingest_uploads, load_corpus
-from tonemill.plans.predict import load_external_network, write_predictions
+from tonemill.plans.ingest import ingest_files, load_corpus
+from tonemill.plans.predict import load_external_network, score_with_networks, write_predictions
 from tonemill.plans.prepare import prepare_dataset
 from tonemill.plans.promotion import load_current, promote_best
 from tonemill.plans.sweep import sweep_limits
@@ -29,7 +30,6 @@ from tonemill.session import build_session
 from tonemill.sources import files
 from tonemill.sources.corpus_csv import export_csv
 from tonemill.sources.tables import stream_table
-from tonemill.sources.uploads import read_upload_files
 from tonemill.sources.versions import publish_tables, read_published
 from tonemill.streaming.corpus import LiveCorpus
 from tonemill.streaming.monitors import RunningMetrics, TrainingMonitor
@@ -78,17 +78,32 @@ def _experiment_options(spark: SparkSession, args: Namespace) -> dict:
     return options
 
 
-def _write_predictions(spark: SparkSession, model: TextModel, args: Namespace) -> DataFrame:
+def _shaped(model_types: Sequence[str], args: Namespace) -> list[ModelChoice]:
+    """The models, each with those of the given shape options that apply to it."""
+    chosen = {part: getattr(args, part) for part in SHAPE_OPTIONS if getattr(args, part) is not None}
+    models, unused = [], set(chosen)
+    for name in model_types:
+        own = {part: value for part, value in chosen.items() if getattr(BUILT_IN_SHAPES.get(name), part, None)}
+        models.append(ModelShape.of(name, **own) if own else name)
+        unused -= set(own)
+    if unused:
+        raise ValueError(f"None of the models {list(model_types)} has {' or '.join(sorted(unused))}")
+    return models
+
+
+def _texts(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.text:
-        texts = spark.createDataFrame(list(enumerate(args.text, 1)), [args.id_column, args.text_column])
-    else:
-        texts = _table(spark, args.texts, "texts")
-    return write_predictions(model, texts, args.out, args.id_column, args.text_column, args.threshold)
+        return spark.createDataFrame(list(enumerate(args.text, 1)), [args.id_column, args.text_column])
+    return _table(spark, args.texts, "texts")
+
+
+def _write_predictions(spark: SparkSession, model: TextModel, args: Namespace) -> DataFrame:
+    return write_predictions(model, _texts(spark, args), args.out, args.id_column, args.text_column, args.threshold)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate uploaded CSV files into a corpus table and a quarantine."""
-    return ingest_uploads(read_upload_files(spark, args.data), args.out, _columns(args)).read("files")
+    return ingest_files(spark, args.data, args.out, _columns(args)).read("files")
 
 
 def explore(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,13 +118,14 @@ def prepare(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Explore and prepare a corpus, then train, evaluate and save one model."""
-    return train_and_evaluate(_corpus(spark, args), args.out, args.model, **_experiment_options(spark, args))
+    (model,) = _shaped([args.model], args)
+    return train_and_evaluate(_corpus(spark, args), args.out, model, **_experiment_options(spark, args))
 
 
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train several models on one prepared dataset and name the best."""
-    options = _experiment_options(spark, args)
-    return train_and_compare(_corpus(spark, args), args.out, args.models, choose_on=args.choose_on, **options)
+    models, options = _shaped(args.models, args), _experiment_options(spark, args)
+    return train_and_compare(_corpus(spark, args), args.out, models, choose_on=args.choose_on, **options)
 
 
 def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -117,9 +133,14 @@ def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
     return sweep_limits(_corpus(spark, args), args.out, args.word_caps, args.length_limits, columns=_columns(args))
 
 
+def validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cross-validate the baseline, and show how much its metrics vary from fold to fold."""
+    return cross_validate(_corpus(spark, args), args.out, args.folds, _preparation(args), _columns(args))
+
+
 def classify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train on the labelled part of a table of texts and give a class to all of it."""
-    settings = (_columns(args), args.model, _preparation(args), _settings(Training, args))
+    settings = (_columns(args), *_shaped([args.model], args), _preparation(args), _settings(Training, args))
     return classify_corpus(spark, args.data, args.labels, args.out, *settings)
 
 
@@ -136,7 +157,10 @@ def predict(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score raw texts with a bidirectional LSTM trained elsewhere."""
+    """Score raw texts with networks trained elsewhere: any ONNX files, or a bidirectional LSTM held in tables."""
+    if args.network:
+        settings = (_preparation(args), args.id_column, args.text_column, args.threshold)
+        return score_with_networks(spark, args.network, args.vocabulary, _texts(spark, args), args.out, *settings)
     paths = (args.weights, args.vectors, args.vocabulary)
     model = load_external_network(spark, *paths, _preparation(args), args.embedding_dim)
     return _write_predictions(spark, model, args)
@@ -211,10 +235,13 @@ def _add_training(parser: ArgumentParser) -> None:
     parser.add_argument("--epochs", "-e", type=int, default=Training.epochs, help="most epochs")
     parser.add_argument("--steps-per-epoch", type=int, default=Training.steps_per_epoch, help="most passes per epoch")
     parser.add_argument("--tolerance", type=float, default=Training.tolerance, help="gain that counts as converged")
-    parser.add_argument("--batch-size", "-b", type=int, default=Training.batch_size, help="rows a task takes at once")
-    parser.add_argument("--learning-rate", type=float, default=Training.learning_rate, help="first factor on each step")
+    parser.add_argument("--batch-size", "-b", type=int, default=Training.batch_size, help="rows a perceptron stacks")
+    parser.add_argument("--learning-rate", type=float, default=Training.learning_rate, help="share of a move taken")
     parser.add_argument("--penalty", type=float, default=Training.penalty, help="L2 penalty on the summed loss")
     parser.add_argument("--hash-bits", type=int, default=Training.hash_bits, help="log2 of the phrase features")
+    parser.add_argument("--phrase-widths", nargs="+", type=int, help="lengths of the runs of words that a model sees")
+    parser.add_argument("--hidden-units", type=int, help="size of a perceptron's hidden layer")
+    parser.add_argument("--stretches", type=int, help="parts of a text over which word vectors are pooled")
 
 
 def _add_texts(parser: ArgumentParser) -> None:
@@ -258,6 +285,10 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--word-caps", nargs="+", type=int, required=True, help="values of max_words to try")
     sub.add_argument("--length-limits", nargs="+", type=int, required=True, help="values of max_len to try")
 
+    sub = command(validate, _add_corpus, _add_encoding)
+    sub.add_argument("--folds", type=int, default=N_FOLDS, help="number of folds")
+    sub.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the folds")
+
     sub = command(classify, *preparing, _add_training)
     sub.add_argument("--labels", required=True, help="Parquet table of the id and label columns, for part of --data")
     sub.add_argument("--model", "-m", choices=MODEL_TYPES, default=LOGISTIC, help="model type")
@@ -270,8 +301,10 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--model", help="a saved model, such as OUT/models/TYPE/final")
     source.add_argument("--current", help="the output folder of promote")
 
-    sub = command(score, _add_texts, _add_threshold, _add_vectors, _add_encoding)
-    sub.add_argument("--weights", required=True, help="Parquet table of tensor, shape and weights")
+    source = command(score, _add_texts, _add_threshold, _add_vectors, _add_encoding)
+    source = source.add_mutually_exclusive_group(required=True)
+    source.add_argument("--network", nargs="+", help="ONNX files, each from padded ids to probabilities")
+    source.add_argument("--weights", help="Parquet table of tensor, shape and weights; needs --vectors")
 
     sub = command(evaluate, _add_threshold)
     sub.add_argument("--scores", required=True, help="Parquet table of scores")

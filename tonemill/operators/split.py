@@ -1,13 +1,15 @@
-"""Train, validation and test splits of exact sizes that keep the class shares."""
+"""Train, validation and test splits, and folds, of exact sizes that keep the class shares."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.config import Preparation
@@ -22,12 +24,16 @@ class _Cut(NamedTuple):
     """The ``rank``-th lowest draw of a class, among the ``size`` draws that begin with ``prefix``."""
 
     label: int
-    split: str
+    part: str | int
     rank: int
     prefix: int = 0
     size: int = 0
 
 
+# Takes the size of each class; returns the cuts, those of each class in ascending order.
+_WantedCuts = Callable[[dict[int, int]], list[_Cut]]
+
+
 def held_out_counts(class_sizes: dict[int, int], share: Fraction) -> dict[int, int]:
     """Hold out ``share`` of all rows, rounded up, and share the kept ones out by largest remainder."""
     n_rows = sum(class_sizes.values())
@@ -49,19 +55,36 @@ def stratified_split(rows: DataFrame, id_column: str, preparation: Preparation =
     passes over the id and label columns. The split itself is then a comparison with constants, so
     the texts are never shuffled, and a recomputed partition lands exactly where it did before.
     """
-    draw = F.xxhash64(F.lit(preparation.seed).cast("long"), id_column)
-    cuts = _find_cuts(rows.select("label", draw.alias("draw")), preparation.test_size, preparation.val_size)
-    split = F.lit("train")
-    for cut in reversed(cuts):
-        split = F.when((F.col("label") == cut.label) & (draw <= cut.prefix), cut.split).otherwise(split)
-    return rows.withColumn("split", split)
+    wanted = partial(_wanted_cuts, test_size=preparation.test_size, val_size=preparation.val_size)
+    return rows.withColumn("split", _part(rows, id_column, preparation.seed, wanted, "train"))
+
+
+def stratified_folds(rows: DataFrame, id_column: str, n_folds: int, seed: int) -> DataFrame:
+    """Add a ``fold`` from 1, drawn as a split is. Within each class the sizes of the folds differ by at most one."""
+    if n_folds < 2:
+        raise ValueError(f"There must be at least 2 folds, got {n_folds}")
+
+    def even_cuts(class_sizes: dict[int, int]) -> list[_Cut]:
+        folds = range(1, n_folds)
+        cuts = (_Cut(label, fold, size * fold // n_folds) for fold in folds for label, size in class_sizes.items())
+        return [cut for cut in cuts if cut.rank]
+
+    return rows.withColumn("fold", _part(rows, id_column, seed, even_cuts, n_folds))
+
+
+def _part(rows: DataFrame, id_column: str, seed: int, wanted: _WantedCuts, last: str | int) -> Column:
+    """The part of the first cut of its class that a row's draw does not exceed, or else ``last``."""
+    draw, part = F.xxhash64(F.lit(seed).cast("long"), id_column), F.lit(last)
+    for cut in reversed(_find_cuts(rows.select("label", draw.alias("draw")), wanted)):
+        part = F.when((F.col("label") == cut.label) & (draw <= cut.prefix), cut.part).otherwise(part)
+    return part
 
 
-def _find_cuts(draws: DataFrame, test_size: float, val_size: float) -> list[_Cut]:
+def _find_cuts(draws: DataFrame, wanted: _WantedCuts) -> list[_Cut]:
     shift = 64 - _BITS_PER_PASS
     histogram = _histogram(draws, shift)
     class_sizes = {int(label): int(n) for label, n in histogram.groupby("label")["n"].sum().items()}
-    cuts = [_narrow(cut, histogram) for cut in _wanted_cuts(class_sizes, test_size, val_size)]
+    cuts = [_narrow(cut, histogram) for cut in wanted(class_sizes)]
     while cuts and shift > 0:
         near_cuts = draws.where(F.shiftright("draw", shift).isin([cut.prefix for cut in cuts]))
         few_left = max(cut.size for cut in cuts) <= 1 << _BITS_PER_PASS

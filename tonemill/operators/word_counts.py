@@ -15,18 +15,23 @@ from tonemill.operators.ordering import number_rows
 _POSITIONS_PER_TEXT = 1 << 31
 
 
-def count_words(tokenized: DataFrame, id_column: str) -> DataFrame:
-    """``word, occurrences, first_seen`` from rows with an integer id and ``tokens``.
+def count_words(
+    tokenized: DataFrame, id_column: str, by: Sequence[str] = (), head_length: int | None = None
+) -> DataFrame:
+    """``word, occurrences, first_seen`` from rows with an integer id and ``tokens``, per group of the columns ``by``.
+
+    With a ``head_length``, ``in_head`` counts the occurrences among that many first words of a text.
 
     ``first_seen`` packs id and position into one decimal. The minimum of a struct would mean the
     same, but makes Spark sort every token where this lets it use a hash table.
     """
     text_start = (F.col(id_column).cast("decimal(19,0)") * _POSITIONS_PER_TEXT).alias("text_start")
+    in_head = [F.count_if(F.col("pos") < head_length).alias("in_head")] if head_length else []
     return (
-        tokenized.select(text_start, "tokens")
-        .select("text_start", F.posexplode(split_tokens(F.col("tokens"))).alias("pos", "word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("occurrences"), F.min(F.col("text_start") + F.col("pos")).alias("first_seen"))
+        tokenized.select(*by, text_start, "tokens")
+        .select(*by, "text_start", F.posexplode(split_tokens(F.col("tokens"))).alias("pos", "word"))
+        .groupBy(*by, "word")
+        .agg(F.count("*").alias("occurrences"), F.min(F.col("text_start") + F.col("pos")).alias("first_seen"), *in_head)
     )
 
 

@@ -7,6 +7,7 @@ from tonemill.config import CorpusColumns, Preparation
 from tonemill.functions.scores import encode_label, prediction
 from tonemill.models.text_model import TextModel
 from tonemill.operators.curves import all_metrics, operating_points
+from tonemill.plans import cross_validation
 from tonemill.plans.classify import classify_corpus
 from tonemill.plans.predict import load_external_network, write_predictions
 from tonemill.plans.promotion import promote_best
@@ -15,6 +16,7 @@ from tonemill.queries import sql
 from tonemill.session import checkpoint, materialize, new_folder, spread
 from tonemill.sources.tables import read_table, table_path
 from tonemill.sources.uploads import current_records, parse_uploads
+from tonemill.sources.versions import read_published
 
 _NAIVE_BAYES = f"""{sql.WORD_INDEX}, review_ids AS {sql.encoded("review_words", "word_index")},
 class_counts AS (
@@ -67,6 +69,15 @@ SELECT id AS review_id, if(sentiment = 'positive', 1, 0) AS label, probability,
 FROM {_posteriors("review_ids")} JOIN review_words USING (id)"""
 
 
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every review by a baseline of the four folds that it is not in, beside the metrics of its own fold."""
+    path = new_folder(spark, "cross-validation")
+    cross_validation.cross_validate(read_table(spark, data_dir, "reviews"), path)
+    scores, folds = (read_published(spark, path, name) for name in ("scores", "folds"))
+    metrics = F.col("accuracy").alias("fold_accuracy"), F.col("f1_score").alias("fold_f1")
+    return scores.join(F.broadcast(folds), "fold").select(*scores.columns, *metrics)
+
+
 def predict_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the baseline on the corpus and write a sentiment and a confidence for each incoming text."""
     model = fit_baseline(read_table(spark, data_dir, "reviews"))
@@ -97,7 +108,7 @@ def evaluate_saved_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set a baseline of today's reviews against the saved network on the uploaded reviews, and keep the better."""
-    uploaded = current_records(materialize(parse_uploads(spread(read_table(spark, data_dir, "review_files")))))
+    uploaded = current_records(materialize(parse_uploads(read_table(spark, data_dir, "review_files"))))
     retrained = fit_baseline(read_table(spark, data_dir, "reviews"))
     models = {"saved": saved_network(spark, data_dir), "retrained": retrained}
     return promote_best(models, uploaded, new_folder(spark, "current-model"))

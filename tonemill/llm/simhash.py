@@ -124,8 +124,9 @@ def link_fingerprints(fingerprints: DataFrame, hashing: SimHashing = SimHashing(
     half = hashing.max_distance // 2
     outward = hashing.surroundings(spread(cells), hashing.max_distance - half)
     inward = hashing.surroundings(spread(cells), half).withColumnRenamed("cell", "other")
-    in_range = outward.join(inward, "point").where(F.col("cell") < F.col("other")).select("cell", "other").distinct()
-    in_range = store(in_range.union(cells.select("cell", "cell")))
+    # Spark's size estimate ignores that a cell has dozens of points, and would let it broadcast them.
+    met = outward.join(inward.hint("merge"), "point").where(F.col("cell") < F.col("other"))
+    in_range = store(met.select("cell", "other").distinct().union(cells.select("cell", "cell")))
 
     crowded = salted_join(placed, cells.where(F.col("n_packs") > 1), "cell", "left")
     pack = F.pmod(F.xxhash64("fingerprint"), F.coalesce("n_packs", F.lit(1))).alias("pack")

@@ -135,6 +135,11 @@ def test_the_record_says_whether_the_fit_converged(dataset, tmp_path):
     assert settled.record.training["steps_per_epoch"] == 50
 
 
+def test_a_converged_model_stays_as_it_is_until_the_stopping_rule_ends_the_run(dataset):
+    history = fit_classifier(dataset, LOGISTIC, Training(steps_per_epoch=50))[1]
+    assert [(epoch.val_loss, epoch.converged) for epoch in history] == [(history[0].val_loss, True)] * 6
+
+
 def test_a_supplied_classifier_is_stopped_by_a_callback_and_stays_stopped(spark, dataset, tmp_path):
     def deeper(before):
         return DecisionTreeClassifier(maxDepth=before.getMaxDepth() + 1 if before else 1)

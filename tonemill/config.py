@@ -105,8 +105,8 @@ class Training:
     """How an iterative model is trained. No setting depends on the number of rows.
 
     An epoch is up to ``steps_per_epoch`` steps of MLlib's L-BFGS, each a pass over all train rows. The fit
-    has converged once an epoch lowers the objective by less than the share ``tolerance``. ``learning_rate``
-    is the share of an epoch's move that is taken. A perceptron stacks ``batch_size`` rows into one matrix.
+    has converged once half an epoch lowers the objective by no more than the share ``tolerance``.
+    ``learning_rate`` is the share of an epoch's move that is taken. A perceptron stacks ``batch_size`` rows.
 
     A regression's L2 ``penalty`` applies per phrase width to the summed loss, so it fades as the data grows.
     Phrases of several words share ``2 ** hash_bits`` features. Without ``rules`` nothing stops the training

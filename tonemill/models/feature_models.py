@@ -100,16 +100,13 @@ class FeatureModel(_OverFeatures):
     def fit_epoch(self, train: DataFrame, n_rows: int, training: Training) -> tuple[FeatureModel, dict]:
         """Let MLlib go on from the weights, and move the share ``learning_rate`` of the way that it went.
 
-        A gain below the tolerance leaves the model as it is, so that rounding never decides which epoch is best.
+        Convergence is judged by the later half of its steps, or by all of them if only a share is taken.
         """
-        proposed = self._solver.estimator(self.fitted, training, n_rows).fit(train)
+        proposed, rate = self._solver.estimator(self.fitted, training, n_rows).fit(train), training.learning_rate
         objectives = (proposed.summary() if self.hidden_units else proposed.summary).objectiveHistory
-        is_settled = objectives[0] - objectives[-1] < training.tolerance * objectives[0]
-        notes = {"lr": training.learning_rate, "converged": is_settled or len(objectives) <= training.steps_per_epoch}
-        if is_settled:
-            return self, notes
-        step = training.learning_rate * (self._solver.weights_of(proposed) - self.weights)
-        return replace(self, weights=self.weights + step), notes
+        before = objectives[(len(objectives) - 1) // 2 if rate == 1 else 0]
+        notes = {"lr": rate, "converged": before - objectives[-1] <= training.tolerance * before}
+        return replace(self, weights=self.weights + rate * (self._solver.weights_of(proposed) - self.weights)), notes
 
     def write_progress(self, spark: SparkSession, folder: str) -> None:
         about = {"model_type": self.model_type, "space": asdict(self.space), "hidden_units": self.hidden_units}

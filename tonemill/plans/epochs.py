@@ -123,16 +123,20 @@ class EpochTrainer:
         return materialize(examples.drop(by_id), partition_by=["split"])
 
     def _run_epoch(self) -> dict:
-        """Fit once more, and return the figures. A model that has not moved keeps those it had, to the last digit."""
-        training, before, examples = self._training, self._model, self._examples
+        """Fit once more, and return the figures.
+
+        A model that has converged stays as it is and keeps its figures. More passes would cost as much
+        as ever, and leave it to rounding which epoch is best.
+        """
+        training, last = self._training, self.history[-1] if self.history else None
         if training.rules:
             training = replace(training, learning_rate=next_rate(self.history, training.learning_rate, training.rules))
-        train = examples.where(F.col("split") == "train").drop("split").withMetadata("label", _TWO_CLASSES)
-        train = train.coalesce(math.ceil(input_bytes(examples) / _FEWEST_TASK_BYTES))
-        self._model, notes = before.fit_epoch(train, self._dataset.sizes["train"], training)
-        if self._model is before and self.history:
-            return notes | {name: getattr(self.history[-1], name) for name in CURVES}
-        return notes | self._model.measure(examples)
+        if last and last.converged:
+            return {name: getattr(last, name) for name in (*CURVES, "converged")} | {"lr": training.learning_rate}
+        train = self._examples.where(F.col("split") == "train").drop("split").withMetadata("label", _TWO_CLASSES)
+        train = train.coalesce(math.ceil(input_bytes(self._examples) / _FEWEST_TASK_BYTES))
+        self._model, notes = self._model.fit_epoch(train, self._dataset.sizes["train"], training)
+        return notes | self._model.measure(self._examples)
 
     def _is_over(self) -> bool:
         history, rules = self.history, self._training.rules

@@ -97,6 +97,11 @@ class _Layout:
     def side(self) -> int:
         return math.ceil(self.n_ids / self.n_blocks)
 
+    @property
+    def gram_unit(self) -> float:
+        """The squares of the association matrix sum to at most ``n_ids``, so its Gram entries fit 63 bits of this."""
+        return self.n_ids / 2.0**55
+
     def tiles(self, counts: DataFrame) -> DataFrame:
         """One row per ``block`` and ``context_block``, with its occupied ``cells`` and their ``counts``."""
 
@@ -127,21 +132,20 @@ class _Layout:
                 totals += np.bincount(cells // self.side, counts, self.side)
             damping = (np.maximum(totals, 1)[:, None] ** -0.25).astype(np.float32)
             values = (damping * product @ mixing).astype(np.float32)
-            gram = values.T.astype(np.float64) @ values
+            gram = np.rint(values.T.astype(np.float64) @ values / self.gram_unit).astype(np.int64)
             stored = {"values": [values.tobytes()], "damping": [damping.tobytes()], "gram": [gram.ravel()]}
             yield pa.record_batch({"block": pa.array([tile["block"]], pa.int32()), **stored})
 
         stripes = tiles.repartitionById(self.n_blocks, "block").groupBy("block")
-        return stripes.applyInArrow(stripe, "block int, values binary, damping binary, gram array<double>")
+        return stripes.applyInArrow(stripe, "block int, values binary, damping binary, gram array<long>")
 
     def rescaling(self, image: DataFrame, power: float) -> np.ndarray:
         """What turns a thin matrix into its singular vectors, strongest first, times a ``power`` of their strengths.
 
-        Decimals add up alike in any order, so a rerun gives the same vectors to the last bit.
+        Integers add up alike in any order, so a rerun gives the same vectors to the last bit.
         """
-        cells = image.select(F.posexplode("gram").alias("cell", "part")).groupBy("cell")
-        sums = cells.agg(F.sum(F.col("part").cast("decimal(38,20)")).cast("double").alias("sum")).toArrow()
-        gram = np.bincount(sums["cell"].to_numpy(), sums["sum"].to_numpy(), self.width**2)
+        sums = image.select(F.posexplode("gram").alias("cell", "part")).groupBy("cell").sum("part").toArrow()
+        gram = np.bincount(sums[0].to_numpy(), sums[1].to_numpy() * self.gram_unit, self.width**2)
         squares, axes = (part[..., ::-1] for part in np.linalg.eigh(gram.reshape(self.width, self.width)))
         is_real = squares > squares[0] * _WEAKEST_DIRECTION**2
         return axes * is_real * np.where(is_real, squares, 1) ** ((power - 1) / 2)

@@ -85,7 +85,8 @@ def test_scores_are_exact_where_products_pass_64_bits(spark, monkeypatch):
     assert mine_collocations(None).first().score == 1000 * count * n_tokens // (left * right) == 6_999
 
 
-def test_an_empty_table_has_no_collocations(spark):
-    assert top_collocations(mine_collocations(frame(spark, DOCS, []), Phrasing(max_words=2)), 5).collect() == []
+@pytest.mark.parametrize("rows", [[], [("en", ""), (None, " .\n")]], ids=["no rows", "no words"])
+def test_an_empty_corpus_has_no_collocations(spark, rows):
+    assert top_collocations(mine_collocations(frame(spark, DOCS, rows), Phrasing(max_words=2)), 5).collect() == []
     with pytest.raises(ValueError, match="max_words"):
         Phrasing(max_words=1)

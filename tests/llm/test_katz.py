@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pytest import approx
 
 from tests.llm.corpus import documents, made_up_words, spaced_words
@@ -80,6 +82,19 @@ def test_discounts_free_exactly_the_mass_of_the_singletons():
     assert good_turing_discounts({2: 9})[1:6].tolist() == [0.5] * 5
 
 
+def test_uneven_frequencies_are_smoothed_before_discounting():
+    even = {count: round(100_000 / count**2) for count in range(1, 7)}
+    # Passages that were copied five times swell one frequency, so that the raw estimate would add to a count of 4.
+    swollen = even | {5: 5_500}
+    assert good_turing_discounts(swollen) == approx(good_turing_discounts(even), abs=0.05)
+
+
+@given(st.lists(st.integers(0, 10**12), min_size=6, max_size=6))
+def test_every_count_gives_up_some_and_keeps_some(frequencies):
+    taken = good_turing_discounts(dict(enumerate(frequencies, 1)))
+    assert all(0 < taken[count] < count for count in range(1, 7))
+
+
 def test_empty_tables(spark):
     model = KatzModel.fit(documents(spark, []))
     assert rows_of(model.score(documents(spark, [(1, "two words")]))) == [(1, 3, 0, 3, 0.0, 0.0)]

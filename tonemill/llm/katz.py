@@ -38,15 +38,29 @@ _SCORES = "n_tokens long, n_known long, n_backed_off long, base_score double, sc
 def good_turing_discounts(frequencies: Mapping[int, int]) -> np.ndarray:
     """What to take from the counts 0, 1, ... and, last, from all trusted ones, given how many n-grams have each.
 
-    Where sparse or heavily repeated text makes Katz's estimate fall outside (0, count), half a count is taken.
+    Sparse or much-copied text makes these frequencies so uneven that Katz's estimate can fall outside
+    (0, count). They are then smoothed first. With fewer than two of them to go by, half a count is taken.
     """
     having = np.array([frequencies.get(count, 0) for count in range(_MAX_DISCOUNTED + 2)], float)
     counts = np.arange(1, _MAX_DISCOUNTED + 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         trusted_share = (_MAX_DISCOUNTED + 1) * having[-1] / having[1]
         taken = (counts - (counts + 1) * having[2:] / having[1:-1]) / (1 - trusted_share)
-    is_usable = (trusted_share < 1) & (taken > 0) & (taken < counts)
-    return np.array([0.0, *np.where(is_usable, taken, 0.5), _RESERVE])
+    if np.count_nonzero(having[1:]) < 2:
+        taken = np.full(len(counts), 0.5)
+    elif not (trusted_share < 1 and np.all((taken > 0) & (taken < counts))):
+        taken = _smoothed_discounts(having, counts)
+    return np.array([0.0, *taken, _RESERVE])
+
+
+def _smoothed_discounts(having: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Katz's estimate on a power law fitted to the frequencies (Gale and Sampson, 1995); always within (0, count)."""
+    observed = np.flatnonzero(having[1:]) + 1
+    power = 1 + np.polyfit(np.log(observed), np.log(having[observed]), 1, w=np.sqrt(having[observed]))[0]
+    step, span = np.log1p(1 / counts), np.log(_MAX_DISCOUNTED + 1)
+    share = np.expm1(power * step) / np.expm1(power * span) if power else step / span
+    # A very steep law would round to taking all of a count, or none of it.
+    return np.clip(counts * share, _RESERVE, counts - _RESERVE)
 
 
 def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -11,6 +12,7 @@ from tests.llm.corpus import documents, made_up_words
 from tests.support import frame, rows_of
 from tonemill.llm import ToxicityTagger, queries, toxicity
 from tonemill.llm.crf import Posterior
+from tonemill.llm.words import Words
 
 PLAIN, INSULTS = made_up_words(400, 0), ["zorkface", "zorkhead", "zorkbrain", "quux"]
 
@@ -108,6 +110,46 @@ def test_spans_are_learned_from_annotated_words(spark):
     assert (found, nothing) == (["QUUX"], []) and high > 0.7 > 0.3 > low
 
 
+def tagger_of(marked):
+    """A tagger learned from texts whose toxic words are written in capitals."""
+    labels = np.array([word.isupper() for line in marked for word in line.split()])
+    is_toxic = np.array([line != line.lower() for line in marked])
+    return ToxicityTagger.fit_words(Words.split(pa.array(marked)), labels, is_toxic)
+
+
+def ambiguous_phrases():
+    phrases = ["you QUUX", "fresh quux", "QUUX off", "quux soup", "ZORKFACE", "ZORKHEAD", "zorkberry"]
+    return [f"{text(i, 0)} {phrases[i % len(phrases)]} {text(-i, 0)}" for i in range(1, 281)]
+
+
+def test_neighbours_decide_an_ambiguous_word_and_a_clean_word_escapes_its_stem():
+    texts = ["you quux", "fresh quux", "quux off", "quux soup", "zorkberry", "zorkface"]
+    verdicts = tagger_of(ambiguous_phrases()).judge_texts(pa.array(texts)).to_pylist()
+    spans = [[own[span["start"] : span["end"]] for span in verdict["spans"]] for own, verdict in zip(texts, verdicts)]
+    assert spans == [["quux"], [], ["quux"], [], [], ["zorkface"]]
+
+
+def test_marginals_and_scores_match_a_plain_sum_over_features_and_paths():
+    tagger = tagger_of(ambiguous_phrases())
+    weight = dict(zip(tagger.features.to_pylist(), tagger.weights))
+
+    def plain_marginals(words):
+        emissions = []
+        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+            features = [f"{word} "[:length] for length in (4, 5, 6, 8, None)] + [f"<{before}", f">{after}"]
+            emissions.append(tagger.bias + sum(weight.get(feature, 0) for feature in features))
+        paths = np.array(list(product((0, 1), repeat=len(words))), int)
+        odds = np.exp(paths @ emissions + tagger.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        return odds @ paths / odds.sum()
+
+    # No text may see the last word of the one before it, or the first of the one after.
+    texts = ["thank you", "quux", "off you quux zorknose fresh quux soup", "", "zorkberry"]
+    expected = [plain_marginals(own.split()) for own in texts]
+    assert tagger.marginals(Words.split(pa.array(texts))) == approx(np.concatenate(expected))
+    log_odds = np.array([tagger.calibration @ [1, np.log1p(own[own >= 0.05].sum())] for own in expected])
+    assert tagger.judge_texts(pa.array(texts)).field("score").to_numpy() == approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_empty_tables(spark):
     tagger = ToxicityTagger.fit_documents(documents(spark, []), documents(spark, []))
     assert judged(spark, tagger, ["quux", None]) == [(0.5, []), (0.5, [])] and judged(spark, tagger, []) == []

@@ -53,10 +53,17 @@ def collect_sample(docs: DataFrame, value: Column, max_rows: int, max_bytes: int
 
 
 def descend(
-    gradient: Callable[[np.ndarray, int], np.ndarray], start: np.ndarray, steps: int, rate: float
+    gradient: Callable[[np.ndarray, int], np.ndarray],
+    start: np.ndarray,
+    steps: int,
+    rate: float,
+    damping: np.ndarray | float = 0.0,
 ) -> np.ndarray:
-    """AdaGrad descent from ``start``, where ``gradient`` takes the weights and the step's number."""
-    weights, squares = start.astype(float), np.full(len(start), 1e-12)
+    """AdaGrad descent from ``start``, where ``gradient`` takes the weights and the step's number.
+
+    Each weight's sum of squared gradients begins at its ``damping``.
+    """
+    weights, squares = start.astype(float), np.full(len(start), 1e-12) + damping
     for step in range(steps):
         slope = gradient(weights, step)
         squares += slope**2

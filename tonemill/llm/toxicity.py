@@ -22,6 +22,10 @@ SAMPLE_BYTES = 4 << 20
 _PREFIX_LENGTHS = (4, 5, 6, 8)
 _STEPS, _RATE, _BATCH_WORDS = 400, 1.5, 10_000
 _MIN_CUE_ODDS = 20
+# A word needs this many occurrences in the sample to get weights as a clean word or as a neighbour.
+_MIN_OCCURRENCES = 5
+# Those weights start out as if they had already met a gradient of this square, so that one sighting moves them little.
+_CONTEXT_DAMPING = 25.0
 _MIN_SPAN_PROBABILITY = 0.5
 # Marginals below this are left out of a document's evidence, or sheer length would make it toxic.
 _MIN_EVIDENCE = 0.05
@@ -33,6 +37,25 @@ def _word_features(distinct: pa.Array) -> pa.Array:
     return pa.concat_arrays([*(pc.utf8_slice_codeunits(closed, 0, length) for length in _PREFIX_LENGTHS), closed])
 
 
+def _neighbour_features(distinct: pa.Array) -> pa.Array:
+    """All the words as the one before the tagged word, and then as the one after it. No word holds ``<`` or ``>``."""
+    return pa.concat_arrays([pc.binary_join_element_wise(side, distinct.cast(pa.string()), "") for side in "<>"])
+
+
+def _slots(distinct: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``features`` each word's own features are, and the two it lends to its neighbours; else past the end."""
+    own, lent = (
+        pc.index_in(of(distinct), features).fill_null(len(features)) for of in (_word_features, _neighbour_features)
+    )
+    return _by_kind(own), lent.to_numpy().reshape(2, -1)
+
+
+def _from_neighbours(lent: np.ndarray, is_first: np.ndarray, nothing: float) -> np.ndarray:
+    """What each word gets from the word before it and from the word after it, within its own text."""
+    before, after = np.roll(lent[0], 1), np.roll(lent[1], -1)
+    return np.stack([np.where(is_first, nothing, before), np.where(np.roll(is_first, -1), nothing, after)])
+
+
 def _by_kind(values: pa.Array) -> np.ndarray:
     return values.to_numpy().reshape(1 + len(_PREFIX_LENGTHS), -1).astype(np.int64)
 
@@ -81,8 +104,9 @@ def infer_word_labels(words: Words, is_toxic: np.ndarray) -> np.ndarray:
 class ToxicityTagger:
     """A chain of clean and toxic tags over a text's words.
 
-    A word's emission is ``bias`` plus the ``weights`` of those ``features``, whole words and
-    prefixes, that it has. ``calibration`` turns the expected number of toxic words into a probability.
+    A word's emission is ``bias`` plus the ``weights`` of those ``features`` that it has: its prefixes, the
+    whole word, and the words before and after it. So a word can be toxic in one phrase and harmless in
+    another. ``calibration`` turns the expected number of toxic words into a probability.
     """
 
     features: pa.Array
@@ -141,11 +165,15 @@ class ToxicityTagger:
     ) -> ToxicityTagger:
         """Maximise the conditional likelihood of the word ``labels``, then calibrate on the texts' labels.
 
+        Toxic words get weights for their prefixes; all common words, clean ones too, as wholes and as neighbours.
         Now and then a word's longer features are hidden, so that its stem alone will do for an unseen form.
         In the calibration, each text counts as the number of documents that it ``stands_for``.
         """
-        features = pc.unique(_word_features(words.distinct.take(sorted_distinct(words.codes[labels]))))
-        slots = _by_kind(pc.index_in(_word_features(words.distinct), features).fill_null(len(features)))
+        cues = pc.unique(_word_features(words.distinct.take(sorted_distinct(words.codes[labels]))))
+        common = words.distinct.filter(np.bincount(words.codes, minlength=len(words.distinct)) >= _MIN_OCCURRENCES)
+        wholes = _word_features(common)[len(_PREFIX_LENGTHS) * len(common) :]
+        features = pc.unique(pa.concat_arrays([cues, wholes, _neighbour_features(common)]))
+        slots, lent = _slots(words.distinct, features)
         is_first, bounds = positions_within(words.counts) == 0, np.append(0, np.cumsum(words.counts))
         random = np.random.default_rng(0)
         shuffled = random.permutation(len(words.counts))
@@ -159,7 +187,8 @@ class ToxicityTagger:
             chosen = np.repeat(bounds[texts], words.counts[texts]) + positions_within(words.counts[texts])
             own, tags, first = slots[:, words.codes[chosen]], labels[chosen], is_first[chosen]
             own[np.arange(len(own))[:, None] > random.integers(3 * len(own), size=len(chosen))] = len(features)
-            posterior = Posterior.infer(model._emissions(own), model.transitions, first)
+            own = np.vstack([own, _from_neighbours(lent[:, words.codes[chosen]], first, len(features))])
+            posterior = Posterior.infer(model.bias + model._weights_at(own).sum(axis=0), model.transitions, first)
             excess = posterior.marginals() - tags
             observed = np.bincount((2 * tags[:-1] + tags[1:])[~first[1:]], minlength=4)
             by_feature = np.bincount(own.ravel(), np.tile(excess, len(own)), len(features) + 1)[:-1]
@@ -167,18 +196,21 @@ class ToxicityTagger:
 
         start = np.zeros(5 + len(features))
         start[4] = np.log((labels.sum() + 1) / (len(labels) + 1_000))
-        model = unpack(descend(gradient, start, _STEPS if labels.any() else 0, _RATE))
+        damping = _CONTEXT_DAMPING * (np.arange(len(start)) >= 5 + len(cues))
+        model = unpack(descend(gradient, start, _STEPS if labels.any() else 0, _RATE, damping))
         evidence = _summary(words, model.marginals(words))
         return replace(model, calibration=fit_logistic(evidence, is_toxic, 0.1, counts=stands_for))
 
-    def _emissions(self, slots: np.ndarray) -> np.ndarray:
-        return self.bias + np.append(self.weights, 0.0)[slots].sum(axis=0)
+    def _weights_at(self, slots: np.ndarray) -> np.ndarray:
+        return np.append(self.weights, 0.0)[slots]
 
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each word is toxic, given the whole of its text."""
-        slots = _by_kind(pc.index_in(_word_features(words.distinct), self.features).fill_null(len(self.features)))
+        own, lent = map(self._weights_at, _slots(words.distinct, self.features))
         is_first = positions_within(words.counts) == 0
-        return Posterior.infer(self._emissions(slots)[words.codes], self.transitions, is_first).marginals()
+        context = _from_neighbours(lent.take(words.codes, axis=1), is_first, 0.0).sum(axis=0)
+        emissions = (self.bias + own.sum(axis=0))[words.codes] + context
+        return Posterior.infer(emissions, self.transitions, is_first).marginals()
 
     def judge_texts(self, texts: pa.Array) -> pa.StructArray:
         words = Words.split(texts, NON_WORD)

@@ -1,11 +1,12 @@
 from math import inf, nan
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows_of
-from tonemill.llm import CollisionHashing, measure_recall, nearest_neighbours
+from tonemill.llm import CollisionHashing, measure_recall, nearest_neighbours, neighbours
 from tonemill.llm.neighbours import CollisionIndex
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -33,6 +34,19 @@ def test_only_a_small_share_of_clustered_vectors_is_verified():
     assert ids.max() < 50 and index.n_verified < 250
 
 
+@pytest.mark.parametrize(("n_vectors", "projections"), [(1, 128), (255, 128), (256, 255), (2_000, 300)])
+def test_walking_rims_and_comparing_ranks_count_alike(monkeypatch, n_vectors, projections):
+    matrix = np.random.default_rng(0).integers(-3, 4, size=(n_vectors, 6)).astype(float)
+
+    def searched(ranks_per_entry):
+        monkeypatch.setattr(neighbours, "_RANKS_PER_ENTRY", ranks_per_entry)
+        index = CollisionIndex(np.arange(n_vectors), matrix, CollisionHashing(projections))
+        found = [index.search(query, -1, 10)[0].tolist() for query in [*matrix[:20], np.full(6, 1e3)]]
+        return found, index.n_verified
+
+    assert searched(0) == searched(10**9)
+
+
 def test_odd_rows_and_ties(spark):
     rows = [(0, [1, 0]), (5, [1, 0]), (3, [1, 0]), (3, [1, 0]), (3, [9, 9]), (4, [4, 4])]
     rows += [(None, [1, 0]), (6, [1, 0, 0])]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tonemill.llm.binomial import collision_threshold
 from tonemill.llm.tables import store
-from tonemill.operators.batches import to_matrix
+from tonemill.operators.batches import chunks, to_matrix
 from tonemill.sources.tables import require_columns
 
 SHARD_VALUES = 1 << 20
@@ -23,6 +23,11 @@ BLOCK_VALUES = 1 << 21
 Search = Callable[[np.ndarray, int, int], tuple[np.ndarray, np.ndarray]]
 
 _MIN_VALUES_PER_ROW = 64
+# Counting one entry of a window costs about as much as comparing this many ranks.
+_RANKS_PER_ENTRY = 32
+# So many ranks are compared at once, which keeps the intermediate results in the processor's cache.
+_RANKS_AT_ONCE = 1 << 17
+_RADIUS_PROBES = 8
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,13 @@ def _nearest(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray
     return ids[best], distances[best]
 
 
+def _first_radius(vectors: np.ndarray) -> float:
+    """Where a search begins: at the usual gap to the nearest different vector, unless near copies make that tiny."""
+    probed = (_distances(vectors, probe) for probe in vectors[:: math.ceil(len(vectors) / _RADIUS_PROBES)])
+    gap = np.median([distances[distances > 0].min(initial=distances.max()) for distances in probed])
+    return max(gap, _distances(vectors, vectors.mean(axis=0)).mean() / 4) or 1.0
+
+
 class CollisionIndex:
     """The vectors of one shard, sorted along each of several random directions."""
 
@@ -66,8 +78,10 @@ class CollisionIndex:
         projected = self._directions @ vectors.T
         order = np.argsort(projected, axis=1)
         self._rows = order.ravel()
+        self._ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self._ranks, order, np.arange(len(ids)), axis=1)
         self._sorted = self._keys(np.take_along_axis(projected, order, axis=1)).ravel()
-        self._first_radius = _distances(vectors, vectors.mean(axis=0)).mean() / 4 or 1.0
+        self._first_radius = _first_radius(vectors)
         self.n_verified = 0
 
     @staticmethod
@@ -77,23 +91,39 @@ class CollisionIndex:
         keys.real, keys.imag = np.arange(len(projected))[:, None], projected
         return keys
 
+    def _widen(self, collisions: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The collision counts once the windows, as rows of start and stop, have grown from ``before`` to ``after``.
+
+        Thin rims are walked. Wide ones are counted faster by comparing every vector's rank with the windows' ends.
+        """
+        n_added = np.diff(after).sum() - np.diff(before).sum()
+        if n_added * _RANKS_PER_ENTRY <= self._ranks.size:
+            starts, stops = np.append(after[:, 0], before[:, 1]), np.append(before[:, 0], after[:, 1])
+            rims = [self._rows[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
+            return collisions + np.bincount(np.concatenate(rims), minlength=len(collisions))
+        n_projections, n_vectors = self._ranks.shape
+        lows = (after[:, :1] - n_vectors * np.arange(n_projections)[:, None]).astype(self._ranks.dtype)
+        widths, counts = np.diff(after).astype(lows.dtype), np.zeros(n_vectors, np.min_scalar_type(n_projections))
+        step = max(1, _RANKS_AT_ONCE // n_vectors)
+        for ranks, low, width in zip(chunks(self._ranks, step), chunks(lows, step), chunks(widths, step)):
+            # Ranks are unsigned, so one below the window wraps around to beyond its width.
+            counts += (ranks - low < width).view(np.uint8).sum(axis=0, dtype=counts.dtype)
+        return counts.astype(collisions.dtype)
+
     def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Widen the windows around the query until the ``k``-th best verified vector lies within the radius.
 
-        A wider radius needs no new tables: only the vectors at the rims of each window are counted.
+        A wider radius needs no new tables: it only moves the ends of each window in its sorted array.
         The most colliding vectors are verified early, so that the radius never overshoots.
         """
         centre = (self._directions @ query)[:, None]
-        left = right = np.searchsorted(self._sorted, self._keys(centre).ravel()).tolist()
+        windows = np.searchsorted(self._sorted, self._keys(centre)).repeat(2, axis=1)
         collisions, pending = np.zeros(len(self._ids), np.int64), self._ids != own_id
         ids, distances, radius = self._ids[:0], np.zeros(0), self._first_radius
         while True:
-            window = self._keys(centre + self._half_width * radius * np.array([-1.0, 1.0]))
-            new_left = np.searchsorted(self._sorted, window[:, 0], "left").tolist()
-            new_right = np.searchsorted(self._sorted, window[:, 1], "right").tolist()
-            rims = [self._rows[start:stop] for start, stop in zip(new_left + right, left + new_right)]
-            collisions += np.bincount(np.concatenate(rims), minlength=len(collisions))
-            left, right = new_left, new_right
+            low, high = self._keys(centre + self._half_width * radius * np.array([-1.0, 1.0])).T
+            wider = np.column_stack([self._sorted.searchsorted(low, "left"), self._sorted.searchsorted(high, "right")])
+            collisions, windows = self._widen(collisions, windows, wider), wider
 
             waiting = collisions[pending]
             leading = np.partition(waiting, -4 * k)[-4 * k] if len(waiting) > 4 * k else 0

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -87,6 +88,23 @@ def test_a_repeated_word_needs_as_many_occurrences_in_proximity_search(spark):
     assert rows_of(found, "phrase", "doc_id", "first_word", "last_word", "exact") == expected
 
 
+def test_the_index_stores_every_word_s_frequency(index):
+    assert dict(rows_of(index.frequencies)) == Counter(word for _, text in DOCUMENTS for word in words(text))
+
+
+def test_a_phrase_that_fails_early_opens_no_other_list(spark, tmp_path):
+    texts = ["rare the the odd", "the " * 50, " ".join(OTHER)]
+    index = PhraseIndex.build(documents(spark, enumerate(texts)), str(tmp_path))
+    needed = {f"bucket={row.bucket}" for row in index.postings.where("term IN ('rare', 'odd')").collect()}
+    assert f"bucket={index.postings.where(index.postings.term == 'the').first().bucket}" not in needed
+    # All other buckets are ruined for the test, so that opening one of them fails the search.
+    for file in tmp_path.glob("postings/*/*.parquet"):
+        if file.parent.name not in needed:
+            file.write_bytes(bytes(file.stat().st_size))
+    phrases = frame(spark, "phrase long, words array<string>", [(1, ["rare", "the", "odd"]), (2, ["the", "absent"])])
+    assert rows_of(index.search(phrases)) == []
+
+
 def test_empty_tables(spark, index, capsys):
     untouched = measure_contamination(index, frame(spark, ITEMS, []))
     assert rows_of(untouched, "n_hit", "contaminated") == [(0, False)] * len(DOCUMENTS)

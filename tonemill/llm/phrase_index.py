@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tonemill.session import new_folder
 _TERM_BUCKETS = 16
 # No word is empty, so the empty term can mark where a document ends. It has a bucket of its own.
 _END, _END_BUCKET = "", _TERM_BUCKETS
+_OCCURRENCE = ("phrase", "doc", "start")
 
 
 def index_words(text: Column) -> Column:
@@ -37,15 +38,18 @@ class PhraseIndex:
     The index is partitioned by a hash of the term, so a search reads only the buckets of its words.
     Each task adds one segment to every bucket: building takes no shuffle, and the list of a very
     frequent word is spread over all segments. A last posting per document gives its length and ``row_key``.
+    ``frequencies`` holds the ``count`` of each ``term``, so a search knows its rarest words without reading a list.
     """
 
     postings: DataFrame
+    frequencies: DataFrame
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> PhraseIndex:
         """Index the whole ``text`` of every row into the new folder ``path``, by default in the shared folder."""
-        path = path or new_folder(docs.sparkSession, "phrase-index")
+        spark = docs.sparkSession
+        path = path or new_folder(spark, "phrase-index")
         numbered = texts_of(docs).select(F.monotonically_increasing_id().alias("doc"), row_key().alias("key"), "text")
         terms = F.array_append(index_words(F.col("text")), _END)
         key_at_end = F.when(F.col("term") == _END, F.col("key"))
@@ -53,13 +57,16 @@ class PhraseIndex:
             "term", "doc", "pos", key_at_end.alias("row_key"), _bucket().alias("bucket")
         )
         # With a file open per bucket, a task does not have to sort its postings before writing them.
-        with setting(docs.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 2 * _TERM_BUCKETS):
-            postings.write.parquet(path, partitionBy="bucket", compression="zstd")
-        return cls(docs.sparkSession.read.schema(postings.schema).parquet(path))
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 2 * _TERM_BUCKETS):
+            postings.write.parquet(f"{path}/postings", partitionBy="bucket", compression="zstd")
+        postings = spark.read.schema(postings.schema).parquet(f"{path}/postings")
+        frequencies = postings.where(F.col("bucket") != _END_BUCKET).groupBy("term").count()
+        frequencies.write.parquet(f"{path}/frequencies", compression="zstd")
+        return cls(postings, spark.read.schema(frequencies.schema).parquet(f"{path}/frequencies"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PhraseIndex:
-        return cls(spark.read.parquet(path))
+        return cls(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/frequencies"))
 
     def documents(self) -> DataFrame:
         """``doc, doc_id, row_key, n_words`` for every indexed row."""
@@ -70,8 +77,9 @@ class PhraseIndex:
         """Find every occurrence of phrases given as a unique ``phrase`` id and their ``words``.
 
         Each posting of a phrase's rarest word proposes a start. The list of the second rarest word,
-        shifted by its offset, removes nearly all chance proposals, and the lists of the other words
-        are then read for the surviving documents only.
+        shifted by its offset, removes nearly all chance proposals. One scan fetches these two lists,
+        and a second those of the other words, for the surviving phrases and documents only. Each scan
+        opens just the buckets of its words, and none for a phrase with a word that the corpus lacks.
 
         With ``slop``, a word may stand that many positions from where the phrase, aligned at its
         rarest word, expects it, and no position serves two of its words. Returns ``phrase, doc, first_word,
@@ -80,19 +88,17 @@ class PhraseIndex:
         if slop < 0:
             raise ValueError(f"slop must not be negative, got {slop}")
         length = F.array_size("words").alias("length")
-        terms = store(phrases.select("phrase", length, F.posexplode("words").alias("offset", "term")))
-        buckets = set(terms.agg(F.collect_set(_bucket())).first()[0]) - {_END_BUCKET}
-        return replace(self, postings=self.postings.where(F.col("bucket").isin(buckets)))._match(terms, slop)
-
-    def _match(self, terms: DataFrame, slop: int) -> DataFrame:
-        terms, occurrence = self._rank_terms(terms), ["phrase", "doc", "start"]
-        anchors = self._join(self.postings, terms.where(F.col("rarity") == 1), "term")
-        proposed = store(anchors.select("phrase", "doc", (F.col("pos") - F.col("offset")).alias("start")))
-        second = terms.where(F.col("rarity") == F.least("length", F.lit(2)))
-        plausible = store(self._intersect(proposed, second, slop).select(*occurrence).distinct())
-
-        found = self._intersect(plausible, terms, slop)
-        matches = (_one_position_each(found) if slop else found).groupBy(*occurrence, "length")
+        terms = self._rank_terms(store(phrases.select("phrase", length, F.posexplode("words").alias("offset", "term"))))
+        plausible = self._plausible_starts(terms.where(F.col("rarity") <= 2), slop)
+        docs, survivors = (
+            broadcast_if_small(store(plausible.select(key).distinct()), self.max_broadcast_rows)
+            for key in ("doc", "phrase")
+        )
+        terms = terms.join(survivors, "phrase", "left_semi")
+        lists, _ = self._lists(terms, self.postings.join(docs, "doc", "left_semi"))
+
+        found = self._intersect(plausible, terms, lists, slop)
+        matches = (_one_position_each(found) if slop else found).groupBy(*_OCCURRENCE, "length")
         matches = matches.agg(
             F.count("pos").alias("n_found"),
             F.min("pos").alias("first_word"),
@@ -110,29 +116,45 @@ class PhraseIndex:
             return rows.join(F.broadcast(terms), key)
         return salted_join(rows, terms, key)
 
-    def _lists(self, terms: DataFrame) -> DataFrame:
-        """Postings that include those of the ``terms``. Others are dropped only if that takes no shuffle."""
+    def _lists(self, terms: DataFrame, postings: DataFrame) -> tuple[DataFrame, bool]:
+        """The ``postings`` in the buckets of the ``terms``, and whether they are cut down to those very terms.
+
+        They are if that takes no shuffle; otherwise the join that follows does it.
+        """
         wanted = store(terms.select("term").distinct())
+        buckets = wanted.agg(F.collect_set(_bucket())).first()[0]
+        lists = postings.where(F.col("bucket").isin(buckets)).select("term", "doc", "pos")
         if is_small(wanted, self.max_broadcast_rows):
-            return self.postings.join(F.broadcast(wanted), "term", "left_semi")
-        return self.postings
+            return lists.join(F.broadcast(wanted), "term", "left_semi"), True
+        return lists, False
 
     def _rank_terms(self, terms: DataFrame) -> DataFrame:
-        """Add each term's ``rarity`` within its phrase, where 1 is the word with the shortest list."""
-        frequencies = store(self._lists(terms).groupBy("term").count())
-        rarity = F.row_number().over(Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset"))
-        return store(salted_join(terms, frequencies, "term", "left").withColumn("rarity", rarity).drop("count"))
-
-    def _intersect(self, starts: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
+        """Add each term's ``rarity`` in its phrase, from 1 for the shortest list. Phrases with an unknown word go."""
+        phrase = Window.partitionBy("phrase")
+        rarity = F.row_number().over(phrase.orderBy("count", "offset"))
+        counted = salted_join(terms, self.frequencies, "term")
+        ranked = counted.withColumns({"rarity": rarity, "n_known": F.count("*").over(phrase)})
+        return store(ranked.where(F.col("n_known") == F.col("length")).drop("count", "n_known"))
+
+    def _plausible_starts(self, rarest: DataFrame, slop: int) -> DataFrame:
+        """``phrase, doc, start`` wherever the two ``rarest`` words of a phrase stand as it asks."""
+        lists, are_short = self._lists(rarest, self.postings)
+        lists = store(lists) if are_short else lists
+        anchors = self._join(lists, rarest.where(F.col("rarity") == 1), "term")
+        proposed = anchors.select("phrase", "doc", (F.col("pos") - F.col("offset")).alias("start"))
+        second = rarest.where(F.col("rarity") == F.least("length", F.lit(2)))
+        confirmed = self._intersect(proposed if are_short else store(proposed), second, lists, slop)
+        return store(confirmed.select(*_OCCURRENCE).distinct())
+
+    def _intersect(self, starts: DataFrame, terms: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
         """The postings of ``terms`` that lie at, or within ``slop`` of, their offset from one of the ``starts``."""
-        docs = broadcast_if_small(store(starts.select("doc").distinct()), self.max_broadcast_rows)
-        lists = replace(self, postings=self.postings.join(docs, "doc", "left_semi"))._lists(terms)
         expected = (
             self._join(starts, terms, "phrase")
             .withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))) if slop else F.lit(0))
             .withColumn("pos", F.col("start") + F.col("offset") + F.col("shift"))
         )
-        return expected.join(lists.select("term", "doc", "pos"), ["doc", "pos", "term"])
+        # Stored lists compress so well that Spark would take them for small, and broadcast them.
+        return expected.join(lists.hint("merge"), ["doc", "pos", "term"])
 
 
 def _one_position_each(found: DataFrame) -> DataFrame:
@@ -141,7 +163,7 @@ def _one_position_each(found: DataFrame) -> DataFrame:
     Each word takes its nearest position, unless two then share one. In that case each in turn takes
     the first that is still free, which succeeds whenever any choice does, as all windows are equally wide.
     """
-    occurrence = ["phrase", "doc", "start", "length"]
+    occurrence = [*_OCCURRENCE, "length"]
     nearest = F.min(F.struct(F.abs("shift"), "pos"))["pos"].alias("nearest")
     words = found.groupBy(*occurrence, "offset").agg(nearest, F.collect_list("pos").alias("options"))
     listed = F.sort_array(F.collect_list(F.struct("offset", "nearest", "options"))).alias("words")

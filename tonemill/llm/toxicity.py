@@ -22,10 +22,8 @@ SAMPLE_BYTES = 4 << 20
 _PREFIX_LENGTHS = (4, 5, 6, 8)
 _STEPS, _RATE, _BATCH_WORDS = 400, 1.5, 10_000
 _MIN_CUE_ODDS = 20
-# A word needs this many occurrences in the sample to get weights as a clean word or as a neighbour.
-_MIN_OCCURRENCES = 5
-# Those weights start out as if they had already met a gradient of this square, so that one sighting moves them little.
-_CONTEXT_DAMPING = 25.0
+# A clean or neighbouring word gets a weight if it goes with this many mistaken tags. Fewer would be learned by heart.
+_MIN_MISTAKES = 3
 _MIN_SPAN_PROBABILITY = 0.5
 # Marginals below this are left out of a document's evidence, or sheer length would make it toxic.
 _MIN_EVIDENCE = 0.05
@@ -56,6 +54,15 @@ def _from_neighbours(lent: np.ndarray, is_first: np.ndarray, nothing: float) ->
     return np.stack([np.where(is_first, nothing, before), np.where(np.roll(is_first, -1), nothing, after)])
 
 
+def _telling_features(words: Words, excess: np.ndarray) -> pa.Array:
+    """The whole words and neighbours at which the ``excess`` of marginals over labels adds up, either way."""
+    n_distinct, is_first = len(words.distinct), positions_within(words.counts) == 0
+    kinds = [words.codes, *_from_neighbours(np.stack([words.codes] * 2), is_first, n_distinct)]
+    mistakes = np.concatenate([np.bincount(codes, excess, n_distinct)[:n_distinct] for codes in kinds])
+    wholes = _word_features(words.distinct)[len(_PREFIX_LENGTHS) * n_distinct :]
+    return pa.concat_arrays([wholes, _neighbour_features(words.distinct)]).filter(np.abs(mistakes) >= _MIN_MISTAKES)
+
+
 def _by_kind(values: pa.Array) -> np.ndarray:
     return values.to_numpy().reshape(1 + len(_PREFIX_LENGTHS), -1).astype(np.int64)
 
@@ -165,14 +172,21 @@ class ToxicityTagger:
     ) -> ToxicityTagger:
         """Maximise the conditional likelihood of the word ``labels``, then calibrate on the texts' labels.
 
-        Toxic words get weights for their prefixes; all common words, clean ones too, as wholes and as neighbours.
-        Now and then a word's longer features are hidden, so that its stem alone will do for an unseen form.
+        A first fit has weights for the toxic words and their prefixes. Every word of the texts is then tried
+        as a whole and as a neighbour, and a second fit adds those that explain the first's mistakes (McCallum, 2003).
         In the calibration, each text counts as the number of documents that it ``stands_for``.
         """
         cues = pc.unique(_word_features(words.distinct.take(sorted_distinct(words.codes[labels]))))
-        common = words.distinct.filter(np.bincount(words.codes, minlength=len(words.distinct)) >= _MIN_OCCURRENCES)
-        wholes = _word_features(common)[len(_PREFIX_LENGTHS) * len(common) :]
-        features = pc.unique(pa.concat_arrays([cues, wholes, _neighbour_features(common)]))
+        model = cls._fit_chain(words, labels, cues)
+        added = _telling_features(words, model.marginals(words) - labels)
+        if len(added):
+            model = cls._fit_chain(words, labels, pc.unique(pa.concat_arrays([cues, added])))
+        evidence = _summary(words, model.marginals(words))
+        return replace(model, calibration=fit_logistic(evidence, is_toxic, 0.1, counts=stands_for))
+
+    @classmethod
+    def _fit_chain(cls, words: Words, labels: np.ndarray, features: pa.Array) -> ToxicityTagger:
+        """Now and then a word's longer features are hidden, so that its stem alone will do for an unseen form."""
         slots, lent = _slots(words.distinct, features)
         is_first, bounds = positions_within(words.counts) == 0, np.append(0, np.cumsum(words.counts))
         random = np.random.default_rng(0)
@@ -196,10 +210,7 @@ class ToxicityTagger:
 
         start = np.zeros(5 + len(features))
         start[4] = np.log((labels.sum() + 1) / (len(labels) + 1_000))
-        damping = _CONTEXT_DAMPING * (np.arange(len(start)) >= 5 + len(cues))
-        model = unpack(descend(gradient, start, _STEPS if labels.any() else 0, _RATE, damping))
-        evidence = _summary(words, model.marginals(words))
-        return replace(model, calibration=fit_logistic(evidence, is_toxic, 0.1, counts=stands_for))
+        return unpack(descend(gradient, start, _STEPS if labels.any() else 0, _RATE))
 
     def _weights_at(self, slots: np.ndarray) -> np.ndarray:
         return np.append(self.weights, 0.0)[slots]

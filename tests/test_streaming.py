@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
 from tests.support import add_file, assert_same_table, read_rows, rows_of, run_sql
+from tonemill.config import Training
+from tonemill.models.feature_models import FeatureModel
+from tonemill.models.shapes import ModelShape
+from tonemill.models.text_model import TextModel
+from tonemill.models.word_vectors import WordVectors
+from tonemill.operators import token_vectors
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.plans.train import fit_baseline
 from tonemill.queries import prediction, preparation, streams
@@ -82,6 +88,19 @@ def test_film_totals_equal_those_of_batch_scoring(spark, small_dir, tmp_path):
     assert_same_table(streams.stream_film_sentiment(spark, small_dir), result)
 
 
+@pytest.mark.parametrize("job", [LivePredictions, FilmSentiment])
+def test_vectors_too_large_for_a_worker_give_the_same_results(spark, small_dir, tmp_path, monkeypatch, job):
+    tables = (read_table(spark, small_dir, name) for name in ("saved_vocabulary", "token_vectors"))
+    vectors = WordVectors.from_tables(*tables)
+    classifier = FeatureModel.untrained(ModelShape.of("sequence"), vectors.tokens.n_ids, Training(), vectors)
+    model = TextModel(classifier, vectors.vocabulary)
+    expected = job(spark, f"{tmp_path}/at_once", model).catch_up(stream_table(spark, small_dir, "incoming_texts"))
+    monkeypatch.setattr(token_vectors, "MAX_MODEL_VALUES", 100)
+    assert not model.scores_streams
+    result = feed_in_parts(job(spark, f"{tmp_path}/job", model), small_dir, "incoming_texts", tmp_path)
+    assert_same_table(result, expected)
+
+
 @pytest.mark.parametrize("limit", [100_000, 1], ids=["broadcast", "join"])
 def test_daily_totals_and_sequences(spark, small_dir, tmp_path, limit):
     vocabulary = Vocabulary(max_broadcast_words=limit).with_entries(read_table(spark, small_dir, "saved_vocabulary"))

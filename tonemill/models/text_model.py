@@ -18,6 +18,7 @@ from tonemill.models.network import BiLstm, ForeignModel
 from tonemill.models.network_file import NetworkFile
 from tonemill.models.records import Epoch, History, RunRecord
 from tonemill.models.shapes import BUILT_IN_SHAPES, ModelShape
+from tonemill.models.word_vectors import WordVectors
 from tonemill.operators.vocabulary import Vocabulary
 from tonemill.session import run_together
 from tonemill.sources import files
@@ -61,14 +62,23 @@ class TextModel:
     history: History = ()
     class_names: tuple[str, str] = SENTIMENTS
 
+    @property
+    def _vectors(self) -> WordVectors | None:
+        return self.classifier.vectors if isinstance(self.classifier, FeatureModel | SuppliedModel) else None
+
+    @property
+    def scores_streams(self) -> bool:
+        """Word vectors too large for a worker can be joined to tables only, such as the batches of a stream."""
+        return self._vectors is None or self._vectors.tokens.fits_a_worker
+
     def encode_texts(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Add the ids that the classifier reads, cleaning and encoding raw texts as in training."""
         return self.encode_tokens(self.vocabulary.tokenize(rows.withColumn("_text", F.col(text_column)), "_text"))
 
     def encode_tokens(self, tokenized: DataFrame) -> DataFrame:
         """The same for rows whose texts are already cleaned into ``tokens``."""
-        if isinstance(self.classifier, FeatureModel | SuppliedModel) and self.classifier.vectors:
-            tokenized = self.classifier.vectors.encode(tokenized)
+        if self._vectors:
+            tokenized = self._vectors.encode(tokenized)
         return self.vocabulary.encode_tokens(tokenized, F.col("tokens"))
 
     def score_texts(self, rows: DataFrame, text_column: str) -> DataFrame:

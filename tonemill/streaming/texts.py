@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,24 +28,44 @@ def _utc_date(time: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class LivePredictions(StreamJob):
-    """Appends each text's prediction to a Parquet table exactly once."""
+class _ScoringJob(StreamJob):
+    """A job that begins by scoring the texts, with a model whose word vectors may be of any size."""
 
     model: TextModel
 
+    def _scored(
+        self, stream: DataFrame, score: Callable[[DataFrame], DataFrame]
+    ) -> Generator[DataStreamWriter, None, DataFrame]:
+        """Return the stream that ``score`` makes, with a row per ``text_id``, after yielding any stage it needs.
+
+        If the model can score only tables, a first stage appends each batch's scores to a folder, which is
+        then followed. A replayed batch appends them again, and they are dropped like any redelivery.
+        """
+        if self.model.scores_streams:
+            return score(stream)
+        folder, schema = f"{self.path}/scored", score(self.spark.createDataFrame([], stream.schema)).schema
+        # A folder has to exist before it can be followed.
+        self.spark.createDataFrame([], schema).write.parquet(folder, mode="ignore")
+        yield self._appending(stream, lambda batch: score(batch).write.parquet(folder, mode="append"))
+        return drop_redeliveries(self.spark.readStream.schema(schema).parquet(folder), "text_id")
+
+
+@dataclass(frozen=True)
+class LivePredictions(_ScoringJob):
+    """Appends each text's prediction to a Parquet table exactly once."""
+
     def table(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/predictions")
 
     def _stages(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        yield predict(self.model, stream).writeStream.format("parquet").option("path", f"{self.path}/predictions")
+        predictions = yield from self._scored(stream, partial(predict, self.model))
+        yield predictions.writeStream.format("parquet").option("path", f"{self.path}/predictions")
 
 
 @dataclass(frozen=True)
-class FilmSentiment(StreamJob):
+class FilmSentiment(_ScoringJob):
     """Keeps running totals of predicted sentiment per film."""
 
-    model: TextModel
-
     @property
     def _totals(self) -> KeyedTables:
         return KeyedTables(self.spark, f"{self.path}/totals", index="films", key=("film_id",))
@@ -52,9 +73,12 @@ class FilmSentiment(StreamJob):
     def table(self) -> DataFrame:
         return self._totals.read()
 
+    def _probabilities(self, texts: DataFrame) -> DataFrame:
+        once = drop_redeliveries(texts.select("text_id", "film_id", "body"), "text_id")
+        return self.model.score_texts(once, "body").drop("body")
+
     def _stages(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        texts = drop_redeliveries(stream.select("text_id", "film_id", "body"), "text_id")
-        scored = self.model.score_texts(texts, "body")
+        scored = yield from self._scored(stream, self._probabilities)
         predicted = prediction(F.col("probability"))
         totals = scored.groupBy("film_id").agg(
             F.count("*").alias("n_texts"),

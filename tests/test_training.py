@@ -135,9 +135,25 @@ def test_the_record_says_whether_the_fit_converged(dataset, tmp_path):
     assert settled.record.training["steps_per_epoch"] == 50
 
 
-def test_a_converged_model_stays_as_it_is_until_the_stopping_rule_ends_the_run(dataset):
-    history = fit_classifier(dataset, LOGISTIC, Training(steps_per_epoch=50))[1]
-    assert [(epoch.val_loss, epoch.converged) for epoch in history] == [(history[0].val_loss, True)] * 6
+def test_a_model_at_its_optimum_is_fitted_in_every_epoch_but_stays_as_it_is(dataset, monkeypatch):
+    steps, fit_epoch = [], FeatureModel.fit_epoch
+
+    def counted(model, train, n_rows, training):
+        steps.append(training.steps_per_epoch)
+        return fit_epoch(model, train, n_rows, training)
+
+    monkeypatch.setattr(FeatureModel, "fit_epoch", counted)
+    history = fit_classifier(dataset, LOGISTIC, Training(steps_per_epoch=50, tolerance=1e-9))[1]
+    first, *later = (epoch for epoch in history if epoch.converged)
+    assert steps == [50] * first.epoch + [1] * len(later) and len(history) == lowest_loss(history).epoch + 5
+    assert {epoch.val_loss for epoch in later} == {first.val_loss}
+
+
+def test_training_can_end_with_the_first_converged_epoch_and_stays_ended(dataset, tmp_path):
+    training = Training(steps_per_epoch=2, stop_on_convergence=True)
+    *earlier, last = EpochTrainer(dataset, LOGISTIC, str(tmp_path), training).epochs()
+    assert earlier and last.converged and not any(epoch.converged for epoch in earlier)
+    assert list(EpochTrainer(dataset, LOGISTIC, str(tmp_path), training).epochs()) == []
 
 
 def test_a_supplied_classifier_is_stopped_by_a_callback_and_stays_stopped(spark, dataset, tmp_path):

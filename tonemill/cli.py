@@ -235,6 +235,7 @@ def _add_training(parser: ArgumentParser) -> None:
     parser.add_argument("--epochs", "-e", type=int, default=Training.epochs, help="most epochs")
     parser.add_argument("--steps-per-epoch", type=int, default=Training.steps_per_epoch, help="most passes per epoch")
     parser.add_argument("--tolerance", type=float, default=Training.tolerance, help="gain that counts as converged")
+    parser.add_argument("--stop-on-convergence", action="store_true", help="end with the first converged epoch")
     parser.add_argument("--batch-size", "-b", type=int, default=Training.batch_size, help="rows a perceptron stacks")
     parser.add_argument("--learning-rate", type=float, default=Training.learning_rate, help="share of a move taken")
     parser.add_argument("--penalty", type=float, default=Training.penalty, help="L2 penalty on the summed loss")

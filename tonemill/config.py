@@ -106,6 +106,7 @@ class Training:
 
     An epoch is up to ``steps_per_epoch`` steps of MLlib's L-BFGS, each a pass over all train rows. The fit
     has converged once half an epoch lowers the objective by no more than the share ``tolerance``.
+    Later epochs take a single step, unless ``stop_on_convergence`` ends the training there.
     ``learning_rate`` is the share of an epoch's move that is taken. A perceptron stacks ``batch_size`` rows.
 
     A regression's L2 ``penalty`` applies per phrase width to the summed loss, so it fades as the data grows.
@@ -123,6 +124,7 @@ class Training:
     hash_bits: int = 18
     seed: int = DEFAULT_SEED
     rules: StoppingRules | None = StoppingRules()
+    stop_on_convergence: bool = False
 
     def __post_init__(self) -> None:
         _require_positive(self, "embedding_dim", "batch_size", "epochs", "steps_per_epoch", "hash_bits")

@@ -34,6 +34,8 @@ _PROGRESS = "progress.json"
 _ROWS_PER_FILE, _FEWEST_FILES = 50_000, 8
 # A task with fewer features than this spends most of each step on being scheduled and on sending its gradient.
 _FEWEST_TASK_BYTES = 4 << 20
+# A loss that changes by less than this share has changed only by the order in which Spark adds.
+_ROUNDING = 1e-7
 # Tells MLlib that there are two classes, even if the train rows hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -125,23 +127,29 @@ class EpochTrainer:
     def _run_epoch(self) -> dict:
         """Fit once more, and return the figures.
 
-        A model that has converged stays as it is and keeps its figures. More passes would cost as much
-        as ever, and leave it to rounding which epoch is best.
+        A model that has converged takes a single step. If that changes its loss by no more than rounding
+        it stays as it was, so that rounding never decides which epoch is best.
         """
         training, last = self._training, self.history[-1] if self.history else None
         if training.rules:
             training = replace(training, learning_rate=next_rate(self.history, training.learning_rate, training.rules))
-        if last and last.converged:
-            return {name: getattr(last, name) for name in (*CURVES, "converged")} | {"lr": training.learning_rate}
+        was_converged = bool(last and last.converged)
+        if was_converged:
+            training = replace(training, steps_per_epoch=1)
         train = self._examples.where(F.col("split") == "train").drop("split").withMetadata("label", _TWO_CLASSES)
         train = train.coalesce(math.ceil(input_bytes(self._examples) / _FEWEST_TASK_BYTES))
-        self._model, notes = self._model.fit_epoch(train, self._dataset.sizes["train"], training)
-        return notes | self._model.measure(self._examples)
+        moved, notes = self._model.fit_epoch(train, self._dataset.sizes["train"], training)
+        figures = moved.measure(self._examples)
+        if was_converged and math.isclose(figures["loss"], last.loss, rel_tol=_ROUNDING):
+            return notes | {name: getattr(last, name) for name in CURVES}
+        self._model = moved
+        return notes | figures
 
     def _is_over(self) -> bool:
         history, rules = self.history, self._training.rules
-        was_stopped = bool(history) and history[-1].stop_requested
-        return len(history) >= self._training.epochs or was_stopped or bool(rules and has_stalled(history, rules))
+        if history and (history[-1].stop_requested or (history[-1].converged and self._training.stop_on_convergence)):
+            return True
+        return len(history) >= self._training.epochs or bool(rules and has_stalled(history, rules))
 
     def _save(self) -> None:
         dataset = self._dataset

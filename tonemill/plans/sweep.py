@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.config import CorpusColumns, Preparation
+from tonemill.config import CorpusColumns, Preparation, Training
 from tonemill.functions.sequences import cap_ids
 from tonemill.operators.classification import with_ratios
 from tonemill.operators.curves import roc_auc
@@ -27,7 +27,7 @@ def _held_out_scores(widest: Dataset, candidate: int, max_words: int, max_len: i
     sequence = cap_ids(F.slice("sequence", 1, max_len), max_words)
     preparation = replace(widest.preparation, max_words=max_words, max_len=max_len)
     narrowed = replace(widest, preparation=preparation, rows=widest.rows.withColumn("sequence", sequence))
-    classifier, _ = fit_classifier(narrowed, "bag_of_words")
+    classifier, _ = fit_classifier(narrowed, "bag_of_words", Training(stop_on_convergence=True))
     limits = [F.lit(value).alias(name) for name, value in zip(_LIMITS, (candidate, max_words, max_len))]
     return checkpoint(classifier.score(narrowed.split("val", "test")).select(*limits, "split", "label", "probability"))
 

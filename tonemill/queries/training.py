@@ -27,6 +27,9 @@ from tonemill.session import new_folder, spread
 from tonemill.sources.tables import read_table, table_path
 from tonemill.sources.versions import read_published
 
+# For jobs that want a model and not its learning curve.
+_TO_CONVERGENCE = Training(stop_on_convergence=True)
+
 
 def _saved_vectors(spark: SparkSession, data_dir: str) -> WordVectors:
     word_index, vectors = read_table(spark, data_dir, "saved_vocabulary"), read_table(spark, data_dir, "token_vectors")
@@ -47,14 +50,14 @@ def _score_table(scored: DataFrame) -> DataFrame:
 
 
 def _fit_and_score(dataset: Dataset, model_type: str) -> DataFrame:
-    classifier, _ = fit_classifier(dataset, model_type)
+    classifier, _ = fit_classifier(dataset, model_type, _TO_CONVERGENCE)
     return _score_table(classifier.score(dataset.rows))
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit logistic regression on word counts, save it with its record and loss history, and score every review."""
     dataset = _prepared(spark, data_dir)
-    model = train_model(dataset, "bag_of_words", new_folder(spark, "model"))
+    model = train_model(dataset, "bag_of_words", new_folder(spark, "model"), _TO_CONVERGENCE)
     return _score_table(model.classifier.score(dataset.rows))
 
 
@@ -76,7 +79,7 @@ def ensemble_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's probability from a model as trained, and from its saved copy given the raw text."""
     dataset, path = _prepared(spark, data_dir), new_folder(spark, "model")
-    trained = train_model(dataset, "bag_of_words", path)
+    trained = train_model(dataset, "bag_of_words", path, _TO_CONVERGENCE)
     loaded = TextModel.load(spark, f"{path}/{FINAL}")
     before = trained.classifier.score(dataset.rows).withColumnRenamed("probability", "probability_before")
     after = loaded.score_texts(spread(read_table(spark, data_dir, "reviews")), "review")
@@ -119,7 +122,7 @@ def train_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train five kinds of classifier on one prepared dataset and name the one with the best test F1."""
     corpus, path = read_table(spark, data_dir, "reviews"), new_folder(spark, "experiment")
     options = {"vectors": _saved_vectors(spark, data_dir), "sources": _sources(data_dir)}
-    models = experiment.train_and_compare(corpus, path, **options)
+    models = experiment.train_and_compare(corpus, path, training=_TO_CONVERGENCE, **options)
     columns = ("model_type", "ordinal", "test_samples", *COMPARED_METRICS, "val_f1", "is_best")
     return models.fillna(0.0, list(COMPARED_METRICS)).select(*columns)
 
@@ -194,7 +197,7 @@ def train_model_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         ModelShape.of("sequence", "hidden_128", hidden_units=128, stretches=4),
     ]
     options = {"vectors": _saved_vectors(spark, data_dir), "sources": _sources(data_dir)}
-    experiment.train_and_compare(corpus, path, shapes, choose_on="val", **options)
+    experiment.train_and_compare(corpus, path, shapes, training=_TO_CONVERGENCE, choose_on="val", **options)
 
     def scores_of(name: str) -> DataFrame:
         model, scored = experiment.score_from_saved(spark, path, name)
@@ -217,7 +220,7 @@ def train_with_own_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn small word vectors from the train texts, fit a perceptron on them, and score from the saved copy."""
     corpus, path = read_table(spark, data_dir, "reviews"), new_folder(spark, "experiment")
     shape = ModelShape.of("sequence", hidden_units=32)
-    settings = Preparation(max_words=1_000, max_len=100), Training(embedding_dim=32)
+    settings = Preparation(max_words=1_000, max_len=100), Training(embedding_dim=32, stop_on_convergence=True)
     experiment.train_and_compare(corpus, path, [shape], *settings, sources=_sources(data_dir))
     model, scored = experiment.score_from_saved(spark, path, shape.model_type)
     dimensions = F.lit(model.classifier.vectors.tokens.dimensions).alias("embedding_dim")

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from tonemill.llm.offsets import Encoded, OffsetEncoder
 from tonemill.session import shuffle_partitions
 from tonemill.sources.tables import require_columns
 
@@ -52,7 +53,7 @@ def mask_tokens(starts: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> np.n
     return np.cumsum(edges[:-1]) > 0
 
 
-def _load_tokenizer(path: str) -> str:
+def _load_tokenizer(path: str) -> OffsetEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
@@ -60,7 +61,7 @@ def _load_tokenizer(path: str) -> str:
     controls = [token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special]
     if unguarded := [control for control in controls if "<|" not in control]:
         raise ValueError(f"Texts could smuggle in the special tokens {unguarded}, which escaping does not cover")
-    return tokenizer.to_str()
+    return OffsetEncoder.of(tokenizer)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -91,15 +92,14 @@ def _rendered_length(turn: dict) -> int:
     return len(turn["header"]) + len(turn["text"]) + len(END)
 
 
-def _render(turns: Sequence[dict], tokenizer: Tokenizer, learn_end: bool) -> dict:
+def _render(turns: Sequence[dict], encode: Callable[[str], Encoded], learn_end: bool) -> dict:
     pieces = [piece for turn in turns for piece in (turn["header"], turn["text"], END)]
     piece_ends = np.cumsum([len(piece) for piece in pieces]).reshape(-1, 3)
     spans = piece_ends[[turn["learned"] for turn in turns]][:, [0, 2 if learn_end else 1]]
     text = "".join(pieces)
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    starts, ends = np.array(encoding.offsets, np.int32).T
+    ids, starts, ends = encode(text)
     mask = mask_tokens(starts, ends, spans)
-    return {"text": text, "input_ids": encoding.ids, "token_starts": starts, "token_ends": ends, "loss_mask": mask}
+    return {"text": text, "input_ids": ids, "token_starts": starts, "token_ends": ends, "loss_mask": mask}
 
 
 def format_conversations(
@@ -122,16 +122,16 @@ def format_conversations(
     role or text is empty, rows without a ``conv_id`` form one conversation, other columns are ignored.
     """
     require_columns(turns, ["conv_id", "turn", "role", "text"], "table of conversations")
-    definition = turns.sparkSession.sparkContext.broadcast(_load_tokenizer(tokenizer_path))
+    tokenizer = turns.sparkSession.sparkContext.broadcast(vars(_load_tokenizer(tokenizer_path)))
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_FORMATTED)])
     arrow_schema = to_arrow_schema(schema)
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        tokenizer = None
+        encode = None
         for conv_id, members in groupby(_rows(batches), itemgetter("conv_id")):
-            tokenizer = tokenizer or Tokenizer.from_str(definition.value)
+            encode = encode or OffsetEncoder(**tokenizer.value).start()
             for number, part in enumerate(_runs(members, _rendered_length, max_part_chars or math.inf)):
-                yield {"conv_id": conv_id, "part": number, **_render(part, tokenizer, learn_end)}
+                yield {"conv_id": conv_id, "part": number, **_render(part, encode, learn_end)}
 
     ordered = (
         turns.select("conv_id", "turn", "role", "text")

@@ -79,6 +79,13 @@ def test_a_conversation_is_one_row_however_its_turns_are_numbered_and_however_lo
     assert rows_of(read_back) == [(conv, 0, True, ["4"]) for conv in numbers]
 
 
+def test_only_the_final_part_of_each_conversation_is_last(turns):
+    parts = format_conversations(turns, tokenizer_path(CHAT_TOKENIZER), max_part_chars=90)
+    marked = F.collect_list(F.when(F.col("is_last"), F.col("part")))
+    ends = rows_of(parts.groupBy("conv_id").agg(F.max("part"), marked))
+    assert all(last == [final] for _, final, last in ends) and any(final for _, final, _ in ends)
+
+
 def test_tokens_that_overlap_a_span_are_masked():
     starts, ends = np.array([0, 2, 5, 5, 6, 9]), np.array([2, 5, 6, 6, 9, 12])
     assert chat.mask_tokens(starts, ends, np.array([[1, 1], [4, 6], [9, 10]])).tolist() == [0, 1, 1, 1, 0, 1]

@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -29,10 +29,11 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _ROWS_PER_BATCH = 128
 _ROW_CHARS, _BATCH_CHARS = 256, 1 << 19
 _FORMATTED = (
-    "part int, text string, input_ids array<int>, token_starts array<int>, token_ends array<int>, "
+    "part int, is_last boolean, text string, input_ids array<int>, token_starts array<int>, token_ends array<int>, "
     "loss_mask array<boolean>"
 )
 _AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long"
+_DIGESTED = {"turns_sha256": "transcript", "loss_sha256": "learned"}
 
 
 def escape(text: Column) -> Column:
@@ -111,12 +112,12 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` as whole conversations and encode each once.
 
-    Returns ``conv_id, part, text, input_ids``, each token's span in code points as
+    Returns ``conv_id, part, is_last, text, input_ids``, each token's span in code points as
     ``token_starts`` and ``token_ends``, and a ``loss_mask`` over the texts of ``learned_roles``, with
     their end markers if ``learn_end``. Control strings inside roles and texts are escaped.
 
-    A conversation is one row, with ``part`` 0. Set ``max_part_chars`` where one may outgrow a task's memory:
-    a longer one then goes on, between two turns, in further parts with the same tokens as the whole would have.
+    A conversation is one row, whose ``part`` 0 ``is_last``. Set ``max_part_chars`` where one may outgrow a task's
+    memory: a longer one then goes on, between two turns, in further parts with the same tokens as the whole would have.
 
     Turns are ordered by ``turn``, null first, and then by role and text; repeated rows all stay. A null
     role or text is empty, rows without a ``conv_id`` form one conversation, other columns are ignored.
@@ -130,8 +131,9 @@ def format_conversations(
         encode = None
         for conv_id, members in groupby(_rows(batches), itemgetter("conv_id")):
             encode = encode or OffsetEncoder(**tokenizer.value).start()
-            for number, part in enumerate(_runs(members, _rendered_length, max_part_chars or math.inf)):
-                yield {"conv_id": conv_id, "part": number, **_render(part, encode, learn_end)}
+            parts = _runs(members, _rendered_length, max_part_chars or math.inf)
+            for number, (part, following) in enumerate(pairwise(chain(parts, [None]))):
+                yield {"conv_id": conv_id, "part": number, "is_last": not following, **_render(part, encode, learn_end)}
 
     ordered = (
         turns.select("conv_id", "turn", "role", "text")
@@ -176,7 +178,8 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over role, line feed, text, line feed of each turn;
     ``loss_chars`` and ``loss_sha256`` of all text under the mask; ``formatted_chars`` and ``n_tokens``.
-    The parts of a huge conversation stream through the digests one at a time.
+    A conversation of one part is digested where it lies. Only the texts of the others are shuffled,
+    and stream through their digests one part at a time.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_AUDIT)])
     arrow_schema = to_arrow_schema(schema)
@@ -184,26 +187,30 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for conv_id, parts in groupby(_rows(batches), itemgetter("conv_id")):
             sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
-            turns, loss = hashlib.sha256(), hashlib.sha256()
+            running = {name: hashlib.sha256() for name in _DIGESTED}
             for part in parts:
-                turns.update(part["transcript"].encode())
-                loss.update(part["learned"].encode())
+                for name, text in _DIGESTED.items():
+                    running[name].update(part[text].encode())
                 sums = {name: total + part[name] for name, total in sums.items()}
-            yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **sums}
+            yield {"conv_id": conv_id, **{name: part[name] or running[name].hexdigest() for name in running}, **sums}
 
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = formatted.withColumn("turns", parse_turns(F.col("text"))).select(
         "conv_id",
         "part",
+        "is_last",
         F.array_size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("transcript"),
         F.array_join(masked_texts(), "").alias("learned"),
         F.length("text").alias("formatted_chars"),
         F.array_size("input_ids").alias("n_tokens"),
     )
+    is_whole = F.col("is_last") & (F.col("part") == 0)
     return (
-        read_back.repartition("conv_id")
+        read_back.withColumn("loss_chars", F.length("learned"))
+        .withColumns({name: F.when(is_whole, F.sha2(text, 256)) for name, text in _DIGESTED.items()})
+        .withColumns({text: F.when(is_whole, "").otherwise(F.col(text)) for text in _DIGESTED.values()})
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
-        .withColumn("loss_chars", F.length("learned"))
         .mapInArrow(lambda batches: _batches(digests(batches), arrow_schema), schema)
     )

@@ -3,12 +3,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, made_up_words, spaced_words
 from tests.support import frame, rows_of
-from tonemill.llm import MinHashing, find_near_duplicates
+from tonemill.llm import MinHashing, find_near_duplicates, near_duplicates
 from tonemill.llm.components import connected_components
 from tonemill.llm.minhash import CoordinateIndex
+from tonemill.llm.tables import deal_by_weight
 
 
 def corpus():
@@ -54,6 +56,23 @@ def test_groups_match_brute_force(spark, pack_bytes):
     assert 40 < sum(kept for *_, kept in expected) < 140
 
 
+def test_a_list_through_many_packs_is_joined_in_tiles_that_give_each_route_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_TILE_PACKS", 3)
+    holders = [(1, pack, [pack] * (pack % 2)) for pack in range(20)] + [(2, 0, [77]), (2, 50, [])]
+    routes = near_duplicates._routes(frame(spark, "pair long, pack long, strays array<long>", holders))
+    meeting = [(a, b) for a in holders for b in holders if a[0] == b[0] and a[1] != b[1] and a[2]]
+    assert sorted(rows_of(routes)) == sorted((a[1], a[2], b[1]) for a, b in meeting)
+
+
+def test_groups_are_dealt_whole_to_evenly_loaded_tasks(spark):
+    rows = [(pack, 10) for pack in range(400) for _ in range(50 if pack % 20 == 0 else 1)]
+    dealt = deal_by_weight(frame(spark, "pack long, weight long", rows), ["pack"], 1_000)
+    placed = rows_of(dealt.select("pack", "weight", F.spark_partition_id()))
+    assert [row[:2] for row in placed] == rows and len(set(placed)) == 400
+    loads = np.bincount([task for *_, task in placed]) * 10
+    assert len(loads) >= 14 and np.ptp(loads) <= 500
+
+
 def test_prefix_and_skip_merging_count_like_a_full_comparison():
     random = np.random.default_rng(0)
     signatures = random.integers(0, 2, (60, 16)) * 16 + np.arange(16)

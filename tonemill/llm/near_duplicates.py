@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 
 from tonemill.llm.components import connected_components
 from tonemill.llm.minhash import CoordinateIndex, MinHashing
-from tonemill.llm.tables import only_rows, row_key, store, texts_of, without_rows
+from tonemill.llm.tables import deal_by_weight, only_rows, row_key, store, texts_of, without_rows
 from tonemill.llm.words import text_slices
-from tonemill.operators.joins import salted_join
+from tonemill.operators.joins import broadcast_if_small, salted_join
 
 PACK_BYTES = 4 << 20
 
 # What a node costs a task besides its text. It also keeps a pack to a few hundred nodes.
 _NODE_BYTES = 8 << 10
+_TASK_BYTES = 4 * PACK_BYTES
+# A list that runs through more packs than this is joined with itself in square tiles of about this side.
+_TILE_PACKS = 256
 
 
 def find_near_duplicates(
@@ -152,10 +155,8 @@ def _open_visits(placed: DataFrame, pack_bytes: int) -> DataFrame | None:
         return None
     strays = F.collect_list(F.when(F.col("group") != F.col("leader"), F.col("node"))).alias("strays")
     holders = store(salted_join(entries, lists, "pair").groupBy("pair", "pack").agg(strays))
-    leaving = holders.where(F.array_size("strays") > 0).withColumnRenamed("pack", "home")
     visits = (
-        leaving.join(holders.select("pair", "pack"), "pair")
-        .where(F.col("home") != F.col("pack"))
+        _routes(holders)
         .groupBy("home", "pack")
         .agg(F.array_distinct(F.flatten(F.collect_list("strays"))).alias("strays"))
         .select("pack", F.explode("strays").alias("node"))
@@ -164,6 +165,19 @@ def _open_visits(placed: DataFrame, pack_bytes: int) -> DataFrame | None:
     return _share_out(weighed, "pack", "shift", pack_bytes).select("node", "pack", "shift")
 
 
+def _routes(holders: DataFrame) -> DataFrame:
+    """``home, strays, pack``: the strays of each pack of a list, with each other pack of that list."""
+    sides = holders.groupBy("pair").agg(F.ceil(F.count("*") / _TILE_PACKS).alias("n_tiles"))
+    tiled = holders.join(broadcast_if_small(store(sides.where(F.col("n_tiles") > 1))), "pair", "left")
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    own, every = F.pmod(F.xxhash64("pack"), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    leaving = tiled.where(F.array_size("strays") > 0)
+    leaving = leaving.select("pair", F.col("pack").alias("home"), "strays", own.alias("across"), every.alias("down"))
+    hosts = tiled.select("pair", "pack", every.alias("across"), own.alias("down"))
+    routes = leaving.join(hosts, ["pair", "across", "down"])
+    return routes.where(F.col("home") != F.col("pack")).select("home", "strays", "pack")
+
+
 def _meet(members: DataFrame, visits: DataFrame, hashing: MinHashing, among_residents: bool) -> DataFrame:
     """Join each pack with its visitors.
 
@@ -186,11 +200,12 @@ def _meet(members: DataFrame, visits: DataFrame, hashing: MinHashing, among_resi
         np.minimum.at(smallest, groups, nodes)
         return pa.table({"node": nodes, "resident": resident, "group": nodes[groups], "smallest": smallest[groups]})
 
-    columns = ["pack", "shift", "node", "centrality", "text"]
+    columns = ["pack", "shift", "node", "centrality", "weight", "text"]
     if among_residents:
         hosts = members.withColumn("shift", F.lit(0))
     else:
         hosts = members.join(visits.select("pack", "shift").distinct(), "pack")
     guests = visits.join(members.withColumnRenamed("pack", "home"), "node").where(F.col("home") != F.col("pack"))
-    tasks = hosts.select(*columns, F.lit(True).alias("resident")).union(guests.select(*columns, F.lit(False)))
-    return tasks.groupBy("pack", "shift").applyInArrow(link, "node long, resident boolean, group long, smallest long")
+    present = hosts.select(*columns, F.lit(True).alias("resident")).union(guests.select(*columns, F.lit(False)))
+    meetings = deal_by_weight(present, ["pack", "shift"], _TASK_BYTES).groupBy("task", "pack", "shift")
+    return meetings.applyInArrow(link, "node long, resident boolean, group long, smallest long")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.operators.joins import broadcast_if_small
+from tonemill.operators.ordering import number_rows
 from tonemill.session import new_folder, spread
 from tonemill.sources.tables import require_columns
 
@@ -42,6 +44,25 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def deal_in_turn(rows: DataFrame, number: str, n_tasks: int) -> DataFrame:
+    """Partition rows by the remainder of the column ``number``, so that consecutive numbers load all tasks alike."""
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(min(max(n_tasks, 1), MAX_TASKS), number)
+
+
+def deal_by_weight(rows: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+    """Partition rows by a new column ``task``, keeping each group of ``keys`` whole, at about ``capacity`` in weight.
+
+    Groups are dealt in turn from the heaviest down, so two tasks differ by no more than one group's ``weight``.
+    Hashing would now and then pile several heavy groups on one task.
+    """
+    groups = store(rows.groupBy(*keys).agg(F.sum("weight").alias("weight")))
+    total = groups.agg(F.sum("weight")).first()[0] or 0
+    n_tasks = min(max(math.ceil(total / capacity), rows.sparkSession.sparkContext.defaultParallelism), MAX_TASKS)
+    turns = number_rows(groups, [F.desc("weight"), *keys], "turn")
+    tasks = broadcast_if_small(turns.select(*keys, (F.col("turn") % n_tasks).alias("task")))
+    return deal_in_turn(rows.join(tasks, list(keys)), "task", n_tasks)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, in enough partitions to keep all cores busy."""
     require_columns(docs, ["doc_id", "text"], "table of documents")

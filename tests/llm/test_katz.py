@@ -10,7 +10,7 @@ from pytest import approx
 
 from tests.llm.corpus import documents, made_up_words, spaced_words
 from tests.support import rows_of
-from tonemill.llm import KatzModel
+from tonemill.llm import KatzModel, katz, tables
 from tonemill.llm.katz import good_turing_discounts
 
 BEGIN, END, UNKNOWN = " begin", " end", " unknown"
@@ -74,6 +74,15 @@ def test_scores_match_the_plain_recursion_which_sums_to_one(spark, order, tmp_pa
     assert scores == sorted(expected, key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
 
 
+def test_scores_hold_when_shards_share_tasks_and_packets_arrive_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_TASKS", 5)
+    monkeypatch.setattr(katz, "_BYTES_AT_ONCE", 200)
+    plain = PlainKatz([text for _, text in TRAIN], 2)
+    with tables.setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        scores = rows_of(KatzModel.fit(documents(spark, TRAIN)).score(documents(spark, NEW)))
+    assert scores == [plain.row(*row) for row in NEW]
+
+
 def test_discounts_free_exactly_the_mass_of_the_singletons():
     having = {1: 1_000, 2: 300, 3: 140, 4: 80, 5: 52, 6: 36}
     taken = good_turing_discounts(having)

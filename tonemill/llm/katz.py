@@ -7,9 +7,10 @@ n-gram is pruned, and n-grams are exact rows of word ids, not hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tonemill.llm.lexicon import NO_WORD, START, Block, Lexicon, WordCounts, n_pieces
+from tonemill.llm.lexicon import NO_WORD, START, Block, Lexicon, WordCounts, deal_pieces, n_pieces
 from tonemill.llm.packets import deal, distinct_rows, pack, row_codes, shard_order, unpack
 from tonemill.llm.tables import store
 from tonemill.llm.words import scramble
-from tonemill.operators.joins import salted_join
+from tonemill.operators.joins import broadcast_if_small, salted_join
+from tonemill.operators.ordering import number_rows
 from tonemill.sources import files
 from tonemill.sources.versions import Versions
 
@@ -31,7 +33,7 @@ SHARD_TOKENS = 1 << 20
 _MAX_DISCOUNTED = 5
 # Trusted counts still give up this much, so that no context leaves nothing for unseen words.
 _RESERVE = 0.01
-_ENTRIES_AT_ONCE = 1 << 19
+_BYTES_AT_ONCE = 16 << 20
 _SCORES = "n_tokens long, n_known long, n_backed_off long, base_score double, score double"
 
 
@@ -99,7 +101,10 @@ def _shards(columns: Sequence[np.ndarray], n_shards: int) -> np.ndarray:
 
 
 def count_ngrams(corpus: DataFrame, order: int, n_shards: int) -> DataFrame:
-    """The ``count`` of every n-gram of an encoded corpus. Each block counts its own before the shuffle."""
+    """The ``count`` of every n-gram of an encoded corpus. Each block counts its own before the shuffle.
+
+    A shard adds up its packets as they stream in, so an n-gram that every block sends costs it no memory.
+    """
     names = _word_columns(order)
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,13 +113,17 @@ def count_ngrams(corpus: DataFrame, order: int, n_shards: int) -> DataFrame:
                 ngrams, which = Block.read(batch, number).ngrams(order)
                 yield deal(_shards(ngrams, n_shards), {**dict(zip(names, ngrams)), "count": np.bincount(which)})
 
-    def totals(packets: pa.Table) -> pa.Table:
-        ngrams, which = distinct_rows([unpack(packets[name])[0] for name in names])
-        counts = np.bincount(which, unpack(packets["count"])[0]).astype(np.int64)
-        return pa.table([*ngrams, counts], [*names, "count"])
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = dict.fromkeys([*names, "count"], np.zeros(0, np.int64))
+        for packets in _gathered(batches):
+            *words, counts = (np.append(values, unpack(packets[name])[0]) for name, values in so_far.items())
+            ngrams, which = distinct_rows(words)
+            so_far = dict(zip(so_far, [*ngrams, np.bincount(which, counts).astype(np.int64)]))
+        yield pa.record_batch(so_far)
 
     packets = corpus.mapInArrow(tallies, _schema("shard long", [*names, "count"], "binary"))
-    return store(packets.groupBy("shard").applyInArrow(totals, _schema("count long", names, "long")))
+    by_shard = deal_pieces(packets, "shard", n_shards).groupBy("shard")
+    return store(by_shard.applyInArrow(totals, _schema("count long", names, "long")))
 
 
 def _schema(first: str, names: Sequence[str], kind: str) -> str:
@@ -219,23 +228,27 @@ class KatzModel:
         """Score blocks made by this model's lexicon.
 
         A block sends each of its distinct n-grams to the shard that holds it, gets back counts and
-        backoff weights in the order in which it asked, and runs the recursion over its tokens.
+        backoff weights in the order in which it asked, and runs the recursion over its tokens. A shard
+        keeps only its own entries in memory while the questions stream past, however many blocks ask.
         """
-        n_bytes = corpus.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-        load = self.entries.count() + n_bytes * (self.order - 1) // 2
-        scorer = _Scorer(Unigrams(self.lexicon.counts), self.discounts, n_pieces(corpus, load, SHARD_TOKENS))
+        n_blocks, n_bytes = corpus.agg(F.count("*"), F.sum(F.octet_length("ids"))).first()
+        load = self.entries.count() + (n_bytes or 0) * (self.order - 1) // 2
+        n_shards = n_pieces(corpus, load, SHARD_TOKENS)
+        scorer = _Scorer(Unigrams(self.lexicon.counts), self.discounts, n_shards)
         names, values = _word_columns(self.order), ["count", "log_backoff"]
+        numbers = broadcast_if_small(number_rows(corpus.select("block"), ["block"], "number"))
+        corpus = corpus.join(numbers, "block").select(F.col("number").cast("int").alias("block"), "doc_ids", "ids")
 
-        asked = corpus.mapInArrow(scorer.questions, _schema("shard long", names, "binary") + ", block string")
+        asked = corpus.mapInArrow(scorer.questions, _schema("shard long", names, "binary") + ", block int")
         held = self.entries.mapInArrow(scorer.holdings, _schema("shard long", [*names, *values], "binary"))
-        by_shard = asked.groupBy("shard").cogroup(held.groupBy("shard"))
-        replies = _schema("block string, shard long", values, "binary")
-        # Spark counts the parameters of these functions, and would take a method's self for the group's key.
-        answers = by_shard.applyInArrow(lambda left, right: scorer.answers(left, right), replies)
+        packets = deal_pieces(held.unionByName(asked, allowMissingColumns=True), "shard", n_shards)
+        held_first = packets.sortWithinPartitions("shard", F.asc_nulls_first("block"))
+        answers = held_first.mapInArrow(scorer.answers, _schema("block int, shard int", values, "binary"))
+        blocks, replies = (deal_pieces(rows, "block", n_blocks).groupBy("block") for rows in (corpus, answers))
         doc_id = StructField("doc_id", corpus.schema["doc_ids"].dataType.elementType)
-        by_block = corpus.groupBy("block").cogroup(answers.groupBy("block"))
         schema = StructType([doc_id, *StructType.fromDDL(_SCORES)])
-        return by_block.applyInArrow(lambda left, right: scorer.scores(left, right), schema)
+        # Spark counts the parameters of this function, and would take a method's self for the group's key.
+        return blocks.cogroup(replies).applyInArrow(lambda left, right: scorer.scores(left, right), schema)
 
 
 class _Scorer:
@@ -264,11 +277,22 @@ class _Scorer:
                 yield packets.append_column("block", pa.repeat(name, len(packets)))
 
     def holdings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in _gathered(batches, _ENTRIES_AT_ONCE):
+        for entries in _gathered(batches):
             columns = {name: entries[name].to_numpy() for name in entries.column_names}
             yield deal(_shards([columns[name] for name in self._names], self._n_shards), columns)
 
-    def answers(self, asked: pa.Table, held: pa.Table) -> pa.Table:
+    def answers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Reply to packets that arrive shard by shard, each shard's entries ahead of its questions."""
+        for _, of_shard in groupby(_uniform_runs(batches), lambda run: run["shard"][0].as_py()):
+            held = []
+            for is_question, runs in groupby(of_shard, lambda run: run["block"][0].is_valid):
+                if is_question:
+                    for asked in _gathered(runs):
+                        yield from self._look_up(asked, pa.Table.from_batches(held, asked.schema)).to_batches()
+                else:
+                    held.extend(runs)
+
+    def _look_up(self, asked: pa.Table, held: pa.Table) -> pa.Table:
         questions, bounds = zip(*(unpack(asked[name]) for name in self._names))
         both = [np.append(question, unpack(held[name])[0]) for question, name in zip(questions, self._names)]
         wanted, keys = np.split(row_codes(both), [len(questions[0])])
@@ -316,12 +340,21 @@ class _Scorer:
         return pa.table({"doc_id": block.doc_ids} | {name: np.add.reduceat(x, firsts) for name, x in per_token.items()})
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    waiting = []
+def _uniform_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever the shard changes, or its entries give way to questions."""
+    for batch in batches:
+        kinds = 2 * batch["shard"].to_numpy().astype(np.int64) + np.asarray(batch["block"].is_valid())
+        for start, stop in pairwise([*np.flatnonzero(np.diff(kinds, prepend=-1)), len(batch)]):
+            yield batch[start:stop]
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, n_bytes = [], 0
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= n_rows:
+        n_bytes += batch.nbytes
+        if n_bytes >= _BYTES_AT_ONCE:
             yield pa.Table.from_batches(waiting)
-            waiting = []
+            waiting, n_bytes = [], 0
     if waiting:
         yield pa.Table.from_batches(waiting)

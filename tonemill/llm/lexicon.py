@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tonemill.llm.packets import distinct_rows, pack, ranked, unpack
-from tonemill.llm.tables import freeing_shuffles, store, texts_of
+from tonemill.llm.tables import deal_in_turn, freeing_shuffles, store, texts_of
 from tonemill.llm.words import Words, text_slices
 from tonemill.operators.ordering import number_rows
 from tonemill.sources.tables import require_columns
@@ -23,10 +23,17 @@ NO_WORD, UNKNOWN, START, END, FIRST_WORD = range(5)
 
 BLOCK_BYTES = 8 << 20
 
+_PIECES_PER_TASK = 3
+
 
 def n_pieces(rows: DataFrame, size: int, capacity: int) -> int:
     """How many pieces keep each within ``capacity``, and give every core a few."""
-    return max(math.ceil(size / capacity), 3 * rows.sparkSession.sparkContext.defaultParallelism)
+    return max(math.ceil(size / capacity), _PIECES_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def deal_pieces(rows: DataFrame, piece: str, total: int) -> DataFrame:
+    """Give each task a few of the ``total`` numbered pieces, so that more data means more tasks, not larger ones."""
+    return deal_in_turn(rows, piece, math.ceil(total / _PIECES_PER_TASK))
 
 
 @dataclass(frozen=True, eq=False)
@@ -109,8 +116,9 @@ class Lexicon:
         """
         require_columns(docs, ["doc_id", "text"], "table of documents")
         n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-        lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pieces(docs, n_bytes, block_bytes)))
-        lots = docs.select(lot.alias("lot"), "doc_id", "text").groupBy("lot")
+        n_lots = n_pieces(docs, n_bytes, block_bytes)
+        lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_lots))
+        lots = deal_pieces(docs.select(lot.alias("lot"), "doc_id", "text"), "lot", n_lots).groupBy("lot")
 
         def questions(texts: pa.Table) -> pa.Table:
             words = Words.split(texts["text"]).distinct.cast(pa.string())
@@ -126,7 +134,7 @@ class Lexicon:
             doc_ids = pa.ListArray.from_arrays([0, texts.num_rows], texts["doc_id"].combine_chunks())
             return pa.table({"doc_ids": doc_ids, "ids": pack(ids, np.array([0, len(ids)]))})
 
-        answers = lots.applyInArrow(questions, "lot long, word string").join(self.table, "word")
+        answers = lots.applyInArrow(questions, "lot int, word string").join(self.table, "word")
         schema = StructType().add("doc_ids", ArrayType(docs.schema["doc_id"].dataType)).add("ids", "binary")
-        blocks = lots.cogroup(answers.groupBy("lot")).applyInArrow(rewritten, schema)
+        blocks = lots.cogroup(deal_pieces(answers, "lot", n_lots).groupBy("lot")).applyInArrow(rewritten, schema)
         return store(blocks.select(F.uuid().alias("block"), "doc_ids", "ids"))

@@ -2,6 +2,8 @@ import random
 from dataclasses import astuple, replace
 from functools import partial
 from itertools import islice
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -17,6 +19,7 @@ from tonemill.models.records import highest_accuracy, lowest_loss
 from tonemill.models.shapes import LOGISTIC, ModelShape
 from tonemill.models.text_model import TextModel
 from tonemill.operators import token_vectors
+from tonemill.plans import experiment
 from tonemill.plans.epochs import CHECKPOINT, EpochTrainer
 from tonemill.plans.prepare import prepare_dataset
 from tonemill.plans.train import FINAL, fit_classifier, train_model
@@ -308,3 +311,27 @@ def test_degenerate_corpora_still_give_probabilities(spark, rows, tmp_path):
     names = ["naive_bayes", "bag_of_words", "sequence", "ensemble", LOGISTIC]
     for scores in run_together(spark, [partial(probabilities, name) for name in names]):
         assert len(scores) == len(rows) and all(0 <= score <= 1 for score in scores)
+
+
+def test_stored_features_are_removed_when_the_training_ends(embedded, monkeypatch):
+    stored, fit_epoch = [], FeatureModel.fit_epoch
+
+    def watched(model, train, n_rows, training):
+        stored.extend(Path(urlparse(uri).path) for uri in train.inputFiles())
+        assert all(path.exists() for path in stored)
+        return fit_epoch(model, train, n_rows, training)
+
+    monkeypatch.setattr(FeatureModel, "fit_epoch", watched)
+    fit_classifier(embedded, "sequence", Training(epochs=1, steps_per_epoch=1))
+    assert stored and not any(path.parents[1].exists() for path in stored)
+
+
+def test_models_that_each_fill_the_cluster_are_trained_in_turn(corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(experiment, "_TRAIN_ROWS_PER_CORE", 1)
+    training, seen = Training(epochs=2, steps_per_epoch=1), []
+
+    def note(epoch):
+        seen.append((epoch.epoch, (tmp_path / "models" / LOGISTIC / FINAL).exists()))
+
+    experiment.train_models(corpus, str(tmp_path), [LOGISTIC, "bag_of_words"], SMALL, training, callbacks=[note])
+    assert seen == [(1, False), (2, False), (1, True), (2, True)]

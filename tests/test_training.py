@@ -17,9 +17,10 @@ from tonemill.models.feature_models import FeatureModel, SuppliedModel
 from tonemill.models.features import FeatureSpace
 from tonemill.models.records import highest_accuracy, lowest_loss
 from tonemill.models.shapes import LOGISTIC, ModelShape
+from tonemill.models.solvers import Logistic
 from tonemill.models.text_model import TextModel
 from tonemill.operators import token_vectors
-from tonemill.plans import experiment
+from tonemill.plans import epochs, experiment
 from tonemill.plans.epochs import CHECKPOINT, EpochTrainer
 from tonemill.plans.prepare import prepare_dataset
 from tonemill.plans.train import FINAL, fit_classifier, train_model
@@ -335,3 +336,24 @@ def test_models_that_each_fill_the_cluster_are_trained_in_turn(corpus, tmp_path,
 
     experiment.train_models(corpus, str(tmp_path), [LOGISTIC, "bag_of_words"], SMALL, training, callbacks=[note])
     assert seen == [(1, False), (2, False), (1, True), (2, True)]
+
+
+@pytest.mark.parametrize("model_type", ["bag_of_words"])
+def test_all_fits_of_a_regression_read_one_checked_copy_that_is_then_released(spark, embedded, model_type, monkeypatch):
+    n_read, readings, copies = spark.sparkContext.accumulator(0), [], []
+    fit_epoch, counted = FeatureModel.fit_epoch, F.udf(lambda label: n_read.add(1) or label, "int")
+    add_features = FeatureModel.add_features
+
+    def watched(model, train, n_rows, training):
+        copies.append(Logistic.checked(train))
+        assert copies[-1].storageLevel.useDisk
+        return fit_epoch(model, train, n_rows, training)
+
+    def counting(model, rows):
+        return add_features(model, rows).withColumn("label", counted("label"))
+
+    monkeypatch.setattr(FeatureModel, "fit_epoch", watched)
+    monkeypatch.setattr(FeatureModel, "add_features", counting)
+    training = Training(epochs=2, steps_per_epoch=1, hash_bits=8)
+    EpochTrainer(embedded, model_type, None, training, [lambda _: readings.append(n_read.value)]).finish()
+    assert readings == [embedded.sizes["train"] + embedded.sizes["val"]] * 2 and not copies[-1].storageLevel.useDisk

@@ -90,6 +90,16 @@ def test_the_blockwise_factors_are_those_of_a_dense_decomposition(spark, block_i
     np.testing.assert_allclose(learned.matrix[1:] @ learned.matrix[1:].T, expected @ expected.T, atol=1e-5)
 
 
+@pytest.mark.parametrize("block_ids", [100, 1])
+def test_very_frequent_words_get_the_vectors_that_their_shares_give(spark, block_ids):
+    text = frame(spark, "ids array<int>", [(np.random.default_rng(0).integers(0, 4, 1_000).tolist(),)])
+    once, often = (
+        learn_vectors(spark.range(n_copies).crossJoin(text), 4, 4, 0, block_ids=block_ids).matrix
+        for n_copies in (1, 2_000)
+    )
+    np.testing.assert_allclose(often @ often.T, once @ once.T, atol=1e-5)
+
+
 def test_labels_give_each_word_a_leaning_that_grows_with_the_evidence(spark):
     rows = [(1, [1, 2, 2])] * 40 + [(0, [1, 3])] * 40 + [(1, [4]), (0, [])]
     vectors = with_class_leaning(vectors_of(spark, np.ones((6, 2))), frame(spark, "label int, ids array<int>", rows))

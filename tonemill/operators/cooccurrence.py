@@ -99,7 +99,7 @@ class _Layout:
 
     @property
     def gram_unit(self) -> float:
-        """The squares of the association matrix sum to at most ``n_ids``, so its Gram entries fit 63 bits of this."""
+        """Gram entries are whole multiples of this; the squares of the association matrix sum to at most ``n_ids``."""
         return self.n_ids / 2.0**55
 
     def tiles(self, counts: DataFrame) -> DataFrame:
@@ -132,19 +132,21 @@ class _Layout:
                 totals += np.bincount(cells // self.side, counts, self.side)
             damping = (np.maximum(totals, 1)[:, None] ** -0.25).astype(np.float32)
             values = (damping * product @ mixing).astype(np.float32)
-            gram = np.rint(values.T.astype(np.float64) @ values / self.gram_unit).astype(np.int64)
+            gram = np.rint(values.T.astype(np.float64) @ values / self.gram_unit)
             stored = {"values": [values.tobytes()], "damping": [damping.tobytes()], "gram": [gram.ravel()]}
             yield pa.record_batch({"block": pa.array([tile["block"]], pa.int32()), **stored})
 
         stripes = tiles.repartitionById(self.n_blocks, "block").groupBy("block")
-        return stripes.applyInArrow(stripe, "block int, values binary, damping binary, gram array<long>")
+        return stripes.applyInArrow(stripe, "block int, values binary, damping binary, gram array<double>")
 
     def rescaling(self, image: DataFrame, power: float) -> np.ndarray:
         """What turns a thin matrix into its singular vectors, strongest first, times a ``power`` of their strengths.
 
-        Integers add up alike in any order, so a rerun gives the same vectors to the last bit.
+        Integers add up alike in any order, so a rerun gives the same vectors to the last bit. They are
+        decimals, because those of the random start grow with the root of the corpus size and pass 64 bits.
         """
-        sums = image.select(F.posexplode("gram").alias("cell", "part")).groupBy("cell").sum("part").toArrow()
+        total = F.sum(F.col("part").cast("decimal(38,0)")).cast("double")
+        sums = image.select(F.posexplode("gram").alias("cell", "part")).groupBy("cell").agg(total).toArrow()
         gram = np.bincount(sums[0].to_numpy(), sums[1].to_numpy() * self.gram_unit, self.width**2)
         squares, axes = (part[..., ::-1] for part in np.linalg.eigh(gram.reshape(self.width, self.width)))
         is_real = squares > squares[0] * _WEAKEST_DIRECTION**2

@@ -5,6 +5,7 @@ from pytest import approx
 
 from tests import brute_force
 from tests.support import frame, read_rows, rows_of
+from tonemill.models import network
 from tonemill.models.network import BiLstm, ForeignModel
 from tonemill.models.text_model import TextModel
 from tonemill.operators.vocabulary import Vocabulary
@@ -75,3 +76,31 @@ def test_a_model_of_another_runtime_scores_raw_texts(spark):
     texts = frame(spark, "text_id long, body string", [(1, "Good, GOOD good!"), (2, None)])
     predictions = predict(TextModel(ForeignModel(load, max_len=4), vocabulary), texts)
     assert rows_of(predictions, "text_id", "sentiment", "confidence") == [(1, "positive", 0.75), (2, "negative", 1.0)]
+
+
+@pytest.fixture
+def random_weights():
+    draw = np.random.default_rng(0)
+    tensors = {name: draw.normal(scale=0.1, size=shape) for name, shape in network._tensor_shapes(3).items()}
+    return draw.normal(size=(4, 3)) * [[1], [1], [1], [1e5]], tensors
+
+
+@pytest.fixture
+def rows_per_step(monkeypatch):
+    counted, lstm = [], network._lstm
+
+    def counting(driven, recurrent):
+        outputs = lstm(driven, recurrent)
+        counted.extend(map(len, outputs))
+        return outputs
+
+    monkeypatch.setattr(network, "_lstm", counting)
+    return counted
+
+
+def test_shared_padding_is_read_backward_once_and_saturated_gates_stay_exact(random_weights, rows_per_step):
+    ids, (embedding, tensors) = np.array([[1, 0, 2, 0, 0], [3, 1, 0, 0, 0], [0, 0, 0, 0, 0]]), random_weights
+    with np.errstate(over="ignore"):
+        expected = [brute_force.bilstm_probability(embedding[row], tensors) for row in ids]
+    assert network._probabilities(ids, embedding, tensors) == approx(expected, abs=1e-12)
+    assert sorted(rows_per_step) == [1] * 2 + [3] * 18

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tonemill.functions.sequences import PADDING_ID
 from tonemill.operators.batches import chunks, sigmoid, to_lists, to_matrix
 from tonemill.operators.joins import collect_if_small
 from tonemill.operators.token_vectors import TokenVectors, vector_table
@@ -32,29 +33,62 @@ def _tensor_shapes(embedding_dim: int) -> dict[str, tuple[int, ...]]:
     return shapes
 
 
-def _tanh(x: np.ndarray) -> np.ndarray:
-    """In double precision, NumPy's ``tanh`` takes twice as long as its ``exp``."""
-    return 2 * sigmoid(2 * x) - 1
+def _cell(tensors: Mapping[str, np.ndarray], name: str) -> list[np.ndarray]:
+    """Kernel, recurrent kernel and bias by gate, scaled to give the exponents of the sigmoids and of the tanh."""
+    scales = np.array([-1, -1, -2, -1])[:, None, None]
+    parts = (np.atleast_2d(tensors[f"{name}/{role}"]) for role in ("kernel", "recurrent", "bias"))
+    return [scales * np.stack(np.hsplit(part, 4)) for part in parts]
 
 
-def _lstm(inputs: np.ndarray, tensors: Mapping[str, np.ndarray], name: str) -> np.ndarray:
-    """The output at every position; both arrays are indexed by position, text and feature."""
-    kernel, recurrent, bias = (tensors[f"{name}/{role}"] for role in ("kernel", "recurrent", "bias"))
-    h = c = np.zeros((len(recurrent), inputs.shape[1]))
-    outputs = np.empty((*inputs.shape[:2], len(recurrent)))
-    for position, x in enumerate(inputs):
-        i, f, g, o = (kernel.T @ x.T + recurrent.T @ h + bias[:, None]).reshape(4, *h.shape)
-        c = sigmoid(f) * c + sigmoid(i) * _tanh(g)
-        h = sigmoid(o) * _tanh(c)
-        outputs[position] = h.T
+def _lstm(driven: Iterable[np.ndarray], recurrent: np.ndarray) -> list[np.ndarray]:
+    """The output of each step by text and unit, given what its input adds to the exponents by gate, text and unit.
+
+    While the inputs have one row for all texts, so has the state. Each activation takes one ``exp``,
+    which in double precision is faster than NumPy's ``tanh``.
+    """
+    h = c = np.zeros((1, recurrent.shape[1]))
+    outputs = []
+    with np.errstate(over="ignore"):
+        for gates in driven:
+            gates += h @ recurrent
+            i, f, g, o = np.add(np.exp(gates, out=gates), 1, out=gates)
+            c = c / f + (2 / g - 1) / i
+            h = (2 / (1 + np.exp(-2 * c)) - 1) / o
+            outputs.append(h)
     return outputs
 
 
+def _first_layer(ids: np.ndarray, embedding: np.ndarray, tensors: Mapping[str, np.ndarray]) -> list[tuple]:
+    """The forward and the backward output at each position.
+
+    The kernel is applied once per distinct id, and the padding that all texts end in is read backward once.
+    """
+    distinct, places = np.unique(ids.T, return_inverse=True)
+    n_filled = _lengths(ids).max()
+
+    def read(way: str, steps: Iterable[np.ndarray]) -> list[np.ndarray]:
+        kernel, recurrent, bias = _cell(tensors, f"rnn1/{way}")
+        by_id = embedding[distinct].astype(np.float64) @ kernel
+        by_id += bias
+        return _lstm((by_id.take(step, axis=1) for step in steps), recurrent)
+
+    from_the_end = reversed([*places[:n_filled], *places[n_filled:, :1]])
+    return list(zip(read("forward", places), reversed(read("backward", from_the_end))))
+
+
+def _lengths(ids: np.ndarray) -> np.ndarray:
+    """The positions of each text up to its last id that is not padding."""
+    return ((ids != PADDING_ID) * np.arange(1, ids.shape[1] + 1, dtype=np.int32)).max(axis=1)
+
+
 def _probabilities(ids: np.ndarray, embedding: np.ndarray, tensors: Mapping[str, np.ndarray]) -> np.ndarray:
-    vectors = embedding[ids.T].astype(np.float64)
-    both_ways = [_lstm(vectors, tensors, "rnn1/forward"), _lstm(vectors[::-1], tensors, "rnn1/backward")[::-1]]
-    states = np.concatenate(both_ways, axis=2)
-    summary = np.hstack([_lstm(states, tensors, "rnn2/forward")[-1], _lstm(states[::-1], tensors, "rnn2/backward")[-1]])
+    def last_output(way: str, steps: Iterable[tuple]) -> np.ndarray:
+        kernel, recurrent, bias = _cell(tensors, f"rnn2/{way}")
+        upper, lower = np.split(kernel, 2, axis=1)
+        return _lstm((forward @ upper + (backward @ lower + bias) for forward, backward in steps), recurrent)[-1]
+
+    states = _first_layer(ids, embedding, tensors)
+    summary = np.hstack([last_output("forward", states), last_output("backward", reversed(states))])
     hidden = np.maximum(summary @ tensors["dense/kernel"] + tensors["dense/bias"], 0)
     return sigmoid(hidden @ tensors["output/kernel"] + tensors["output/bias"])[:, 0]
 

@@ -5,7 +5,7 @@ from pytest import approx
 
 from tests import brute_force
 from tests.support import frame, read_rows, rows_of
-from tonemill.models import network
+from tonemill.models import network, text_model
 from tonemill.models.network import BiLstm, ForeignModel
 from tonemill.models.text_model import TextModel
 from tonemill.operators.vocabulary import Vocabulary
@@ -104,3 +104,14 @@ def test_shared_padding_is_read_backward_once_and_saturated_gates_stay_exact(ran
         expected = [brute_force.bilstm_probability(embedding[row], tensors) for row in ids]
     assert network._probabilities(ids, embedding, tensors) == approx(expected, abs=1e-12)
     assert sorted(rows_per_step) == [1] * 2 + [3] * 18
+
+
+def test_a_network_scores_a_bounded_number_of_texts_per_task(spark, monkeypatch):
+    def load():
+        return lambda ids: np.full(len(ids), len(ids) / 2_000)
+
+    monkeypatch.setattr(text_model, "_TEXTS_PER_NETWORK_TASK", 80)
+    vocabulary = Vocabulary(max_len=4).with_entries(frame(spark, "saved_vocabulary", [("good", 2)]))
+    texts = frame(spark, "text_id long, body string", [(i, "good") for i in range(2_000)] * 2)
+    predictions = predict(TextModel(ForeignModel(load, max_len=4, batch_size=2_000), vocabulary), texts).collect()
+    assert len(predictions) == 2_000 and max(row.probability for row in predictions) <= 100 / 2_000

@@ -20,7 +20,7 @@ from tonemill.models.records import Epoch, History, RunRecord
 from tonemill.models.shapes import BUILT_IN_SHAPES, ModelShape
 from tonemill.models.word_vectors import WordVectors
 from tonemill.operators.vocabulary import Vocabulary
-from tonemill.session import run_together
+from tonemill.session import full_waves, run_together
 from tonemill.sources import files
 from tonemill.sources.versions import Versions
 
@@ -30,6 +30,8 @@ MODEL_TYPES = (NAIVE_BAYES, *BUILT_IN_SHAPES)
 ModelChoice = str | ModelShape | SuppliedModel
 
 _SAVED_KINDS = {kind.__name__: kind for kind in (NaiveBayes, FeatureModel, SuppliedModel, BiLstm, NetworkFile)}
+# A network takes milliseconds for a text of any length, so tasks that Spark sizes by bytes could run for hours.
+_TEXTS_PER_NETWORK_TASK = 5_000
 
 
 def design_of(model: ModelChoice) -> dict:
@@ -82,7 +84,12 @@ class TextModel:
         return self.vocabulary.encode_tokens(tokenized, F.col("tokens"))
 
     def score_texts(self, rows: DataFrame, text_column: str) -> DataFrame:
-        """Add ``probability`` to a table or stream of raw texts."""
+        """Add ``probability`` to a table or stream of raw texts.
+
+        For a network, a table is first counted and dealt out to tasks of a bounded number of texts.
+        """
+        if isinstance(self.classifier, BiLstm | NetworkFile | ForeignModel) and not rows.isStreaming:
+            rows = rows.repartition(full_waves(rows.sparkSession, rows.count(), _TEXTS_PER_NETWORK_TASK))
         return self.classifier.score(self.encode_texts(rows, text_column)).select(*rows.columns, "probability")
 
     def save(self, models_path: str, name: str | None = None) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -133,6 +134,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.isStreaming or _has_a_split_per_core(rows, cores) else rows.repartition(cores)
 
 
+def full_waves(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """How many tasks share ``n_rows`` so that none has over ``rows_per_task`` and each core gets equally many."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(n_rows / rows_per_task / cores))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = _CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark actions side by side, ``at_once`` at most, and return their results in order."""
     with ThreadPoolExecutor(min(at_once, _CONCURRENT_JOBS)) as pool:

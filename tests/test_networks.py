@@ -115,3 +115,11 @@ def test_a_network_scores_a_bounded_number_of_texts_per_task(spark, monkeypatch)
     texts = frame(spark, "text_id long, body string", [(i, "good") for i in range(2_000)] * 2)
     predictions = predict(TextModel(ForeignModel(load, max_len=4, batch_size=2_000), vocabulary), texts).collect()
     assert len(predictions) == 2_000 and max(row.probability for row in predictions) <= 100 / 2_000
+
+
+def test_short_texts_share_their_padding_though_long_ones_lie_between(random_weights, rows_per_step, monkeypatch):
+    ids, (embedding, tensors) = np.array([[1, 2, 1], [2, 0, 0], [2, 2, 1], [1, 0, 0]]), random_weights
+    monkeypatch.setattr(network, "_TOKENS_PER_CHUNK", 6)
+    expected = [brute_force.bilstm_probability(embedding[row], tensors) for row in ids]
+    assert network._score_by_length(ids, embedding, tensors) == approx(expected, abs=1e-12)
+    assert rows_per_step.count(1) == 2

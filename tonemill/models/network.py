@@ -93,6 +93,14 @@ def _probabilities(ids: np.ndarray, embedding: np.ndarray, tensors: Mapping[str,
     return sigmoid(hidden @ tensors["output/kernel"] + tensors["output/bias"])[:, 0]
 
 
+def _score_by_length(ids: np.ndarray, embedding: np.ndarray, tensors: Mapping[str, np.ndarray]) -> np.ndarray:
+    """Texts of like length are scored together, so that they share nearly all their padding."""
+    probabilities = np.empty(len(ids))
+    for texts in chunks(np.argsort(_lengths(ids), kind="stable"), max(1, _TOKENS_PER_CHUNK // ids.shape[1])):
+        probabilities[texts] = _probabilities(ids[texts], embedding, tensors)
+    return probabilities
+
+
 @dataclass(frozen=True, eq=False)
 class BiLstm:
     """Two bidirectional LSTM layers of 64 and 32 units over an embedding, then 64 ReLU units and one output."""
@@ -129,9 +137,7 @@ class BiLstm:
 
         @F.arrow_udf("double")
         def probability(sequences: pa.Array) -> pa.Array:
-            ids = to_matrix(sequences)
-            parts = chunks(ids, max(1, _TOKENS_PER_CHUNK // ids.shape[1]))
-            return pa.array(np.concatenate([_probabilities(part, *shared.value) for part in parts]))
+            return pa.array(_score_by_length(to_matrix(sequences), *shared.value))
 
         return rows.withColumn("probability", probability("sequence"))
 

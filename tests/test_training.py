@@ -338,7 +338,7 @@ def test_models_that_each_fill_the_cluster_are_trained_in_turn(corpus, tmp_path,
     assert seen == [(1, False), (2, False), (1, True), (2, True)]
 
 
-@pytest.mark.parametrize("model_type", ["bag_of_words", "ensemble"])
+@pytest.mark.parametrize("model_type", ["bag_of_words", "ensemble", "ngram"])
 def test_all_fits_of_a_regression_read_one_checked_copy_that_is_then_released(spark, embedded, model_type, monkeypatch):
     n_read, readings, copies = spark.sparkContext.accumulator(0), [], []
     fit_epoch, counted = FeatureModel.fit_epoch, F.udf(lambda label: n_read.add(1) or label, "int")

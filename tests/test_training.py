@@ -16,10 +16,12 @@ from tonemill.config import Preparation, Training
 from tonemill.models.feature_models import FeatureModel, SuppliedModel
 from tonemill.models.features import FeatureSpace
 from tonemill.models.records import highest_accuracy, lowest_loss
-from tonemill.models.shapes import LOGISTIC, ModelShape
+from tonemill.models.shapes import BUILT_IN_SHAPES, LOGISTIC, ModelShape
 from tonemill.models.solvers import Logistic
 from tonemill.models.text_model import TextModel
+from tonemill.models.word_vectors import WordVectors
 from tonemill.operators import token_vectors
+from tonemill.operators.vocabulary import Vocabulary
 from tonemill.plans import epochs, experiment
 from tonemill.plans.epochs import CHECKPOINT, EpochTrainer
 from tonemill.plans.prepare import prepare_dataset
@@ -357,3 +359,22 @@ def test_all_fits_of_a_regression_read_one_checked_copy_that_is_then_released(sp
     training = Training(epochs=2, steps_per_epoch=1, hash_bits=8)
     EpochTrainer(embedded, model_type, None, training, [lambda _: readings.append(n_read.value)]).finish()
     assert readings == [embedded.sizes["train"] + embedded.sizes["val"]] * 2 and not copies[-1].storageLevel.useDisk
+
+
+@pytest.mark.parametrize("fits_a_worker", [True, False], ids=["broadcast", "join"])
+@pytest.mark.parametrize("model_type", ["bag_of_words", "ngram", "sequence", "ensemble"])
+def test_scores_are_those_of_mllib_but_need_no_feature_vectors(spark, model_type, fits_a_worker, monkeypatch, capsys):
+    draw, training = np.random.default_rng(0), Training(hash_bits=8)
+    sequences = (np.tril(draw.integers(1, 30, (12, 12)), -1).tolist() * 3 for _ in range(2))
+    rows = frame(spark, "id long, sequence array<int>, vector_sequence array<int>", zip(range(36), *sequences))
+    vectors = WordVectors(Vocabulary(30, 12), vectors_of(spark, draw.normal(size=(30, 5))))
+    model = FeatureModel.untrained(BUILT_IN_SHAPES[model_type], 30, training, vectors)
+    model = replace(model, weights=draw.normal(scale=0.3, size=len(model.weights)))
+    expected = [row.probability[1] for row in sorted(model.fitted.transform(model.add_features(rows)).collect())]
+
+    monkeypatch.setattr(token_vectors.TokenVectors, "fits_a_worker", fits_a_worker)
+    scored = model.score(rows.repartition(2))
+    scored.explain(extended=True)
+    assert "features" not in capsys.readouterr().out and scored.columns == [*rows.columns, "probability"]
+    scores = [row.probability for row in sorted(scored.collect())]
+    assert scores == approx(expected, abs=1e-13) and scores == scores[:12] * 3 and len(set(scores)) == 12

@@ -121,3 +121,13 @@ def test_impossible_options_are_refused(options):
 def test_class_sizes_are_saved_for_both_classes(spark, tmp_path):
     reviews = frame(spark, "reviews", [(1, 1, "a", "negative"), (2, 1, "b", "Positive"), (3, 1, None, None)])
     assert rows_of(report_class_sizes(reviews, str(tmp_path))) == [(0, 3, "negative"), (1, 0, "positive")]
+
+
+def test_the_train_rows_of_a_dataset_fill_every_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.range(400 * cores).selectExpr("id AS review_id", "sha2(string(id), 512) AS review")
+    reviews = texts.withColumn("sentiment", F.when(F.col("review_id") % 2 == 0, "positive"))
+    dataset = prepare_dataset(reviews, str(tmp_path), Preparation(max_words=30, max_len=4))
+    per_task = dataset.split("train").groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 1.3 * dataset.sizes["train"] / cores
+    assert sorted(row.review_id for row in dataset.rows.collect()) == list(range(400 * cores))

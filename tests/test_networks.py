@@ -123,3 +123,27 @@ def test_short_texts_share_their_padding_though_long_ones_lie_between(random_wei
     expected = [brute_force.bilstm_probability(embedding[row], tensors) for row in ids]
     assert network._score_by_length(ids, embedding, tensors) == approx(expected, abs=1e-12)
     assert rows_per_step.count(1) == 2
+
+
+def test_texts_share_one_state_once_long_padding_has_made_them_alike(random_weights, rows_per_step):
+    ids, (embedding, tensors) = np.pad([[1, 2, 1], [2, 2, 0], [0, 0, 0]], [(0, 0), (0, 397)]), random_weights
+    expected = [brute_force.bilstm_probability(embedding[row], tensors) for row in ids]
+    assert network._probabilities(ids, embedding, tensors) == approx(expected, abs=1e-14)
+    assert len(rows_per_step) == 4 * 400 and rows_per_step.count(3) < 400 and len(set(expected)) == 3
+
+
+@pytest.mark.parametrize("layer", ["rnn1", "rnn2"])
+def test_a_layer_that_never_forgets_keeps_its_texts_apart(random_weights, rows_per_step, layer):
+    ids, (embedding, tensors) = np.pad([[1, 2, 1], [2, 2, 0], [0, 0, 0]], [(0, 0), (0, 397)]), random_weights
+    admit, keep, _, _ = np.split(bias := tensors[f"{layer}/forward/bias"].copy(), 4)
+    admit[:], keep[:] = -6, 50
+    tensors = tensors | {f"{layer}/forward/bias": bias}
+    expected = [brute_force.bilstm_probability(embedding[row], tensors) for row in ids]
+    assert network._probabilities(ids, embedding, tensors) == approx(expected, abs=1e-14)
+    assert rows_per_step[800:1_200] == [3] * 400
+
+
+def test_each_text_gets_a_probability_when_all_are_padding(random_weights):
+    ids, (embedding, tensors) = np.zeros((2, 5), int), random_weights
+    expected = brute_force.bilstm_probability(embedding[ids[0]], tensors)
+    assert network._probabilities(ids, embedding, tensors).tolist() == approx([expected] * 2, abs=1e-14)

@@ -23,6 +23,8 @@ from tonemill.sources import files
 from tonemill.sources.tables import read_table, require_columns, table_path
 
 _TOKENS_PER_CHUNK = 25_600
+# States this close differ by the rounding of a step or two, which can keep them apart for ever.
+_ROUNDING = 16 * np.finfo(np.float64).eps
 
 
 def _tensor_shapes(embedding_dim: int) -> dict[str, tuple[int, ...]]:
@@ -43,14 +45,19 @@ def _cell(tensors: Mapping[str, np.ndarray], name: str) -> list[np.ndarray]:
 def _lstm(driven: Iterable[np.ndarray], recurrent: np.ndarray) -> list[np.ndarray]:
     """The output of each step by text and unit, given what its input adds to the exponents by gate, text and unit.
 
-    While the inputs have one row for all texts, so has the state. Each activation takes one ``exp``,
-    which in double precision is faster than NumPy's ``tanh``.
+    While the inputs have one row for all texts, so has the state. States that differ tend to meet again under
+    such inputs, and once they are equal but for rounding, one row stands for all. Each activation takes one
+    ``exp``, which in double precision is faster than NumPy's ``tanh``.
     """
     h = c = np.zeros((1, recurrent.shape[1]))
     outputs = []
     with np.errstate(over="ignore"):
         for gates in driven:
-            gates += h @ recurrent
+            is_shared = gates.shape[1] < len(h)
+            if is_shared and all(np.ptp(state, axis=0).max() <= _ROUNDING for state in (c, h)):
+                h, c, is_shared = h[:1], c[:1], False
+            recalled = h @ recurrent
+            gates = np.add(gates, recalled, out=recalled if is_shared else gates)
             i, f, g, o = np.add(np.exp(gates, out=gates), 1, out=gates)
             c = c / f + (2 / g - 1) / i
             h = (2 / (1 + np.exp(-2 * c)) - 1) / o
@@ -61,7 +68,7 @@ def _lstm(driven: Iterable[np.ndarray], recurrent: np.ndarray) -> list[np.ndarra
 def _first_layer(ids: np.ndarray, embedding: np.ndarray, tensors: Mapping[str, np.ndarray]) -> list[tuple]:
     """The forward and the backward output at each position.
 
-    The kernel is applied once per distinct id, and the padding that all texts end in is read backward once.
+    The kernel is applied once per distinct id, and the padding that all texts end in is one input for them all.
     """
     distinct, places = np.unique(ids.T, return_inverse=True)
     n_filled = _lengths(ids).max()
@@ -72,8 +79,8 @@ def _first_layer(ids: np.ndarray, embedding: np.ndarray, tensors: Mapping[str, n
         by_id += bias
         return _lstm((by_id.take(step, axis=1) for step in steps), recurrent)
 
-    from_the_end = reversed([*places[:n_filled], *places[n_filled:, :1]])
-    return list(zip(read("forward", places), reversed(read("backward", from_the_end))))
+    positions = [*places[:n_filled], *places[n_filled:, :1]]
+    return list(zip(read("forward", positions), reversed(read("backward", reversed(positions)))))
 
 
 def _lengths(ids: np.ndarray) -> np.ndarray:
@@ -85,7 +92,8 @@ def _probabilities(ids: np.ndarray, embedding: np.ndarray, tensors: Mapping[str,
     def last_output(way: str, steps: Iterable[tuple]) -> np.ndarray:
         kernel, recurrent, bias = _cell(tensors, f"rnn2/{way}")
         upper, lower = np.split(kernel, 2, axis=1)
-        return _lstm((forward @ upper + (backward @ lower + bias) for forward, backward in steps), recurrent)[-1]
+        last = _lstm((forward @ upper + (backward @ lower + bias) for forward, backward in steps), recurrent)[-1]
+        return np.broadcast_to(last, (len(ids), last.shape[1]))
 
     states = _first_layer(ids, embedding, tensors)
     summary = np.hstack([last_output("forward", states), last_output("backward", reversed(states))])
